@@ -9,7 +9,7 @@ from tillhouse.functions.cells import as_time
 
 def year_month(day: Column | str) -> Column:
     """The label of a day's month, 'YYYY_MM'."""
-    return F.date_format(day, "yyyy_MM")
+    return F.concat(F.lpad(F.year(day).cast(TEXT), 4, "0"), F.lit("_"), F.lpad(F.month(day).cast(TEXT), 2, "0"))
 
 
 def day_id(day: Column | str) -> Column:

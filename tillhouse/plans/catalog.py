@@ -39,16 +39,17 @@ def product_catalog(lists: DataFrame) -> DataFrame:
     def place(name: str) -> list[str]:
         return [f"{name}_list", f"{name}_line"]
 
+    # Of several prices for a product, the list with the least id counts.
     quotes = lists.where("list_kind = 'price'").select(
         F.expr("parent_list_id AS product_list"),
         F.expr("parent_line_no AS product_line"),
-        "list_id",
+        F.expr("~list_id AS precedence"),
         as_number(F.trim(F.regexp_replace("body", PRICE_DECORATION, ""))).alias("price"),
     )
     categories = number_rows(level("categories", "category"), place("category"), "category_id")
     paths = level("products", "product", parent="subcategory")
     paths = lookup(paths, level("subcategories", "subcategory", parent="category"), place("subcategory"), "inner")
     paths = lookup(paths, categories, place("category"), "inner")
-    paths = lookup(paths, pick_greatest(quotes, place("product"), ["list_id"]), place("product"))
+    paths = lookup(paths, pick_greatest(quotes, place("product"), ["precedence"]), place("product"))
     numbered = number_rows(paths, [*place("category"), *place("subcategory"), *place("product")], "product_id")
     return numbered.select("product_id", "category_id", "category", "subcategory", "product", "price")

@@ -91,11 +91,16 @@ class MergedTable(Target):
         self.id_column = id_column
 
     def load(self, run: LoadRun) -> Changes:
-        return self._merge(run, self._storable(self._build(run)))
+        """Merge, unless no input has changed since the last time: a restart does not redo finished steps."""
+        table = self.table(run.warehouse)
+        inputs = {f"{source.name}_version": source.table(run.warehouse).version for source in self.inputs}
+        if inputs and inputs.items() <= table.marks.items():
+            return Changes()
+        return self._merge(run, self._storable(self._build(run)), inputs)
 
     def merge(self, run: LoadRun, rows: DataFrame) -> Changes:
         """Merge rows shaped like those of `build`, but made from other inputs, as a step of the run."""
-        return run.step(self, lambda: self._merge(run, self._storable(rows)))
+        return run.step(self, lambda: self._merge(run, self._storable(rows), {}))
 
     def _build(self, run: LoadRun) -> DataFrame:
         return self.build(*self.read_inputs(run.warehouse))
@@ -112,7 +117,7 @@ class MergedTable(Target):
             derived[name] = F.lit(self.spec.default_member[name]).cast(self.spec.columns[name])
         return rows.withColumns(derived).selectExpr(*wanted)
 
-    def _merge(self, run: LoadRun, source: DataFrame) -> Changes:
+    def _merge(self, run: LoadRun, source: DataFrame, marks: Mapping[str, str]) -> Changes:
         table = self.table(run.warehouse)
         stored = table.read()
         if not table.exists:
@@ -122,6 +127,8 @@ class MergedTable(Target):
             # The changes come first: they are usually few, and without any nothing is rewritten.
             changes, measures = materialize_measured(self._changes(stored, source, table.adopted))
             if not measures["rows"]:
+                if marks:
+                    table.publish(table.receipt.folders, marks, row_count=0)
                 return Changes()
             merged = self._apply(stored, changes)
 
@@ -135,7 +142,7 @@ class MergedTable(Target):
         )
         counts = {"inserted": F.expr("count_if(action = 'I')"), "updated": F.expr("count_if(action = 'U')")}
         with table.draft(stamped, **counts) as draft:
-            draft.replace()
+            draft.replace(marks)
         return Changes(draft.measures["inserted"], draft.measures["updated"])
 
     def _first_rows(self, source: DataFrame) -> DataFrame:

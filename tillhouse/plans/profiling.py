@@ -134,7 +134,8 @@ def address_hierarchy_screen(feeds: Feeds) -> DataFrame:
 def product_hierarchy_screen(feeds: Feeds) -> DataFrame:
     """The subcategories, product names and ids that, whatever their case, have too many parents."""
     cells = ("product_src_id", "product_name", "subcategory", "category_name")
-    return broken_dependencies(unify(feeds).selectExpr(*[f"upper({cell}) AS {cell}" for cell in cells]), PRODUCT_RULES)
+    pooled = unify(feeds).selectExpr(*[f"upper({cell}) AS {cell}" for cell in cells])
+    return broken_dependencies(pooled, PRODUCT_RULES).where("subject IS NOT NULL")
 
 
 # The screens of a profile, each with what one row of its findings counts for.

@@ -1,7 +1,8 @@
 """Staging: feed lines stored with all their cells unchanged, plus their event time."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from tillhouse.conventions import DATE, FIRST_MARK, ID, INT, TEXT, TIMESTAMP
 from tillhouse.operators.rows import stack
 from tillhouse.plans.run import Changes, LoadRun, Target
 from tillhouse.sources.feeds import FEEDS, Feed, read_csv, unify
-from tillhouse.sources.tables import TableSpec
+from tillhouse.sources.tables import Table, TableSpec
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -27,34 +28,23 @@ def undated_table(feed: Feed) -> TableSpec:
 
 
 def stage_lines(
-    warehouse: Warehouse, feed: Feed, lines: DataFrame, run_no: int, after: str | None, marks: Mapping[str, Any]
+    table: Table, lines: DataFrame, run_no: int, set_aside: Callable[[DataFrame], None], marks: Mapping[str, Any]
 ) -> int:
-    """Stage the lines later than `after` (None: all dated ones), set the undated aside, and count the staged.
+    """Stage the lines that have an `event_time` and count them; hand the others to `set_aside` first.
 
     Dated and undated lines are split while they are written, so the CSV text is parsed only once.
     """
-    table = warehouse.table(staged_table(feed))
-    timed = lines.withColumn("event_time", feed.event_time())
-    if after:
-        timed = timed.where(f"coalesce(event_time > TIMESTAMP_NTZ '{after}', true)")
-    parted = timed.selectExpr("*", f"{run_no} AS run_no", "if(event_time IS NULL, 'undated', 'dated') AS part")
+    parted = lines.selectExpr("*", f"{run_no} AS run_no", "if(event_time IS NULL, 'undated', 'dated') AS part")
     with table.draft(parted, dated=F.count("event_time"), last=F.expr("string(max(event_time))")) as draft:
         staged, last = draft.measures["dated"], draft.measures["last"]
         if staged < draft.row_count:
-            _set_aside(warehouse, feed, draft.read(["undated"]))
+            set_aside(draft.read(["undated"]))
         if staged:
             high_water = max(last, table.marks.get("event_time", FIRST_MARK))
             draft.append_partition("dated", staged, {**marks, "event_time": high_water, "load_event_time": last})
     return staged
 
 
-def _set_aside(warehouse: Warehouse, feed: Feed, undated: DataFrame) -> None:
-    """Store the copies beyond those already set aside, so that reading a file again adds none."""
-    table = warehouse.table(undated_table(feed))
-    balance = stack([undated.selectExpr(*feed.cells, "1L AS copies"), table.read().withColumn("copies", -F.col("copies"))])
-    table.append(balance.groupBy(*feed.cells).agg(F.expr("sum(copies) AS copies")).where("copies > 0"))
-
-
 class Staging(Target):
     """Stages a feed from CSV files, taking the lines strictly after the feed's high-water mark.
 
@@ -73,8 +63,16 @@ class Staging(Target):
         lines = read_csv(run.warehouse.spark, self.path, self.feed.cells)
         if "delivered_on" not in lines.columns:
             lines = lines.withColumn("delivered_on", F.lit(run.run_date))
-        mark = self.table(run.warehouse).marks.get("event_time", FIRST_MARK)
-        return Changes(stage_lines(run.warehouse, self.feed, lines, run.run_no, mark, {}))
+        table = self.table(run.warehouse)
+        is_new = f"coalesce(event_time > TIMESTAMP_NTZ '{table.marks.get('event_time', FIRST_MARK)}', true)"
+        new = lines.withColumn("event_time", self.feed.event_time()).where(is_new)
+        return Changes(stage_lines(table, new, run.run_no, partial(self._set_aside, run.warehouse), {}))
+
+    def _set_aside(self, warehouse: Warehouse, undated: DataFrame) -> None:
+        """Store the copies beyond those already set aside, so that reading a file again adds none."""
+        table, cells = warehouse.table(undated_table(self.feed)), self.feed.cells
+        balance = stack([undated.selectExpr(*cells, "1L AS copies"), table.read().withColumn("copies", -F.col("copies"))])
+        table.append(balance.groupBy(*cells).agg(F.expr("sum(copies) AS copies")).where("copies > 0"))
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,8 @@ at all, a failed load is never seen, and no file is overwritten while somebody r
 A table has one writer at a time.
 """
 
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections import deque
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
@@ -25,6 +26,9 @@ from tillhouse.sources.parquet import watch
 # Sees a table's name and its written rows before they are published, and refuses them by raising.
 Gate = Callable[[str, DataFrame], None]
 
+# How many of its latest states a writer leaves readable, for readers that are still at work on them.
+KEPT_STATES = 10
+
 
 def utc_now() -> datetime:
     """The time as it is stored in receipts and in the log."""
@@ -56,6 +60,10 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _load_folders(receipts: Iterable[Receipt]) -> set[str]:
+    return {folder.partition("/")[0] for receipt in receipts for folder in receipt.folders}
+
+
 class Table:
     """A stored table."""
 
@@ -66,6 +74,8 @@ class Table:
         self._receipts = folder / "receipts"
         names = self._receipts.names()
         self.receipt = Receipt(**self._receipts.read_record(names[-1])) if names else Receipt()
+        self._recent = deque([self.receipt], maxlen=KEPT_STATES)
+        self._written: list[FreshFolder] = []
 
     @property
     def exists(self) -> bool:
@@ -75,6 +85,11 @@ class Table:
     def marks(self) -> Mapping[str, Any]:
         return self.receipt.marks
 
+    @property
+    def version(self) -> str:
+        """Changes whenever the rows do, but not when a load only moves marks."""
+        return self.receipt.folders[-1].partition("/")[0] if self.receipt.folders else ""
+
     @property
     def adopted(self) -> bool:
         """Whether the first rows came from elsewhere, so that nothing is known about their keys."""
@@ -126,6 +141,19 @@ class Table:
         )
         self._receipts.write_record(_receipt_name(receipt.load_no), asdict(receipt))
         self.receipt = receipt
+        self._recent.append(receipt)
+
+    def unused_folders(self) -> list[str]:
+        """The paths of superseded and abandoned loads, for the retention job of whoever runs the warehouse."""
+        in_use = _load_folders([self.receipt])
+        return [(self.folder / name).path for name in self.folder.names() if name.startswith("load=") and name not in in_use]
+
+    def _drop_own_superseded(self) -> None:
+        """Remove what this object wrote and has since replaced, lest a long-running stream fill the disk."""
+        in_use = _load_folders(self._recent)
+        for folder in [folder for folder in self._written if folder.name not in in_use]:
+            folder.remove()
+            self._written.remove(folder)
 
     @contextmanager
     def draft(self, rows: DataFrame, **measures: Column) -> Iterator["Draft"]:
@@ -143,6 +171,9 @@ class Table:
         finally:
             if not draft.offered:
                 draft.folder.remove()
+        if draft.offered:
+            self._written.append(draft.folder)
+            self._drop_own_superseded()
 
     def append(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> int:
         """Add rows and return their number. Without rows, neither the table nor its marks change."""

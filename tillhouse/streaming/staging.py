@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.plans.staging import stage_lines, staged_table
+from tillhouse.plans.staging import stage_lines, staged_table, undated_table
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import AVAILABLE_NOW, Batch, Trigger, start_stream
@@ -11,9 +11,16 @@ from tillhouse.streaming.batches import AVAILABLE_NOW, Batch, Trigger, start_str
 
 def stage_batch(warehouse: Warehouse, feed: Feed, batch: Batch, run_no: int | None = None) -> int:
     """Stage a batch of one feed's lines unless that has been done, and count the lines staged."""
-    if batch.is_in(warehouse.table(staged_table(feed))):
+    staged, undated = warehouse.table(staged_table(feed)), warehouse.table(undated_table(feed))
+    if batch.is_in(staged):
         return 0
-    return stage_lines(warehouse, feed, batch.rows, run_no or batch.number + 1, None, batch.marks)
+
+    def set_aside(lines: DataFrame) -> None:
+        if not batch.is_in(undated):
+            undated.append(lines.selectExpr("*", "1L AS copies"), batch.marks)
+
+    lines = batch.rows.withColumn("event_time", feed.event_time())
+    return stage_lines(staged, lines, run_no or batch.number + 1, set_aside, batch.marks)
 
 
 def start_staging(lines: DataFrame, feed: Feed, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
