@@ -12,7 +12,9 @@ def test_the_date_dimension_has_every_day_and_the_default(spark):
     assert days[19000101].day_number_in_week == -1
     new_year = days[20230101]
     assert (new_year.day_name, new_year.day_number_in_week) == ("Sunday", 0)
-    assert (new_year.year_of_week, new_year.week_number_in_year, new_year.week_ending_dt) == (2022, 52, date(2023, 1, 1))
+    assert (
+        new_year.year_of_week, new_year.week_number_in_year, new_year.week_ending_dt
+    ) == (2022, 52, date(2023, 1, 1))
     leap = days[20240210]
     assert (leap.days_in_month, leap.days_in_year, leap.quarter_ending_dt) == (29, 366, date(2024, 3, 31))
 
@@ -20,7 +22,9 @@ def test_the_date_dimension_has_every_day_and_the_default(spark):
 def test_the_last_hour_of_a_range_is_left_out(spark):
     seconds = time_dimension(spark, 11, 13).collect()
     assert len(seconds) == 7200
-    assert (tuple(seconds[0]), tuple(seconds[-1])) == ((39601, "11:00:00", 11, "11 AM", 0, 0), (46800, "12:59:59", 12, "12 PM", 59, 59))
+    assert (tuple(seconds[0]), tuple(seconds[-1])) == (
+        (39601, "11:00:00", 11, "11 AM", 0, 0), (46800, "12:59:59", 12, "12 PM", 59, 59)
+    )
 
 
 def test_a_rolling_window_is_whole_months(spark):

@@ -35,7 +35,8 @@ def test_quantiles_are_within_half_a_percent_by_rank(spark, data_dir, duck):
         slack = 0.005 * len(amounts) + 1
         for share, estimate in ((0.01, row.p01), (0.5, row.p50), (0.99, row.p99)):
             assert estimate in amounts
-            assert bisect_left(amounts, estimate) + 1 - slack <= share * len(amounts) <= bisect_right(amounts, estimate) + slack
+            first, last = bisect_left(amounts, estimate) + 1, bisect_right(amounts, estimate)
+            assert first - slack <= share * len(amounts) <= last + slack
 
 
 def test_proposed_categories_beat_the_most_common_one_twice_over(spark, data_dir, duck):
@@ -50,7 +51,9 @@ def test_proposed_categories_beat_the_most_common_one_twice_over(spark, data_dir
 
 def test_proposals_with_little_or_nothing_to_learn_from(spark):
     unseen = [("KELMIR", "Skin", LATE), ("", None, EARLY)]
-    assert bag(propose_categories(table(spark, EXAMPLES, unseen), CUT), "predicted_category", "confidence") == {(None, None): 2}
+    assert bag(
+        propose_categories(table(spark, EXAMPLES, unseen), CUT), "predicted_category", "confidence"
+    ) == {(None, None): 2}
     proposals = propose_categories(table(spark, EXAMPLES, [("42", "Pain", EARLY), *unseen]), CUT)
     assert bag(proposals, "predicted_category", "confidence") == {("Pain", 1.0): 2}
 

@@ -39,9 +39,19 @@ EXAMPLES = {
         "NYC": "Nyc",
         "oak pk\r": "Oak Pk ",
     },
-    cleansing.clean_street: {"elm str.": "ELM STREET", "astra way": "ASTREET", "str 5 strt": "STR 5 STREET", "Elm STR": "ELM STR"},
+    cleansing.clean_street: {
+        "elm str.": "ELM STREET",
+        "astra way": "ASTREET",
+        "str 5 strt": "STR 5 STREET",
+        "Elm STR": "ELM STR",
+    },
     cleansing.clean_zip: {"6061-0": "60610", "none": "", "606101": None, None: None},
-    cleansing.clean_subcategory: {" beta-class ": "Beta", "beta class": "Beta ", "statins": "Statin", "STATINS": "Statins"},
+    cleansing.clean_subcategory: {
+        " beta-class ": "Beta",
+        "beta class": "Beta ",
+        "statins": "Statin",
+        "STATINS": "Statins",
+    },
     cleansing.strip_quotes: {'“"a "b" c”': 'a "b" c'},
     cleansing.clean_customer_phone: {"+1-555-000-1234x9": "5550001234", "001-555.000": "555000", "n/a": ""},
     cleansing.clean_employee_phone: {"+1 (555) 000-1234x9": "5550001234", "0011": ""},
@@ -74,7 +84,9 @@ def test_package_attributes(spark):
 
 
 def test_event_time_ignores_the_session_zone(spark):
-    rows = table(spark, "day string; time string", [("2024-03-10", "02:30:00"), ("2024-03-10", "time"), ("soon", "02:30:00")])
+    rows = table(
+        spark, "day string; time string", [("2024-03-10", "02:30:00"), ("2024-03-10", "time"), ("soon", "02:30:00")]
+    )
     with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         times = [row[0] for row in rows.select(cells.event_time("day", "time")).collect()]
     assert times == [datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10), None]
@@ -101,9 +113,20 @@ def to_cents(dividend, divisor=1):
 
 def test_measures_equal_exact_arithmetic(spark):
     draw = random.Random(1)
-    money = [None, Decimal("0.05"), Decimal("-0.01"), Decimal("999999.99"), *(Decimal(draw.randrange(10**5)) / 100 for _ in range(20))]
+    money = [
+        None,
+        Decimal("0.05"),
+        Decimal("-0.01"),
+        Decimal("999999.99"),
+        *(Decimal(draw.randrange(10**5)) / 100 for _ in range(20)),
+    ]
     sales = [
-        (draw.choice(money), draw.choice([0, -2, 1, 2, 3, 8, 2**31 - 1]), draw.choice(money), draw.choice([None, -1, 0, 15, 20, 99, 100, 101]))
+        (
+            draw.choice(money),
+            draw.choice([0, -2, 1, 2, 3, 8, 2**31 - 1]),
+            draw.choice(money),
+            draw.choice([None, -1, 0, 15, 20, 99, 100, 101]),
+        )
         for _ in range(2000)
     ]
     rows = table(spark, "c decimal(8,2); q int; s decimal(8,2); d int", sales)

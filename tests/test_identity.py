@@ -37,8 +37,18 @@ def test_components_of_a_chain_a_hub_and_random_edges(spark, remainder_edges):
 
 
 def test_keys_link_through_shared_values_but_not_through_nulls(spark, as_on_large_data):
-    rows = [("a", "x", "1"), ("b", "x", "1"), ("b", "y", "1"), ("c", "y", "1"), ("d", "y", "2"), ("e", "z", None), ("f", "z", None)]
-    linked = link_keys(table(spark, "key string; name string; kind string", rows), "key", ["name", "kind"], remainder_edges=1)
+    rows = [
+        ("a", "x", "1"),
+        ("b", "x", "1"),
+        ("b", "y", "1"),
+        ("c", "y", "1"),
+        ("d", "y", "2"),
+        ("e", "z", None),
+        ("f", "z", None),
+    ]
+    linked = link_keys(
+        table(spark, "key string; name string; kind string", rows), "key", ["name", "kind"], remainder_edges=1
+    )
     assert groups(linked.collect()) == {frozenset("abc")}
 
 

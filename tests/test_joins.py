@@ -29,7 +29,9 @@ def test_an_overestimated_table_is_measured_and_then_broadcast(spark, skewed):
     assert "Exchange hashpartitioning" not in final_plan(lookup(skewed, few_of_many, ["key"], "semi"))
 
 
-@pytest.mark.parametrize(("how", "nulls_match"), [("left", False), ("left", True), ("inner", False), ("semi", True), ("anti", False)])
+@pytest.mark.parametrize(
+    ("how", "nulls_match"), [("left", False), ("left", True), ("inner", False), ("semi", True), ("anti", False)]
+)
 def test_a_salted_lookup_equals_the_plain_join(skewed, names, as_on_large_data, how, nulls_match):
     salted = lookup(skewed, names, ["key"], how, nulls_match=nulls_match)
     assert "Broadcast" not in final_plan(salted)
@@ -59,5 +61,7 @@ def test_rows_at_maximum_keeps_ties(spark):
 
 
 def test_pick_greatest_breaks_ties_by_the_other_columns(spark):
-    rows = table(spark, "key int; name string; at int", [(1, "z", None), (1, "a", 5), (1, "b", 5), (1, None, 5), (2, None, None)])
+    rows = table(
+        spark, "key int; name string; at int", [(1, "z", None), (1, "a", 5), (1, "b", 5), (1, None, 5), (2, None, None)]
+    )
     assert bag(pick_greatest(rows, ["key"], ["at"]), "key", "name") == bag([(1, "b"), (2, None)])

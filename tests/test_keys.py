@@ -38,7 +38,9 @@ def test_new_ids_are_positive_even_after_only_the_default(spark):
 
 def test_conform_numbers_identities_with_null_last(spark):
     source = table(spark, "src_id string; name string", [("1", "b"), ("2", None), ("3", "a"), ("4", "b"), ("5", None)])
-    assert dict(conform(source, ["name"]).select("src_id", "conformed_id").collect()) == {"1": 2, "2": 3, "3": 1, "4": 2, "5": 3}
+    assert dict(
+        conform(source, ["name"]).select("src_id", "conformed_id").collect()
+    ) == {"1": 2, "2": 3, "3": 1, "4": 2, "5": 3}
 
 
 def test_conform_keeps_given_ids(spark):

@@ -104,7 +104,9 @@ def test_a_rename_starts_a_version_of_the_same_product(story):
 
 def test_only_tracked_attributes_are_overwritten_and_ids_stay(story):
     employees = dimensions.EMPLOYEES.read(story.warehouse).where("employee_id > 0")
-    assert bag(employees, "employee_last_name", "job_title", "ta_insert_dt", "ta_update_dt") == bag([("Lind", "manager", APRIL, JUNE)])
+    assert bag(
+        employees, "employee_last_name", "job_title", "ta_insert_dt", "ta_update_dt"
+    ) == bag([("Lind", "manager", APRIL, JUNE)])
     customers = dimensions.CUSTOMERS.read(story.warehouse).where("customer_id > 0")
     assert bag(customers, "customer_phone_num", "address_descr", "city_name", "state_name") == bag(
         [("5551112222", "ELM STREET", "San Diego", "California")]
@@ -116,7 +118,9 @@ def test_only_tracked_attributes_are_overwritten_and_ids_stay(story):
 
 def test_a_changed_discount_brings_no_stored_sale_in_again(story):
     assert story.second.changes[entities.PROMOTIONS.name] == Changes(updated=1)
-    facts = bag(labelled_facts(story.warehouse), "time_day_id", "channel", "customer_key", "brand_name", "discount_amount")
+    facts = bag(
+        labelled_facts(story.warehouse), "time_day_id", "channel", "customer_key", "brand_name", "discount_amount"
+    )
     assert facts == bag(
         [
             (20230110, "offline", "n.a.", "Norva", Decimal("2.00")),
@@ -164,7 +168,9 @@ def test_later_steps_can_go_on_after_a_failure(spark, tmp_path):
     feeds = deliver(tmp_path, OFFLINE, APRIL, []), deliver(tmp_path, ONLINE, APRIL, [{}, {"customer_src_id": "41"}])
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), refusing(entities.CUSTOMERS))
     assert len(load_warehouse(warehouse, *feeds, APRIL, keep_going=True).failures) == 1
-    assert bag(entities.CUSTOMERS.read(warehouse), "customer_id") == bag(FACT.read(warehouse), "customer_id") == {(-1,): 1}
+    assert bag(
+        entities.CUSTOMERS.read(warehouse), "customer_id"
+    ) == bag(FACT.read(warehouse), "customer_id") == {(-1,): 1}
     assert bag(log_totals(warehouse.log(), "layer_name"), "layer_name", "step_count", "failed_steps") == bag(
         [("staging", 2, 0), ("maps", 12, 0), ("entities", 16, 1), ("sales", 1, 0), ("dimensions", 8, 0), ("fact", 1, 0)]
     )

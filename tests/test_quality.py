@@ -36,13 +36,23 @@ def test_length_counts_code_points(spark):
 
 
 def test_nulls_count_in_combinations_but_not_alone(spark):
-    rows = table(spark, "id string; x string; y string", [("1", "a", None), ("1", None, None), (None, "a", "p"), (None, "b", "p")])
-    rules = [Dependency("one", ["id"], ["x"]), Dependency("both", ["id"], ["x", "y"]), Dependency("lenient", ["id"], ["x"], 2)]
+    rows = table(
+        spark,
+        "id string; x string; y string",
+        [("1", "a", None), ("1", None, None), (None, "a", "p"), (None, "b", "p")],
+    )
+    rules = [
+        Dependency("one", ["id"], ["x"]),
+        Dependency("both", ["id"], ["x", "y"]),
+        Dependency("lenient", ["id"], ["x"], 2),
+    ]
     assert bag(screens.broken_dependencies(rows, rules)) == bag([("one", None, 2), ("both", None, 2), ("both", "1", 2)])
 
 
 def test_orphans_and_one_sided_keys(spark):
-    assert bag(integrity.orphans(ids(spark, 1, 2, 2, -1), {"id": ids(spark, 1, 1)})) == bag([("id", 2, 2), ("id", -1, 1)])
+    assert bag(
+        integrity.orphans(ids(spark, 1, 2, 2, -1), {"id": ids(spark, 1, 1)})
+    ) == bag([("id", 2, 2), ("id", -1, 1)])
     unmatched = integrity.one_sided_keys({"id": ids(spark, -1, 1, 2, 2)}, {"id": ids(spark, 1, 1, 3)})
     assert bag(unmatched) == bag([("id", 2, "core_only", 2), ("id", 3, "star_only", 1)])
 
@@ -62,13 +72,19 @@ def test_a_further_check_needs_only_a_further_row(spark, warehouse):
     tables = {"things": ids(spark, 1, 22, 333)}
     assert run_checks(warehouse, tables).collect() == []
     assert register_checks(warehouse, {"rows": "SELECT count(*) FROM things"}) == 1
-    further = {"rows": "SELECT 0", "it's {long}": "SELECT count(*) FROM things WHERE string(id) RLIKE '.{2}' -- two digits"}
+    further = {
+        "rows": "SELECT 0",
+        "it's {long}": "SELECT count(*) FROM things WHERE string(id) RLIKE '.{2}' -- two digits",
+    }
     assert register_checks(warehouse, further) == 1
     assert bag(run_checks(warehouse, tables)) == bag([("rows", 3), ("it's {long}", 2)])
 
 
 def test_faulty_lines_are_quarantined_unchanged(spark, tmp_path):
-    lines = [{"receipt": "good", "sale_time": "time", "quantity": None}, {"receipt": "bad", "sale_date": None, "amount": " 8"}]
+    lines = [
+        {"receipt": "good", "sale_time": "time", "quantity": None},
+        {"receipt": "bad", "sale_date": None, "amount": " 8"},
+    ]
     verdicts = validate({ONLINE: raw_lines(spark, ONLINE, lines)}, str(tmp_path))
     assert bag(verdicts, "receipt", "bad_columns") == bag([("good", ""), ("bad", "sale_date,sales_amount")])
     assert bag(spark.read.parquet(str(tmp_path / "online_quarantine")), "sales_amount") == bag([(" 8",)])

@@ -1,5 +1,7 @@
 """Every ready-made job against its DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -19,6 +21,7 @@ from tillhouse.queries import (
     synthetic,
     synthetic_sql,
 )
+from tillhouse.sources.scratch import scratch_scope
 
 EXPECTED = {
     maps.map_city_spellings: maps_sql.CITY_SPELLINGS,
@@ -130,24 +133,34 @@ def assert_sound_ids(rows, id_column, identity, scope):
         assert all(row[id_column] == row[identity[0]] for row in stored)
         floor = max([floor, *(row[id_column] for row in stored)])
         rows = [row for row in rows if row[identity[0]] is None]
-    given = {(tuple(row[name] for name in scope), tuple(row[name] for name in identity), row[id_column]) for row in rows}
+    given = {
+        (tuple(row[name] for name in scope), tuple(row[name] for name in identity), row[id_column]) for row in rows
+    }
     assert all(number == -1 if member in DEFAULT_MEMBERS else number > floor for _, member, number in given)
     assert len(given) == len({(within, member) for within, member, _ in given})
     assert len(given) == len({(within, number) for within, _, number in given})
 
 
-def assert_job_matches_sql(job, spark, data_dir, duck):
-    result = job(spark, data_dir)
-    rows = result.collect()
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The rows of each selected job. A few jobs run at a time, since one alone leaves most cores idle."""
+
+    def run(job):
+        with scratch_scope():
+            return job(spark, data_dir).collect()
+
+    selected = [item.callspec.params["job"] for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(run, job) for job in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
+def test_job_matches_sql(job, results, duck):
+    rows = results[job].result()
     assert_matches_sql(rows, duck, EXPECTED[job])
-    unchecked = set(result.columns) - set(duck.sql(EXPECTED[job]).columns)
+    unchecked = set(rows[0].asDict()) - set(duck.sql(EXPECTED[job]).columns)
     if job in FREE_IDS:
         assert_sound_ids(rows, *FREE_IDS[job])
         unchecked.remove(FREE_IDS[job][0])
     assert not unchecked
-    return rows
-
-
-@pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
-def test_job_matches_sql(job, spark, data_dir, duck):
-    assert assert_job_matches_sql(job, spark, data_dir, duck)

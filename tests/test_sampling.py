@@ -27,7 +27,9 @@ def with_copies(spark):
 def test_copies_get_seeds_of_their_own_however_they_are_chunked(with_copies):
     seeded = with_row_seeds(with_copies, 1).collect()
     assert len({row.row_seed for row in seeded}) == 3000
-    assert bag(with_row_seeds(with_copies, 1, copies_per_chunk=250)) == bag(with_row_seeds(with_copies, 1, 7)) == bag(seeded)
+    assert bag(
+        with_row_seeds(with_copies, 1, copies_per_chunk=250)
+    ) == bag(with_row_seeds(with_copies, 1, 7)) == bag(seeded)
 
 
 @pytest.mark.parametrize(
@@ -75,12 +77,16 @@ def test_random_baskets(spark, data_dir, duck):
     baskets = defaultdict(dict)
     for row in rows:
         baskets[row.customer_id][row.product_id] = row.unit_num
-    assert bag([(key,) for key in baskets]) == bag(duck.sql("SELECT customer_id FROM core_customers WHERE customer_id != -1").fetchall())
+    assert bag([(key,) for key in baskets]) == bag(
+        duck.sql("SELECT customer_id FROM core_customers WHERE customer_id != -1").fetchall()
+    )
     assert sum(map(len, baskets.values())) == len(rows)
     assert all(sorted(basket.values()) == list(range(1, len(basket) + 1)) for basket in baskets.values())
     assert_even(map(len, baskets.values()), [1, 2, 3])
     assert_even([row.quantity for row in rows], [1, 2, 3])
-    assert_even([(row.sale_date.year, (row.sale_date.month - 1) // 3) for row in rows], [(2023, part) for part in range(4)])
+    assert_even(
+        [(row.sale_date.year, (row.sale_date.month - 1) // 3) for row in rows], [(2023, part) for part in range(4)]
+    )
     products = duck.sql("SELECT DISTINCT product_id FROM core_products WHERE product_id != -1").fetchall()
     assert_even([(row.product_id,) for row in rows], products)
 
@@ -103,12 +109,18 @@ def test_repeated_sales(spark, data_dir):
     rows = synthetic.repeat_rows_randomly(spark, data_dir).collect()
     first, second, third = (bag([row[:-1] for row in rows if row.copy_no == number]) for number in (1, 2, 3))
     assert third <= second <= first == bag(read_table(spark, data_dir, "core_sales"))
-    times = {1: first.total() - second.total(), 2: second.total() - third.total(), 3: len(rows) - first.total() - second.total()}
+    times = {
+        1: first.total() - second.total(),
+        2: second.total() - third.total(),
+        3: len(rows) - first.total() - second.total(),
+    }
     assert_even(times, [1, 2, 3])
 
 
 def test_thinned_sales(spark, data_dir, duck):
     rows = synthetic.thin_rows_per_value(spark, data_dir).collect()
-    assert bag([row[:2] for row in rows]) == bag(duck.sql("SELECT product_id, count(*) FROM core_sales GROUP BY 1").fetchall())
+    assert bag([row[:2] for row in rows]) == bag(
+        duck.sql("SELECT product_id, count(*) FROM core_sales GROUP BY 1").fetchall()
+    )
     assert all(after == (before - k if before >= k else before) for _, before, k, after in rows)
     assert_even([row.k for row in rows], range(5, 21))

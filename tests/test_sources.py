@@ -33,7 +33,10 @@ def test_feed_layouts():
 
 def test_any_text_survives_csv(spark, tmp_path):
     # Deliberately awkward cells: every string of up to three troublesome characters.
-    texts = [None, *("".join(letters) for size in range(4) for letters in itertools.product('", \r\n\\#é\0\t', repeat=size))]
+    texts = [
+        None,
+        *("".join(letters) for size in range(4) for letters in itertools.product('", \r\n\\#é\0\t', repeat=size)),
+    ]
     rows = [(text, other) for text, other in zip(texts, reversed(texts))] + [(None, None)]
     write_csv(table(spark, "a string; b string", rows), str(tmp_path / "out"))
     assert bag(read_csv(spark, str(tmp_path / "out"), ["a", "b"])) == bag(rows)
@@ -65,7 +68,9 @@ def test_rows_and_marks_are_published_together(spark, warehouse):
     stored.append(things(spark, (3, "a")), {"upto": 3})
     assert bag(reopened(warehouse, PLAIN).read(), "id") == bag([(1,), (3,)])
     assert bag(stored.read_after(1), "id") == bag([(3,)])
-    assert bag(warehouse.marks(), "table_name", "load_no", "row_count", "value") == bag([("things", 1, 1, "1"), ("things", 2, 1, "3")])
+    assert bag(warehouse.marks(), "table_name", "load_no", "row_count", "value") == bag(
+        [("things", 1, 1, "1"), ("things", 2, 1, "3")]
+    )
 
 
 def test_files_left_by_a_crash_are_never_read(spark, warehouse):

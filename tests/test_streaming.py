@@ -36,7 +36,9 @@ def as_after_a_crash(warehouse):
         last = max(filter(str.isdigit, names), key=int)
         return [last, f".{last}.crc"]
 
-    return Warehouse(warehouse.spark, shutil.copytree(warehouse.folder.path, f"{warehouse.folder.path}-copy", ignore=last_commit))
+    return Warehouse(
+        warehouse.spark, shutil.copytree(warehouse.folder.path, f"{warehouse.folder.path}-copy", ignore=last_commit)
+    )
 
 
 @pytest.fixture
@@ -86,7 +88,11 @@ def test_repeats_are_dropped_across_a_restart(play):
 def test_a_late_line_corrects_the_totals_of_its_own_day(play):
     january = {"sale_date": "2024-01-02", "amount": "free", "quantity": "some"}
     first, second, warehouse = play(
-        OFFLINE, start_store_totals, [{}, {}, january], [{}, {"quantity": "-1", "amount": "-4.00"}, {"sale_date": "soon"}]
+        OFFLINE, start_store_totals, [{}, {}, january], [
+            {},
+            {"quantity": "-1", "amount": "-4.00"},
+            {"sale_date": "soon"},
+        ]
     )
     assert bag(warehouse.table(STORE_TOTALS).read().drop("year_month")) == bag(
         [(date(2024, 1, 2), "3", 1, 1, None), (date(2024, 3, 5), "3", 2, 1, Decimal("4.00"))]
@@ -101,7 +107,11 @@ def test_a_late_line_does_not_overwrite_a_customer(play):
         ONLINE,
         start_customer_upsert,
         [{}, {**other, "sale_date": None}],
-        [{"sale_date": "2023-01-01", "customer_name": "zed late"}, {**other, "customer_name": None}, {"customer_src_id": None}],
+        [
+            {"sale_date": "2023-01-01", "customer_name": "zed late"},
+            {**other, "customer_name": None},
+            {"customer_src_id": None},
+        ],
     )
     customers = warehouse.table(CURRENT_CUSTOMERS).read()
     sold = datetime(2024, 3, 5, 10)
@@ -150,7 +160,9 @@ def test_a_sale_enters_the_fact_once_however_often_it_arrives(spark, warehouse,
         run(warehouse)
     crashed = as_after_a_crash(warehouse)
     run(crashed)
-    assert bag(FACT.read(crashed), "year_month", "time_day_id", "product_surr_id", "customer_id", "discount_amount") == bag(
+    assert bag(
+        FACT.read(crashed), "year_month", "time_day_id", "product_surr_id", "customer_id", "discount_amount"
+    ) == bag(
         [("2024_03", 20240305, 11, -1, None), ("2022_02", 20220202, 10, -1, None), ("2021_12", 19000101, -1, -1, None)]
     )
 

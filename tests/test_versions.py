@@ -24,7 +24,9 @@ def day(number):
 
 
 def test_history_is_gapless_and_keeps_the_greatest_name_of_a_day(spark):
-    candidates = table(spark, CANDIDATES, [("p", "c", day(9)), ("p", "a", day(0)), ("p", "b", day(0)), ("q", "a", day(3))])
+    candidates = table(
+        spark, CANDIDATES, [("p", "c", day(9)), ("p", "a", day(0)), ("p", "b", day(0)), ("q", "a", day(3))]
+    )
     assert bag(build_history(candidates, ["key"], "name"), "key", "name", "start_dt", "end_dt", "is_active") == bag(
         [("p", "b", day(0), day(8), "N"), ("p", "c", day(9), OPEN_END, "Y"), ("q", "a", day(3), OPEN_END, "Y")]
     )
@@ -32,7 +34,9 @@ def test_history_is_gapless_and_keeps_the_greatest_name_of_a_day(spark):
 
 def test_a_late_version_is_fitted_between_stored_ones(spark):
     untouched = (2, "q", "only", day(0), day(5), None)
-    stored = table(spark, HISTORY, [(1, "p", "first", day(0), day(19), "N"), (1, "p", "third", day(20), OPEN_END, "Y"), untouched])
+    stored = table(
+        spark, HISTORY, [(1, "p", "first", day(0), day(19), "N"), (1, "p", "third", day(20), OPEN_END, "Y"), untouched]
+    )
     candidates = table(
         spark,
         CANDIDATES,
@@ -45,7 +49,9 @@ def test_a_late_version_is_fitted_between_stored_ones(spark):
         ],
     )
     how = (["key"], "id", "name")
-    merged = add_versions(stored, unknown_versions(stored, candidates, *how), *how).select(*stored.columns, "action").collect()
+    merged = add_versions(
+        stored, unknown_versions(stored, candidates, *how), *how
+    ).select(*stored.columns, "action").collect()
     (new_id,) = {row.id for row in merged if row.key == "r"}
     assert new_id > 2
     assert bag(merged) == bag(
@@ -62,8 +68,15 @@ def test_a_late_version_is_fitted_between_stored_ones(spark):
 
 
 def test_period_problems(spark):
-    versions = [(1, day(0), day(10), "N"), (1, day(10), day(5), "y"), (1, day(20), day(30), None), (2, day(0), OPEN_END, "Y")]
-    problems = period_problems(table(spark, "id bigint; start_dt date; end_dt date; is_active string", versions), ["id"])
+    versions = [
+        (1, day(0), day(10), "N"),
+        (1, day(10), day(5), "y"),
+        (1, day(20), day(30), None),
+        (2, day(0), OPEN_END, "Y"),
+    ]
+    problems = period_problems(
+        table(spark, "id bigint; start_dt date; end_dt date; is_active string", versions), ["id"]
+    )
     assert bag(problems, "start_dt", "problem") == bag(
         [
             (day(0), "overlap"),

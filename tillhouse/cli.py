@@ -64,7 +64,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check the row counts, references and layers of the warehouse."""
-    return _show(audit_warehouse(Warehouse(spark, options.warehouse), options.findings).orderBy("check_kind", "subject"))
+    results = audit_warehouse(Warehouse(spark, options.warehouse), options.findings)
+    return _show(results.orderBy("check_kind", "subject"))
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> int:

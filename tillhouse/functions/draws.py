@@ -1,24 +1,15 @@
 """Random draws that depend only on a seed and on the row they are made for.
 
 `rand(seed)` depends on how rows are ordered and split, so a retried task or another cluster size
-would change the result. A hash of the row does not.
+would change the result. Here `seed` is a column, normally a seeded `row_hash`.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.conventions import INT
-from tillhouse.functions.text import quoted
-
-
-def row_seed(seed: int, columns: Sequence[str]) -> Column:
-    """64 random bits for each distinct combination of the columns."""
-    # The hash skips nulls; the flags keep (null, 5) apart from (5, null).
-    cells = ", ".join(f"{quoted(name)}, isnull({quoted(name)})" for name in columns)
-    return F.expr(f"xxhash64(bigint({int(seed)}), {cells})")
 
 
 def random_integer(seed: Column | str, purpose: str, low: int, high: int) -> Column:

@@ -48,3 +48,10 @@ def fingerprint(cells: Iterable[str]) -> Column:
     The cells are hashed as a JSON array, which keeps their borders and keeps null apart from ''.
     """
     return F.expr(f"unhex(sha2(to_json(array({column_list(cells)})), 256))")
+
+
+def row_hash(columns: Iterable[str], seed: int = 0) -> Column:
+    """64 well-mixed bits for each distinct combination of the columns."""
+    # The hash skips nulls; the flags keep (null, 5) apart from (5, null).
+    cells = ", ".join(f"{quoted(name)}, isnull({quoted(name)})" for name in columns)
+    return F.expr(f"xxhash64(bigint({int(seed)}), {cells})")

@@ -69,10 +69,8 @@ def apply_changes(
         inserted = with_surrogate_ids(inserted, keys, id_column, greatest_id(stored, id_column))
     if tracked:
         updates = _packed(changes.where("action = 'U'"), keys, tracked, "_new")
-        values = [
-            f"if(action = 'U', _new.{quoted(name)}, {quoted(name)}) AS {quoted(name)}" if name in tracked else quoted(name)
-            for name in stored.columns
-        ]
+        overwritten = "if(action = 'U', _new.{0}, {0}) AS {0}"
+        values = [overwritten.format(quoted(name)) if name in tracked else quoted(name) for name in stored.columns]
         kept = (
             lookup(stored, updates, keys, nulls_match=True)
             .selectExpr("*", f"if({_differs(tracked, '_new')}, 'U', 'N') AS action")

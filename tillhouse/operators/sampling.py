@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.draws import random_integer, random_subset, row_seed
-from tillhouse.functions.text import quoted
+from tillhouse.functions.draws import random_integer, random_subset
+from tillhouse.functions.text import quoted, row_hash
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import number_rows
 from tillhouse.sources.scratch import materialize
@@ -32,7 +32,7 @@ def with_row_seeds(rows: DataFrame, seed: int, copies_per_chunk: int = COPIES_PE
         counted.selectExpr("*", "0L AS _skipped")
         .unionByName(further_chunks)
         .selectExpr(*map(quoted, rows.columns), f"explode({numbers}) AS row_seed")
-        .withColumn("row_seed", row_seed(seed, [*rows.columns, "row_seed"]))
+        .withColumn("row_seed", row_hash([*rows.columns, "row_seed"], seed))
     )
 
 
@@ -54,11 +54,12 @@ def fan_out(rows: DataFrame, keys: Sequence[str], partners: DataFrame, least: in
     """
     numbered = number_rows(partners, partners.columns, "_position")
     population = numbered.count()
+    positions = random_subset("_seed", F.col("_size"), population)
     drawn = (
-        rows.withColumn("_seed", row_seed(seed, keys))
+        rows.withColumn("_seed", row_hash(keys, seed))
         .withColumn("_size", F.least(random_integer("_seed", "partners", least, most), F.lit(population)))
         .where("_size > 0")
-        .select(*rows.columns, F.posexplode(random_subset("_seed", F.col("_size"), population)).alias("_place", "_position"))
+        .select(*rows.columns, F.posexplode(positions).alias("_place", "_position"))
     )
     return lookup(drawn, numbered, ["_position"], "inner").selectExpr(
         *map(quoted, rows.columns), "_place + 1 AS unit_num", *map(quoted, partners.columns)
@@ -67,7 +68,7 @@ def fan_out(rows: DataFrame, keys: Sequence[str], partners: DataFrame, least: in
 
 def rows_to_drop(attribute: str, least: int, most: int, seed: int) -> Column:
     """How many rows `thin_rows` means to drop for a value of the attribute."""
-    return random_integer(row_seed(seed, [attribute]), "rows to drop", least, most)
+    return random_integer(row_hash([attribute], seed), "rows to drop", least, most)
 
 
 def thin_rows(rows: DataFrame, attribute: str, least: int, most: int, seed: int) -> DataFrame:

@@ -41,12 +41,12 @@ def distinct_estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def type_counts(rows: DataFrame, types: Mapping[str, CellType]) -> DataFrame:
     """Per column: the cells that are valid for its type, invalid or null, and the least invalid one."""
-    judged = rows.select(
-        *[F.struct(F.col(name).alias("cell"), kind.read(name).isNull().alias("bad")).alias(name) for name, kind in types.items()]
-    )
+    verdicts = {
+        name: F.struct(F.col(name).alias("cell"), kind.read(name).isNull().alias("bad")) for name, kind in types.items()
+    }
     expected = ", ".join(f"{_text(name)}, {_text(kind.name)}" for name, kind in types.items())
     counts = _per_column(
-        judged,
+        rows.withColumns(verdicts),
         list(types),
         valid_count="count_if(NOT {0}.bad)",
         invalid_count="count(if({0}.bad, {0}.cell, NULL))",

@@ -17,7 +17,7 @@ from tillhouse.plans.dimensions import CATEGORY_COLUMNS, SUBCATEGORY_COLUMNS, wi
 from tillhouse.plans.members.people import latest_customers
 from tillhouse.plans.members.products import listed_names
 from tillhouse.plans.members.resolution import MEMBER
-from tillhouse.plans.merged import origin_of_system
+from tillhouse.plans.merged import with_origin
 from tillhouse.sources.feeds import ONLINE
 
 
@@ -34,12 +34,8 @@ def customer_updates(lines: DataFrame, addresses: DataFrame) -> DataFrame:
 
 def version_candidates(lines: DataFrame, products: DataFrame) -> DataFrame:
     """One candidate version per product id and name, filed like the product's latest stored version."""
-    stored = products.selectExpr(
-        f"{origin_of_system()} AS origin",
-        "product_src_id AS src_id",
-        "struct(product_id, start_dt) AS version",
-        "prod_subcategory_id",
-        "brand_id",
+    stored = with_origin(products, "product_src_id").selectExpr(
+        *MEMBER, "struct(product_id, start_dt) AS version", "prod_subcategory_id", "brand_id"
     )
     filing = pick_greatest(stored, MEMBER, ["version"]).drop("version")
     candidates = listed_names(lines).withColumnRenamed("feed", "origin")
@@ -48,8 +44,9 @@ def version_candidates(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def dimension_versions(products: DataFrame, dimension: DataFrame) -> DataFrame:
     """Product versions as dimension rows, their hierarchy named as the dimension last named it."""
-    rows = products.fillna("Y", ["is_active"]).selectExpr("*", f"{origin_of_system()} AS origin", "product_src_id AS src_id")
-    for key, names in (("prod_subcategory_id", [*SUBCATEGORY_COLUMNS, *CATEGORY_COLUMNS]), ("brand_id", ["brand_name"])):
+    rows = with_origin(products, "product_src_id").fillna("Y", ["is_active"])
+    hierarchy = {"prod_subcategory_id": [*SUBCATEGORY_COLUMNS, *CATEGORY_COLUMNS], "brand_id": ["brand_name"]}
+    for key, names in hierarchy.items():
         last_named = pick_greatest(dimension.select(key, "ta_insert_dt", *names), [key], ["ta_insert_dt"])
         rows = lookup(rows, last_named.drop("ta_insert_dt"), [key])
     return with_defaults(rows).withColumns(package_attributes(F.upper("product_name")))

@@ -41,7 +41,9 @@ def offending_keys(warehouse: Warehouse) -> DataFrame:
     ).selectExpr("'orphans' AS check_kind", "key_name", "bad_value AS key_value", "'sales_only' AS side", "row_count")
     unmatched = one_sided_keys(core_ids, star_ids).selectExpr("'unmatched' AS check_kind", "*")
     subjects = ", ".join(f"'{entity.id_column}', '{entity.entity}'" for entity in CARRIED_BY)
-    return stack([missing, unmatched]).selectExpr("check_kind", f"map({subjects})[key_name] AS subject", "* EXCEPT (check_kind)")
+    return stack([missing, unmatched]).selectExpr(
+        "check_kind", f"map({subjects})[key_name] AS subject", "* EXCEPT (check_kind)"
+    )
 
 
 def audit_warehouse(warehouse: Warehouse, findings_path: str) -> DataFrame:

@@ -52,7 +52,10 @@ def propose_categories(examples: DataFrame, learn_before: date) -> DataFrame:
     others = marked.where("NOT training").selectExpr("product_name", "known_category AS held_out", "endings")
     if not measures["training"]:
         return others.selectExpr(
-            "product_name", "held_out AS known_category", "string(NULL) AS predicted_category", "double(NULL) AS confidence"
+            "product_name",
+            "held_out AS known_category",
+            "string(NULL) AS predicted_category",
+            "double(NULL) AS confidence",
         )
 
     stages = [

@@ -11,7 +11,7 @@ from tillhouse.operators.integrity import absent_from, one_sided_keys, orphans,
 from tillhouse.operators.merge import missing_rows
 from tillhouse.operators.rows import stack
 from tillhouse.plans.dimensions import with_parent
-from tillhouse.plans.merged import origin_of_system
+from tillhouse.plans.merged import with_origin
 from tillhouse.plans.states import in_known_states
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.tables import TableSpec
@@ -35,8 +35,9 @@ STANDARD_CHECKS = {
 def register_checks(warehouse: Warehouse, checks: Mapping[str, str]) -> int:
     """Store the checks whose name is new, and count them. Each is a query that gives one number."""
     table = warehouse.table(CHECK_TABLE)
-    offered = [{"check_name": name, "query": query} for name, query in checks.items()]
-    return table.append(missing_rows(literal_rows(warehouse.spark, offered, CHECK_TABLE.columns), table.read(), ["check_name"]))
+    rows = [{"check_name": name, "query": query} for name, query in checks.items()]
+    offered = literal_rows(warehouse.spark, rows, CHECK_TABLE.columns)
+    return table.append(missing_rows(offered, table.read(), ["check_name"]))
 
 
 def run_checks(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -93,10 +94,12 @@ def address_mismatches(lines: DataFrame, addresses: DataFrame, cities: DataFrame
         F.upper(clean_city("city")).alias("city_name"),
         F.expr("upper(state_name) AS state_name"),
     )
-    located = with_parent(addresses, "city_id", cities, "city_id", "city_name", "state_id")
+    located = with_parent(
+        with_origin(addresses, "address_src_id"), "city_id", cities, "city_id", "city_name", "state_id"
+    )
     stored = with_parent(located, "state_id", states, "state_id", "state_name").selectExpr(
-        f"{origin_of_system()} AS feed",
-        "address_src_id AS src_id",
+        "origin AS feed",
+        "src_id",
         "upper(address_descr) AS street",
         "upper(city_name) AS city_name",
         "upper(state_name) AS state_name",
@@ -106,8 +109,16 @@ def address_mismatches(lines: DataFrame, addresses: DataFrame, cities: DataFrame
 
 def product_mismatches(lines: DataFrame, dimension: DataFrame) -> DataFrame:
     """The combinations of product, subcategory, category and brand that were sold but are not stored."""
-    names = ("product_name", "subcategory_name", "category_name", "brand_name")
-    sold = lines.select("product_name", "subcategory", "category_name", "brand_name").where("subcategory IS NOT NULL")
-    source = sold.distinct().select(*map(F.upper, ("product_name", clean_subcategory("subcategory"), "category_name", "brand_name")))
-    stored = dimension.select(*map(F.upper, ("product_name", "prod_subcategory_name", "prod_category_name", "brand_name")))
-    return absent_from(source.toDF(*names), stored.toDF(*names))
+    sold = (
+        lines.select("product_name", "subcategory", "category_name", "brand_name")
+        .where("subcategory IS NOT NULL")
+        .distinct()
+        .withColumn("subcategory", clean_subcategory("subcategory"))
+    )
+    stored = dimension.select("product_name", "prod_subcategory_name", "prod_category_name", "brand_name")
+
+    def upper_cased(rows: DataFrame) -> DataFrame:
+        names = ("product_name", "subcategory_name", "category_name", "brand_name")
+        return rows.select(*map(F.upper, rows.columns)).toDF(*names)
+
+    return absent_from(upper_cased(sold), upper_cased(stored))

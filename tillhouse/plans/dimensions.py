@@ -54,7 +54,9 @@ def with_defaults(rows: DataFrame) -> DataFrame:
     return rows.fillna(UNKNOWN_ID).fillna(UNKNOWN_TEXT)
 
 
-def _with_address(rows: DataFrame, reference: str, addresses: DataFrame, cities: DataFrame, states: DataFrame) -> DataFrame:
+def _with_address(
+    rows: DataFrame, reference: str, addresses: DataFrame, cities: DataFrame, states: DataFrame
+) -> DataFrame:
     rows = with_parent(rows, reference, addresses, "address_id", "address_descr", "zip_code", "city_id")
     rows = with_parent(rows, "city_id", cities, "city_id", "city_name", "state_id")
     return with_defaults(with_parent(rows, "state_id", states, "state_id", "state_name"))
@@ -70,7 +72,9 @@ def flatten_stores(stores: DataFrame, addresses: DataFrame, cities: DataFrame, s
     return _with_address(stores, "store_address_id", addresses, cities, states)
 
 
-def flatten_products(products: DataFrame, subcategories: DataFrame, categories: DataFrame, brands: DataFrame) -> DataFrame:
+def flatten_products(
+    products: DataFrame, subcategories: DataFrame, categories: DataFrame, brands: DataFrame
+) -> DataFrame:
     """Product versions with their subcategory, category and brand. A version without a flag is active."""
     rows = products.fillna("Y", ["is_active"])
     rows = with_parent(rows, "prod_subcategory_id", subcategories, "prod_subcategory_id", *SUBCATEGORY_COLUMNS)

@@ -13,7 +13,7 @@ from tillhouse.operators.versions import add_versions, build_history, unknown_ve
 from tillhouse.plans import maps, sightings
 from tillhouse.plans.members import people, places, products, trade
 from tillhouse.plans.members.resolution import named_members
-from tillhouse.plans.merged import PERIOD_COLUMNS, MergedTable, lineage, origin_of_system
+from tillhouse.plans.merged import PERIOD_COLUMNS, MergedTable, lineage, with_origin
 from tillhouse.plans.run import LoadRun, Target
 from tillhouse.sources.warehouse import Warehouse
 
@@ -55,8 +55,7 @@ class Entity(MergedTable):
         )
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        """The stored members, with the `origin` and `src_id` by which builders know them."""
-        return super().read(warehouse).selectExpr("*", f"{origin_of_system()} AS origin", f"{self.src_id_column} AS src_id")
+        return with_origin(super().read(warehouse), self.src_id_column)
 
     def members(self, warehouse: Warehouse) -> DataFrame:
         """Like `read`, but sure to hold each id once."""

@@ -46,7 +46,8 @@ FACT_TABLE = TableSpec(
 )
 
 # What identifies a sale, apart from its product: nothing that depends on a discount or a version.
-_SAME_SALE = ["year_month", *[name for name in KEY_COLUMNS if name != "product_surr_id"], "unit_cost", "quantity", "sales_amount"]
+_LASTING_KEYS = [name for name in KEY_COLUMNS if name != "product_surr_id"]
+_SAME_SALE = ["year_month", *_LASTING_KEYS, "unit_cost", "quantity", "sales_amount"]
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,8 @@ def fact_rows(sales: DataFrame, lookups: FactLookups, window: MonthWindow) -> Da
     ]
     resolved = {"product_surr_id": "product_surr_id", "promo_id": "known_promo"}
     if lookups.customers is not None:
-        joins.append(Lookup(lookups.customers.selectExpr("customer_id", "customer_id AS known_customer"), ["customer_id"]))
+        customers = lookups.customers.selectExpr("customer_id", "customer_id AS known_customer")
+        joins.append(Lookup(customers, ["customer_id"]))
         resolved["customer_id"] = "known_customer"
 
     inputs = map(F.col, ("unit_cost_dollar_amount", "sales_quantity", "sales_dollar_amount", "promo_discount"))
@@ -122,7 +124,8 @@ def append_facts(run: LoadRun, facts: DataFrame, months: Collection[str], marks:
     last_day = day_from_id(F.max("time_day_id")).cast(TEXT)
     with table.draft(rows.hint("rebalance", "year_month"), last_day=last_day) as draft:
         if draft.row_count:
-            draft.append({**marks, "last_sale_dt": max(draft.measures["last_day"], table.marks.get("last_sale_dt", ""))})
+            last_sale = max(draft.measures["last_day"], table.marks.get("last_sale_dt", ""))
+            draft.append({**marks, "last_sale_dt": last_sale})
     return Changes(draft.row_count)
 
 

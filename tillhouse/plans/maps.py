@@ -51,7 +51,9 @@ def state_map(addresses: DataFrame) -> DataFrame:
     return in_known_states(addresses.selectExpr("feed", "state AS src_state").distinct(), "src_state")
 
 
-def city_map(addresses: DataFrame, spellings: DataFrame, states: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def city_map(
+    addresses: DataFrame, spellings: DataFrame, states: DataFrame, stored: DataFrame | None = None
+) -> DataFrame:
     """Every pair of city and state text. A city is its cleaned name within its state."""
     pairs = addresses.selectExpr("feed", "city AS src_city", "state AS src_state").dropna().distinct()
     named = lookup_all(
@@ -167,9 +169,8 @@ def product_map(products: DataFrame, stored: DataFrame | None = None) -> DataFra
     )
     linked = link_keys(named, "listing", ["product_name", "subcategory", "category"])
     names = named.groupBy(*PRODUCT_KEY, "listing").agg(F.expr("date(min(first_seen)) AS start_dt"))
-    names = materialize(
-        lookup(names, linked, ["listing"]).selectExpr(*PRODUCT_KEY, "start_dt", "coalesce(component, listing) AS product")
-    )
+    names = lookup(names, linked, ["listing"])
+    names = materialize(names.selectExpr(*PRODUCT_KEY, "start_dt", "coalesce(component, listing) AS product"))
     # A product is known by, and numbered in the order of, its least row.
     least = names.groupBy("product").agg(F.expr("min(struct(product_name, feed, src_id)) AS least"))
     identity = [f"least_{name}" for name in ("product_name", "feed", "src_id")]

@@ -16,8 +16,11 @@ IS_KNOWN = f"origin != '{MANUAL}'"
 def member_columns(conformed_id: str, key_cells: Sequence[str], prefix: str = "") -> list[str]:
     """SQL for a sighting's member: its conformed one, else its feed's first filled key cell, else the default."""
     key = f"coalesce({', '.join(key_cells)})" if key_cells else "NULL"
-    origin = f"CASE WHEN {conformed_id} IS NOT NULL THEN '{MAPPED}' WHEN {key} IS NOT NULL THEN feed ELSE '{MANUAL}' END"
-    return [f"{origin} AS {prefix}origin", f"coalesce(string({conformed_id}), {key}, '{UNKNOWN_TEXT}') AS {prefix}src_id"]
+    origin = f"CASE WHEN {conformed_id} IS NOT NULL THEN '{MAPPED}' WHEN {key} IS NULL THEN '{MANUAL}' ELSE feed END"
+    return [
+        f"{origin} AS {prefix}origin",
+        f"coalesce(string({conformed_id}), {key}, '{UNKNOWN_TEXT}') AS {prefix}src_id",
+    ]
 
 
 def with_members(seen: DataFrame, key_map: DataFrame, key_cells: Sequence[str], *mapped_values: str) -> DataFrame:

@@ -41,20 +41,25 @@ _DEFAULTS_BY_TYPE = {TEXT: UNKNOWN_TEXT, DATE: UNKNOWN_DATE}
 
 def default_member(columns: Mapping[str, str]) -> dict[str, Any]:
     """The row to which unknown references point."""
-    return {name: _DEFAULTS_BY_NAME.get(name, _DEFAULTS_BY_TYPE.get(kind, UNKNOWN_ID)) for name, kind in columns.items()}
+    return {
+        name: _DEFAULTS_BY_NAME.get(name, _DEFAULTS_BY_TYPE.get(kind, UNKNOWN_ID)) for name, kind in columns.items()
+    }
 
 
 def lineage(origin: str, map_name: str = UNKNOWN_TEXT) -> dict[str, Column]:
     """Source system and table for the origins in the column `origin`."""
     systems = " ".join(f"WHEN '{name}' THEN '{system}'" for name, system in SOURCE_SYSTEMS.items())
     tables = f"WHEN '{MAPPED}' THEN '{map_name}' WHEN '{MANUAL}' THEN '{MANUAL}' ELSE {origin} || '_feed'"
-    return {"source_system": F.expr(f"CASE {origin} {systems} END"), "source_table": F.expr(f"CASE {origin} {tables} END")}
+    return {
+        "source_system": F.expr(f"CASE {origin} {systems} END"),
+        "source_table": F.expr(f"CASE {origin} {tables} END"),
+    }
 
 
-def origin_of_system() -> str:
-    """SQL for the origin that a row's `source_system` stands for."""
+def with_origin(members: DataFrame, src_id_column: str) -> DataFrame:
+    """Stored members with the `origin` and `src_id` by which builders know them."""
     origins = " ".join(f"WHEN '{system}' THEN '{name}'" for name, system in SOURCE_SYSTEMS.items())
-    return f"CASE source_system {origins} END"
+    return members.selectExpr("*", f"CASE source_system {origins} END AS origin", f"{src_id_column} AS src_id")
 
 
 def action_of(run: LoadRun) -> str:

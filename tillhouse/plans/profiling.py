@@ -103,7 +103,9 @@ def type_screen(feeds: Feeds) -> DataFrame:
 
 def phone_screen(feeds: Feeds) -> DataFrame:
     """The phone numbers that do not have ten digits."""
-    found = _per_feed(feeds, lambda feed, lines: screens.wrong_digit_counts(lines, feed.cells_for(PHONE_CELLS), PHONE_DIGITS))
+    found = _per_feed(
+        feeds, lambda feed, lines: screens.wrong_digit_counts(lines, feed.cells_for(PHONE_CELLS), PHONE_DIGITS)
+    )
     return found.withColumnRenamed("cell_text", "phone")
 
 
@@ -122,7 +124,9 @@ def key_consistency_screen(feeds: Feeds) -> DataFrame:
         values = feeds[feed].selectExpr(key, *exact, *[f"upper({cell}) AS {cell}" for cell in caseless])
         rules = [Dependency(cell, [key], [cell]) for cell in (*exact, *caseless)]
         broken = broken_dependencies(values.where(f"{key} IS NOT NULL"), rules)
-        findings.append(broken.selectExpr(f"'{entity}' AS entity", "subject AS src_id", "rule AS attribute", "value_count"))
+        findings.append(
+            broken.selectExpr(f"'{entity}' AS entity", "subject AS src_id", "rule AS attribute", "value_count")
+        )
     return stack(findings)
 
 
@@ -167,14 +171,14 @@ def list_addresses(lines: DataFrame, output_dir: str) -> DataFrame:
 
     def addresses() -> DataFrame:
         spellings = lines.withColumnRenamed("address_src_id", "address_id").select(*cells).distinct()
-        return number_rows(spellings, [as_integer("address_id"), *cells], "row_no").select("row_no", *cells).orderBy("row_no")
+        numbered = number_rows(spellings, [as_integer("address_id"), *cells], "row_no")
+        return write_table(numbered.select("row_no", *cells).orderBy("row_no"), f"{output_dir}/addresses")
 
     def cities() -> DataFrame:
-        return lines.select("city", "state", "feed").distinct().orderBy(*map(F.asc_nulls_last, ("city", "state", "feed")))
+        pairs = lines.select("city", "state", "feed").distinct()
+        return write_table(pairs.orderBy(*map(F.asc_nulls_last, pairs.columns)), f"{output_dir}/cities")
 
-    listings = {"addresses": addresses, "cities": cities}
-    written = map_concurrently(lines.sparkSession, lambda name: write_table(listings[name](), f"{output_dir}/{name}"), listings)
-    return written[0]
+    return map_concurrently(lines.sparkSession, lambda write: write(), [addresses, cities])[0]
 
 
 def _typed_cells(feed: Feed) -> dict[str, Column]:
@@ -204,7 +208,8 @@ def validate(feeds: Feeds, output_dir: str) -> DataFrame:
         feed, accepted = part
         if accepted:
             good = judged[feed].where("bad_columns = ''").drop("bad_columns").withColumns(typed[feed])
-            return feed.rename(write_table(good, f"{output_dir}/{feed.name}_accepted").selectExpr("*", "'' AS bad_columns"))
+            written = write_table(good, f"{output_dir}/{feed.name}_accepted")
+            return feed.rename(written.selectExpr("*", "'' AS bad_columns"))
         quarantined = write_table(judged[feed].where("bad_columns != ''"), f"{output_dir}/{feed.name}_quarantine")
         return feed.rename(quarantined.withColumns(typed[feed]))
 

@@ -44,7 +44,8 @@ def labelled_facts(warehouse: Warehouse) -> DataFrame:
     }
     lookups = [Lookup(table.read(warehouse).selectExpr(*columns), columns[:1]) for table, columns in labels.items()]
     names = [name for one in lookups for name in one.table.columns[1:]]
-    return lookup_all(FACT.read(warehouse), lookups).select("time_day_id", *names, *MEASURE_COLUMNS).fillna(UNKNOWN_TEXT)
+    labelled = lookup_all(FACT.read(warehouse), lookups)
+    return labelled.select("time_day_id", *names, *MEASURE_COLUMNS).fillna(UNKNOWN_TEXT)
 
 
 def _with_channel(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -55,7 +56,8 @@ def _with_channel(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def monthly_channel_totals(warehouse: Warehouse) -> DataFrame:
     """Rows, units, sales and profit of the stored fact per channel and month."""
-    return _with_channel(_summed(FACT.read(warehouse), ["sales_channel_id", "year_month"], "sales_amount", "profit"), warehouse)
+    totals = _summed(FACT.read(warehouse), ["sales_channel_id", "year_month"], "sales_amount", "profit")
+    return _with_channel(totals, warehouse)
 
 
 def monthly_layer_counts(warehouse: Warehouse) -> DataFrame:
@@ -84,7 +86,11 @@ def brand_months(lines: DataFrame) -> DataFrame:
         as_number("amount").alias("sales_amount"),
         as_number("unit_cost").alias("unit_cost"),
     )
-    totals = [F.expr("sum(line_count) AS line_count"), F.expr("sum(quantity) AS quantity"), *money_totals("sales_amount", "profit")]
+    totals = [
+        F.expr("sum(line_count) AS line_count"),
+        F.expr("sum(quantity) AS quantity"),
+        *money_totals("sales_amount", "profit"),
+    ]
     by_source = (
         sold.distinct()
         .where("month IS NOT NULL")
@@ -105,7 +111,8 @@ def brand_months(lines: DataFrame) -> DataFrame:
 
 def top_products(lines: DataFrame, places: int = 10) -> DataFrame:
     """Each month's best-selling products over both feeds, with all ids and names of a product as one."""
-    product_map = materialize(maps.product_map(materialize(sightings.PRODUCTS.of(lines))).select(*maps.PRODUCT_KEY, "start_dt", "conformed_id"))
+    seen = materialize(sightings.PRODUCTS.of(lines))
+    product_map = materialize(maps.product_map(seen).select(*maps.PRODUCT_KEY, "start_dt", "conformed_id"))
     listings = product_map.selectExpr("feed", "src_id AS product_src_id", "conformed_id").distinct()
     by_listing = (
         lines.select(
@@ -120,13 +127,15 @@ def top_products(lines: DataFrame, places: int = 10) -> DataFrame:
         .agg(F.expr("sum(amount) AS amount"))
         .dropna()
     )
-    amounts = {f"{feed.name}_amount": f"if(feed = '{feed.name}', amount, 0)" for feed in FEEDS} | {"sales_amount": "amount"}
+    amounts = {f"{feed.name}_amount": f"if(feed = '{feed.name}', amount, 0)" for feed in FEEDS}
+    amounts["sales_amount"] = "amount"
+    rank = "row_number() OVER (PARTITION BY month_end ORDER BY sales_amount DESC, conformed_id)"
     best = (
         lookup(by_listing, listings, ["feed", "product_src_id"], "inner")
         .groupBy("month_end", "conformed_id")
         .agg(*[F.expr(f"CAST(sum({amount}) AS {TOTAL}) AS {name}") for name, amount in amounts.items()])
         # Spark cuts a rank off within each task before it shuffles, so no task sorts a whole month.
-        .selectExpr("*", "row_number() OVER (PARTITION BY month_end ORDER BY sales_amount DESC, conformed_id) AS rank_no")
+        .selectExpr("*", f"{rank} AS rank_no")
         .where(F.col("rank_no") <= places)
     )
     first_sales = product_map.groupBy("conformed_id", "product_name").agg(F.expr("min(start_dt) AS start_dt"))
@@ -135,7 +144,8 @@ def top_products(lines: DataFrame, places: int = 10) -> DataFrame:
     now = history.where("is_active = 'Y'").selectExpr("conformed_id", "product_name AS name_now")
     return (
         lookup_all(best, [version_of_day(then, ["conformed_id"], "month_end"), Lookup(now, ["conformed_id"])])
-        .select(year_month("month_end").alias("year_month"), "rank_no", "conformed_id", "name_then", "name_now", *amounts)
+        .withColumn("year_month", year_month("month_end"))
+        .select("year_month", "rank_no", "conformed_id", "name_then", "name_now", *amounts)
         .fillna(UNKNOWN_TEXT)
     )
 
@@ -163,7 +173,10 @@ def promotion_results(facts: DataFrame, promotions: DataFrame) -> DataFrame:
     totals = (
         facts.selectExpr("*", "1 AS fact_rows")
         .groupBy("promo_id", "sales_channel_id")
-        .agg(*_totals("sales_amount", "discount_amount", "profit"), F.expr("count_if(quantity > 0 AND profit < 0) AS loss_rows"))
+        .agg(
+            *_totals("sales_amount", "discount_amount", "profit"),
+            F.expr("count_if(quantity > 0 AND profit < 0) AS loss_rows"),
+        )
     )
     terms = promotions.where(f"promo_id != {UNKNOWN_ID}").select("promo_id", "promo_name", "promo_discount")
     named = lookup(totals, terms, ["promo_id"]).fillna({"promo_name": UNKNOWN_TEXT, "promo_discount": UNKNOWN_ID})

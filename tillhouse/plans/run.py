@@ -84,7 +84,9 @@ class LoadRun:
     `keep_going`, is only logged while the other steps work with what is stored.
     """
 
-    def __init__(self, warehouse: Warehouse, run_date: date, source: LineSource = GivenLines(), keep_going: bool = False):
+    def __init__(
+        self, warehouse: Warehouse, run_date: date, source: LineSource = GivenLines(), keep_going: bool = False
+    ):
         self.warehouse = warehouse
         self.run_date = run_date
         self.source = source

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.conventions import DATE, FIRST_MARK, ID, INT, MONEY, TEXT, UNKNOWN_ID
 from tillhouse.functions.cells import as_number, as_quantity
 from tillhouse.functions.dates import year_month
+from tillhouse.functions.text import row_hash
 from tillhouse.operators.joins import Lookup, lookup_all
 from tillhouse.operators.merge import missing_rows
 from tillhouse.operators.rows import pick_greatest, stack
@@ -62,16 +63,23 @@ def _crosswalk(warehouse: Warehouse, entity: Entity, on: Sequence[str]) -> DataF
     Map and entity are joined here, at their own size, so that the lines need one join, not three.
     """
     members = entity.members(warehouse)
-    mapped = entity.key_map.read(warehouse).selectExpr("feed", "true AS has_id", "src_id", "conformed_id", "1 AS priority")
+    mapped = entity.key_map.read(warehouse).selectExpr(
+        "feed", "true AS has_id", "src_id", "conformed_id", "1 AS priority"
+    )
     unmapped = members.where(f"{IS_KNOWN} AND NOT {IS_MAPPED}").selectExpr(
         "origin AS feed", "explode(array(true, false)) AS has_id", "src_id", entity.id_column, "0 AS priority"
     )
     routes = stack([with_conformed_member_id(mapped, "conformed_id", members, entity.id_column), unmapped])
-    return pick_greatest(routes, ["feed", "has_id", "src_id"], ["priority"]).drop("priority").toDF(*on, entity.id_column)
+    chosen = pick_greatest(routes, ["feed", "has_id", "src_id"], ["priority"])
+    return chosen.drop("priority").toDF(*on, entity.id_column)
 
 
 def normalised_sales(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The distinct sales on dated, unified lines, with the ids of their stored members or -1."""
+    """The distinct sales on dated, unified lines, with the ids of their stored members or -1.
+
+    `keys_hash` stands for the keys as the line wrote them. It recognises a line that is sent again
+    after a member has become known which the line could not be given the first time.
+    """
     keys = [f"if(feed = '{ONLINE.name}', '{ONLINE_PAYMENT}', payment_type) AS payment_key"]
     lookups = []
     for entity, cells in _THROUGH_MAP.items():
@@ -88,11 +96,17 @@ def normalised_sales(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
         "sales_quantity": as_quantity("quantity"),
         "sales_dollar_amount": as_number("amount"),
     }
+    key_columns = list(dict.fromkeys(key for one in lookups for key in one.on))
+    keyed = (
+        lines.selectExpr("*", *keys)
+        .withColumns(values)
+        .select("event_time", *key_columns, *values, row_hash(key_columns).alias("keys_hash"))
+    )
     return (
-        lookup_all(lines.selectExpr("*", *keys).withColumns(values), lookups)
-        .select("feed", "event_time", *ids, *values)
+        lookup_all(keyed, lookups)
         .fillna(UNKNOWN_ID, ids)
-        .distinct()
+        .groupBy("feed", "event_time", *ids, *values)
+        .agg(F.expr("min(keys_hash) AS keys_hash"))
         .selectExpr("*", "date(event_time) AS event_dt", "right(string(event_time), 8) AS sales_time")
         .withColumn("year_month", year_month("event_dt"))
     )
@@ -109,7 +123,7 @@ class CoreSales(Target):
     layer = "sales"
 
     def __init__(self, accept_late: bool = False):
-        columns = {**SALE_COLUMNS, "ta_insert_dt": DATE, "year_month": TEXT}
+        columns = {**SALE_COLUMNS, "keys_hash": ID, "ta_insert_dt": DATE, "year_month": TEXT}
         super().__init__(TableSpec(name="core_sales", columns=columns, partition_by="year_month"), REFERENCED)
         self.accept_late = accept_late
 
@@ -120,7 +134,9 @@ class CoreSales(Target):
             return Changes()
         marks = {feed.name: table.marks.get(feed.name, FIRST_MARK) for feed in FEEDS}
         bounds = dict.fromkeys(marks, FIRST_MARK) if self.accept_late else marks
-        is_new = " OR ".join(f"feed = '{feed}' AND event_time > TIMESTAMP_NTZ '{mark}'" for feed, mark in bounds.items())
+        is_new = " OR ".join(
+            f"feed = '{feed}' AND event_time > TIMESTAMP_NTZ '{mark}'" for feed, mark in bounds.items()
+        )
         sales = normalised_sales(lines.where(is_new), run.warehouse)
         if self.accept_late and table.exists:
             sales = _not_stored(sales, table)
@@ -135,7 +151,9 @@ class CoreSales(Target):
 
 def _not_stored(sales: DataFrame, table: Table) -> DataFrame:
     sales, measures = materialize_measured(sales, months=F.collect_set("year_month"))
-    return missing_rows(sales, table.read(measures["months"]), list(SALE_COLUMNS))
+    stored = table.read(measures["months"])
+    as_written = ["keys_hash", *[name for name, kind in SALE_COLUMNS.items() if kind != ID]]
+    return missing_rows(missing_rows(sales, stored, as_written), stored, list(SALE_COLUMNS))
 
 
 SALES = CoreSales()

@@ -32,7 +32,9 @@ class Sightings(Target):
         seen = lines.selectExpr(*self.cells, "event_time AS first_seen", "event_time AS last_seen")
         if earlier is not None:
             seen = seen.unionByName(earlier)
-        return seen.groupBy(*self.cells).agg(F.expr("min(first_seen) AS first_seen"), F.expr("max(last_seen) AS last_seen"))
+        return seen.groupBy(*self.cells).agg(
+            F.expr("min(first_seen) AS first_seen"), F.expr("max(last_seen) AS last_seen")
+        )
 
     def load(self, run: LoadRun) -> Changes:
         table = self.table(run.warehouse)

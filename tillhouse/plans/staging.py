@@ -71,7 +71,8 @@ class Staging(Target):
     def _set_aside(self, warehouse: Warehouse, undated: DataFrame) -> None:
         """Store the copies beyond those already set aside, so that reading a file again adds none."""
         table, cells = warehouse.table(undated_table(self.feed)), self.feed.cells
-        balance = stack([undated.selectExpr(*cells, "1L AS copies"), table.read().withColumn("copies", -F.col("copies"))])
+        stored = table.read().selectExpr(*cells, "-copies AS copies")
+        balance = stack([undated.selectExpr(*cells, "1L AS copies"), stored])
         table.append(balance.groupBy(*cells).agg(F.expr("sum(copies) AS copies")).where("copies > 0"))
 
 

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.draws import random_date, random_integer, row_seed
+from tillhouse.functions.draws import random_date, random_integer
+from tillhouse.functions.text import row_hash
 from tillhouse.operators.calendars import time_dimension
 from tillhouse.operators.sampling import fan_out, repeat_rows
 
@@ -17,7 +18,7 @@ OPENING_HOURS = (8, 22)
 
 def random_baskets(customers: DataFrame, products: DataFrame, first_day: date, last_day: date, seed: int) -> DataFrame:
     """Give each customer a few different products, each with a random quantity and sale date."""
-    drawn = row_seed(seed, ["customer_id", "unit_num"])
+    drawn = row_hash(["customer_id", "unit_num"], seed)
     return fan_out(customers, ["customer_id"], products, *BASKET_SIZES, seed).withColumns(
         {
             "quantity": random_integer(drawn, "quantity", *QUANTITIES),
@@ -37,7 +38,7 @@ def random_receipts(
     receipts = (
         repeat_rows(customers, *VISITS, seed)
         .withColumn("receipt", F.expr("concat_ws('-', 'S', customer_id, copy_no)"))
-        .withColumn("sale_date", random_date(row_seed(seed, ["receipt"]), "sale date", first_day, last_day))
+        .withColumn("sale_date", random_date(row_hash(["receipt"], seed), "sale date", first_day, last_day))
         .drop("copy_no")
     )
     seconds = time_dimension(customers.sparkSession, *OPENING_HOURS).selectExpr("time_of_day AS sale_time")
@@ -45,4 +46,4 @@ def random_receipts(
     lines = fan_out(timed, ["receipt"], products, *BASKET_SIZES, seed + 1).withColumnRenamed("unit_num", "line_no")
     line = ["receipt", "line_no"]
     promoted = fan_out(lines, line, promotions, 1, 1, seed).drop("unit_num")
-    return promoted.withColumn("quantity", random_integer(row_seed(seed, line), "quantity", *QUANTITIES))
+    return promoted.withColumn("quantity", random_integer(row_hash(line, seed), "quantity", *QUANTITIES))

@@ -45,7 +45,9 @@ def load_brands(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suppliers, with the phone and email that survive from both feeds."""
     suppliers = loaded(spark, data_dir, entities.SUPPLIERS)
-    return _members(suppliers, entities.SUPPLIERS, "supplier_name AS name", "supplier_phone_num AS phone", "supplier_email AS email")
+    return _members(
+        suppliers, entities.SUPPLIERS, "supplier_name AS name", "supplier_phone_num AS phone", "supplier_email AS email"
+    )
 
 
 def load_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +71,9 @@ def load_product_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each product: one for each name it was sold under, without gap or overlap."""
     versions = loaded(spark, data_dir, entities.PRODUCTS)
-    return versions.selectExpr("origin", "src_id", "start_dt", "product_id AS member_id", "product_name", "end_dt", "is_active")
+    return versions.selectExpr(
+        "origin", "src_id", "start_dt", "product_id AS member_id", "product_name", "end_dt", "is_active"
+    )
 
 
 def load_states_and_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +90,9 @@ def load_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = replay_once(spark, data_dir, entities.ADDRESSES).warehouse
     addresses = _with_parent(entities.ADDRESSES.read(warehouse), warehouse, entities.CITIES, "city_name", "state_id")
     addresses = _with_parent(addresses, warehouse, entities.STATES, "state_name")
-    return _members(addresses, entities.ADDRESSES, "address_descr AS street", "zip_code AS zip", "city_name", "state_name")
+    return _members(
+        addresses, entities.ADDRESSES, "address_descr AS street", "zip_code AS zip", "city_name", "state_name"
+    )
 
 
 def load_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +101,14 @@ def load_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     promotions = entities.PROMOTIONS.read(warehouse)
     promotions = _with_parent(promotions, warehouse, entities.PROMO_CATEGORIES, "promo_category_name AS category_name")
     promotions = _with_parent(promotions, warehouse, entities.PROMO_CHANNELS, "promo_channel_name AS channel_name")
-    return _members(promotions, entities.PROMOTIONS, "promo_name AS name", "promo_discount AS discount", "category_name", "channel_name")
+    return _members(
+        promotions,
+        entities.PROMOTIONS,
+        "promo_name AS name",
+        "promo_discount AS discount",
+        "category_name",
+        "channel_name",
+    )
 
 
 def load_payment_methods_and_channels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +126,9 @@ def load_payment_methods_and_channels(spark: SparkSession, data_dir: str) -> Dat
 def load_entity_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all sixteen entities, and count their stored rows by origin."""
     warehouse = replay_once(spark, data_dir, *entities.ALL).warehouse
-    origins = stack(entity.read(warehouse).selectExpr(f"'{entity.entity}' AS entity", "origin") for entity in entities.ALL)
+    origins = stack(
+        entity.read(warehouse).selectExpr(f"'{entity.entity}' AS entity", "origin") for entity in entities.ALL
+    )
     return origins.groupBy("entity", "origin").agg(F.expr("count(*) AS row_count"))
 
 
@@ -136,8 +151,9 @@ def load_core_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         for label, (entity, key) in labels.items()
     ]
     measures = ["unit_cost_dollar_amount AS unit_cost", "sales_quantity AS quantity", "sales_dollar_amount AS amount"]
+    spelled_out = lookup_all(SALES.read(warehouse), lookups).selectExpr("event_dt", "sales_time", *labels, *measures)
     # A member whose key is the very text 'n.a.' is spelled like the default member.
-    return lookup_all(SALES.read(warehouse), lookups).selectExpr("event_dt", "sales_time", *labels, *measures).distinct()
+    return spelled_out.distinct()
 
 
 def upsert_employees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,8 @@ ENTITIES = f"""{MAPS}
     LEFT JOIN city_map ci ON ci.feed = l.feed AND ci.src_city = city AND ci.src_state = state
     LEFT JOIN address_map a ON a.feed = l.feed AND a.src_id = address_id
 ), brands AS {_named('brand', "if(brand.origin = 'map', mapped_brand, brand_name)")}
-, suppliers AS {_named('supplier', "if(supplier.origin = 'map', mapped_supplier, supplier_name)", *_SUPPLIER_ATTRIBUTES)}
+, suppliers AS
+    {_named('supplier', "if(supplier.origin = 'map', mapped_supplier, supplier_name)", *_SUPPLIER_ATTRIBUTES)}
 , product_categories AS {_named('category', 'coalesce(mapped_category, category_name)', _description('class_descr'))}
 , product_subcategories AS {_named('filing', 'mapped_subcategory', *_SUBCATEGORY_ATTRIBUTES)}
 , promo_categories AS {_named('promo_type', "if(promo_type.origin = 'map', mapped_promo_type, promo_type_name)")}
@@ -227,7 +228,10 @@ NORMALISED_SALES = f"{_ALL} SELECT * FROM sales"
 
 def _after_two_runs(entity: str, key: str, columns: list[str], tracked: list[str]) -> str:
     differs = " OR ".join(f"old.{column} != new.{column}" for column in tracked)
-    values = [f"new.{column}" if column in tracked else f"coalesce(old.{column}, new.{column}) AS {column}" for column in columns]
+    values = [
+        f"new.{column}" if column in tracked else f"coalesce(old.{column}, new.{column}) AS {column}"
+        for column in columns
+    ]
     return f"""
 SELECT src_id AS {key}, {', '.join(values)},
     if(old.origin IS NULL, DATE '2025-02-01', DATE '2024-07-01') AS insert_dt,

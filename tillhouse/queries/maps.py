@@ -77,13 +77,14 @@ def map_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_product_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
     """One id per subcategory within its category, whatever its plural or class ending."""
-    return loaded(spark, data_dir, maps.SUBCATEGORIES).select(*maps.SUBCATEGORY_KEY, "name", "category_id", "conformed_id")
+    subcategories = loaded(spark, data_dir, maps.SUBCATEGORIES)
+    return subcategories.select(*maps.SUBCATEGORY_KEY, "name", "category_id", "conformed_id")
 
 
 def parse_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Form, unit, mass and package size of every product name in the feeds."""
-    names = read_lines(spark, data_dir).where("product_name IS NOT NULL").selectExpr("upper(product_name) AS product_name")
-    return names.distinct().withColumns(package_attributes("product_name"))
+    names = read_lines(spark, data_dir).selectExpr("upper(product_name) AS product_name")
+    return names.where("product_name IS NOT NULL").distinct().withColumns(package_attributes("product_name"))
 
 
 def map_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +123,7 @@ def load_mapping_layer(spark: SparkSession, data_dir: str) -> DataFrame:
         members.append(key_map.read(rerun.warehouse).selectExpr(f"'{name}' AS map_name", f"string({member}) AS member"))
         changes = rerun.changes[key_map.name]
         changed.append({"map_name": name, "changed_on_rerun": changes.inserted + changes.updated})
-    sizes = stack(members).groupBy("map_name").agg(F.expr("count(*) AS row_count"), F.expr("count(DISTINCT member) AS member_count"))
-    report = join_on(literal_rows(spark, changed, {"map_name": TEXT, "changed_on_rerun": ID}), sizes, ["map_name"], "left")
+    counts = [F.expr("count(*) AS row_count"), F.expr("count(DISTINCT member) AS member_count")]
+    every_map = literal_rows(spark, changed, {"map_name": TEXT, "changed_on_rerun": ID})
+    report = join_on(every_map, stack(members).groupBy("map_name").agg(*counts), ["map_name"], "left")
     return report.fillna(0).select("map_name", "row_count", "member_count", "changed_on_rerun")

@@ -14,7 +14,7 @@ from tillhouse.operators.rows import stack
 from tillhouse.plans import adopted, dimensions
 from tillhouse.plans.dimensions import Dimension
 from tillhouse.plans.fact import FACT, FACT_COLUMNS, ROLLING_MONTHS, FactLookups, SalesFact, fact_rows, opening_window
-from tillhouse.plans.merged import action_of, origin_of_system
+from tillhouse.plans.merged import action_of, with_origin
 from tillhouse.plans.run import LoadRun
 from tillhouse.queries.replay import CLOSING_RUN, adopting_run, replay_once
 from tillhouse.sources.parquet import read_table, read_tables
@@ -117,9 +117,9 @@ def stored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension of an existing normalised layer, with its default member."""
-    run, dimension = LoadRun(Warehouse.in_scratch(spark), CLOSING_RUN), dimensions.customer_dimension("customer_surr_id")
-    customers = stored_customers(spark, data_dir)
-    dimension.merge(run, customers.selectExpr("*", f"{origin_of_system()} AS origin", "customer_src_id AS src_id"))
+    run = LoadRun(Warehouse.in_scratch(spark), CLOSING_RUN)
+    dimension = dimensions.customer_dimension("customer_surr_id")
+    dimension.merge(run, with_origin(stored_customers(spark, data_dir), "customer_src_id"))
     return dimension.read(run.warehouse).selectExpr(
         "customer_id",
         "customer_surr_id",
@@ -138,8 +138,8 @@ def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The existing `star_products` brought in line with `core_products`, and what that did to each row."""
     run = adopting_run(spark, data_dir, dimensions.PRODUCTS)
-    versions = adopted.dimension_versions(read_table(spark, data_dir, "core_products"), dimensions.PRODUCTS.read(run.warehouse))
-    dimensions.PRODUCTS.merge(run, versions)
+    products = read_table(spark, data_dir, "core_products")
+    dimensions.PRODUCTS.merge(run, adopted.dimension_versions(products, dimensions.PRODUCTS.read(run.warehouse)))
     return dimensions.PRODUCTS.read(run.warehouse).selectExpr(
         "product_surr_id",
         f"if({action_of(run)} = 'I', NULL, product_surr_id) AS stored_surr_id",

@@ -70,5 +70,6 @@ def thin_rows_per_value(spark: SparkSession, data_dir: str, seed: int = SEED) ->
         stack([sales.selectExpr("product_id", "true AS before"), kept.selectExpr("product_id", "false AS before")])
         .groupBy("product_id")
         .agg(F.expr("count_if(before) AS rows_before"), F.expr("count_if(NOT before) AS rows_after"))
-        .select("product_id", "rows_before", rows_to_drop("product_id", *DROPPED_PER_PRODUCT, seed).alias("k"), "rows_after")
+        .withColumn("k", rows_to_drop("product_id", *DROPPED_PER_PRODUCT, seed))
+        .select("product_id", "rows_before", "k", "rows_after")
     )

@@ -62,6 +62,11 @@ class Feed:
     def cells(self) -> list[str]:
         return list(self.meanings)
 
+    @property
+    def delivered_schema(self) -> str:
+        """The cells, and the day on which their file arrived."""
+        return f"{_all_text(self.cells)}, delivered_on {DATE}"
+
     @property
     def cell_types(self) -> dict[str, CellType]:
         return {cell: CELL_TYPES[meaning] for cell, meaning in self.meanings.items() if meaning in CELL_TYPES}
@@ -76,7 +81,8 @@ class Feed:
 
     def rename(self, lines: DataFrame) -> DataFrame:
         """The lines under the shared names, with their `feed`."""
-        return lines.toDF(*[self.meanings.get(name, name) for name in lines.columns]).withColumn("feed", F.lit(self.name))
+        names = [self.meanings.get(name, name) for name in lines.columns]
+        return lines.toDF(*names).withColumn("feed", F.lit(self.name))
 
     def align(self, lines: DataFrame) -> DataFrame:
         """The lines under the shared names, with their feed, event time, keys and `line_hash`.
@@ -221,13 +227,13 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists", partition
 
 def stream_feed(spark: SparkSession, feed: Feed, inbox: str, files_per_batch: int = 1000) -> DataFrame:
     """The lines of the CSV files that arrive in `<inbox>/delivered_on=<date>/`, as a stream."""
-    schema = f"{_all_text(feed.cells)}, delivered_on {DATE}"
-    return spark.readStream.schema(schema).options(**_CSV_READING, maxFilesPerTrigger=files_per_batch).csv(inbox)
+    reader = spark.readStream.schema(feed.delivered_schema)
+    return reader.options(**_CSV_READING, maxFilesPerTrigger=files_per_batch).csv(inbox)
 
 
 def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS) -> dict[Feed, DataFrame]:
     """Feeds archived as Parquet tables, with the day on which each line was delivered."""
-    return {feed: read_table(spark, data_dir, feed.table, f"{_all_text(feed.cells)}, delivered_on {DATE}") for feed in feeds}
+    return {feed: read_table(spark, data_dir, feed.table, feed.delivered_schema) for feed in feeds}
 
 
 def unify(feeds: Mapping[Feed, DataFrame]) -> DataFrame:

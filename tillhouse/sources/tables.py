@@ -145,8 +145,8 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The paths of superseded and abandoned loads, for the retention job of whoever runs the warehouse."""
-        in_use = _load_folders([self.receipt])
-        return [(self.folder / name).path for name in self.folder.names() if name.startswith("load=") and name not in in_use]
+        unused = set(self.folder.names()) - _load_folders([self.receipt])
+        return [(self.folder / name).path for name in sorted(unused) if name.startswith("load=")]
 
     def _drop_own_superseded(self) -> None:
         """Remove what this object wrote and has since replaced, lest a long-running stream fill the disk."""

@@ -18,7 +18,12 @@ from tillhouse.streaming.batches import AVAILABLE_NOW, Batch, Trigger, start_str
 
 CURRENT_CUSTOMERS = TableSpec(
     name="current_customers",
-    columns={"customer_key": TEXT, "customer_id": ID, **dict.fromkeys(CONTACT_COLUMNS, TEXT), "last_event_time": TIMESTAMP},
+    columns={
+        "customer_key": TEXT,
+        "customer_id": ID,
+        **dict.fromkeys(CONTACT_COLUMNS, TEXT),
+        "last_event_time": TIMESTAMP,
+    },
 )
 _KEY = ["customer_key"]
 
@@ -34,11 +39,15 @@ def upsert_contacts(warehouse: Warehouse, batch: Batch) -> None:
     compared = join_on(seen, stored.selectExpr(*_KEY, "customer_id", f"{recency} AS stored"), _KEY, "left")
     newer, measures = materialize_measured(compared.where(f"stored IS NULL OR {recency} > stored").drop("stored"))
     if measures["rows"]:
-        numbered = with_surrogate_ids(newer.where("customer_id IS NULL"), _KEY, "customer_id", greatest_id(stored, "customer_id"))
-        table.replace(stack([missing_rows(stored, newer, _KEY), newer.where("customer_id IS NOT NULL"), numbered]), batch.marks)
+        updated, new = newer.where("customer_id IS NOT NULL"), newer.where("customer_id IS NULL")
+        inserted = with_surrogate_ids(new, _KEY, "customer_id", greatest_id(stored, "customer_id"))
+        table.replace(stack([missing_rows(stored, updated, _KEY), updated, inserted]), batch.marks)
 
 
-def start_customer_upsert(web_lines: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
+def start_customer_upsert(
+    web_lines: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW
+) -> StreamingQuery:
     """Keep `current_customers` at each customer key's latest line, whatever order the lines come in."""
-    contacts = ONLINE.align(web_lines).select(*_KEY, "customer_name", "customer_phone", "address_src_id", "event_time")
-    return start_stream(contacts.where("customer_key IS NOT NULL"), warehouse, CURRENT_CUSTOMERS.name, upsert_contacts, trigger)
+    keyed = ONLINE.align(web_lines).where("customer_key IS NOT NULL")
+    contacts = keyed.select(*_KEY, "customer_name", "customer_phone", "address_src_id", "event_time")
+    return start_stream(contacts, warehouse, CURRENT_CUSTOMERS.name, upsert_contacts, trigger)

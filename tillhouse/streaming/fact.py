@@ -14,7 +14,9 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import AVAILABLE_NOW, Batch, Trigger, start_stream
 
 
-def add_sales(run: LoadRun, sales: DataFrame, lookups: FactLookups, window: MonthWindow, marks: dict[str, int]) -> Changes:
+def add_sales(
+    run: LoadRun, sales: DataFrame, lookups: FactLookups, window: MonthWindow, marks: dict[str, int]
+) -> Changes:
     """Add those of the sales that the fact lacks, comparing them only with the months they fall in."""
     facts, measures = materialize_measured(fact_rows(sales, lookups, window), months=F.collect_set("year_month"))
     return append_facts(run, facts, measures["months"], marks)

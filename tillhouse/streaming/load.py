@@ -51,7 +51,10 @@ class ArrivingSalesFact(SalesFact):
 
 
 def start_warehouse_load(
-    feeds: Mapping[Feed, DataFrame], warehouse: Warehouse, run_date: date | None = None, trigger: Trigger = AVAILABLE_NOW
+    feeds: Mapping[Feed, DataFrame],
+    warehouse: Warehouse,
+    run_date: date | None = None,
+    trigger: Trigger = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Run the load for each micro-batch of the feeds' `stream_feed`s, dated `run_date` or else today.
 

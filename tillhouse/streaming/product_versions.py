@@ -28,12 +28,14 @@ def update_history(warehouse: Warehouse, batch: Batch) -> None:
     starts, history = warehouse.table(NAME_STARTS), warehouse.table(LISTING_HISTORY)
     if not batch.is_in(starts):
         known = starts.read().withColumnRenamed("start_dt", "known_start")
-        starts.append(join_on(listed_names(batch.rows), known, _NAME, "anti", condition="known_start <= start_dt"), batch.marks)
+        earlier = join_on(listed_names(batch.rows), known, _NAME, "anti", condition="known_start <= start_dt")
+        starts.append(earlier, batch.marks)
 
     built_through = history.marks.get("starts_load", 0)
     if built_through < starts.receipt.load_no:
         touched = materialize(starts.read_after(built_through).select(*_PRODUCT).distinct())
-        names = lookup(starts.read(), touched, _PRODUCT, "semi").groupBy(*_NAME).agg(F.expr("min(start_dt) AS start_dt"))
+        their_starts = lookup(starts.read(), touched, _PRODUCT, "semi")
+        names = their_starts.groupBy(*_NAME).agg(F.expr("min(start_dt) AS start_dt"))
         rebuilt = build_history(names, _PRODUCT, "product_name")
         kept = missing_rows(history.read(), touched, _PRODUCT)
         history.replace(kept.unionByName(rebuilt), {"starts_load": starts.receipt.load_no})

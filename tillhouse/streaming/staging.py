@@ -23,7 +23,9 @@ def stage_batch(warehouse: Warehouse, feed: Feed, batch: Batch, run_no: int | No
     return stage_lines(staged, lines, run_no or batch.number + 1, set_aside, batch.marks)
 
 
-def start_staging(lines: DataFrame, feed: Feed, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
+def start_staging(
+    lines: DataFrame, feed: Feed, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW
+) -> StreamingQuery:
     """Stage every dated line of a `stream_feed` exactly once, and set the undated ones aside.
 
     The rows and the greatest event time of each batch can be read from `Warehouse.marks`.

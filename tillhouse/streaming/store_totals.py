@@ -19,7 +19,14 @@ from tillhouse.streaming.repeats import first_copies
 
 STORE_TOTALS = TableSpec(
     name="daily_store_sales",
-    columns={"sale_date": DATE, "store_key": TEXT, "line_count": ID, "quantity": ID, "sales_amount": TOTAL, "year_month": TEXT},
+    columns={
+        "sale_date": DATE,
+        "store_key": TEXT,
+        "line_count": ID,
+        "quantity": ID,
+        "sales_amount": TOTAL,
+        "year_month": TEXT,
+    },
     partition_by="year_month",
 )
 _STORE_DAY = ["sale_date", "store_key"]
