@@ -1,6 +1,6 @@
 """General text expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,16 +42,17 @@ def or_unknown(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(UNKNOWN_TEXT))
 
 
-def fingerprint(cells: Iterable[str]) -> Column:
-    """A 32-byte SHA-256 stand-in for a row of text cells, to shuffle and store instead of the row.
-
-    The cells are hashed as a JSON array, which keeps their borders and keeps null apart from ''.
-    """
-    return F.expr(f"unhex(sha2(to_json(array({column_list(cells)})), 256))")
-
-
 def row_hash(columns: Iterable[str], seed: int = 0) -> Column:
     """64 well-mixed bits for each distinct combination of the columns."""
     # The hash skips nulls; the flags keep (null, 5) apart from (5, null).
     cells = ", ".join(f"{quoted(name)}, isnull({quoted(name)})" for name in columns)
     return F.expr(f"xxhash64(bigint({int(seed)}), {cells})")
+
+
+def fingerprint(columns: Collection[str]) -> Column:
+    """A 16-byte stand-in for a wide row, to shuffle and keep as state instead of the row itself.
+
+    Among a trillion different rows, the chance that any two share a fingerprint is about 1e-15.
+    """
+    halves = [F.lpad(F.hex(row_hash(columns, seed)), 16, "0") for seed in (1, 2)]
+    return F.unhex(F.concat(*halves))

@@ -6,8 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.conventions import ID, TEXT
 from tillhouse.functions.cells import CellType
 from tillhouse.functions.text import column_list, digits, quoted
+from tillhouse.operators.rows import stack
+from tillhouse.sources.literals import literal_rows
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -39,33 +42,43 @@ def distinct_estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _per_column(rows, columns, non_null_count="count({0})", approx_distinct=f"hll_sketch_estimate({sketch})")
 
 
+def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.unpivot([], list(columns), "column_name", "cell_text")
+
+
+def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each distinct cell of each column with the rows that have it, so that a screen judges it only once."""
+    return _cells(rows, columns).groupBy("column_name", "cell_text").agg(F.expr("count(*) AS line_count"))
+
+
 def type_counts(rows: DataFrame, types: Mapping[str, CellType]) -> DataFrame:
     """Per column: the cells that are valid for its type, invalid or null, and the least invalid one."""
-    verdicts = {
-        name: F.struct(F.col(name).alias("cell"), kind.read(name).isNull().alias("bad")) for name, kind in types.items()
-    }
-    expected = ", ".join(f"{_text(name)}, {_text(kind.name)}" for name, kind in types.items())
-    counts = _per_column(
-        rows.withColumns(verdicts),
-        list(types),
-        valid_count="count_if(NOT {0}.bad)",
-        invalid_count="count(if({0}.bad, {0}.cell, NULL))",
-        null_count="count(*) - count({0}.cell)",
-        least_invalid="min(if({0}.bad, {0}.cell, NULL))",
+    verdict = F.when(F.isnull("cell_text"), "null")
+    for kind in dict.fromkeys(types.values()):
+        of_kind = F.col("column_name").isin([name for name in types if types[name] == kind])
+        verdict = verdict.when(of_kind & kind.read("cell_text").isNotNull(), "valid")
+    no_cells = [{"column_name": name, "expected_type": kind.name, "line_count": 0} for name, kind in types.items()]
+    counted = [
+        value_counts(rows, list(types)).withColumn("verdict", verdict.otherwise("invalid")),
+        literal_rows(rows.sparkSession, no_cells, {"column_name": TEXT, "expected_type": TEXT, "line_count": ID}),
+    ]
+    return (
+        stack(counted)
+        .groupBy("column_name")
+        .agg(
+            F.expr("max(expected_type) AS expected_type"),
+            F.expr("sum(if(verdict = 'valid', line_count, 0)) AS valid_count"),
+            F.expr("sum(if(verdict = 'invalid', line_count, 0)) AS invalid_count"),
+            F.expr("sum(if(verdict = 'null', line_count, 0)) AS null_count"),
+            F.expr("min(if(verdict = 'invalid', cell_text, NULL)) AS least_invalid"),
+        )
     )
-    return counts.selectExpr("column_name", f"map({expected})[column_name] AS expected_type", "* EXCEPT (column_name)")
-
-
-def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.unpivot([], list(columns), "column_name", "cell_text").where("cell_text IS NOT NULL")
 
 
 def wrong_digit_counts(rows: DataFrame, columns: Sequence[str], expected: int) -> DataFrame:
     """The distinct cells that do not hold exactly `expected` digits, with the rows that have them."""
     return (
-        _cells(rows, columns)
-        .groupBy("column_name", "cell_text")
-        .agg(F.expr("count(*) AS line_count"))
+        value_counts(rows, columns)
         .select("column_name", "cell_text", F.length(digits("cell_text")).alias("digit_count"), "line_count")
         .where(F.col("digit_count") != expected)
     )

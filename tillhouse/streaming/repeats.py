@@ -21,7 +21,7 @@ def first_copies(lines: DataFrame) -> DataFrame:
     """The stream without the rows whose `line_hash` it has carried before.
 
     A line may be sent again after any time, so no watermark can expire the state. It is kept small
-    instead: 32 bytes per distinct line, on disk. Spark's operator has no partial step, so copies
+    instead: 16 bytes per distinct line, on disk. Spark's operator has no partial step, so copies
     are thinned within each Arrow batch first; else a flood of one line would all go to one task.
     """
 
