@@ -26,13 +26,11 @@ PACKAGE_COLUMNS = {"form": TEXT, "unit": TEXT, "mass": "decimal(7,2)", "units_pe
 # The attributes of a product whose name has not been parsed.
 UNPARSED_PACKAGE = {"form": UNKNOWN_TEXT, "unit": UNKNOWN_TEXT, "mass": 0, "units_per_package": 1}
 
+_FORM = "|".join(FORMS)
 # A unit must follow a number and end its word; otherwise the G of GEL would count as grams.
-_UNIT = r"\d *(MG|ML|G)(?![A-Za-z0-9])"
-_FINAL_COUNT = r"(?<!\d)(\d{1,9})[ PCSG|]*\z"
-
-
-def _found(name: Column | str, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(name, pattern, 1), F.lit(""))
+_UNIT = r"(?<=\d) *(?:MG|ML|G)(?![A-Za-z0-9])"
+_NUMBER = r"\d+"
+_COUNT = r"(?<!\d)\d{1,9}(?=[ PCSG|]*\z)"
 
 
 def package_attributes(name: Column | str) -> dict[str, Column]:
@@ -40,13 +38,11 @@ def package_attributes(name: Column | str) -> dict[str, Column]:
 
     What a name does not state reads 'n.a.', a mass of -1, and one unit.
     """
-    form = _found(name, f"({'|'.join(FORMS)})")
-    unit = _found(name, _UNIT)
-    mass = F.when(unit.isNotNull(), _found(name, r"(\d+)")).try_cast(PACKAGE_COLUMNS["mass"])
-    count = F.coalesce(_found(name, _FINAL_COUNT).cast(INT), F.lit(1))
+    form, unit, number, count = (F.regexp_substr(name, F.lit(pattern)) for pattern in (_FORM, _UNIT, _NUMBER, _COUNT))
+    mass = F.when(unit.isNotNull(), number).try_cast(PACKAGE_COLUMNS["mass"])
     return {
         "form": or_unknown(form),
-        "unit": or_unknown(unit),
+        "unit": or_unknown(F.ltrim(unit)),
         "mass": F.coalesce(mass, F.lit(-1).cast(PACKAGE_COLUMNS["mass"])),
-        "units_per_package": F.when(form.isin(*SINGLE_UNIT_FORMS), 1).otherwise(count),
+        "units_per_package": F.when(form.isin(*SINGLE_UNIT_FORMS), 1).otherwise(F.coalesce(count.cast(INT), F.lit(1))),
     }

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import map_concurrently
 from tillhouse.functions.text import quoted
+from tillhouse.sources.parquet import estimated_bytes
 from tillhouse.sources.scratch import materialize
 
 # Keys above this share of the rows are salted. Milder skew is left to adaptive execution.
@@ -37,7 +38,7 @@ class Lookup:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is known to be within the session's broadcast limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(table) <= limit
 
 
 def join_on(
@@ -77,11 +78,11 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
         measured = map_concurrently(rows.sparkSession, lambda one: replace(one, table=materialize(one.table)), large)
         shrunk, large = _split_by_size(measured)
         small += shrunk
-    hot_keys = _hot_keys(rows, large)
+    # The shuffles come first, while the rows are still narrow.
+    for one, hot in zip(large, _hot_keys(rows, large)):
+        rows = _salted_join(rows, one, hot)
     for one in small:
         rows = join_on(rows, F.broadcast(one.table), one.on, one.how, one.nulls_match, one.condition)
-    for one, hot in zip(large, hot_keys):
-        rows = _salted_join(rows, one, hot)
     return rows
 
 

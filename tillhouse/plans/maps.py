@@ -14,8 +14,8 @@ from tillhouse.functions.cleansing import clean_city, clean_street, clean_subcat
 from tillhouse.functions.packages import PACKAGE_COLUMNS, package_attributes
 from tillhouse.functions.text import or_unknown, title_case
 from tillhouse.operators.identity import link_keys
-from tillhouse.operators.joins import Lookup, join_on, lookup, lookup_all
-from tillhouse.operators.keys import conform, unite_synonyms
+from tillhouse.operators.joins import Lookup, lookup, lookup_all
+from tillhouse.operators.keys import conform, greatest_id, number_rows, unite_synonyms
 from tillhouse.operators.rows import pick_greatest
 from tillhouse.plans import sightings
 from tillhouse.plans.merged import MergedTable, lineage
@@ -152,11 +152,11 @@ def subcategory_map(categories: DataFrame, category_ids: DataFrame, stored: Data
     return conform(with_parent_text(named), ["name", "parent"], stored, SUBCATEGORY_KEY).drop("parent")
 
 
-def product_map(products: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Every name under which a product id was sold, with its first sale and its package attributes.
+def _names_by_product(products: DataFrame) -> DataFrame:
+    """Every name of every listing (a feed's product id), with its first sale and a label for its `product`.
 
-    Two listings (a feed's product id) are one product if they ever agree in name, subcategory and
-    category. A rename ties the names of one listing together, so sameness runs through chains.
+    Two listings are one product if they ever agree in name, subcategory and category. A rename ties
+    the names of one listing together, so sameness runs through chains.
     """
     named = products.where("product_src_id IS NOT NULL AND product_name IS NOT NULL").select(
         "feed",
@@ -167,19 +167,36 @@ def product_map(products: DataFrame, stored: DataFrame | None = None) -> DataFra
         F.expr("upper(category_name) AS category"),
         "first_seen",
     )
+    named = materialize(named)
     linked = link_keys(named, "listing", ["product_name", "subcategory", "category"])
     names = named.groupBy(*PRODUCT_KEY, "listing").agg(F.expr("date(min(first_seen)) AS start_dt"))
-    names = lookup(names, linked, ["listing"])
-    names = materialize(names.selectExpr(*PRODUCT_KEY, "start_dt", "coalesce(component, listing) AS product"))
-    # A product is known by, and numbered in the order of, its least row.
-    least = names.groupBy("product").agg(F.expr("min(struct(product_name, feed, src_id)) AS least"))
-    identity = [f"least_{name}" for name in ("product_name", "feed", "src_id")]
-    identified = lookup(names, least.select("product", "least.*").toDF("product", *identity), ["product"])
-    if stored is not None:
-        stored = materialize(join_on(stored.select(*PRODUCT_KEY, "conformed_id"), identified, PRODUCT_KEY, "left"))
+    labelled = lookup(names, linked, ["listing"])
+    return labelled.selectExpr(*PRODUCT_KEY, "start_dt", "coalesce(component, listing) AS product")
+
+
+def product_map(products: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Every name under which a product id was sold, with its first sale and its package attributes.
+
+    A stored listing keeps its id, even if a new name ties it to another. A new listing takes the
+    least id stored for its product. New products are numbered in the order of their least row.
+    """
+    names = _names_by_product(products)
+    if stored is None:
+        names, last_id = names.selectExpr("*", "bigint(NULL) AS stored_id"), 0
+    else:
+        given = stored.groupBy(*SOURCE_KEY).agg(F.expr("min(conformed_id) AS stored_id"))
+        names, last_id = lookup(names, given, SOURCE_KEY), greatest_id(stored, "conformed_id")
+    names = materialize(names)
+    known = names.where("stored_id IS NOT NULL").groupBy("product").agg(F.expr("min(stored_id) AS product_id"))
+    new = (
+        names.groupBy("product")
+        .agg(F.expr("min(struct(product_name, feed, src_id)) AS least"), F.expr("count(stored_id) AS stored_rows"))
+        .where("stored_rows = 0")
+    )
+    ids = number_rows(new, ["least"], "product_id", last_id).select("product", "product_id")
     return (
-        conform(identified, identity, stored, SOURCE_KEY)
-        .select(*PRODUCT_KEY, "start_dt", "conformed_id")
+        lookup(names, ids if stored is None else ids.unionByName(known), ["product"])
+        .selectExpr(*PRODUCT_KEY, "start_dt", "coalesce(stored_id, product_id) AS conformed_id")
         .withColumns(package_attributes("product_name"))
     )
 

@@ -161,7 +161,7 @@ def upsert_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     run = replay_in_two_runs(spark, data_dir, entities.EMPLOYEES, feeds=[OFFLINE])
     return (
         entities.EMPLOYEES.read(run.warehouse)
-        .where("employee_id > 0")
+        .where(f"employee_id != {UNKNOWN_ID}")
         .selectExpr(
             "src_id AS employee_key",
             "employee_id",
@@ -186,7 +186,7 @@ def upsert_stores(spark: SparkSession, data_dir: str) -> DataFrame:
         entities.STORES.merge(LoadRun(warehouse, run_date), latest_stores(unresolved))
     return (
         entities.STORES.read(warehouse)
-        .where("store_id > 0")
+        .where(f"store_id != {UNKNOWN_ID}")
         .selectExpr(
             "src_id AS store_key",
             "store_id",

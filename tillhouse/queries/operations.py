@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import audit, deliveries
 from tillhouse.plans.export import export_lines
-from tillhouse.sources.feeds import ONLINE, read_lines
+from tillhouse.sources.feeds import ONLINE, read_lines, read_spread_feeds, unify
 from tillhouse.sources.parquet import read_table
 from tillhouse.sources.scratch import scratch_path
 
@@ -46,4 +46,4 @@ def count_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_unified_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feeds exported as CSV under one set of columns, as read back from the files."""
-    return export_lines(read_lines(spark, data_dir), scratch_path(spark, "export"))
+    return export_lines(unify(read_spread_feeds(spark, data_dir)), scratch_path(spark, "export"))

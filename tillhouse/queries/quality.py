@@ -10,7 +10,7 @@ from tillhouse.operators.versions import period_problems
 from tillhouse.plans import checks, profiling
 from tillhouse.plans.sales import SALE_COLUMNS
 from tillhouse.queries.star import load_sales_fact
-from tillhouse.sources.feeds import ONLINE, read_feeds, read_lines
+from tillhouse.sources.feeds import ONLINE, read_feeds, read_lines, read_spread_feeds
 from tillhouse.sources.parquet import read_table, read_tables
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.warehouse import Warehouse
@@ -53,7 +53,7 @@ def screen_product_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct values in every feed column."""
-    return profiling.cardinality_screen(read_feeds(spark, data_dir))
+    return profiling.cardinality_screen(read_spread_feeds(spark, data_dir))
 
 
 def profile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def list_address_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines with faulty cells, and give the verdict and typed values of every line."""
-    return profiling.validate(read_feeds(spark, data_dir), scratch_path(spark, "validation")).selectExpr(
+    return profiling.validate(read_spread_feeds(spark, data_dir), scratch_path(spark, "validation")).selectExpr(
         "feed",
         "receipt",
         "bad_columns = '' AS accepted",

@@ -17,7 +17,7 @@ from tillhouse.plans.fact import FACT, FACT_COLUMNS, ROLLING_MONTHS, FactLookups
 from tillhouse.plans.merged import action_of, with_origin
 from tillhouse.plans.run import LoadRun
 from tillhouse.queries.replay import CLOSING_RUN, adopting_run, replay_once
-from tillhouse.sources.parquet import read_table, read_tables
+from tillhouse.sources.parquet import read_table, read_tables, spread
 from tillhouse.sources.warehouse import Warehouse
 
 # The run dates for the existing warehouse's sales: the middle of its last year, and after its end.
@@ -38,7 +38,9 @@ class StoredSales:
 
     def facts(self, window: MonthWindow = opening_window(FACT_RUN), loaded_by: date | None = None) -> DataFrame:
         """The fact rows of the window, from all sales or from those stored by a given day."""
-        sales = self.sales.where(f"ta_insert_dt <= DATE '{loaded_by}'") if loaded_by else self.sales
+        sales = spread(self.sales)
+        if loaded_by:
+            sales = sales.where(f"ta_insert_dt <= DATE '{loaded_by}'")
         return fact_rows(sales, self.lookups(window), window)
 
 

@@ -18,7 +18,7 @@ from tillhouse.functions.cells import (
     event_time,
 )
 from tillhouse.functions.text import column_list, fingerprint
-from tillhouse.sources.parquet import read_table
+from tillhouse.sources.parquet import read_table, spread
 
 # The cells that hold something other than free text, by their shared name.
 CELL_TYPES = {
@@ -236,6 +236,11 @@ def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS
     return {feed: read_table(spark, data_dir, feed.table, feed.delivered_schema) for feed in feeds}
 
 
+def read_spread_feeds(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
+    """Both archived feeds, `spread` for jobs that work on every cell."""
+    return {feed: spread(lines) for feed, lines in read_feeds(spark, data_dir).items()}
+
+
 def unify(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     """The aligned lines of several feeds in one table; cells that a feed lacks are null."""
     aligned = [feed.align(lines) for feed, lines in feeds.items()]

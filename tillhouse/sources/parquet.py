@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import map_concurrently
 
+# Up to this size a table may be a single row group, which only one task can read.
+SINGLE_TASK_BYTES = 128 << 20
+
+# So much compressed data is worth a task of its own.
+_SPREAD_BYTES = 256 << 10
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a folder keeps the table of that name, as one file or as a folder of files."""
@@ -24,6 +30,18 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return map_concurrently(spark, lambda name: read_table(spark, data_dir, name), names)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a table's size. For a plain scan it comes from the files themselves."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a small stored table out to more cores ahead of costly work per row. A large one is left as it is."""
+    size = estimated_bytes(table)
+    tasks = min(table.sparkSession.sparkContext.defaultParallelism, size // _SPREAD_BYTES)
+    return table.repartition(tasks) if tasks > 1 and size <= SINGLE_TASK_BYTES else table
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a path that does not exist yet and return them as read from there."""
     rows.write.parquet(path)
