@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, final_plan, table
-from tillhouse.operators.joins import Lookup, join_on, lookup, lookup_all, rows_at_maximum
+from tests.support import bag, final_plan, session_settings, table
+from tillhouse.operators.joins import MANY_FILES, Lookup, join_on, lookup, lookup_all, rows_at_maximum
 from tillhouse.operators.rows import pick_greatest
+from tillhouse.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -29,6 +30,14 @@ def test_an_overestimated_table_is_measured_and_then_broadcast(spark, skewed):
     assert "Exchange hashpartitioning" not in final_plan(lookup(skewed, few_of_many, ["key"], "semi"))
 
 
+def test_few_rows_take_only_their_part_of_a_large_table(spark, skewed):
+    large = materialize(spark.range(0, 200_000, 1, MANY_FILES + 1).selectExpr("id AS key", "-id AS value"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        joined = lookup(skewed, large, ["key"])
+        assert "Exchange hashpartitioning" not in final_plan(joined)
+    assert bag(joined) == bag(skewed.selectExpr("key", "-key"))
+
+
 @pytest.mark.parametrize(
     ("how", "nulls_match"), [("left", False), ("left", True), ("inner", False), ("semi", True), ("anti", False)]
 )

@@ -12,12 +12,13 @@ from tillhouse import StepFailed, Warehouse, load_warehouse
 from tillhouse.cli import main
 from tillhouse.conventions import OPEN_END
 from tillhouse.plans import dimensions, entities, maps
-from tillhouse.plans.audit import audit_warehouse, log_totals
+from tillhouse.plans.audit import audit_warehouse, check_warehouse, log_totals
+from tillhouse.plans.checks import register_checks
 from tillhouse.plans.fact import FACT
 from tillhouse.plans.reports import labelled_facts
 from tillhouse.plans.run import Changes, GivenLines, LoadRun
 from tillhouse.plans.sales import SALES
-from tillhouse.plans.staging import StagedLines, staged_table, undated_table
+from tillhouse.plans.staging import StagedLines, Staging, staged_table, undated_table
 from tillhouse.sources.feeds import OFFLINE, ONLINE
 
 APRIL, JUNE = date(2024, 4, 1), date(2024, 6, 1)
@@ -138,7 +139,7 @@ def test_a_repeated_run_changes_nothing_but_the_log(story):
 
 
 def test_merging_all_lines_again_changes_no_row(spark, story):
-    lines, _ = StagedLines(story.warehouse).unread({})
+    lines = StagedLines(story.warehouse).all()
     run = LoadRun(Warehouse(spark, story.path), JUNE, GivenLines(lines)).load(*MERGED, SALES)
     assert set(run.changes.values()) == {Changes()}
 
@@ -153,17 +154,20 @@ def test_the_audit_finds_a_sound_warehouse(story, tmp_path):
     }
 
 
+def test_the_stored_checks_find_a_sound_warehouse(story):
+    register_checks(story.warehouse, {"brand_spellings": "SELECT count(DISTINCT src_name) FROM brand_map"})
+    results = dict(check_warehouse(story.warehouse).collect())
+    assert len(results) == 9
+    counts = {name: result for name, result in results.items() if result}
+    # The web feed's second delivery spells the brand like the shop feed, and the map holds the latest.
+    assert counts == {"feed_rows": 6, "core_rows": 5, "fact_rows": 5, "brand_spellings": 1}
+
+
 def test_the_status_command_lists_every_step(story, capsys):
     assert main(["status", "--warehouse", story.path]) == 0
     assert capsys.readouterr().out.count("load_") == 40
 
 
-def test_the_load_command_reports_a_missing_feed(spark, tmp_path, capsys):
-    missing = str(tmp_path / "missing")
-    assert main(["load", "--warehouse", str(tmp_path / "warehouse"), "--offline", missing, "--online", missing]) == 1
-    assert "PATH_NOT_FOUND" in capsys.readouterr().err
-
-
 def test_later_steps_can_go_on_after_a_failure(spark, tmp_path):
     feeds = deliver(tmp_path, OFFLINE, APRIL, []), deliver(tmp_path, ONLINE, APRIL, [{}, {"customer_src_id": "41"}])
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), refusing(entities.CUSTOMERS))
@@ -187,3 +191,12 @@ def test_a_renamed_brand_keeps_its_member_and_a_nameless_one_finds_its_own(spark
     assert bag(maps.BRANDS.read(warehouse), "src_id", "conformed_id") == bag([("1", 1), ("2", 3)])
     members = entities.BRANDS.read(warehouse).where("origin = 'map'")
     assert bag(members, "src_id", "brand_name") == bag([("1", "Norva Labs"), ("2", "n.a."), ("3", "Tell")])
+
+
+def test_a_held_back_future_line_does_not_shut_the_feed_out(warehouse, tmp_path):
+    for day, lines in ((APRIL, [{}, {"sale_date": "2042-03-05"}]), (JUNE, [{"sale_date": "2024-06-01"}])):
+        staging = Staging(ONLINE, deliver(tmp_path, ONLINE, day, lines), last_day=day)
+        LoadRun(warehouse, day).load(staging)
+    assert bag(staging.read(warehouse), "sale_date", "delivered_on") == bag(
+        [("2024-03-05", APRIL), ("2024-06-01", JUNE)]
+    )

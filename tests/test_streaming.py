@@ -83,6 +83,8 @@ def test_repeats_are_dropped_across_a_restart(play):
         [{}, {"receipt": None}, {"receipt": ""}],
     )
     assert bag(warehouse.table(distinct_lines_table(OFFLINE)).read(), "invoice") == bag([("R1",), (None,), ("",)])
+    (first_batch,) = Path(warehouse.stream_checkpoint("distinct_offline")).glob("offsets/0")
+    assert "RocksDBStateStoreProvider" in first_batch.read_text()
 
 
 def test_a_late_line_corrects_the_totals_of_its_own_day(play):

@@ -4,10 +4,11 @@ import argparse
 import sys
 from collections.abc import Sequence
 from datetime import date
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.audit import audit_warehouse, latest_steps
+from tillhouse.plans.audit import audit_warehouse, check_warehouse, latest_steps
 from tillhouse.plans.fact import ROLLING_MONTHS
 from tillhouse.plans.load import load_warehouse
 from tillhouse.plans.profiling import profile
@@ -43,6 +44,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
             options.run_date,
             months_back=options.months_back,
             keep_going=options.keep_going,
+            hold_future=options.hold_future,
         )
     except StepFailed as failure:
         print(failure, file=sys.stderr)
@@ -68,6 +70,17 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> int:
     return _show(results.orderBy("check_kind", "subject"))
 
 
+def _check(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Run the stored SQL checks of the warehouse."""
+    return _show(check_warehouse(Warehouse(spark, options.warehouse)))
+
+
+def _job(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Run a ready-made job over a folder of Parquet tables and write its result."""
+    resolve_name(f"tillhouse.queries.{options.name}")(spark, options.tables).write.parquet(options.output)
+    return 0
+
+
 def _status(spark: SparkSession, options: argparse.Namespace) -> int:
     """Show how each load step fared the last time it ran."""
     steps = latest_steps(Warehouse(spark, options.warehouse).log()).orderBy("start_time")
@@ -82,6 +95,8 @@ def _parser() -> argparse.ArgumentParser:
         "offline": "CSV files of the shop feed",
         "online": "CSV files of the web feed",
         "findings": "a new folder for the detailed findings",
+        "tables": "the folder that holds <table>.parquet",
+        "output": "a new folder for the result",
     }
 
     def command(name: str, action, *needs: str) -> argparse.ArgumentParser:
@@ -96,10 +111,13 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="YYYY-MM-DD; default today")
     load.add_argument("--months-back", type=int, default=ROLLING_MONTHS, help="months searched for late sales")
     load.add_argument("--keep-going", action="store_true", help="log a failed step and go on with the others")
+    load.add_argument("--hold-future", action="store_true", help="do not stage lines dated after the run")
     stream = command("stream", _stream, "warehouse", "offline", "online")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running and look for files this often: '10 minutes'")
     command("audit", _audit, "warehouse", "findings")
+    command("check", _check, "warehouse")
     command("status", _status, "warehouse")
+    command("job", _job, "tables", "output").add_argument("name", help="module and job, such as quality.screen_nulls")
     return parser
 
 

@@ -18,7 +18,7 @@ def _labelled(ids: Mapping[str, DataFrame], value: str) -> DataFrame:
 
 
 def orphans(rows: DataFrame, member_ids: Mapping[str, DataFrame]) -> DataFrame:
-    """The references that find no member, with the number of rows that hold them.
+    """The foreign keys that find no member, with the number of rows that hold them.
 
     `member_ids` gives, for each referring column, a one-column table of the ids it may hold.
     """

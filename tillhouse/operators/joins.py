@@ -4,6 +4,7 @@ A lookup table is broadcast only if it is within the session's `autoBroadcastJoi
 Spark's estimate says otherwise, the table is written out and measured, because the estimate for a
 join or an aggregate is often far too high. A table that really is large is joined by shuffle: the
 rows of each frequent key are spread over all partitions, and its lookup rows are copied to each.
+Finding those keys takes a pass over the key columns, so rows known to have none use `join_on`.
 """
 
 from collections.abc import Sequence
@@ -20,6 +21,9 @@ from tillhouse.sources.scratch import materialize
 # Keys above this share of the rows are salted. Milder skew is left to adaptive execution.
 HOT_KEY_SHARE = 0.005
 
+# From this many files on, reading the rows' keys once more costs less than copying a whole table.
+MANY_FILES = 16
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -75,7 +79,7 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Star join: several lookups on columns of `rows`, whose hot keys are all found in one pass."""
     small, large = _split_by_size(lookups)
     if large:
-        measured = map_concurrently(rows.sparkSession, lambda one: replace(one, table=materialize(one.table)), large)
+        measured = map_concurrently(rows.sparkSession, lambda one: _measured(one, rows), large)
         shrunk, large = _split_by_size(measured)
         small += shrunk
     # The shuffles come first, while the rows are still narrow.
@@ -93,6 +97,14 @@ def _split_by_size(lookups: Sequence[Lookup]) -> tuple[list[Lookup], list[Lookup
     return small, large
 
 
+def _measured(one: Lookup, rows: DataFrame) -> Lookup:
+    """The lookup with its table written out. For few rows, as in a micro-batch, only the part they need."""
+    table, keys = one.table, rows.select(*one.on).distinct()
+    if len(table.inputFiles()) > MANY_FILES and fits_broadcast(keys):
+        table = join_on(table, keys, one.on, "semi", one.nulls_match)
+    return replace(one, table=materialize(table))
+
+
 def _key_hash(on: Sequence[str]) -> Column:
     # Hashed as text, so that both sides agree even where their key types differ in width.
     return F.xxhash64(*[F.col(name).cast("string") for name in on])

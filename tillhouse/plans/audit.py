@@ -1,16 +1,17 @@
-"""The audit of a loaded warehouse, and summaries of its load log."""
+"""The audit and checks of a loaded warehouse, and summaries of its load log."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.conventions import ID, TEXT
 from tillhouse.operators.integrity import one_sided_keys, orphans, uncovered
-from tillhouse.operators.joins import rows_at_maximum
+from tillhouse.operators.joins import lookup, rows_at_maximum
 from tillhouse.operators.rows import stack
-from tillhouse.plans import dimensions, entities
+from tillhouse.plans import checks, dimensions, entities, maps
 from tillhouse.plans.fact import FACT
+from tillhouse.plans.members.resolution import IS_MAPPED, MEMBER
 from tillhouse.plans.sales import REFERENCED, SALES
-from tillhouse.plans.staging import staged_table
+from tillhouse.plans.staging import StagedLines, staged_table
 from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.parquet import write_table
@@ -68,6 +69,25 @@ def audit_warehouse(warehouse: Warehouse, findings_path: str) -> DataFrame:
     return stack(results).groupBy("check_kind", "subject").agg(F.expr("sum(result) AS result"))
 
 
+def check_warehouse(warehouse: Warehouse) -> DataFrame:
+    """Run the standard checks and any further stored ones. They may query every table by its name."""
+    targets = (*maps.ALL, *entities.ALL, SALES, *dimensions.ALL, *dimensions.CALENDARS, FACT)
+    tables = {target.name: target.read(warehouse) for target in targets}
+    tables |= {feed.table: warehouse.table(staged_table(feed)).read() for feed in FEEDS}
+
+    mapped = tables["address_map"].selectExpr("feed AS origin", "src_id", "string(conformed_id) AS address_src_id")
+    members = tables["core_addresses"].where(IS_MAPPED).drop(*MEMBER)
+    addresses = lookup(mapped, members, ["address_src_id"], "inner")
+    lines = StagedLines(warehouse).all()
+    findings = {
+        "address_mismatches": checks.address_mismatches(lines, addresses, tables["core_cities"], tables["core_states"]),
+        "product_mismatches": checks.product_mismatches(lines, tables["star_products"]),
+        "layer_mismatches": checks.layer_mismatches(tables["core_products"], tables["star_products"]),
+    }
+    checks.register_checks(warehouse, checks.STANDARD_CHECKS)
+    return checks.run_checks(warehouse, tables | findings)
+
+
 def latest_steps(log: DataFrame) -> DataFrame:
     """The log rows of the last time each step ran."""
     return rows_at_maximum(log, ["procedure_name"], "start_time")

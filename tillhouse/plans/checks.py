@@ -11,7 +11,6 @@ from tillhouse.operators.integrity import absent_from, one_sided_keys, orphans,
 from tillhouse.operators.merge import missing_rows
 from tillhouse.operators.rows import stack
 from tillhouse.plans.dimensions import with_parent
-from tillhouse.plans.merged import with_origin
 from tillhouse.plans.states import in_known_states
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.tables import TableSpec
@@ -66,7 +65,7 @@ def broken_references(
     cities: DataFrame,
     states: DataFrame,
 ) -> DataFrame:
-    """The references in the normalised layer that find no member, or no product version for their day."""
+    """The foreign keys of the normalised layer that find no member, or no product version for their day."""
     return stack(
         [
             uncovered(sales, "product_id", "event_dt", products),
@@ -85,7 +84,10 @@ def layer_mismatches(products: DataFrame, dimension: DataFrame) -> DataFrame:
 
 
 def address_mismatches(lines: DataFrame, addresses: DataFrame, cities: DataFrame, states: DataFrame) -> DataFrame:
-    """The complete feed addresses that the normalised layer lacks or files under another city or state."""
+    """The complete feed addresses that the normalised layer lacks or files under another city or state.
+
+    `addresses` must carry, as `origin` and `src_id`, the feed and address id that each one stands for.
+    """
     written = lines.select("feed", "address_src_id", "street", "city", "state").dropna().distinct()
     source = in_known_states(written, "state").select(
         "feed",
@@ -94,9 +96,7 @@ def address_mismatches(lines: DataFrame, addresses: DataFrame, cities: DataFrame
         F.upper(clean_city("city")).alias("city_name"),
         F.expr("upper(state_name) AS state_name"),
     )
-    located = with_parent(
-        with_origin(addresses, "address_src_id"), "city_id", cities, "city_id", "city_name", "state_id"
-    )
+    located = with_parent(addresses, "city_id", cities, "city_id", "city_name", "state_id")
     stored = with_parent(located, "state_id", states, "state_id", "state_name").selectExpr(
         "origin AS feed",
         "src_id",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.conventions import UNKNOWN_ID
 from tillhouse.functions.dates import day_from_id
 from tillhouse.operators.calendars import day_range
-from tillhouse.operators.joins import join_on, lookup
+from tillhouse.operators.joins import join_on
 from tillhouse.sources.scratch import materialize
 
 # Keeps the fit defined when the history is too short or too sparse to tell the effects apart.
@@ -23,11 +23,14 @@ _RIDGE = 1e-3
 def daily_demand(facts: DataFrame, products: DataFrame) -> DataFrame:
     """The `units` and the number of `sales` per product category and `day`."""
     categories = products.where(f"product_surr_id != {UNKNOWN_ID}").select("product_surr_id", "prod_category_id")
+    totals = [F.expr("sum(units) AS units"), F.expr("sum(sales) AS sales")]
+    counted = facts.selectExpr("product_surr_id", "time_day_id", "quantity AS units", "1 AS sales")
+    by_version = counted.groupBy("product_surr_id", "time_day_id").agg(*totals)
     return (
-        lookup(facts, categories, ["product_surr_id"])
+        join_on(by_version, categories, ["product_surr_id"], "left")
         .fillna(UNKNOWN_ID, ["prod_category_id"])
         .groupBy("prod_category_id", "time_day_id")
-        .agg(F.expr("sum(quantity) AS units"), F.expr("count(*) AS sales"))
+        .agg(*totals)
         .select("prod_category_id", day_from_id(F.col("time_day_id")).alias("day"), "units", "sales")
     )
 

@@ -122,7 +122,9 @@ def append_facts(run: LoadRun, facts: DataFrame, months: Collection[str], marks:
         facts = unstored_facts(facts, table.read(months))
     rows = facts.selectExpr("*", f"DATE '{run.run_date}' AS ta_insert_dt", f"{run.run_no} AS insert_run_no")
     last_day = day_from_id(F.max("time_day_id")).cast(TEXT)
-    with table.draft(rows.hint("rebalance", "year_month"), last_day=last_day) as draft:
+    # Files of even size, however full a month is, and in day order so that readers can skip row groups.
+    laid_out = rows.hint("rebalance", "year_month").sortWithinPartitions("year_month", "time_day_id")
+    with table.draft(laid_out, last_day=last_day) as draft:
         if draft.row_count:
             last_sale = max(draft.measures["last_day"], table.marks.get("last_sale_dt", ""))
             draft.append({**marks, "last_sale_dt": last_sale})

@@ -19,15 +19,18 @@ def load_warehouse(
     *,
     months_back: int = ROLLING_MONTHS,
     keep_going: bool = False,
+    hold_future: bool = False,
 ) -> LoadRun:
     """Bring a warehouse up to date with the CSV files of both feeds.
 
     The same call serves the first load, later loads and the restart after a failure: each step
     starts from the stored tables and marks, and publishes all of its work or none. Repeating a run
     changes nothing but the log. With `keep_going`, a failed step is logged and the others go on.
+    With `hold_future`, lines dated after the run are not staged and do not move the marks.
     """
     run = LoadRun(warehouse, run_date, StagedLines(warehouse), keep_going)
-    run.load(Staging(OFFLINE, offline_path), Staging(ONLINE, online_path), *dimensions.CALENDARS)
+    last_day = run_date if hold_future else date.max
+    run.load(Staging(OFFLINE, offline_path, last_day), Staging(ONLINE, online_path, last_day), *dimensions.CALENDARS)
     return load_layers(run, SALES, SalesFact(months_back))
 
 

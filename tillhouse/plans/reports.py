@@ -1,4 +1,7 @@
-"""Sales reports. Each sums its rows per dimension key first, so names are joined to totals only."""
+"""Sales reports.
+
+Each sums its rows per dimension key first. Names are then joined to totals, in which no key is hot.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from tillhouse.functions.measures import MEASURE_COLUMNS, money_totals
 from tillhouse.functions.text import or_unknown, title_case
 from tillhouse.operators.joins import Lookup, join_on, lookup, lookup_all
 from tillhouse.operators.rows import stack
-from tillhouse.operators.versions import build_history, version_of_day
+from tillhouse.operators.versions import build_history
 from tillhouse.plans import dimensions, maps, sightings
 from tillhouse.plans.fact import FACT
 from tillhouse.plans.sales import SALES
@@ -51,7 +54,9 @@ def labelled_facts(warehouse: Warehouse) -> DataFrame:
 def _with_channel(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Swap `sales_channel_id` for the name of that `channel`."""
     channels = dimensions.SALES_CHANNELS.read(warehouse).selectExpr("sales_channel_id", "sales_channel_name AS channel")
-    return lookup(rows, channels, ["sales_channel_id"]).selectExpr("channel", "* EXCEPT (channel, sales_channel_id)")
+    return join_on(rows, channels, ["sales_channel_id"], "left").selectExpr(
+        "channel", "* EXCEPT (channel, sales_channel_id)"
+    )
 
 
 def monthly_channel_totals(warehouse: Warehouse) -> DataFrame:
@@ -74,13 +79,17 @@ def monthly_layer_counts(warehouse: Warehouse) -> DataFrame:
     return counted.select(*keys, "staged_lines", "core_rows", *totals.columns[2:])
 
 
+def _distinct_lines(lines: DataFrame, *cells: str) -> DataFrame:
+    """Some cells of each distinct line. Its fingerprint is shuffled in place of all the other cells."""
+    return lines.select("feed", "line_hash", *cells).distinct()
+
+
 def brand_months(lines: DataFrame) -> DataFrame:
     """Monthly sales per channel and conformed brand name, straight from raw lines; copies count once."""
-    sold = lines.select(
+    sold = _distinct_lines(lines, "brand_src_id", "brand_name", "sale_date", "quantity", "amount", "unit_cost").select(
         "feed",
-        "line_hash",
-        "brand_src_id",
-        F.expr("if(brand_src_id IS NULL, brand_name, NULL) AS written_name"),
+        F.expr("brand_src_id IS NOT NULL AS has_id"),
+        F.expr("coalesce(brand_src_id, brand_name) AS src_id"),
         F.trunc(as_date("sale_date"), "month").alias("month"),
         as_quantity("quantity").alias("quantity"),
         as_number("amount").alias("sales_amount"),
@@ -92,60 +101,56 @@ def brand_months(lines: DataFrame) -> DataFrame:
         *money_totals("sales_amount", "profit"),
     ]
     by_source = (
-        sold.distinct()
-        .where("month IS NOT NULL")
+        sold.where("month IS NOT NULL")
         .selectExpr("*", "1 AS line_count", "sales_amount - unit_cost * quantity AS profit")
-        .groupBy("month", "feed", "brand_src_id", "written_name")
+        .groupBy("month", "has_id", *maps.SOURCE_KEY)
         .agg(*totals)
     )
-    names = maps.latest_names(sightings.BRANDS.of(lines), "brand").select(
-        "feed", F.expr("src_id AS brand_src_id"), title_case("src_name").alias("conformed_name")
-    )
-    brand_name = or_unknown(F.coalesce("conformed_name", "written_name"))
+    names = maps.latest_names(sightings.BRANDS.of(lines), "brand").withColumn("name", title_case("src_name"))
+    brand_name = or_unknown(F.expr("if(has_id, name, src_id)"))
     return (
-        lookup(by_source, names, ["feed", "brand_src_id"])
+        join_on(by_source, names, maps.SOURCE_KEY, "left")
         .groupBy(year_month("month").alias("year_month"), F.expr("feed AS channel"), brand_name.alias("brand_name"))
         .agg(*totals)
     )
 
 
-def top_products(lines: DataFrame, places: int = 10) -> DataFrame:
-    """Each month's best-selling products over both feeds, with all ids and names of a product as one."""
-    seen = materialize(sightings.PRODUCTS.of(lines))
-    product_map = materialize(maps.product_map(seen).select(*maps.PRODUCT_KEY, "start_dt", "conformed_id"))
-    listings = product_map.selectExpr("feed", "src_id AS product_src_id", "conformed_id").distinct()
+def _monthly_product_amounts(lines: DataFrame, product_map: DataFrame) -> DataFrame:
     by_listing = (
-        lines.select(
-            "feed",
-            "line_hash",
-            "product_src_id",
-            F.last_day(as_date("sale_date")).alias("month_end"),
-            as_number("amount").alias("amount"),
-        )
-        .distinct()
-        .groupBy("feed", "product_src_id", "month_end")
-        .agg(F.expr("sum(amount) AS amount"))
+        _distinct_lines(lines, "product_src_id", "sale_date", "amount")
+        .groupBy("feed", F.expr("product_src_id AS src_id"), F.last_day(as_date("sale_date")).alias("month_end"))
+        .agg(F.sum(as_number("amount")).alias("amount"))
         .dropna()
     )
+    listings = product_map.select(*maps.SOURCE_KEY, "conformed_id").distinct()
     amounts = {f"{feed.name}_amount": f"if(feed = '{feed.name}', amount, 0)" for feed in FEEDS}
     amounts["sales_amount"] = "amount"
-    rank = "row_number() OVER (PARTITION BY month_end ORDER BY sales_amount DESC, conformed_id)"
-    best = (
-        lookup(by_listing, listings, ["feed", "product_src_id"], "inner")
+    return (
+        join_on(by_listing, listings, maps.SOURCE_KEY, "inner")
         .groupBy("month_end", "conformed_id")
         .agg(*[F.expr(f"CAST(sum({amount}) AS {TOTAL}) AS {name}") for name, amount in amounts.items()])
-        # Spark cuts a rank off within each task before it shuffles, so no task sorts a whole month.
-        .selectExpr("*", f"{rank} AS rank_no")
-        .where(F.col("rank_no") <= places)
     )
+
+
+def top_products(lines: DataFrame, places: int = 10) -> DataFrame:
+    """Each month's best-selling products over both feeds, with all ids and names of a product as one."""
+    product_map = maps.product_map(sightings.PRODUCTS.of(lines))
+    product_map = materialize(product_map.select(*maps.PRODUCT_KEY, "start_dt", "conformed_id"))
+    amounts = _monthly_product_amounts(lines, product_map)
+    # Spark cuts a rank off within each task before it shuffles, so no task sorts a whole month.
+    rank = "row_number() OVER (PARTITION BY month_end ORDER BY sales_amount DESC, conformed_id)"
+    best = amounts.selectExpr("*", f"{rank} AS rank_no").where(F.col("rank_no") <= places)
+
     first_sales = product_map.groupBy("conformed_id", "product_name").agg(F.expr("min(start_dt) AS start_dt"))
     history = build_history(first_sales.dropna(), ["conformed_id"], "product_name")
-    then = history.selectExpr("conformed_id", "start_dt", "end_dt", "product_name AS name_then")
-    now = history.where("is_active = 'Y'").selectExpr("conformed_id", "product_name AS name_now")
     return (
-        lookup_all(best, [version_of_day(then, ["conformed_id"], "month_end"), Lookup(now, ["conformed_id"])])
-        .withColumn("year_month", year_month("month_end"))
-        .select("year_month", "rank_no", "conformed_id", "name_then", "name_now", *amounts)
+        join_on(best, history, ["conformed_id"], "left")
+        .groupBy(year_month("month_end").alias("year_month"), "rank_no", *amounts.columns[1:])
+        .agg(
+            F.expr("max(if(month_end BETWEEN start_dt AND end_dt, product_name, NULL)) AS name_then"),
+            F.expr("max(if(is_active = 'Y', product_name, NULL)) AS name_now"),
+        )
+        .select("year_month", "rank_no", "conformed_id", "name_then", "name_now", *amounts.columns[2:])
         .fillna(UNKNOWN_TEXT)
     )
 
@@ -157,7 +162,8 @@ def product_hierarchy_profit(facts: DataFrame, products: DataFrame) -> DataFrame
         "product_surr_id", "prod_category_name AS category_name", "prod_subcategory_name AS subcategory_name"
     )
     levels = ["category_name", "subcategory_name"]
-    filed = lookup(_summed(facts, ["product_surr_id"], *money), names, ["product_surr_id"]).fillna(UNKNOWN_TEXT)
+    by_version = _summed(facts, ["product_surr_id"], *money)
+    filed = join_on(by_version, names, ["product_surr_id"], "left").fillna(UNKNOWN_TEXT)
     subcategories = materialize(filed.groupBy(*levels).agg(*_totals(*money)))
     # Unlike ROLLUP, a plain aggregate gives the total row even when nothing was sold.
     grains = {
@@ -179,7 +185,9 @@ def promotion_results(facts: DataFrame, promotions: DataFrame) -> DataFrame:
         )
     )
     terms = promotions.where(f"promo_id != {UNKNOWN_ID}").select("promo_id", "promo_name", "promo_discount")
-    named = lookup(totals, terms, ["promo_id"]).fillna({"promo_name": UNKNOWN_TEXT, "promo_discount": UNKNOWN_ID})
+    named = join_on(totals, terms, ["promo_id"], "left").fillna(
+        {"promo_name": UNKNOWN_TEXT, "promo_discount": UNKNOWN_ID}
+    )
     return named.select("promo_id", "sales_channel_id", "promo_name", "promo_discount", *totals.columns[2:])
 
 
@@ -188,7 +196,7 @@ def customer_geography(facts: DataFrame, customers: DataFrame) -> DataFrame:
     by_buyer = _summed(facts.where(f"customer_id != {UNKNOWN_ID}"), ["year_month", "customer_id"], "sales_amount")
     state_total = "sum(sales_amount) OVER (PARTITION BY year_month, state_name)"
     return (
-        lookup(by_buyer, customers.select("customer_id", "state_name", "city_name"), ["customer_id"])
+        join_on(by_buyer, customers.select("customer_id", "state_name", "city_name"), ["customer_id"], "left")
         .groupBy("year_month", "state_name", "city_name")
         .agg(F.expr("count(*) AS buyers"), F.expr("sum(fact_rows) AS fact_rows"), *money_totals("sales_amount"))
         .selectExpr("*", f"try_divide(double(sales_amount), double({state_total})) AS state_share")
@@ -196,13 +204,12 @@ def customer_geography(facts: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def weekday_hours(facts: DataFrame, days: DataFrame, times: DataFrame) -> DataFrame:
-    """When each channel sells, by weekday and hour. The calendars have a fixed size and are broadcast."""
-    timed = join_on(facts, F.broadcast(times.select("time_of_day_id", "hour_24")), ["time_of_day_id"], "left")
+    """When each channel sells, by weekday and hour."""
+    timed = lookup(facts, times.select("time_of_day_id", "hour_24"), ["time_of_day_id"])
     by_day = _summed(timed, ["sales_channel_id", "time_day_id", "hour_24"], "sales_amount")
-    weekdays = F.broadcast(days.select("time_day_id", "day_number_in_week", "day_name"))
     row_total, *sums = _totals("sales_amount")
     return (
-        join_on(by_day, weekdays, ["time_day_id"], "left")
+        lookup(by_day, days.select("time_day_id", "day_number_in_week", "day_name"), ["time_day_id"])
         .groupBy("sales_channel_id", "day_number_in_week", "hour_24", "day_name")
         .agg(row_total, F.expr("count(*) AS trading_days"), *sums)
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.conventions import DATE, FIRST_MARK, ID, INT, MONEY, TEXT, UNKNOWN_ID
+from tillhouse.conventions import DATE, FIRST_MARK, ID, INT, MONEY, TEXT, UNKNOWN_ID, UNKNOWN_TEXT
 from tillhouse.functions.cells import as_number, as_quantity
 from tillhouse.functions.dates import year_month
 from tillhouse.functions.text import row_hash
@@ -87,7 +87,8 @@ def normalised_sales(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
         keys += [f"{cells[0]} IS NOT NULL AS {has_id}", f"coalesce({', '.join(cells)}) AS {key}"]
         lookups.append(Lookup(_crosswalk(warehouse, entity, ["feed", has_id, key]), ["feed", has_id, key]))
     for entity, (key, stored_key) in _BY_KEY.items():
-        members = entity.read(warehouse).where(f"{entity.id_column} != {UNKNOWN_ID}")
+        # A key that reads 'n.a.' says no more than a missing one, and gets the default member too.
+        members = entity.read(warehouse).where(f"{stored_key} != '{UNKNOWN_TEXT}'")
         lookups.append(Lookup(members.selectExpr(f"{stored_key} AS {key}", entity.id_column), [key]))
 
     ids = [entity.id_column for entity in REFERENCED]

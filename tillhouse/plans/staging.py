@@ -1,7 +1,6 @@
 """Staging: feed lines stored with all their cells unchanged, plus their event time."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
@@ -49,23 +48,28 @@ class Staging(Target):
     """Stages a feed from CSV files, taking the lines strictly after the feed's high-water mark.
 
     The mark is the greatest event time staged so far. So the files may hold lines staged before,
-    but lines that arrive late are left out; `streaming.staging` goes by file instead.
+    but lines that arrive late are left out; `streaming.staging` goes by file instead. Lines
+    dated after `last_day` are held back, so that one mistyped year cannot carry the mark away.
     """
 
     layer = "staging"
 
-    def __init__(self, feed: Feed, path: str):
+    def __init__(self, feed: Feed, path: str, last_day: date = date.max):
         super().__init__(staged_table(feed))
         self.feed = feed
         self.path = path
+        self.last_day = last_day
 
     def load(self, run: LoadRun) -> Changes:
         lines = read_csv(run.warehouse.spark, self.path, self.feed.cells)
         if "delivered_on" not in lines.columns:
             lines = lines.withColumn("delivered_on", F.lit(run.run_date))
         table = self.table(run.warehouse)
-        is_new = f"coalesce(event_time > TIMESTAMP_NTZ '{table.marks.get('event_time', FIRST_MARK)}', true)"
-        new = lines.withColumn("event_time", self.feed.event_time()).where(is_new)
+        mark = table.marks.get("event_time", FIRST_MARK)
+        is_due = f"event_time > TIMESTAMP_NTZ '{mark}' AND event_time <= TIMESTAMP_NTZ '{self.last_day} 23:59:59'"
+        # Behind a one-element explode, the filter is not pushed down, where it would parse the time again.
+        timed = lines.withColumn("event_time", F.explode(F.array(self.feed.event_time())))
+        new = timed.where(f"event_time IS NULL OR {is_due}")
         return Changes(stage_lines(table, new, run.run_no, partial(self._set_aside, run.warehouse), {}))
 
     def _set_aside(self, warehouse: Warehouse, undated: DataFrame) -> None:
@@ -76,16 +80,18 @@ class Staging(Target):
         table.append(balance.groupBy(*cells).agg(F.expr("sum(copies) AS copies")).where("copies > 0"))
 
 
-@dataclass(frozen=True)
 class StagedLines:
     """The staged lines of both feeds, handed out load by load so that no table reads a line twice."""
 
-    warehouse: Warehouse
+    def __init__(self, warehouse: Warehouse):
+        self._tables = {feed: warehouse.table(staged_table(feed)) for feed in FEEDS}
+
+    def all(self) -> DataFrame:
+        return unify({feed: table.read() for feed, table in self._tables.items()})
 
     def unread(self, marks: Mapping[str, Any]) -> tuple[DataFrame | None, dict[str, Any]]:
         lines, progress = {}, {}
-        for feed in FEEDS:
-            table = self.warehouse.table(staged_table(feed))
+        for feed, table in self._tables.items():
             mark = f"{table.spec.name}_load"
             lines[feed] = table.read_after(marks.get(mark, 0))
             if marks.get(mark, 0) < table.receipt.load_no:

@@ -151,9 +151,7 @@ def load_core_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         for label, (entity, key) in labels.items()
     ]
     measures = ["unit_cost_dollar_amount AS unit_cost", "sales_quantity AS quantity", "sales_dollar_amount AS amount"]
-    spelled_out = lookup_all(SALES.read(warehouse), lookups).selectExpr("event_dt", "sales_time", *labels, *measures)
-    # A member whose key is the very text 'n.a.' is spelled like the default member.
-    return spelled_out.distinct()
+    return lookup_all(SALES.read(warehouse), lookups).selectExpr("event_dt", "sales_time", *labels, *measures)
 
 
 def upsert_employees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from tillhouse.concurrency import map_concurrently
 from tillhouse.operators.integrity import duplicate_groups
 from tillhouse.operators.versions import period_problems
 from tillhouse.plans import checks, profiling
+from tillhouse.plans.merged import with_origin
 from tillhouse.plans.sales import SALE_COLUMNS
 from tillhouse.queries.star import load_sales_fact
 from tillhouse.sources.feeds import ONLINE, read_feeds, read_lines, read_spread_feeds
@@ -95,8 +96,8 @@ def check_duplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_address_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed addresses that the normalised layer lacks or holds under another street, city or state."""
-    stored = read_tables(spark, data_dir, "core_addresses", "core_cities", "core_states")
-    return checks.address_mismatches(read_lines(spark, data_dir), *stored)
+    addresses, *parents = read_tables(spark, data_dir, "core_addresses", "core_cities", "core_states")
+    return checks.address_mismatches(read_lines(spark, data_dir), with_origin(addresses, "address_src_id"), *parents)
 
 
 def check_product_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:

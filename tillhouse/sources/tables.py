@@ -15,6 +15,7 @@ from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -76,6 +77,8 @@ class Table:
         self.receipt = Receipt(**self._receipts.read_record(names[-1])) if names else Receipt()
         self._recent = deque([self.receipt], maxlen=KEPT_STATES)
         self._written: list[FreshFolder] = []
+        # Written folders never change, so their files need to be listed only once.
+        self._open = lru_cache(maxsize=4)(self._read_paths)
 
     @property
     def exists(self) -> bool:
@@ -108,12 +111,11 @@ class Table:
 
     def scan(self, folders: Collection[str], partitions: Collection[str] | None = None) -> DataFrame:
         """The rows in some of the table's folders, published or not."""
+        wanted = [name for name in folders if partitions is None or _partition_of(name) in partitions]
+        return self._open(*[f"{self.folder.path}/{name}" if name.startswith("load=") else name for name in wanted])
+
+    def _read_paths(self, *paths: str) -> DataFrame:
         spark, columns = self.folder.spark, self.spec.columns
-        paths = [
-            f"{self.folder.path}/{name}" if name.startswith("load=") else name
-            for name in folders
-            if partitions is None or _partition_of(name) in partitions
-        ]
         if not paths:
             return literal_rows(spark, [], columns).limit(0)
         reader = spark.read.schema(", ".join(f"{name} {kind}" for name, kind in columns.items()))
