@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +52,7 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
         ends = [Lookup(moves[-1].toDF(end, f"moved_{end}"), [end]) for end in ("a", "b")]
         edges = lookup_all(edges, ends).selectExpr("moved_a AS a", "moved_b AS b")
 
-    components = materialize(_settle(edges)) if measures["rows"] else edges.toDF("node", "component")
+    components = _settle(edges) if measures["rows"] else edges.toDF("node", "component")
     for moved in reversed(moves):
         followed = lookup(moved, components.toDF("target", "component"), ["target"])
         components = materialize(followed.selectExpr("node", "coalesce(component, target) AS component"))
@@ -75,14 +76,14 @@ def _settle(edges: DataFrame) -> DataFrame:
     # Defined here so that it is shipped by value and executors need not have this package.
     def label(batches):
         table = pa.Table.from_batches(list(batches))
-        nodes = pa.concat_arrays(table["a"].chunks + table["b"].chunks).dictionary_encode()
-        a, b = np.split(nodes.indices.to_numpy(), 2)
-        root = np.arange(len(nodes.dictionary))
+        nodes = pa.concat_arrays(table["a"].chunks + table["b"].chunks).unique().sort()
+        a, b = (pc.index_in(table[end], nodes).to_numpy() for end in ("a", "b"))
+        root = np.arange(len(nodes))
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root != root[root]).any():
                 root = root[root]
-        yield pa.record_batch([nodes.dictionary, nodes.dictionary.take(root)], names=["node", "component"])
+        yield pa.record_batch([nodes, nodes.take(root)], names=["node", "component"])
 
     node_type = edges.schema["a"].dataType.simpleString()
     return edges.coalesce(1).mapInArrow(label, f"node {node_type}, component {node_type}")

@@ -84,8 +84,8 @@ def with_address_id(seen: DataFrame, address_map: DataFrame, addresses: DataFram
     return with_conformed_member_id(found, "mapped_address", addresses, "address_id")
 
 
-def latest_stores(stores: DataFrame) -> DataFrame:
-    """Each store as its latest line describes it, from sightings that carry an `address_id`."""
+def latest_stores(stores: DataFrame, *carried: str) -> DataFrame:
+    """Each store as its latest line describes it, with that sighting's `carried` columns."""
     cleaned = stores.where("store_key IS NOT NULL").select(
         F.expr("feed AS origin"),
         F.expr("store_key AS src_id"),
@@ -97,11 +97,12 @@ def latest_stores(stores: DataFrame) -> DataFrame:
         clean_phone("store_phone").alias("store_phone_num"),
         or_unknown_date(as_date("store_opening_date")).alias("opening_dt"),
         F.coalesce(as_number("floor_space"), F.lit(0).cast(MONEY)).alias("floor_space"),
-        F.expr("address_id AS store_address_id"),
+        *carried,
     )
     return pick_greatest(cleaned.fillna(UNKNOWN_TEXT), MEMBER, ["last_seen"])
 
 
 def store_members(stores: DataFrame, address_map: DataFrame, addresses: DataFrame) -> DataFrame:
     """Stores with their addresses."""
-    return latest_stores(with_address_id(stores, address_map, addresses))
+    located = with_address_id(stores, address_map, addresses)
+    return latest_stores(located, "address_id").withColumnRenamed("address_id", "store_address_id")

@@ -1,6 +1,7 @@
 """Staging: feed lines stored with all their cells unchanged, plus their event time."""
 
 from collections.abc import Callable, Mapping
+from datetime import date
 from functools import partial
 from typing import Any
 
@@ -66,10 +67,9 @@ class Staging(Target):
             lines = lines.withColumn("delivered_on", F.lit(run.run_date))
         table = self.table(run.warehouse)
         mark = table.marks.get("event_time", FIRST_MARK)
-        is_due = f"event_time > TIMESTAMP_NTZ '{mark}' AND event_time <= TIMESTAMP_NTZ '{self.last_day} 23:59:59'"
-        # Behind a one-element explode, the filter is not pushed down, where it would parse the time again.
-        timed = lines.withColumn("event_time", F.explode(F.array(self.feed.event_time())))
-        new = timed.where(f"event_time IS NULL OR {is_due}")
+        first, last = f"TIMESTAMP_NTZ '{mark}' + INTERVAL 1 SECOND", f"TIMESTAMP_NTZ '{self.last_day} 23:59:59'"
+        timed = lines.withColumn("event_time", self.feed.event_time())
+        new = timed.where(f"coalesce(event_time BETWEEN {first} AND {last}, true)")
         return Changes(stage_lines(table, new, run.run_no, partial(self._set_aside, run.warehouse), {}))
 
     def _set_aside(self, warehouse: Warehouse, undated: DataFrame) -> None:

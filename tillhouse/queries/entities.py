@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.conventions import ID, UNKNOWN_ID
+from tillhouse.conventions import UNKNOWN_ID
 from tillhouse.operators.joins import Lookup, lookup, lookup_all
 from tillhouse.operators.keys import greatest_id
 from tillhouse.operators.rows import stack
@@ -180,8 +180,7 @@ def upsert_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores after a mid-year and a closing run, without resolving their addresses; opening dates stay."""
     lines, warehouse = read_lines(spark, data_dir, [OFFLINE]), Warehouse.in_scratch(spark)
     for run_date, seen in ((MID_YEAR_RUN, delivered_before(lines, MID_YEAR_RUN)), (CLOSING_RUN, lines)):
-        unresolved = sightings.STORES.of(seen).withColumn("address_id", F.lit(UNKNOWN_ID).cast(ID))
-        entities.STORES.merge(LoadRun(warehouse, run_date), latest_stores(unresolved))
+        entities.STORES.merge(LoadRun(warehouse, run_date), latest_stores(sightings.STORES.of(seen)))
     return (
         entities.STORES.read(warehouse)
         .where(f"store_id != {UNKNOWN_ID}")

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.conventions import ID, TEXT, UNKNOWN_TEXT
+from tillhouse.conventions import TEXT, UNKNOWN_TEXT
 from tillhouse.functions.packages import package_attributes
-from tillhouse.operators.joins import join_on
 from tillhouse.operators.rows import stack
 from tillhouse.plans import maps
 from tillhouse.plans.merged import action_of
@@ -118,12 +117,19 @@ _MAP_MEMBERS = {
 def load_mapping_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all twelve maps twice, and report their sizes and the rows that the second load changed."""
     rerun = repeat(replay_once(spark, data_dir, *maps.ALL), *maps.ALL)
-    members, changed = [], []
-    for name, (key_map, member) in _MAP_MEMBERS.items():
-        members.append(key_map.read(rerun.warehouse).selectExpr(f"'{name}' AS map_name", f"string({member}) AS member"))
-        changes = rerun.changes[key_map.name]
-        changed.append({"map_name": name, "changed_on_rerun": changes.inserted + changes.updated})
-    counts = [F.expr("count(*) AS row_count"), F.expr("count(DISTINCT member) AS member_count")]
-    every_map = literal_rows(spark, changed, {"map_name": TEXT, "changed_on_rerun": ID})
-    report = join_on(every_map, stack(members).groupBy("map_name").agg(*counts), ["map_name"], "left")
-    return report.fillna(0).select("map_name", "row_count", "member_count", "changed_on_rerun")
+    rows = [
+        key_map.read(rerun.warehouse).selectExpr(
+            f"'{name}' AS map_name", f"string({member}) AS member", f"{action_of(rerun)} AS action"
+        )
+        for name, (key_map, member) in _MAP_MEMBERS.items()
+    ]
+    even_if_empty = literal_rows(spark, [{"map_name": name} for name in _MAP_MEMBERS], {"map_name": TEXT})
+    return (
+        stack([*rows, even_if_empty])
+        .groupBy("map_name")
+        .agg(
+            F.expr("count(action) AS row_count"),
+            F.expr("count(DISTINCT member) AS member_count"),
+            F.expr("count_if(action != 'N') AS changed_on_rerun"),
+        )
+    )
