@@ -171,17 +171,20 @@ def test_a_sale_enters_the_fact_once_however_often_it_arrives(spark, warehouse,
 
 def test_the_streaming_load_takes_late_lines_and_drops_resent_ones(spark, tmp_path):
     ahead, late = {"sale_date": "2024-06-30"}, {"sale_date": "2022-02-02"}
-    deliveries = ({OFFLINE: [{}, ahead], ONLINE: [{}]}, {OFFLINE: [{}, late], ONLINE: []})
+    # The web feed's product has no name, and so no member, until the second delivery.
+    nameless, named = {"product_name": None}, {"sale_date": "2024-03-01"}
+    deliveries = ({OFFLINE: [{}, ahead], ONLINE: [nameless]}, {OFFLINE: [{}, late], ONLINE: [nameless, named]})
     stored = []
     for day, delivery in zip(DAYS, deliveries):
         feeds = {feed: stream_feed(spark, feed, deliver(tmp_path, feed, day, delivery[feed])) for feed in FEEDS}
         warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
         start_warehouse_load(feeds, warehouse, day).awaitTermination()
         stored.append(bag(FACT.read(warehouse), "time_day_id"))
-    assert stored == [{(20240305,): 2}, {(20240305,): 2, (20240630,): 1, (20220202,): 1}]
+    assert stored == [{(20240305,): 2}, {(20240305,): 2, (20240630,): 1, (20220202,): 1, (20240301,): 1}]
+    assert bag(FACT.read(warehouse).where("product_surr_id = -1"), "time_day_id") == {(20240305,): 1}
 
     crashed = as_after_a_crash(warehouse)
     start_warehouse_load(feeds, crashed, day).awaitTermination()
     assert bag(FACT.read(crashed), "time_day_id") == stored[-1]
-    assert SALES.read(crashed).count() == 4
+    assert SALES.read(crashed).count() == 5
     assert bag(crashed.log().where("run_no = 3"), "rows_inserted", "error_flag") == {(0, "N"): 40}

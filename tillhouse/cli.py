@@ -15,6 +15,7 @@ from tillhouse.plans.profiling import profile
 from tillhouse.plans.run import StepFailed
 from tillhouse.session import build_session
 from tillhouse.sources.feeds import FEEDS, read_csv, stream_feed
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import AVAILABLE_NOW
 from tillhouse.streaming.load import start_warehouse_load
@@ -30,7 +31,8 @@ def _show(summary: DataFrame) -> int:
 
 def _profile(spark: SparkSession, options: argparse.Namespace) -> int:
     """Screen both CSV feeds before a load."""
-    feeds = {feed: read_csv(spark, getattr(options, feed.name), feed.cells) for feed in FEEDS}
+    # Parsed once, so that each screen reads only its own columns.
+    feeds = {feed: materialize(read_csv(spark, getattr(options, feed.name), feed.cells)) for feed in FEEDS}
     return _show(profile(feeds, options.findings))
 
 
@@ -124,4 +126,5 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
-    return options.action(build_session(), options)
+    with scratch_scope():
+        return options.action(build_session(), options)

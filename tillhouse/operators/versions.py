@@ -68,6 +68,12 @@ def add_versions(stored: DataFrame, unknown: DataFrame, keys: Sequence[str], id_
     return stack([join_on(stored, gaining, [id_column], "anti").selectExpr("*", "'N' AS action"), rebuilt])
 
 
+def backdate_first(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Let each key's first version cover all earlier days too."""
+    is_first = f"start_dt = min(start_dt) OVER (PARTITION BY {column_list(keys)})"
+    return versions.withColumn("start_dt", F.expr(f"if({is_first}, DATE '{date.min}', start_dt)"))
+
+
 def period_problems(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per version and way in which it breaks the chain of its key."""
     problems = {

@@ -1,6 +1,6 @@
 """The whole warehouse load as a stream: arriving feed files go through every layer into the fact."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.rows import stack
+from tillhouse.operators.versions import backdate_first
 from tillhouse.plans.fact import FactLookups, SalesFact, opening_window
 from tillhouse.plans.load import load_layers
 from tillhouse.plans.run import Changes, LoadRun, Target
@@ -37,7 +38,8 @@ class BatchStaging(Target):
 class ArrivingSalesFact(SalesFact):
     """Loads the fact from the sales it has not seen, rather than from a rolling window of months.
 
-    Sales dated beyond the month after the run wait until the calendar has caught up with them.
+    Sales dated beyond the month after the run wait until the calendar has caught up with them. A
+    late sale from before its product's first stored version is filed under that version.
     """
 
     def load(self, run: LoadRun) -> Changes:
@@ -47,7 +49,19 @@ class ArrivingSalesFact(SalesFact):
         if "last_month" in marks:
             unseen = unseen.unionByName(sales.read([month for month in window.labels if month > marks["last_month"]]))
         progress = {"sales_load": sales.receipt.load_no, "last_month": max(window.labels, default="")}
-        return add_sales(run, unseen, FactLookups.of_warehouse(run.warehouse), window, progress)
+        stored = FactLookups.of_warehouse(run.warehouse)
+        lookups = replace(stored, product_periods=backdate_first(stored.product_periods, ["product_id"]))
+        return add_sales(run, unseen, lookups, window, progress)
+
+
+def load_staged(warehouse: Warehouse, run_date: date, staging: Sequence[Target] = ()) -> LoadRun:
+    """Carry all lines staged so far, late ones too, through every layer, after any `staging` steps.
+
+    If only the staging runs as a stream (`start_staging`), call this on a schedule with a newly
+    opened `Warehouse`, so that all its steps see the same staged lines.
+    """
+    run = LoadRun(warehouse, run_date, StagedLines(warehouse)).load(*staging)
+    return load_layers(run, CoreSales(accept_late=True), ArrivingSalesFact())
 
 
 def start_warehouse_load(
@@ -63,9 +77,7 @@ def start_warehouse_load(
     """
 
     def load(target: Warehouse, batch: Batch) -> None:
-        run = LoadRun(target, run_date or date.today(), StagedLines(target))
-        run.load(*[BatchStaging(feed, batch) for feed in feeds])
-        load_layers(run, CoreSales(accept_late=True), ArrivingSalesFact())
+        load_staged(target, run_date or date.today(), [BatchStaging(feed, batch) for feed in feeds])
 
     lines = stack(rows.selectExpr("*", f"'{feed.name}' AS feed") for feed, rows in feeds.items())
     return start_stream(lines, warehouse, "warehouse_load", load, trigger)
