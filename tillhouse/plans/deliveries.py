@@ -1,7 +1,7 @@
 """What each delivery of a feed did, or would do, to the warehouse.
 
 The functions take unified lines with their `delivered_on`. A feed delivers at most once a day, so
-the calendar bounds every window here, however many lines there are.
+the calendar bounds every window here and the broadcast of the marks, however many lines there are.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.conventions import FIRST_MARK, TOTAL
 from tillhouse.functions.cells import as_number
 from tillhouse.functions.text import column_list
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import join_on
 from tillhouse.plans.members.people import CONTACT_COLUMNS, latest_contacts
 from tillhouse.sources.feeds import FEEDS
 
@@ -38,7 +38,7 @@ def _with_marks(lines: DataFrame) -> DataFrame:
         )
         .where("feed = viewer")
     )
-    return lookup(lines, marks, DELIVERY)
+    return join_on(lines, F.broadcast(marks), DELIVERY, "left")
 
 
 def mark_history(lines: DataFrame) -> DataFrame:
