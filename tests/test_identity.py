@@ -3,10 +3,8 @@
 import random
 from collections import defaultdict
 
-import pytest
-
 from tests.support import table
-from tillhouse.operators.identity import REMAINDER_EDGES, connected_components, link_keys
+from tillhouse.operators.identity import connected_components, link_keys
 
 
 def groups(labelled):
@@ -25,14 +23,13 @@ def searched_groups(edges):
     return {nodes for nodes in found if len(nodes) > 1}
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 100, REMAINDER_EDGES], ids=["contracted", "both", "settled"])
-def test_components_of_a_chain_a_hub_and_random_edges(spark, remainder_edges):
+def test_components_of_a_chain_a_hub_and_random_edges(spark):
     draw = random.Random(4)
     chain = [(node, node + 1) for node in range(150)]
     hub = [(1000, node) for node in range(1001, 1150)]
     scattered = [(draw.randrange(2000, 2200), draw.randrange(2000, 2200)) for _ in range(110)]
     edges = [*chain, *hub, *scattered, *scattered[:20], (5000, 5000)]
-    labelled = connected_components(table(spark, "a bigint; b bigint", edges), remainder_edges).collect()
+    labelled = connected_components(table(spark, "a bigint; b bigint", edges)).collect()
     assert groups(labelled) == searched_groups(edges)
 
 
@@ -46,9 +43,7 @@ def test_keys_link_through_shared_values_but_not_through_nulls(spark, as_on_larg
         ("e", "z", None),
         ("f", "z", None),
     ]
-    linked = link_keys(
-        table(spark, "key string; name string; kind string", rows), "key", ["name", "kind"], remainder_edges=1
-    )
+    linked = link_keys(table(spark, "key string; name string; kind string", rows), "key", ["name", "kind"])
     assert groups(linked.collect()) == {frozenset("abc")}
 
 

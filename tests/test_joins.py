@@ -1,10 +1,12 @@
 """Lookups give the same rows whether they broadcast or salt."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, final_plan, session_settings, table
-from tillhouse.operators.joins import MANY_FILES, Lookup, join_on, lookup, lookup_all, rows_at_maximum
+from tillhouse.operators.joins import Lookup, join_on, lookup, lookup_all, rows_at_maximum
 from tillhouse.operators.rows import pick_greatest
 from tillhouse.sources.scratch import materialize
 
@@ -25,16 +27,16 @@ def test_a_small_table_is_broadcast(skewed, names):
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
-def test_an_overestimated_table_is_measured_and_then_broadcast(spark, skewed):
+def test_an_overestimated_table_is_broadcast_once_its_size_is_known(spark, skewed):
     few_of_many = spark.range(5_000_000).selectExpr("id % 10 AS key").distinct()
-    assert "Exchange hashpartitioning" not in final_plan(lookup(skewed, few_of_many, ["key"], "semi"))
+    assert "BroadcastHashJoin" in final_plan(lookup(skewed, few_of_many, ["key"], "semi"))
 
 
 def test_few_rows_take_only_their_part_of_a_large_table(spark, skewed):
-    large = materialize(spark.range(0, 200_000, 1, MANY_FILES + 1).selectExpr("id AS key", "-id AS value"))
+    large = materialize(spark.range(0, 200_000, 1, 4).selectExpr("id AS key", "-id AS value"))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
         joined = lookup(skewed, large, ["key"])
-        assert "Exchange hashpartitioning" not in final_plan(joined)
+        assert re.search("BroadcastHashJoin.*LeftSemi", final_plan(joined))
     assert bag(joined) == bag(skewed.selectExpr("key", "-key"))
 
 
@@ -53,6 +55,16 @@ def test_salting_spreads_hot_keys_over_partitions(skewed, names, as_on_large_dat
         assert len({partition for key, partition in placed if key == hot}) >= 3
 
 
+def test_unique_keys_are_not_salted(spark, names, as_on_large_data):
+    unique = spark.range(300_000).selectExpr("id AS key")
+    assert "_salt" not in final_plan(lookup(unique, names, ["key"], "inner"))
+
+
+def test_computed_rows_are_not_run_to_plan_a_lookup(spark, skewed, names, as_on_large_data):
+    failing = skewed.distinct().selectExpr("int(raise_error('ran too early')) AS key")
+    assert lookup(failing, names, ["key"]).columns == ["key", "name"]
+
+
 def test_a_star_join_mixes_lookups(spark, skewed, names, as_on_large_data):
     rows = skewed.selectExpr("key", "key % 2 AS parity")
     parities = table(spark, "parity int; word string", [(0, "even"), (1, "odd")])

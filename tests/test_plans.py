@@ -5,14 +5,15 @@ import re
 import pytest
 
 from tests.support import final_plan, session_settings
+from tillhouse.operators import joins
+from tillhouse.plans import dimensions
 from tillhouse.queries import operations, quality, reports
 from tillhouse.queries.star import StoredSales
-from tillhouse.sources import parquet
+from tillhouse.sources.parquet import is_scan
 
 
 @pytest.fixture
-def plan_of(spark, as_on_large_data, monkeypatch):
-    monkeypatch.setattr(parquet, "SINGLE_TASK_BYTES", 0)
+def plan_of(spark, as_on_large_data):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
         yield final_plan
 
@@ -38,7 +39,20 @@ def test_the_fact_window_reaches_the_scan_and_large_dimensions_are_salted(spark,
     plan = plan_of(StoredSales(spark, data_dir).facts())
     assert "GreaterThanOrEqual(event_dt,2021-11-01)" in plan
     assert "Broadcast" not in plan and "Cartesian" not in plan
-    assert len(re.findall(r"SortMergeJoin.*_salt", plan)) == 3
+    assert {"product_id", "customer_id"} <= set(re.findall(r"SortMergeJoin \[(\w+)#\w+, _salt", plan))
+
+
+@pytest.mark.parametrize("dimension", [dimensions.CUSTOMERS, dimensions.PRODUCTS], ids=lambda table: table.name)
+def test_flattening_copies_no_table_and_runs_no_join_twice(dimension, warehouse, plan_of, monkeypatch):
+    for entity in dimension.inputs:
+        entity.table(warehouse).create()
+    inputs = dimension.read_inputs(warehouse)
+    searched, search = [], joins._salts_by_key
+    monkeypatch.setattr(joins, "_salts_by_key", lambda rows, lookups: searched.append(rows) or search(rows, lookups))
+    flattened = dimension.build(*inputs)
+    assert set(flattened.inputFiles()) == {path for rows in inputs for path in rows.inputFiles()}
+    assert searched and all(map(is_scan, searched))
+    assert plan_of(flattened).count("SortMergeJoin") == 3
 
 
 def test_top_products_are_cut_off_before_the_shuffle(spark, data_dir, plan_of):

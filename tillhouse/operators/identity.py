@@ -2,9 +2,6 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +9,8 @@ from tillhouse.functions.text import quoted
 from tillhouse.operators.joins import Lookup, lookup, lookup_all
 from tillhouse.sources.scratch import materialize, materialize_measured
 
-# A graph is contracted until it has no more edges than this; one task then settles the remainder.
-REMAINDER_EDGES = 200_000
 
-
-def link_keys(rows: DataFrame, key: str, shared: Sequence[str], remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def link_keys(rows: DataFrame, key: str, shared: Sequence[str]) -> DataFrame:
     """The `component` of every key that has the same `shared` values as some other key.
 
     Rows with a null among those values link nothing. Each key is tied only to the least key of a
@@ -30,33 +24,29 @@ def link_keys(rows: DataFrame, key: str, shared: Sequence[str], remainder_edges:
         .drop("_last")
     )
     edges = lookup(links, hubs, shared, "inner").selectExpr(f"{quoted(key)} AS a", "_hub AS b")
-    return connected_components(edges, remainder_edges).withColumnRenamed("node", key)
+    return connected_components(edges).withColumnRenamed("node", key)
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` that has an edge (a, b) to another with one node of its `component`.
 
     Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node moves to the
-    neighbour with the least hash. Each pass shrinks the graph by a constant factor whatever its
-    shape, so a chain of n nodes takes O(log n) passes. Hubs are reduced by partial aggregation and
-    salted in the joins. Every pass is written to shared storage, so losing an executor costs one task.
+    neighbour with the least hash, until no edge is left. Each pass shrinks the graph by a constant
+    factor whatever its shape, so a chain of n nodes takes O(log n) passes. Hubs are reduced by partial
+    aggregation and split in the joins. Every pass is written to shared storage, so losing an
+    executor costs one task.
     """
     moves = []
     while True:
         edges, measures = materialize_measured(
-            edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+            edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").where("a != b").distinct()
         )
-        if measures["rows"] <= remainder_edges:
+        if not measures["rows"]:
             break
-        moves.append(materialize(_least_neighbours(edges, salt=len(moves))))
+        moves.append(_least_neighbours(edges, salt=len(moves)))
         ends = [Lookup(moves[-1].toDF(end, f"moved_{end}"), [end]) for end in ("a", "b")]
         edges = lookup_all(edges, ends).selectExpr("moved_a AS a", "moved_b AS b")
-
-    components = _settle(edges) if measures["rows"] else edges.toDF("node", "component")
-    for moved in reversed(moves):
-        followed = lookup(moved, components.toDF("target", "component"), ["target"])
-        components = materialize(followed.selectExpr("node", "coalesce(component, target) AS component"))
-    return components
+    return materialize(_composed(moves)).toDF("node", "component") if moves else edges.toDF("node", "component")
 
 
 def _least_neighbours(edges: DataFrame, salt: int) -> DataFrame:
@@ -70,20 +60,10 @@ def _least_neighbours(edges: DataFrame, salt: int) -> DataFrame:
     )
 
 
-def _settle(edges: DataFrame) -> DataFrame:
-    """The components of a graph whose size has been checked, by hooking trees and pointer jumping."""
-
-    # Defined here so that it is shipped by value and executors need not have this package.
-    def label(batches):
-        table = pa.Table.from_batches(list(batches))
-        nodes = pa.concat_arrays(table["a"].chunks + table["b"].chunks).unique().sort()
-        a, b = (pc.index_in(table[end], nodes).to_numpy() for end in ("a", "b"))
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch([nodes, nodes.take(root)], names=["node", "component"])
-
-    node_type = edges.schema["a"].dataType.simpleString()
-    return edges.coalesce(1).mapInArrow(label, f"node {node_type}, component {node_type}")
+def _composed(moves: Sequence[DataFrame]) -> DataFrame:
+    """Where each node ends up after all moves. The late, small passes are joined first."""
+    ends = moves[-1]
+    for moved in reversed(moves[:-1]):
+        followed = lookup(moved, ends.toDF("target", "last"), ["target"])
+        ends = followed.selectExpr("node", "coalesce(last, target) AS target")
+    return ends

@@ -1,28 +1,30 @@
 """Lookups that stay balanced when one key holds much of a table.
 
-A lookup table is broadcast only if it is within the session's `autoBroadcastJoinThreshold`. Where
-Spark's estimate says otherwise, the table is written out and measured, because the estimate for a
-join or an aggregate is often far too high. A table that really is large is joined by shuffle: the
-rows of each frequent key are spread over all partitions, and its lookup rows are copied to each.
-Finding those keys takes a pass over the key columns, so rows known to have none use `join_on`.
+A lookup table is broadcast only if it is within the session's `autoBroadcastJoinThreshold`, and is
+otherwise joined by shuffle. If the rows come straight from storage, one pass over their key columns
+counts the frequent keys first, and each is spread over partitions in proportion to its share. Rows
+that come out of a join or an aggregate are never computed just for that: adaptive execution measures
+their shuffle and splits what is skewed. No lookup copies a table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import map_concurrently
 from tillhouse.functions.text import quoted
-from tillhouse.sources.parquet import estimated_bytes
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.parquet import estimated_bytes, is_scan
 
 # Keys above this share of the rows are salted. Milder skew is left to adaptive execution.
 HOT_KEY_SHARE = 0.005
 
-# From this many files on, reading the rows' keys once more costs less than copying a whole table.
-MANY_FILES = 16
+# A sketch that tracks this many keys overstates no count by more than a third of HOT_KEY_SHARE.
+_TRACKED_KEYS = 1500
+
+# Salted parts are hashed to partitions and may meet there, so several must fit into one.
+_PARTS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,9 @@ class Lookup:
     nulls_match: bool = False
     condition: str | None = None
 
+    def join(self, rows: DataFrame) -> DataFrame:
+        return join_on(rows, self.table, self.on, self.how, self.nulls_match, self.condition)
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is known to be within the session's broadcast limit."""
@@ -77,54 +82,52 @@ def lookup(
 
 def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Star join: several lookups on columns of `rows`, whose hot keys are all found in one pass."""
-    small, large = _split_by_size(lookups)
-    if large:
-        measured = map_concurrently(rows.sparkSession, lambda one: _measured(one, rows), large)
-        shrunk, large = _split_by_size(measured)
-        small += shrunk
-    # The shuffles come first, while the rows are still narrow.
-    for one, hot in zip(large, _hot_keys(rows, large)):
-        rows = _salted_join(rows, one, hot)
-    for one in small:
-        rows = join_on(rows, F.broadcast(one.table), one.on, one.how, one.nulls_match, one.condition)
-    return rows
-
-
-def _split_by_size(lookups: Sequence[Lookup]) -> tuple[list[Lookup], list[Lookup]]:
     small, large = [], []
     for one in lookups:
         (small if fits_broadcast(one.table) else large).append(one)
-    return small, large
+    salts = [{}] * len(large)
+    if large and is_scan(rows):
+        if fits_broadcast(rows):
+            large = [_narrowed(one, rows) for one in large]
+        else:
+            salts = _salts_by_key(rows, large)
+    # The shuffles come first, while the rows are still narrow.
+    for one, hot in zip(large, salts):
+        rows = _salted_join(rows, one, hot) if hot else one.join(rows)
+    for one in small:
+        rows = replace(one, table=F.broadcast(one.table)).join(rows)
+    return rows
 
 
-def _measured(one: Lookup, rows: DataFrame) -> Lookup:
-    """The lookup with its table written out. For few rows, as in a micro-batch, only the part they need."""
-    table, keys = one.table, rows.select(*one.on).distinct()
-    if len(table.inputFiles()) > MANY_FILES and fits_broadcast(keys):
-        table = join_on(table, keys, one.on, "semi", one.nulls_match)
-    return replace(one, table=materialize(table))
+def _narrowed(one: Lookup, few_rows: DataFrame) -> Lookup:
+    """For few rows, as in a micro-batch, only the part of a stored table that they need is shuffled."""
+    if not is_scan(one.table):
+        return one
+    keys = F.broadcast(few_rows.select(*one.on))
+    return replace(one, table=join_on(one.table, keys, one.on, "semi", one.nulls_match))
 
 
-def _key_hash(on: Sequence[str]) -> Column:
+def _key_hash(on: Sequence[str]) -> str:
     # Hashed as text, so that both sides agree even where their key types differ in width.
-    return F.xxhash64(*[F.col(name).cast("string") for name in on])
+    return f"xxhash64({', '.join(f'string({quoted(name)})' for name in on)})"
 
 
-def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int]]:
-    """For each lookup, the hashes of at most 1 / HOT_KEY_SHARE keys, among them every hot one."""
-    if not lookups:
-        return []
-    hashes = rows.select(*[_key_hash(one.on).alias(f"key_{index}") for index, one in enumerate(lookups)])
-    return list(hashes.freqItems(hashes.columns, HOT_KEY_SHARE).first())
+def _salts_by_key(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, int]]:
+    """For each lookup, the hashes of its hot keys, each with the number of parts to split it into."""
+    sketches = [f"approx_top_k({_key_hash(one.on)}, {round(1 / HOT_KEY_SHARE)}, {_TRACKED_KEYS})" for one in lookups]
+    total, *frequent = rows.selectExpr("count(*)", *sketches).first()
+    part_rows = ceil(total / (int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PARTS_PER_PARTITION))
+    hot_rows = max(total * HOT_KEY_SHARE, part_rows)
+    return [{key: ceil(count / part_rows) for key, count in counts if count > hot_rows} for counts in frequent]
 
 
-def _salted_join(rows: DataFrame, one: Lookup, hot: list[int]) -> DataFrame:
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.when(_key_hash(one.on).isin(hot), salts).otherwise(1)
+def _salted_join(rows: DataFrame, one: Lookup, salts: Mapping[int, int]) -> DataFrame:
+    entries = ", ".join(f"{key}L, {parts}" for key, parts in salts.items())
+    spread = f"coalesce(try_element_at(map({entries}), {_key_hash(one.on)}), 1)"
     # Unlike a random salt, the partition id is the same when a lost task is run again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % spread)
-    copied = one.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
-    return join_on(salted, copied, [*one.on, "_salt"], one.how, one.nulls_match, one.condition).drop("_salt")
+    salted = rows.withColumn("_salt", F.expr(f"spark_partition_id() % {spread}"))
+    copied = one.table.withColumn("_salt", F.expr(f"explode(sequence(0, {spread} - 1))"))
+    return replace(one, table=copied, on=[*one.on, "_salt"]).join(salted).drop("_salt")
 
 
 def rows_at_maximum(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

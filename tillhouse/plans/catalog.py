@@ -47,9 +47,8 @@ def product_catalog(lists: DataFrame) -> DataFrame:
         as_number(F.trim(F.regexp_replace("body", PRICE_DECORATION, ""))).alias("price"),
     )
     categories = number_rows(level("categories", "category"), place("category"), "category_id")
-    paths = level("products", "product", parent="subcategory")
-    paths = lookup(paths, level("subcategories", "subcategory", parent="category"), place("subcategory"), "inner")
-    paths = lookup(paths, categories, place("category"), "inner")
+    branches = lookup(level("subcategories", "subcategory", parent="category"), categories, place("category"), "inner")
+    paths = lookup(level("products", "product", parent="subcategory"), branches, place("subcategory"), "inner")
     paths = lookup(paths, pick_greatest(quotes, place("product"), ["precedence"]), place("product"))
     numbered = number_rows(paths, [*place("category"), *place("subcategory"), *place("product")], "product_id")
     return numbered.select("product_id", "category_id", "category", "subcategory", "product", "price")

@@ -42,8 +42,8 @@ CATEGORY_COLUMNS = {"prod_category_name": TEXT, "prod_category_descr": TEXT}
 def with_parent(rows: DataFrame, reference: str, parents: DataFrame, parent_id: str, *columns: str) -> DataFrame:
     """Add columns of the parent that `reference` names. A missing parent reads id -1 and text 'n.a.'.
 
-    A reference to a missing parent becomes null, and so finds no parent further up either. Finish a
-    chain with `with_defaults`.
+    A reference to a missing parent becomes null; finish with `with_defaults`. Flatten a hierarchy from
+    the top down, so that its largest table is joined only once.
     """
     table = parents.selectExpr(f"{parent_id} AS {reference}", f"{parent_id} AS _found", *columns)
     return lookup(rows, table, [reference]).drop(reference).withColumnRenamed("_found", reference)
@@ -57,9 +57,9 @@ def with_defaults(rows: DataFrame) -> DataFrame:
 def _with_address(
     rows: DataFrame, reference: str, addresses: DataFrame, cities: DataFrame, states: DataFrame
 ) -> DataFrame:
-    rows = with_parent(rows, reference, addresses, "address_id", "address_descr", "zip_code", "city_id")
-    rows = with_parent(rows, "city_id", cities, "city_id", "city_name", "state_id")
-    return with_defaults(with_parent(rows, "state_id", states, "state_id", "state_name"))
+    cities = with_parent(cities, "state_id", states, "state_id", "state_name")
+    addresses = with_parent(addresses, "city_id", cities, "city_id", "city_name", "state_id", "state_name")
+    return with_defaults(with_parent(rows, reference, addresses, "address_id", *ADDRESS_COLUMNS))
 
 
 def flatten_customers(customers: DataFrame, addresses: DataFrame, cities: DataFrame, states: DataFrame) -> DataFrame:
@@ -76,9 +76,10 @@ def flatten_products(
     products: DataFrame, subcategories: DataFrame, categories: DataFrame, brands: DataFrame
 ) -> DataFrame:
     """Product versions with their subcategory, category and brand. A version without a flag is active."""
+    filing = with_parent(subcategories, "prod_category_id", categories, "prod_category_id", *CATEGORY_COLUMNS)
     rows = products.fillna("Y", ["is_active"])
-    rows = with_parent(rows, "prod_subcategory_id", subcategories, "prod_subcategory_id", *SUBCATEGORY_COLUMNS)
-    rows = with_parent(rows, "prod_category_id", categories, "prod_category_id", *CATEGORY_COLUMNS)
+    inherited = [*SUBCATEGORY_COLUMNS, *CATEGORY_COLUMNS]
+    rows = with_parent(rows, "prod_subcategory_id", filing, "prod_subcategory_id", *inherited)
     return with_defaults(with_parent(rows, "brand_id", brands, "brand_id", "brand_name"))
 
 

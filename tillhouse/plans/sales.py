@@ -1,10 +1,11 @@
 """Normalised sales: typed, distinct lines that refer to eight entities."""
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import map_concurrently
 from tillhouse.conventions import DATE, FIRST_MARK, ID, INT, MONEY, TEXT, UNKNOWN_ID, UNKNOWN_TEXT
 from tillhouse.functions.cells import as_number, as_quantity
 from tillhouse.functions.dates import year_month
@@ -19,7 +20,7 @@ from tillhouse.plans.members.resolution import IS_KNOWN, IS_MAPPED, with_conform
 from tillhouse.plans.members.trade import PROMOTION_CELLS, SUPPLIER_CELLS
 from tillhouse.plans.run import Changes, LoadRun, Target
 from tillhouse.sources.feeds import FEEDS, ONLINE, ONLINE_PAYMENT
-from tillhouse.sources.scratch import materialize_measured
+from tillhouse.sources.scratch import materialize, materialize_measured
 from tillhouse.sources.tables import Table, TableSpec
 from tillhouse.sources.warehouse import Warehouse
 
@@ -57,10 +58,11 @@ SALE_COLUMNS = {
 }
 
 
-def _crosswalk(warehouse: Warehouse, entity: Entity, on: Sequence[str]) -> DataFrame:
+def _crosswalk(warehouse: Warehouse, entity: Entity) -> Lookup:
     """From a line's feed, whether it has an id, and its key, straight to the member's id.
 
     Map and entity are joined here, at their own size, so that the lines need one join, not three.
+    The result is written, since only its true size can spare the lines a shuffle.
     """
     members = entity.members(warehouse)
     mapped = entity.key_map.read(warehouse).selectExpr(
@@ -71,7 +73,8 @@ def _crosswalk(warehouse: Warehouse, entity: Entity, on: Sequence[str]) -> DataF
     )
     routes = stack([with_conformed_member_id(mapped, "conformed_id", members, entity.id_column), unmapped])
     chosen = pick_greatest(routes, ["feed", "has_id", "src_id"], ["priority"])
-    return chosen.drop("priority").toDF(*on, entity.id_column)
+    on = ["feed", f"{entity.entity}_by_id", f"{entity.entity}_key"]
+    return Lookup(materialize(chosen.drop("priority").toDF(*on, entity.id_column)), on)
 
 
 def normalised_sales(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -81,11 +84,10 @@ def normalised_sales(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     after a member has become known which the line could not be given the first time.
     """
     keys = [f"if(feed = '{ONLINE.name}', '{ONLINE_PAYMENT}', payment_type) AS payment_key"]
-    lookups = []
-    for entity, cells in _THROUGH_MAP.items():
-        has_id, key = f"{entity.entity}_by_id", f"{entity.entity}_key"
+    lookups = map_concurrently(warehouse.spark, partial(_crosswalk, warehouse), _THROUGH_MAP)
+    for crosswalk, cells in zip(lookups, _THROUGH_MAP.values()):
+        _, has_id, key = crosswalk.on
         keys += [f"{cells[0]} IS NOT NULL AS {has_id}", f"coalesce({', '.join(cells)}) AS {key}"]
-        lookups.append(Lookup(_crosswalk(warehouse, entity, ["feed", has_id, key]), ["feed", has_id, key]))
     for entity, (key, stored_key) in _BY_KEY.items():
         # A key that reads 'n.a.' says no more than a missing one, and gets the default member too.
         members = entity.read(warehouse).where(f"{stored_key} != '{UNKNOWN_TEXT}'")

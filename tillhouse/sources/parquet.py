@@ -7,11 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import map_concurrently
 
-# Up to this size a table may be a single row group, which only one task can read.
-SINGLE_TASK_BYTES = 128 << 20
-
-# So much compressed data is worth a task of its own.
-_SPREAD_BYTES = 256 << 10
+# The plan nodes that read rows or pass them on one by one.
+_SCAN_NODES = {"LogicalRelation", "LogicalRDD", "Range", "Project", "Filter", "Generate", "Union", "SubqueryAlias"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,11 +32,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(table: DataFrame) -> DataFrame:
-    """Deal a small stored table out to more cores ahead of costly work per row. A large one is left as it is."""
-    size = estimated_bytes(table)
-    tasks = min(table.sparkSession.sparkContext.defaultParallelism, size // _SPREAD_BYTES)
-    return table.repartition(tasks) if tasks > 1 and size <= SINGLE_TASK_BYTES else table
+def is_scan(rows: DataFrame) -> bool:
+    """Whether the rows come straight from storage, so that reading some columns again repeats no shuffle."""
+
+    def only_reads(node) -> bool:
+        inputs = node.children()
+        return node.nodeName() in _SCAN_NODES and all(only_reads(inputs.apply(i)) for i in range(inputs.size()))
+
+    return only_reads(rows._jdf.queryExecution().analyzed())
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
