@@ -127,12 +127,11 @@ def benchmark_overlaps(
     items, measures = materialize_measured(
         worded.where(F.size("words") >= rule.shortest_item), words=F.expr("coalesce(sum(size(words)), 0)")
     )
+    strategy = "broadcast" if measures["words"] * len(rule.masks) <= broadcast_seeds else "merge"
     item_seeds = _seeds(items, "item", rule).withColumnRenamed("place", "item_place")
-    if measures["words"] * len(rule.masks) <= broadcast_seeds:
-        items, item_seeds = F.broadcast(items), F.broadcast(item_seeds)
     texts = documents.select("doc_id", "text")
-    alignments = materialize(_alignments(texts, item_seeds, rule))
-    return _verified(join_on(texts, alignments, ["doc_id"], "inner", nulls_match=True), items, rule)
+    alignments = materialize(_alignments(texts, item_seeds.hint(strategy), rule))
+    return _verified(join_on(texts, alignments, ["doc_id"], "inner", nulls_match=True), items.hint(strategy), rule)
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:

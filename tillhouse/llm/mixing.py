@@ -131,16 +131,15 @@ def mix_sources(
     seed: int = 0,
 ) -> Mixture:
     """Mix `share` times as many words as the documents have, by the `weight` of each `source`."""
-    counted = documents.groupBy(*_DOCUMENT).agg(F.sum(word_count(text_or_empty())).alias("size"))
-    sizes = materialize(counted)
+    sizes = materialize(documents.groupBy(*_DOCUMENT).agg(F.sum(word_count(text_or_empty())).alias("size")))
     targets, measures = materialize_measured(
         source_targets(sizes, weights, share, max_epochs).withColumn("quota", F.ceil(F.col("target") / block_words)),
         words=F.expr("coalesce(sum(target), 0)"),
     )
     shards = max(min_shards, ceil(measures["words"] / SHARD_WORDS))
-    tickets = split_quotas(targets, shards, seed).selectExpr(
-        "source_no", "explode(sequence(first_ticket, first_ticket + blocks - 1)) AS ticket", "shard"
-    )
+    each_ticket = "explode(sequence(first_ticket, first_ticket + blocks - 1)) AS ticket"
+    # The tickets grow out of a single row, so Spark would take them for small and broadcast them.
+    tickets = split_quotas(targets, shards, seed).selectExpr("source_no", each_ticket, "shard").hint("merge")
     block = f"CAST(middle div {block_words} AS decimal(18))"
     draws = (
         lookup(materialize(_stream_offsets(sizes, seed)), targets, ["source"], nulls_match=True)

@@ -86,7 +86,7 @@ def best_branches(links: DataFrame, per_tree: int = 1) -> DataFrame:
     tables = _climb(pick_greatest(scored.dropna(subset=MESSAGE_KEY), MESSAGE_KEY, ["score"]))
     paths = _best_leaves(tables, per_tree)
     # From the longest jump to the shortest, each message found so far adds the one that far above it.
-    for level, table in reversed(list(enumerate(tables))):
+    for level, table in reversed(list(enumerate(tables[:-1]))):
         jumps = table.where("ancestor IS NOT NULL").select(*MESSAGE_KEY, "ancestor")
         both = f"stack(2, message_id, position, ancestor, position - {1 << level}L) AS (message_id, position)"
         paths = (
