@@ -122,8 +122,9 @@ def _verify_tile(tile: pa.Table, join: JaccardJoin) -> pa.Table:
 
 def _verified(documents: DataFrame, candidates: DataFrame, join: JaccardJoin) -> DataFrame:
     texts = _texts(documents).withColumnRenamed("doc_id", "text_id")
+    # The candidates are a share of the corpus, so they are joined by shuffle at every size.
     return (
-        texts.join(candidates, ["text_id", "fingerprint"])
+        texts.join(candidates.hint("merge"), ["text_id", "fingerprint"])
         .dropDuplicates(["text_id", "fingerprint"])
         .selectExpr("text_id", "text", "copies", "block", "inline(meets)")
         .selectExpr("* EXCEPT (parts)", "explode(sequence(0, parts - 1)) AS part")
