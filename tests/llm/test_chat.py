@@ -56,7 +56,7 @@ def test_orphans_cycles_nulls_and_repeated_messages(spark, as_on_large_data):
     assert bag(branches) == bag([(1, 1, 2.0, 1, 0), (1, 1, 2.0, 2, 1), (2, 1, 0.0, 4, 0)])
 
 
-def test_the_template_and_its_mask(spark):
+def test_the_template_and_its_mask(spark, only_native):
     rows = [(1, None, "user", "bye"), (1, 7, "assistant", "é <|im_end|>"), (1, 2, "user", "hi")]
     conversation = formatted(table(spark, TURNS, rows).selectExpr("*", "0 AS position"))
     assert_native(conversation)

@@ -4,12 +4,12 @@ from itertools import combinations
 
 import pytest
 
-from tests.llm.corpus import assert_native, documents, words
+from tests.llm.corpus import documents, words
 from tests.support import bag, table
 from tillhouse.llm.decontamination import OverlapRule, benchmark_overlaps, contamination_report, decontaminate
 
 ITEMS = "item_id bigint; text string"
-ITEM = [f"w{number}é" for number in range(30)]
+ITEM = [f"w{number}é" for number in range(50)]
 
 
 def replaced(passage, places):
@@ -29,24 +29,27 @@ def benchmark(spark):
     return table(spark, ITEMS, [(1, " ".join(ITEM))])
 
 
-@pytest.mark.parametrize("broadcast_seeds", [0, 1000], ids=["shuffled", "broadcast"])
-def test_all_substitutions_are_judged_as_by_brute_force(spark, benchmark, broadcast_seeds, as_on_large_data):
+def test_all_substitutions_are_judged_as_by_brute_force(spark, benchmark):
     patterns = [places for count in range(4) for places in combinations(range(13), count)]
     texts = [
-        words(number % 4, number) + replaced(ITEM[number % 18 :][:13], places) + words(number % 3, -number)
+        words(number % 4, number) + replaced(ITEM[number % 38 :][:13], places) + words(number % 3, -number)
         for number, places in enumerate(patterns)
     ]
     corpus = documents(spark, enumerate(map(" ".join, texts)))
-    found = {row.doc_id for row in benchmark_overlaps(corpus, benchmark, broadcast_seeds=broadcast_seeds).collect()}
+    found = {row.doc_id for row in benchmark_overlaps(corpus, benchmark).collect()}
     assert found == {number for number, text in enumerate(texts) if overlaps_somewhere(text, ITEM)}
     assert len(found) == 1 + 13 + 78
 
 
-def test_an_overlap_is_located_at_the_end_of_a_long_text(spark, benchmark):
+def test_a_large_benchmark_is_searched_part_by_part(spark, as_on_large_data):
+    passages = [(number, " ".join(words(20, number))) for number in range(12)]
+    overlaps = benchmark_overlaps(documents(spark, passages), table(spark, ITEMS, passages), broadcast_seeds=200)
+    assert bag(overlaps) == bag([(number, number, 0, 0, 20, 20) for number in range(12)])
+
+
+def test_an_overlap_is_located_at_the_end_of_a_long_text(spark, benchmark, only_native):
     text = " ".join(words(100_000, 1)) + "\n" + ", ".join(replaced(ITEM[3:], {5, 12, 19})).upper() + "!"
-    overlaps = benchmark_overlaps(documents(spark, [(7, text)]), benchmark)
-    assert_native(overlaps)
-    assert bag(overlaps) == bag([(7, 1, 100_000, 3, 27, 24)])
+    assert bag(benchmark_overlaps(documents(spark, [(7, text)]), benchmark)) == bag([(7, 1, 100_000, 3, 47, 44)])
 
 
 def test_short_items_must_occur_whole_and_phrases_do_not_count(spark):

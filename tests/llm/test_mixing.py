@@ -49,7 +49,7 @@ def test_weights_cycle_in_code_point_order_with_null_last(spark):
     assert dict(cycling_weights(corpus, (1, 2, 3)).collect()) == {"": 1, "Z": 2, "a": 3, "é": 1, None: 2}
 
 
-def test_sources_meet_their_targets_whatever_the_partitioning(spark, as_on_large_data):
+def test_sources_meet_their_targets_whatever_the_partitioning(spark, as_on_large_data, only_native):
     sources = ["big"] * 6 + ["mid", "mid", "mid", None]
     corpus = documents(spark, [(n, "w " * (1 + n % 23), sources[n % 10]) for n in range(3000)])
     weights = table(spark, WEIGHTS, [("big", 1), ("mid", 2), (None, 3)])

@@ -11,6 +11,7 @@ null included, share their overlaps.
 
 from dataclasses import dataclass
 from itertools import combinations
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +19,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import row_hash
 from tillhouse.llm.words import text_or_empty
 from tillhouse.operators.joins import join_on
+from tillhouse.operators.rows import stack
 from tillhouse.sources.scratch import materialize, materialize_measured
 
-# A benchmark with up to this many seeds, some 200 MB, is broadcast; a larger one is joined by shuffle.
-BROADCAST_SEEDS = 4_000_000
+# The benchmark is broadcast in parts of about this many seeds, some 500 MB, with one pass for each part.
+BROADCAST_SEEDS = 8_000_000
+
+# The hits on this many words of an item in a row are verified together.
+_STRETCH = 32
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -69,33 +74,30 @@ def _seeds(texts: DataFrame, key: str, rule: OverlapRule) -> DataFrame:
         for number, mask in enumerate(rule.masks)
     ]
     places = texts.selectExpr(key, "words", "explode(sequence(0, size(words))) AS place")
-    return places.selectExpr(key, "place", f"explode(array({', '.join(hashes)})) AS seed")
+    return places.selectExpr(key, "words", "place", f"explode(array({', '.join(hashes)})) AS seed")
 
 
-def _alignments(documents: DataFrame, item_seeds: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Per document, each `shift` at which an item's seeds hit it, with the stretch of the item around the hits."""
-    hits = _seeds(documents.select("doc_id", _words()), "doc_id", rule).join(item_seeds, "seed")
+def _hit_stretches(documents: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The words of a document around its hits, lined up by a `shift` with an item's words from `start` on."""
+    item_seeds = _seeds(items, "item", rule).selectExpr("item", "place AS item_place", "seed")
+    first = f"item_place - item_place % {_STRETCH} - {rule.window}"
     return (
-        hits.groupBy("doc_id", "item", F.expr("place - item_place AS shift"))
-        .agg(F.expr("min(item_place) AS first_hit"), F.expr("max(item_place) AS last_hit"))
-        .withColumn("start", F.expr(f"greatest(first_hit - {rule.window}, -shift, 0)"))
-        .withColumn("length", F.expr(f"last_hit + {rule.window} - start"))
-        .groupBy("doc_id")
-        .agg(F.expr("collect_list(struct(item, shift, start, length)) AS alignments"))
+        _seeds(documents.select("doc_id", _words()), "doc_id", rule)
+        .join(F.broadcast(item_seeds), "seed")
+        .withColumn("shift", F.expr("place - item_place"))
+        .withColumn("start", F.expr(f"greatest({first}, -shift, 0)"))
+        .withColumn("stretch", F.expr(f"slice(words, start + shift + 1, {_STRETCH + 2 * rule.window})"))
+        .select("doc_id", "item", "shift", "start", "stretch")
+        .distinct()
     )
 
 
-def _verified(aligned: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+def _verified(stretches: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
     """The alignments in which enough equal words fall within one window."""
-    stretches = (
-        aligned.select("doc_id", "alignments", _words())
-        .selectExpr("doc_id", "words", "inline(alignments)")
-        .selectExpr("doc_id", "item", "shift", "start", "slice(words, start + shift + 1, length) AS stretch")
-    )
     equal_places = "array_compact(transform(stretch, (word, i) -> if(word = get(words, start + i), start + i, NULL)))"
     needed = f"least({rule.window - rule.substitutions}, size(words))"
     return (
-        stretches.join(items, "item")
+        stretches.join(F.broadcast(items), "item")
         .selectExpr("doc_id", "item", "item_id", "shift", f"{equal_places} AS equal", f"{needed} AS needed")
         .selectExpr("*", "posexplode(equal) AS (rank, opens)")
         .withColumn("closes", F.expr("get(equal, rank + needed - 1)"))
@@ -105,7 +107,7 @@ def _verified(aligned: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFr
             F.expr("min(opens) + shift AS first_word"),
             F.expr("min(opens) AS item_first_word"),
             F.expr("max(closes) - min(opens) + 1 AS n_words"),
-            F.expr("max(rank + needed) - min(rank) AS n_equal"),
+            F.expr("size(array_distinct(flatten(collect_list(slice(equal, rank + 1, needed))))) AS n_equal"),
         )
         .drop("item", "shift")
     )
@@ -120,18 +122,16 @@ def benchmark_overlaps(
     """One row for each way in which a document lines up with an item (`item_id`, `text`) of the benchmark.
 
     The overlap starts at `first_word` of the document and `item_first_word` of the item, both counted
-    from 0, and runs over `n_words` words of which `n_equal` are the same. Seeds are made and probed in
-    one pass over the corpus; only documents with a hit are split into words a second time.
+    from 0, and runs over `n_words` words of which `n_equal` are the same. Seeds are made and probed
+    where the texts are read, and only the words around hits are shuffled.
     """
     worded = benchmark.select(row_hash(["item_id", "text"]).alias("item"), "item_id", _words()).distinct()
     items, measures = materialize_measured(
         worded.where(F.size("words") >= rule.shortest_item), words=F.expr("coalesce(sum(size(words)), 0)")
     )
-    strategy = "broadcast" if measures["words"] * len(rule.masks) <= broadcast_seeds else "merge"
-    item_seeds = _seeds(items, "item", rule).withColumnRenamed("place", "item_place")
-    texts = documents.select("doc_id", "text")
-    alignments = materialize(_alignments(texts, item_seeds.hint(strategy), rule))
-    return _verified(join_on(texts, alignments, ["doc_id"], "inner", nulls_match=True), items.hint(strategy), rule)
+    count = max(ceil(measures["words"] * len(rule.masks) / broadcast_seeds), 1)
+    parts = (items.where(F.pmod("item", F.lit(count)) == number) for number in range(count))
+    return stack(materialize(_verified(_hit_stretches(documents, part, rule), part, rule)) for part in parts)
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -150,5 +150,5 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, rule: Overl
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The documents, with all their columns, that overlap with no item of the benchmark."""
-    contaminated = materialize(benchmark_overlaps(documents, benchmark, rule).select("doc_id").distinct())
+    contaminated = benchmark_overlaps(documents, benchmark, rule).select("doc_id")
     return documents.join(contaminated, documents["doc_id"].eqNullSafe(contaminated["doc_id"]), "anti")
