@@ -1,8 +1,12 @@
 """Feed lines for tests. All people, addresses and products here are made up."""
 
 import csv
+from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from tillhouse.sources.feeds import OFFLINE, ONLINE, unify
 from tillhouse.sources.literals import literal_rows
 
@@ -77,8 +81,19 @@ def deliver(root, feed, day, lines):
     """Put a CSV file into `<root>/<feed>/delivered_on=<day>/` and return the feed's folder."""
     folder = Path(root) / feed.name / f"delivered_on={day}"
     folder.mkdir(parents=True)
-    with open(folder / "lines.csv", "w", newline="") as file:
+    with open(folder / "lines [1].csv", "w", newline="") as file:
         writer = csv.DictWriter(file, feed.cells, quoting=csv.QUOTE_NOTNULL)
         writer.writeheader()
         writer.writerows(cells(feed, changes) for changes in lines)
     return str(folder.parent)
+
+
+def archive(folder, offline=(), online=(), followup=()):
+    """Write the lines as the Parquet tables that the ready-made jobs read, and return the folder."""
+    tables = {"offline": (OFFLINE, offline), "online": (ONLINE, online), "followup": (ONLINE, followup)}
+    for name, (feed, lines) in tables.items():
+        days = [date.fromisoformat(changes.get("delivered_on", "2024-04-01")) for changes in lines]
+        rows = [cells(feed, changes) | {"delivered_on": day} for changes, day in zip(lines, days)]
+        schema = pa.schema(dict.fromkeys(feed.cells, pa.string()) | {"delivered_on": pa.date32()})
+        pq.write_table(pa.Table.from_pylist(rows, schema), Path(folder) / f"{name}_feed.parquet")
+    return str(folder)

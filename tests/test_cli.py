@@ -3,7 +3,9 @@
 from datetime import date
 
 from tests.feed_lines import deliver
+from tillhouse import Warehouse
 from tillhouse.cli import main
+from tillhouse.plans.audit import layer_sizes
 from tillhouse.sources.feeds import OFFLINE, ONLINE
 
 
@@ -11,6 +13,22 @@ def test_the_load_command_reports_a_missing_feed(spark, tmp_path, capsys):
     missing = str(tmp_path / "missing")
     assert main(["load", "--warehouse", str(tmp_path / "warehouse"), "--offline", missing, "--online", missing]) == 1
     assert "PATH_NOT_FOUND" in capsys.readouterr().err
+    assert main(["status", "--warehouse", str(tmp_path / "warehouse")]) == 0
+    assert f"{missing}. SQLSTATE" in capsys.readouterr().out
+
+
+def test_each_layer_can_be_loaded_alone(spark, tmp_path):
+    def sizes_after(*command):
+        assert main([*command, "--warehouse", str(tmp_path / "warehouse"), "--run-date", "2024-04-01"]) == 0
+        sizes = layer_sizes(Warehouse(spark, str(tmp_path / "warehouse")))
+        return {layer: rows for layer, rows in sizes.collect() if rows}
+
+    offline = deliver(tmp_path, OFFLINE, date(2024, 4, 1), [{}, {"sale_date": "2021-01-05"}])
+    online = deliver(tmp_path, ONLINE, date(2024, 4, 1), [])
+    assert sizes_after("stage", "--offline", offline, "--online", online) == {"staging": 2}
+    assert sizes_after("refresh", "sales") == {"staging": 2, "sales": 2}
+    assert sizes_after("refresh", "fact") == {"staging": 2, "sales": 2, "fact": 1}
+    assert sizes_after("refresh", "fact", "--months-back", "38") == {"staging": 2, "sales": 2, "fact": 2}
 
 
 def test_the_profile_command_writes_the_findings_of_each_screen(spark, tmp_path, capsys):

@@ -1,31 +1,44 @@
 """The rolling window of the fact."""
 
 from datetime import date
+from functools import partial
 
-from tests.support import bag, table
+import pytest
+
+from tests.support import bag, final_plan, session_settings, table
 from tillhouse.conventions import OPEN_END
+from tillhouse.operators.calendars import MonthWindow
 from tillhouse.plans import dimensions
-from tillhouse.plans.fact import FACT, FactLookups, SalesFact, fact_rows
+from tillhouse.plans.fact import FACT, FactLookups, SalesFact, fact_rows, unstored_rows, unstored_sales
 from tillhouse.plans.run import LoadRun
 from tillhouse.plans.sales import SALE_COLUMNS
 from tillhouse.sources.literals import literal_rows
+from tillhouse.streaming.fact import add_batch
 
 JULY, AUGUST = date(2024, 7, 1), date(2024, 8, 1)
 VERSIONS = "product_id bigint; product_surr_id bigint; start_dt date; end_dt date"
 
 
-def refresh(warehouse, run_date, sales, versions=(), discount=0, fact=FACT):
-    """Load sales given as (day, product) and return the number of rows added."""
-    spark = warehouse.spark
+def facts_of(spark, sales, window=MonthWindow(), versions=(), discount=0):
+    """The fact rows of sales given as (day, product)."""
     usual = dict.fromkeys(SALE_COLUMNS, 1) | {"sales_time": "10:00:00"}
     rows = literal_rows(spark, [usual | {"event_dt": day, "product_id": key} for day, key in sales], SALE_COLUMNS)
     promotions = table(spark, "promo_id bigint; promo_discount int", [(1, discount)])
-    lookups = FactLookups(table(spark, VERSIONS, versions), promotions)
+    return fact_rows(rows, FactLookups(table(spark, VERSIONS, versions), promotions), window)
+
+
+def refresh(warehouse, run_date, sales, fact=FACT):
+    """Load the window and return the number of rows added."""
     run = LoadRun(warehouse, run_date)
-    fact.refresh(run, lambda window: fact_rows(rows, lookups, window))
+    fact.refresh(run, partial(facts_of, warehouse.spark, sales))
     return run.changes[fact.name].inserted
 
 
+def add(warehouse, unstored, sales, **lookups):
+    """Load a batch and return the number of rows added."""
+    return add_batch(LoadRun(warehouse, JULY), facts_of(warehouse.spark, sales, **lookups), unstored, {}).inserted
+
+
 def test_late_sales_enter_only_within_the_window(warehouse):
     on_time = [("2024-01-15", 1), ("2024-06-30", 1)]
     late = [("2024-04-01", 1), ("2024-03-31", 1)]
@@ -42,8 +55,29 @@ def test_late_sales_enter_only_within_the_window(warehouse):
 
 def test_no_sale_enters_again_under_a_new_discount_or_version(warehouse):
     sales = [("2024-06-01", 1), ("2024-06-02", 2), ("2024-06-02", 3)]
-    assert refresh(warehouse, JULY, sales) == 2
-    assert refresh(warehouse, AUGUST, sales, versions=[(1, 10, "2024-01-01", OPEN_END)], discount=50) == 0
+    assert add(warehouse, unstored_sales, sales) == 2
+    assert add(warehouse, unstored_sales, sales, versions=[(1, 10, "2024-01-01", OPEN_END)], discount=50) == 0
+
+
+@pytest.mark.parametrize("unstored", [unstored_rows, unstored_sales])
+def test_like_sales_of_the_default_day_stay_apart_under_different_versions(warehouse, unstored):
+    versions = [(1, 10, "2021-01-01", "2021-12-09"), (1, 11, "2021-12-10", OPEN_END)]
+    days = ["2021-12-05", "2021-12-20", "2021-12-21"]
+    assert [add(warehouse, unstored, [(day, 1)], versions=versions) for day in days] == [1, 1, 0]
+
+
+def test_a_batch_meets_only_its_own_days_in_one_join(spark, warehouse):
+    plans = []
+
+    def unstored(facts, stored):
+        plans.append(final_plan(unstored_sales(facts, stored)))
+        return unstored_sales(facts, stored)
+
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        assert add(warehouse, unstored, [("2024-06-01", 1), ("2024-06-02", 1), ("2024-05-01", 1)]) == 3
+        assert add(warehouse, unstored, [("2024-06-02", 2)], versions=[(2, 20, "2024-01-01", OPEN_END)]) == 1
+    assert plans[1].count("LeftAnti") == 1 and "2024_05" not in plans[1]
+    assert "EqualTo(time_day_id,20240602)" in plans[1]
 
 
 def test_the_calendar_grows_with_the_run_date(warehouse):

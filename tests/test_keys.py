@@ -50,8 +50,8 @@ def test_conform_keeps_given_ids(spark):
         "src_id string; name string",
         [("renamed", "x"), ("kept", "x"), ("nameless", "b"), ("joins", "m"), ("new", "a"), ("also nameless", None)],
     )
-    conformed = conform(source, ["name"], stored, ["src_id"], settled="name IS NOT NULL")
-    expected = {"renamed": 1, "kept": 2, "joins": 1, "also nameless": 5, "new": 6, "nameless": 7}
+    conformed = conform(source, ["name"], stored, ["src_id"])
+    expected = {"renamed": 1, "kept": 2, "joins": 1, "also nameless": 5, "new": 6, "nameless": 5}
     assert dict(conformed.select("src_id", "conformed_id").collect()) == expected
 
 

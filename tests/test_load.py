@@ -11,11 +11,11 @@ from tests.support import bag
 from tillhouse import StepFailed, Warehouse, load_warehouse
 from tillhouse.cli import main
 from tillhouse.conventions import OPEN_END
-from tillhouse.plans import dimensions, entities, maps
+from tillhouse.plans import dimensions, entities, maps, sightings, staging
 from tillhouse.plans.audit import audit_warehouse, check_warehouse, log_totals
 from tillhouse.plans.checks import register_checks
 from tillhouse.plans.fact import FACT
-from tillhouse.plans.reports import labelled_facts
+from tillhouse.plans.reports import labelled_facts, store_months
 from tillhouse.plans.run import Changes, GivenLines, LoadRun
 from tillhouse.plans.sales import SALES
 from tillhouse.plans.staging import StagedLines, Staging, staged_table, undated_table
@@ -163,6 +163,12 @@ def test_the_stored_checks_find_a_sound_warehouse(story):
     assert counts == {"feed_rows": 6, "core_rows": 5, "fact_rows": 5, "brand_spellings": 1}
 
 
+def test_store_months(story):
+    store = ("Corner Chemist", "San Diego", "California", Decimal("80.50"))
+    months = [("3", month, *store, 1, 1, 8, 2, 8, Decimal("0.10"), 1) for month in ("2023_01", "2024_03", "2024_05")]
+    assert bag(store_months(story.warehouse)) == bag(months)
+
+
 def test_the_status_command_lists_every_step(story, capsys):
     assert main(["status", "--warehouse", story.path]) == 0
     assert capsys.readouterr().out.count("load_") == 40
@@ -180,23 +186,58 @@ def test_later_steps_can_go_on_after_a_failure(spark, tmp_path):
     )
 
 
-def test_a_renamed_brand_keeps_its_member_and_a_nameless_one_finds_its_own(spark, warehouse):
-    first = [{"brand_src_id": "1", "brand_name": "norva"}, {"brand_src_id": "2", "brand_name": None}]
-    later = [
-        {"brand_src_id": "1", "brand_name": "norva labs", "sale_date": "2024-05-01"},
-        {"brand_src_id": "2", "brand_name": "tell", "sale_date": "2024-05-01"},
-    ]
-    for run_date, lines in ((APRIL, first), (JUNE, later)):
-        LoadRun(warehouse, run_date, GivenLines(unified_lines(spark, lines))).load(entities.BRANDS)
-    assert bag(maps.BRANDS.read(warehouse), "src_id", "conformed_id") == bag([("1", 1), ("2", 3)])
-    members = entities.BRANDS.read(warehouse).where("origin = 'map'")
-    assert bag(members, "src_id", "brand_name") == bag([("1", "Norva Labs"), ("2", "n.a."), ("3", "Tell")])
-
-
-def test_a_held_back_future_line_does_not_shut_the_feed_out(warehouse, tmp_path):
-    for day, lines in ((APRIL, [{}, {"sale_date": "2042-03-05"}]), (JUNE, [{"sale_date": "2024-06-01"}])):
-        staging = Staging(ONLINE, deliver(tmp_path, ONLINE, day, lines), last_day=day)
-        LoadRun(warehouse, day).load(staging)
-    assert bag(staging.read(warehouse), "sale_date", "delivered_on") == bag(
-        [("2024-03-05", APRIL), ("2024-06-01", JUNE)]
+def test_no_rename_moves_a_conformed_id_but_one_to_none_discount(spark, warehouse):
+    # The conformed id of each source id from 1 to 9 after both runs. Categories need a name to be mapped.
+    expected = {
+        ("brand", maps.BRANDS): [1, 5, 4, 3, 2, 1, 5, 6, 5],
+        ("supplier", maps.SUPPLIERS): [1, 5, 4, 3, 2, 1, 5, 6, 5],
+        ("promo", maps.PROMOTIONS): [1, 5, 4, 3, 2, 1, 5, 6, 5],
+        ("promo_channel", maps.PROMO_CHANNELS): [1, 3, 5, 4, 2, 1, 3, 6, 3],
+        ("category", maps.CATEGORIES): [1, 6, 4, 3, 2, 1, 6, 5],
+        ("promo_category", maps.PROMO_CATEGORIES): [1, 4, 4, 4, 4, 1, 4, 5, 4],
+    }
+    first = {"1": "bb", "2": None, "3": "zero discount", "4": "none discount", "5": "cc"}
+    later = {"1": "zero discount", "2": "dd", "5": "none discount", "6": "bb", "7": "dd", "8": "aa", "9": None}
+    for run_date, names in ((APRIL, first), (JUNE, later)):
+        lines = [
+            {"sale_date": str(run_date)}
+            | {f"{subject}_src_id": src_id for subject, _ in expected}
+            | {f"{subject}_name": name for subject, _ in expected}
+            for src_id, name in names.items()
+        ]
+        LoadRun(warehouse, run_date, GivenLines(unified_lines(spark, lines))).load(*[table for _, table in expected])
+    for (_, key_map), ids in expected.items():
+        rows = key_map.read(warehouse).orderBy("src_id").collect()
+        assert [row.conformed_id for row in rows] == ids
+        assert [row.src_name for row in rows[:8]] == [(first | later)[row.src_id] for row in rows[:8]]
+    assert bag(maps.PROMO_CHANNELS.read(warehouse).where("src_id = '9'"), "src_name") == {("n.a.",): 1}
+
+
+def test_one_changed_customer_rewrites_one_bucket_and_no_product(spark, warehouse, monkeypatch):
+    def load(run_date, lines):
+        given = GivenLines(unified_lines(spark, online=lines))
+        LoadRun(warehouse, run_date, given).load(dimensions.CUSTOMERS, maps.PRODUCTS)
+        tables = (sightings.CUSTOMERS, entities.CUSTOMERS, dimensions.CUSTOMERS)
+        return [set(target.table(warehouse).receipt.folders) for target in tables]
+
+    before = load(APRIL, [{"customer_src_id": str(number)} for number in range(100)])
+    monkeypatch.delattr(maps, "link_keys")
+    after = load(JUNE, [{"customer_phone": "555-111-2222", "sale_date": "2024-05-01"}])
+    assert all(len(old) > 10 and len(new - old) == len(old - new) == 1 for old, new in zip(before, after))
+    phones = bag(dimensions.CUSTOMERS.read(warehouse), "customer_phone_num")
+    assert phones == {("5550000003",): 99, ("5551112222",): 1, ("n.a.",): 1}
+
+
+def test_a_held_back_line_shuts_nothing_out_and_keeps_its_file_open(warehouse, tmp_path, monkeypatch):
+    parsed, read_csv = [], staging.read_csv
+    monkeypatch.setattr(staging, "read_csv", lambda *given: parsed.append(len(given[1])) or read_csv(*given))
+    august = date(2024, 8, 1)
+    deliveries = {APRIL: [{}, {"sale_date": "2024-05-05"}], JUNE: [{"sale_date": "2024-04-20"}], august: []}
+    for day, lines in deliveries.items():
+        step = Staging(ONLINE, deliver(tmp_path / "in box", ONLINE, day, lines), last_day=day)
+        LoadRun(warehouse, day).load(step)
+    LoadRun(warehouse, august).load(step)
+    assert parsed == [1, 2, 1]
+    assert bag(step.read(warehouse), "sale_date", "delivered_on", "run_no") == bag(
+        [("2024-03-05", APRIL, 1), ("2024-05-05", APRIL, 2), ("2024-04-20", JUNE, 2)]
     )

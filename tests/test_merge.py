@@ -1,9 +1,14 @@
 """Insert-only and overwriting merges."""
 
+from datetime import date
+
 import pytest
 
 from tests.support import bag, table
-from tillhouse.operators.merge import pending_changes, upsert
+from tillhouse import StepFailed
+from tillhouse.operators.merge import apply_changes, pending_changes
+from tillhouse.plans import entities
+from tillhouse.plans.run import LoadRun
 
 SOURCE = "key string; phone string; email string; born int"
 STORED = f"id bigint; {SOURCE}"
@@ -43,6 +48,11 @@ def source(spark):
     )
 
 
+def upsert(stored, source, keys, tracked=(), id_column=None):
+    changes = pending_changes(stored, source, keys, tracked, unique_keys=False)
+    return apply_changes(stored, changes, keys, tracked, id_column, last_id=70)
+
+
 def test_upsert(stored, source):
     merged = upsert(stored, source, ["key"], TRACKED, "id").collect()
     (new,) = [row for row in merged if row.action == "I"]
@@ -70,6 +80,13 @@ def test_without_tracked_columns_a_merge_only_inserts(stored, source):
     assert bag(upsert(stored, source, ["key"]), "action") == {("N",): 7, ("I",): 1}
 
 
-def test_two_source_rows_for_one_key_are_refused(stored, source):
-    with pytest.raises(ValueError, match="2 rows for the key"):
-        upsert(stored, source.union(source.where("key = 'new'")), ["key"], TRACKED)
+def test_two_source_rows_for_one_key_are_refused_in_any_load(spark, warehouse):
+    def merge(*names):
+        rows = table(spark, "origin string; src_id string; brand_name string", [("map", "1", name) for name in names])
+        entities.BRANDS.merge(LoadRun(warehouse, date(2024, 4, 1)), rows)
+
+    for _ in range(2):
+        with pytest.raises(StepFailed, match="2 rows for the key"):
+            merge("Norva", "Tell")
+        merge("Norva")
+    assert bag(entities.BRANDS.read(warehouse), "brand_name") == bag([("n.a.",), ("Norva",)])

@@ -7,8 +7,9 @@ import pytest
 from tests.support import final_plan, session_settings
 from tillhouse.operators import joins
 from tillhouse.plans import dimensions
+from tillhouse.plans.fact import opening_window
 from tillhouse.queries import operations, quality, reports
-from tillhouse.queries.star import StoredSales
+from tillhouse.queries.star import FACT_RUN, StoredSales
 from tillhouse.sources.parquet import is_scan
 
 
@@ -36,7 +37,7 @@ def test_mark_history_never_shuffles_lines_for_its_join(spark, data_dir, plan_of
 
 
 def test_the_fact_window_reaches_the_scan_and_large_dimensions_are_salted(spark, data_dir, plan_of):
-    plan = plan_of(StoredSales(spark, data_dir).facts())
+    plan = plan_of(StoredSales(spark, data_dir).facts(opening_window(FACT_RUN)))
     assert "GreaterThanOrEqual(event_dt,2021-11-01)" in plan
     assert "Broadcast" not in plan and "Cartesian" not in plan
     assert {"product_id", "customer_id"} <= set(re.findall(r"SortMergeJoin \[(\w+)#\w+, _salt", plan))

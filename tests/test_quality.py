@@ -2,12 +2,14 @@
 
 from datetime import date
 
+import pytest
+
 from tests.feed_lines import raw_lines
 from tests.support import bag, table
 from tillhouse.functions.cells import DATE_CELL, INTEGER_CELL
 from tillhouse.operators import integrity, screens
 from tillhouse.operators.screens import Dependency
-from tillhouse.plans.checks import register_checks, run_checks
+from tillhouse.plans.checks import BrokenCheck, register_checks, run_checks
 from tillhouse.plans.profiling import validate
 from tillhouse.sources.feeds import ONLINE
 
@@ -80,6 +82,16 @@ def test_a_further_check_needs_only_a_further_row(spark, warehouse):
     assert bag(run_checks(warehouse, tables)) == bag([("rows", 3), ("it's {long}", 2)])
 
 
+def test_a_broken_check_is_named_and_can_be_replaced(spark, warehouse):
+    tables = {"things": ids(spark, 1, 22)}
+    ended = "WITH t AS (SELECT * FROM THINGS) SELECT count(*) + length(';') FROM t; -- it's ended;"
+    register_checks(warehouse, {"ended": ended, "typo": "SELECT count(*) FROM thngs"})
+    with pytest.raises(BrokenCheck, match="'typo'"):
+        run_checks(warehouse, tables)
+    assert register_checks(warehouse, {"ended": ended, "typo": "SELECT max(id) FROM things"}, replace=True) == 1
+    assert bag(run_checks(warehouse, tables)) == bag([("ended", 3), ("typo", 22)])
+
+
 def test_faulty_lines_are_quarantined_unchanged(spark, tmp_path):
     lines = [
         {"receipt": "good", "sale_time": "time", "quantity": None},
@@ -87,5 +99,6 @@ def test_faulty_lines_are_quarantined_unchanged(spark, tmp_path):
     ]
     verdicts = validate({ONLINE: raw_lines(spark, ONLINE, lines)}, str(tmp_path))
     assert bag(verdicts, "receipt", "bad_columns") == bag([("good", ""), ("bad", "sale_date,sales_amount")])
-    assert bag(spark.read.parquet(str(tmp_path / "online_quarantine")), "sales_amount") == bag([(" 8",)])
-    assert bag(spark.read.parquet(str(tmp_path / "online_accepted")), "sale_date") == bag([(date(2024, 3, 5),)])
+    accepted, refused = (spark.read.parquet(f"{tmp_path}/online/verdict={part}") for part in ("accepted", "quarantine"))
+    assert bag(refused, "sales_amount") == bag([(" 8",)])
+    assert bag(accepted, "typed_sale_date") == bag([(date(2024, 3, 5),)])

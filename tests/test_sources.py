@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import bag, table
+from tests.support import bag, session_settings, table
 from tillhouse import Warehouse
 from tillhouse.sources import tables
 from tillhouse.sources.feeds import OFFLINE, ONLINE, read_csv, write_csv
@@ -31,15 +31,17 @@ def test_feed_layouts():
     assert len(OFFLINE.cell_types) + len(ONLINE.cell_types) == 19
 
 
-def test_any_text_survives_csv(spark, tmp_path):
+@pytest.mark.parametrize("line_per_record", [False, True])
+def test_any_text_survives_csv(spark, tmp_path, line_per_record):
     # Deliberately awkward cells: every string of up to three troublesome characters.
-    texts = [
-        None,
-        *("".join(letters) for size in range(4) for letters in itertools.product('", \r\n\\#é\0\t', repeat=size)),
-    ]
+    troublesome = '", \r\\#é\0\t' + ("" if line_per_record else "\n")
+    texts = [None, *("".join(letters) for size in range(4) for letters in itertools.product(troublesome, repeat=size))]
     rows = [(text, other) for text, other in zip(texts, reversed(texts))] + [(None, None)]
     write_csv(table(spark, "a string; b string", rows), str(tmp_path / "out"))
-    assert bag(read_csv(spark, str(tmp_path / "out"), ["a", "b"])) == bag(rows)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        read = read_csv(spark, str(tmp_path / "out"), ["a", "b"], line_per_record)
+        assert bag(read) == bag(rows) and len(read.inputFiles()) == 1
+        assert (len(bag(read.selectExpr("spark_partition_id()"))) > 1) == line_per_record
 
 
 def test_ragged_csv_lines_are_read_as_far_as_they_go(spark, tmp_path):

@@ -12,6 +12,7 @@ from tests.support import bag, table
 from tillhouse import Warehouse
 from tillhouse.conventions import OPEN_END
 from tillhouse.plans.fact import FACT, FactLookups, opening_window
+from tillhouse.plans.reports import monthly_layer_counts
 from tillhouse.plans.sales import SALE_COLUMNS, SALES
 from tillhouse.plans.staging import staged_table, undated_table
 from tillhouse.sources.feeds import FEEDS, OFFLINE, ONLINE, stream_feed, unify
@@ -25,6 +26,7 @@ from tillhouse.streaming.staging import start_staging
 from tillhouse.streaming.store_totals import STORE_TOTALS, start_store_totals
 
 DAYS = (date(2024, 4, 1), date(2024, 7, 1))
+LAYERS = ("year_month", "staged_lines", "core_rows", "fact_rows")
 
 
 def as_after_a_crash(warehouse):
@@ -83,8 +85,6 @@ def test_repeats_are_dropped_across_a_restart(play):
         [{}, {"receipt": None}, {"receipt": ""}],
     )
     assert bag(warehouse.table(distinct_lines_table(OFFLINE)).read(), "invoice") == bag([("R1",), (None,), ("",)])
-    (first_batch,) = Path(warehouse.stream_checkpoint("distinct_offline")).glob("offsets/0")
-    assert "RocksDBStateStoreProvider" in first_batch.read_text()
 
 
 def test_a_late_line_corrects_the_totals_of_its_own_day(play):
@@ -170,17 +170,20 @@ def test_a_sale_enters_the_fact_once_however_often_it_arrives(spark, warehouse,
 
 
 def test_the_streaming_load_takes_late_lines_and_drops_resent_ones(spark, tmp_path):
-    ahead, late = {"sale_date": "2024-06-30"}, {"sale_date": "2022-02-02"}
+    ahead, late = {"sale_date": "2024-06-30"}, {"sale_date": "2014-02-02"}
     # The web feed's product has no name, and so no member, until the second delivery.
     nameless, named = {"product_name": None}, {"sale_date": "2024-03-01"}
     deliveries = ({OFFLINE: [{}, ahead], ONLINE: [nameless]}, {OFFLINE: [{}, late], ONLINE: [nameless, named]})
-    stored = []
+    stored, counts = [], []
     for day, delivery in zip(DAYS, deliveries):
         feeds = {feed: stream_feed(spark, feed, deliver(tmp_path, feed, day, delivery[feed])) for feed in FEEDS}
         warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
         start_warehouse_load(feeds, warehouse, day).awaitTermination()
         stored.append(bag(FACT.read(warehouse), "time_day_id"))
-    assert stored == [{(20240305,): 2}, {(20240305,): 2, (20240630,): 1, (20220202,): 1, (20240301,): 1}]
+        counts.append(bag(monthly_layer_counts(warehouse).where("channel = 'offline'"), *LAYERS))
+    assert counts[0] == bag([("2024_03", 1, 1, 1), ("2024_06", 1, 1, 0)])
+    assert counts[1] == bag([("2024_03", 2, 1, 1), ("2024_06", 1, 1, 1), ("2014_02", 1, 1, 1)])
+    assert stored == [{(20240305,): 2}, {(20240305,): 2, (20240630,): 1, (19000101,): 1, (20240301,): 1}]
     assert bag(FACT.read(warehouse).where("product_surr_id = -1"), "time_day_id") == {(20240305,): 1}
 
     crashed = as_after_a_crash(warehouse)

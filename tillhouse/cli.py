@@ -9,10 +9,11 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.audit import audit_warehouse, check_warehouse, latest_steps
+from tillhouse.plans.checks import BrokenCheck, register_checks
 from tillhouse.plans.fact import ROLLING_MONTHS
-from tillhouse.plans.load import load_warehouse
+from tillhouse.plans.load import STORED_LAYERS, load_warehouse, refresh_layer, stage_feeds
 from tillhouse.plans.profiling import profile
-from tillhouse.plans.run import StepFailed
+from tillhouse.plans.run import LoadRun, StepFailed
 from tillhouse.session import build_session
 from tillhouse.sources.feeds import FEEDS, read_csv, stream_feed
 from tillhouse.sources.scratch import materialize, scratch_scope
@@ -20,47 +21,68 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import AVAILABLE_NOW
 from tillhouse.streaming.load import start_warehouse_load
 
-# Every summary printed here has one row per step, screen or check.
-_SUMMARY_ROWS = 1000
-
 
 def _show(summary: DataFrame) -> int:
-    summary.show(_SUMMARY_ROWS, truncate=80)
+    """Print a summary whole. It has one row per step, screen or check."""
+    rows = [summary.columns, *([str(value) for value in row] for row in summary.collect())]
+    widths = [max(map(len, column)) for column in zip(*rows)]
+    for row in rows:
+        print(*map(str.ljust, row[:-1], widths), row[-1], sep="  ")
     return 0
 
 
+def _report(run: LoadRun) -> int:
+    for table, changes in run.changes.items():
+        print(f"{table}: {changes.inserted} inserted, {changes.updated} updated")
+    for failure in run.failures:
+        print(failure, file=sys.stderr)
+    return 1 if run.failures else 0
+
+
 def _profile(spark: SparkSession, options: argparse.Namespace) -> int:
     """Screen both CSV feeds before a load."""
     # Parsed once, so that each screen reads only its own columns.
-    feeds = {feed: materialize(read_csv(spark, getattr(options, feed.name), feed.cells)) for feed in FEEDS}
+    feeds = {
+        feed: materialize(read_csv(spark, vars(options)[feed.name], feed.cells, feed.name in options.line_per_record))
+        for feed in FEEDS
+    }
     return _show(profile(feeds, options.findings))
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Bring the warehouse up to date with both CSV feeds."""
-    try:
-        run = load_warehouse(
-            Warehouse(spark, options.warehouse),
-            options.offline,
-            options.online,
-            options.run_date,
-            months_back=options.months_back,
-            keep_going=options.keep_going,
-            hold_future=options.hold_future,
-        )
-    except StepFailed as failure:
-        print(failure, file=sys.stderr)
-        return 1
-    for table, changes in run.changes.items():
-        print(f"{table}: {changes.inserted} inserted, {changes.updated} updated")
-    for failure in run.failures:
-        print(failure, file=sys.stderr)
-    return 1 if run.failures else 0
+    run = load_warehouse(
+        Warehouse(spark, options.warehouse),
+        options.offline,
+        options.online,
+        options.run_date,
+        months_back=options.months_back,
+        keep_going=options.keep_going,
+        hold_future=options.hold_future,
+        line_per_record=options.line_per_record,
+    )
+    return _report(run)
+
+
+def _stage(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Stage both CSV feeds and leave the other layers as they are."""
+    warehouse, paths = Warehouse(spark, options.warehouse), (options.offline, options.online)
+    reading = {"hold_future": options.hold_future, "line_per_record": options.line_per_record}
+    return _report(stage_feeds(warehouse, *paths, options.run_date, **reading))
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Load one layer from the stored tables, without the feeds."""
+    warehouse = Warehouse(spark, options.warehouse)
+    return _report(refresh_layer(warehouse, options.layer, options.run_date, options.months_back))
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load the files that arrive in <feed folder>/delivered_on=<date>/."""
-    feeds = {feed: stream_feed(spark, feed, getattr(options, feed.name)) for feed in FEEDS}
+    feeds = {
+        feed: stream_feed(spark, feed, vars(options)[feed.name], line_per_record=feed.name in options.line_per_record)
+        for feed in FEEDS
+    }
     trigger = {"processingTime": options.every} if options.every else AVAILABLE_NOW
     start_warehouse_load(feeds, Warehouse(spark, options.warehouse), trigger=trigger).awaitTermination()
     return 0
@@ -74,12 +96,15 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the stored SQL checks of the warehouse."""
-    return _show(check_warehouse(Warehouse(spark, options.warehouse)))
+    warehouse = Warehouse(spark, options.warehouse)
+    register_checks(warehouse, dict(options.store), replace=True)
+    return _show(check_warehouse(warehouse))
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a ready-made job over a folder of Parquet tables and write its result."""
-    resolve_name(f"tillhouse.queries.{options.name}")(spark, options.tables).write.parquet(options.output)
+    dates = {name: day for name in ("first_run", "run_date") if (day := vars(options)[name])}
+    resolve_name(f"tillhouse.queries.{options.name}")(spark, options.tables, **dates).write.parquet(options.output)
     return 0
 
 
@@ -108,23 +133,42 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{folder}", required=True, metavar="PATH", help=folders[folder])
         return added
 
-    command("profile", _profile, "offline", "online", "findings")
+    profile_feeds = command("profile", _profile, "offline", "online", "findings")
     load = command("load", _load, "warehouse", "offline", "online")
-    load.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="YYYY-MM-DD; default today")
-    load.add_argument("--months-back", type=int, default=ROLLING_MONTHS, help="months searched for late sales")
     load.add_argument("--keep-going", action="store_true", help="log a failed step and go on with the others")
-    load.add_argument("--hold-future", action="store_true", help="do not stage lines dated after the run")
+    stage = command("stage", _stage, "warehouse", "offline", "online")
+    refresh = command("refresh", _refresh, "warehouse")
+    refresh.add_argument("layer", choices=STORED_LAYERS)
     stream = command("stream", _stream, "warehouse", "offline", "online")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running and look for files this often: '10 minutes'")
     command("audit", _audit, "warehouse", "findings")
-    command("check", _check, "warehouse")
+    check = command("check", _check, "warehouse")
+    check.add_argument("--store", nargs=2, action="append", default=[], metavar=("NAME", "SQL"), help="add or replace")
     command("status", _status, "warehouse")
-    command("job", _job, "tables", "output").add_argument("name", help="module and job, such as quality.screen_nulls")
+    job = command("job", _job, "tables", "output")
+    job.add_argument("name", help="module and job, such as quality.screen_nulls")
+    job.add_argument("--run-date", type=date.fromisoformat, help="for a job whose result depends on the day it runs")
+    job.add_argument("--first-run", type=date.fromisoformat, help="for a job of several runs, the day of the first")
+
+    for reading in (profile_feeds, load, stage, stream):
+        splittable = "feeds whose cells hold no line feed, so that their files can be split among tasks"
+        names = [feed.name for feed in FEEDS]
+        reading.add_argument("--line-per-record", nargs="+", choices=names, default=(), help=splittable)
+    for loading in (load, stage, refresh):
+        loading.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
+    for staging in (load, stage):
+        staging.add_argument("--hold-future", action="store_true", help="do not stage lines dated after the run")
+    for rolling in (load, refresh):
+        rolling.add_argument("--months-back", type=int, default=ROLLING_MONTHS, help="months searched for late sales")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
-    with scratch_scope():
-        return options.action(build_session(), options)
+    try:
+        with scratch_scope():
+            return options.action(build_session(), options)
+    except (StepFailed, BrokenCheck) as failure:
+        print(failure, file=sys.stderr)
+        return 1

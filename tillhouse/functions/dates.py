@@ -1,5 +1,7 @@
 """Calendar keys. They follow from the date or time itself, so a fact needs no join to get them."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ def year_month(day: Column | str) -> Column:
     return F.concat(F.lpad(F.year(day).cast(TEXT), 4, "0"), F.lit("_"), F.lpad(F.month(day).cast(TEXT), 2, "0"))
 
 
+def month_label(day: date) -> str:
+    """`year_month` for a single day."""
+    return f"{day.year:04d}_{day.month:02d}"
+
+
 def day_id(day: Column | str) -> Column:
     """A day as the integer YYYYMMDD."""
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)

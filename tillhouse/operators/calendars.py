@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.conventions import DATE, INT, TEXT, UNKNOWN_DATE, UNKNOWN_DAY_ID, UNKNOWN_ID
-from tillhouse.functions.dates import day_id, year_month
+from tillhouse.functions.dates import day_id, month_label, year_month
 from tillhouse.sources.literals import literal_rows
 
 # The days that the date dimension holds from the start. Earlier sales fall on the default day.
@@ -56,12 +56,16 @@ def day_range(spark: SparkSession, first: date, last: date) -> DataFrame:
     return spark.range(0, (last - first).days + 1, 1, 1).selectExpr(f"date_add(DATE '{first}', int(id)) AS day")
 
 
-def date_dimension(spark: SparkSession, first: date = FIRST_CALENDAR_DAY, last: date = LAST_CALENDAR_DAY) -> DataFrame:
-    """One row per day with its place in week, month, quarter and year, and the default day."""
+def calendar_days(spark: SparkSession, first: date, last: date) -> DataFrame:
+    """One row per day with its place in week, month, quarter and year."""
     attributes = [f"{expression} AS {name}" for name, (_, expression) in _DAY_ATTRIBUTES.items()]
-    days = day_range(spark, first, last).withColumn("time_day_id", day_id("day")).selectExpr("time_day_id", *attributes)
+    return day_range(spark, first, last).withColumn("time_day_id", day_id("day")).selectExpr("time_day_id", *attributes)
+
+
+def date_dimension(spark: SparkSession, first: date = FIRST_CALENDAR_DAY, last: date = LAST_CALENDAR_DAY) -> DataFrame:
+    """The `calendar_days` and the default day."""
     default = {name: _DEFAULT_DAY_VALUES[kind] for name, kind in DAY_COLUMNS.items()} | {"time_day_id": UNKNOWN_DAY_ID}
-    return days.unionByName(literal_rows(spark, [default], DAY_COLUMNS))
+    return calendar_days(spark, first, last).unionByName(literal_rows(spark, [default], DAY_COLUMNS))
 
 
 def time_dimension(spark: SparkSession, from_hour: int = 0, until_hour: int = 24) -> DataFrame:
@@ -88,10 +92,10 @@ def month_start(day: date, months_later: int = 0) -> date:
 
 @dataclass(frozen=True)
 class MonthWindow:
-    """A run of whole months."""
+    """A run of whole months; by default all of them."""
 
-    first_day: date
-    last_day: date
+    first_day: date = date.min
+    last_day: date = date.max
 
     @classmethod
     def rolling(cls, mark: date, run_date: date, months_back: int) -> "MonthWindow":
@@ -105,8 +109,7 @@ class MonthWindow:
     @property
     def labels(self) -> list[str]:
         """The months as partition values, 'YYYY_MM'."""
-        starts = (month_start(self.first_day, offset) for offset in range(len(self)))
-        return [f"{start.year:04d}_{start.month:02d}" for start in starts]
+        return [month_label(month_start(self.first_day, offset)) for offset in range(len(self))]
 
     def months(self, spark: SparkSession) -> DataFrame:
         """One row per month, with the day ids of its first day and of the next month's first day."""

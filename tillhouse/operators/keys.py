@@ -56,30 +56,41 @@ def conform(
     identity: Sequence[str],
     stored: DataFrame | None = None,
     keys: Sequence[str] = (),
-    settled: str = "true",
+    *,
+    follow_renames: bool = False,
+    released: str = "false",
 ) -> DataFrame:
     """Add `conformed_id`: one id for all rows that agree in the `identity` columns, nulls equal.
 
     Identities are numbered without gaps in ascending order. Ids already given in `stored` stay:
     a row takes the id stored for its `keys`, even if its identity has changed since, or else the
-    least id stored for its identity. Only the identities left over get new numbers. A stored row
-    for which the SQL predicate `settled` is false held its id for the time being, and may lose it.
+    least id stored for its identity, or else, with `follow_renames`, the least id of the rows that
+    have come to bear it. Only the identities left over get new numbers. A row for which the SQL
+    predicate `released` holds counts as new if its identity has changed.
     """
     if stored is None:
         numbered = number_rows(source.select(*identity).distinct(), identity, "conformed_id")
         return lookup(source, numbered, identity, nulls_match=True)
 
-    by_key = stored.where(settled).groupBy(*keys).agg(F.expr("min(conformed_id) AS _by_key"))
+    named = f"struct({column_list(identity)})"
+    by_key = stored.selectExpr(*map(quoted, keys), "conformed_id AS _by_key", f"{named} AS _identity")
     by_identity = stored.groupBy(*identity).agg(F.expr("min(conformed_id) AS _by_identity"))
-    matched = lookup_all(
-        source, [Lookup(by_key, keys, nulls_match=True), Lookup(by_identity, identity, nulls_match=True)]
-    ).selectExpr(*map(quoted, source.columns), "coalesce(_by_key, _by_identity) AS conformed_id")
-    matched, measures = materialize_measured(matched, known=F.count("conformed_id"))
+    lookups = [
+        Lookup(by_key, keys, nulls_match=True, condition=f"NOT ({released}) OR _identity <=> {named}"),
+        Lookup(by_identity, identity, nulls_match=True),
+    ]
+    matched, measures = materialize_measured(
+        lookup_all(source, lookups).selectExpr(
+            *map(quoted, source.columns), "coalesce(_by_key, _by_identity) AS conformed_id"
+        ),
+        known=F.count("conformed_id"),
+    )
     if measures["known"] == measures["rows"]:
         return matched
-    unknown = matched.where("conformed_id IS NULL").select(*identity).distinct()
-    numbered = number_rows(unknown, identity, "_new_id", greatest_id(stored, "conformed_id"))
-    completed = lookup(matched, numbered, identity, nulls_match=True)
+    bearers = matched if follow_renames else matched.where("conformed_id IS NULL")
+    borne = bearers.groupBy(*identity).agg(F.expr("min(conformed_id) AS _new_id"))
+    numbered = number_rows(borne.where("_new_id IS NULL"), identity, "_new_id", greatest_id(stored, "conformed_id"))
+    completed = lookup(matched, numbered.unionByName(borne.where("_new_id IS NOT NULL")), identity, nulls_match=True)
     return completed.withColumn("conformed_id", F.coalesce("conformed_id", "_new_id")).drop("_new_id")
 
 

@@ -2,8 +2,8 @@
 
 A merge returns the whole next state of a table, each row with its `action`: 'I' inserted,
 'U' updated or 'N' left as it was. Keys match with nulls equal, and the source holds one row per
-key. In tracked columns a comparison with null is no difference, so a missing value alone never
-overwrites a stored one.
+key. Unless `nulls_differ`, a comparison with null in a tracked column is no difference, so a missing
+value alone never overwrites a stored one.
 """
 
 from collections.abc import Sequence
@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import column_list, quoted
 from tillhouse.operators.joins import join_on, lookup
-from tillhouse.operators.keys import greatest_id, with_surrogate_ids
+from tillhouse.operators.keys import with_surrogate_ids
 
 
-def _differs(tracked: Sequence[str], *others: str) -> str:
+def _differs(tracked: Sequence[str], nulls_differ: bool, *others: str) -> str:
     """SQL for "some tracked column differs from its namesake in one of the `others` structs"."""
-    terms = [f"{quoted(name)} != {other}.{quoted(name)}" for other in others for name in tracked]
+    unlike = "IS DISTINCT FROM" if nulls_differ else "!="
+    terms = [f"{quoted(name)} {unlike} {other}.{quoted(name)}" for other in others for name in tracked]
     return " OR ".join(terms) or "false"
 
 
@@ -26,13 +27,25 @@ def _packed(rows: DataFrame, keys: Sequence[str], tracked: Sequence[str], alias:
     return rows.selectExpr(*map(quoted, keys), f"struct({column_list(tracked)}) AS {alias}")
 
 
+def one_row_per_key(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The source, in a plan that fails on two rows with one key, since in a merge either could win."""
+    counted = source.selectExpr("*", f"count(*) OVER (PARTITION BY {column_list(keys)}) AS _rows")
+    refusal = f"concat('the source has ', _rows, ' rows for the key ', string(struct({column_list(keys)})))"
+    return counted.where(f"assert_true(_rows = 1, {refusal}) IS NULL").drop("_rows")
+
+
 def missing_rows(source: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source rows whose key is not stored."""
     return join_on(source, stored.select(*keys), keys, "anti", nulls_match=True)
 
 
 def pending_changes(
-    stored: DataFrame, source: DataFrame, keys: Sequence[str], tracked: Sequence[str] = (), unique_keys: bool = True
+    stored: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    tracked: Sequence[str] = (),
+    unique_keys: bool = True,
+    nulls_differ: bool = False,
 ) -> DataFrame:
     """The source rows that would insert or update something, each with that `action`.
 
@@ -48,7 +61,7 @@ def pending_changes(
             for bound in ("min", "max")
         }
         known = stored.groupBy(*keys).agg(*[F.expr(f"struct({sql}) AS _{bound}") for bound, sql in fields.items()])
-    action = f"CASE WHEN _min IS NULL THEN 'I' WHEN {_differs(tracked, *bounds)} THEN 'U' END AS action"
+    action = f"CASE WHEN _min IS NULL THEN 'I' WHEN {_differs(tracked, nulls_differ, *bounds)} THEN 'U' END AS action"
     compared = join_on(source, known, keys, "left", nulls_match=True)
     return compared.selectExpr(*map(quoted, source.columns), action).where("action IS NOT NULL")
 
@@ -59,42 +72,26 @@ def apply_changes(
     keys: Sequence[str],
     tracked: Sequence[str] = (),
     id_column: str | None = None,
+    last_id: int = 0,
+    nulls_differ: bool = False,
 ) -> DataFrame:
-    """The stored rows with `pending_changes` applied. New rows get surrogate ids in `id_column`.
+    """The stored rows with `pending_changes` applied. New rows get surrogate ids above `last_id` in `id_column`.
 
     Few changes are broadcast, so the stored table then passes through without a shuffle.
     """
     inserted = changes.where("action = 'I'")
     if id_column:
-        inserted = with_surrogate_ids(inserted, keys, id_column, greatest_id(stored, id_column))
+        inserted = with_surrogate_ids(inserted, keys, id_column, last_id)
     if tracked:
         updates = _packed(changes.where("action = 'U'"), keys, tracked, "_new")
         overwritten = "if(action = 'U', _new.{0}, {0}) AS {0}"
         values = [overwritten.format(quoted(name)) if name in tracked else quoted(name) for name in stored.columns]
+        is_changed = f"_new IS NOT NULL AND ({_differs(tracked, nulls_differ, '_new')})"
         kept = (
             lookup(stored, updates, keys, nulls_match=True)
-            .selectExpr("*", f"if({_differs(tracked, '_new')}, 'U', 'N') AS action")
+            .selectExpr("*", f"if({is_changed}, 'U', 'N') AS action")
             .selectExpr(*values, "action")
         )
     else:
         kept = stored.selectExpr("*", "'N' AS action")
     return kept.unionByName(inserted, allowMissingColumns=True)
-
-
-def upsert(
-    stored: DataFrame,
-    source: DataFrame,
-    keys: Sequence[str],
-    tracked: Sequence[str] = (),
-    id_column: str | None = None,
-) -> DataFrame:
-    """Insert unknown keys, and overwrite all `tracked` columns of stored rows in which one differs.
-
-    Nothing is deleted; without tracked columns the merge only inserts. A source with two rows for
-    one key is refused, since either could win: settle that first, for instance with `pick_greatest`.
-    """
-    repeated = source.groupBy(*keys).agg(F.expr("count(*) AS _rows")).where("_rows > 1").first()
-    if repeated:
-        raise ValueError(f"the source has {repeated[-1]} rows for the key {repeated[:-1]}")
-    changes = pending_changes(stored, source, keys, tracked, unique_keys=False)
-    return apply_changes(stored, changes, keys, tracked, id_column)

@@ -52,15 +52,19 @@ def unknown_versions(
     return unknown
 
 
-def add_versions(stored: DataFrame, unknown: DataFrame, keys: Sequence[str], id_column: str, name: str) -> DataFrame:
+def add_versions(
+    stored: DataFrame, unknown: DataFrame, keys: Sequence[str], id_column: str, name: str, last_id: int | None = None
+) -> DataFrame:
     """The stored history with `unknown_versions` fitted in, each row with its `action`.
 
     A late version may fall before or between stored ones, so the periods of each member that gains
-    a version are worked out anew. All other members pass through as they are.
+    a version are worked out anew. All other members pass through as they are. New members get ids
+    above `last_id`, which must be given if `stored` is only a part of the history.
     """
+    last_id = greatest_id(stored, id_column) if last_id is None else last_id
     of_stored = pick_greatest(unknown.where(F.isnotnull(id_column)), [id_column, "start_dt"], [name])
     of_new = pick_greatest(unknown.where(F.isnull(id_column)), [*keys, "start_dt"], [name])
-    added = stack([of_stored, with_surrogate_ids(of_new, keys, id_column, greatest_id(stored, id_column))])
+    added = stack([of_stored, with_surrogate_ids(of_new, keys, id_column, last_id)])
     gaining = unknown.select(id_column).distinct()
     rebuilt = stack([join_on(stored, gaining, [id_column], "semi"), added.selectExpr("*", "'I' AS action")])
     action = f"coalesce(action, if(end_dt <=> {_END} AND is_active <=> {_FLAG}, 'N', 'U'))"

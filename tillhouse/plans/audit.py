@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.conventions import ID, TEXT
+from tillhouse.conventions import ID, TEXT, UNKNOWN_ID
 from tillhouse.operators.integrity import one_sided_keys, orphans, uncovered
 from tillhouse.operators.joins import lookup, rows_at_maximum
 from tillhouse.operators.rows import stack
 from tillhouse.plans import checks, dimensions, entities, maps
 from tillhouse.plans.fact import FACT
+from tillhouse.plans.load import STORED_LAYERS
 from tillhouse.plans.members.resolution import IS_MAPPED, MEMBER
 from tillhouse.plans.sales import REFERENCED, SALES
-from tillhouse.plans.staging import StagedLines, staged_table
+from tillhouse.plans.staging import StagedLines, Staging, staged_table
 from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.parquet import write_table
@@ -69,6 +70,18 @@ def audit_warehouse(warehouse: Warehouse, findings_path: str) -> DataFrame:
     return stack(results).groupBy("check_kind", "subject").agg(F.expr("sum(result) AS result"))
 
 
+def layer_sizes(warehouse: Warehouse) -> DataFrame:
+    """The `rows_stored` in each `layer` as it is now, without default members, calendars and lines set aside."""
+    specs = {Staging.layer: [staged_table(feed) for feed in FEEDS]}
+    specs |= {layer: [target.spec for target in targets] for layer, targets in STORED_LAYERS.items()}
+    counted = [literal_rows(warehouse.spark, [{"layer": layer} for layer in specs], {"layer": TEXT, "stored": ID})]
+    for layer, tables in specs.items():
+        for table in filter(lambda table: table.exists, map(warehouse.table, tables)):
+            is_real = f"insert_run_no != {UNKNOWN_ID}" if table.spec.default_member else "true"
+            counted.append(table.read().where(is_real).selectExpr(f"'{layer}' AS layer", "1L AS stored"))
+    return stack(counted).groupBy("layer").agg(F.expr("count(stored) AS rows_stored"))
+
+
 def check_warehouse(warehouse: Warehouse) -> DataFrame:
     """Run the standard checks and any further stored ones. They may query every table by its name."""
     targets = (*maps.ALL, *entities.ALL, SALES, *dimensions.ALL, *dimensions.CALENDARS, FACT)

@@ -1,14 +1,16 @@
 """Checks of stored tables, and a table of named SQL checks that analysts can add to."""
 
+import re
 from collections.abc import Mapping
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import map_concurrently
 from tillhouse.conventions import ID, TEXT
 from tillhouse.functions.cleansing import clean_city, clean_street, clean_subcategory
 from tillhouse.operators.integrity import absent_from, one_sided_keys, orphans, uncovered
-from tillhouse.operators.merge import missing_rows
 from tillhouse.operators.rows import stack
 from tillhouse.plans.dimensions import with_parent
 from tillhouse.plans.states import in_known_states
@@ -30,30 +32,47 @@ STANDARD_CHECKS = {
     "layer_mismatches": "SELECT count(*) FROM layer_mismatches",
 }
 
+# A semicolon, or else a quoted text or comment, within which one means nothing.
+_SEMICOLON = re.compile(r""";|('(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/)""", re.DOTALL)
 
-def register_checks(warehouse: Warehouse, checks: Mapping[str, str]) -> int:
-    """Store the checks whose name is new, and count them. Each is a query that gives one number."""
+
+class BrokenCheck(RuntimeError):
+    """The query of a stored check does not run. Register it again with `replace`."""
+
+
+def register_checks(warehouse: Warehouse, checks: Mapping[str, str], replace: bool = False) -> int:
+    """Store checks, each a query that gives one number, and count those that are new or changed.
+
+    A name that is taken keeps its query, unless `replace` is set.
+    """
     table = warehouse.table(CHECK_TABLE)
-    rows = [{"check_name": name, "query": query} for name, query in checks.items()]
-    offered = literal_rows(warehouse.spark, rows, CHECK_TABLE.columns)
-    return table.append(missing_rows(offered, table.read(), ["check_name"]))
+    stored = dict(table.read().collect())
+    wanted = {**stored, **checks} if replace else {**checks, **stored}
+    if wanted != stored:
+        rows = [{"check_name": name, "query": query} for name, query in wanted.items()]
+        table.replace(literal_rows(warehouse.spark, rows, CHECK_TABLE.columns))
+    return len(wanted.items() - stored.items())
 
 
 def run_checks(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The `result` of every stored check. Its query may use `tables` by name.
 
-    The checks become subqueries of one statement, which Spark runs side by side.
+    Each check is a statement of its own, and they run side by side. One that fails raises `BrokenCheck`.
     """
     spark = warehouse.spark
-    checks = warehouse.table(CHECK_TABLE).read().collect()
-    if not checks:
-        return literal_rows(spark, [], {"check_name": TEXT, "result": ID})
-    views = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    results = " UNION ALL ".join(
-        f"SELECT :name_{index} AS check_name, bigint(({check.query}\n)) AS result" for index, check in enumerate(checks)
-    )
-    names = {f"name_{index}": check.check_name for index, check in enumerate(checks)}
-    return spark.sql(f"WITH {views} " + results.replace("{", "{{").replace("}", "}}"), names, **tables)
+
+    def run(check: Row) -> dict[str, Any]:
+        query = _SEMICOLON.sub(lambda found: found[1] or " ", check.query).replace("{", "{{").replace("}", "}}")
+        used = {name: rows for name, rows in tables.items() if name in query.lower()}
+        views = "".join(f", {name} AS (SELECT * FROM {{{name}}})" for name in used)
+        statement = f"WITH _once AS (SELECT {{_name}} AS check_name){views} SELECT *, bigint(({query}\n)) AS result"
+        try:
+            return spark.sql(f"{statement} FROM _once", _name=check.check_name, **used).first().asDict()
+        except Exception as error:
+            raise BrokenCheck(f"check {check.check_name!r} failed: {error}") from error
+
+    results = map_concurrently(spark, run, warehouse.table(CHECK_TABLE).read().collect())
+    return literal_rows(spark, results, {"check_name": TEXT, "result": ID})
 
 
 def broken_references(
@@ -96,8 +115,8 @@ def address_mismatches(lines: DataFrame, addresses: DataFrame, cities: DataFrame
         F.upper(clean_city("city")).alias("city_name"),
         F.expr("upper(state_name) AS state_name"),
     )
-    located = with_parent(addresses, "city_id", cities, "city_id", "city_name", "state_id")
-    stored = with_parent(located, "state_id", states, "state_id", "state_name").selectExpr(
+    places = with_parent(cities, "state_id", states, "state_id", "state_name")
+    stored = with_parent(addresses, "city_id", places, "city_id", "city_name", "state_name").selectExpr(
         "origin AS feed",
         "src_id",
         "upper(address_descr) AS street",

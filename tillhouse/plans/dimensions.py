@@ -120,6 +120,8 @@ class Dimension(MergedTable):
             tracked=tracked or entity.tracked,
             id_column=id_column,
             with_default_member=True,
+            bucket_by=[entity.id_column] if entity.spec.bucket_by else (),
+            bucketwise=True,
         )
 
     def _storable(self, rows: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ class Entity(MergedTable):
     """The table `core_<entity>`, whose members are overwritten in their `tracked` attributes.
 
     Its id is `<prefix>_id`, and a member is stored under its source system and `<prefix>_src_id`.
-    `key_map` is the map that its conformed members come from.
+    `key_map` is the map that its conformed members come from. A `growing` entity is split into buckets.
     """
 
     layer = "entities"
@@ -38,6 +38,8 @@ class Entity(MergedTable):
         tracked: Sequence[str] = (),
         key_map: Target | None = None,
         keys: Sequence[str] | None = None,
+        growing: bool = False,
+        bucketwise: bool = False,
     ):
         self.entity = entity
         self.attributes = attributes
@@ -52,10 +54,12 @@ class Entity(MergedTable):
             tracked=tracked,
             id_column=f"{prefix}_id",
             with_default_member=True,
+            bucket_by=[self.src_id_column] if growing else (),
+            bucketwise=bucketwise,
         )
 
-    def read(self, warehouse: Warehouse) -> DataFrame:
-        return with_origin(super().read(warehouse), self.src_id_column)
+    def read(self, warehouse: Warehouse, since: str = "") -> DataFrame:
+        return with_origin(super().read(warehouse, since), self.src_id_column)
 
     def members(self, warehouse: Warehouse) -> DataFrame:
         """Like `read`, but sure to hold each id once."""
@@ -69,7 +73,7 @@ class Entity(MergedTable):
 class StaticEntity(Entity):
     """An entity of fixed members, known by a name. One is added unless its name is there in any case."""
 
-    def _build(self, run: LoadRun) -> DataFrame:
+    def _build(self, run: LoadRun, inputs: Sequence[DataFrame]) -> DataFrame:
         (name,) = self.keys
         stored = self.read(run.warehouse).select(F.lower(name).alias(name))
         return missing_rows(self.build(run.warehouse.spark), stored, [name])
@@ -78,6 +82,10 @@ class StaticEntity(Entity):
 class ProductHistory(Entity):
     """The product entity, which gains a version whenever a product is sold under a new name."""
 
+    @property
+    def source_keys(self) -> Sequence[str]:
+        return [*self.keys, "product_name"]
+
     def members(self, warehouse: Warehouse) -> DataFrame:
         return self.read(warehouse).where("is_active = 'Y'")
 
@@ -90,8 +98,8 @@ class ProductHistory(Entity):
     def _changes(self, stored: DataFrame, source: DataFrame, adopted: bool) -> DataFrame:
         return unknown_versions(stored, source, self.keys, self.id_column, "product_name")
 
-    def _apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return add_versions(stored, changes, self.keys, self.id_column, "product_name")
+    def _apply(self, stored: DataFrame, changes: DataFrame, last_id: int) -> DataFrame:
+        return add_versions(stored, changes, self.keys, self.id_column, "product_name", last_id)
 
 
 def _named_entity(entity: str, subject: str, seen: Target, key_map: Target) -> Entity:
@@ -126,6 +134,7 @@ ADDRESSES = Entity(
     inputs=[sightings.ADDRESSES, maps.ADDRESSES, maps.CITIES, CITIES],
     tracked=["address_descr", "zip_code"],
     key_map=maps.ADDRESSES,
+    growing=True,
 )
 CUSTOMERS = Entity(
     "customers",
@@ -143,6 +152,8 @@ CUSTOMERS = Entity(
     build=people.customer_members,
     inputs=[sightings.CUSTOMERS, maps.ADDRESSES, ADDRESSES],
     tracked=["customer_first_name", "customer_last_name", "customer_phone_num", "customer_address_id"],
+    growing=True,
+    bucketwise=True,
 )
 EMPLOYEES = Entity(
     "employees",
@@ -192,7 +203,7 @@ CATEGORIES = Entity(
     {"prod_category_name": TEXT, "prod_category_descr": TEXT},
     build=products.category_members,
     inputs=[sightings.CATEGORIES, maps.CATEGORIES],
-    tracked=["prod_category_name", "prod_category_descr"],
+    tracked=["prod_category_name"],
     key_map=maps.CATEGORIES,
 )
 SUBCATEGORIES = Entity(
@@ -201,7 +212,7 @@ SUBCATEGORIES = Entity(
     {"prod_subcategory_name": TEXT, "prod_subcategory_descr": TEXT, "prod_category_id": ID},
     build=products.subcategory_members,
     inputs=[sightings.CATEGORIES, maps.SUBCATEGORIES, CATEGORIES],
-    tracked=["prod_subcategory_name", "prod_subcategory_descr"],
+    tracked=["prod_subcategory_name"],
     key_map=maps.SUBCATEGORIES,
 )
 PRODUCTS = ProductHistory(
@@ -211,6 +222,7 @@ PRODUCTS = ProductHistory(
     build=products.product_versions,
     inputs=[sightings.PRODUCTS, maps.PRODUCTS, maps.SUBCATEGORIES, maps.BRANDS, SUBCATEGORIES, BRANDS],
     key_map=maps.PRODUCTS,
+    growing=True,
 )
 PROMO_CATEGORIES = _named_entity("promo_categories", "promo_category", sightings.PROMOTIONS, maps.PROMO_CATEGORIES)
 PROMO_CHANNELS = _named_entity("promo_channels", "promo_channel", sightings.PROMOTIONS, maps.PROMO_CHANNELS)

@@ -1,6 +1,6 @@
 """The sales fact: ten dimension keys and eight measures per sale, stored by month."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
@@ -13,12 +13,13 @@ from tillhouse.functions.dates import day_from_id, day_id, time_of_day_id, year_
 from tillhouse.functions.measures import MEASURE_COLUMNS, sale_measures
 from tillhouse.operators.calendars import FIRST_CALENDAR_DAY, MonthWindow
 from tillhouse.operators.joins import Lookup, join_on, lookup_all
+from tillhouse.operators.merge import missing_rows
 from tillhouse.operators.versions import disjoint_periods, version_of_day
 from tillhouse.plans import dimensions, entities
 from tillhouse.plans.run import Changes, LoadRun, Target
 from tillhouse.plans.sales import SALES
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import Table, TableSpec
+from tillhouse.sources.tables import Table, TableSpec, in_day_order
 from tillhouse.sources.warehouse import Warehouse
 
 # How many months before the last stored sale a load looks for sales that came late.
@@ -38,10 +39,11 @@ KEY_COLUMNS = {
 }
 FACT_COLUMNS = {"year_month": TEXT, **KEY_COLUMNS, **MEASURE_COLUMNS}
 
-# Beside the version's id, the fact keeps the product's own, which no later version changes.
+# Beside the version's id, the fact keeps the product's own, which no later version changes, and
+# beside the day's id the date itself, since all days before the calendar share one id.
 FACT_TABLE = TableSpec(
     name="fact_sales",
-    columns={**FACT_COLUMNS, "product_id": ID, "ta_insert_dt": DATE, "insert_run_no": INT},
+    columns={**FACT_COLUMNS, "product_id": ID, "sale_dt": DATE, "ta_insert_dt": DATE, "insert_run_no": INT},
     partition_by="year_month",
 )
 
@@ -102,29 +104,29 @@ def fact_rows(sales: DataFrame, lookups: FactLookups, window: MonthWindow) -> Da
             }
         )
         .groupBy(*FACT_COLUMNS)
-        .agg(F.expr("min(product_id) AS product_id"))
+        .agg(F.expr("min(product_id) AS product_id"), F.expr("min(event_dt) AS sale_dt"))
     )
 
 
-def unstored_facts(facts: DataFrame, stored: DataFrame) -> DataFrame:
+def unstored_rows(facts: DataFrame, stored: DataFrame) -> DataFrame:
+    """The fact rows that differ from every stored one in some key or measure."""
+    return missing_rows(facts, stored, list(FACT_COLUMNS))
+
+
+def unstored_sales(facts: DataFrame, stored: DataFrame) -> DataFrame:
     """The fact rows whose sale is not stored, under this or any earlier discount or product version."""
-    known = stored.selectExpr(*_SAME_SALE, "product_id", "product_surr_id")
-    unstored = join_on(facts, known.drop("product_surr_id"), [*_SAME_SALE, "product_id"], "anti", nulls_match=True)
-    # Products without a version for the day share one row, which names only one of them.
-    versionless = known.where(f"product_surr_id = {UNKNOWN_ID}").drop("product_id")
-    return join_on(unstored, versionless, [*_SAME_SALE, "product_surr_id"], "anti", nulls_match=True)
+    known = stored.selectExpr(*_SAME_SALE, "struct(product_surr_id, product_id, sale_dt) AS known")
+    same_product_day = "product_id = known.product_id AND sale_dt = coalesce(known.sale_dt, sale_dt)"
+    same = f"product_surr_id = known.product_surr_id OR {same_product_day}"
+    return join_on(facts, known, _SAME_SALE, "anti", nulls_match=True, condition=same)
 
 
-def append_facts(run: LoadRun, facts: DataFrame, months: Collection[str], marks: Mapping[str, Any]) -> Changes:
-    """Add the rows, which lie in `months`, that the fact lacks. Other months are neither read nor written."""
+def append_facts(run: LoadRun, facts: DataFrame, marks: Mapping[str, Any]) -> Changes:
+    """Add rows to the fact. Months without any are not written."""
     table = run.warehouse.table(FACT_TABLE)
-    if table.exists:
-        facts = unstored_facts(facts, table.read(months))
     rows = facts.selectExpr("*", f"DATE '{run.run_date}' AS ta_insert_dt", f"{run.run_no} AS insert_run_no")
     last_day = day_from_id(F.max("time_day_id")).cast(TEXT)
-    # Files of even size, however full a month is, and in day order so that readers can skip row groups.
-    laid_out = rows.hint("rebalance", "year_month").sortWithinPartitions("year_month", "time_day_id")
-    with table.draft(laid_out, last_day=last_day) as draft:
+    with table.draft(in_day_order(rows, "time_day_id"), last_day=last_day) as draft:
         if draft.row_count:
             last_sale = max(draft.measures["last_day"], table.marks.get("last_sale_dt", ""))
             draft.append({**marks, "last_sale_dt": last_sale})
@@ -156,13 +158,15 @@ class SalesFact(Target):
         self.months_back = months_back
 
     def load(self, run: LoadRun) -> Changes:
-        window = rolling_window(self.table(run.warehouse), run.run_date, self.months_back)
-        return append_facts(run, _own_facts(run.warehouse, window), window.labels, {})
+        table = self.table(run.warehouse)
+        window = rolling_window(table, run.run_date, self.months_back)
+        return append_facts(run, unstored_sales(_own_facts(run.warehouse, window), table.read(window.labels)), {})
 
     def refresh(self, run: LoadRun, facts_of: Callable[[MonthWindow], DataFrame]) -> MonthWindow:
-        """Load the window from sales kept elsewhere, as a step of the run, and return that window."""
-        window = rolling_window(self.table(run.warehouse), run.run_date, self.months_back)
-        run.step(self, lambda: append_facts(run, facts_of(window), window.labels, {}))
+        """Add the window's missing rows from sales kept elsewhere, as a step of the run, and return that window."""
+        table = self.table(run.warehouse)
+        window = rolling_window(table, run.run_date, self.months_back)
+        run.step(self, lambda: append_facts(run, unstored_rows(facts_of(window), table.read(window.labels)), {}))
         return window
 
 

@@ -1,15 +1,25 @@
-"""The whole warehouse load, from the two CSV feeds to the monthly fact."""
+"""The warehouse load, from the two CSV feeds to the monthly fact: as a whole, or one layer at a time."""
 
+from collections.abc import Collection
 from datetime import date
 
 from tillhouse.plans import dimensions, entities, maps
-from tillhouse.plans.fact import ROLLING_MONTHS, SalesFact
+from tillhouse.plans.fact import FACT, ROLLING_MONTHS, SalesFact
 from tillhouse.plans.run import LoadRun, Target
 from tillhouse.plans.sales import SALES
 from tillhouse.plans.staging import StagedLines, Staging
 from tillhouse.sources.feeds import OFFLINE, ONLINE
 from tillhouse.sources.warehouse import Warehouse
 
+# The layers that are loaded from stored tables, in order.
+STORED_LAYERS = {
+    "maps": maps.ALL,
+    "entities": entities.ALL,
+    "sales": (SALES,),
+    "dimensions": dimensions.ALL,
+    "fact": (FACT,),
+}
+
 
 def load_warehouse(
     warehouse: Warehouse,
@@ -20,20 +30,52 @@ def load_warehouse(
     months_back: int = ROLLING_MONTHS,
     keep_going: bool = False,
     hold_future: bool = False,
+    line_per_record: Collection[str] = (),
 ) -> LoadRun:
     """Bring a warehouse up to date with the CSV files of both feeds.
 
     The same call serves the first load, later loads and the restart after a failure: each step
     starts from the stored tables and marks, and publishes all of its work or none. Repeating a run
     changes nothing but the log. With `keep_going`, a failed step is logged and the others go on.
-    With `hold_future`, lines dated after the run are not staged and do not move the marks.
+    For `hold_future` and `line_per_record`, see `stage_feeds`.
     """
     run = LoadRun(warehouse, run_date, StagedLines(warehouse), keep_going)
-    last_day = run_date if hold_future else date.max
-    run.load(Staging(OFFLINE, offline_path, last_day), Staging(ONLINE, online_path, last_day), *dimensions.CALENDARS)
+    run.load(*_staging(offline_path, online_path, run_date, hold_future, line_per_record), *dimensions.CALENDARS)
     return load_layers(run, SALES, SalesFact(months_back))
 
 
+def stage_feeds(
+    warehouse: Warehouse,
+    offline_path: str,
+    online_path: str,
+    run_date: date,
+    *,
+    hold_future: bool = False,
+    line_per_record: Collection[str] = (),
+) -> LoadRun:
+    """Stage the CSV files of both feeds and leave the other layers as they are.
+
+    With `hold_future`, lines dated after the run are not staged and do not move the marks.
+    `line_per_record` names the feeds whose cells hold no line feed, so that their files can be split.
+    """
+    steps = _staging(offline_path, online_path, run_date, hold_future, line_per_record)
+    return LoadRun(warehouse, run_date).load(*steps)
+
+
+def refresh_layer(warehouse: Warehouse, layer: str, run_date: date, months_back: int = ROLLING_MONTHS) -> LoadRun:
+    """Load one of STORED_LAYERS from what the layers before it hold. No feed is read and no other layer changes."""
+    targets = [SalesFact(months_back)] if layer == FACT.layer else STORED_LAYERS[layer]
+    return LoadRun(warehouse, run_date, StagedLines(warehouse)).load(*targets, only_layer=layer)
+
+
+def _staging(
+    offline_path: str, online_path: str, run_date: date, hold_future: bool, line_per_record: Collection[str]
+) -> list[Staging]:
+    last_day = run_date if hold_future else date.max
+    paths = {OFFLINE: offline_path, ONLINE: online_path}
+    return [Staging(feed, path, last_day, feed.name in line_per_record) for feed, path in paths.items()]
+
+
 def load_layers(run: LoadRun, sales: Target, fact: Target) -> LoadRun:
     """Carry staged lines through maps, entities, sales and dimensions into the fact."""
     run.load(*maps.ALL, *entities.ALL).load(sales).load(*dimensions.ALL).load(fact)

@@ -5,11 +5,12 @@ been given out stays, even if the name behind it changes later.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.conventions import DATE, ID, TEXT, UNKNOWN_ID
+from tillhouse.conventions import DATE, ID, TEXT, UNKNOWN_ID, UNKNOWN_TEXT
 from tillhouse.functions.cleansing import clean_city, clean_street, clean_subcategory, clean_zip, strip_quotes
 from tillhouse.functions.packages import PACKAGE_COLUMNS, package_attributes
 from tillhouse.functions.text import or_unknown, title_case
@@ -96,9 +97,8 @@ def latest_names(seen: DataFrame, subject: str) -> DataFrame:
     )
 
 
-def _conform_names(names: DataFrame, name: Column, stored: DataFrame | None) -> DataFrame:
-    # All nameless ids share a member, which each leaves when its first name arrives.
-    return conform(names.withColumn("name", name), ["name"], stored, SOURCE_KEY, settled="src_name IS NOT NULL")
+def _conform_names(names: DataFrame, name: Column, stored: DataFrame | None, released: str = "false") -> DataFrame:
+    return conform(names.withColumn("name", name), ["name"], stored, SOURCE_KEY, follow_renames=True, released=released)
 
 
 def brand_map(brands: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -123,15 +123,23 @@ def promotion_map(promotions: DataFrame, stored: DataFrame | None = None) -> Dat
 
 
 def promo_category_map(promotions: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Promotion category ids, conformed by their name in title case; all names for no discount are one."""
-    conformed = _conform_names(latest_names(promotions, "promo_category"), title_case("src_name"), stored)
-    return unite_synonyms(materialize(conformed), ZERO_DISCOUNT, ZERO_DISCOUNT_SYNONYMS)
+    """Promotion category ids, conformed by their name in title case; all names for no discount are one.
+
+    The one way for a stored id to change is that it newly falls under that rule.
+    """
+    names, name = latest_names(promotions, "promo_category"), title_case("src_name")
+    if stored is None:
+        return unite_synonyms(materialize(_conform_names(names, name, None)), ZERO_DISCOUNT, ZERO_DISCOUNT_SYNONYMS)
+    applies = not names.where(name == ZERO_DISCOUNT).isEmpty()
+    is_synonym = F.exists(F.lit(list(ZERO_DISCOUNT_SYNONYMS)), lambda synonym: synonym.eqNullSafe(name))
+    caught = names.withColumn("caught", is_synonym & F.lit(applies))
+    return _conform_names(caught, F.when(F.col("caught"), ZERO_DISCOUNT).otherwise(name), stored, released="caught")
 
 
 def promo_channel_map(promotions: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Promotion channel ids, conformed by their name in upper case; no name means no discount."""
     name = F.coalesce(F.upper("src_name"), F.lit(NO_DISCOUNT_CHANNEL))
-    return _conform_names(latest_names(promotions, "promo_channel"), name, stored)
+    return _conform_names(latest_names(promotions, "promo_channel"), name, stored).fillna(UNKNOWN_TEXT, ["src_name"])
 
 
 def subcategory_map(categories: DataFrame, category_ids: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -213,9 +221,9 @@ class SpellingMap(MergedTable):
         build: Callable[..., DataFrame],
         inputs: Sequence[Target],
         keys: Sequence[str],
-        tracked: Sequence[str] = (),
+        **merging: Any,
     ):
-        super().__init__(name, {"feed": TEXT, **columns}, build=build, inputs=inputs, keys=keys, tracked=tracked)
+        super().__init__(name, {"feed": TEXT, **columns}, build=build, inputs=inputs, keys=keys, **merging)
 
     def _derived_columns(self) -> dict[str, Column]:
         return lineage("feed")
@@ -224,14 +232,15 @@ class SpellingMap(MergedTable):
 class KeyMap(SpellingMap):
     """A map that gives out conformed ids, so its builder is also shown the ids given out before."""
 
-    def _build(self, run: LoadRun) -> DataFrame:
+    def _build(self, run: LoadRun, inputs: Sequence[DataFrame]) -> DataFrame:
         table = self.table(run.warehouse)
-        return self.build(*self.read_inputs(run.warehouse), stored=table.read() if table.exists else None)
+        return self.build(*inputs, stored=table.read() if table.exists else None)
 
 
-def _name_map(name: str, build: Callable[..., DataFrame], seen: Target) -> KeyMap:
-    values = {"src_name": TEXT, "name": TEXT, "conformed_id": ID}
-    return KeyMap(name, {"src_id": TEXT, **values}, build, [seen], SOURCE_KEY, tracked=list(values))
+def _name_map(name: str, build: Callable[..., DataFrame], seen: Target, *also_tracked: str) -> KeyMap:
+    columns = {"src_id": TEXT, "src_name": TEXT, "name": TEXT, "conformed_id": ID}
+    tracked = ["src_name", "name", *also_tracked]
+    return KeyMap(name, columns, build, [seen], SOURCE_KEY, tracked=tracked, nulls_differ=True)
 
 
 CITY_SPELLINGS = SpellingMap(
@@ -258,6 +267,7 @@ ADDRESSES = KeyMap(
     [sightings.ADDRESSES, CITY_SPELLINGS],
     SOURCE_KEY,
     tracked=["street", "zip"],
+    bucket_by=SOURCE_KEY,
 )
 BRANDS = _name_map("brand_map", brand_map, sightings.BRANDS)
 CATEGORIES = _name_map("category_map", category_map, sightings.CATEGORIES)
@@ -274,8 +284,9 @@ PRODUCTS = KeyMap(
     product_map,
     [sightings.PRODUCTS],
     PRODUCT_KEY,
+    bucket_by=SOURCE_KEY,
 )
-PROMO_CATEGORIES = _name_map("promo_category_map", promo_category_map, sightings.PROMOTIONS)
+PROMO_CATEGORIES = _name_map("promo_category_map", promo_category_map, sightings.PROMOTIONS, "conformed_id")
 PROMO_CHANNELS = _name_map("promo_channel_map", promo_channel_map, sightings.PROMOTIONS)
 PROMOTIONS = _name_map("promotion_map", promotion_map, sightings.PROMOTIONS)
 SUPPLIERS = _name_map("supplier_map", supplier_map, sightings.SUPPLIERS)

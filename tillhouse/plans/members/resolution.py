@@ -31,12 +31,8 @@ def with_members(seen: DataFrame, key_map: DataFrame, key_cells: Sequence[str],
 
 
 def surviving(mapped: str, written: str) -> Column:
-    """The aggregate that picks a member's text: `mapped` for a conformed member, else the greatest `written`.
-
-    The source ids of a conformed member differ only after a rename; the one seen last then decides.
-    """
-    value = f"if({IS_MAPPED}, {mapped}, {written})"
-    return F.expr(f"coalesce(max(struct(if({IS_MAPPED}, last_seen, NULL), {value} AS value)).value, '{UNKNOWN_TEXT}')")
+    """The aggregate that picks a member's text: the greatest `mapped` one if it is conformed, else `written`."""
+    return F.expr(f"coalesce(max(if({IS_MAPPED}, {mapped}, {written})), '{UNKNOWN_TEXT}')")
 
 
 def with_member_id(rows: DataFrame, entity: DataFrame, id_column: str, prefix: str) -> DataFrame:

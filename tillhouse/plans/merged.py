@@ -18,8 +18,8 @@ from tillhouse.conventions import (
     UNKNOWN_ID,
     UNKNOWN_TEXT,
 )
-from tillhouse.operators.keys import with_surrogate_ids
-from tillhouse.operators.merge import apply_changes, pending_changes
+from tillhouse.operators.keys import greatest_id, with_surrogate_ids
+from tillhouse.operators.merge import apply_changes, one_row_per_key, pending_changes
 from tillhouse.plans.run import Changes, LoadRun, Target
 from tillhouse.sources.scratch import materialize_measured
 from tillhouse.sources.tables import TableSpec
@@ -72,7 +72,11 @@ class MergedTable(Target):
 
     Rows match on `keys`. Unknown ones are inserted, with a surrogate id in `id_column` if there is
     one; known ones take the `tracked` columns if one of them differs. Rows carry their lineage and
-    the dates and runs that inserted and last changed them.
+    the dates and runs that inserted and last changed them. Two source rows for one key fail the step.
+
+    A table that grows with the business is split by a hash of `bucket_by`, and a merge rewrites only
+    the buckets it changes. If `build` works `bucketwise` on its first input and nothing else has
+    changed, it is given only the changed buckets of that input.
     """
 
     def __init__(
@@ -86,29 +90,43 @@ class MergedTable(Target):
         tracked: Sequence[str] = (),
         id_column: str | None = None,
         with_default_member: bool = False,
+        nulls_differ: bool = False,
+        bucket_by: Sequence[str] = (),
+        bucketwise: bool = False,
     ):
         columns = {**columns, **LINEAGE_COLUMNS, **AUDIT_COLUMNS}
         default = default_member(columns) if with_default_member else None
-        super().__init__(TableSpec(name=name, columns=columns, default_member=default), inputs)
+        super().__init__(TableSpec(name=name, columns=columns, bucket_by=bucket_by, default_member=default), inputs)
         self.build = build
         self.keys = keys
         self.tracked = tracked
         self.id_column = id_column
+        self.nulls_differ = nulls_differ
+        self.bucketwise = bucketwise
+
+    @property
+    def source_keys(self) -> Sequence[str]:
+        """The columns in which no two source rows may agree."""
+        return self.keys
 
     def load(self, run: LoadRun) -> Changes:
         """Merge, unless no input has changed since the last time: a restart does not redo finished steps."""
-        table = self.table(run.warehouse)
-        inputs = {f"{source.name}_version": source.table(run.warehouse).version for source in self.inputs}
-        if inputs and inputs.items() <= table.marks.items():
+        warehouse, marks = run.warehouse, self.table(run.warehouse).marks
+        versions = {f"{source.name}_version": source.table(warehouse).version for source in self.inputs}
+        changed = [mark for mark, version in versions.items() if marks.get(mark) != version]
+        if versions and not changed:
             return Changes()
-        return self._merge(run, self._storable(self._build(run)), inputs)
+        inputs = self.read_inputs(warehouse)
+        if self.bucketwise and changed == list(versions)[:1]:
+            inputs[0] = self.inputs[0].read(warehouse, since=marks.get(changed[0], ""))
+        return self._merge(run, self._storable(self._build(run, inputs)), versions)
 
     def merge(self, run: LoadRun, rows: DataFrame) -> Changes:
         """Merge rows shaped like those of `build`, but made from other inputs, as a step of the run."""
         return run.step(self, lambda: self._merge(run, self._storable(rows), {}))
 
-    def _build(self, run: LoadRun) -> DataFrame:
-        return self.build(*self.read_inputs(run.warehouse))
+    def _build(self, run: LoadRun, inputs: Sequence[DataFrame]) -> DataFrame:
+        return self.build(*inputs)
 
     def _derived_columns(self) -> dict[str, Column]:
         """The stored columns that follow from the built ones, such as the lineage."""
@@ -124,18 +142,20 @@ class MergedTable(Target):
 
     def _merge(self, run: LoadRun, source: DataFrame, marks: Mapping[str, str]) -> Changes:
         table = self.table(run.warehouse)
-        stored = table.read()
+        stored, source = table.read(), one_row_per_key(source, self.source_keys)
         if not table.exists:
             first = self._first_rows(source).selectExpr("*", "'I' AS action")
             merged = first.unionByName(stored.selectExpr("*", "'N' AS action"), allowMissingColumns=True)
         else:
             # The changes come first: they are usually few, and without any nothing is rewritten.
-            changes, measures = materialize_measured(self._changes(stored, source, table.adopted))
+            changes, measures = materialize_measured(
+                self._changes(stored, source, table.adopted), buckets=F.collect_set(self.spec.bucket())
+            )
             if not measures["rows"]:
-                if marks:
-                    table.publish(table.receipt.folders, marks, row_count=0)
+                table.move_marks(marks)
                 return Changes()
-            merged = self._apply(stored, changes)
+            last_id = greatest_id(stored, self.id_column) if self.id_column else 0
+            merged = self._apply(table.read_buckets(measures["buckets"]), changes, last_id)
 
         today = f"DATE '{run.run_date}'"
         stamped = merged.selectExpr(
@@ -154,7 +174,7 @@ class MergedTable(Target):
         return with_surrogate_ids(source, self.keys, self.id_column) if self.id_column else source
 
     def _changes(self, stored: DataFrame, source: DataFrame, adopted: bool) -> DataFrame:
-        return pending_changes(stored, source, self.keys, self.tracked, unique_keys=not adopted)
+        return pending_changes(stored, source, self.keys, self.tracked, not adopted, self.nulls_differ)
 
-    def _apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return apply_changes(stored, changes, self.keys, self.tracked, self.id_column)
+    def _apply(self, stored: DataFrame, changes: DataFrame, last_id: int) -> DataFrame:
+        return apply_changes(stored, changes, self.keys, self.tracked, self.id_column, last_id, self.nulls_differ)

@@ -181,37 +181,33 @@ def list_addresses(lines: DataFrame, output_dir: str) -> DataFrame:
     return map_concurrently(lines.sparkSession, lambda write: write(), [addresses, cities])[0]
 
 
-def _typed_cells(feed: Feed) -> dict[str, Column]:
-    return {"event_time": feed.event_time(), **{cell: kind.read(cell) for cell, kind in feed.cell_types.items()}}
-
-
-def _bad_columns(feed: Feed, typed: Mapping[str, Column]) -> Column:
+def _bad_columns(feed: Feed) -> Column:
     day, time = feed.cells_for(["sale_date", "sale_time"])
     must_be_valid = {day: "true", time: f"{time} != '{TIME_PLACEHOLDER}'"}
     faults = [
-        F.when(F.expr(must_be_valid.get(cell, f"{cell} IS NOT NULL")) & typed[cell].isNull(), cell)
+        F.when(F.expr(must_be_valid.get(cell, f"{cell} IS NOT NULL")) & F.isnull(f"typed_{cell}"), cell)
         for cell in sorted(feed.cell_types)
     ]
     return F.concat_ws(",", *faults)
 
 
 def validate(feeds: Feeds, output_dir: str) -> DataFrame:
-    """Sort the lines into `<feed>_accepted`, typed, and `<feed>_quarantine`, unchanged but with their faults.
+    """Sort each feed's lines, in one pass, into `<feed>/verdict=accepted` and `<feed>/verdict=quarantine`.
 
+    Every line is written with its cells unchanged, their values as `typed_<cell>`, and its `bad_columns`.
     A cell is at fault if it is filled but invalid, and the sale date also if it is missing. The result
-    holds every line, typed and under the shared names, with its `bad_columns`.
+    holds every line, typed and under the shared names.
     """
-    typed = {feed: _typed_cells(feed) for feed in feeds}
-    judged = {feed: lines.withColumn("bad_columns", _bad_columns(feed, typed[feed])) for feed, lines in feeds.items()}
-
-    def write(part: tuple[Feed, bool]) -> DataFrame:
-        feed, accepted = part
-        if accepted:
-            good = judged[feed].where("bad_columns = ''").drop("bad_columns").withColumns(typed[feed])
-            written = write_table(good, f"{output_dir}/{feed.name}_accepted")
-            return feed.rename(written.selectExpr("*", "'' AS bad_columns"))
-        quarantined = write_table(judged[feed].where("bad_columns != ''"), f"{output_dir}/{feed.name}_quarantine")
-        return feed.rename(quarantined.withColumns(typed[feed]))
-
-    parts = [(feed, accepted) for feed in feeds for accepted in (True, False)]
-    return stack(map_concurrently(next(iter(feeds.values())).sparkSession, write, parts))
+
+    def sort(feed: Feed) -> DataFrame:
+        typed = {f"typed_{cell}": kind.read(cell) for cell, kind in feed.cell_types.items()}
+        judged = (
+            feeds[feed]
+            .withColumns({"event_time": feed.event_time(), **typed})
+            .withColumn("bad_columns", _bad_columns(feed))
+            .withColumn("verdict", F.expr("if(bad_columns = '', 'accepted', 'quarantine')"))
+        )
+        written = write_table(judged, f"{output_dir}/{feed.name}", partition_by="verdict")
+        return feed.rename(written.drop(*feed.cell_types).withColumnsRenamed(dict(zip(typed, feed.cell_types))))
+
+    return stack(map_concurrently(next(iter(feeds.values())).sparkSession, sort, feeds))

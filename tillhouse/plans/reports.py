@@ -18,7 +18,7 @@ from tillhouse.plans import dimensions, maps, sightings
 from tillhouse.plans.fact import FACT
 from tillhouse.plans.sales import SALES
 from tillhouse.plans.staging import staged_table
-from tillhouse.sources.feeds import FEEDS
+from tillhouse.sources.feeds import FEEDS, OFFLINE
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
@@ -66,7 +66,7 @@ def monthly_channel_totals(warehouse: Warehouse) -> DataFrame:
 
 
 def monthly_layer_counts(warehouse: Warehouse) -> DataFrame:
-    """`monthly_channel_totals` with the staged lines and the normalised sales behind each row."""
+    """Staged lines, normalised sales and `monthly_channel_totals` of every channel and month in any layer."""
     keys = ["channel", "year_month"]
     staged = stack(
         warehouse.table(staged_table(feed)).read().selectExpr(f"'{feed.name}' AS channel", "date(event_time) AS day")
@@ -75,8 +75,40 @@ def monthly_layer_counts(warehouse: Warehouse) -> DataFrame:
     staged = staged.groupBy("channel", year_month("day").alias("year_month")).agg(F.expr("count(*) AS staged_lines"))
     sales = SALES.read(warehouse).groupBy("sales_channel_id", "year_month").agg(F.expr("count(*) AS core_rows"))
     totals = monthly_channel_totals(warehouse)
-    counted = join_on(join_on(totals, staged, keys, "left"), _with_channel(sales, warehouse), keys, "left")
-    return counted.select(*keys, "staged_lines", "core_rows", *totals.columns[2:])
+    counted = staged.join(_with_channel(sales, warehouse), keys, "full").join(totals, keys, "full")
+    return counted.fillna(0, ["staged_lines", "core_rows", "fact_rows"])
+
+
+def store_months(warehouse: Warehouse) -> DataFrame:
+    """Each shop's monthly sales, staff, card takings and sales per floor space, ranked by that within its state."""
+    shops = dimensions.SALES_CHANNELS.read(warehouse).where(f"sales_channel_name = '{OFFLINE.name}'")
+    facts = lookup(FACT.read(warehouse), shops.select("sales_channel_id"), ["sales_channel_id"], "semi")
+    by_till = _summed(facts, ["store_id", "year_month", "employee_id", "payment_method_id"], "sales_amount", "profit")
+    staff = dimensions.EMPLOYEES.read(warehouse).where(f"employee_id != {UNKNOWN_ID}")
+    payments = dimensions.PAYMENT_METHODS.read(warehouse).select("payment_method_id", "payment_method_name")
+    monthly = (
+        by_till.join(staff.selectExpr("employee_id", "employee_id AS employee"), "employee_id", "left")
+        .join(payments, "payment_method_id", "left")
+        .withColumn("card_amount", F.expr("if(payment_method_name = 'card', sales_amount, NULL)"))
+        .groupBy("store_id", "year_month")
+        .agg(
+            F.expr("sum(fact_rows) AS fact_rows"),
+            F.expr("count(DISTINCT employee) AS employees"),
+            *money_totals("sales_amount", "profit", "card_amount"),
+        )
+    )
+    described = ["store_name", "city_name", "state_name", "floor_space"]
+    stores = dimensions.STORES.read(warehouse).where(f"store_id != {UNKNOWN_ID}")
+    # At its full width, a total would leave the quotient too few decimals to be rounded only once.
+    per_area = f"CAST(CAST(sales_amount AS decimal(24,2)) / floor_space AS {TOTAL})"
+    rank = "rank() OVER (PARTITION BY year_month, state_name ORDER BY sales_per_floor_space DESC NULLS LAST)"
+    return (
+        monthly.join(stores.selectExpr("store_id", "src_id AS store_key", *described), "store_id", "left")
+        .fillna(dict.fromkeys(described, UNKNOWN_TEXT) | {"floor_space": 0})
+        .select("store_key", "year_month", *described, *monthly.columns[2:])
+        .withColumn("sales_per_floor_space", F.expr(f"if(floor_space > 0, {per_area}, NULL)"))
+        .withColumn("state_rank", F.expr(f"if(sales_per_floor_space IS NULL, NULL, {rank})"))
+    )
 
 
 def _distinct_lines(lines: DataFrame, *cells: str) -> DataFrame:

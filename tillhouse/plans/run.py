@@ -49,8 +49,9 @@ class Target(ABC):
     def table(self, warehouse: Warehouse) -> Table:
         return warehouse.table(self.spec)
 
-    def read(self, warehouse: Warehouse) -> DataFrame:
-        return self.table(warehouse).read()
+    def read(self, warehouse: Warehouse, since: str = "") -> DataFrame:
+        """The stored rows, or only the buckets that have changed `since` some version of the table."""
+        return self.table(warehouse).read_since(since)
 
     def read_inputs(self, warehouse: Warehouse) -> list[DataFrame]:
         return [source.read(warehouse) for source in self.inputs]
@@ -97,13 +98,17 @@ class LoadRun:
         self.failures: list[StepFailed] = []
         self._loads: dict[str, Future] = {}
 
-    def load(self, *targets: Target) -> "LoadRun":
-        """Load the targets and all they are built from. Loads that do not need each other overlap."""
+    def load(self, *targets: Target, only_layer: str | None = None) -> "LoadRun":
+        """Load the targets and all they are built from. Loads that do not need each other overlap.
+
+        With `only_layer`, the tables of other layers are used as they are stored.
+        """
         with ThreadPoolExecutor(_THREADS) as pool:
 
             def start(target: Target) -> Future:
                 if target.name not in self._loads:
-                    inputs = [start(source) for source in target.inputs]
+                    due = [source for source in target.inputs if not only_layer or source.layer in (only_layer, None)]
+                    inputs = [start(source) for source in due]
                     self._loads[target.name] = submit(pool, self.warehouse.spark, self._load_after, target, inputs)
                 return self._loads[target.name]
 

@@ -10,8 +10,7 @@ from tillhouse.conventions import DATE, FIRST_MARK, ID, INT, MONEY, TEXT, UNKNOW
 from tillhouse.functions.cells import as_number, as_quantity
 from tillhouse.functions.dates import year_month
 from tillhouse.functions.text import row_hash
-from tillhouse.operators.joins import Lookup, lookup_all
-from tillhouse.operators.merge import missing_rows
+from tillhouse.operators.joins import Lookup, join_on, lookup_all
 from tillhouse.operators.rows import pick_greatest, stack
 from tillhouse.plans import entities
 from tillhouse.plans.entities import Entity
@@ -21,7 +20,7 @@ from tillhouse.plans.members.trade import PROMOTION_CELLS, SUPPLIER_CELLS
 from tillhouse.plans.run import Changes, LoadRun, Target
 from tillhouse.sources.feeds import FEEDS, ONLINE, ONLINE_PAYMENT
 from tillhouse.sources.scratch import materialize, materialize_measured
-from tillhouse.sources.tables import Table, TableSpec
+from tillhouse.sources.tables import Table, TableSpec, in_day_order
 from tillhouse.sources.warehouse import Warehouse
 
 # Entities found through a map, with the cells of a line that name the member: its id first.
@@ -120,7 +119,7 @@ class CoreSales(Target):
 
     One mark for both feeds would shut out the slower feed's lines; see `deliveries.shared_mark_losses`.
     With `accept_late`, every unread line counts, and repeats are found by comparing with the stored
-    sales of the same months instead.
+    sales of the same days instead.
     """
 
     layer = "sales"
@@ -136,15 +135,13 @@ class CoreSales(Target):
         if lines is None:
             return Changes()
         marks = {feed.name: table.marks.get(feed.name, FIRST_MARK) for feed in FEEDS}
-        bounds = dict.fromkeys(marks, FIRST_MARK) if self.accept_late else marks
-        is_new = " OR ".join(
-            f"feed = '{feed}' AND event_time > TIMESTAMP_NTZ '{mark}'" for feed, mark in bounds.items()
-        )
+        after_marks = [f"feed = '{feed}' AND event_time > TIMESTAMP_NTZ '{mark}'" for feed, mark in marks.items()]
+        is_new = "event_time IS NOT NULL" if self.accept_late else " OR ".join(after_marks)
         sales = normalised_sales(lines.where(is_new), run.warehouse)
         if self.accept_late and table.exists:
             sales = _not_stored(sales, table)
 
-        rows = sales.withColumn("ta_insert_dt", F.lit(run.run_date)).hint("rebalance", "year_month")
+        rows = in_day_order(sales.withColumn("ta_insert_dt", F.lit(run.run_date)), "event_dt")
         latest = {feed: F.expr(f"string(max(if(feed = '{feed}', event_time, NULL)))") for feed in marks}
         with table.draft(rows, **latest) as draft:
             if draft.row_count:
@@ -153,10 +150,14 @@ class CoreSales(Target):
 
 
 def _not_stored(sales: DataFrame, table: Table) -> DataFrame:
-    sales, measures = materialize_measured(sales, months=F.collect_set("year_month"))
-    stored = table.read(measures["months"])
-    as_written = ["keys_hash", *[name for name, kind in SALE_COLUMNS.items() if kind != ID]]
-    return missing_rows(missing_rows(sales, stored, as_written), stored, list(SALE_COLUMNS))
+    """The sales that equal no stored one, neither in their members nor in their keys as written."""
+    sales, measures = materialize_measured(sales, days=F.collect_set("event_dt"))
+    values = [name for name, kind in SALE_COLUMNS.items() if kind != ID]
+    members = f"array({', '.join(entity.id_column for entity in REFERENCED)})"
+    stored = table.read_days("event_dt", measures["days"])
+    known = stored.selectExpr(*values, "keys_hash AS known_keys", f"{members} AS known_members")
+    same = f"keys_hash = known_keys OR {members} = known_members"
+    return join_on(sales, known, values, "anti", nulls_match=True, condition=same)
 
 
 SALES = CoreSales()

@@ -11,40 +11,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.conventions import TEXT, TIMESTAMP
+from tillhouse.operators.joins import join_on
 from tillhouse.plans.run import Changes, LoadRun, Target
 from tillhouse.sources.feeds import OFFLINE, ONLINE, Feed
+from tillhouse.sources.scratch import materialize_measured
 from tillhouse.sources.tables import TableSpec
 
+# For each time of a sighting, the aggregate that finds it and the function that moves it.
+_TIMES = {"first_seen": ("min", "least"), "last_seen": ("max", "greatest")}
+
 
 class Sightings(Target):
-    """The distinct values of some cells per feed. The times are null if all their lines are undated."""
+    """The distinct values of some cells per feed. The `times` are null if all their lines are undated.
+
+    Lines that bring no new value and move none of the times leave the table as it is, and so all that
+    is built from it is skipped.
+    """
 
-    def __init__(self, subject: str, cells: Sequence[str], only: Feed | None = None):
+    def __init__(
+        self,
+        subject: str,
+        cells: Sequence[str],
+        only: Feed | None = None,
+        times: Sequence[str] = tuple(_TIMES),
+        bucket_by: Sequence[str] = (),
+    ):
         self.cells = ["feed", *cells]
         self.only = only
-        columns = {**dict.fromkeys(self.cells, TEXT), "first_seen": TIMESTAMP, "last_seen": TIMESTAMP}
-        super().__init__(TableSpec(name=f"seen_{subject}", columns=columns))
+        self.times = times
+        columns = {**dict.fromkeys(self.cells, TEXT), **dict.fromkeys(times, TIMESTAMP)}
+        super().__init__(TableSpec(name=f"seen_{subject}", columns=columns, bucket_by=bucket_by))
 
-    def of(self, lines: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-        """The sightings in unified lines, added to `earlier` ones."""
+    def of(self, lines: DataFrame) -> DataFrame:
+        """The sightings in unified lines."""
         if self.only:
             lines = lines.where(f"feed = '{self.only.name}'")
-        seen = lines.selectExpr(*self.cells, "event_time AS first_seen", "event_time AS last_seen")
-        if earlier is not None:
-            seen = seen.unionByName(earlier)
-        return seen.groupBy(*self.cells).agg(
-            F.expr("min(first_seen) AS first_seen"), F.expr("max(last_seen) AS last_seen")
-        )
+        return self._added_up(lines.selectExpr(*self.cells, *[f"event_time AS {time}" for time in self.times]))
 
     def load(self, run: LoadRun) -> Changes:
         table = self.table(run.warehouse)
         lines, marks = run.source.unread(table.marks)
-        if lines is not None:
-            table.replace(self.of(lines, table.read() if table.exists else None), marks)
+        if lines is None:
+            return Changes()
+        seen = self.of(lines)
+        if table.exists:
+            news = self._news(seen, table.read())
+            news, measures = materialize_measured(news, buckets=F.collect_set(self.spec.bucket()))
+            if not measures["rows"]:
+                table.move_marks(marks)
+                return Changes()
+            seen = self._added_up(news.unionByName(table.read_buckets(measures["buckets"])))
+        table.replace(seen, marks)
         return Changes()
 
+    def _added_up(self, seen: DataFrame) -> DataFrame:
+        return seen.groupBy(*self.cells).agg(*[F.expr(f"{_TIMES[time][0]}({time}) AS {time}") for time in self.times])
+
+    def _news(self, seen: DataFrame, stored: DataFrame) -> DataFrame:
+        known = stored.withColumnsRenamed({time: f"known_{time}" for time in self.times})
+        unmoved = [f"{_TIMES[time][1]}({time}, known_{time}) <=> known_{time}" for time in self.times]
+        return join_on(seen, known, self.cells, "anti", nulls_match=True, condition=" AND ".join(unmoved))
 
-ADDRESSES = Sightings("addresses", ["address_src_id", "street", "city", "state", "postal_code"])
+
+ADDRESSES = Sightings(
+    "addresses", ["address_src_id", "street", "city", "state", "postal_code"], bucket_by=["address_src_id"]
+)
 BRANDS = Sightings("brands", ["brand_src_id", "brand_name"])
 CATEGORIES = Sightings(
     "categories", ["category_src_id", "category_name", "category_descr", "subcategory", "subcategory_descr"]
@@ -52,6 +83,8 @@ CATEGORIES = Sightings(
 PRODUCTS = Sightings(
     "products",
     ["product_src_id", "product_name", "subcategory", "category_src_id", "category_name", "brand_src_id", "brand_name"],
+    times=["first_seen"],
+    bucket_by=["product_src_id"],
 )
 PROMOTIONS = Sightings(
     "promotions",
@@ -79,6 +112,7 @@ CUSTOMERS = Sightings(
         "address_src_id",
     ],
     only=ONLINE,
+    bucket_by=["customer_key"],
 )
 EMPLOYEES = Sightings(
     "employees",
@@ -107,4 +141,4 @@ STORES = Sightings(
     ],
     only=OFFLINE,
 )
-PAYMENTS = Sightings("payments", ["payment_type"], only=OFFLINE)
+PAYMENTS = Sightings("payments", ["payment_type"], only=OFFLINE, times=["first_seen"])

@@ -1,5 +1,6 @@
 """Staging: feed lines stored with all their cells unchanged, plus their event time."""
 
+import re
 from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
@@ -9,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.conventions import DATE, FIRST_MARK, ID, INT, TEXT, TIMESTAMP
+from tillhouse.operators.merge import missing_rows
 from tillhouse.operators.rows import stack
 from tillhouse.plans.run import Changes, LoadRun, Target
 from tillhouse.sources.feeds import FEEDS, Feed, read_csv, unify
+from tillhouse.sources.parquet import watch
 from tillhouse.sources.tables import Table, TableSpec
 from tillhouse.sources.warehouse import Warehouse
 
@@ -27,6 +30,11 @@ def undated_table(feed: Feed) -> TableSpec:
     return TableSpec(name=f"undated_{feed.name}", columns={**dict.fromkeys(feed.cells, TEXT), "copies": ID})
 
 
+def finished_files_table(feed: Feed) -> TableSpec:
+    """The files that have nothing more to give, each with the size and modification time it then had."""
+    return TableSpec(name=f"finished_{feed.name}_files", columns={"file": TEXT, "bytes": ID, "modified": ID})
+
+
 def stage_lines(
     table: Table, lines: DataFrame, run_no: int, set_aside: Callable[[DataFrame], None], marks: Mapping[str, Any]
 ) -> int:
@@ -51,26 +59,49 @@ class Staging(Target):
     The mark is the greatest event time staged so far. So the files may hold lines staged before,
     but lines that arrive late are left out; `streaming.staging` goes by file instead. Lines
     dated after `last_day` are held back, so that one mistyped year cannot carry the mark away.
+
+    Only new or changed files are parsed, and those with lines held back. Files are noted as finished
+    after their lines are published; if that fails, they are read again and the mark keeps their lines out.
     """
 
     layer = "staging"
 
-    def __init__(self, feed: Feed, path: str, last_day: date = date.max):
+    def __init__(self, feed: Feed, path: str, last_day: date = date.max, line_per_record: bool = False):
         super().__init__(staged_table(feed))
         self.feed = feed
         self.path = path
         self.last_day = last_day
+        self.line_per_record = line_per_record
 
     def load(self, run: LoadRun) -> Changes:
-        lines = read_csv(run.warehouse.spark, self.path, self.feed.cells)
-        if "delivered_on" not in lines.columns:
-            lines = lines.withColumn("delivered_on", F.lit(run.run_date))
+        finished = run.warehouse.table(finished_files_table(self.feed))
+        listed = run.warehouse.spark.read.format("binaryFile").load(self.path).selectExpr(
+            "path", "_metadata.file_path AS file", "length AS bytes", "unix_millis(modificationTime) AS modified"
+        )
+        unfinished = missing_rows(listed, finished.read(), list(finished.spec.columns))
+        paths = [path for (path,) in unfinished.select("path").collect()]
+        if not paths:
+            return Changes()
+
         table = self.table(run.warehouse)
-        mark = table.marks.get("event_time", FIRST_MARK)
-        first, last = f"TIMESTAMP_NTZ '{mark}' + INTERVAL 1 SECOND", f"TIMESTAMP_NTZ '{self.last_day} 23:59:59'"
-        timed = lines.withColumn("event_time", self.feed.event_time())
-        new = timed.where(f"coalesce(event_time BETWEEN {first} AND {last}, true)")
-        return Changes(stage_lines(table, new, run.run_no, partial(self._set_aside, run.warehouse), {}))
+        is_new = f"event_time > TIMESTAMP_NTZ '{table.marks.get('event_time', FIRST_MARK)}'"
+        is_held = f"event_time > TIMESTAMP_NTZ '{self.last_day} 23:59:59'"
+        lines, reading = watch(self._read(run, paths), held=F.expr(f"collect_set(if({is_held}, file, NULL))"))
+        due = lines.where(f"coalesce({is_new} AND NOT {is_held}, true)")
+        staged = stage_lines(table, due, run.run_no, partial(self._set_aside, run.warehouse), {})
+        finished.append(unfinished.where(~F.col("file").isin(reading.get["held"])))
+        return Changes(staged)
+
+    def _read(self, run: LoadRun, paths: list[str]) -> DataFrame:
+        """The lines with their `file`, event time, and the day that their folder names or else that of the run."""
+        literally = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+        named_day = "try_cast(regexp_extract(_metadata.file_path, '/delivered_on=([^/]+)/') AS date)"
+        return (
+            read_csv(run.warehouse.spark, literally, self.feed.cells, self.line_per_record)
+            .selectExpr(*self.feed.cells, "_metadata.file_path AS file", f"{named_day} AS delivered_on")
+            .withColumn("delivered_on", F.coalesce("delivered_on", F.lit(run.run_date)))
+            .withColumn("event_time", self.feed.event_time())
+        )
 
     def _set_aside(self, warehouse: Warehouse, undated: DataFrame) -> None:
         """Store the copies beyond those already set aside, so that reading a file again adds none."""

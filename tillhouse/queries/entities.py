@@ -1,5 +1,7 @@
 """Jobs that load the normalised layer."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tillhouse.plans import adopted, entities, sightings
 from tillhouse.plans.entities import Entity
 from tillhouse.plans.members.people import linked_customers
 from tillhouse.plans.members.places import latest_stores
+from tillhouse.plans.members.resolution import MEMBER, member_columns
 from tillhouse.plans.merged import action_of
 from tillhouse.plans.run import LoadRun
 from tillhouse.plans.sales import SALES
@@ -132,6 +135,38 @@ def load_entity_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return origins.groupBy("entity", "origin").agg(F.expr("count(*) AS row_count"))
 
 
+# The entities whose members are conformed by name, each with the values that later loads overwrite.
+_OVERWRITTEN = {
+    entities.SUPPLIERS: ["supplier_name AS name", "supplier_phone_num AS phone", "supplier_email AS email"],
+    entities.PROMOTIONS: ["promo_name AS name", "promo_discount AS discount"],
+    entities.BRANDS: ["brand_name AS name"],
+    entities.CATEGORIES: ["prod_category_name AS name"],
+    entities.PROMO_CATEGORIES: ["promo_category_name AS name"],
+    entities.PROMO_CHANNELS: ["promo_channel_name AS name"],
+}
+
+
+def load_entities_incremental(
+    spark: SparkSession, data_dir: str, first_run: date = MID_YEAR_RUN, run_date: date = CLOSING_RUN
+) -> DataFrame:
+    """Load all maps and entities in two runs, the second with the web feed's later deliveries (`followup_feed`) too.
+
+    Lists the members of the entities conformed by name, with their number of source ids and what the
+    second run did to them. Members never split or vanish, however their source ids are renamed.
+    """
+    followup = ONLINE.align(read_table(spark, data_dir, "followup_feed", ONLINE.delivered_schema))
+    run = replay_in_two_runs(stack([read_lines(spark, data_dir), followup]), first_run, run_date, *entities.ALL)
+
+    def listed(entity: Entity) -> DataFrame:
+        key_map = entity.key_map.read(run.warehouse).selectExpr(*member_columns("conformed_id", []))
+        members = entity.read(run.warehouse).join(key_map.groupBy(*MEMBER).count(), list(MEMBER), "left")
+        outcome = ["coalesce(count, 0) AS mapped_ids", f"{action_of(run)} AS action"]
+        return _members(members, entity, f"'{entity.entity}' AS entity", *_OVERWRITTEN[entity], *outcome)
+
+    values = ["name", "phone", "email", "discount"]
+    return stack(map(listed, _OVERWRITTEN)).select("entity", *MEMBER, "member_id", *values, "mapped_ids", "action")
+
+
 def load_core_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalised sales, with each of their eight ids spelled out as the key of its member."""
     warehouse = replay_once(spark, data_dir, SALES).warehouse
@@ -154,9 +189,11 @@ def load_core_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_all(SALES.read(warehouse), lookups).selectExpr("event_dt", "sales_time", *labels, *measures)
 
 
-def upsert_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_employees(
+    spark: SparkSession, data_dir: str, first_run: date = MID_YEAR_RUN, run_date: date = CLOSING_RUN
+) -> DataFrame:
     """The employees after a mid-year and a closing run; the second overwrites only phone, email and job."""
-    run = replay_in_two_runs(spark, data_dir, entities.EMPLOYEES, feeds=[OFFLINE])
+    run = replay_in_two_runs(read_lines(spark, data_dir, [OFFLINE]), first_run, run_date, entities.EMPLOYEES)
     return (
         entities.EMPLOYEES.read(run.warehouse)
         .where(f"employee_id != {UNKNOWN_ID}")
@@ -176,11 +213,13 @@ def upsert_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def upsert_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_stores(
+    spark: SparkSession, data_dir: str, first_run: date = MID_YEAR_RUN, run_date: date = CLOSING_RUN
+) -> DataFrame:
     """The stores after a mid-year and a closing run, without resolving their addresses; opening dates stay."""
     lines, warehouse = read_lines(spark, data_dir, [OFFLINE]), Warehouse.in_scratch(spark)
-    for run_date, seen in ((MID_YEAR_RUN, delivered_before(lines, MID_YEAR_RUN)), (CLOSING_RUN, lines)):
-        entities.STORES.merge(LoadRun(warehouse, run_date), latest_stores(sightings.STORES.of(seen)))
+    for day, seen in ((first_run, delivered_before(lines, first_run)), (run_date, lines)):
+        entities.STORES.merge(LoadRun(warehouse, day), latest_stores(sightings.STORES.of(seen)))
     return (
         entities.STORES.read(warehouse)
         .where(f"store_id != {UNKNOWN_ID}")

@@ -1,14 +1,16 @@
 """Jobs that conform the keys and spellings of the two feeds."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.conventions import TEXT, UNKNOWN_TEXT
+from tillhouse.conventions import TEXT
 from tillhouse.functions.packages import package_attributes
 from tillhouse.operators.rows import stack
 from tillhouse.plans import maps
 from tillhouse.plans.merged import action_of
-from tillhouse.queries.replay import loaded, repeat, replay_in_two_runs, replay_once
+from tillhouse.queries.replay import CLOSING_RUN, MID_YEAR_RUN, loaded, repeat, replay_in_two_runs, replay_once
 from tillhouse.sources.feeds import read_lines
 from tillhouse.sources.literals import literal_rows
 
@@ -38,9 +40,11 @@ def map_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded(spark, data_dir, maps.ADDRESSES).select(*_ADDRESS_MAP)
 
 
-def map_addresses_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_addresses_incremental(
+    spark: SparkSession, data_dir: str, first_run: date = MID_YEAR_RUN, run_date: date = CLOSING_RUN
+) -> DataFrame:
     """The address map after a mid-year and a closing run, with what the second did to each row."""
-    run = replay_in_two_runs(spark, data_dir, maps.ADDRESSES)
+    run = replay_in_two_runs(read_lines(spark, data_dir), first_run, run_date, maps.ADDRESSES)
     return maps.ADDRESSES.read(run.warehouse).selectExpr(*_ADDRESS_MAP, f"{action_of(run)} AS action")
 
 
@@ -66,7 +70,7 @@ def map_promo_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_promo_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One id per promotion channel; a channel that never has a name means "no discount"."""
-    return loaded(spark, data_dir, maps.PROMO_CHANNELS).select(*_NAME_MAP).fillna(UNKNOWN_TEXT)
+    return loaded(spark, data_dir, maps.PROMO_CHANNELS).select(*_NAME_MAP)
 
 
 def map_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +95,11 @@ def map_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded(spark, data_dir, maps.PRODUCTS).select(*_PRODUCT_MAP)
 
 
-def map_products_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_products_incremental(
+    spark: SparkSession, data_dir: str, first_run: date = MID_YEAR_RUN, run_date: date = CLOSING_RUN
+) -> DataFrame:
     """The product map after a mid-year and a closing run, with the run that inserted each row."""
-    run = replay_in_two_runs(spark, data_dir, maps.PRODUCTS)
+    run = replay_in_two_runs(read_lines(spark, data_dir), first_run, run_date, maps.PRODUCTS)
     return maps.PRODUCTS.read(run.warehouse).selectExpr(*_PRODUCT_MAP, "insert_run_no AS run_no")
 
 

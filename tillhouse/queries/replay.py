@@ -10,7 +10,7 @@ from tillhouse.sources.feeds import FEEDS, Feed, read_lines
 from tillhouse.sources.parquet import table_path
 from tillhouse.sources.warehouse import Warehouse
 
-# The run dates of a replay: one in the middle of the archived year, and one after its last delivery.
+# The default run dates of a replay: one in the middle of the archived year, and one after its last delivery.
 MID_YEAR_RUN = date(2024, 7, 1)
 CLOSING_RUN = date(2025, 2, 1)
 
@@ -31,11 +31,11 @@ def repeat(run: LoadRun, *targets: Target) -> LoadRun:
     return LoadRun(run.warehouse, run.run_date, run.source).load(*targets)
 
 
-def replay_in_two_runs(spark: SparkSession, data_dir: str, *targets: Target, feeds: Iterable[Feed] = FEEDS) -> LoadRun:
-    """Load the targets from the lines delivered by mid-year, then merge in all lines."""
-    lines, warehouse = read_lines(spark, data_dir, feeds), Warehouse.in_scratch(spark)
-    LoadRun(warehouse, MID_YEAR_RUN, GivenLines(delivered_before(lines, MID_YEAR_RUN))).load(*targets)
-    return LoadRun(warehouse, CLOSING_RUN, GivenLines(lines)).load(*targets)
+def replay_in_two_runs(lines: DataFrame, first_run: date, run_date: date, *targets: Target) -> LoadRun:
+    """Load the targets from the lines delivered before `first_run`, and merge in the others on `run_date`."""
+    warehouse = Warehouse.in_scratch(lines.sparkSession)
+    LoadRun(warehouse, first_run, GivenLines(delivered_before(lines, first_run))).load(*targets)
+    return LoadRun(warehouse, run_date, GivenLines(lines.where(f"delivered_on >= DATE '{first_run}'"))).load(*targets)
 
 
 def loaded(spark: SparkSession, data_dir: str, target: Target) -> DataFrame:

@@ -1,10 +1,22 @@
-"""Sales reports and the two models."""
+"""Sales reports and the two models.
 
-from datetime import date
+A report with a `run_date` covers the sales that a first load of the fact takes on that day: those from
+two months before the calendar starts through the month after the run.
+"""
+
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.calendars import FIRST_CALENDAR_DAY, date_dimension, time_dimension
+from tillhouse.functions.dates import day_id
+from tillhouse.operators.calendars import (
+    FIRST_CALENDAR_DAY,
+    MonthWindow,
+    calendar_days,
+    date_dimension,
+    month_start,
+    time_dimension,
+)
 from tillhouse.plans import reports
 from tillhouse.plans.category_model import name_examples, propose_categories
 from tillhouse.plans.demand_forecast import daily_demand, forecast_demand
@@ -13,10 +25,6 @@ from tillhouse.queries.replay import MID_YEAR_RUN
 from tillhouse.queries.star import FACT_RUN, StoredSales, stored_customers
 from tillhouse.sources.feeds import read_lines
 
-# The forecast holds out the last full month of the stored sales.
-LAST_TRAINING_DAY = date(2023, 11, 30)
-LAST_FORECAST_DAY = date(2023, 12, 31)
-
 
 def monthly_sales_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales and profit per channel and conformed brand, straight from the raw feeds."""
@@ -28,46 +36,57 @@ def top_products_across_channels(spark: SparkSession, data_dir: str) -> DataFram
     return reports.top_products(read_lines(spark, data_dir))
 
 
-def profit_by_product_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+def profit_by_product_hierarchy(spark: SparkSession, data_dir: str, run_date: date = FACT_RUN) -> DataFrame:
     """Sales and profit per subcategory and category, with a grand total."""
     stored = StoredSales(spark, data_dir)
-    return reports.product_hierarchy_profit(stored.facts(), stored.products)
+    return reports.product_hierarchy_profit(stored.facts(opening_window(run_date)), stored.products)
 
 
-def promotion_discount_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def promotion_discount_report(spark: SparkSession, data_dir: str, run_date: date = FACT_RUN) -> DataFrame:
     """What each promotion sold, gave away and earned in each channel."""
     stored = StoredSales(spark, data_dir)
-    return reports.promotion_results(stored.facts(), stored.promotions)
+    return reports.promotion_results(stored.facts(opening_window(run_date)), stored.promotions)
 
 
-def sales_by_customer_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_customer_geography(spark: SparkSession, data_dir: str, run_date: date = FACT_RUN) -> DataFrame:
     """Monthly web sales and buyers by the customer's state and city."""
-    return reports.customer_geography(StoredSales(spark, data_dir).facts(), stored_customers(spark, data_dir))
+    facts = StoredSales(spark, data_dir).facts(opening_window(run_date))
+    return reports.customer_geography(facts, stored_customers(spark, data_dir))
 
 
-def sales_by_weekday_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_weekday_and_hour(spark: SparkSession, data_dir: str, run_date: date = FACT_RUN) -> DataFrame:
     """When each channel sells, by weekday and hour."""
-    return reports.weekday_hours(StoredSales(spark, data_dir).facts(), date_dimension(spark), time_dimension(spark))
+    window = opening_window(run_date)
+    calendars = date_dimension(spark, last=window.last_day), time_dimension(spark)
+    return reports.weekday_hours(StoredSales(spark, data_dir).facts(window), *calendars)
 
 
 def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every day of the loaded months with all its calendar attributes and its sales, idle days included."""
-    days = date_dimension(spark, FIRST_CALENDAR_DAY, opening_window(FACT_RUN).last_day)
-    return reports.sales_calendar(StoredSales(spark, data_dir).facts(), days, "time_day_id")
+    """Every day from the first month with a stored sale to the last, with its calendar attributes and its sales."""
+    stored = StoredSales(spark, data_dir)
+    first, last = stored.sales.selectExpr("trunc(min(event_dt), 'month')", "last_day(max(event_dt))").first()
+    days = calendar_days(spark, first or date.max, last or date.min)
+    on_real_days = stored.facts(MonthWindow()).withColumn("time_day_id", day_id("sale_dt"))
+    return reports.sales_calendar(on_real_days, days, "time_day_id")
 
 
 def sales_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every second of the day with its clock attributes and its sales, idle seconds included."""
-    return reports.sales_calendar(StoredSales(spark, data_dir).facts(), time_dimension(spark), "time_of_day_id")
+    """Every second of the day with its clock attributes and all stored sales made in it, idle seconds included."""
+    facts = StoredSales(spark, data_dir).facts(MonthWindow())
+    return reports.sales_calendar(facts, time_dimension(spark), "time_of_day_id")
+
 
+def predict_product_category(spark: SparkSession, data_dir: str, run_date: date = MID_YEAR_RUN) -> DataFrame:
+    """A proposed category for each product name that is unfiled or was not delivered before `run_date`."""
+    return propose_categories(name_examples(read_lines(spark, data_dir)), run_date)
 
-def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A proposed category for each product name that is unfiled or was first delivered after mid-year."""
-    return propose_categories(name_examples(read_lines(spark, data_dir)), MID_YEAR_RUN)
 
+def forecast_category_demand(spark: SparkSession, data_dir: str, run_date: date = FACT_RUN) -> DataFrame:
+    """Each category's forecast daily demand for the last full month before the run, which is held out.
 
-def forecast_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's forecast daily demand for the held-out month, beside the actual and a baseline."""
+    The actual demand and a baseline stand beside it.
+    """
     stored = StoredSales(spark, data_dir)
-    demand = daily_demand(stored.facts(), stored.products)
-    return forecast_demand(demand, FIRST_CALENDAR_DAY, LAST_TRAINING_DAY, LAST_FORECAST_DAY)
+    demand = daily_demand(stored.facts(opening_window(run_date)), stored.products)
+    last_training_day, last_day = (month_start(run_date, months) - timedelta(days=1) for months in (-1, 0))
+    return forecast_demand(demand, FIRST_CALENDAR_DAY, last_training_day, last_day)

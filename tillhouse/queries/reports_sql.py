@@ -82,7 +82,12 @@ FROM (SELECT *, strptime(nullif(time_day_id, 19000101)::TEXT, '%Y%m%d') AS day F
 _CALENDAR_TOTALS = """count(quantity) AS fact_rows, coalesce(sum(quantity), 0)::BIGINT AS quantity,
     sum(sales_amount) AS sales_amount, sum(profit) AS profit"""
 
-DAILY_SALES_CALENDAR = f"""{FACT}
+_ALL_FACTS = f"""{FACT}
+, all_facts AS (SELECT * EXCLUDE (event_dt, ta_insert_dt), min(event_dt) AS sale_dt FROM sale_rows GROUP BY ALL)
+, span AS (SELECT date_trunc('month', min(event_dt)) AS first_day, last_day(max(event_dt)) AS last_day FROM core_sales)
+"""
+
+DAILY_SALES_CALENDAR = f"""{_ALL_FACTS}
 , days AS (
     SELECT strftime(day, '%Y%m%d')::INTEGER AS time_day_id, day AS time_day_dt, dayname(day) AS day_name,
         dayofweek(day)::INTEGER AS day_number_in_week, day(day)::INTEGER AS day_number_in_month,
@@ -94,25 +99,26 @@ DAILY_SALES_CALENDAR = f"""{FACT}
         max(day) OVER quarters AS quarter_ending_dt, strftime(min(day) OVER quarters, '%Y-%m') AS quarter_descr,
         year(day)::INTEGER AS year_number, (count(*) OVER years)::INTEGER AS days_in_year,
         max(day) OVER years AS year_ending_dt
-    FROM (SELECT range::DATE AS day FROM range(DATE '2022-01-01', DATE '2025-01-01', INTERVAL 1 DAY))
+    FROM (
+        SELECT unnest(range(first_day - INTERVAL 1 YEAR, last_day + INTERVAL 1 YEAR, INTERVAL 1 DAY))::DATE AS day
+        FROM span
+    )
     WINDOW months AS (PARTITION BY year(day), month(day)), quarters AS (PARTITION BY year(day), quarter(day)),
         years AS (PARTITION BY year(day))
-    UNION ALL
-    SELECT 19000101, day, 'n.a', -1, -1, -1, -1, -1, day, -1, 'n.a', -1, day, 'n.a', -1, day, 'n.a', -1, -1, day
-    FROM (SELECT DATE '1900-01-01' AS day)
 )
 SELECT days.*, {_CALENDAR_TOTALS}
-FROM days LEFT JOIN fact USING (time_day_id) WHERE time_day_id <= 20240229 GROUP BY ALL
+FROM days JOIN span ON time_day_dt BETWEEN first_day AND last_day LEFT JOIN all_facts ON sale_dt = time_day_dt
+GROUP BY ALL
 """
 
-TIME_OF_DAY_SALES = f"""{FACT}
+TIME_OF_DAY_SALES = f"""{_ALL_FACTS}
 , seconds AS (
     SELECT row_number() OVER (ORDER BY range)::INTEGER AS time_of_day_id, strftime(range, '%H:%M:%S') AS time_of_day,
         hour(range)::INTEGER AS hour_24, strftime(range, '%I %p') AS hour_12, minute(range)::INTEGER AS minute_of_hour,
         second(range)::INTEGER AS second_of_minute
     FROM range(TIMESTAMP '2000-01-01', TIMESTAMP '2000-01-02', INTERVAL 1 SECOND)
 )
-SELECT seconds.*, {_CALENDAR_TOTALS} FROM seconds LEFT JOIN fact USING (time_of_day_id) GROUP BY ALL
+SELECT seconds.*, {_CALENDAR_TOTALS} FROM seconds LEFT JOIN all_facts USING (time_of_day_id) GROUP BY ALL
 """
 
 # The start of a WITH clause: every product name, with its category and whether the model learns from it.

@@ -20,7 +20,7 @@ from tillhouse.queries.replay import CLOSING_RUN, adopting_run, replay_once
 from tillhouse.sources.parquet import read_table, read_tables
 from tillhouse.sources.warehouse import Warehouse
 
-# The run dates for the existing warehouse's sales: the middle of its last year, and after its end.
+# The default run dates for the existing warehouse's sales: the middle of its last year, and after its end.
 INTERIM_FACT_RUN = date(2023, 7, 1)
 FACT_RUN = date(2024, 1, 15)
 
@@ -36,7 +36,7 @@ class StoredSales:
     def lookups(self, window: MonthWindow) -> FactLookups:
         return FactLookups.of_tables(self.products, self.customers, self.promotions, window)
 
-    def facts(self, window: MonthWindow = opening_window(FACT_RUN), loaded_by: date | None = None) -> DataFrame:
+    def facts(self, window: MonthWindow, loaded_by: date | None = None) -> DataFrame:
         """The fact rows of the window, from all sales or from those stored by a given day."""
         sales = self.sales.where(f"ta_insert_dt <= DATE '{loaded_by}'") if loaded_by else self.sales
         return fact_rows(sales, self.lookups(window), window)
@@ -154,20 +154,26 @@ def sync_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_sales_fact(spark: SparkSession, data_dir: str, run_date: date = FACT_RUN) -> DataFrame:
     """The monthly fact, loaded from the sales of an existing warehouse in one run."""
-    run = LoadRun(Warehouse.in_scratch(spark), FACT_RUN)
+    run = LoadRun(Warehouse.in_scratch(spark), run_date)
     FACT.refresh(run, StoredSales(spark, data_dir).facts)
     return FACT.read(run.warehouse).selectExpr(*FACT_COLUMNS)
 
 
-def reload_fact_window(spark: SparkSession, data_dir: str, months_back: int = ROLLING_MONTHS) -> DataFrame:
-    """Load the fact at mid-year, after the year and once more, and report each run's window month by month."""
+def reload_fact_window(
+    spark: SparkSession,
+    data_dir: str,
+    months_back: int = ROLLING_MONTHS,
+    first_run: date = INTERIM_FACT_RUN,
+    run_date: date = FACT_RUN,
+) -> DataFrame:
+    """Load the fact on `first_run` and twice on `run_date`, and report each run's window month by month."""
     stored, warehouse, fact = StoredSales(spark, data_dir), Warehouse.in_scratch(spark), SalesFact(months_back)
     windows = []
-    for run_date in (INTERIM_FACT_RUN, FACT_RUN, FACT_RUN):
-        run = LoadRun(warehouse, run_date)
-        window = fact.refresh(run, partial(stored.facts, loaded_by=run_date))
+    for day in (first_run, run_date, run_date):
+        run = LoadRun(warehouse, day)
+        window = fact.refresh(run, partial(stored.facts, loaded_by=day))
         windows.append(window.months(spark).selectExpr(f"{run.run_no} AS run_no", "*"))
     added = fact.read(warehouse).groupBy("year_month", "insert_run_no").agg(F.expr("count(*) AS added"))
     return (

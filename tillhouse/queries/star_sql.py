@@ -4,7 +4,7 @@ from tillhouse.queries.entities_sql import ENTITIES
 from tillhouse.queries.lines_sql import LINES, valid_time
 
 
-def _quotient(dividend: str, divisor: str) -> str:
+def quotient(dividend: str, divisor: str) -> str:
     """Money divided by an integer, rounded half away from zero in whole-number arithmetic."""
     cents, by = f"(({dividend}) * 100)::HUGEINT", f"nullif({divisor}, 0)::HUGEINT"
     rounded = f"sign({cents} * {by}) * ((2 * abs({cents}) + abs({by})) // (2 * abs({by})))"
@@ -13,10 +13,10 @@ def _quotient(dividend: str, divisor: str) -> str:
 
 # The eight measures, from unit cost c, quantity q, amount s and a discount of d percent.
 MEASURES = f"""c::DECIMAL(18, 2) AS unit_cost,
-    {_quotient('s::DECIMAL(20, 2) * 100', 'q::BIGINT * (100 - d)')} AS regular_unit_price,
-    {_quotient('s::DECIMAL(20, 2)', 'q')} AS discounted_unit_price, q AS quantity,
+    {quotient('s::DECIMAL(20, 2) * 100', 'q::BIGINT * (100 - d)')} AS regular_unit_price,
+    {quotient('s::DECIMAL(20, 2)', 'q')} AS discounted_unit_price, q AS quantity,
     (c::DECIMAL(20, 2) * q)::DECIMAL(18, 2) AS extended_cost,
-    ({_quotient('s::DECIMAL(20, 2) * 100', '100 - d')} - s)::DECIMAL(18, 2) AS discount_amount,
+    ({quotient('s::DECIMAL(20, 2) * 100', '100 - d')} - s)::DECIMAL(18, 2) AS discount_amount,
     s::DECIMAL(18, 2) AS sales_amount, (s - c::DECIMAL(20, 2) * q)::DECIMAL(18, 2) AS profit"""
 
 DAY_ID = "if(year(event_dt) < 2022, 19000101, strftime(event_dt, '%Y%m%d')::INTEGER)"

@@ -204,7 +204,7 @@ FEEDS = (OFFLINE, ONLINE)
 # Standard CSV in which an empty cell is null and "" is empty text. Spark would read both as null
 # unless its null marker is something else; this one is longer than any cell can be.
 _CSV = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
-_CSV_READING = {**_CSV, "nullValue": "\0" * 256, "multiLine": "true", "mode": "PERMISSIVE"}
+_CSV_READING = {**_CSV, "nullValue": "\0" * 256, "mode": "PERMISSIVE"}
 _CSV_WRITING = {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
@@ -212,12 +212,20 @@ def _all_text(columns: Iterable[str]) -> str:
     return ", ".join(f"{name} {TEXT}" for name in columns)
 
 
-def read_csv(spark: SparkSession, path: str | list[str], columns: Iterable[str]) -> DataFrame:
+def _reading(line_per_record: bool) -> dict[str, str]:
+    # Naming the line separator keeps a carriage return within a cell from ending the record.
+    return _CSV_READING | ({"lineSep": "\n"} if line_per_record else {"multiLine": "true"})
+
+
+def read_csv(
+    spark: SparkSession, path: str | list[str], columns: Iterable[str], line_per_record: bool = False
+) -> DataFrame:
     """Read CSV files with a header, every cell as text, so that no bad cell can fail the read.
 
-    Cells may hold line breaks, so a file is read by one task: large feeds should come as many files.
+    `line_per_record` declares that a bare line feed ends each record and occurs in no cell. A file can
+    then be split among any number of tasks; otherwise one task must read it from its start.
     """
-    return spark.read.schema(_all_text(columns)).options(**_CSV_READING).csv(path)
+    return spark.read.schema(_all_text(columns)).options(**_reading(line_per_record)).csv(path)
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: str | None = None) -> None:
@@ -225,10 +233,12 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists", partition
     rows.write.options(**_CSV_WRITING).save(path, "csv", mode, partition_by)
 
 
-def stream_feed(spark: SparkSession, feed: Feed, inbox: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_feed(
+    spark: SparkSession, feed: Feed, inbox: str, files_per_batch: int = 1000, line_per_record: bool = False
+) -> DataFrame:
     """The lines of the CSV files that arrive in `<inbox>/delivered_on=<date>/`, as a stream."""
     reader = spark.readStream.schema(feed.delivered_schema)
-    return reader.options(**_CSV_READING, maxFilesPerTrigger=files_per_batch).csv(inbox)
+    return reader.options(**_reading(line_per_record), maxFilesPerTrigger=files_per_batch).csv(inbox)
 
 
 def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS) -> dict[Feed, DataFrame]:

@@ -43,7 +43,10 @@ class Folder:
             stream.close()
 
     def write_record(self, name: str, record: Mapping[str, Any]) -> None:
-        """Add a one-line JSON file that appears whole or not at all and never replaces another."""
+        """Add a one-line JSON file that appears whole or not at all, unless the name is taken.
+
+        Two writers in the same instant are told apart only where a rename refuses to overwrite, as on HDFS.
+        """
         file_system, path = self._locate(name)
         _, hidden = self._locate(f"_{uuid4().hex}")
         if file_system.exists(path):

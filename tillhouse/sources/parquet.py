@@ -42,9 +42,9 @@ def is_scan(rows: DataFrame) -> bool:
     return only_reads(rows._jdf.queryExecution().analyzed())
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write rows to a path that does not exist yet and return them as read from there."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -11,15 +11,17 @@ A table has one writer at a time.
 """
 
 from collections import deque
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import month_label
 from tillhouse.sources.files import Folder, FreshFolder
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.parquet import watch
@@ -30,21 +32,42 @@ Gate = Callable[[str, DataFrame], None]
 # How many of its latest states a writer leaves readable, for readers that are still at work on them.
 KEPT_STATES = 10
 
+# A table that is split by key has this many buckets. Stored tables depend on the number.
+BUCKETS = 16
+
 
 def utc_now() -> datetime:
     """The time as it is stored in receipts and in the log."""
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def in_day_order(rows: DataFrame, day: str) -> DataFrame:
+    """Rows laid out for a table split by `year_month`: in files of even size, so that readers can skip days."""
+    return rows.hint("rebalance", "year_month").sortWithinPartitions("year_month", day)
+
+
 @dataclass(frozen=True, kw_only=True, eq=False)
 class TableSpec:
-    """The declared shape of a table. `default_member` is the row it holds from the start, if any."""
+    """The declared shape of a table. `default_member` is the row it holds from the start, if any.
+
+    A table may be split by the column `partition_by`, or else by a hash of the columns `bucket_by`.
+    """
 
     name: str
     columns: Mapping[str, str]
     partition_by: str | None = None
+    bucket_by: Sequence[str] = ()
     default_member: Mapping[str, Any] | None = None
 
+    @property
+    def split_by(self) -> str | None:
+        return "bucket" if self.bucket_by else self.partition_by
+
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        keys = "".join(f", CAST({name} AS {self.columns[name]})" for name in self.bucket_by)
+        return F.expr(f"string(pmod(xxhash64(0{keys}), {BUCKETS}))")
+
 
 @dataclass(frozen=True)
 class Receipt:
@@ -61,6 +84,10 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _is_partition(folder: str) -> bool:
+    return folder.startswith("load=") and "/" in folder
+
+
 def _load_folders(receipts: Iterable[Receipt]) -> set[str]:
     return {folder.partition("/")[0] for receipt in receipts for folder in receipt.folders}
 
@@ -98,12 +125,32 @@ class Table:
         """Whether the first rows came from elsewhere, so that nothing is known about their keys."""
         return "adopted_from" in self.marks
 
+    @property
+    def partitions(self) -> set[str]:
+        return {_partition_of(name) for name in self.receipt.folders if _is_partition(name)}
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The published rows. With `partitions`, the folders of other partitions are not even listed."""
         if not self.exists and self.spec.default_member:
             return literal_rows(self.folder.spark, [self.spec.default_member], self.spec.columns)
         return self.scan(self.receipt.folders, partitions)
 
+    def read_buckets(self, buckets: Collection[str]) -> DataFrame:
+        """The rows to write again along with a change to these buckets: all rows, if the table has no buckets."""
+        in_buckets = self.spec.bucket_by and not self.adopted and all(map(_is_partition, self.receipt.folders))
+        return self.read(buckets if in_buckets else None)
+
+    def read_days(self, column: str, days: Collection[date]) -> DataFrame:
+        """Of a table split by month, the rows of some days."""
+        listed = ", ".join([f"DATE '{day}'" for day in days] or ["NULL"])
+        return self.read({month_label(day) for day in days}).where(f"{column} IN ({listed})")
+
+    def read_since(self, version: str) -> DataFrame:
+        """The rows of the buckets written since the table had that `version`; all rows if that is not known."""
+        if not version.startswith("load="):
+            return self.read()
+        return self.read_after(int(version.removeprefix("load=").partition("_")[0]))
+
     def read_after(self, load_no: int) -> DataFrame:
         """The rows appended by the loads after the given one."""
         earlier = set(self._receipts.read_record(_receipt_name(load_no))["folders"]) if load_no else set()
@@ -145,6 +192,11 @@ class Table:
         self.receipt = receipt
         self._recent.append(receipt)
 
+    def move_marks(self, marks: Mapping[str, Any]) -> None:
+        """Record progress, if any, that changed no row."""
+        if marks:
+            self.publish(self.receipt.folders, marks, row_count=0)
+
     def unused_folders(self) -> list[str]:
         """The paths of superseded and abandoned loads, for the retention job of whoever runs the warehouse."""
         unused = set(self.folder.names()) - _load_folders([self.receipt])
@@ -163,9 +215,12 @@ class Table:
         spec = self.spec
         draft = Draft(self, FreshFolder(self.folder, f"load={self.receipt.load_no + 1:06d}"))
         try:
+            columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in spec.columns.items()]
+            if spec.bucket_by:
+                rows = rows.withColumn("bucket", spec.bucket()).hint("rebalance", "bucket")
+                columns.append("bucket")
             watched, observation = watch(rows, **measures)
-            typed = watched.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in spec.columns.items()])
-            typed.write.parquet(draft.folder.path, partitionBy=spec.partition_by)
+            watched.selectExpr(*columns).write.parquet(draft.folder.path, partitionBy=spec.split_by)
             draft.measures = observation.get
             if self._gate:
                 self._gate(spec.name, draft.read())
@@ -185,7 +240,7 @@ class Table:
             return draft.row_count
 
     def replace(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> int:
-        """Replace the table, or of a partitioned one the partitions that `rows` has."""
+        """Replace the table, or of a split one the partitions or buckets that `rows` has."""
         with self.draft(rows) as draft:
             draft.replace(marks)
             return draft.row_count
@@ -210,7 +265,7 @@ class Draft:
         return self.measures["rows"]
 
     def _folders(self) -> list[str]:
-        if self.table.spec.partition_by:
+        if self.table.spec.split_by:
             return [f"{self.folder.name}/{partition}" for partition in self.folder.names()]
         return [self.folder.name]
 
@@ -226,10 +281,9 @@ class Draft:
         self._publish(self.table.receipt.folders + added, marks, row_count)
 
     def replace(self, marks: Mapping[str, Any] | None = None) -> None:
-        added, kept = self._folders(), []
-        if self.table.spec.partition_by:
-            replaced = set(map(_partition_of, added))
-            kept = [name for name in self.table.receipt.folders if _partition_of(name) not in replaced]
+        added, stored = self._folders(), self.table.receipt.folders
+        replaced = set(map(_partition_of, added))
+        kept = [name for name in stored if _is_partition(name) and _partition_of(name) not in replaced]
         self._publish(kept + added, marks, self.row_count)
 
     def _publish(self, folders: list[str], marks: Mapping[str, Any] | None, row_count: int) -> None:

@@ -1,12 +1,11 @@
 """Starting streams, and making their micro-batches take effect exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from types import MappingProxyType
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.scratch import scratch_scope
@@ -16,9 +15,6 @@ from tillhouse.sources.warehouse import Warehouse
 Trigger = Mapping[str, Any]
 AVAILABLE_NOW: Trigger = MappingProxyType({"availableNow": True})
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -37,26 +33,8 @@ class Batch:
         return all(table.marks.get(mark, -1) >= number for mark, number in self.marks.items())
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have a stream started in this block keep its state in RocksDB, unless the session has chosen a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
-
-
 def start_stream(
-    rows: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    apply: Callable[[Warehouse, Batch], None],
-    trigger: Trigger,
-    output_mode: str = "append",
+    rows: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[Warehouse, Batch], None], trigger: Trigger
 ) -> StreamingQuery:
     """Run `apply` on each micro-batch of `rows`, clearing the batch's scratch tables afterwards."""
 
@@ -64,6 +42,5 @@ def start_stream(
         with scratch_scope():
             apply(warehouse, Batch(name, number, batch_rows))
 
-    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", warehouse.stream_checkpoint(name))
-    with _state_on_disk(rows.sparkSession):
-        return writer.foreachBatch(on_batch).trigger(**trigger).start()
+    writer = rows.writeStream.option("checkpointLocation", warehouse.stream_checkpoint(name))
+    return writer.foreachBatch(on_batch).trigger(**trigger).start()

@@ -1,6 +1,7 @@
 """Each customer's current contact details, kept up to date from the web feed."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.conventions import ID, TEXT, TIMESTAMP
@@ -24,6 +25,7 @@ CURRENT_CUSTOMERS = TableSpec(
         **dict.fromkeys(CONTACT_COLUMNS, TEXT),
         "last_event_time": TIMESTAMP,
     },
+    bucket_by=["customer_key"],
 )
 _KEY = ["customer_key"]
 
@@ -37,11 +39,13 @@ def upsert_contacts(warehouse: Warehouse, batch: Batch) -> None:
     seen = latest_contacts(batch.rows).withColumnRenamed("last_seen", "last_event_time")
     recency = f"struct(last_event_time, {column_list(CONTACT_COLUMNS)})"
     compared = join_on(seen, stored.selectExpr(*_KEY, "customer_id", f"{recency} AS stored"), _KEY, "left")
-    newer, measures = materialize_measured(compared.where(f"stored IS NULL OR {recency} > stored").drop("stored"))
+    newer = compared.where(f"stored IS NULL OR {recency} > stored").drop("stored")
+    newer, measures = materialize_measured(newer, buckets=F.collect_set(CURRENT_CUSTOMERS.bucket()))
     if measures["rows"]:
         updated, new = newer.where("customer_id IS NOT NULL"), newer.where("customer_id IS NULL")
         inserted = with_surrogate_ids(new, _KEY, "customer_id", greatest_id(stored, "customer_id"))
-        table.replace(stack([missing_rows(stored, updated, _KEY), updated, inserted]), batch.marks)
+        kept = missing_rows(table.read_buckets(measures["buckets"]), updated, _KEY)
+        table.replace(stack([kept, updated, inserted]), batch.marks)
 
 
 def start_customer_upsert(

@@ -9,7 +9,7 @@ from tillhouse.operators.joins import join_on, lookup
 from tillhouse.operators.merge import missing_rows
 from tillhouse.operators.versions import build_history
 from tillhouse.plans.members.products import listed_names
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize_measured
 from tillhouse.sources.tables import TableSpec
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import AVAILABLE_NOW, Batch, Trigger, start_stream
@@ -20,7 +20,9 @@ _NAME = [*_PRODUCT, "product_name"]
 # Gains a row whenever a name is new or turns out to have been sold earlier. The history alone would
 # not do: of two names that start on one day it shows one, and a late line can bring the other out.
 NAME_STARTS = TableSpec(name="listing_name_starts", columns={**dict.fromkeys(_NAME, TEXT), "start_dt": DATE})
-LISTING_HISTORY = TableSpec(name="listing_history", columns={**NAME_STARTS.columns, "end_dt": DATE, "is_active": TEXT})
+LISTING_HISTORY = TableSpec(
+    name="listing_history", columns={**NAME_STARTS.columns, "end_dt": DATE, "is_active": TEXT}, bucket_by=_PRODUCT
+)
 
 
 def update_history(warehouse: Warehouse, batch: Batch) -> None:
@@ -33,11 +35,12 @@ def update_history(warehouse: Warehouse, batch: Batch) -> None:
 
     built_through = history.marks.get("starts_load", 0)
     if built_through < starts.receipt.load_no:
-        touched = materialize(starts.read_after(built_through).select(*_PRODUCT).distinct())
+        touched = starts.read_after(built_through).select(*_PRODUCT).distinct()
+        touched, measures = materialize_measured(touched, buckets=F.collect_set(LISTING_HISTORY.bucket()))
         their_starts = lookup(starts.read(), touched, _PRODUCT, "semi")
         names = their_starts.groupBy(*_NAME).agg(F.expr("min(start_dt) AS start_dt"))
         rebuilt = build_history(names, _PRODUCT, "product_name")
-        kept = missing_rows(history.read(), touched, _PRODUCT)
+        kept = missing_rows(history.read_buckets(measures["buckets"]), touched, _PRODUCT)
         history.replace(kept.unionByName(rebuilt), {"starts_load": starts.receipt.load_no})
 
 

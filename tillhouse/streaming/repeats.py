@@ -1,44 +1,47 @@
-"""Dropping repeated and re-sent lines from a stream."""
+"""Dropping repeated and re-sent lines from a stream.
+
+A line may be sent again after any time, so no watermark could expire a stream's state. Instead the
+stored lines are the memory: a copy has the sale date of its original, so each batch is compared
+with the fingerprints of its own days only.
+"""
+
+from collections.abc import Mapping
 
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.conventions import TEXT
+from tillhouse.conventions import DATE, TEXT, UNKNOWN_DATE
+from tillhouse.functions.cells import as_date
+from tillhouse.functions.dates import year_month
 from tillhouse.functions.text import fingerprint
+from tillhouse.operators.joins import join_on
 from tillhouse.sources.feeds import Feed
-from tillhouse.sources.tables import TableSpec
+from tillhouse.sources.scratch import materialize_measured
+from tillhouse.sources.tables import Table, TableSpec, in_day_order
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import AVAILABLE_NOW, Batch, Trigger, start_stream
 
 
-def distinct_lines_table(feed: Feed) -> TableSpec:
-    """Each distinct line of a feed, once."""
-    return TableSpec(name=f"distinct_{feed.name}", columns=dict.fromkeys(feed.cells, TEXT))
-
+def first_copies_table(name: str, columns: Mapping[str, str]) -> TableSpec:
+    """A table of distinct lines, each with its `line_hash` and filed under its `line_dt`."""
+    filing = {"line_hash": "binary", "line_dt": DATE, "year_month": TEXT}
+    return TableSpec(name=name, columns={**columns, **filing}, partition_by="year_month")
 
-def first_copies(lines: DataFrame) -> DataFrame:
-    """The stream without the rows whose `line_hash` it has carried before.
 
-    A line may be sent again after any time, so no watermark can expire the state. It is kept small
-    instead: 16 bytes per distinct line, on disk. Spark's operator has no partial step, so copies
-    are thinned within each Arrow batch first; else a flood of one line would all go to one task.
-    """
-
-    # Defined here so that it is shipped by value and executors need not have this package.
-    def thin(batches):
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch["line_hash"]), batch["line_hash"]))
-
-    return lines.mapInArrow(thin, lines.schema).dropDuplicates(["line_hash"])
+def distinct_lines_table(feed: Feed) -> TableSpec:
+    """Each distinct line of a feed, once. Undated lines are filed under the default date."""
+    return first_copies_table(f"distinct_{feed.name}", dict.fromkeys(feed.cells, TEXT))
 
 
-def append_batch(warehouse: Warehouse, spec: TableSpec, batch: Batch) -> None:
-    """Append a batch unless that has been done. It is computed either way, as stateful streams require."""
-    table = warehouse.table(spec)
-    with table.draft(batch.rows) as draft:
-        if draft.row_count and not batch.is_in(table):
-            draft.append(batch.marks)
+def append_first_copies(table: Table, batch: Batch) -> None:
+    """Append the batch's lines that a `first_copies_table` lacks. A flood of one line shrinks before any shuffle."""
+    if batch.is_in(table):
+        return
+    lines, measures = materialize_measured(batch.rows.distinct(), days=F.collect_set("line_dt"))
+    seen = table.read_days("line_dt", measures["days"]).select("line_hash")
+    new = join_on(lines, seen, ["line_hash"], "anti").withColumn("year_month", year_month("line_dt"))
+    table.append(in_day_order(new, "line_dt"), batch.marks)
 
 
 def start_dropping_repeats(
@@ -47,7 +50,8 @@ def start_dropping_repeats(
     """Append each line of a feed to `distinct_<feed>` when it is first seen."""
 
     def append(target: Warehouse, batch: Batch) -> None:
-        append_batch(target, distinct_lines_table(feed), batch)
+        append_first_copies(target.table(distinct_lines_table(feed)), batch)
 
-    hashed = lines.select(*feed.cells, fingerprint(feed.cells).alias("line_hash"))
-    return start_stream(first_copies(hashed), warehouse, f"distinct_{feed.name}", append, trigger)
+    day = F.coalesce(as_date(*feed.cells_for(["sale_date"])), F.lit(UNKNOWN_DATE))
+    filed = lines.select(*feed.cells, fingerprint(feed.cells).alias("line_hash"), day.alias("line_dt"))
+    return start_stream(filed, warehouse, f"distinct_{feed.name}", append, trigger)

@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.conventions import DATE, ID, TEXT, TOTAL
+from tillhouse.conventions import DATE, ID, INT, MONEY, TEXT, TOTAL
 from tillhouse.functions.cells import as_date, as_number, as_quantity
-from tillhouse.functions.dates import year_month
 from tillhouse.functions.measures import money_totals
 from tillhouse.functions.text import or_unknown
-from tillhouse.operators.merge import missing_rows
 from tillhouse.sources.feeds import OFFLINE
 from tillhouse.sources.scratch import materialize_measured
 from tillhouse.sources.tables import TableSpec
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import AVAILABLE_NOW, Batch, Trigger, start_stream
-from tillhouse.streaming.repeats import first_copies
+from tillhouse.streaming.repeats import append_first_copies, first_copies_table
 
+SOLD_LINES = first_copies_table("store_sale_lines", {"store_key": TEXT, "quantity": INT, "sales_amount": MONEY})
 STORE_TOTALS = TableSpec(
     name="daily_store_sales",
     columns={
@@ -29,31 +28,32 @@ STORE_TOTALS = TableSpec(
     },
     partition_by="year_month",
 )
-_STORE_DAY = ["sale_date", "store_key"]
+
+
+def _added_up(rows: DataFrame) -> DataFrame:
+    counts = [F.sum(name).alias(name) for name in ("line_count", "quantity")]
+    return rows.groupBy("year_month", "sale_date", "store_key").agg(*counts, *money_totals("sales_amount"))
 
 
 def update_totals(warehouse: Warehouse, batch: Batch) -> None:
-    """Overwrite the totals that a batch changed. Only their months are read and written."""
-    table = warehouse.table(STORE_TOTALS)
-    changed, measures = materialize_measured(batch.rows, months=F.collect_set("year_month"))
-    if measures["rows"] and not batch.is_in(table):
-        unchanged = missing_rows(table.read(measures["months"]), changed, _STORE_DAY)
-        table.replace(unchanged.unionByName(changed).hint("rebalance", "year_month"), batch.marks)
+    """Store the batch's new lines, and add those not yet counted to the totals of their months."""
+    lines, totals = warehouse.table(SOLD_LINES), warehouse.table(STORE_TOTALS)
+    append_first_copies(lines, batch)
+    counted_through = totals.marks.get("lines_load", 0)
+    if counted_through < lines.receipt.load_no:
+        uncounted = lines.read_after(counted_through).selectExpr("*", "line_dt AS sale_date", "1L AS line_count")
+        gains, measures = materialize_measured(_added_up(uncounted), months=F.collect_set("year_month"))
+        updated = _added_up(totals.read(measures["months"]).unionByName(gains))
+        totals.replace(updated.hint("rebalance", "year_month"), {"lines_load": lines.receipt.load_no})
 
 
 def start_store_totals(shop_lines: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
     """Sum the distinct shop lines per day and store. A late line corrects its day, however late it is."""
     sold = OFFLINE.align(shop_lines).select(
         "line_hash",
-        as_date("sale_date").alias("sale_date"),
+        as_date("sale_date").alias("line_dt"),
         or_unknown("store_key").alias("store_key"),
         as_quantity("quantity").alias("quantity"),
         as_number("amount").alias("sales_amount"),
     )
-    totals = (
-        first_copies(sold.where("sale_date IS NOT NULL"))
-        .groupBy(*_STORE_DAY)
-        .agg(F.expr("count(*) AS line_count"), F.expr("sum(quantity) AS quantity"), *money_totals("sales_amount"))
-        .withColumn("year_month", year_month("sale_date"))
-    )
-    return start_stream(totals, warehouse, STORE_TOTALS.name, update_totals, trigger, output_mode="update")
+    return start_stream(sold.where("line_dt IS NOT NULL"), warehouse, STORE_TOTALS.name, update_totals, trigger)
