@@ -1,7 +1,5 @@
 """Every ready-made job against its DuckDB SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.support import assert_matches_sql
@@ -21,7 +19,6 @@ from tillhouse.queries import (
     synthetic,
     synthetic_sql,
 )
-from tillhouse.sources.scratch import scratch_scope
 
 EXPECTED = {
     maps.map_city_spellings: maps_sql.CITY_SPELLINGS,
@@ -141,20 +138,6 @@ def assert_sound_ids(rows, id_column, identity, scope):
     assert len(given) == len({(within, number) for within, _, number in given})
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, data_dir):
-    """The rows of each selected job. A few jobs run at a time, since one alone leaves most cores idle."""
-
-    def run(job):
-        with scratch_scope():
-            return job(spark, data_dir).collect()
-
-    selected = [item.callspec.params["job"] for item in request.session.items if "results" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {job: pool.submit(run, job) for job in selected}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
 def test_job_matches_sql(job, results, duck):
     rows = results[job].result()
