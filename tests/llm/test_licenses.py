@@ -41,6 +41,7 @@ def test_differences_are_listed_and_judged(scanner):
     assert verdicts(scanner, reworded) == [("MIT", "reworded", "person", "party")]
     assert verdicts(scanner, restricted) == [("MIT", "altered", "and or", "but not")]
     assert verdicts(scanner, "This is not licensed under the MIT License") == [("MIT", "altered", "", "not")]
+    assert verdicts(scanner, "Is it secret? No.\nReleased under the MIT License") == [("MIT", "exact", "", "")]
     assert verdicts(scanner, "under the Apache License, Version 1.1") == [("Apache-2.0", "altered", "2.0", "1.1")]
     assert verdicts(scanner, "Her driving license permits software under the table.") == []
 

@@ -36,6 +36,7 @@ NEGATIONS = frozenset({"not", "no", "non", "never", "nor", "without", "except"})
 QUALIFIERS = frozenset({"only", "lesser", "affero", "commercial", "noncommercial", "sharealike", "noderivatives"})
 
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
+_SENTENCE_END = re.compile(r"[.!?;]|\n(?=[A-Z][a-z])")
 _FINDINGS = """array<struct<
     license: string, status: string, start: bigint, end: bigint, saved_bytes: bigint, missing: string, added: string
 >>"""
@@ -102,6 +103,12 @@ def _occurrences(wanted: Sequence[str], words: Sequence[str], offset: int = 0) -
         yield from _occurrences(wanted, words[end:], offset + end)
 
 
+def _negations_before(block: Sequence[re.Match], start: int) -> list[str]:
+    """The negations among the two words before a notice, as far as they are in its sentence."""
+    lead = block[start].string[block[max(start - 2, 0)].start() : block[start].start()]
+    return [word for word in _words_of(_SENTENCE_END.split(lead)[-1]) if word in NEGATIONS]
+
+
 class LicenseScanner:
     """Finds the given notices, each of which must hold one of the `cues`, in single texts."""
 
@@ -155,8 +162,7 @@ class LicenseScanner:
         for saved, number in self.winners(words):
             license_id, wanted = self.notices[number]
             for start, end in _occurrences(wanted, words):
-                found, missing = words[start:end], []
-                added = [word for word in words[max(start - 2, 0) : start] if word in NEGATIONS]
+                found, missing, added = words[start:end], [], _negations_before(block, start)
                 for change, *bounds in SequenceMatcher(None, wanted, found, autojunk=False).get_opcodes():
                     if change != "equal":
                         missing += wanted[slice(*bounds[:2])]
