@@ -13,7 +13,7 @@ from tillhouse.operators.joins import join_on
 from tillhouse.operators.rows import stack
 from tillhouse.plans import adopted, dimensions
 from tillhouse.plans.dimensions import Dimension
-from tillhouse.plans.fact import FACT, FACT_COLUMNS, ROLLING_MONTHS, FactLookups, SalesFact, fact_rows, opening_window
+from tillhouse.plans.fact import FACT, FACT_COLUMNS, ROLLING_MONTHS, FactLookups, SalesFact, fact_rows
 from tillhouse.plans.merged import action_of, with_origin
 from tillhouse.plans.run import LoadRun
 from tillhouse.queries.replay import CLOSING_RUN, adopting_run, replay_once
