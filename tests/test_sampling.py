@@ -2,12 +2,18 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import date
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
 from tests.support import bag, final_plan, table
+from tillhouse import load_warehouse
 from tillhouse.operators.sampling import fan_out, repeat_rows, rows_to_drop, thin_rows, with_row_seeds
+from tillhouse.plans.fact import FACT
+from tillhouse.plans.sales import SALES
 from tillhouse.queries import synthetic
+from tillhouse.sources.feeds import OFFLINE, ONLINE, write_csv
 from tillhouse.sources.parquet import read_table
 
 
@@ -91,20 +97,46 @@ def test_random_baskets(spark, data_dir, duck):
     assert_even([(row.product_id,) for row in rows], products)
 
 
-def test_generated_receipts(spark, data_dir, duck):
+@pytest.fixture(scope="module")
+def generated_feed(spark, data_dir):
+    return synthetic.generate_sales_feed(spark, data_dir)
+
+
+def test_generated_receipts(generated_feed, duck):
     receipts = defaultdict(list)
-    for line in synthetic.generate_sales_feed(spark, data_dir).collect():
+    for line in ONLINE.rename(generated_feed).collect():
         receipts[line.receipt].append(line)
     for lines in receipts.values():
-        assert len({(line.customer_id, line.sale_date, line.sale_time) for line in lines}) == 1
-        assert len({line.product_id for line in lines}) == len(lines)
-    visits = Counter(lines[0].customer_id for lines in receipts.values())
+        assert len({(line.customer_src_id, line.sale_date, line.sale_time) for line in lines}) == 1
+        assert len({line.product_src_id for line in lines}) == len(lines)
+    visits = Counter(lines[0].customer_src_id for lines in receipts.values())
     assert [(len(visits),)] == duck.sql("SELECT count(*) FROM core_customers WHERE customer_id != -1").fetchall()
     assert_even(visits.values(), range(1, 11))
     assert_even(map(len, receipts.values()), [1, 2, 3])
     assert_even([int(lines[0].sale_time[:2]) for lines in receipts.values()], range(8, 22))
 
 
+def test_generated_products_keep_one_price_and_one_supplier(generated_feed):
+    lines = ONLINE.rename(generated_feed).collect()
+    offers = {(line.product_src_id, line.unit_cost, line.unit_price, line.supplier_src_id) for line in lines}
+    assert len(offers) == len({line.product_src_id for line in lines})
+    assert all(1 <= Decimal(cost) < Decimal(price) for _, cost, price, _ in offers)
+    for line in lines:
+        discount = int(line.discount or 0)
+        paid = Decimal(line.unit_price) * int(line.quantity) * (100 - discount if 0 <= discount <= 100 else 100) / 100
+        assert Decimal(line.amount) == paid.quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+
+def test_a_generated_feed_loads_whole_into_a_warehouse(generated_feed, warehouse, tmp_path):
+    shop, web = tmp_path / "shop.csv", tmp_path / "web"
+    shop.write_text(",".join(OFFLINE.cells) + "\n")
+    write_csv(generated_feed, str(web))
+    load_warehouse(warehouse, str(shop), str(web), date(2024, 1, 1))
+    totals = ("count(*)", "sum(int(quantity))", "sum(CAST(sales_amount AS decimal(18, 2)))")
+    assert bag(FACT.read(warehouse).selectExpr(*totals)) == bag(generated_feed.selectExpr(*totals))
+    assert SALES.read(warehouse).where("-1 IN (customer_id, product_id, supplier_id, promo_id)").isEmpty()
+
+
 def test_repeated_sales(spark, data_dir):
     rows = synthetic.repeat_rows_randomly(spark, data_dir).collect()
     first, second, third = (bag([row[:-1] for row in rows if row.copy_no == number]) for number in (1, 2, 3))

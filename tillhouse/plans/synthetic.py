@@ -5,15 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.conventions import MONEY
 from tillhouse.functions.draws import random_date, random_integer
 from tillhouse.functions.text import row_hash
 from tillhouse.operators.calendars import time_dimension
 from tillhouse.operators.sampling import fan_out, repeat_rows
+from tillhouse.sources.feeds import ONLINE
 
 BASKET_SIZES = (1, 3)
 QUANTITIES = (1, 3)
 VISITS = (1, 10)
 OPENING_HOURS = (8, 22)
+COST_CENTS = (100, 6000)
+MARKUP_PERCENT = (15, 80)
+HOUSE_NUMBERS = (1, 200)
 
 
 def random_baskets(customers: DataFrame, products: DataFrame, first_day: date, last_day: date, seed: int) -> DataFrame:
@@ -47,3 +52,48 @@ def random_receipts(
     line = ["receipt", "line_no"]
     promoted = fan_out(lines, line, promotions, 1, 1, seed).drop("unit_num")
     return promoted.withColumn("quantity", random_integer(row_hash(line, seed), "quantity", *QUANTITIES))
+
+
+def web_customers(customers: DataFrame, seed: int) -> DataFrame:
+    """Rows of the customer dimension as the web feed describes them. Each address draws its house numbers."""
+    address = row_hash(["address_src_id"], seed)
+    return customers.selectExpr(
+        "customer_id",
+        "customer_id AS customer_src_id",
+        "concat_ws(' ', customer_first_name, customer_last_name) AS customer_name",
+        "customer_phone_num AS customer_phone",
+        "customer_email",
+        "customer_gender",
+        "customer_birth_dt AS customer_birth_date",
+        "account_reg_dt AS customer_signup_date",
+        "customer_address_id AS address_src_id",
+        "city_name AS city",
+        "state_name AS state",
+        "zip_code AS postal_code",
+        "address_descr AS street",
+    ).withColumns({name: random_integer(address, name, *HOUSE_NUMBERS) for name in ("street_num", "build_num")})
+
+
+def assortment(products: DataFrame, suppliers: DataFrame, seed: int) -> DataFrame:
+    """Rows of the product dimension, one per product, each with a random cost, a price above it and one supplier."""
+    product = row_hash(["product_id"], seed)
+    cost = (random_integer(product, "cost", *COST_CENTS).cast(MONEY) / 100).cast(MONEY)
+    price = (cost * (100 + random_integer(product, "markup", *MARKUP_PERCENT)) / 100).cast(MONEY)
+    priced = products.withColumns({"unit_cost": cost, "unit_price": price}).selectExpr(
+        "product_id AS product_src_id",
+        "product_name",
+        "prod_category_id AS category_src_id",
+        "prod_category_name AS category_name",
+        "prod_subcategory_name AS subcategory",
+        "brand_id AS brand_src_id",
+        "brand_name",
+        "unit_cost",
+        "unit_price",
+    )
+    return fan_out(priced, ["product_src_id"], suppliers, 1, 1, seed).drop("unit_num")
+
+
+def as_web_feed(lines: DataFrame) -> DataFrame:
+    """`random_receipts` in the web feed's layout, with the amount paid. A discount outside 0 to 100 is none."""
+    amount = f"CAST(unit_price * quantity * if(discount BETWEEN 0 AND 100, 100 - discount, 100) / 100 AS {MONEY})"
+    return lines.withColumn("amount", F.expr(amount)).select(*ONLINE.meanings.values()).toDF(*ONLINE.cells)

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.conventions import UNKNOWN_ID
+from tillhouse.functions.cells import as_integer
 from tillhouse.operators.rows import pick_greatest, stack
 from tillhouse.operators.sampling import repeat_rows, rows_to_drop, thin_rows
 from tillhouse.plans.catalog import list_entries, product_catalog
-from tillhouse.plans.synthetic import random_baskets, random_receipts
-from tillhouse.sources.feeds import read_csv, write_csv
+from tillhouse.plans.dimensions import flatten_customers
+from tillhouse.plans.synthetic import as_web_feed, assortment, random_baskets, random_receipts, web_customers
+from tillhouse.sources.feeds import ONLINE, read_csv, read_lines, write_csv
 from tillhouse.sources.parquet import read_table, read_tables, write_table
 from tillhouse.sources.scratch import scratch_path
 
@@ -19,6 +21,17 @@ SALE_DAYS = (date(2023, 1, 1), date(2023, 12, 31))
 COPIES = (1, 3)
 DROPPED_PER_PRODUCT = (5, 20)
 
+_SUPPLIER_CELLS = ("supplier_src_id", "supplier_name", "supplier_phone", "supplier_email")
+_PROMOTION_CELLS = (
+    "promo_src_id",
+    "promo_name",
+    "discount",
+    "promo_category_src_id",
+    "promo_category_name",
+    "promo_channel_src_id",
+    "promo_channel_name",
+)
+
 
 def parse_catalog_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean entries of numbered free-text lists."""
@@ -41,20 +54,32 @@ def random_fanout_join(spark: SparkSession, data_dir: str, seed: int = SEED) ->
     )
 
 
+def _as_last_described(lines: DataFrame, key: str, *cells: str) -> DataFrame:
+    described = lines.select(key, "event_time", *cells).where(f"{key} IS NOT NULL")
+    return pick_greatest(described, [key], ["event_time"]).drop("event_time")
+
+
 def generate_sales_feed(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """A year of random receipts for the stored customers, written as CSV and read back as text."""
-    customers, products, promotions = read_tables(spark, data_dir, "core_customers", "core_products", "core_promotions")
-    current = pick_greatest(products.select("product_id", "start_dt", "product_name"), ["product_id"], ["start_dt"])
+    """A year of random receipts as a whole web feed, for load tests; written as CSV and read back as text.
+
+    Customers with their addresses, and products with their hierarchy, are the stored ones. Suppliers and
+    promotions are those of the archived web feed. If any of the four has no member, the feed is empty.
+    """
+    *people, versions = read_tables(
+        spark, data_dir, "core_customers", "core_addresses", "core_cities", "core_states", "star_products"
+    )
+    archive = read_lines(spark, data_dir, [ONLINE])
+    products = pick_greatest(versions.where(f"product_id != {UNKNOWN_ID}"), ["product_id"], ["start_dt"])
     lines = random_receipts(
-        customers.select("customer_id", "customer_email").where(f"customer_id != {UNKNOWN_ID}"),
-        current.drop("start_dt").where(f"product_id != {UNKNOWN_ID}"),
-        promotions.select("promo_id", "promo_name", "promo_discount"),
+        web_customers(flatten_customers(*people).where(f"customer_id != {UNKNOWN_ID}"), seed),
+        assortment(products, _as_last_described(archive, *_SUPPLIER_CELLS), seed),
+        _as_last_described(archive, *_PROMOTION_CELLS).withColumn("discount", as_integer("discount")),
         *SALE_DAYS,
         seed,
     )
     path = scratch_path(spark, "feed")
-    write_csv(lines, path)
-    return read_csv(spark, path, lines.columns)
+    write_csv(as_web_feed(lines), path)
+    return read_csv(spark, path, ONLINE.cells)
 
 
 def repeat_rows_randomly(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
