@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpus import documents, words
 from tests.support import bag
+from tillhouse.llm import near_duplicates
 from tillhouse.llm.minhash import Banding, min_hashes, ngram_hashes
 from tillhouse.llm.near_duplicates import JaccardJoin, drop_near_duplicates, similarity_classes
 
@@ -49,6 +50,43 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, join):
     assert bag(similarity_classes(documents(spark, enumerate(texts)), join)) == bag(all_pairs_classes(texts))
 
 
+def test_the_documents_that_stay_are_those_of_all_pairs(spark):
+    texts = varied_texts()
+    kept = drop_near_duplicates(documents(spark, enumerate(texts)), JaccardJoin(block_texts=16, block_ngrams=4000))
+    assert bag(kept, "doc_id") == bag(list({(class_id,) for _, class_id, _ in all_pairs_classes(texts)}))
+
+
+@pytest.fixture
+def texts_in_tiles(monkeypatch):
+    """For each run of the join, how many texts it compares pair by pair."""
+    counts, tile_forests = [], near_duplicates._tile_forests
+
+    def counted(candidates, meetings, join):
+        counts.append(meetings.count())
+        return tile_forests(candidates, meetings, join)
+
+    monkeypatch.setattr(near_duplicates, "_tile_forests", counted)
+    return counts
+
+
+def test_the_links_of_a_tight_crowd_are_counted_without_comparing_pairs(spark, texts_in_tiles, as_on_large_data):
+    draw = random.Random(2)
+    texts = [" ".join(edited(words(300, "crowd"), draw.randint(1, 2), draw)) for _ in range(300)]
+    texts += texts[:20]
+    found = similarity_classes(documents(spark, enumerate(texts)), JaccardJoin(block_texts=16))
+    assert bag(found) == bag(all_pairs_classes(texts))
+    assert texts_in_tiles == [0]
+
+
+def test_a_looser_crowd_is_dropped_without_comparing_pairs(spark, texts_in_tiles):
+    draw = random.Random(3)
+    texts = [" ".join(edited(words(300, "crowd"), draw.choice([1, 5]), draw)) for _ in range(300)]
+    assert min(links for _, _, links in all_pairs_classes(texts)) < len(texts) - 1
+    kept = drop_near_duplicates(documents(spark, enumerate(texts)), JaccardJoin(block_texts=16))
+    assert bag(kept, "doc_id") == bag([(0,)])
+    assert texts_in_tiles == [0]
+
+
 def test_one_row_of_each_class_stays(spark, as_on_large_data):
     text = " ".join(words(100, 1))
     kept = [(1, text + " more", "a"), (4, None, None), (None, text, "c"), (None, text, "c")]

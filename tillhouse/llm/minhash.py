@@ -68,6 +68,12 @@ def min_hashes(ngrams: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     return np.minimum.reduce([np.multiply.outer(multipliers, part).min(axis=1) for part in slices])
 
 
+def consensus(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """The members that most of the sets have. For copies with edits of their own, that is the original."""
+    members, counts = np.unique(np.concatenate(sets), return_counts=True)
+    return members[2 * counts > len(sets)]
+
+
 def similarities(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
     """The exact Jaccard similarity of every left set with every right one, which may be the same list.
 

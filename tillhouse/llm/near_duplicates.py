@@ -3,11 +3,13 @@
 1. Exact copies collapse into one text, so a group of copies costs no more than one document.
 2. Texts are shuffled on their MinHash band hashes; those that share a bucket are candidates.
 3. Each candidate joins the family of its largest bucket, and families are cut into bounded blocks.
-   Two blocks whose families meet in some bucket form a tile. A pair of texts lies in one tile only,
-   however many bands it shares.
-4. One task compares the full n-gram sets of a tile and returns link counts and a spanning forest,
-   never the pairs. No bucket is capped: a large one just makes more tiles.
-5. The classes are the connected components of the forests.
+4. The texts of a family of several blocks are each compared with one centre. Those close to it are its
+   core, and are proven to belong together without being compared with one another. So a crowd of near
+   copies costs one comparison per text.
+5. Any other two blocks whose texts meet in some bucket form a tile. A pair of texts lies in one tile
+   only, however many bands it shares. One task compares the full n-gram sets of a tile and returns link
+   counts and a spanning forest, never the pairs. No bucket is capped: a large one just makes more tiles.
+6. The classes are the connected components of the cores and forests.
 
 Null texts are empty, and texts without words are copies of each other. Rows without a `doc_id` take
 no part. Rows that share a `doc_id` are one document, which has one of their texts, the same every time.
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import fingerprint
-from tillhouse.llm.minhash import Banding, min_hashes, ngram_hashes, ngram_set, similarities
+from tillhouse.llm.minhash import Banding, consensus, min_hashes, ngram_hashes, ngram_set, similarities
 from tillhouse.llm.storage import freeing_shuffles
 from tillhouse.llm.words import each_text, text_or_empty
 from tillhouse.operators.identity import connected_components
@@ -29,6 +31,9 @@ from tillhouse.operators.joins import join_on, lookup
 from tillhouse.operators.rows import pick_greatest
 from tillhouse.sources.scratch import materialize
 
+# A crowded bucket follows a larger one that holds this share of its texts.
+_FOLLOWED_SHARE = 0.125
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -78,27 +83,96 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
     return lookup(entries, buckets.where("members > 1"), ["bucket"], "inner")
 
 
-def _blocks(texts: DataFrame, entries: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Each candidate text with its `family`, the number of `parts` of that family, and its own `block`."""
-    families = entries.groupBy("text_id").agg(F.expr("min(struct(-members, least)).least AS family"))
-    members = materialize(families.join(texts.drop("buckets"), "text_id"))
-    weight = f"greatest(ngrams / {join.block_ngrams}, 1 / {join.block_texts})"
-    sizes = members.groupBy("family").agg(F.expr(f"bigint(ceil(sum(CAST({weight} AS decimal(20, 9))))) AS parts"))
-    return lookup(members, sizes, ["family"]).selectExpr(
-        "* EXCEPT (ngrams)", "xxhash64(family, pmod(xxhash64(text_id), parts)) AS block"
+def _families(entries: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The `family` of each candidate. A crowd fills one bucket in every band, and these make a single family."""
+    largest = F.expr("min(struct(-members AS rank, least, bucket)) AS largest")
+    crowded = entries.where(F.col("members") > join.block_texts)
+    leaders = (
+        crowded.join(crowded.groupBy("text_id").agg(largest), "text_id")
+        .groupBy("bucket", "members", "largest")
+        .count()
+        .where(F.col("count") >= F.col("members") * _FOLLOWED_SHARE)
+        .groupBy("bucket")
+        .agg(F.expr("min(largest).least AS leader"))
     )
+    chosen = entries.groupBy("text_id").agg(largest).select("text_id", "largest.*")
+    return lookup(chosen, materialize(leaders), ["bucket"]).selectExpr("text_id", "coalesce(leader, least) AS family")
+
+
+def _with_text(candidates: DataFrame, documents: DataFrame) -> DataFrame:
+    key = ["text_id", "fingerprint"]
+    texts = _texts(documents).withColumnRenamed("doc_id", "text_id")
+    # The candidates are a share of the corpus, so they are joined by shuffle at every size.
+    return texts.join(candidates.hint("merge"), key).dropDuplicates(key).drop("fingerprint")
+
+
+def _in_blocks(candidates: DataFrame, group: list[str], join: JaccardJoin) -> DataFrame:
+    """Each candidate with the number of `parts` that its group is cut into, and its own `part`."""
+    weight = f"CAST(greatest(ngrams / {join.block_ngrams}, 1 / {join.block_texts}) AS decimal(20, 9))"
+    sizes = candidates.groupBy(*group).agg(F.expr(f"bigint(ceil(sum({weight}))) AS parts"))
+    cut = lookup(candidates, materialize(sizes.where("parts > 1")), group).fillna(1, ["parts"])
+    return cut.withColumn("part", F.expr("pmod(xxhash64(text_id), parts)"))
+
+
+def _ngram_sets(rows: pa.Table, join: JaccardJoin) -> list[np.ndarray]:
+    return [ngram_set(text, join.n) for text in each_text(rows["text"])]
+
+
+def _cores(candidates: DataFrame, join: JaccardJoin, all_links: bool) -> DataFrame:
+    """The `text_id`, `family` and `copies` of the texts that lie close to the centre of a large family.
+
+    With `all_links`, every two of them must be linked. Jaccard distance is a metric, so that holds within
+    half the allowed distance of any set, here the consensus of the family's first block. Otherwise they
+    need only be connected, which holds within the whole distance of the text nearest to that consensus.
+    """
+
+    def find_centre(block: pa.Table) -> pa.Table:
+        sets = _ngram_sets(block.sort_by("text_id"), join)
+        centre = consensus(sets)
+        if not all_links:
+            centre = sets[similarities(sets, [centre]).argmax()]
+        return block.select(["family", "parts"]).slice(0, 1).append_column("centre", pa.array([centre.tobytes()]))
+
+    def keep_close(block: pa.Table, centres: pa.Table) -> pa.Table:
+        close = np.zeros(len(block), bool)
+        if len(block) and len(centres):
+            centre = np.frombuffer(centres["centre"][0].as_py(), np.uint64)
+            similar = similarities(_ngram_sets(block, join), [centre])[:, 0]
+            close = similar > (1 + join.threshold) / 2 if all_links else similar >= join.threshold
+        return block.select(["text_id", "family", "copies"]).filter(close)
+
+    blocks = _in_blocks(candidates, ["family"], join).where("parts > 1")
+    first_blocks = blocks.where("part = 0").groupBy("family")
+    centres = materialize(first_blocks.applyInArrow(find_centre, "family bigint, parts bigint, centre binary"))
+    per_block = centres.selectExpr("family", "explode(sequence(0, parts - 1)) AS part", "centre")
+    paired = blocks.groupBy("family", "part").cogroup(per_block.groupBy("family", "part"))
+    return paired.applyInArrow(keep_close, "text_id bigint, family bigint, copies bigint")
+
+
+def _core_forests(cores: DataFrame) -> DataFrame:
+    totals = cores.groupBy("family").agg(F.expr("sum(copies) AS documents"), F.expr("min(text_id) AS root"))
+    return lookup(cores, totals, ["family"]).selectExpr("text_id", "documents - copies AS links", "root")
 
 
-def _candidates(texts: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Each candidate text with its `block` and the families it `meets` in its buckets, its own among them."""
-    entries = materialize(_shared_buckets(texts))
-    blocks = materialize(_blocks(texts, entries, join))
-    met = entries.join(blocks, "text_id").groupBy("bucket").agg(F.expr("collect_set(struct(family, parts)) AS here"))
+def _meetings(candidates: DataFrame, cores: DataFrame, entries: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each text that is still to be compared, with its `block` and the groups it `meets` in its buckets.
+
+    A group is the core or the rest of a family. The rest meets itself, and a core does not.
+    """
+    flagged = candidates.drop("text").join(cores.selectExpr("text_id", "true AS core"), "text_id", "left")
+    blocks = materialize(
+        _in_blocks(materialize(flagged.fillna(False, ["core"])), ["family", "core"], join).selectExpr(
+            "text_id", "struct(family, core, parts) AS own", "xxhash64(family, core, part) AS block"
+        )
+    )
+    met = entries.join(blocks, "text_id").groupBy("bucket").agg(F.expr("collect_set(own) AS here"))
     return (
         lookup(entries, met, ["bucket"])
         .groupBy("text_id")
         .agg(F.expr("array_distinct(flatten(collect_list(here))) AS meets"))
-        .join(blocks.drop("family", "parts"), "text_id")
+        .join(blocks, "text_id")
+        .selectExpr("text_id", "block", "if(own.core, array_remove(meets, own), meets) AS meets")
+        .where("size(meets) > 0")
     )
 
 
@@ -108,7 +182,7 @@ def _verify_tile(tile: pa.Table, join: JaccardJoin) -> pa.Table:
     low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
     linked = np.zeros((len(ids), len(ids)), bool)
     if len(low) and len(high):
-        sets = [ngram_set(text, join.n) for text in each_text(tile["text"])]
+        sets = _ngram_sets(tile, join)
         left = [sets[row] for row in low]
         right = left if low[0] == high[0] else [sets[row] for row in high]
         linked[np.ix_(low, high)] = similarities(left, right) >= join.threshold
@@ -120,22 +194,20 @@ def _verify_tile(tile: pa.Table, join: JaccardJoin) -> pa.Table:
     return pa.table({"text_id": ids, "links": linked @ copies, "root": roots}).filter(linked.any(axis=1))
 
 
-def _verified(documents: DataFrame, candidates: DataFrame, join: JaccardJoin) -> DataFrame:
-    texts = _texts(documents).withColumnRenamed("doc_id", "text_id")
-    # The candidates are a share of the corpus, so they are joined by shuffle at every size.
+def _tile_forests(candidates: DataFrame, meetings: DataFrame, join: JaccardJoin) -> DataFrame:
     return (
-        texts.join(candidates.hint("merge"), ["text_id", "fingerprint"])
-        .dropDuplicates(["text_id", "fingerprint"])
+        candidates.join(meetings.hint("merge"), "text_id")
         .selectExpr("text_id", "text", "copies", "block", "inline(meets)")
-        .selectExpr("* EXCEPT (parts)", "explode(sequence(0, parts - 1)) AS part")
-        .withColumn("other", F.xxhash64("family", "part"))
-        .selectExpr("* EXCEPT (family, part, other)", "least(block, other) AS low", "greatest(block, other) AS high")
+        .selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+        .selectExpr("text_id", "text", "copies", "block", "xxhash64(family, core, part) AS other")
+        .selectExpr("* EXCEPT (other)", "least(block, other) AS low", "greatest(block, other) AS high")
         .groupBy("low", "high")
         .applyInArrow(lambda tile: _verify_tile(tile, join), "text_id bigint, links bigint, root bigint")
     )
 
 
-def _classified(documents: DataFrame, join: JaccardJoin) -> DataFrame:
+def _classified(documents: DataFrame, join: JaccardJoin, all_links: bool) -> DataFrame:
+    """Each document's `doc_id`, `fingerprint` and `class_id`, and with `all_links` its `n_links`."""
     with freeing_shuffles(documents.sparkSession):
         signed = _texts(documents).select("doc_id", "fingerprint", _signature(join).alias("signature"))
         signed = materialize(pick_greatest(signed, ["doc_id"], ["fingerprint"]))
@@ -144,7 +216,11 @@ def _classified(documents: DataFrame, join: JaccardJoin) -> DataFrame:
             .agg(F.expr("min(doc_id) AS text_id"), F.expr("count(*) AS copies"), F.expr("first(signature) AS shared"))
             .selectExpr("* EXCEPT (shared)", "shared.*")
         )
-        forests = materialize(_verified(documents, materialize(_candidates(texts, join)), join))
+        entries = materialize(_shared_buckets(texts))
+        candidates = materialize(_with_text(_families(entries, join).join(texts.drop("buckets"), "text_id"), documents))
+        cores = materialize(_cores(candidates, join, all_links))
+        tiles = _tile_forests(candidates, _meetings(candidates, cores, entries, join), join)
+        forests = materialize(tiles.union(_core_forests(cores)))
         components = connected_components(forests.selectExpr("text_id AS a", "root AS b"))
     labels = components.groupBy("component").agg(F.expr("min(node) AS class_id"))
     classes = lookup(components, labels, ["component"]).selectExpr("node AS text_id", "class_id")
@@ -152,7 +228,8 @@ def _classified(documents: DataFrame, join: JaccardJoin) -> DataFrame:
     by_text = texts.join(links.join(classes, "text_id"), "text_id", "left").selectExpr(
         "fingerprint", "coalesce(class_id, text_id) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links"
     )
-    return lookup(signed.select("doc_id", "fingerprint"), by_text, ["fingerprint"])
+    classified = lookup(signed.select("doc_id", "fingerprint"), by_text, ["fingerprint"])
+    return classified if all_links else classified.drop("n_links")
 
 
 def similarity_classes(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -161,12 +238,12 @@ def similarity_classes(documents: DataFrame, join: JaccardJoin = JaccardJoin())
     A class is what links connect, directly or through a chain, and is named after its least document.
     `n_links` counts the other documents that are directly linked, exact copies included.
     """
-    return _classified(documents, join).drop("fingerprint")
+    return _classified(documents, join, all_links=True).drop("fingerprint")
 
 
 def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """One row, with all its columns, for the least document of each class, and the rows without a `doc_id`."""
     key = ["doc_id", "fingerprint"]
-    keepers = _classified(documents, join).where("doc_id = class_id").select(*key)
+    keepers = _classified(documents, join, all_links=False).where("doc_id = class_id").select(*key)
     kept = join_on(_texts(documents, F.struct("*").alias("document")), keepers, key, "semi").dropDuplicates(key)
     return kept.select("document.*").union(documents.where("doc_id IS NULL"))
