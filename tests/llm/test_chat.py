@@ -2,10 +2,12 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_native
-from tests.support import bag, table
+from tests.support import bag, final_plan, table
+from tillhouse.llm import chat_format
 from tillhouse.llm.chat_format import format_branches, masked_texts, parse_turns
 from tillhouse.llm.reply_trees import best_branches, chain_turns
 
@@ -35,7 +37,8 @@ def walked_paths(links, per_tree):
 
 
 def formatted(turns):
-    return format_branches(best_branches(chain_turns(turns)), chain_turns(turns, ["role", "text"]))
+    messages = chain_turns(turns)
+    return format_branches(best_branches(messages), messages)
 
 
 def test_the_best_branches_of_bushy_flat_and_deep_trees(spark):
@@ -67,6 +70,25 @@ def test_the_template_and_its_mask(spark, only_native):
         "<|im_start|>user\nbye<|im_end|>\n"
     )
     assert row.loss_spans == [(52, 66)]
+    assert final_plan(conversation).split("Union")[0].count("Exchange") == 1
+
+
+def test_rows_of_one_turn_go_by_role_and_text(spark, as_on_large_data):
+    said = [(0, "user", "z"), (1, None, "c"), (1, "user", "a"), (1, "user", "a"), (None, "a", "x"), (None, "a", "y")]
+    conversation = formatted(table(spark, TURNS, [(1, *row) for row in reversed(said)]))
+    assert conversation.select(parse_turns(F.col("text"))).first()[0] == [(role or "", text) for _, role, text in said]
+
+
+@pytest.mark.parametrize("whole_tree_messages", [3, 100], ids=["cut down", "whole"])
+def test_branches_share_messages_and_leave_out_the_others(spark, monkeypatch, whole_tree_messages):
+    monkeypatch.setattr(chat_format, "WHOLE_TREE_MESSAGES", whole_tree_messages)
+    roots = [(1, 0, None, 0, "user", "ask"), (1, 0, None, 0, "user", None), (2, 0, None, 0, "user", "alone")]
+    replies = [(1, number, 0, number, "assistant", f"reply {number}") for number in range(1, 9)]
+    messages = table(spark, f"{LINKS}; role string; text string", roots + replies)
+    written = format_branches(best_branches(messages, per_tree=2), messages)
+    texts = F.array_join(parse_turns(F.col("text"))["text"], ", ")
+    expected = [(1, 1, "ask, reply 8"), (1, 2, "ask, reply 7"), (2, 1, "alone")]
+    assert bag(written, "tree_id", "branch", texts) == bag(expected)
 
 
 def test_any_role_and_text_survive_the_round_trip(spark):

@@ -10,24 +10,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import row_hash
+from tillhouse.llm.storage import freeing_shuffles
 from tillhouse.operators.joins import join_on, lookup
 from tillhouse.operators.rows import pick_greatest, stack
-from tillhouse.sources.scratch import materialize_measured
+from tillhouse.sources.scratch import materialize, materialize_measured
 
 MESSAGE_KEY = ["tree_id", "message_id"]
 
 
-def chain_turns(turns: DataFrame, content: Sequence[str] = ()) -> DataFrame:
-    """Plain conversations (`conv_id`, `turn`) as trees in which each row answers the one before it.
+def chain_turns(turns: DataFrame) -> DataFrame:
+    """Plain conversations (`conv_id`, `turn`, `role`, `text`) as trees in which each row answers the one before it.
 
-    Every row stays, repeated or not. Rows of one turn go in the order of their `content` columns, and
-    rows without a turn come last. Without `content`, the same links are made and no text is shuffled.
+    Every row stays, repeated or not. Rows of one turn go in the order of their roles and texts, and rows
+    without a turn come last. A message is named after its turn, so only texts that share one are shuffled.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), *content)
+    turn = ["conv_id", "turn"]
+    rows = turns.select(*turn, "role", "text")
+    shared = materialize(rows.groupBy(*turn).count().where("count > 1").select(*turn))
+    alone, tied = (lookup(rows, shared, turn, how, nulls_match=True) for how in ("anti", "semi"))
+    place = F.row_number().over(Window.partitionBy(*turn).orderBy("role", "text"))
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "place")
     return (
-        turns.select(F.col("conv_id").alias("tree_id"), F.row_number().over(in_order).alias("message_id"), *content)
-        .withColumn("parent_id", F.expr("nullif(message_id - 1, 0)"))
-        .withColumn("score", F.lit(0.0))
+        stack([alone.withColumn("place", F.lit(1)), tied.withColumn("place", place)])
+        .withColumn("message_id", row_hash(["turn", "place"]))
+        .withColumn("parent_id", F.lag("message_id").over(in_order))
+        .selectExpr("conv_id AS tree_id", "message_id", "parent_id", "0D AS score", "role", "text")
     )
 
 
@@ -83,7 +91,8 @@ def best_branches(links: DataFrame, per_tree: int = 1) -> DataFrame:
     greatest score.
     """
     scored = links.selectExpr(*MESSAGE_KEY, "parent_id", "coalesce(nanvl(double(score), 0), 0) AS score")
-    tables = _climb(pick_greatest(scored.dropna(subset=MESSAGE_KEY), MESSAGE_KEY, ["score"]))
+    with freeing_shuffles(links.sparkSession):
+        tables = _climb(pick_greatest(scored.dropna(subset=MESSAGE_KEY), MESSAGE_KEY, ["score"]))
     paths = _best_leaves(tables, per_tree)
     # From the longest jump to the shortest, each message found so far adds the one that far above it.
     for level, table in reversed(list(enumerate(tables[:-1]))):
