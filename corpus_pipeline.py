@@ -4,7 +4,7 @@ Each stage takes all that the one before it kept, and all but the last return th
 given. An empty table stays empty, and null texts read as empty throughout.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import decontaminate
@@ -13,6 +13,7 @@ from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.quality import fit_quality_model
 from tillhouse.llm.queries import SHARDS, SOURCE_WEIGHTS, stored_size, training_labels
 from tillhouse.llm.sharding import shard_records
+from tillhouse.llm.storage import with_stored_position
 from tillhouse.sources.parquet import read_table
 from tillhouse.sources.scratch import materialize
 
@@ -40,16 +41,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row a `shard` of near-equal bytes and a `slot` in it, in place of any columns of those names.
 
-    The repeats of a document are numbered first. Each then has a key of its own, so that a model does
-    not meet them one after the other.
+    The repeats of a document are told apart by where they are stored. Each then has a key of its own, so
+    that a model does not meet them one after the other, and the texts are shuffled only once.
     """
-    packed = docs.drop("shard", "slot").select(
-        F.xxhash64("doc_id", "text").alias("identity"), stored_size().alias("size"), F.struct("*").alias("document")
-    )
-    repeat = F.row_number().over(Window.partitionBy("identity").orderBy("size"))
-    keyed = packed.withColumn("identity", F.xxhash64("identity", repeat))
-    sharded = shard_records(keyed, SHARDS, key=F.col("identity"), size=F.col("size"), record_id=F.col("identity"))
-    return sharded.select("document.*", "shard", "slot")
+    docs, position = with_stored_position(docs)
+    return shard_records(docs, SHARDS, key=F.xxhash64("doc_id", position), size=stored_size(), record_id=F.col("text"))
 
 
 STAGES = [

@@ -8,7 +8,7 @@ import corpus_pipeline
 from tests.llm.corpus import documents, prose
 from tests.llm.test_quality import LABELS, junk
 from tests.llm.test_sharding import assert_gapless
-from tests.support import bag, table
+from tests.support import bag, final_plan, session_settings, table
 from tillhouse.sources.scratch import materialize
 
 PASSAGE = prose(30, "benchmark")
@@ -51,6 +51,20 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, folder):
     assert sum(first == second for first, second in zip(order, order[1:])) <= 3
 
 
+def test_sharding_shuffles_once_and_spreads_a_row_that_is_a_third_of_all(spark):
+    rows = [*CLEAN, *[CLEAN[0]] * 75, (None, None, None)]
+    given = documents(spark, rows, clashing=["_metadata"])
+    sharded = corpus_pipeline.cut_into_shards(spark, materialize(given), "")
+    assert final_plan(sharded).count("Exchange") == 1
+    found = sharded.collect()
+    assert bag([row[:-2] for row in found]) == bag([(*row, "mine") for row in rows])
+    assert_gapless(found)
+    assert len({row.shard for row in found if row.doc_id == 0}) >= 18
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8000"}):
+        assert bag(corpus_pipeline.cut_into_shards(spark, given, "")) == bag(found)
+
+
 def test_an_empty_corpus_gives_no_shards(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     shards = corpus_pipeline.run(spark, folder)

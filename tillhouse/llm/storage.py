@@ -1,9 +1,13 @@
-"""Intermediate tables of jobs that shuffle several times their input."""
+"""Using stored tables to keep the shuffles of corpus jobs few and short-lived."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.sources.scratch import materialize
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -21,3 +25,22 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_CLEANUP, before)
+
+
+def _position(stored: DataFrame) -> Column:
+    file = stored.metadataColumn("_metadata")
+    # A file is known by its size, since its name is drawn anew on every write.
+    return F.xxhash64(file["file_size"], file["row_index"])
+
+
+def with_stored_position(rows: DataFrame) -> tuple[DataFrame, Column]:
+    """The rows as read from Parquet, and a hash of where each lies there. Rows from elsewhere are written first.
+
+    This tells equal rows apart without a shuffle, unless they have the same place in files of the same
+    size. Unlike a generated id, it does not change when a task is retried or the files are split anew.
+    """
+    try:
+        rows.select(_position(rows))
+    except AnalysisException:
+        rows = materialize(rows)
+    return rows, _position(rows)
