@@ -87,6 +87,18 @@ def test_a_looser_crowd_is_dropped_without_comparing_pairs(spark, texts_in_tiles
     assert texts_in_tiles == [0]
 
 
+def test_a_crowd_of_two_versions_is_dropped_without_comparing_pairs(spark, texts_in_tiles):
+    draw, original = random.Random(4), words(300, "crowd")
+    revised = edited(original, 4, draw)
+    # The last kind is too far from the original's copies, and is tied to them only through the second.
+    kinds = [(original, 1)] * 180 + [(revised, 1)] * 60 + [(revised, 3)] * 60
+    texts = [" ".join(edited(version, count, draw)) for version, count in kinds]
+    assert {class_id for _, class_id, _ in all_pairs_classes(texts)} == {0}
+    kept = drop_near_duplicates(documents(spark, enumerate(texts)), JaccardJoin(block_texts=32))
+    assert bag(kept, "doc_id") == bag([(0,)])
+    assert texts_in_tiles == [0]
+
+
 def test_one_row_of_each_class_stays(spark, as_on_large_data):
     text = " ".join(words(100, 1))
     kept = [(1, text + " more", "a"), (4, None, None), (None, text, "c"), (None, text, "c")]

@@ -3,9 +3,9 @@
 1. Exact copies collapse into one text, so a group of copies costs no more than one document.
 2. Texts are shuffled on their MinHash band hashes; those that share a bucket are candidates.
 3. Each candidate joins the family of its largest bucket, and families are cut into bounded blocks.
-4. The texts of a family of several blocks are each compared with one centre. Those close to it are its
-   core, and are proven to belong together without being compared with one another. So a crowd of near
-   copies costs one comparison per text.
+4. The texts of a family of several blocks are each compared with its centres, which fill one block at
+   most. Those close to a centre are its core, and are proven to belong together without being compared
+   with one another. So the cost of a core grows only in proportion to its size.
 5. Any other two blocks whose texts meet in some bucket form a tile. A pair of texts lies in one tile
    only, however many bands it shares. One task compares the full n-gram sets of a tile and returns link
    counts and a spanning forest, never the pairs. No bucket is capped: a large one just makes more tiles.
@@ -16,6 +16,7 @@ no part. Rows that share a `doc_id` are one document, which has one of their tex
 """
 
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -118,32 +119,42 @@ def _ngram_sets(rows: pa.Table, join: JaccardJoin) -> list[np.ndarray]:
     return [ngram_set(text, join.n) for text in each_text(rows["text"])]
 
 
+def _least_reached(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each of the `ids`, the least one that a symmetric matrix of links connects it to."""
+    while ((lower := np.where(linked, ids, ids[:, None]).min(axis=1)) < ids).any():
+        ids = lower
+    return ids
+
+
 def _cores(candidates: DataFrame, join: JaccardJoin, all_links: bool) -> DataFrame:
-    """The `text_id`, `family` and `copies` of the texts that lie close to the centre of a large family.
+    """The `text_id`, `family` and `copies` of the texts that lie close to a centre of a large family.
 
     With `all_links`, every two of them must be linked. Jaccard distance is a metric, so that holds within
     half the allowed distance of any set, here the consensus of the family's first block. Otherwise they
-    need only be connected, which holds within the whole distance of the text nearest to that consensus.
+    need only be connected. The centres are then the text nearest to that consensus and all that the block
+    connects to it, and a link to any of them will do: a version with many copies is likely among them.
     """
 
-    def find_centre(block: pa.Table) -> pa.Table:
+    def find_centres(block: pa.Table) -> pa.Table:
         sets = _ngram_sets(block.sort_by("text_id"), join)
-        centre = consensus(sets)
+        centres = [consensus(sets)]
         if not all_links:
-            centre = sets[similarities(sets, [centre]).argmax()]
-        return block.select(["family", "parts"]).slice(0, 1).append_column("centre", pa.array([centre.tobytes()]))
+            roots = _least_reached(similarities(sets, sets) >= join.threshold, np.arange(len(sets)))
+            centres = compress(sets, roots == roots[similarities(sets, centres).argmax()])
+        packed = pa.array([centre.tobytes() for centre in centres])
+        return block.select(["family", "parts"]).slice(0, len(packed)).append_column("centre", packed)
 
     def keep_close(block: pa.Table, centres: pa.Table) -> pa.Table:
         close = np.zeros(len(block), bool)
         if len(block) and len(centres):
-            centre = np.frombuffer(centres["centre"][0].as_py(), np.uint64)
-            similar = similarities(_ngram_sets(block, join), [centre])[:, 0]
+            sets = [np.frombuffer(centre, np.uint64) for centre in centres["centre"].to_pylist()]
+            similar = similarities(_ngram_sets(block, join), sets).max(axis=1)
             close = similar > (1 + join.threshold) / 2 if all_links else similar >= join.threshold
         return block.select(["text_id", "family", "copies"]).filter(close)
 
     blocks = _in_blocks(candidates, ["family"], join).where("parts > 1")
     first_blocks = blocks.where("part = 0").groupBy("family")
-    centres = materialize(first_blocks.applyInArrow(find_centre, "family bigint, parts bigint, centre binary"))
+    centres = materialize(first_blocks.applyInArrow(find_centres, "family bigint, parts bigint, centre binary"))
     per_block = centres.selectExpr("family", "explode(sequence(0, parts - 1)) AS part", "centre")
     paired = blocks.groupBy("family", "part").cogroup(per_block.groupBy("family", "part"))
     return paired.applyInArrow(keep_close, "text_id bigint, family bigint, copies bigint")
@@ -188,9 +199,7 @@ def _verify_tile(tile: pa.Table, join: JaccardJoin) -> pa.Table:
         linked[np.ix_(low, high)] = similarities(left, right) >= join.threshold
     linked |= linked.T
     np.fill_diagonal(linked, False)
-    roots = ids
-    while ((lower := np.where(linked, roots, roots[:, None]).min(axis=1)) < roots).any():
-        roots = lower
+    roots = _least_reached(linked, ids)
     return pa.table({"text_id": ids, "links": linked @ copies, "root": roots}).filter(linked.any(axis=1))
 
 
