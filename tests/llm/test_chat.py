@@ -6,8 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_native
-from tests.support import bag, final_plan, table
-from tillhouse.llm import chat_format
+from tests.support import bag, final_plan, session_settings, table
 from tillhouse.llm.chat_format import format_branches, masked_texts, parse_turns
 from tillhouse.llm.reply_trees import best_branches, chain_turns
 
@@ -79,16 +78,16 @@ def test_rows_of_one_turn_go_by_role_and_text(spark, as_on_large_data):
     assert conversation.select(parse_turns(F.col("text"))).first()[0] == [(role or "", text) for _, role, text in said]
 
 
-@pytest.mark.parametrize("whole_tree_messages", [3, 100], ids=["cut down", "whole"])
-def test_branches_share_messages_and_leave_out_the_others(spark, monkeypatch, whole_tree_messages):
-    monkeypatch.setattr(chat_format, "WHOLE_TREE_MESSAGES", whole_tree_messages)
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"], ids=["shuffled", "broadcast"])
+def test_branches_share_messages_and_leave_out_the_others(spark, broadcast_limit):
     roots = [(1, 0, None, 0, "user", "ask"), (1, 0, None, 0, "user", None), (2, 0, None, 0, "user", "alone")]
     replies = [(1, number, 0, number, "assistant", f"reply {number}") for number in range(1, 9)]
     messages = table(spark, f"{LINKS}; role string; text string", roots + replies)
-    written = format_branches(best_branches(messages, per_tree=2), messages)
     texts = F.array_join(parse_turns(F.col("text"))["text"], ", ")
     expected = [(1, 1, "ask, reply 8"), (1, 2, "ask, reply 7"), (2, 1, "alone")]
-    assert bag(written, "tree_id", "branch", texts) == bag(expected)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        written = format_branches(best_branches(messages, per_tree=2), messages)
+        assert bag(written, "tree_id", "branch", texts) == bag(expected)
 
 
 def test_any_role_and_text_survive_the_round_trip(spark):

@@ -12,15 +12,12 @@ from tillhouse.llm.reply_trees import MESSAGE_KEY
 from tillhouse.llm.storage import freeing_shuffles
 from tillhouse.llm.words import text_or_empty
 from tillhouse.operators.joins import join_on, lookup
-from tillhouse.operators.rows import pick_greatest, stack
+from tillhouse.operators.rows import stack
 from tillhouse.sources.scratch import materialize
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
-# A tree of more messages is first cut down to its chosen branches, by many tasks.
-WHOLE_TREE_MESSAGES = 4096
-
 _TURN = rf"(?s)\Q{TURN_START}\E([^\n]*)\n(.*?)\Q{TURN_END}\E"
 
 
@@ -39,12 +36,10 @@ def _with_contents(branches: DataFrame, messages: DataFrame) -> DataFrame:
     contents = messages.select(*MESSAGE_KEY, F.struct("role", text_or_empty()).alias("content")).dropna()
     with freeing_shuffles(messages.sparkSession):
         branches = materialize(branches)
-        large = materialize(contents.groupBy("tree_id").count().where(F.col("count") > WHOLE_TREE_MESSAGES))
-    of_small, of_large = (lookup(contents, large, ["tree_id"], how) for how in ("anti", "semi"))
-    chosen = join_on(pick_greatest(of_large, MESSAGE_KEY, []), branches, MESSAGE_KEY, "semi")
+        left_out = materialize(join_on(contents.select(*MESSAGE_KEY).distinct(), branches, MESSAGE_KEY, "anti"))
     # A join would partition by message. This window pairs the same rows within the partition of their tree.
     return (
-        stack([branches, of_small, chosen])
+        stack([branches, lookup(contents, left_out, MESSAGE_KEY, "anti")])
         .repartition("tree_id")
         .withColumn("content", F.max("content").over(Window.partitionBy(*MESSAGE_KEY)))
         .where("branch IS NOT NULL AND content IS NOT NULL")
@@ -57,7 +52,8 @@ def format_branches(branches: DataFrame, messages: DataFrame, trained_role: str
 
     `messages` gives each message's `role` and `text`; null reads as empty, and of rows with the same
     ids the greatest counts. The spans cover the texts of `trained_role`, in UTF-8 bytes from `start` up
-    to `end`. One task holds one conversation at a time. Texts are shuffled once, those of very large trees twice.
+    to `end`. Messages outside the branches are dropped before a tree is gathered, so a task holds only what it
+    writes, one conversation at a time. Texts of any length stay whole, and without branches there is no row.
     """
     header = F.concat(F.lit(TURN_START), F.url_encode(F.coalesce("role", F.lit(""))), F.lit("\n"))
     turns = _with_contents(branches, messages).withColumn("text", escape(F.col("text")))
