@@ -7,8 +7,10 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from tests.llm.test_fingerprints import shingles
 from tests.llm.test_language_model import CountedModel
-from tests.support import assert_matches_sql
+from tests.llm.test_manifest import manifest_of
+from tests.support import assert_matches_sql, bag
 from tillhouse.llm import queries, queries_sql
 from tillhouse.llm.license_notices import ALL_RIGHTS_RESERVED
 
@@ -16,6 +18,8 @@ EXPECTED = {
     queries.secret_spans: queries_sql.SECRET_COUNTS,
     queries.near_duplicate_classes: queries_sql.SIMILARITY_CLASSES,
     queries.source_mixture: queries_sql.WORDS_BY_SOURCE,
+    queries.conversation_digests: queries_sql.CONVERSATION_DIGESTS,
+    queries.spelling_variants: queries_sql.SPELLING_VARIANTS,
 }
 
 
@@ -89,3 +93,15 @@ def test_the_language_model_beats_single_tokens_on_the_held_out_fold(spark, data
         expected = model.figures(texts[row.doc_id])
         assert {name: row[name] for name in expected} == pytest.approx(expected, rel=1e-10)
     assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
+
+
+def test_fingerprints_tell_texts_apart_and_count_their_shingles(spark, data_dir, texts):
+    rows = queries.document_fingerprints(spark, data_dir).collect()
+    assert len({(texts[row.doc_id], row.fingerprint) for row in rows}) == len(set(texts.values()))
+    assert len({row.fingerprint for row in rows}) > 0.98 * len(set(texts.values()))
+    assert all(row.n_shingles == pytest.approx(len(shingles(texts[row.doc_id])), rel=0.4) for row in rows)
+
+
+def test_the_documents_are_verified_by_their_own_manifest(spark, data_dir, duck):
+    expected = manifest_of(duck.sql("SELECT doc_id, source, lang, n_chars, text FROM documents").fetchall())
+    assert bag(queries.manifest_check(spark, data_dir)) == bag([(*row, row[3], True) for row in expected])

@@ -1,20 +1,26 @@
 """Ready-made corpus jobs of the form `job(spark, data_dir) -> DataFrame`.
 
-`data_dir` holds the Parquet tables `documents`, `labels`, `benchmark` and `embeddings`, and is only read.
+`data_dir` holds the Parquet tables `documents`, `labels`, `benchmark`, `conversations` and `embeddings`, and is only
+read.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.chat_format import format_branches, masked_texts, parse_turns
 from tillhouse.llm.decontamination import contamination_report
+from tillhouse.llm.fingerprints import fingerprint_documents
 from tillhouse.llm.language_model import score_documents
 from tillhouse.llm.licenses import license_report
+from tillhouse.llm.manifest import build_manifest, proof_digest
 from tillhouse.llm.mixing import cycling_weights, mix_sources
 from tillhouse.llm.near_duplicates import similarity_classes
 from tillhouse.llm.neighbours import build_index
 from tillhouse.llm.quality import ACCEPTED_SCORE, fit_quality_model
+from tillhouse.llm.reply_trees import best_branches, chain_turns
 from tillhouse.llm.secret_scan import find_secrets, secret_report
 from tillhouse.llm.sharding import shard_records, write_shards
+from tillhouse.llm.spelling import count_words, group_variants, word_occurrences
 from tillhouse.llm.words import text_or_empty
 from tillhouse.sources.parquet import read_table
 from tillhouse.sources.scratch import scratch_path
@@ -53,6 +59,26 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return secret_report(documents, find_secrets(documents, owner="source", repository="doc_id"))
 
 
+def conversation_digests(spark: SparkSession, data_dir: str, more_turns: DataFrame | None = None) -> DataFrame:
+    """Format every conversation, those in `more_turns` too, and read it back as digests of its turns and loss mask."""
+    turns = read_table(spark, data_dir, "conversations")
+    messages = chain_turns(turns if more_turns is None else turns.unionByName(more_turns, allowMissingColumns=True))
+    read_back = format_branches(best_branches(messages), messages).select(
+        "tree_id",
+        parse_turns(F.col("text")).alias("turns"),
+        F.array_join(masked_texts(F.col("text"), F.col("loss_spans")), "").alias("trained"),
+        F.length("text").alias("formatted_chars"),
+    )
+    return read_back.selectExpr(
+        "tree_id AS conv_id",
+        "bigint(size(turns)) AS n_turns",
+        r"sha2(array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), ''), 256) AS turns_sha256",
+        "bigint(length(trained)) AS loss_chars",
+        "sha2(trained, 256) AS loss_sha256",
+        "bigint(formatted_chars) AS formatted_chars",
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as shards of near-equal bytes, equal texts side by side, and list what the files hold."""
     documents = read_table(spark, data_dir, "documents")
@@ -107,3 +133,21 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.selectExpr(
         "doc_id", "NOT training AS held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its fingerprint and its estimated number of distinct shingles."""
+    return fingerprint_documents(read_table(spark, data_dir, "documents"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every long word that occurs twice or more, with the common form it may be a misspelling of."""
+    return group_variants(count_words(word_occurrences(read_table(spark, data_dir, "documents"))))
+
+
+def manifest_check(spark: SparkSession, data_dir: str, copy: DataFrame | None = None) -> DataFrame:
+    """Write the manifest of the documents, and check each row of a `copy`, by default themselves, by its proof."""
+    documents = read_table(spark, data_dir, "documents")
+    checked = build_manifest(documents, scratch_path(spark, "manifest")).verify(documents if copy is None else copy)
+    proof = proof_digest(F.col("proof")).alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")

@@ -44,3 +44,57 @@ SELECT doc_id, min(other) AS class_id, (SELECT count(*) FROM links WHERE a = doc
 FROM reach
 GROUP BY doc_id
 """
+
+
+def digests_of(turns: str) -> str:
+    return rf"""
+WITH turns AS (
+    SELECT conv_id, coalesce(role, '') AS role, coalesce(text, '') AS text,
+           row_number() OVER (PARTITION BY conv_id ORDER BY turn, role NULLS FIRST, text NULLS FIRST) AS place
+    FROM {turns}
+),
+joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY place) AS spoken,
+           string_agg(if(role = 'assistant', text, ''), '' ORDER BY place) AS trained,
+           sum(24 + length(role) + length(text) + len(regexp_extract_all(text, '<\\*\|'))) AS formatted_chars
+    FROM turns
+    GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(spoken) AS turns_sha256, length(trained) AS loss_chars, sha256(trained) AS loss_sha256,
+       CAST(formatted_chars AS BIGINT) AS formatted_chars
+FROM joined
+"""
+
+
+CONVERSATION_DIGESTS = digests_of("conversations")
+
+SPELLING_VARIANTS = """
+WITH RECURSIVE
+runs AS (SELECT unnest(regexp_extract_all(text, '[A-Za-zÀ-ÿ]+')) AS run FROM documents),
+words AS MATERIALIZED (
+    SELECT translate(run, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS word, count(*) AS n
+    FROM runs WHERE length(run) >= 7 GROUP BY ALL HAVING n >= 2
+),
+gaps AS MATERIALIZED (
+    SELECT word, place, left(word, place) || word[place + 2:] AS rest
+    FROM (SELECT word, unnest(range(length(word))) AS place FROM words)
+),
+near AS (
+    SELECT a.word, b.word AS other FROM gaps a JOIN gaps b USING (place, rest) WHERE a.word != b.word
+    UNION SELECT a.word, b.word FROM gaps a JOIN words b ON a.rest = b.word
+    UNION SELECT b.word, a.word FROM gaps a JOIN words b ON a.rest = b.word
+),
+forms AS MATERIALIZED (
+    SELECT w.word, w.n, count(other) AS n_near, if(max(o.n) >= 10 * w.n, max(o.n), NULL) AS form_n,
+           if(max(o.n) >= 10 * w.n, first(other ORDER BY o.n DESC, other), NULL) AS form
+    FROM words w LEFT JOIN near ON near.word = w.word LEFT JOIN words o ON o.word = other
+    GROUP BY w.word, w.n
+),
+rooted(word, root) AS (
+    SELECT word, word FROM forms WHERE form IS NULL
+    UNION ALL
+    SELECT forms.word, root FROM forms JOIN rooted ON form = rooted.word
+)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN rooted USING (word)
+"""
