@@ -1,6 +1,6 @@
 """The two sales feeds: their layouts, their CSV form, and one shared vocabulary for their lines."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,6 +18,8 @@ from tillhouse.functions.cells import (
     event_time,
 )
 from tillhouse.functions.text import column_list, fingerprint
+from tillhouse.sources.csv_records import NO_PLAIN_RECORD, whole_records
+from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.parquet import read_table
 
 # The cells that hold something other than free text, by their shared name.
@@ -207,6 +209,9 @@ _CSV = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _CSV_READING = {**_CSV, "nullValue": "\0" * 256, "mode": "PERMISSIVE"}
 _CSV_WRITING = {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# Unless a size is asked for, files are cut so that every core has a piece, but none smaller than this.
+_LEAST_PIECE_BYTES = 1 << 18
+
 
 def _all_text(columns: Iterable[str]) -> str:
     return ", ".join(f"{name} {TEXT}" for name in columns)
@@ -217,15 +222,46 @@ def _reading(line_per_record: bool) -> dict[str, str]:
     return _CSV_READING | ({"lineSep": "\n"} if line_per_record else {"multiLine": "true"})
 
 
+def _with_fixed_pieces(spark: SparkSession, piece_bytes: int | None) -> SparkSession:
+    """A copy of the session whose scans cut a file the same way every time, even while executors come and go."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    copy.conf.set("spark.sql.files.openCostInBytes", _LEAST_PIECE_BYTES)
+    # A search for one row then looks at all pieces at once, rather than in ever larger waves.
+    copy.conf.set("spark.sql.limit.initialNumPartitions", 1 << 30)
+    if piece_bytes:
+        copy.conf.set("spark.sql.files.maxPartitionBytes", piece_bytes)
+    return copy
+
+
+def _handed_to(spark: SparkSession, scanned: DataFrame) -> DataFrame:
+    """Rows of another session in this one. Only their scan keeps the settings that it was made with."""
+    return literal_rows(spark, [], dict(scanned.dtypes)).where("false").union(scanned)
+
+
 def read_csv(
-    spark: SparkSession, path: str | list[str], columns: Iterable[str], line_per_record: bool = False
+    spark: SparkSession,
+    path: str | list[str],
+    columns: Collection[str],
+    piece_bytes: int | None = None,
+    with_file: bool = False,
 ) -> DataFrame:
     """Read CSV files with a header, every cell as text, so that no bad cell can fail the read.
 
-    `line_per_record` declares that a bare line feed ends each record and occurs in no cell. A file can
-    then be split among any number of tasks; otherwise one task must read it from its start.
+    Files of any size are read in pieces of up to `piece_bytes`, by default the session's. The lines are looked
+    through first: if each is a record, Spark's own reader takes them, and otherwise `csv_records` joins them.
+    `with_file` adds the column `file` with each record's path.
     """
-    return spark.read.schema(_all_text(columns)).options(**_reading(line_per_record)).csv(path)
+    reader, schema = _with_fixed_pieces(spark, piece_bytes), _all_text(columns)
+    source = ["_metadata.file_path AS file", "_metadata.file_block_start AS start"]
+    lines = reader.read.text(path, lineSep="\n").selectExpr(*source, "value AS line")
+    if lines.where(NO_PLAIN_RECORD).isEmpty():
+        scanned = reader.read.schema(schema).options(**_reading(line_per_record=True)).csv(path)
+        records = _handed_to(spark, scanned.selectExpr(*columns, source[0]))
+    else:
+        cells = F.from_csv("record", schema, _CSV_READING | {"header": "false"}).alias("cells")
+        records = whole_records(_handed_to(spark, lines)).select(cells, "file").select("cells.*", "file")
+    return records if with_file else records.drop("file")
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: str | None = None) -> None:
@@ -236,7 +272,10 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists", partition
 def stream_feed(
     spark: SparkSession, feed: Feed, inbox: str, files_per_batch: int = 1000, line_per_record: bool = False
 ) -> DataFrame:
-    """The lines of the CSV files that arrive in `<inbox>/delivered_on=<date>/`, as a stream."""
+    """The lines of the CSV files that arrive in `<inbox>/delivered_on=<date>/`, as a stream.
+
+    A stream splits a file among tasks only if `line_per_record` declares that no cell holds a line feed.
+    """
     reader = spark.readStream.schema(feed.delivered_schema)
     return reader.options(**_reading(line_per_record), maxFilesPerTrigger=files_per_batch).csv(inbox)
 
