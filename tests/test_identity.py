@@ -3,8 +3,11 @@
 import random
 from collections import defaultdict
 
-from tests.support import table
-from tillhouse.operators.identity import connected_components, link_keys
+import pytest
+
+from tests.support import bag, table
+from tillhouse.operators import identity
+from tillhouse.operators.identity import connected_components, extend_links, link_keys
 
 
 def groups(labelled):
@@ -49,3 +52,43 @@ def test_keys_link_through_shared_values_but_not_through_nulls(spark, as_on_larg
 
 def test_nothing_shared_links_nothing(spark):
     assert link_keys(table(spark, "key string; name string", [("a", "x"), ("a", "x")]), "key", ["name"]).collect() == []
+
+
+@pytest.fixture
+def stored_links():
+    """A chain of 30 keys, a hub of 50, a pair and a lone key, each link with the label of its component."""
+    chain = {(f"c{number}", f"step {number + step}"): "c9" for number in range(30) for step in (0, 1)}
+    hub = {(f"h{number}", "hub"): "h3" for number in range(50)}
+    return chain | hub | {("p1", "pair"): "p1", ("p2", "pair"): "p1", ("lone", "own"): "lone"}
+
+
+def extended(spark, links, rows):
+    stored = table(spark, "key string; name string; component string", [(*link, links[link]) for link in links])
+    return extend_links(stored, table(spark, "key string; name string", rows), "key", ["name"])
+
+
+def test_new_links_meet_stored_components_as_single_nodes(spark, stored_links, monkeypatch):
+    searched, search = [], identity.connected_components
+    monkeypatch.setattr(identity, "connected_components", lambda edges: searched.append(bag(edges)) or search(edges))
+    rows = [("x", "step 30"), ("x", "on"), ("y", "on"), ("z", "hub"), ("h1", "hub"), ("w", "alone"), ("v", None)]
+    labels = {"x": "c9", "y": "c9", "z": "h3", "w": "w"}
+    expected = [(key, name, labels[key], "I") for key, name in rows if key in labels]
+    assert bag(extended(spark, stored_links, rows)) == bag(expected)
+    assert {node for edge in searched[0] for node in edge} == {"c9", "x", "y", "h3", "z"}
+
+
+def test_a_bridge_relabels_only_the_smaller_components(spark, stored_links, as_on_large_data):
+    changed = extended(spark, stored_links, [("p2", "step 4"), ("bridge", "own"), ("bridge", "pair")])
+    assert bag(changed, "component") == {("c9",): 6}
+    assert bag(changed.where("action = 'U'"), "key") == bag([("p1",), ("p2",), ("lone",)])
+
+
+def test_links_added_in_batches_give_the_components_of_all_at_once(spark):
+    draw = random.Random(6)
+    rows, links = [(f"k{draw.randrange(90)}", f"n{draw.randrange(90)}") for _ in range(120)], {}
+    for start in range(0, len(rows), 40):
+        for key, name, component, action in extended(spark, links, rows[max(start - 5, 0) : start + 40]).collect():
+            assert (action == "U") == ((key, name) in links)
+            links[key, name] = component
+    found = groups({(key, component) for (key, _), component in links.items()})
+    assert found == {frozenset(node for node in nodes if node[0] == "k") for nodes in searched_groups(rows)}

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import quoted
-from tillhouse.operators.joins import Lookup, lookup, lookup_all
+from tillhouse.operators.joins import Lookup, join_on, lookup, lookup_all, matching
+from tillhouse.operators.merge import missing_rows
+from tillhouse.operators.rows import stack
 from tillhouse.sources.scratch import materialize, materialize_measured
 
 
@@ -27,6 +29,36 @@ def link_keys(rows: DataFrame, key: str, shared: Sequence[str]) -> DataFrame:
     return connected_components(edges).withColumnRenamed("node", key)
 
 
+def extend_links(stored: DataFrame | None, rows: DataFrame, key: str, shared: Sequence[str]) -> DataFrame:
+    """What `rows` change in a table of links, each of which is a key, its `shared` values and their `component`.
+
+    The result has the new links, with the `action` 'I', and the stored ones that change component, with 'U'.
+    Each stored component takes part as a single node, and only if a new link touches it, so the graph that is
+    searched has the size of the news. Where components merge, the largest keeps its label: a stored link is
+    written again only when its component at least doubles.
+    """
+    link = [key, *shared]
+    arrived = materialize(rows.select(*link).dropna().distinct())
+    if stored is None:
+        labelled = lookup(arrived, link_keys(arrived, key, shared), [key])
+        return labelled.withColumns({"component": F.coalesce("component", key), "action": F.lit("I")})
+
+    nodes = stored.withColumnRenamed("component", "node")
+    own = materialize(matching(nodes, [quoted(key)], arrived.select(key)))
+    new = lookup(missing_rows(arrived, own, link), own.select(key, "node").distinct(), [key])
+    new = materialize(new.withColumn("node", F.coalesce("node", key)))
+    met = matching(nodes, list(map(quoted, shared)), new.select(*shared))
+    merged = link_keys(materialize(stack([new, met]).select("node", *shared).distinct()), "node", shared)
+
+    sizes = matching(nodes, ["node"], merged.select("node")).groupBy("node").agg(F.expr("count(*) AS links"))
+    largest = F.expr("max(struct(links, node)).node AS heir")
+    heirs = join_on(merged, sizes, ["node"], "left").groupBy("component").agg(largest)
+    moves = materialize(lookup(merged, heirs, ["component"]).where("node != heir").select("node", "heir"))
+    added = lookup(new, moves, ["node"]).withColumn("action", F.lit("I"))
+    moved = lookup(nodes, moves, ["node"], "inner").withColumn("action", F.lit("U"))
+    return stack([added, moved]).select(*link, F.coalesce("heir", "node").alias("component"), "action")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` that has an edge (a, b) to another with one node of its `component`.
 

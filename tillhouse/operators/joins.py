@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import quoted
 from tillhouse.sources.parquet import estimated_bytes, is_scan
+from tillhouse.sources.scratch import materialize
 
 # Keys above this share of the rows are salted. Milder skew is left to adaptive execution.
 HOT_KEY_SHARE = 0.005
@@ -100,9 +101,7 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
 
 
 def _narrowed(one: Lookup, few_rows: DataFrame) -> Lookup:
-    """For few rows, as in a micro-batch, only the part of a stored table that they need is shuffled."""
-    if not is_scan(one.table):
-        return one
+    """For few rows, as in a micro-batch, only the part of a table that they need is shuffled."""
     keys = F.broadcast(few_rows.select(*one.on))
     return replace(one, table=join_on(one.table, keys, one.on, "semi", one.nulls_match))
 
@@ -130,6 +129,23 @@ def _salted_join(rows: DataFrame, one: Lookup, salts: Mapping[int, int]) -> Data
     return replace(one, table=copied, on=[*one.on, "_salt"]).join(salted).drop("_salt")
 
 
+def matching(rows: DataFrame, on: Sequence[str], wanted: DataFrame) -> DataFrame:
+    """The rows whose SQL expressions `on` equal the columns of some `wanted` row, nulls included.
+
+    Unless the wanted rows are known to be few, they are written first, which shows how many they are.
+    """
+    names = [f"_wanted_{place}" for place in range(len(on))]
+    keys = wanted.toDF(*names)
+    keys = keys if fits_broadcast(keys) else materialize(keys.distinct())
+    keyed = rows.selectExpr("*", *[f"{value} AS {name}" for value, name in zip(on, names)])
+    return lookup(keyed, keys, names, "semi", nulls_match=True).drop(*names)
+
+
+def needed_part(table: DataFrame, on: Sequence[str], wanted: DataFrame) -> DataFrame:
+    """Enough of a table for joins to the `wanted` keys: all if it can be broadcast, or else the `matching` rows."""
+    return table if fits_broadcast(table) else materialize(matching(table, on, wanted))
+
+
 def rows_at_maximum(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Every row that holds its key's greatest value of `column`, ties included."""
     greatest = rows.groupBy(*keys).agg(F.max(column).alias(column))
