@@ -17,18 +17,34 @@ def test_the_load_command_reports_a_missing_feed(spark, tmp_path, capsys):
     assert f"{missing}. SQLSTATE" in capsys.readouterr().out
 
 
-def test_each_layer_can_be_loaded_alone(spark, tmp_path):
+def test_each_layer_can_be_loaded_alone_but_not_before_those_it_needs(spark, tmp_path, capsys):
+    def run(*command):
+        return main([*command, "--warehouse", str(tmp_path / "warehouse"), "--run-date", "2024-04-01"])
+
     def sizes_after(*command):
-        assert main([*command, "--warehouse", str(tmp_path / "warehouse"), "--run-date", "2024-04-01"]) == 0
+        assert run(*command) == 0
         sizes = layer_sizes(Warehouse(spark, str(tmp_path / "warehouse")))
         return {layer: rows for layer, rows in sizes.collect() if rows}
 
+    def refusal_of(layer):
+        stored = set((tmp_path / "warehouse").rglob("*"))
+        assert run("refresh", layer) == 1 and set((tmp_path / "warehouse").rglob("*")) == stored
+        return capsys.readouterr().err
+
     offline = deliver(tmp_path, OFFLINE, date(2024, 4, 1), [{}, {"sale_date": "2021-01-05"}])
-    online = deliver(tmp_path, ONLINE, date(2024, 4, 1), [])
-    assert sizes_after("stage", "--offline", offline, "--online", online) == {"staging": 2}
-    assert sizes_after("refresh", "sales") == {"staging": 2, "sales": 2}
-    assert sizes_after("refresh", "fact") == {"staging": 2, "sales": 2, "fact": 1}
-    assert sizes_after("refresh", "fact", "--months-back", "38") == {"staging": 2, "sales": 2, "fact": 2}
+    feeds = "--offline", offline, "--online", deliver(tmp_path, ONLINE, date(2024, 4, 1), [])
+    assert sizes_after("stage", *feeds) == {"staging": 2}
+    assert "refresh maps, entities first" in refusal_of("sales")
+    assert run("refresh", "maps") == run("refresh", "entities") == 0
+    loaded = {"staging": 2, "maps": 12, "entities": 16, "sales": 2}
+    assert sizes_after("refresh", "sales") == loaded
+    assert "refresh dimensions first" in refusal_of("fact")
+    assert run("refresh", "dimensions") == 0
+    assert sizes_after("refresh", "fact") == loaded | {"dimensions": 8, "fact": 1}
+    assert sizes_after("refresh", "fact", "--months-back", "38") == loaded | {"dimensions": 8, "fact": 2}
+
+    deliver(tmp_path, OFFLINE, date(2024, 4, 2), [{"sale_date": "2024-03-06"}])
+    assert run("stage", *feeds) == 0 and "refresh maps, entities first" in refusal_of("sales")
 
 
 def test_the_profile_command_writes_the_findings_of_each_screen(spark, tmp_path, capsys):

@@ -8,12 +8,11 @@ import pytest
 from tests.support import bag, final_plan, session_settings, table
 from tillhouse.conventions import OPEN_END
 from tillhouse.operators.calendars import MonthWindow
-from tillhouse.plans import dimensions
-from tillhouse.plans.fact import FACT, FactLookups, SalesFact, fact_rows, unstored_rows, unstored_sales
+from tillhouse.plans import dimensions, fact
+from tillhouse.plans.fact import FACT, FactLookups, SalesFact, add_batch, fact_rows, unstored_rows, unstored_sales
 from tillhouse.plans.run import LoadRun
-from tillhouse.plans.sales import SALE_COLUMNS
+from tillhouse.plans.sales import SALE_COLUMNS, SALES
 from tillhouse.sources.literals import literal_rows
-from tillhouse.streaming.fact import add_batch
 
 JULY, AUGUST = date(2024, 7, 1), date(2024, 8, 1)
 VERSIONS = "product_id bigint; product_surr_id bigint; start_dt date; end_dt date"
@@ -53,6 +52,30 @@ def test_late_sales_enter_only_within_the_window(warehouse):
     assert refresh(warehouse, AUGUST, on_time + late, fact=SalesFact(months_back=3)) == 1
 
 
+def test_sales_of_the_default_day_do_not_pull_the_window_back(warehouse):
+    assert refresh(warehouse, JULY, [("2021-12-05", 1)]) == 1
+    assert fact.rolling_window(FACT.table(warehouse), AUGUST).first_day == date(2021, 11, 1)
+
+
+def test_a_run_reads_only_new_sales_and_months_new_to_its_window(spark, warehouse, monkeypatch):
+    read = []
+
+    def watched(sales, lookups, window):
+        read.append(sorted(str(day) for (day,) in sales.select("event_dt").collect()))
+        return fact_rows(sales, lookups, window)
+
+    def load(run_date, *days, months_back=2):
+        usual = dict.fromkeys(SALE_COLUMNS, 1) | {"sales_time": "10:00:00"}
+        rows = [usual | {"event_dt": day, "year_month": day[:7].replace("-", "_")} for day in days]
+        SALES.table(warehouse).append(literal_rows(spark, rows, SALES.spec.columns))
+        return SalesFact(months_back).load(LoadRun(warehouse, run_date)).inserted
+
+    monkeypatch.setattr(fact, "fact_rows", watched)
+    assert [load(JULY, "2024-01-15", "2024-06-30", "2024-09-01"), load(JULY)] == [2, 0]
+    assert [load(JULY, "2024-06-01", "2024-02-01"), load(AUGUST), load(AUGUST, months_back=7)] == [1, 1, 1]
+    assert read[:3] == [["2024-01-15", "2024-06-30"], ["2024-06-01"], ["2024-09-01"]] and read[3:] == [["2024-02-01"]]
+
+
 def test_no_sale_enters_again_under_a_new_discount_or_version(warehouse):
     sales = [("2024-06-01", 1), ("2024-06-02", 2), ("2024-06-02", 3)]
     assert add(warehouse, unstored_sales, sales) == 2

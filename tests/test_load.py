@@ -1,5 +1,6 @@
 """The whole warehouse load, followed through several runs on a handful of lines."""
 
+import shutil
 from datetime import date
 from decimal import Decimal
 from types import SimpleNamespace
@@ -11,7 +12,7 @@ from tests.support import bag
 from tillhouse import StepFailed, Warehouse, load_warehouse
 from tillhouse.cli import main
 from tillhouse.conventions import OPEN_END
-from tillhouse.plans import dimensions, entities, maps, sightings, staging
+from tillhouse.plans import dimensions, entities, maps, staging
 from tillhouse.plans.audit import audit_warehouse, check_warehouse, log_totals
 from tillhouse.plans.checks import register_checks
 from tillhouse.plans.fact import FACT
@@ -61,6 +62,7 @@ def story(spark, tmp_path_factory):
     repeat = load_warehouse(Warehouse(spark, path), *feeds, JUNE)
     return SimpleNamespace(
         path=path,
+        feeds=feeds,
         after_failure=after_failure,
         restart=restart,
         second=second,
@@ -174,6 +176,17 @@ def test_the_status_command_lists_every_step(story, capsys):
     assert capsys.readouterr().out.count("load_") == 40
 
 
+def test_after_compaction_a_load_finds_nothing_to_do(spark, story, tmp_path, capsys):
+    copy = shutil.copytree(story.path, str(tmp_path / "copy"))
+    assert main(["compact", "--warehouse", copy]) == 0
+    assert "fact_sales: rewritten 2024_02\n" in capsys.readouterr().out
+    compacted = files(tmp_path / "copy")
+    warehouse = load_warehouse(Warehouse(spark, copy), *story.feeds, JUNE).warehouse
+    assert files(tmp_path / "copy") == compacted
+    for target in (FACT, SALES, dimensions.CUSTOMERS, entities.PRODUCTS):
+        assert bag(target.read(warehouse)) == bag(target.read(story.warehouse))
+
+
 def test_later_steps_can_go_on_after_a_failure(spark, tmp_path):
     feeds = deliver(tmp_path, OFFLINE, APRIL, []), deliver(tmp_path, ONLINE, APRIL, [{}, {"customer_src_id": "41"}])
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), refusing(entities.CUSTOMERS))
@@ -213,31 +226,16 @@ def test_no_rename_moves_a_conformed_id_but_one_to_none_discount(spark, warehous
     assert bag(maps.PROMO_CHANNELS.read(warehouse).where("src_id = '9'"), "src_name") == {("n.a.",): 1}
 
 
-def test_one_changed_customer_rewrites_one_bucket_and_no_product(spark, warehouse, monkeypatch):
-    def load(run_date, lines):
-        given = GivenLines(unified_lines(spark, online=lines))
-        LoadRun(warehouse, run_date, given).load(dimensions.CUSTOMERS, maps.PRODUCTS)
-        tables = (sightings.CUSTOMERS, entities.CUSTOMERS, dimensions.CUSTOMERS)
-        return [set(target.table(warehouse).receipt.folders) for target in tables]
-
-    before = load(APRIL, [{"customer_src_id": str(number)} for number in range(100)])
-    monkeypatch.delattr(maps, "link_keys")
-    after = load(JUNE, [{"customer_phone": "555-111-2222", "sale_date": "2024-05-01"}])
-    assert all(len(old) > 10 and len(new - old) == len(old - new) == 1 for old, new in zip(before, after))
-    phones = bag(dimensions.CUSTOMERS.read(warehouse), "customer_phone_num")
-    assert phones == {("5550000003",): 99, ("5551112222",): 1, ("n.a.",): 1}
-
-
 def test_a_held_back_line_shuts_nothing_out_and_keeps_its_file_open(warehouse, tmp_path, monkeypatch):
     parsed, read_csv = [], staging.read_csv
-    monkeypatch.setattr(staging, "read_csv", lambda *given: parsed.append(len(given[1])) or read_csv(*given))
+    monkeypatch.setattr(staging, "read_csv", lambda *given, **how: parsed.append(given[1]) or read_csv(*given, **how))
     august = date(2024, 8, 1)
     deliveries = {APRIL: [{}, {"sale_date": "2024-05-05"}], JUNE: [{"sale_date": "2024-04-20"}], august: []}
     for day, lines in deliveries.items():
         step = Staging(ONLINE, deliver(tmp_path / "in box", ONLINE, day, lines), last_day=day)
         LoadRun(warehouse, day).load(step)
     LoadRun(warehouse, august).load(step)
-    assert parsed == [1, 2, 1]
+    assert list(map(len, parsed)) == [1, 2, 1]
     assert bag(step.read(warehouse), "sale_date", "delivered_on", "run_no") == bag(
         [("2024-03-05", APRIL, 1), ("2024-05-05", APRIL, 2), ("2024-04-20", JUNE, 2)]
     )

@@ -60,6 +60,7 @@ EXPECTED = {
     star.sync_product_dimension: star_sql.SYNCED_PRODUCT_DIMENSION,
     star.load_sales_fact: star_sql.SALES_FACT,
     star.reload_fact_window: star_sql.RELOADED_MONTHS,
+    star.propagate_customer_changes: star_sql.CUSTOMER_CHANGES,
     quality.screen_nulls: quality_sql.NULL_COUNTS,
     quality.screen_types: quality_sql.TYPE_COUNTS,
     quality.screen_phone_lengths: quality_sql.ODD_PHONES,

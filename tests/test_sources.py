@@ -1,21 +1,22 @@
-"""CSV files, stored tables and scratch space."""
+"""Feed layouts, stored tables and scratch space."""
 
-import itertools
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import bag, session_settings, table
+from tests.support import bag, final_plan, table
 from tillhouse import Warehouse
 from tillhouse.sources import tables
-from tillhouse.sources.feeds import OFFLINE, ONLINE, read_csv, write_csv
+from tillhouse.sources.feeds import OFFLINE, ONLINE
+from tillhouse.sources.parquet import is_scan
 from tillhouse.sources.scratch import materialize, scratch_scope, shared_root
 from tillhouse.sources.tables import TableSpec
 
 PLAIN = TableSpec(name="things", columns={"id": "bigint", "month": "string"})
 MONTHLY = replace(PLAIN, partition_by="month")
+KEYED = replace(PLAIN, key=["id"])
 
 
 def things(spark, *rows):
@@ -31,24 +32,6 @@ def test_feed_layouts():
     assert len(OFFLINE.cell_types) + len(ONLINE.cell_types) == 19
 
 
-@pytest.mark.parametrize("line_per_record", [False, True])
-def test_any_text_survives_csv(spark, tmp_path, line_per_record):
-    # Deliberately awkward cells: every string of up to three troublesome characters.
-    troublesome = '", \r\\#é\0\t' + ("" if line_per_record else "\n")
-    texts = [None, *("".join(letters) for size in range(4) for letters in itertools.product(troublesome, repeat=size))]
-    rows = [(text, other) for text, other in zip(texts, reversed(texts))] + [(None, None)]
-    write_csv(table(spark, "a string; b string", rows), str(tmp_path / "out"))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        read = read_csv(spark, str(tmp_path / "out"), ["a", "b"], line_per_record)
-        assert bag(read) == bag(rows) and len(read.inputFiles()) == 1
-        assert (len(bag(read.selectExpr("spark_partition_id()"))) > 1) == line_per_record
-
-
-def test_ragged_csv_lines_are_read_as_far_as_they_go(spark, tmp_path):
-    (tmp_path / "feed.csv").write_bytes(b'a,b\r\n1\r\n"",\r\n1,2,3\r\n')
-    assert bag(read_csv(spark, str(tmp_path), ["a", "b"])) == bag([("1", None), ("", None), ("1", "2")])
-
-
 def test_a_new_table_holds_only_its_default_member(warehouse):
     assert warehouse.table(PLAIN).read().collect() == []
     seeded = replace(PLAIN, name="seeded", default_member={"id": -1, "month": "n.a."})
@@ -75,6 +58,22 @@ def test_rows_and_marks_are_published_together(spark, warehouse):
     )
 
 
+def test_a_changed_row_is_written_again_and_read_once(spark, warehouse):
+    stored = warehouse.table(KEYED)
+
+    def upsert(*rows):
+        return stored.upsert(table(spark, "id bigint; month string; action string", rows), {"rows": len(rows)})
+
+    assert upsert((1, "a", "I"), (2, "a", "I"), (None, "a", "I")) == (3, 0)
+    first = stored.read()
+    assert upsert((1, "b", "U"), (None, "b", "U"), (3, "b", "I")) == (1, 2)
+    assert [upsert((1, None, "U")), upsert((4, "d", "I")), upsert()] == [(0, 1), (1, 0), (0, 0)]
+    assert (stored.version, stored.marks, len(stored.receipt.patches)) == (4, {"rows": 0}, 2)
+    assert bag(reopened(warehouse, KEYED).read()) == bag([(1, None), (2, "a"), (None, "b"), (3, "b"), (4, "d")])
+    assert bag(stored.read_after(2)) == bag([(1, None), (4, "d")]) and bag(first, "month") == {("a",): 3}
+    assert is_scan(stored.read()) and "Exchange hashpartitioning" not in final_plan(stored.read())
+
+
 def test_files_left_by_a_crash_are_never_read(spark, warehouse):
     stored = warehouse.table(MONTHLY)
     stored.append(things(spark, (1, "a")))

@@ -20,7 +20,7 @@ from tillhouse.sources.literals import literal_rows
 from tillhouse.streaming.customers import CURRENT_CUSTOMERS, start_customer_upsert
 from tillhouse.streaming.fact import start_sales_fact
 from tillhouse.streaming.load import start_warehouse_load
-from tillhouse.streaming.product_versions import LISTING_HISTORY, start_product_versions
+from tillhouse.streaming.product_versions import listing_versions, start_product_versions
 from tillhouse.streaming.repeats import distinct_lines_table, start_dropping_repeats
 from tillhouse.streaming.staging import start_staging
 from tillhouse.streaming.store_totals import STORE_TOTALS, start_store_totals
@@ -132,8 +132,8 @@ def test_a_late_line_brings_out_a_hidden_product_version(play):
         [{"product_name": "a"}, {"product_name": "b"}, {"product_src_id": "2", "product_name": "c"}],
         [{"product_name": "A", "sale_date": "2024-01-01"}, {"product_name": "b", "sale_date": "2024-06-01"}],
     )
-    assert bag(first.table(LISTING_HISTORY).read(), "product_name") == bag([("B",), ("C",)])
-    assert bag(warehouse.table(LISTING_HISTORY).read(), "product_name", "start_dt", "end_dt", "is_active") == bag(
+    assert bag(listing_versions(first), "product_name") == bag([("B",), ("C",)])
+    assert bag(listing_versions(warehouse), "product_name", "start_dt", "end_dt", "is_active") == bag(
         [
             ("A", date(2024, 1, 1), date(2024, 3, 4), "N"),
             ("B", date(2024, 3, 5), OPEN_END, "Y"),

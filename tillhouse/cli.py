@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.plans.audit import audit_warehouse, check_warehouse, latest_steps
 from tillhouse.plans.checks import BrokenCheck, register_checks
 from tillhouse.plans.fact import ROLLING_MONTHS
-from tillhouse.plans.load import STORED_LAYERS, load_warehouse, refresh_layer, stage_feeds
+from tillhouse.plans.load import STORED_LAYERS, LayerBehind, load_warehouse, refresh_layer, stage_feeds
+from tillhouse.plans.maintenance import TABLES, compact_warehouse
 from tillhouse.plans.profiling import profile
 from tillhouse.plans.run import LoadRun, StepFailed
 from tillhouse.session import build_session
+from tillhouse.sources.compaction import FILE_BYTES
 from tillhouse.sources.feeds import FEEDS, read_csv, stream_feed
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.warehouse import Warehouse
@@ -43,8 +45,7 @@ def _profile(spark: SparkSession, options: argparse.Namespace) -> int:
     """Screen both CSV feeds before a load."""
     # Parsed once, so that each screen reads only its own columns.
     feeds = {
-        feed: materialize(read_csv(spark, vars(options)[feed.name], feed.cells, feed.name in options.line_per_record))
-        for feed in FEEDS
+        feed: materialize(read_csv(spark, vars(options)[feed.name], feed.cells, options.piece_bytes)) for feed in FEEDS
     }
     return _show(profile(feeds, options.findings))
 
@@ -59,7 +60,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
         months_back=options.months_back,
         keep_going=options.keep_going,
         hold_future=options.hold_future,
-        line_per_record=options.line_per_record,
+        piece_bytes=options.piece_bytes,
     )
     return _report(run)
 
@@ -67,7 +68,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
 def _stage(spark: SparkSession, options: argparse.Namespace) -> int:
     """Stage both CSV feeds and leave the other layers as they are."""
     warehouse, paths = Warehouse(spark, options.warehouse), (options.offline, options.online)
-    reading = {"hold_future": options.hold_future, "line_per_record": options.line_per_record}
+    reading = {"hold_future": options.hold_future, "piece_bytes": options.piece_bytes}
     return _report(stage_feeds(warehouse, *paths, options.run_date, **reading))
 
 
@@ -88,6 +89,14 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Pack small files and fold changed rows in, while no load runs."""
+    rewritten = compact_warehouse(Warehouse(spark, options.warehouse), options.only, options.file_bytes)
+    for table, partitions in rewritten.items():
+        print(f"{table}: rewritten", *sorted(partitions))
+    return 0
+
+
 def _audit(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check the row counts, references and layers of the warehouse."""
     results = audit_warehouse(Warehouse(spark, options.warehouse), options.findings)
@@ -141,6 +150,12 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("layer", choices=STORED_LAYERS)
     stream = command("stream", _stream, "warehouse", "offline", "online")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running and look for files this often: '10 minutes'")
+    splittable = "feeds whose cells hold no line feed, so that a stream can split their files among tasks"
+    names = [feed.name for feed in FEEDS]
+    stream.add_argument("--line-per-record", nargs="+", choices=names, default=(), help=splittable)
+    compact = command("compact", _compact, "warehouse")
+    compact.add_argument("--only", nargs="+", choices=TABLES, default=TABLES, metavar="TABLE", help="default: all")
+    compact.add_argument("--file-bytes", type=int, default=FILE_BYTES, help="the size to pack files to")
     command("audit", _audit, "warehouse", "findings")
     check = command("check", _check, "warehouse")
     check.add_argument("--store", nargs=2, action="append", default=[], metavar=("NAME", "SQL"), help="add or replace")
@@ -150,10 +165,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--run-date", type=date.fromisoformat, help="for a job whose result depends on the day it runs")
     job.add_argument("--first-run", type=date.fromisoformat, help="for a job of several runs, the day of the first")
 
-    for reading in (profile_feeds, load, stage, stream):
-        splittable = "feeds whose cells hold no line feed, so that their files can be split among tasks"
-        names = [feed.name for feed in FEEDS]
-        reading.add_argument("--line-per-record", nargs="+", choices=names, default=(), help=splittable)
+    for reading in (profile_feeds, load, stage):
+        reading.add_argument("--piece-bytes", type=int, help="the most that one task reads of a file")
     for loading in (load, stage, refresh):
         loading.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
     for staging in (load, stage):
@@ -169,6 +182,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope():
             return options.action(build_session(), options)
-    except (StepFailed, BrokenCheck) as failure:
+    except (StepFailed, LayerBehind, BrokenCheck) as failure:
         print(failure, file=sys.stderr)
         return 1

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import column_list, quoted
-from tillhouse.operators.joins import Lookup, lookup, lookup_all
+from tillhouse.operators.joins import Lookup, fits_broadcast, lookup, lookup_all
 from tillhouse.sources.scratch import materialize_measured
 
 # Surrogate ids are counted in this many interleaved sequences, which can run in as many tasks.
@@ -72,6 +72,9 @@ def conform(
         numbered = number_rows(source.select(*identity).distinct(), identity, "conformed_id")
         return lookup(source, numbered, identity, nulls_match=True)
 
+    if not fits_broadcast(stored):
+        # Once their number is known, few rows take only their part of a large map.
+        source = materialize(source)
     named = f"struct({column_list(identity)})"
     by_key = stored.selectExpr(*map(quoted, keys), "conformed_id AS _by_key", f"{named} AS _identity")
     by_identity = stored.groupBy(*identity).agg(F.expr("min(conformed_id) AS _by_identity"))

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.conventions import SOURCE_SYSTEMS, UNKNOWN_ID
+from tillhouse.functions.cleansing import clean_street
 from tillhouse.functions.packages import package_attributes
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, needed_part
 from tillhouse.operators.rows import pick_greatest
 from tillhouse.plans import sightings
 from tillhouse.plans.dimensions import CATEGORY_COLUMNS, SUBCATEGORY_COLUMNS, with_defaults
+from tillhouse.plans.maps import latest_addresses
 from tillhouse.plans.members.people import latest_customers
 from tillhouse.plans.members.products import listed_names
 from tillhouse.plans.members.resolution import MEMBER
@@ -21,13 +23,24 @@ from tillhouse.plans.merged import with_origin
 from tillhouse.sources.feeds import ONLINE
 
 
+def _web_addresses(addresses: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stored addresses of the web feed: at least those that the lines name."""
+    own = addresses.where(f"source_system = '{SOURCE_SYSTEMS[ONLINE.name]}'").select("address_src_id", "address_id")
+    return needed_part(own, ["address_src_id"], lines.select("address_src_id"))
+
+
+def street_updates(lines: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The cleaned street of each stored web address whose latest line has one."""
+    latest = latest_addresses(sightings.ADDRESSES.of(lines)).where("street IS NOT NULL")
+    streets = latest.select(F.expr("feed AS origin"), "src_id", clean_street("street").alias("address_descr"))
+    stored = _web_addresses(addresses, lines).selectExpr("address_src_id AS src_id")
+    return lookup(streets, stored.distinct(), ["src_id"], "semi")
+
+
 def customer_updates(lines: DataFrame, addresses: DataFrame) -> DataFrame:
     """Each web customer as last seen, with the least stored id of the address on that line."""
-    address_ids = (
-        addresses.where(f"source_system = '{SOURCE_SYSTEMS[ONLINE.name]}'")
-        .groupBy("address_src_id")
-        .agg(F.expr("min(address_id) AS address_id"))
-    )
+    least_id = F.expr("min(address_id) AS address_id")
+    address_ids = _web_addresses(addresses, lines).groupBy("address_src_id").agg(least_id)
     located = lookup(sightings.CUSTOMERS.of(lines), address_ids, ["address_src_id"])
     return latest_customers(located.fillna(UNKNOWN_ID, ["address_id"]))
 

@@ -20,6 +20,7 @@ from tillhouse.operators.calendars import (
     date_dimension,
     time_dimension,
 )
+from tillhouse.operators.deltas import Reach, Reference
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import entities
 from tillhouse.plans.entities import Entity
@@ -92,7 +93,8 @@ def flatten_promotions(promotions: DataFrame, categories: DataFrame, channels: D
 class Dimension(MergedTable):
     """The table `star_<entity>`: an entity's members with the `inherited` columns of its `parents`.
 
-    It is updated where the entity is, unless `tracked` says otherwise.
+    It is updated where the entity is, unless `tracked` says otherwise. A later load flattens only the members
+    that changed, and those that lead to a changed parent along the `references`.
     """
 
     layer = "dimensions"
@@ -107,6 +109,7 @@ class Dimension(MergedTable):
         keys: Sequence[str] | None = None,
         tracked: Sequence[str] | None = None,
         id_column: str | None = None,
+        references: Sequence[Reference] = (),
     ):
         self.entity = entity
         self.key_column = id_column or entity.id_column
@@ -120,8 +123,7 @@ class Dimension(MergedTable):
             tracked=tracked or entity.tracked,
             id_column=id_column,
             with_default_member=True,
-            bucket_by=[entity.id_column] if entity.spec.bucket_by else (),
-            bucketwise=True,
+            reach=Reach(references=references),
         )
 
     def _storable(self, rows: DataFrame) -> DataFrame:
@@ -131,18 +133,31 @@ class Dimension(MergedTable):
         return {"source_system": F.lit(CORE_SYSTEM), "source_table": F.lit(self.entity.name)}
 
 
-def customer_dimension(id_column: str | None = None) -> Dimension:
-    """The customer dimension. Give it an `id_column` if another system numbers the customers."""
+def _located(
+    entity: Entity, flatten: Callable[..., DataFrame], address: str, id_column: str | None = None
+) -> Dimension:
+    """A dimension that follows every change to the `address` of a member, to its city and to its state."""
+    references = [
+        Reference(entity, entities.ADDRESSES, {address: "address_id"}),
+        Reference(entities.ADDRESSES, entities.CITIES, {"city_id": "city_id"}),
+        Reference(entities.CITIES, entities.STATES, {"state_id": "state_id"}),
+    ]
     return Dimension(
-        entities.CUSTOMERS,
-        flatten=flatten_customers,
-        parents=[entities.ADDRESSES, entities.CITIES, entities.STATES],
+        entity,
+        flatten=flatten,
+        parents=[reference.parent for reference in references],
         inherited=ADDRESS_COLUMNS,
-        tracked=[*entities.CUSTOMERS.tracked, *ADDRESS_COLUMNS],
+        tracked=[*entity.tracked, *ADDRESS_COLUMNS],
         id_column=id_column,
+        references=references,
     )
 
 
+def customer_dimension(id_column: str | None = None) -> Dimension:
+    """The customer dimension. Give it an `id_column` if another system numbers the customers."""
+    return _located(entities.CUSTOMERS, flatten_customers, "customer_address_id", id_column)
+
+
 CUSTOMERS = customer_dimension()
 EMPLOYEES = Dimension(entities.EMPLOYEES)
 PAYMENT_METHODS = Dimension(entities.PAYMENT_METHODS)
@@ -162,13 +177,7 @@ PROMOTIONS = Dimension(
     inherited={"promo_category_name": TEXT, "promo_channel_name": TEXT},
 )
 SALES_CHANNELS = Dimension(entities.SALES_CHANNELS)
-STORES = Dimension(
-    entities.STORES,
-    flatten=flatten_stores,
-    parents=[entities.ADDRESSES, entities.CITIES, entities.STATES],
-    inherited=ADDRESS_COLUMNS,
-    tracked=[*entities.STORES.tracked, *ADDRESS_COLUMNS],
-)
+STORES = _located(entities.STORES, flatten_stores, "store_address_id")
 SUPPLIERS = Dimension(entities.SUPPLIERS)
 
 ALL = (CUSTOMERS, EMPLOYEES, PAYMENT_METHODS, PRODUCTS, PROMOTIONS, SALES_CHANNELS, STORES, SUPPLIERS)

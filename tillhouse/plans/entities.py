@@ -6,8 +6,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.conventions import DATE, ID, INT, MONEY, TEXT, UNKNOWN_TEXT
+from tillhouse.conventions import DATE, ID, INT, MAPPED, MONEY, TEXT, UNKNOWN_TEXT
 from tillhouse.functions.packages import PACKAGE_COLUMNS
+from tillhouse.operators.deltas import Reach, Reference
+from tillhouse.operators.joins import matching
 from tillhouse.operators.merge import missing_rows
 from tillhouse.operators.versions import add_versions, build_history, unknown_versions
 from tillhouse.plans import maps, sightings
@@ -22,7 +24,7 @@ class Entity(MergedTable):
     """The table `core_<entity>`, whose members are overwritten in their `tracked` attributes.
 
     Its id is `<prefix>_id`, and a member is stored under its source system and `<prefix>_src_id`.
-    `key_map` is the map that its conformed members come from. A `growing` entity is split into buckets.
+    `key_map` is the map that its conformed members come from.
     """
 
     layer = "entities"
@@ -38,8 +40,7 @@ class Entity(MergedTable):
         tracked: Sequence[str] = (),
         key_map: Target | None = None,
         keys: Sequence[str] | None = None,
-        growing: bool = False,
-        bucketwise: bool = False,
+        reach: Reach | None = None,
     ):
         self.entity = entity
         self.attributes = attributes
@@ -54,11 +55,10 @@ class Entity(MergedTable):
             tracked=tracked,
             id_column=f"{prefix}_id",
             with_default_member=True,
-            bucket_by=[self.src_id_column] if growing else (),
-            bucketwise=bucketwise,
+            reach=reach,
         )
 
-    def read(self, warehouse: Warehouse, since: str = "") -> DataFrame:
+    def read(self, warehouse: Warehouse, since: int = 0) -> DataFrame:
         return with_origin(super().read(warehouse, since), self.src_id_column)
 
     def members(self, warehouse: Warehouse) -> DataFrame:
@@ -86,6 +86,10 @@ class ProductHistory(Entity):
     def source_keys(self) -> Sequence[str]:
         return [*self.keys, "product_name"]
 
+    @property
+    def row_key(self) -> Sequence[str]:
+        return [self.id_column, "start_dt"]
+
     def members(self, warehouse: Warehouse) -> DataFrame:
         return self.read(warehouse).where("is_active = 'Y'")
 
@@ -95,6 +99,12 @@ class ProductHistory(Entity):
     def _first_rows(self, source: DataFrame) -> DataFrame:
         return super()._first_rows(build_history(source, self.keys, "product_name"))
 
+    def _counterparts(self, stored: DataFrame, source: DataFrame) -> DataFrame:
+        return matching(stored, [self.id_column], super()._counterparts(stored, source).select(self.id_column))
+
+    def _needs_id(self) -> Column:
+        return F.isnull(self.id_column)
+
     def _changes(self, stored: DataFrame, source: DataFrame, adopted: bool) -> DataFrame:
         return unknown_versions(stored, source, self.keys, self.id_column, "product_name")
 
@@ -108,6 +118,19 @@ def _named_entity(entity: str, subject: str, seen: Target, key_map: Target) -> E
     return Entity(entity, subject, {name: TEXT}, build=build, inputs=[seen, key_map], tracked=[name], key_map=key_map)
 
 
+def _by_member(seen: Target, key_map: Target, src_id: str, fallback: str) -> Reach:
+    """A change reaches all sightings of a member: those of one conformed id, or without an id, of one `fallback`."""
+    mapped = Reference(seen, key_map, {"feed": "feed", src_id: "src_id"}, together_by="conformed_id")
+    return Reach(["feed", src_id, f"if({src_id} IS NULL, {fallback}, NULL)"], [mapped])
+
+
+def _by_key_and_address(seen: Target, key: str) -> Reach:
+    """A change reaches all sightings of a `key`, also from the address that one of them names."""
+    mapped = Reference(seen, maps.ADDRESSES, {"feed": "feed", "address_src_id": "src_id"})
+    stored = Reference(maps.ADDRESSES, ADDRESSES, {f"'{MAPPED}'": "origin", "string(conformed_id)": "src_id"})
+    return Reach([key], [mapped, stored])
+
+
 STATES = Entity(
     "states",
     "state",
@@ -134,7 +157,7 @@ ADDRESSES = Entity(
     inputs=[sightings.ADDRESSES, maps.ADDRESSES, maps.CITIES, CITIES],
     tracked=["address_descr", "zip_code"],
     key_map=maps.ADDRESSES,
-    growing=True,
+    reach=_by_member(sightings.ADDRESSES, maps.ADDRESSES, "address_src_id", "street"),
 )
 CUSTOMERS = Entity(
     "customers",
@@ -152,8 +175,7 @@ CUSTOMERS = Entity(
     build=people.customer_members,
     inputs=[sightings.CUSTOMERS, maps.ADDRESSES, ADDRESSES],
     tracked=["customer_first_name", "customer_last_name", "customer_phone_num", "customer_address_id"],
-    growing=True,
-    bucketwise=True,
+    reach=_by_key_and_address(sightings.CUSTOMERS, "customer_key"),
 )
 EMPLOYEES = Entity(
     "employees",
@@ -170,6 +192,7 @@ EMPLOYEES = Entity(
     build=people.employee_members,
     inputs=[sightings.EMPLOYEES],
     tracked=["employee_phone_num", "employee_email", "job_title"],
+    reach=Reach(["employee_key"]),
 )
 STORES = Entity(
     "stores",
@@ -195,6 +218,7 @@ STORES = Entity(
         "store_email",
         "floor_space",
     ],
+    reach=_by_key_and_address(sightings.STORES, "store_key"),
 )
 BRANDS = _named_entity("brands", "brand", sightings.BRANDS, maps.BRANDS)
 CATEGORIES = Entity(
@@ -222,7 +246,7 @@ PRODUCTS = ProductHistory(
     build=products.product_versions,
     inputs=[sightings.PRODUCTS, maps.PRODUCTS, maps.SUBCATEGORIES, maps.BRANDS, SUBCATEGORIES, BRANDS],
     key_map=maps.PRODUCTS,
-    growing=True,
+    reach=_by_member(sightings.PRODUCTS, maps.PRODUCTS, *products.PRODUCT_CELLS),
 )
 PROMO_CATEGORIES = _named_entity("promo_categories", "promo_category", sightings.PROMOTIONS, maps.PROMO_CATEGORIES)
 PROMO_CHANNELS = _named_entity("promo_channels", "promo_channel", sightings.PROMOTIONS, maps.PROMO_CHANNELS)

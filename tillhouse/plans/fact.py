@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.conventions import DATE, ID, INT, TEXT, UNKNOWN_DAY_ID, UNKNOWN_ID
-from tillhouse.functions.dates import day_from_id, day_id, time_of_day_id, year_month
+from tillhouse.functions.dates import day_from_id, day_id, month_label, time_of_day_id, year_month
 from tillhouse.functions.measures import MEASURE_COLUMNS, sale_measures
 from tillhouse.operators.calendars import FIRST_CALENDAR_DAY, MonthWindow
 from tillhouse.operators.joins import Lookup, join_on, lookup_all
@@ -18,7 +18,7 @@ from tillhouse.operators.versions import disjoint_periods, version_of_day
 from tillhouse.plans import dimensions, entities
 from tillhouse.plans.run import Changes, LoadRun, Target
 from tillhouse.plans.sales import SALES
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_measured
 from tillhouse.sources.tables import Table, TableSpec, in_day_order
 from tillhouse.sources.warehouse import Warehouse
 
@@ -45,6 +45,7 @@ FACT_TABLE = TableSpec(
     name="fact_sales",
     columns={**FACT_COLUMNS, "product_id": ID, "sale_dt": DATE, "ta_insert_dt": DATE, "insert_run_no": INT},
     partition_by="year_month",
+    order_by="time_day_id",
 )
 
 # What identifies a sale, apart from its product: nothing that depends on a discount or a version.
@@ -122,17 +123,32 @@ def unstored_sales(facts: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def append_facts(run: LoadRun, facts: DataFrame, marks: Mapping[str, Any]) -> Changes:
-    """Add rows to the fact. Months without any are not written."""
+    """Add rows to the fact. Months without any are not written, and the default day is no sale date."""
     table = run.warehouse.table(FACT_TABLE)
     rows = facts.selectExpr("*", f"DATE '{run.run_date}' AS ta_insert_dt", f"{run.run_no} AS insert_run_no")
     last_day = day_from_id(F.max("time_day_id")).cast(TEXT)
     with table.draft(in_day_order(rows, "time_day_id"), last_day=last_day) as draft:
         if draft.row_count:
-            last_sale = max(draft.measures["last_day"], table.marks.get("last_sale_dt", ""))
+            last_sale = max(draft.measures["last_day"], table.marks.get("last_sale_dt", str(FIRST_CALENDAR_DAY)))
             draft.append({**marks, "last_sale_dt": last_sale})
+        else:
+            table.move_marks(marks)
     return Changes(draft.row_count)
 
 
+def add_batch(
+    run: LoadRun, facts: DataFrame, unstored: Callable[[DataFrame, DataFrame], DataFrame], marks: Mapping[str, Any]
+) -> Changes:
+    """Add the fact rows that `unstored` finds missing, comparing them only with the stored rows of their days."""
+    table = run.warehouse.table(FACT_TABLE)
+    stored = table.read([])
+    if table.partitions:
+        dates = {"months": F.collect_set("year_month"), "days": F.collect_set("time_day_id")}
+        facts, found = materialize_measured(facts, **dates)
+        stored = table.read(found["months"]).where(f"time_day_id IN ({', '.join(map(str, found['days'])) or 'NULL'})")
+    return append_facts(run, unstored(facts, stored), marks)
+
+
 def rolling_window(table: Table, run_date: date, months_back: int = ROLLING_MONTHS) -> MonthWindow:
     """The months that a run refreshes: from some before the last stored sale through the next."""
     mark = table.marks.get("last_sale_dt")
@@ -144,12 +160,12 @@ def opening_window(run_date: date) -> MonthWindow:
     return MonthWindow.rolling(FIRST_CALENDAR_DAY, run_date, ROLLING_MONTHS)
 
 
-def _own_facts(warehouse: Warehouse, window: MonthWindow) -> DataFrame:
-    return fact_rows(SALES.table(warehouse).read(window.labels), FactLookups.of_warehouse(warehouse), window)
-
-
 class SalesFact(Target):
-    """Loads the fact over a rolling window of months. Stored rows are never changed or removed."""
+    """Loads the fact over a rolling window of months. Stored rows are never changed or removed.
+
+    The marks say which sales and which window the last run saw. Of the months that were in that window, a run
+    reads only the sales stored since, so without new sales and without new months it reads none.
+    """
 
     layer = "fact"
 
@@ -158,9 +174,21 @@ class SalesFact(Target):
         self.months_back = months_back
 
     def load(self, run: LoadRun) -> Changes:
-        table = self.table(run.warehouse)
-        window = rolling_window(table, run.run_date, self.months_back)
-        return append_facts(run, unstored_sales(_own_facts(run.warehouse, window), table.read(window.labels)), {})
+        sales, marks, window = SALES.table(run.warehouse), self.table(run.warehouse).marks, self._window(run)
+        first, last, seen = month_label(window.first_day), month_label(window.last_day), marks.get("sales_load", 0)
+        months = {month for month in sales.partitions if first <= month <= last}
+        followed = {month for month in months if seen and marks["first_month"] <= month <= marks["last_month"]}
+        if followed == months and seen == sales.version:
+            return Changes()
+        unseen = sales.read_after(seen, followed).unionByName(sales.read(months - followed))
+        progress = {"sales_load": sales.version, "first_month": first, "last_month": last}
+        return add_batch(run, fact_rows(unseen, self._lookups(run.warehouse), window), unstored_sales, progress)
+
+    def _window(self, run: LoadRun) -> MonthWindow:
+        return rolling_window(self.table(run.warehouse), run.run_date, self.months_back)
+
+    def _lookups(self, warehouse: Warehouse) -> FactLookups:
+        return FactLookups.of_warehouse(warehouse)
 
     def refresh(self, run: LoadRun, facts_of: Callable[[MonthWindow], DataFrame]) -> MonthWindow:
         """Add the window's missing rows from sales kept elsewhere, as a step of the run, and return that window."""
@@ -169,5 +197,9 @@ class SalesFact(Target):
         run.step(self, lambda: append_facts(run, unstored_rows(facts_of(window), table.read(window.labels)), {}))
         return window
 
+    def add(self, run: LoadRun, facts: DataFrame, marks: Mapping[str, Any] | None = None) -> Changes:
+        """Add those of some fact rows from elsewhere that are not stored, however late, as a step of the run."""
+        return run.step(self, lambda: add_batch(run, facts, unstored_rows, marks or {}))
+
 
 FACT = SalesFact()

@@ -1,11 +1,11 @@
 """The warehouse load, from the two CSV feeds to the monthly fact: as a whole, or one layer at a time."""
 
-from collections.abc import Collection
 from datetime import date
+from functools import cache
 
 from tillhouse.plans import dimensions, entities, maps
 from tillhouse.plans.fact import FACT, ROLLING_MONTHS, SalesFact
-from tillhouse.plans.run import LoadRun, Target
+from tillhouse.plans.run import LoadRun, Target, with_inputs
 from tillhouse.plans.sales import SALES
 from tillhouse.plans.staging import StagedLines, Staging
 from tillhouse.sources.feeds import OFFLINE, ONLINE
@@ -21,6 +21,10 @@ STORED_LAYERS = {
 }
 
 
+class LayerBehind(RuntimeError):
+    """A layer was to be refreshed before one that it is built from."""
+
+
 def load_warehouse(
     warehouse: Warehouse,
     offline_path: str,
@@ -30,17 +34,17 @@ def load_warehouse(
     months_back: int = ROLLING_MONTHS,
     keep_going: bool = False,
     hold_future: bool = False,
-    line_per_record: Collection[str] = (),
+    piece_bytes: int | None = None,
 ) -> LoadRun:
     """Bring a warehouse up to date with the CSV files of both feeds.
 
     The same call serves the first load, later loads and the restart after a failure: each step
     starts from the stored tables and marks, and publishes all of its work or none. Repeating a run
     changes nothing but the log. With `keep_going`, a failed step is logged and the others go on.
-    For `hold_future` and `line_per_record`, see `stage_feeds`.
+    For `hold_future` and `piece_bytes`, see `stage_feeds`.
     """
     run = LoadRun(warehouse, run_date, StagedLines(warehouse), keep_going)
-    run.load(*_staging(offline_path, online_path, run_date, hold_future, line_per_record), *dimensions.CALENDARS)
+    run.load(*_staging(offline_path, online_path, run_date, hold_future, piece_bytes), *dimensions.CALENDARS)
     return load_layers(run, SALES, SalesFact(months_back))
 
 
@@ -51,29 +55,42 @@ def stage_feeds(
     run_date: date,
     *,
     hold_future: bool = False,
-    line_per_record: Collection[str] = (),
+    piece_bytes: int | None = None,
 ) -> LoadRun:
     """Stage the CSV files of both feeds and leave the other layers as they are.
 
     With `hold_future`, lines dated after the run are not staged and do not move the marks.
-    `line_per_record` names the feeds whose cells hold no line feed, so that their files can be split.
+    Files are read in pieces of up to `piece_bytes`, whether or not their cells hold line feeds.
     """
-    steps = _staging(offline_path, online_path, run_date, hold_future, line_per_record)
+    steps = _staging(offline_path, online_path, run_date, hold_future, piece_bytes)
     return LoadRun(warehouse, run_date).load(*steps)
 
 
 def refresh_layer(warehouse: Warehouse, layer: str, run_date: date, months_back: int = ROLLING_MONTHS) -> LoadRun:
-    """Load one of STORED_LAYERS from what the layers before it hold. No feed is read and no other layer changes."""
-    targets = [SalesFact(months_back)] if layer == FACT.layer else STORED_LAYERS[layer]
-    return LoadRun(warehouse, run_date, StagedLines(warehouse)).load(*targets, only_layer=layer)
+    """Load one of STORED_LAYERS from what the layers before it hold. No feed is read and no other layer changes.
+
+    A reference that finds no member is stored as -1 for good. So if an earlier layer that this one needs has
+    not yet taken in all staged lines, nothing is loaded and `LayerBehind` is raised.
+    """
+    targets, lines = [SalesFact(months_back)] if layer == FACT.layer else STORED_LAYERS[layer], StagedLines(warehouse)
+
+    @cache
+    def is_stale(target: Target) -> bool:
+        return target.is_behind(warehouse, lines) or any(map(is_stale, target.inputs))
+
+    needed = [source for source in with_inputs(targets) if source.layer not in (layer, None)]
+    if stale := {source.layer for source in needed if is_stale(source)}:
+        earlier = ", ".join(name for name in STORED_LAYERS if name in stale)
+        raise LayerBehind(f"cannot refresh {layer}: refresh {earlier} first, to take in the staged lines")
+    return LoadRun(warehouse, run_date, lines).load(*targets, only_layer=layer)
 
 
 def _staging(
-    offline_path: str, online_path: str, run_date: date, hold_future: bool, line_per_record: Collection[str]
+    offline_path: str, online_path: str, run_date: date, hold_future: bool, piece_bytes: int | None
 ) -> list[Staging]:
     last_day = run_date if hold_future else date.max
     paths = {OFFLINE: offline_path, ONLINE: online_path}
-    return [Staging(feed, path, last_day, feed.name in line_per_record) for feed, path in paths.items()]
+    return [Staging(feed, path, last_day, piece_bytes) for feed, path in paths.items()]
 
 
 def load_layers(run: LoadRun, sales: Target, fact: Target) -> LoadRun:

@@ -14,15 +14,17 @@ from tillhouse.conventions import DATE, ID, TEXT, UNKNOWN_ID, UNKNOWN_TEXT
 from tillhouse.functions.cleansing import clean_city, clean_street, clean_subcategory, clean_zip, strip_quotes
 from tillhouse.functions.packages import PACKAGE_COLUMNS, package_attributes
 from tillhouse.functions.text import or_unknown, title_case
-from tillhouse.operators.identity import link_keys
-from tillhouse.operators.joins import Lookup, lookup, lookup_all
+from tillhouse.operators.deltas import Reach, Reference
+from tillhouse.operators.identity import extend_links
+from tillhouse.operators.joins import Lookup, lookup, lookup_all, needed_part
 from tillhouse.operators.keys import conform, greatest_id, number_rows, unite_synonyms
 from tillhouse.operators.rows import pick_greatest
 from tillhouse.plans import sightings
 from tillhouse.plans.merged import MergedTable, lineage
-from tillhouse.plans.run import LoadRun, Target
+from tillhouse.plans.run import Changes, LoadRun, Target
 from tillhouse.plans.states import in_known_states
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import TableSpec
 
 # The promotion category that means "no discount", and the other names it goes by.
 ZERO_DISCOUNT = "Zero Discount"
@@ -36,6 +38,10 @@ CITY_KEY = ("feed", "src_city", "src_state")
 SUBCATEGORY_KEY = ("feed", "src_name", "category_src_id")
 PRODUCT_KEY = ("feed", "src_id", "product_name")
 
+# A listing is a feed's product id. Two listings are one product if they ever agree in all of their description.
+_LISTING = "feed || ':' || product_src_id"
+_DESCRIPTION = ("product_name", "subcategory", "category")
+
 
 def city_spelling_map(addresses: DataFrame) -> DataFrame:
     """Every raw city text with its cleaned name, and the first feed by name that uses it."""
@@ -72,13 +78,17 @@ def city_map(
     return conform(named, ["city_name", "state_name"], stored, CITY_KEY)
 
 
-def address_map(addresses: DataFrame, spellings: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Every address id as last described. An address is its cleaned street, city and postal code."""
+def latest_addresses(addresses: DataFrame) -> DataFrame:
+    """Every address id of a feed as its latest line wrote it."""
     described = addresses.where("address_src_id IS NOT NULL").selectExpr(
         "feed", "address_src_id AS src_id", "last_seen", "street", "city AS src_city", "state", "postal_code"
     )
-    latest = pick_greatest(described, SOURCE_KEY, ["last_seen"])
-    cleaned = lookup(latest, spellings.select("src_city", "city_name"), ["src_city"]).select(
+    return pick_greatest(described, SOURCE_KEY, ["last_seen"])
+
+
+def address_map(addresses: DataFrame, spellings: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Every address id as last described. An address is its cleaned street, city and postal code."""
+    cleaned = lookup(latest_addresses(addresses), spellings.select("src_city", "city_name"), ["src_city"]).select(
         *SOURCE_KEY,
         clean_street("street").alias("street"),
         F.expr("if(state IS NULL, src_city, city_name) AS city_name"),
@@ -160,39 +170,46 @@ def subcategory_map(categories: DataFrame, category_ids: DataFrame, stored: Data
     return conform(with_parent_text(named), ["name", "parent"], stored, SUBCATEGORY_KEY).drop("parent")
 
 
-def _names_by_product(products: DataFrame) -> DataFrame:
-    """Every name of every listing (a feed's product id), with its first sale and a label for its `product`.
-
-    Two listings are one product if they ever agree in name, subcategory and category. A rename ties
-    the names of one listing together, so sameness runs through chains.
-    """
-    named = products.where("product_src_id IS NOT NULL AND product_name IS NOT NULL").select(
+def _listings(products: DataFrame) -> DataFrame:
+    return products.where("product_src_id IS NOT NULL AND product_name IS NOT NULL").select(
         "feed",
         F.expr("product_src_id AS src_id"),
-        F.expr("feed || ':' || product_src_id AS listing"),
+        F.expr(f"{_LISTING} AS listing"),
         F.expr("upper(product_name) AS product_name"),
         clean_subcategory("subcategory").alias("subcategory"),
         F.expr("upper(category_name) AS category"),
         "first_seen",
     )
-    named = materialize(named)
-    linked = link_keys(named, "listing", ["product_name", "subcategory", "category"])
-    names = named.groupBy(*PRODUCT_KEY, "listing").agg(F.expr("date(min(first_seen)) AS start_dt"))
-    labelled = lookup(names, linked, ["listing"])
+
+
+def product_links(products: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """What some sightings add to and change in the `stored` links between listings and their descriptions.
+
+    A rename ties the descriptions of one listing together, so sameness runs through chains.
+    """
+    return extend_links(stored, _listings(products), "listing", _DESCRIPTION)
+
+
+def _names_by_product(products: DataFrame, links: DataFrame) -> DataFrame:
+    """Every name of every listing, with its first sale and a label for its `product`."""
+    names = _listings(products).groupBy(*PRODUCT_KEY, "listing").agg(F.expr("date(min(first_seen)) AS start_dt"))
+    labelled = lookup(names, links.select("listing", "component").distinct(), ["listing"])
     return labelled.selectExpr(*PRODUCT_KEY, "start_dt", "coalesce(component, listing) AS product")
 
 
-def product_map(products: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def product_map(products: DataFrame, links: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Every name under which a product id was sold, with its first sale and its package attributes.
 
     A stored listing keeps its id, even if a new name ties it to another. A new listing takes the
     least id stored for its product. New products are numbered in the order of their least row.
+    `products` must hold all sightings of the products that it holds any of.
     """
-    names = _names_by_product(products)
+    names = _names_by_product(products, links)
     if stored is None:
         names, last_id = names.selectExpr("*", "bigint(NULL) AS stored_id"), 0
     else:
-        given = stored.groupBy(*SOURCE_KEY).agg(F.expr("min(conformed_id) AS stored_id"))
+        listed = needed_part(stored, SOURCE_KEY, products.select("feed", "product_src_id"))
+        given = listed.groupBy(*SOURCE_KEY).agg(F.expr("min(conformed_id) AS stored_id"))
         names, last_id = lookup(names, given, SOURCE_KEY), greatest_id(stored, "conformed_id")
     names = materialize(names)
     known = names.where("stored_id IS NOT NULL").groupBy("product").agg(F.expr("min(stored_id) AS product_id"))
@@ -237,6 +254,25 @@ class KeyMap(SpellingMap):
         return self.build(*inputs, stored=table.read() if table.exists else None)
 
 
+class ProductLinks(Target):
+    """Each description of each listing, labelled with the product it makes it. Loads resolve only what is new."""
+
+    def __init__(self):
+        link = ["listing", *_DESCRIPTION]
+        columns = dict.fromkeys([*link, "component"], TEXT)
+        super().__init__(TableSpec(name="product_links", columns=columns, key=link), [sightings.PRODUCTS])
+
+    def load(self, run: LoadRun) -> Changes:
+        table, versions = self.table(run.warehouse), self.input_versions(run.warehouse)
+        if not self.is_behind(run.warehouse, run.source):
+            return Changes()
+        if table.exists:
+            changed = product_links(self.input_changes(run.warehouse)[sightings.PRODUCTS], table.read())
+        else:
+            changed = product_links(sightings.PRODUCTS.read(run.warehouse))
+        return Changes(*table.upsert(changed, versions))
+
+
 def _name_map(name: str, build: Callable[..., DataFrame], seen: Target, *also_tracked: str) -> KeyMap:
     columns = {"src_id": TEXT, "src_name": TEXT, "name": TEXT, "conformed_id": ID}
     tracked = ["src_name", "name", *also_tracked]
@@ -244,7 +280,12 @@ def _name_map(name: str, build: Callable[..., DataFrame], seen: Target, *also_tr
 
 
 CITY_SPELLINGS = SpellingMap(
-    "city_spelling_map", {"src_city": TEXT, "city_name": TEXT}, city_spelling_map, [sightings.ADDRESSES], ["src_city"]
+    "city_spelling_map",
+    {"src_city": TEXT, "city_name": TEXT},
+    city_spelling_map,
+    [sightings.ADDRESSES],
+    ["src_city"],
+    reach=Reach(),
 )
 STATES = SpellingMap(
     "state_map",
@@ -252,6 +293,7 @@ STATES = SpellingMap(
     state_map,
     [sightings.ADDRESSES],
     ["feed", "src_state"],
+    reach=Reach(),
 )
 CITIES = KeyMap(
     "city_map",
@@ -259,6 +301,7 @@ CITIES = KeyMap(
     city_map,
     [sightings.ADDRESSES, CITY_SPELLINGS, STATES],
     CITY_KEY,
+    reach=Reach(),
 )
 ADDRESSES = KeyMap(
     "address_map",
@@ -267,7 +310,7 @@ ADDRESSES = KeyMap(
     [sightings.ADDRESSES, CITY_SPELLINGS],
     SOURCE_KEY,
     tracked=["street", "zip"],
-    bucket_by=SOURCE_KEY,
+    reach=Reach(["feed", "address_src_id"]),
 )
 BRANDS = _name_map("brand_map", brand_map, sightings.BRANDS)
 CATEGORIES = _name_map("category_map", category_map, sightings.CATEGORIES)
@@ -278,13 +321,14 @@ SUBCATEGORIES = KeyMap(
     [sightings.CATEGORIES, CATEGORIES],
     SUBCATEGORY_KEY,
 )
+PRODUCT_LINKS = ProductLinks()
 PRODUCTS = KeyMap(
     "product_map",
     {"src_id": TEXT, "product_name": TEXT, "start_dt": DATE, "conformed_id": ID, **PACKAGE_COLUMNS},
     product_map,
-    [sightings.PRODUCTS],
+    [sightings.PRODUCTS, PRODUCT_LINKS],
     PRODUCT_KEY,
-    bucket_by=SOURCE_KEY,
+    reach=Reach([_LISTING], [Reference(sightings.PRODUCTS, PRODUCT_LINKS, {_LISTING: "listing"}, "component")]),
 )
 PROMO_CATEGORIES = _name_map("promo_category_map", promo_category_map, sightings.PROMOTIONS, "conformed_id")
 PROMO_CHANNELS = _name_map("promo_channel_map", promo_channel_map, sightings.PROMOTIONS)

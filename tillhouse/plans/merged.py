@@ -1,7 +1,8 @@
 """Tables that are kept up to date by merging: maps, entities and dimensions."""
 
 from collections.abc import Callable, Mapping, Sequence
-from typing import Any
+from copy import copy
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +19,12 @@ from tillhouse.conventions import (
     UNKNOWN_ID,
     UNKNOWN_TEXT,
 )
+from tillhouse.operators.deltas import Reach
+from tillhouse.operators.joins import fits_broadcast, matching
 from tillhouse.operators.keys import greatest_id, with_surrogate_ids
 from tillhouse.operators.merge import apply_changes, one_row_per_key, pending_changes
 from tillhouse.plans.run import Changes, LoadRun, Target
-from tillhouse.sources.scratch import materialize_measured
+from tillhouse.sources.scratch import materialize, materialize_measured
 from tillhouse.sources.tables import TableSpec
 
 LINEAGE_COLUMNS = {"source_system": TEXT, "source_table": TEXT}
@@ -74,9 +77,8 @@ class MergedTable(Target):
     one; known ones take the `tracked` columns if one of them differs. Rows carry their lineage and
     the dates and runs that inserted and last changed them. Two source rows for one key fail the step.
 
-    A table that grows with the business is split by a hash of `bucket_by`, and a merge rewrites only
-    the buckets it changes. If `build` works `bucketwise` on its first input and nothing else has
-    changed, it is given only the changed buckets of that input.
+    A merge writes only the rows that it inserts or updates. If the table knows the `reach` of a change
+    in its inputs, later loads also build only the rows within it.
     """
 
     def __init__(
@@ -91,18 +93,22 @@ class MergedTable(Target):
         id_column: str | None = None,
         with_default_member: bool = False,
         nulls_differ: bool = False,
-        bucket_by: Sequence[str] = (),
-        bucketwise: bool = False,
+        reach: Reach | None = None,
     ):
         columns = {**columns, **LINEAGE_COLUMNS, **AUDIT_COLUMNS}
         default = default_member(columns) if with_default_member else None
-        super().__init__(TableSpec(name=name, columns=columns, bucket_by=bucket_by, default_member=default), inputs)
         self.build = build
         self.keys = keys
         self.tracked = tracked
         self.id_column = id_column
         self.nulls_differ = nulls_differ
-        self.bucketwise = bucketwise
+        self.reach = reach
+        super().__init__(TableSpec(name=name, columns=columns, key=self.row_key, default_member=default), inputs)
+
+    @property
+    def row_key(self) -> Sequence[str]:
+        """The columns in which no two stored rows agree."""
+        return [self.id_column] if self.id_column else self.keys
 
     @property
     def source_keys(self) -> Sequence[str]:
@@ -111,15 +117,22 @@ class MergedTable(Target):
 
     def load(self, run: LoadRun) -> Changes:
         """Merge, unless no input has changed since the last time: a restart does not redo finished steps."""
-        warehouse, marks = run.warehouse, self.table(run.warehouse).marks
-        versions = {f"{source.name}_version": source.table(warehouse).version for source in self.inputs}
-        changed = [mark for mark, version in versions.items() if marks.get(mark) != version]
-        if versions and not changed:
+        warehouse, table = run.warehouse, self.table(run.warehouse)
+        if self.inputs and not self.is_behind(warehouse, run.source):
+            return Changes()
+        versions, inputs = self.input_versions(warehouse), dict(zip(self.inputs, self.read_inputs(warehouse)))
+        if self.reach and versions.keys() <= table.marks.keys():
+            inputs = self.reach.narrow(inputs, self.input_changes(warehouse))
+        if inputs is None:
+            table.move_marks(versions)
             return Changes()
-        inputs = self.read_inputs(warehouse)
-        if self.bucketwise and changed == list(versions)[:1]:
-            inputs[0] = self.inputs[0].read(warehouse, since=marks.get(changed[0], ""))
-        return self._merge(run, self._storable(self._build(run, inputs)), versions)
+        return self._merge(run, self._storable(self._build(run, list(inputs.values()))), versions)
+
+    def tracking(self, *columns: str) -> Self:
+        """The same table, for merges that may overwrite only these columns."""
+        limited = copy(self)
+        limited.tracked = columns
+        return limited
 
     def merge(self, run: LoadRun, rows: DataFrame) -> Changes:
         """Merge rows shaped like those of `build`, but made from other inputs, as a step of the run."""
@@ -140,35 +153,41 @@ class MergedTable(Target):
             derived[name] = F.lit(self.spec.default_member[name]).cast(self.spec.columns[name])
         return rows.withColumns(derived).selectExpr(*wanted)
 
-    def _merge(self, run: LoadRun, source: DataFrame, marks: Mapping[str, str]) -> Changes:
+    def _merge(self, run: LoadRun, source: DataFrame, marks: Mapping[str, int]) -> Changes:
         table = self.table(run.warehouse)
         stored, source = table.read(), one_row_per_key(source, self.source_keys)
         if not table.exists:
             first = self._first_rows(source).selectExpr("*", "'I' AS action")
-            merged = first.unionByName(stored.selectExpr("*", "'N' AS action"), allowMissingColumns=True)
+            written = first.unionByName(stored.selectExpr("*", "'N' AS action"), allowMissingColumns=True)
         else:
-            # The changes come first: they are usually few, and without any nothing is rewritten.
+            if not fits_broadcast(stored):
+                # One scan finds the stored rows that matter, and all that follows has the size of the source.
+                source = materialize(source)
+                stored = materialize(self._counterparts(stored, source))
             changes, measures = materialize_measured(
-                self._changes(stored, source, table.adopted), buckets=F.collect_set(self.spec.bucket())
+                self._changes(stored, source, table.adopted), needing_ids=F.count_if(self._needs_id())
             )
             if not measures["rows"]:
                 table.move_marks(marks)
                 return Changes()
-            last_id = greatest_id(stored, self.id_column) if self.id_column else 0
-            merged = self._apply(table.read_buckets(measures["buckets"]), changes, last_id)
+            last_id = greatest_id(table.read(), self.id_column) if self.id_column and measures["needing_ids"] else 0
+            written = self._apply(stored, changes, last_id).where("action != 'N'")
 
         today = f"DATE '{run.run_date}'"
-        stamped = merged.selectExpr(
+        stamped = written.selectExpr(
             f"* EXCEPT ({', '.join(AUDIT_COLUMNS)})",
             f"if(action = 'I', {today}, ta_insert_dt) AS ta_insert_dt",
             f"if(action = 'N', ta_update_dt, {today}) AS ta_update_dt",
             f"if(action = 'I', {run.run_no}, insert_run_no) AS insert_run_no",
             f"if(action = 'N', update_run_no, {run.run_no}) AS update_run_no",
         )
-        counts = {"inserted": F.expr("count_if(action = 'I')"), "updated": F.expr("count_if(action = 'U')")}
-        with table.draft(stamped, **counts) as draft:
-            draft.replace(marks)
-        return Changes(draft.measures["inserted"], draft.measures["updated"])
+        return Changes(*table.upsert(stamped, marks))
+
+    def _counterparts(self, stored: DataFrame, source: DataFrame) -> DataFrame:
+        return matching(stored, self.keys, source.select(*self.keys))
+
+    def _needs_id(self) -> Column:
+        return F.expr("action = 'I'")
 
     def _first_rows(self, source: DataFrame) -> DataFrame:
         return with_surrogate_ids(source, self.keys, self.id_column) if self.id_column else source

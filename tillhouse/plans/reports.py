@@ -166,7 +166,8 @@ def _monthly_product_amounts(lines: DataFrame, product_map: DataFrame) -> DataFr
 
 def top_products(lines: DataFrame, places: int = 10) -> DataFrame:
     """Each month's best-selling products over both feeds, with all ids and names of a product as one."""
-    product_map = maps.product_map(sightings.PRODUCTS.of(lines))
+    products = materialize(sightings.PRODUCTS.of(lines))
+    product_map = maps.product_map(products, maps.product_links(products))
     product_map = materialize(product_map.select(*maps.PRODUCT_KEY, "start_dt", "conformed_id"))
     amounts = _monthly_product_amounts(lines, product_map)
     # Spark cuts a rank off within each task before it shuffles, so no task sorts a whole month.

@@ -49,18 +49,38 @@ class Target(ABC):
     def table(self, warehouse: Warehouse) -> Table:
         return warehouse.table(self.spec)
 
-    def read(self, warehouse: Warehouse, since: str = "") -> DataFrame:
-        """The stored rows, or only the buckets that have changed `since` some version of the table."""
-        return self.table(warehouse).read_since(since)
+    def read(self, warehouse: Warehouse, since: int = 0) -> DataFrame:
+        """The stored rows, or only those added or changed `since` some version of the table."""
+        return self.table(warehouse).read_after(since)
 
     def read_inputs(self, warehouse: Warehouse) -> list[DataFrame]:
         return [source.read(warehouse) for source in self.inputs]
 
+    def input_versions(self, warehouse: Warehouse) -> dict[str, int]:
+        """The marks which say that the table reflects its inputs as they are now."""
+        return {f"{source.name}_version": source.table(warehouse).version for source in self.inputs}
+
+    def input_changes(self, warehouse: Warehouse) -> dict["Target", DataFrame]:
+        """For each input that has moved on from its `input_versions` mark, the rows added or changed since."""
+        seen = {source: self.table(warehouse).marks.get(f"{source.name}_version", 0) for source in self.inputs}
+        moved = [source for source in self.inputs if source.table(warehouse).version > seen[source]]
+        return {source: source.read(warehouse, seen[source]) for source in moved}
+
+    def is_behind(self, warehouse: Warehouse, source: "LineSource") -> bool:
+        """Whether its inputs, or the `source` if it reads lines, hold anything that the table has not seen."""
+        table = self.table(warehouse)
+        return not (table.exists and self.input_versions(warehouse).items() <= table.marks.items())
+
     @abstractmethod
     def load(self, run: "LoadRun") -> Changes:
         """Bring the table up to date with its inputs."""
 
 
+def with_inputs(targets: Sequence[Target]) -> list[Target]:
+    """The targets and all that they are built from, each once and after its own inputs."""
+    return list(dict.fromkeys(found for target in targets for found in [*with_inputs(target.inputs), target]))
+
+
 class LineSource(Protocol):
     """Where a run gets its unified feed lines."""
 

@@ -17,7 +17,7 @@ from tillhouse.plans.entities import Entity
 from tillhouse.plans.members.products import PRODUCT_CELLS
 from tillhouse.plans.members.resolution import IS_KNOWN, IS_MAPPED, with_conformed_member_id
 from tillhouse.plans.members.trade import PROMOTION_CELLS, SUPPLIER_CELLS
-from tillhouse.plans.run import Changes, LoadRun, Target
+from tillhouse.plans.run import Changes, LineSource, LoadRun, Target
 from tillhouse.sources.feeds import FEEDS, ONLINE, ONLINE_PAYMENT
 from tillhouse.sources.scratch import materialize, materialize_measured
 from tillhouse.sources.tables import Table, TableSpec, in_day_order
@@ -126,9 +126,13 @@ class CoreSales(Target):
 
     def __init__(self, accept_late: bool = False):
         columns = {**SALE_COLUMNS, "keys_hash": ID, "ta_insert_dt": DATE, "year_month": TEXT}
-        super().__init__(TableSpec(name="core_sales", columns=columns, partition_by="year_month"), REFERENCED)
+        spec = TableSpec(name="core_sales", columns=columns, partition_by="year_month", order_by="event_dt")
+        super().__init__(spec, REFERENCED)
         self.accept_late = accept_late
 
+    def is_behind(self, warehouse: Warehouse, source: LineSource) -> bool:
+        return source.unread(self.table(warehouse).marks)[0] is not None
+
     def load(self, run: LoadRun) -> Changes:
         table = self.table(run.warehouse)
         lines, progress = run.source.unread(table.marks)
@@ -146,6 +150,8 @@ class CoreSales(Target):
         with table.draft(rows, **latest) as draft:
             if draft.row_count:
                 draft.append(progress | {feed: max(mark, draft.measures[feed] or mark) for feed, mark in marks.items()})
+            else:
+                table.move_marks(progress)
         return Changes(draft.row_count)
 
 

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.conventions import TEXT, TIMESTAMP
-from tillhouse.operators.joins import join_on
-from tillhouse.plans.run import Changes, LoadRun, Target
+from tillhouse.operators.joins import fits_broadcast, lookup
+from tillhouse.plans.run import Changes, LineSource, LoadRun, Target
 from tillhouse.sources.feeds import OFFLINE, ONLINE, Feed
-from tillhouse.sources.scratch import materialize_measured
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import TableSpec
+from tillhouse.sources.warehouse import Warehouse
 
 # For each time of a sighting, the aggregate that finds it and the function that moves it.
 _TIMES = {"first_seen": ("min", "least"), "last_seen": ("max", "greatest")}
@@ -24,29 +25,28 @@ _TIMES = {"first_seen": ("min", "least"), "last_seen": ("max", "greatest")}
 class Sightings(Target):
     """The distinct values of some cells per feed. The `times` are null if all their lines are undated.
 
-    Lines that bring no new value and move none of the times leave the table as it is, and so all that
-    is built from it is skipped.
+    A load writes only the values that are new or whose times have moved. If there are none, all that is
+    built from the table is skipped.
     """
 
     def __init__(
-        self,
-        subject: str,
-        cells: Sequence[str],
-        only: Feed | None = None,
-        times: Sequence[str] = tuple(_TIMES),
-        bucket_by: Sequence[str] = (),
+        self, subject: str, cells: Sequence[str], only: Feed | None = None, times: Sequence[str] = tuple(_TIMES)
     ):
         self.cells = ["feed", *cells]
         self.only = only
         self.times = times
         columns = {**dict.fromkeys(self.cells, TEXT), **dict.fromkeys(times, TIMESTAMP)}
-        super().__init__(TableSpec(name=f"seen_{subject}", columns=columns, bucket_by=bucket_by))
+        super().__init__(TableSpec(name=f"seen_{subject}", columns=columns, key=self.cells))
 
     def of(self, lines: DataFrame) -> DataFrame:
         """The sightings in unified lines."""
         if self.only:
             lines = lines.where(f"feed = '{self.only.name}'")
-        return self._added_up(lines.selectExpr(*self.cells, *[f"event_time AS {time}" for time in self.times]))
+        times = [F.expr(f"{_TIMES[time][0]}(event_time) AS {time}") for time in self.times]
+        return lines.groupBy(*self.cells).agg(*times)
+
+    def is_behind(self, warehouse: Warehouse, source: LineSource) -> bool:
+        return source.unread(self.table(warehouse).marks)[0] is not None
 
     def load(self, run: LoadRun) -> Changes:
         table = self.table(run.warehouse)
@@ -54,28 +54,20 @@ class Sightings(Target):
         if lines is None:
             return Changes()
         seen = self.of(lines)
-        if table.exists:
-            news = self._news(seen, table.read())
-            news, measures = materialize_measured(news, buckets=F.collect_set(self.spec.bucket()))
-            if not measures["rows"]:
-                table.move_marks(marks)
-                return Changes()
-            seen = self._added_up(news.unionByName(table.read_buckets(measures["buckets"])))
-        table.replace(seen, marks)
-        return Changes()
-
-    def _added_up(self, seen: DataFrame) -> DataFrame:
-        return seen.groupBy(*self.cells).agg(*[F.expr(f"{_TIMES[time][0]}({time}) AS {time}") for time in self.times])
+        news = self._news(seen, table.read()) if table.exists else seen.selectExpr("*", "'I' AS action")
+        return Changes(*table.upsert(news, marks))
 
     def _news(self, seen: DataFrame, stored: DataFrame) -> DataFrame:
-        known = stored.withColumnsRenamed({time: f"known_{time}" for time in self.times})
-        unmoved = [f"{_TIMES[time][1]}({time}, known_{time}) <=> known_{time}" for time in self.times]
-        return join_on(seen, known, self.cells, "anti", nulls_match=True, condition=" AND ".join(unmoved))
+        known = stored.selectExpr(*self.cells, f"struct({', '.join(self.times)}) AS known")
+        moved = [f"{_TIMES[time][1]}({time}, known.{time}) AS {time}" for time in self.times]
+        return (
+            lookup(seen if fits_broadcast(known) else materialize(seen), known, self.cells, nulls_match=True)
+            .selectExpr(*self.cells, *moved, "known", "if(known IS NULL, 'I', 'U') AS action")
+            .where(f"known IS DISTINCT FROM struct({', '.join(self.times)})")
+        )
 
 
-ADDRESSES = Sightings(
-    "addresses", ["address_src_id", "street", "city", "state", "postal_code"], bucket_by=["address_src_id"]
-)
+ADDRESSES = Sightings("addresses", ["address_src_id", "street", "city", "state", "postal_code"])
 BRANDS = Sightings("brands", ["brand_src_id", "brand_name"])
 CATEGORIES = Sightings(
     "categories", ["category_src_id", "category_name", "category_descr", "subcategory", "subcategory_descr"]
@@ -84,7 +76,6 @@ PRODUCTS = Sightings(
     "products",
     ["product_src_id", "product_name", "subcategory", "category_src_id", "category_name", "brand_src_id", "brand_name"],
     times=["first_seen"],
-    bucket_by=["product_src_id"],
 )
 PROMOTIONS = Sightings(
     "promotions",
@@ -112,7 +103,6 @@ CUSTOMERS = Sightings(
         "address_src_id",
     ],
     only=ONLINE,
-    bucket_by=["customer_key"],
 )
 EMPLOYEES = Sightings(
     "employees",

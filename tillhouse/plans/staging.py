@@ -26,7 +26,7 @@ def staged_table(feed: Feed) -> TableSpec:
 
 
 def undated_table(feed: Feed) -> TableSpec:
-    """The lines set aside for lack of an event time, each with the number of its copies."""
+    """The lines set aside for lack of an event time after FIRST_MARK, each with the number of its copies."""
     return TableSpec(name=f"undated_{feed.name}", columns={**dict.fromkeys(feed.cells, TEXT), "copies": ID})
 
 
@@ -66,12 +66,12 @@ class Staging(Target):
 
     layer = "staging"
 
-    def __init__(self, feed: Feed, path: str, last_day: date = date.max, line_per_record: bool = False):
+    def __init__(self, feed: Feed, path: str, last_day: date = date.max, piece_bytes: int | None = None):
         super().__init__(staged_table(feed))
         self.feed = feed
         self.path = path
         self.last_day = last_day
-        self.line_per_record = line_per_record
+        self.piece_bytes = piece_bytes
 
     def load(self, run: LoadRun) -> Changes:
         finished = run.warehouse.table(finished_files_table(self.feed))
@@ -95,12 +95,12 @@ class Staging(Target):
     def _read(self, run: LoadRun, paths: list[str]) -> DataFrame:
         """The lines with their `file`, event time, and the day that their folder names or else that of the run."""
         literally = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-        named_day = "try_cast(regexp_extract(_metadata.file_path, '/delivered_on=([^/]+)/') AS date)"
+        named_day = "try_cast(regexp_extract(file, '/delivered_on=([^/]+)/') AS date)"
         return (
-            read_csv(run.warehouse.spark, literally, self.feed.cells, self.line_per_record)
-            .selectExpr(*self.feed.cells, "_metadata.file_path AS file", f"{named_day} AS delivered_on")
-            .withColumn("delivered_on", F.coalesce("delivered_on", F.lit(run.run_date)))
+            read_csv(run.warehouse.spark, literally, self.feed.cells, self.piece_bytes, with_file=True)
+            .selectExpr("*", f"coalesce({named_day}, DATE '{run.run_date}') AS delivered_on")
             .withColumn("event_time", self.feed.event_time())
+            .withColumn("event_time", F.expr(f"if(event_time > TIMESTAMP_NTZ '{FIRST_MARK}', event_time, NULL)"))
         )
 
     def _set_aside(self, warehouse: Warehouse, undated: DataFrame) -> None:
@@ -111,6 +111,13 @@ class Staging(Target):
         table.append(balance.groupBy(*cells).agg(F.expr("sum(copies) AS copies")).where("copies > 0"))
 
 
+def received_lines(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """Each line of a feed that was staged or set aside, with its `event_time` and whether it was `staged`."""
+    staged = warehouse.table(staged_table(feed)).read().selectExpr("event_time", "true AS staged", *feed.cells)
+    set_aside = warehouse.table(undated_table(feed)).read().selectExpr("*", "explode(sequence(1, copies))")
+    return staged.union(set_aside.select(feed.event_time(), F.lit(False), *feed.cells))
+
+
 class StagedLines:
     """The staged lines of both feeds, handed out load by load so that no table reads a line twice."""
 
@@ -125,6 +132,6 @@ class StagedLines:
         for feed, table in self._tables.items():
             mark = f"{table.spec.name}_load"
             lines[feed] = table.read_after(marks.get(mark, 0))
-            if marks.get(mark, 0) < table.receipt.load_no:
-                progress[mark] = table.receipt.load_no
+            if marks.get(mark, 0) < table.version:
+                progress[mark] = table.version
         return (unify(lines) if progress else None), progress

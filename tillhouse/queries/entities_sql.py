@@ -22,7 +22,7 @@ _UNPREFIXED_PHONE = r"regexp_replace(cust_phone, '\+1-|001-', '', 'g')"
 CUSTOMER_CONTACT = f"""{name_piece('cust_full_name', 1)} AS first_name, {name_piece('cust_full_name', 2)} AS last_name,
     coalesce(left({digits(_UNPREFIXED_PHONE)}, 10), 'n.a.') AS phone"""
 
-_CUSTOMER_DETAILS = f"""coalesce(lower(cust_email), 'n.a.') AS email, coalesce(lower(cust_gender), 'n.a.') AS gender,
+CUSTOMER_DETAILS = f"""coalesce(lower(cust_email), 'n.a.') AS email, coalesce(lower(cust_gender), 'n.a.') AS gender,
     coalesce({valid_date('cust_birthdate')}, DATE '1900-01-01') AS birth_dt,
     coalesce({valid_date('user_registration')}, DATE '1900-01-01') AS reg_dt"""
 
@@ -256,7 +256,7 @@ UPSERTED_STORES = _after_two_runs(
 
 UPSERTED_CUSTOMERS = f"""{LINES}
 , latest AS (
-    SELECT DISTINCT ON (customer_key) customer_key, {CUSTOMER_CONTACT}, {_CUSTOMER_DETAILS}, coalesce((
+    SELECT DISTINCT ON (customer_key) customer_key, {CUSTOMER_CONTACT}, {CUSTOMER_DETAILS}, coalesce((
         SELECT min(stored.address_id) FROM core_addresses stored
         WHERE source_system = 'sa_online' AND address_src_id = lines.address_id
     ), -1) AS address

@@ -43,8 +43,9 @@ def loaded(spark: SparkSession, data_dir: str, target: Target) -> DataFrame:
     return target.read(replay_once(spark, data_dir, target).warehouse)
 
 
-def adopting_run(spark: SparkSession, data_dir: str, target: Target) -> LoadRun:
-    """A closing run on a warehouse that starts from the table of the target's name in `data_dir`."""
+def adopting_run(spark: SparkSession, data_dir: str, *targets: Target, run_date: date = CLOSING_RUN) -> LoadRun:
+    """A run on a warehouse that starts from the tables of the targets' names in `data_dir`."""
     warehouse = Warehouse.in_scratch(spark)
-    target.table(warehouse).adopt(table_path(data_dir, target.name))
-    return LoadRun(warehouse, CLOSING_RUN)
+    for target in targets:
+        target.table(warehouse).adopt(table_path(data_dir, target.name))
+    return LoadRun(warehouse, run_date)

@@ -6,17 +6,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.conventions import UNKNOWN_ID
+from tillhouse.conventions import ID, TEXT, UNKNOWN_ID
+from tillhouse.functions.dates import year_month
+from tillhouse.functions.measures import money_totals
 from tillhouse.functions.packages import PACKAGE_COLUMNS
 from tillhouse.operators.calendars import MonthWindow
-from tillhouse.operators.joins import join_on
+from tillhouse.operators.joins import join_on, lookup
+from tillhouse.operators.keys import greatest_id
 from tillhouse.operators.rows import stack
-from tillhouse.plans import adopted, dimensions
+from tillhouse.plans import adopted, customer_changes, dimensions, entities
 from tillhouse.plans.dimensions import Dimension
-from tillhouse.plans.fact import FACT, FACT_COLUMNS, ROLLING_MONTHS, FactLookups, SalesFact, fact_rows
+from tillhouse.plans.fact import FACT, FACT_COLUMNS, ROLLING_MONTHS, FactLookups, SalesFact, fact_rows, opening_window
 from tillhouse.plans.merged import action_of, with_origin
 from tillhouse.plans.run import LoadRun
 from tillhouse.queries.replay import CLOSING_RUN, adopting_run, replay_once
+from tillhouse.sources.compaction import FILE_BYTES, compact, extents
+from tillhouse.sources.feeds import ONLINE
+from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.parquet import read_table, read_tables
 from tillhouse.sources.warehouse import Warehouse
 
@@ -135,6 +141,33 @@ def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def propagate_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry each delivery of `followup_feed` into the existing customers' dimension, and list what each changed."""
+    lines = ONLINE.align(read_table(spark, data_dir, "followup_feed", ONLINE.delivered_schema))
+    days = sorted(day for (day,) in lines.select("delivered_on").distinct().collect()) or [CLOSING_RUN]
+    opening = adopting_run(spark, data_dir, *customer_changes.DIMENSION.inputs, run_date=days[0])
+    customer_changes.refresh_dimension(opening)
+    last_stored = greatest_id(entities.CUSTOMERS.read(opening.warehouse), "customer_id")
+    changes = []
+    for day in days:
+        run, delivery = LoadRun(opening.warehouse, day), lines.where(f"delivered_on = DATE '{day}'")
+        changes.append(customer_changes.carry_delivery(run, delivery).withColumn("delivered_on", F.lit(day)))
+    return stack(changes).selectExpr(
+        "delivered_on",
+        "src_id AS customer_src_id",
+        f"if(customer_id > {last_stored}, NULL, customer_id) AS stored_id",
+        "cause",
+        "customer_first_name AS first_name",
+        "customer_last_name AS last_name",
+        "customer_phone_num AS phone",
+        "customer_address_id AS address_id",
+        "address_descr",
+        "zip_code",
+        "city_name",
+        "state_name",
+    )
+
+
 def sync_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The existing `star_products` brought in line with `core_products`, and what that did to each row."""
     run = adopting_run(spark, data_dir, dimensions.PRODUCTS)
@@ -184,3 +217,32 @@ def reload_fact_window(
             F.expr("sum(if(insert_run_no <= run_no, added, 0)) AS rows_stored"),
         )
     )
+
+
+def compact_sales_fact(
+    spark: SparkSession,
+    data_dir: str,
+    file_bytes: int = FILE_BYTES,
+    first_run: date = INTERIM_FACT_RUN,
+    run_date: date = FACT_RUN,
+) -> DataFrame:
+    """Load the fact once for each month in which sales were stored, compacting it on `first_run` and at the end.
+
+    The result has the totals of each month by the load that brought them, and the month's files before and after.
+    """
+    stored, warehouse, window = StoredSales(spark, data_dir), Warehouse.in_scratch(spark), opening_window(run_date)
+    table, lookups = FACT.table(warehouse), stored.lookups(window)
+    loads = sorted(stored.sales.groupBy(F.trunc("ta_insert_dt", "month")).agg(F.max("ta_insert_dt")).collect())
+    for is_early in (True, False):
+        for first, last in (load for load in loads if (load[0] < first_run) == is_early):
+            sales = stored.sales.where(f"ta_insert_dt BETWEEN DATE '{first}' AND DATE '{last}'")
+            FACT.add(LoadRun(warehouse, last), fact_rows(sales, lookups, window))
+        before = extents(table)
+        compact(table, file_bytes)
+
+    columns = {"year_month": TEXT, "files_before": ID, "files_after": ID, "bytes_after": ID}
+    files = [(month, before[month].files, after.files, after.bytes) for month, after in extents(table).items()]
+    counts = F.expr("count(*) AS fact_rows"), F.expr("sum(quantity) AS quantity")
+    by_load = table.read().groupBy("year_month", year_month("ta_insert_dt").alias("load_month"))
+    totals = by_load.agg(*counts, *money_totals("sales_amount", "profit"))
+    return lookup(totals, literal_rows(spark, [dict(zip(columns, row)) for row in files], columns), ["year_month"])

@@ -1,7 +1,8 @@
 """DuckDB SQL for the jobs in `star`."""
 
-from tillhouse.queries.entities_sql import ENTITIES
-from tillhouse.queries.lines_sql import LINES, valid_time
+from tillhouse.queries.entities_sql import CUSTOMER_CONTACT, CUSTOMER_DETAILS, ENTITIES
+from tillhouse.queries.lines_sql import LINES, event_time, latest_first, valid_time
+from tillhouse.queries.maps_sql import street_of
 
 
 def quotient(dividend: str, divisor: str) -> str:
@@ -73,6 +74,61 @@ SELECT -1, 'n.a.', 'n.a.', 'n.a.', 'n.a.', 'n.a.', DATE '1900-01-01', DATE '1900
     -1, 'n.a.', 'n.a.', -1, 'n.a.', -1, 'n.a.'
 """
 
+# The whole dimension after every delivery, and before the first, compared with the state before it.
+CUSTOMER_CHANGES = f"""
+WITH lines AS MATERIALIZED (
+    SELECT *, {event_time('sale_date')} AS event_time, coalesce(cust_id, cust_email) AS customer_key FROM followup_feed
+), days AS (
+    SELECT delivered_on AS day FROM lines UNION SELECT DATE '-infinity'
+), streets AS (
+    SELECT DISTINCT ON (delivered_on, cust_address_id) delivered_on, cust_address_id,
+        {street_of('cust_street_name')} AS street
+    FROM lines ORDER BY {latest_first('cust_street_name')}
+), addresses AS (
+    SELECT day, address_id, zip_code, city_id, coalesce(arg_max(street, delivered_on), address_descr) AS address_descr
+    FROM days CROSS JOIN core_addresses
+    LEFT JOIN streets ON cust_address_id = if(source_system = 'sa_online', address_src_id, NULL) AND delivered_on <= day
+    GROUP BY day, address_id, zip_code, city_id, core_addresses.address_descr
+), contacts AS MATERIALIZED (
+    SELECT DISTINCT ON (delivered_on, customer_key) delivered_on, customer_key, {CUSTOMER_CONTACT}, {CUSTOMER_DETAILS},
+        coalesce((
+            SELECT min(address_id) FROM core_addresses
+            WHERE source_system = 'sa_online' AND address_src_id = cust_address_id
+        ), -1) AS address
+    FROM lines WHERE customer_key IS NOT NULL
+    ORDER BY {latest_first('first_name', 'last_name', 'phone', 'email', 'gender', 'birth_dt', 'reg_dt', 'address')}
+), latest AS (
+    SELECT DISTINCT ON (day, customer_key) * FROM days JOIN contacts ON delivered_on <= day ORDER BY delivered_on DESC
+), customers AS (
+    SELECT day, customer_id AS stored_id, coalesce(customer_src_id, customer_key) AS customer_src_id,
+        coalesce(first_name, customer_first_name) AS first_name, coalesce(last_name, customer_last_name) AS last_name,
+        coalesce(phone, customer_phone_num) AS phone, coalesce(address, customer_address_id) AS address
+    FROM (
+        SELECT *, if(source_system = 'sa_online', customer_src_id, NULL) AS customer_key
+        FROM days CROSS JOIN core_customers
+    )
+    FULL JOIN latest USING (day, customer_key)
+    WHERE customer_id IS DISTINCT FROM -1
+), states AS (
+    SELECT c.day, customer_src_id, stored_id,
+        struct_pack(first_name, last_name, phone, address_id := coalesce(address_id, -1)) AS own,
+        struct_pack(
+            address_descr := coalesce(address_descr, 'n.a.'), zip_code := coalesce(zip_code, 'n.a.'),
+            city_name := coalesce(city_name, 'n.a.'), state_name := coalesce(state_name, 'n.a.')
+        ) AS place
+    FROM customers c
+    LEFT JOIN addresses a ON a.day = c.day AND address_id = address
+    LEFT JOIN core_cities USING (city_id)
+    LEFT JOIN core_states USING (state_id)
+), compared AS (
+    SELECT *, CASE WHEN lag(own) OVER earlier IS NULL THEN 'new' WHEN lag(own) OVER earlier != own THEN 'customer'
+        WHEN lag(place) OVER earlier != place THEN 'address' END AS cause
+    FROM states WINDOW earlier AS (PARTITION BY customer_src_id, stored_id ORDER BY day)
+)
+SELECT day AS delivered_on, customer_src_id, stored_id, cause, own.*, place.*
+FROM compared WHERE cause IS NOT NULL AND isfinite(day)
+"""
+
 SYNCED_PRODUCT_DIMENSION = """
 SELECT product_surr_id AS stored_surr_id, product_id, start_dt,
     coalesce(star.product_name, core.product_name) AS product_name,
@@ -111,9 +167,20 @@ WITH sale_rows AS MATERIALIZED (
 
 SALES_FACT = f"{FACT} SELECT * FROM fact"
 
+# Says nothing of the files, which are open.
+TOTALS_BY_FIRST_LOAD = f"""{FACT}
+SELECT year_month, strftime(first_stored, '%Y_%m') AS load_month, count(*) AS fact_rows,
+    sum(quantity)::BIGINT AS quantity, sum(sales_amount) AS sales_amount, sum(profit) AS profit
+FROM (
+    SELECT * EXCLUDE (event_dt, ta_insert_dt), min(ta_insert_dt) AS first_stored FROM sale_rows
+    WHERE event_dt BETWEEN DATE '2021-11-01' AND DATE '2024-02-29' GROUP BY ALL
+)
+GROUP BY ALL
+"""
+
 
 def _reload(run_no: int, run_date: str) -> str:
-    mark = f"(SELECT strptime(coalesce(max(time_day_id), 20220101)::TEXT, '%Y%m%d') FROM stored_{run_no - 1})"
+    mark = f"(SELECT strptime(greatest(max(time_day_id), 20220101)::TEXT, '%Y%m%d') FROM stored_{run_no - 1})"
     return f"""
 , months_{run_no} AS (
     SELECT strftime(first_day, '%Y_%m') AS year_month, strftime(first_day, '%Y%m%d')::INTEGER AS from_day_id,

@@ -37,6 +37,9 @@ def is_scan(rows: DataFrame) -> bool:
 
     def only_reads(node) -> bool:
         inputs = node.children()
+        if node.nodeName() == "Join" and node.joinType().sql() == "LEFT ANTI":
+            # A stored table passes over its superseded rows by a join that it marks for broadcast.
+            return "strategy=broadcast" in node.right().toString() and only_reads(node.left())
         return node.nodeName() in _SCAN_NODES and all(only_reads(inputs.apply(i)) for i in range(inputs.size()))
 
     return only_reads(rows._jdf.queryExecution().analyzed())

@@ -7,13 +7,15 @@ at all, a failed load is never seen, and no file is overwritten while somebody r
     <table>/load=000002_<random>/[<partition>=<value>/]part-*.parquet
     <table>/receipts/000002.json
 
-A table has one writer at a time.
+Each row is stored with the number of its load. To change a row, a load writes it again under the same
+key, and readers pass over the earlier one until `compaction` folds the change in. So a load writes what
+it changes and no more. A table has one writer at a time.
 """
 
 from collections import deque
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime, timezone
 from functools import lru_cache
 from typing import Any
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label
+from tillhouse.operators.joins import fits_broadcast, join_on
 from tillhouse.sources.files import Folder, FreshFolder
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.parquet import watch
@@ -32,8 +35,8 @@ Gate = Callable[[str, DataFrame], None]
 # How many of its latest states a writer leaves readable, for readers that are still at work on them.
 KEPT_STATES = 10
 
-# A table that is split by key has this many buckets. Stored tables depend on the number.
-BUCKETS = 16
+# The stored column that names the load from which a row comes. Adopted rows count as the first.
+LOAD = "load_no"
 
 
 def utc_now() -> datetime:
@@ -50,31 +53,29 @@ def in_day_order(rows: DataFrame, day: str) -> DataFrame:
 class TableSpec:
     """The declared shape of a table. `default_member` is the row it holds from the start, if any.
 
-    A table may be split by the column `partition_by`, or else by a hash of the columns `bucket_by`.
+    A table is either split by the column `partition_by`, or may have a `key` by which its rows can be changed.
+    Compaction packs rows in the order of the column `order_by`, which must have few values, as days do.
     """
 
     name: str
     columns: Mapping[str, str]
     partition_by: str | None = None
-    bucket_by: Sequence[str] = ()
+    key: Sequence[str] = ()
+    order_by: str = LOAD
     default_member: Mapping[str, Any] | None = None
 
-    @property
-    def split_by(self) -> str | None:
-        return "bucket" if self.bucket_by else self.partition_by
-
-    def bucket(self) -> Column:
-        """The bucket of a row."""
-        keys = "".join(f", CAST({name} AS {self.columns[name]})" for name in self.bucket_by)
-        return F.expr(f"string(pmod(xxhash64(0{keys}), {BUCKETS}))")
-
 
 @dataclass(frozen=True)
 class Receipt:
-    """The state of a table after one load."""
+    """The state of a table after one load.
+
+    `patches` are those of its `folders` that hold changed rows, and `version` is the last load that wrote news.
+    """
 
     load_no: int = 0
+    version: int = 0
     folders: list[str] = field(default_factory=list)
+    patches: list[str] = field(default_factory=list)
     marks: dict[str, Any] = field(default_factory=dict)
     row_count: int | None = None
     loaded_at: str | None = None
@@ -84,8 +85,16 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _is_own(folder: str) -> bool:
+    return folder.startswith("load=")
+
+
 def _is_partition(folder: str) -> bool:
-    return folder.startswith("load=") and "/" in folder
+    return _is_own(folder) and "/" in folder
+
+
+def _written_by(folder: str) -> int:
+    return int(folder.removeprefix("load=").partition("_")[0]) if _is_own(folder) else 1
 
 
 def _load_folders(receipts: Iterable[Receipt]) -> set[str]:
@@ -116,59 +125,57 @@ class Table:
         return self.receipt.marks
 
     @property
-    def version(self) -> str:
-        """Changes whenever the rows do, but not when a load only moves marks."""
-        return self.receipt.folders[-1].partition("/")[0] if self.receipt.folders else ""
+    def version(self) -> int:
+        """Rises whenever the rows change, but not when marks move or files are compacted."""
+        return self.receipt.version
 
     @property
     def adopted(self) -> bool:
-        """Whether the first rows came from elsewhere, so that nothing is known about their keys."""
+        """Whether the first rows came from elsewhere, so that nothing is known about their source keys."""
         return "adopted_from" in self.marks
 
     @property
     def partitions(self) -> set[str]:
         return {_partition_of(name) for name in self.receipt.folders if _is_partition(name)}
 
+    def paths(self, folders: Iterable[str], partitions: Collection[str] | None = None) -> list[str]:
+        """Where some of the table's folders lie, published or not."""
+        wanted = [name for name in folders if partitions is None or _partition_of(name) in partitions]
+        return [f"{self.folder.path}/{name}" if _is_own(name) else name for name in wanted]
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The published rows. With `partitions`, the folders of other partitions are not even listed."""
-        if not self.exists and self.spec.default_member:
-            return literal_rows(self.folder.spark, [self.spec.default_member], self.spec.columns)
-        return self.scan(self.receipt.folders, partitions)
-
-    def read_buckets(self, buckets: Collection[str]) -> DataFrame:
-        """The rows to write again along with a change to these buckets: all rows, if the table has no buckets."""
-        in_buckets = self.spec.bucket_by and not self.adopted and all(map(_is_partition, self.receipt.folders))
-        return self.read(buckets if in_buckets else None)
+        return self.read_after(0, partitions)
 
     def read_days(self, column: str, days: Collection[date]) -> DataFrame:
         """Of a table split by month, the rows of some days."""
         listed = ", ".join([f"DATE '{day}'" for day in days] or ["NULL"])
         return self.read({month_label(day) for day in days}).where(f"{column} IN ({listed})")
 
-    def read_since(self, version: str) -> DataFrame:
-        """The rows of the buckets written since the table had that `version`; all rows if that is not known."""
-        if not version.startswith("load="):
-            return self.read()
-        return self.read_after(int(version.removeprefix("load=").partition("_")[0]))
-
-    def read_after(self, load_no: int) -> DataFrame:
-        """The rows appended by the loads after the given one."""
-        earlier = set(self._receipts.read_record(_receipt_name(load_no))["folders"]) if load_no else set()
-        return self.scan([name for name in self.receipt.folders if name not in earlier])
-
-    def scan(self, folders: Collection[str], partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows in some of the table's folders, published or not."""
-        wanted = [name for name in folders if partitions is None or _partition_of(name) in partitions]
-        return self._open(*[f"{self.folder.path}/{name}" if name.startswith("load=") else name for name in wanted])
+    def read_after(self, load_no: int, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows that the loads after the given one added or changed, as they are now."""
+        if not self.exists and self.spec.default_member:
+            return literal_rows(self.folder.spark, [self.spec.default_member], self.spec.columns)
+        return self.read_with_loads(load_no, partitions).drop(LOAD)
+
+    def read_with_loads(self, after: int = 0, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like `read_after`, with the column LOAD."""
+        folders = [name for name in self.receipt.folders if _written_by(name) > after]
+        rows = self._open(*self.paths(folders, partitions))
+        if patches := [name for name in self.receipt.patches if _written_by(name) > after]:
+            changed = self._open(*self.paths(patches)).selectExpr(*self.spec.key, f"{LOAD} AS changed_in")
+            changed = F.broadcast(changed) if fits_broadcast(changed) else changed
+            rows = join_on(rows, changed, self.spec.key, "anti", nulls_match=True, condition=f"changed_in > {LOAD}")
+        return rows.where(f"{LOAD} > {after}") if after else rows
 
     def _read_paths(self, *paths: str) -> DataFrame:
-        spark, columns = self.folder.spark, self.spec.columns
+        spark, columns = self.folder.spark, {**self.spec.columns, LOAD: "int"}
         if not paths:
-            return literal_rows(spark, [], columns).limit(0)
+            return literal_rows(spark, [], columns).where("false")
         reader = spark.read.schema(", ".join(f"{name} {kind}" for name, kind in columns.items()))
         if self.spec.partition_by:
             return reader.option("basePath", self.folder.path).parquet(*paths).selectExpr(*columns)
-        return reader.parquet(*paths)
+        return reader.parquet(*paths).fillna(1, [LOAD]) if self.adopted else reader.parquet(*paths)
 
     def create(self) -> None:
         """Store a table that has never been loaded, holding just its default member if it has one."""
@@ -181,26 +188,31 @@ class Table:
         """Start from Parquet data kept elsewhere. It is only ever read; columns it lacks read null."""
         if self.exists or self.spec.partition_by:
             raise ValueError(f"{self.spec.name} must be new and unpartitioned to adopt {path}")
-        self.publish([path], {"adopted_from": path})
-
-    def publish(self, folders: list[str], marks: Mapping[str, Any] | None = None, row_count: int | None = None) -> None:
-        """Make `folders` the content of the table. Marks that are not given keep their value."""
-        receipt = Receipt(
-            self.receipt.load_no + 1, folders, {**self.marks, **(marks or {})}, row_count, utc_now().isoformat()
+        self.publish({"adopted_from": path}, 0, folders=[path], version=1)
+
+    def publish(self, marks: Mapping[str, Any] | None, row_count: int | None, **changes: Any) -> None:
+        """Add a receipt with these `changes` to the last. Marks that are not given keep their value."""
+        receipt = replace(
+            self.receipt,
+            load_no=self.receipt.load_no + 1,
+            marks={**self.marks, **(marks or {})},
+            row_count=row_count,
+            loaded_at=utc_now().isoformat(),
+            **changes,
         )
-        self._receipts.write_record(_receipt_name(receipt.load_no), asdict(receipt))
+        self._receipts.write_record(f"{receipt.load_no:012d}.json", asdict(receipt))
         self.receipt = receipt
         self._recent.append(receipt)
 
-    def move_marks(self, marks: Mapping[str, Any]) -> None:
+    def move_marks(self, marks: Mapping[str, Any] | None) -> None:
         """Record progress, if any, that changed no row."""
         if marks:
-            self.publish(self.receipt.folders, marks, row_count=0)
+            self.publish(marks, 0)
 
     def unused_folders(self) -> list[str]:
         """The paths of superseded and abandoned loads, for the retention job of whoever runs the warehouse."""
         unused = set(self.folder.names()) - _load_folders([self.receipt])
-        return [(self.folder / name).path for name in sorted(unused) if name.startswith("load=")]
+        return [(self.folder / name).path for name in sorted(unused) if _is_own(name)]
 
     def _drop_own_superseded(self) -> None:
         """Remove what this object wrote and has since replaced, lest a long-running stream fill the disk."""
@@ -211,16 +223,17 @@ class Table:
 
     @contextmanager
     def draft(self, rows: DataFrame, **measures: Column) -> Iterator["Draft"]:
-        """Write rows that nobody sees yet. Unless the block publishes them, they are removed again."""
-        spec = self.spec
-        draft = Draft(self, FreshFolder(self.folder, f"load={self.receipt.load_no + 1:06d}"))
+        """Write rows that nobody sees yet. Unless the block publishes them, they are removed again.
+
+        Rows that come with the column LOAD keep it.
+        """
+        spec, load_no = self.spec, self.receipt.load_no + 1
+        draft = Draft(self, FreshFolder(self.folder, f"load={load_no:06d}"))
         try:
             columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in spec.columns.items()]
-            if spec.bucket_by:
-                rows = rows.withColumn("bucket", spec.bucket()).hint("rebalance", "bucket")
-                columns.append("bucket")
+            columns.append(LOAD if LOAD in rows.columns else f"{load_no} AS {LOAD}")
             watched, observation = watch(rows, **measures)
-            watched.selectExpr(*columns).write.parquet(draft.folder.path, partitionBy=spec.split_by)
+            watched.selectExpr(*columns).write.parquet(draft.folder.path, partitionBy=spec.partition_by)
             draft.measures = observation.get
             if self._gate:
                 self._gate(spec.name, draft.read())
@@ -239,17 +252,26 @@ class Table:
                 draft.append(marks)
             return draft.row_count
 
+    def upsert(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> tuple[int, int]:
+        """Write the rows whose `action` is 'I', for a new key, or 'U', in place of the stored row; count both kinds.
+
+        The marks move even if there is no row.
+        """
+        counts = {action: F.expr(f"count_if(action = '{action}')") for action in "IU"}
+        with self.draft(rows, **counts) as draft:
+            if draft.row_count or not self.exists:
+                draft.append(marks, as_patch=draft.measures["U"] > 0)
+            else:
+                self.move_marks(marks)
+            return draft.measures["I"], draft.measures["U"]
+
     def replace(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> int:
-        """Replace the table, or of a split one the partitions or buckets that `rows` has."""
+        """Replace the table, or of a split one the partitions that `rows` has."""
         with self.draft(rows) as draft:
             draft.replace(marks)
             return draft.row_count
 
 
-def _receipt_name(load_no: int) -> str:
-    return f"{load_no:012d}.json"
-
-
 @dataclass
 class Draft:
     """Written rows that await publication, with the aggregates taken while writing them."""
@@ -265,27 +287,35 @@ class Draft:
         return self.measures["rows"]
 
     def _folders(self) -> list[str]:
-        if self.table.spec.split_by:
+        if self.table.spec.partition_by:
             return [f"{self.folder.name}/{partition}" for partition in self.folder.names()]
         return [self.folder.name]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        return self.table.scan(self._folders(), partitions)
+        return self.table._open(*self.table.paths(self._folders(), partitions)).drop(LOAD)
 
-    def append(self, marks: Mapping[str, Any] | None = None) -> None:
-        self._publish(self.table.receipt.folders + self._folders(), marks, self.row_count)
+    def append(self, marks: Mapping[str, Any] | None = None, as_patch: bool = False) -> None:
+        stored, added = self.table.receipt, self._folders()
+        self._publish(stored.folders + added, stored.patches + (added if as_patch else []), marks, self.row_count)
 
     def append_partition(self, partition: str, row_count: int, marks: Mapping[str, Any] | None = None) -> None:
         """Publish one partition of the draft and leave the others unseen."""
         added = [name for name in self._folders() if _partition_of(name) == partition]
-        self._publish(self.table.receipt.folders + added, marks, row_count)
+        self._publish(self.table.receipt.folders + added, [], marks, row_count)
 
     def replace(self, marks: Mapping[str, Any] | None = None) -> None:
+        self._publish(self._in_place_of_stored(), [], marks, self.row_count)
+
+    def repack(self) -> None:
+        """Like `replace`, for the same rows in other files: version and marks stay, and no load is on record."""
+        self.offered = True
+        self.table.publish(None, None, folders=self._in_place_of_stored(), patches=[])
+
+    def _in_place_of_stored(self) -> list[str]:
         added, stored = self._folders(), self.table.receipt.folders
         replaced = set(map(_partition_of, added))
-        kept = [name for name in stored if _is_partition(name) and _partition_of(name) not in replaced]
-        self._publish(kept + added, marks, self.row_count)
+        return [name for name in stored if _is_partition(name) and _partition_of(name) not in replaced] + added
 
-    def _publish(self, folders: list[str], marks: Mapping[str, Any] | None, row_count: int) -> None:
+    def _publish(self, folders: list[str], patches: list[str], marks: Mapping[str, Any] | None, rows: int) -> None:
         self.offered = True
-        self.table.publish(folders, marks, row_count)
+        self.table.publish(marks, rows, folders=folders, patches=patches, version=self.table.receipt.load_no + 1)

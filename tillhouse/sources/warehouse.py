@@ -79,6 +79,7 @@ class Warehouse:
         return (
             self.spark.read.schema(schema)
             .json(f"{self.folder.path}/*/receipts")
+            .where("row_count IS NOT NULL")
             .select(
                 F.regexp_extract("_metadata.file_path", r"([^/]+)/receipts/[^/]+$", 1).alias("table_name"),
                 "load_no",

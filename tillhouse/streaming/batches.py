@@ -1,6 +1,6 @@
 """Starting streams, and making their micro-batches take effect exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from types import MappingProxyType
 from typing import Any
@@ -8,13 +8,17 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.concurrency import map_concurrently
+from tillhouse.sources.compaction import compact
 from tillhouse.sources.scratch import scratch_scope
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Table, TableSpec
 from tillhouse.sources.warehouse import Warehouse
 
 Trigger = Mapping[str, Any]
 AVAILABLE_NOW: Trigger = MappingProxyType({"availableNow": True})
 
+BATCHES_PER_COMPACTION = 32
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -34,13 +38,23 @@ class Batch:
 
 
 def start_stream(
-    rows: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[Warehouse, Batch], None], trigger: Trigger
+    rows: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    apply: Callable[[Warehouse, Batch], None],
+    written: Collection[TableSpec],
+    trigger: Trigger,
 ) -> StreamingQuery:
-    """Run `apply` on each micro-batch of `rows`, clearing the batch's scratch tables afterwards."""
+    """Run `apply` on each micro-batch of `rows`, clearing the batch's scratch tables afterwards.
+
+    While it runs, the stream is the only writer of the tables `written` by it, so it also compacts them.
+    """
 
     def on_batch(batch_rows: DataFrame, number: int) -> None:
         with scratch_scope():
             apply(warehouse, Batch(name, number, batch_rows))
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            map_concurrently(warehouse.spark, compact, map(warehouse.table, written))
 
     writer = rows.writeStream.option("checkpointLocation", warehouse.stream_checkpoint(name))
     return writer.foreachBatch(on_batch).trigger(**trigger).start()

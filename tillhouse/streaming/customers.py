@@ -1,14 +1,12 @@
 """Each customer's current contact details, kept up to date from the web feed."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.conventions import ID, TEXT, TIMESTAMP
 from tillhouse.functions.text import column_list
 from tillhouse.operators.joins import join_on
 from tillhouse.operators.keys import greatest_id, with_surrogate_ids
-from tillhouse.operators.merge import missing_rows
 from tillhouse.operators.rows import stack
 from tillhouse.plans.members.people import CONTACT_COLUMNS, latest_contacts
 from tillhouse.sources.feeds import ONLINE
@@ -25,7 +23,7 @@ CURRENT_CUSTOMERS = TableSpec(
         **dict.fromkeys(CONTACT_COLUMNS, TEXT),
         "last_event_time": TIMESTAMP,
     },
-    bucket_by=["customer_key"],
+    key=["customer_key"],
 )
 _KEY = ["customer_key"]
 
@@ -40,12 +38,11 @@ def upsert_contacts(warehouse: Warehouse, batch: Batch) -> None:
     recency = f"struct(last_event_time, {column_list(CONTACT_COLUMNS)})"
     compared = join_on(seen, stored.selectExpr(*_KEY, "customer_id", f"{recency} AS stored"), _KEY, "left")
     newer = compared.where(f"stored IS NULL OR {recency} > stored").drop("stored")
-    newer, measures = materialize_measured(newer, buckets=F.collect_set(CURRENT_CUSTOMERS.bucket()))
+    newer, measures = materialize_measured(newer.selectExpr("*", "if(customer_id IS NULL, 'I', 'U') AS action"))
     if measures["rows"]:
         updated, new = newer.where("customer_id IS NOT NULL"), newer.where("customer_id IS NULL")
         inserted = with_surrogate_ids(new, _KEY, "customer_id", greatest_id(stored, "customer_id"))
-        kept = missing_rows(table.read_buckets(measures["buckets"]), updated, _KEY)
-        table.replace(stack([kept, updated, inserted]), batch.marks)
+        table.upsert(stack([updated, inserted]), batch.marks)
 
 
 def start_customer_upsert(
@@ -54,4 +51,4 @@ def start_customer_upsert(
     """Keep `current_customers` at each customer key's latest line, whatever order the lines come in."""
     keyed = ONLINE.align(web_lines).where("customer_key IS NOT NULL")
     contacts = keyed.select(*_KEY, "customer_name", "customer_phone", "address_src_id", "event_time")
-    return start_stream(contacts, warehouse, CURRENT_CUSTOMERS.name, upsert_contacts, trigger)
+    return start_stream(contacts, warehouse, CURRENT_CUSTOMERS.name, upsert_contacts, [CURRENT_CUSTOMERS], trigger)

@@ -1,30 +1,17 @@
 """The monthly fact, fed continuously from normalised sales."""
 
-from collections.abc import Callable, Mapping
 from datetime import date
-from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.calendars import MonthWindow
-from tillhouse.plans.fact import FACT, FactLookups, append_facts, fact_rows, unstored_rows
-from tillhouse.plans.run import Changes, LoadRun
-from tillhouse.sources.scratch import materialize_measured
+from tillhouse.plans.fact import FACT, FactLookups, fact_rows
+from tillhouse.plans.run import LoadRun
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import AVAILABLE_NOW, Batch, Trigger, start_stream
 
 
-def add_batch(
-    run: LoadRun, facts: DataFrame, unstored: Callable[[DataFrame, DataFrame], DataFrame], marks: Mapping[str, Any]
-) -> Changes:
-    """Add the fact rows that `unstored` finds missing, comparing them only with the stored rows of their days."""
-    facts, found = materialize_measured(facts, months=F.collect_set("year_month"), days=F.collect_set("time_day_id"))
-    stored = FACT.table(run.warehouse).read(found["months"]).where(F.col("time_day_id").isin(found["days"]))
-    return append_facts(run, unstored(facts, stored), marks)
-
-
 def start_sales_fact(
     sales: DataFrame,
     warehouse: Warehouse,
@@ -40,7 +27,6 @@ def start_sales_fact(
 
     def load(target: Warehouse, batch: Batch) -> None:
         if not batch.is_in(FACT.table(target)):
-            run = LoadRun(target, run_date or date.today())
-            run.step(FACT, lambda: add_batch(run, fact_rows(batch.rows, lookups, window), unstored_rows, batch.marks))
+            FACT.add(LoadRun(target, run_date or date.today()), fact_rows(batch.rows, lookups, window), batch.marks)
 
-    return start_stream(sales, warehouse, FACT.name, load, trigger)
+    return start_stream(sales, warehouse, FACT.name, load, [FACT.spec], trigger)

@@ -7,19 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import month_label
 from tillhouse.operators.calendars import MonthWindow
 from tillhouse.operators.rows import stack
 from tillhouse.operators.versions import backdate_first
-from tillhouse.plans.fact import FactLookups, SalesFact, fact_rows, opening_window, unstored_sales
+from tillhouse.plans.fact import FactLookups, SalesFact, opening_window
 from tillhouse.plans.load import load_layers
+from tillhouse.plans.maintenance import TABLES
 from tillhouse.plans.run import Changes, LoadRun, Target
-from tillhouse.plans.sales import SALES, CoreSales
+from tillhouse.plans.sales import CoreSales
 from tillhouse.plans.staging import StagedLines, staged_table
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import AVAILABLE_NOW, Batch, Trigger, start_stream
-from tillhouse.streaming.fact import add_batch
 from tillhouse.streaming.staging import stage_batch
 
 
@@ -38,23 +37,19 @@ class BatchStaging(Target):
 
 
 class ArrivingSalesFact(SalesFact):
-    """Loads the fact from the sales it has not seen, rather than from a rolling window of months.
+    """Loads the fact from all sales it has not seen, rather than from those of a rolling window.
 
     No sale is too old: one from before the calendar takes the default day within its own month, and
     one from before its product's first stored version is filed under that version. Sales dated beyond
     the month after the run wait until the runs have caught up with them.
     """
 
-    def load(self, run: LoadRun) -> Changes:
-        sales, marks = SALES.table(run.warehouse), self.table(run.warehouse).marks
-        window = MonthWindow(last_day=opening_window(run.run_date).last_day)
-        last_month = month_label(window.last_day)
-        waiting = [month for month in sales.partitions if marks.get("last_month", last_month) < month <= last_month]
-        unseen = sales.read_after(marks.get("sales_load", 0)).unionByName(sales.read(waiting))
-        progress = {"sales_load": sales.receipt.load_no, "last_month": last_month}
-        stored = FactLookups.of_warehouse(run.warehouse)
-        lookups = replace(stored, product_periods=backdate_first(stored.product_periods, ["product_id"]))
-        return add_batch(run, fact_rows(unseen, lookups, window), unstored_sales, progress)
+    def _window(self, run: LoadRun) -> MonthWindow:
+        return MonthWindow(last_day=opening_window(run.run_date).last_day)
+
+    def _lookups(self, warehouse: Warehouse) -> FactLookups:
+        stored = super()._lookups(warehouse)
+        return replace(stored, product_periods=backdate_first(stored.product_periods, ["product_id"]))
 
 
 def load_staged(warehouse: Warehouse, run_date: date, staging: Sequence[Target] = ()) -> LoadRun:
@@ -83,4 +78,4 @@ def start_warehouse_load(
         load_staged(target, run_date or date.today(), [BatchStaging(feed, batch) for feed in feeds])
 
     lines = stack(rows.selectExpr("*", f"'{feed.name}' AS feed") for feed, rows in feeds.items())
-    return start_stream(lines, warehouse, "warehouse_load", load, trigger)
+    return start_stream(lines, warehouse, "warehouse_load", load, TABLES.values(), trigger)

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.conventions import DATE, TEXT
-from tillhouse.operators.joins import join_on, lookup
-from tillhouse.operators.merge import missing_rows
+from tillhouse.operators.joins import join_on, matching
 from tillhouse.operators.versions import build_history
 from tillhouse.plans.members.products import listed_names
-from tillhouse.sources.scratch import materialize_measured
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import TableSpec
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import AVAILABLE_NOW, Batch, Trigger, start_stream
@@ -20,11 +19,18 @@ _NAME = [*_PRODUCT, "product_name"]
 # Gains a row whenever a name is new or turns out to have been sold earlier. The history alone would
 # not do: of two names that start on one day it shows one, and a late line can bring the other out.
 NAME_STARTS = TableSpec(name="listing_name_starts", columns={**dict.fromkeys(_NAME, TEXT), "start_dt": DATE})
+
+# Has a row for every name, so that none ever needs removing. Names that are no version have no period.
 LISTING_HISTORY = TableSpec(
-    name="listing_history", columns={**NAME_STARTS.columns, "end_dt": DATE, "is_active": TEXT}, bucket_by=_PRODUCT
+    name="listing_history", columns={**NAME_STARTS.columns, "end_dt": DATE, "is_active": TEXT}, key=_NAME
 )
 
 
+def listing_versions(warehouse: Warehouse) -> DataFrame:
+    """The versions of each feed's product ids."""
+    return warehouse.table(LISTING_HISTORY).read().where("end_dt IS NOT NULL")
+
+
 def update_history(warehouse: Warehouse, batch: Batch) -> None:
     """Record the starts that a batch adds or moves forward, and rebuild the products they belong to."""
     starts, history = warehouse.table(NAME_STARTS), warehouse.table(LISTING_HISTORY)
@@ -34,17 +40,18 @@ def update_history(warehouse: Warehouse, batch: Batch) -> None:
         starts.append(earlier, batch.marks)
 
     built_through = history.marks.get("starts_load", 0)
-    if built_through < starts.receipt.load_no:
-        touched = starts.read_after(built_through).select(*_PRODUCT).distinct()
-        touched, measures = materialize_measured(touched, buckets=F.collect_set(LISTING_HISTORY.bucket()))
-        their_starts = lookup(starts.read(), touched, _PRODUCT, "semi")
-        names = their_starts.groupBy(*_NAME).agg(F.expr("min(start_dt) AS start_dt"))
-        rebuilt = build_history(names, _PRODUCT, "product_name")
-        kept = missing_rows(history.read_buckets(measures["buckets"]), touched, _PRODUCT)
-        history.replace(kept.unionByName(rebuilt), {"starts_load": starts.receipt.load_no})
+    if built_through < starts.version:
+        touched = starts.read_after(built_through).select(*_PRODUCT)
+        their_starts = matching(starts.read(), _PRODUCT, touched)
+        names = materialize(their_starts.groupBy(*_NAME).agg(F.expr("min(start_dt) AS start_dt")))
+        rebuilt = join_on(names, build_history(names, _PRODUCT, "product_name").drop("start_dt"), _NAME, "left")
+        period = "struct(start_dt, end_dt, is_active)"
+        stored = matching(history.read(), _PRODUCT, touched).selectExpr(*_NAME, f"{period} AS stored")
+        changed = join_on(rebuilt, stored, _NAME, "left").where(f"stored IS DISTINCT FROM {period}")
+        history.upsert(changed.selectExpr("*", "nvl2(stored, 'U', 'I') AS action"), {"starts_load": starts.version})
 
 
 def start_product_versions(lines: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
     """Keep `listing_history` current from a stream of unified lines, correcting periods for late ones."""
     names = lines.select("feed", "product_src_id", "product_name", "event_time")
-    return start_stream(names, warehouse, LISTING_HISTORY.name, update_history, trigger)
+    return start_stream(names, warehouse, LISTING_HISTORY.name, update_history, [NAME_STARTS, LISTING_HISTORY], trigger)

@@ -26,7 +26,7 @@ from tillhouse.streaming.batches import AVAILABLE_NOW, Batch, Trigger, start_str
 def first_copies_table(name: str, columns: Mapping[str, str]) -> TableSpec:
     """A table of distinct lines, each with its `line_hash` and filed under its `line_dt`."""
     filing = {"line_hash": "binary", "line_dt": DATE, "year_month": TEXT}
-    return TableSpec(name=name, columns={**columns, **filing}, partition_by="year_month")
+    return TableSpec(name=name, columns={**columns, **filing}, partition_by="year_month", order_by="line_dt")
 
 
 def distinct_lines_table(feed: Feed) -> TableSpec:
@@ -54,4 +54,4 @@ def start_dropping_repeats(
 
     day = F.coalesce(as_date(*feed.cells_for(["sale_date"])), F.lit(UNKNOWN_DATE))
     filed = lines.select(*feed.cells, fingerprint(feed.cells).alias("line_hash"), day.alias("line_dt"))
-    return start_stream(filed, warehouse, f"distinct_{feed.name}", append, trigger)
+    return start_stream(filed, warehouse, f"distinct_{feed.name}", append, [distinct_lines_table(feed)], trigger)

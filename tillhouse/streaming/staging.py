@@ -34,4 +34,5 @@ def start_staging(
     def stage(target: Warehouse, batch: Batch) -> None:
         stage_batch(target, feed, batch)
 
-    return start_stream(lines, warehouse, f"staging_{feed.name}", stage, trigger)
+    written = [staged_table(feed), undated_table(feed)]
+    return start_stream(lines, warehouse, f"staging_{feed.name}", stage, written, trigger)

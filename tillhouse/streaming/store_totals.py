@@ -40,11 +40,11 @@ def update_totals(warehouse: Warehouse, batch: Batch) -> None:
     lines, totals = warehouse.table(SOLD_LINES), warehouse.table(STORE_TOTALS)
     append_first_copies(lines, batch)
     counted_through = totals.marks.get("lines_load", 0)
-    if counted_through < lines.receipt.load_no:
+    if counted_through < lines.version:
         uncounted = lines.read_after(counted_through).selectExpr("*", "line_dt AS sale_date", "1L AS line_count")
         gains, measures = materialize_measured(_added_up(uncounted), months=F.collect_set("year_month"))
         updated = _added_up(totals.read(measures["months"]).unionByName(gains))
-        totals.replace(updated.hint("rebalance", "year_month"), {"lines_load": lines.receipt.load_no})
+        totals.replace(updated.hint("rebalance", "year_month"), {"lines_load": lines.version})
 
 
 def start_store_totals(shop_lines: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
@@ -56,4 +56,5 @@ def start_store_totals(shop_lines: DataFrame, warehouse: Warehouse, trigger: Tri
         as_quantity("quantity").alias("quantity"),
         as_number("amount").alias("sales_amount"),
     )
-    return start_stream(sold.where("line_dt IS NOT NULL"), warehouse, STORE_TOTALS.name, update_totals, trigger)
+    dated = sold.where("line_dt IS NOT NULL")
+    return start_stream(dated, warehouse, STORE_TOTALS.name, update_totals, [SOLD_LINES, STORE_TOTALS], trigger)
