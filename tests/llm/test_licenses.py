@@ -1,14 +1,20 @@
 """License notices planted in made-up prose, as they are and with changes made up for the test."""
 
+import random
+import re
 import textwrap
 
 import pytest
 
 from tests.llm.corpus import documents, prose
 from tests.support import bag, final_plan
-from tillhouse.llm.license_notices import ALL_RIGHTS_RESERVED, GRANTS, STANDARD_NOTICES, Notice
+from tillhouse.llm import licenses
+from tillhouse.llm.alignment import edits_by_end
+from tillhouse.llm.license_notices import ALL_RIGHTS_RESERVED, CUES, STANDARD_NOTICES, Notice
 from tillhouse.llm.licenses import LicenseScanner, license_report
 
+WHOLE = {notice.license: notice.wording for notice in sorted(STANDARD_NOTICES, key=lambda notice: len(notice.wording))}
+
 
 @pytest.fixture(scope="module")
 def scanner():
@@ -19,33 +25,98 @@ def verdicts(scanner, text):
     return [(found.license, found.status, found.missing, found.added) for found in scanner.scan(text)]
 
 
+def test_edit_counts_equal_those_of_the_plain_table():
+    draw = random.Random(1)
+    for _ in range(200):
+        wanted, words = draw.choices("abc", k=draw.randint(1, 80)), draw.choices("abcd", k=draw.randint(0, 60))
+        row = [0] * (len(words) + 1)
+        for word in wanted:
+            above, row = row, [row[0] + 1]
+            for place, found in enumerate(words):
+                row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (found != word)))
+        assert edits_by_end(wanted, words) == row
+
+
 def test_every_notice_is_found_where_it_was_planted(scanner):
-    for number, notice in enumerate(STANDARD_NOTICES * 2):
-        before = prose(number % 90, number) + " 😀 "
-        (found,) = scanner.scan(before + notice.wording + ".\n" + prose(number % 70, -number))
-        assert found[:4] == (notice.license, "exact", len(before), len(before + notice.wording))
+    for number, notice in enumerate(notice for notice in STANDARD_NOTICES if notice.kind != "opening"):
+        before, wording = prose(number % 90, number) + " 😀 ", re.sub(r"\W+$", "", notice.wording)
+        (found,) = scanner.scan(before + wording + ".\n" + prose(number % 70, -number))
+        assert found[:5] == (notice.license, notice.kind, "exact", len(before), len(before + wording))
+
 
+def test_cues_and_compression_lose_nothing_against_aligning_every_notice(scanner):
+    def replaced_unless_cue(word):
+        return word[0] if word[1] or draw.random() > 0.03 else "other"
 
-def test_the_planted_notice_saves_the_most(scanner):
-    block = prose(40, 1).lower().split() + scanner.notices[-5][1]
-    assert STANDARD_NOTICES[scanner.winners(block)[0][1]] == Notice("MIT", GRANTS["MIT"])
+    draw = random.Random(2)
+    for number, notice in enumerate(STANDARD_NOTICES[::3]):
+        planted = re.sub(rf"(?i)({CUES})\w*|\w+", replaced_unless_cue, notice.wording)
+        text = f"{prose(30, number)} {planted}.\n{prose(30, -number)}"
+        block, words = list(licenses._WORD.finditer(text)), licenses._words_of(text)
+        aligned = [found for template in scanner.templates for found in template.confirm(block, words, 0)]
+        assert [found._replace(saved_bytes=0) for found in scanner.scan(text)] == scanner.settle(text, aligned)
+
+
+@pytest.mark.parametrize("name", ["MIT", "BSD-3-Clause", "LGPL-2.0", "LGPL-2.1", "GPL-2.0"])
+def test_the_planted_license_saves_the_most(scanner, name):
+    block = licenses._words_of(prose(40, 1) + " " + WHOLE[name])
+    winners = [winner for shelf in scanner.shelves for winner in shelf.winners(block)[:1]]
+    assert max(winners, key=lambda winner: winner[0])[1].notice.license == name
 
 
 def test_comment_marks_case_and_line_breaks_are_no_difference(scanner):
-    header = textwrap.indent(textwrap.fill(" ".join(GRANTS["ISC"].upper().split()), 30), "    // ")
+    header = textwrap.indent(textwrap.fill(" ".join(WHOLE["ISC"].upper().split()), 30), "    // ")
     assert verdicts(scanner, header) == [("ISC", "exact", "", "")]
 
 
-def test_differences_are_listed_and_judged(scanner):
-    reworded, restricted = GRANTS["MIT"].replace("person", "party"), GRANTS["MIT"].replace("and/or", "but not")
-    assert verdicts(scanner, reworded) == [("MIT", "reworded", "person", "party")]
-    assert verdicts(scanner, restricted) == [("MIT", "altered", "and or", "but not")]
-    assert verdicts(scanner, "This is not licensed under the MIT License") == [("MIT", "altered", "", "not")]
-    assert verdicts(scanner, "Is it secret? No.\nReleased under the MIT License") == [("MIT", "exact", "", "")]
+@pytest.mark.parametrize("name", ["BSD-2-Clause", "BSD-3-Clause"])
+def test_holders_and_numbering_are_variable(scanner, name):
+    filled = re.sub("<[^>]*>", "Norva Ltd", re.sub(r"<\d.>", "*", WHOLE[name]))
+    (found,) = scanner.scan(f"Copyright 2020 Norva Ltd.\nAll rights reserved.\n\n{filled}")
+    assert (found.license, found.status) == (name, "filled")
+
+
+def test_any_other_difference_is_listed_and_calls_for_review(scanner):
+    changes = {
+        ("any person", "any party"): ("person", "party"),
+        ("and/or", "but not"): ("and or", "but not"),
+        ("shall be included", "shall never be included"): ("", "never"),
+        ("AUTHORS OR", "NOT EVEN"): ("authors or", "not even"),
+    }
+    for change, differences in changes.items():
+        assert verdicts(scanner, WHOLE["MIT"].replace(*change)) == [("MIT", "altered", *differences)]
+    deep_inside = WHOLE["GPL-3.0"].replace("30 days", "3 days")
+    assert verdicts(scanner, deep_inside) == [("GPL-3.0", "altered", "30", "3")]
     assert verdicts(scanner, "under the Apache License, Version 1.1") == [("Apache-2.0", "altered", "2.0", "1.1")]
+    assert [found[:3] for found in scanner.scan(WHOLE["MIT"][:300])] == [("MIT", "opening", "altered")]
     assert verdicts(scanner, "Her driving license permits software under the table.") == []
 
 
+def test_the_words_around_a_notice_can_deny_or_restrict_it(scanner):
+    restriction = "It may not be used for commercial purposes"
+    added = {
+        "This is not licensed under the MIT License": "this is not",
+        "This isn't licensed under the MIT License": "this isn t",
+        "Licensed under the MIT License for non-commercial use only.": "for non commercial use only",
+        f"{WHOLE['MIT']}\n\n{restriction}.": restriction.lower(),
+    }
+    for text, words in added.items():
+        assert verdicts(scanner, text) == [("MIT", "altered", "", words)]
+    for text in ("Is it secret? No.\nReleased under the MIT Licence. No es así.", "no\nLicensed under the MIT License"):
+        assert verdicts(scanner, text) == [("MIT", "exact", "", "")]
+
+
+def test_tags_are_read_as_whole_expressions(scanner):
+    tagged = {
+        "// SPDX-License-Identifier: (MIT AND GPL-3.0-only)\nif not x": [("MIT", "exact"), ("GPL-3.0", "exact")],
+        "SPDX-License-Identifier: GPL-2.0+ WITH Own-note": [("GPL-2.0", "exact"), ("Own-note", "altered")],
+        'License: MIT\n{"license": "isc", "private": true}': [("MIT", "exact"), ("ISC", "exact")],
+        "License: MIT, for research only": [("MIT", "altered")],
+        "Driving license: none": [],
+    }
+    assert {text: [found[:2] for found in verdicts(scanner, text)] for text in tagged} == tagged
+
+
 def test_neighbouring_and_repeated_notices_are_all_found(scanner):
     found = scanner.scan("Licensed under CC BY-NC-SA 4.0. Released under CC BY 4.0. All rights reserved. " * 40)
     assert [finding.license for finding in found] == ["CC-BY-NC-SA-4.0", "CC-BY-4.0", ALL_RIGHTS_RESERVED] * 40

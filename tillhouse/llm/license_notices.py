@@ -1,19 +1,28 @@
-"""The usual wording of common license notices, by SPDX identifier."""
+"""The wording of common licenses, by SPDX identifier: their whole texts, their standard headers and their titles."""
 
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 from typing import NamedTuple
 
 
 class Notice(NamedTuple):
-    """One way in which a license is announced. Case, punctuation and line breaks do not count."""
+    """One way in which a license is stated. Case, punctuation and line breaks do not count.
+
+    Words in <angle> or [square] brackets are a variable part, such as a holder or a year. The `kind` is 'terms'
+    for a whole text or header, 'title' for a mere naming, or 'opening' for a text's first words, which settle nothing.
+    """
 
     license: str
     wording: str
+    kind: str = "title"
 
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # Every notice holds one of these; in any case, they mark where a text is worth a closer look.
-CUES = r"licen[cs]|copyright|rights\s+reserved|permi[st]|redistribut|public\s+domain|software|cc[\s-]by|cc0"
+CUES = (
+    r"licen[cs]|copyright|rights\s+reserved|permi[st]|redistribut|public\s+domain|software|warrant|damage|cc[\s-]by|cc0"
+)
 
 # The titles by which licenses are named, as in "released under the MIT License".
 TITLES = {
@@ -30,6 +39,7 @@ TITLES = {
 GNU_LICENSES = (
     ("GPL-2.0", "General", "2"),
     ("GPL-3.0", "General", "3"),
+    ("LGPL-2.0", "Library General", "2"),
     ("LGPL-2.1", "Lesser General", "2.1"),
     ("LGPL-3.0", "Lesser General", "3"),
     ("AGPL-3.0", "Affero General", "3"),
@@ -45,26 +55,44 @@ COMMONS_CONDITIONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-# The opening grants of licenses that are quoted rather than named.
-GRANTS = {
-    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-        associated documentation files (the "Software"), to deal in the Software without restriction, including
-        without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
-        copies of the Software""",
-    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
-        is hereby granted, provided that the above copyright notice and this permission notice appear in all
-        copies""",
-    "LicenseRef-BSD-Style": """Redistribution and use in source and binary forms, with or without modification, are
-        permitted provided that the following conditions are met""",
-    "Unlicense": "This is free and unencumbered software released into the public domain",
-    ALL_RIGHTS_RESERVED: "All rights reserved",
+# The headers that licenses ask to be put into each file.
+HEADERS = {
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
+        in compliance with the License. You may obtain a copy of the License at
+        <http://www.apache.org/licenses/LICENSE-2.0> Unless required by applicable law or agreed to in writing,
+        software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF
+        ANY KIND, either express or implied. See the License for the specific language governing permissions and
+        limitations under the License""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+        the MPL was not distributed with this file, You can obtain one at <https>://mozilla.org/MPL/2.0""",
 }
+GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of {title} as published by
+    the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
+    <This program> is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+    implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See {title} for more details"""
+
+# What follows these words in a license is advice on applying it, which copies often leave out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+OPENING_WORDS = 18
+
+
+def whole_texts(folder: Traversable) -> list[Notice]:
+    """The notices for a folder of files named `<identifier>.txt`: each text, its terms alone, and its opening."""
+    notices = []
+    for file in sorted(folder.iterdir(), key=lambda file: file.name):
+        identifier, text = file.name.removesuffix(".txt"), file.read_text("utf-8").strip()
+        terms = "".join(text.partition(END_OF_TERMS)[:2])
+        notices += [Notice(identifier, wording, "terms") for wording in dict.fromkeys([text, terms])]
+        notices.append(Notice(identifier, " ".join(text.split()[:OPENING_WORDS]), "opening"))
+    return notices
 
 
 def _standard_notices() -> tuple[Notice, ...]:
-    titles = dict(TITLES)
+    titles, headers = dict(TITLES), dict(HEADERS)
     for identifier, name, version in GNU_LICENSES:
         title = f"the GNU {name} Public License"
+        headers[identifier] = GNU_HEADER.format(title=title, version=version)
         titles[identifier] = [
             f"{title}, version {version}",
             f"{title} as published by the Free Software Foundation, either version {version} of the License",
@@ -77,8 +105,9 @@ def _standard_notices() -> tuple[Notice, ...]:
         for title in names
         for lead in ("under", "licensed under", "under the terms of")
     ]
-    tags = [Notice(identifier, f"SPDX-License-Identifier: {identifier}") for identifier in titles]
-    return (*named, *tags, *map(Notice._make, GRANTS.items()))
+    headed = [Notice(identifier, header, "terms") for identifier, header in headers.items()]
+    reserved = Notice(ALL_RIGHTS_RESERVED, "All rights reserved")
+    return (*named, reserved, *headed, *whole_texts(files(__package__) / "license_texts"))
 
 
 STANDARD_NOTICES = _standard_notices()

@@ -1,17 +1,19 @@
-"""Finding license notices by conditional compression.
+"""Finding licenses by conditional compression.
 
-The text around each cue word is a candidate block. It is compressed once plainly and once with each
-notice as a raw zstandard dictionary: a notice that occurs in the block, even reworded, makes it
-shrink. The notices are ranked by the bytes they save, and the winners are confirmed by aligning
-their words with the block's, which also yields the exact differences.
+The text around cue words is a candidate block. It is compressed once plainly and once with each notice,
+be it a whole license, a header or a title, as a raw zstandard dictionary: a notice that occurs in the
+block, even reworded, makes it shrink. The notices are ranked by the bytes they save, and the winners are
+confirmed by aligning all their words with the block's, which yields the exact differences. Only those in a
+notice's variable parts are harmless. Any other, and a denial or restriction next to it, calls for review.
 
-Every row is scanned on its own and nothing is shuffled, so repeated rows and ids do not matter.
-Null and empty texts have no findings.
+Every row is scanned on its own and nothing is shuffled, so repeated rows and ids do not matter. A text of
+any length is scanned whole, null and empty texts have no findings, and an empty table gives no row.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -23,32 +25,54 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tillhouse.llm.license_notices import CUES, STANDARD_NOTICES, Notice
+from tillhouse.llm.alignment import occurrences
+from tillhouse.llm.license_notices import ALL_RIGHTS_RESERVED, CUES, STANDARD_NOTICES, Notice
 
 # A winner saves at least this share of what its own length costs in the block.
 LEAST_SAVING = 0.2
 
-# A notice may differ in one word out of this many.
+# A notice is recognised if it differs in no more than one word out of this many.
 WORDS_PER_EDIT = 5
 
-# Words that change what a notice means, as do numbers and the parts of the licenses' identifiers.
-NEGATIONS = frozenset({"not", "no", "non", "never", "nor", "without", "except"})
-QUALIFIERS = frozenset({"only", "lesser", "affero", "commercial", "noncommercial", "sharealike", "noderivatives"})
+# The most words that fill a variable part, and the characters beside a notice that can qualify it.
+VARIABLE_WORDS = 12
+CONTEXT_CHARS = 400
+
+# Words that qualify a notice from within its sentence, and phrases that do so from the sentences after it.
+QUALIFIERS = re.compile(
+    r"n['’]t\b|\b(?:not?|non|never|nor|cannot|without|except|unless|but|only|solely|formerly|previously|provided"
+    r"|commercial|noncommercial|personal|private|research|academic|educational|evaluation|exception|additional)\b",
+    re.IGNORECASE,
+)
+FURTHER_TERMS = re.compile(
+    r"\b(?:(?:may|must|shall|can|do)\W*not|not\W+(?:be|for)|(?:non)?commercial\w*|prohibit\w*|forbid\w*|shall\W+be"
+    r"|only\W+(?:for|if)|use\W+only|(?:additional|further)\W+(?:term|condition|restriction)s?|exception|clause)\b",
+    re.IGNORECASE,
+)
 
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
-_SENTENCE_END = re.compile(r"[.!?;]|\n(?=[A-Z][a-z])")
+_VARIABLE_PART = re.compile(r"(<[^<>]*>|\[[^\[\]]*\])")
+_SENTENCE_END = re.compile(r"[.!?](?!\w)|\n\W*\n|\n(?=\W*[A-Z])|\*/|-->")
+_IDENTIFIER = r"[A-Za-z0-9](?:[\w.-]*\w)?\+?"
+_TAG = re.compile(
+    rf"""(?:(SPDX-License-Identifier)|\blicen[cs]e)["']? *[:=][ ("']*"""
+    rf"({_IDENTIFIER}(?:[ )]+(?:AND|OR|WITH)[ (]+{_IDENTIFIER})*)",
+    re.IGNORECASE,
+)
 _FINDINGS = """array<struct<
-    license: string, status: string, start: bigint, end: bigint, saved_bytes: bigint, missing: string, added: string
+    license: string, kind: string, status: string, start: bigint, end: bigint, saved_bytes: bigint,
+    missing: string, added: string
 >>"""
 
 
 class Finding(NamedTuple):
     """A notice in a text, from code point `start` up to `end`, with the words `missing` from it and `added` to it.
 
-    Its `status` is 'exact', 'reworded' if the differences are harmless, or 'altered' if they may change its meaning.
+    Its `status` is 'exact', 'filled' if only variable parts differ, or 'altered' if its meaning may have changed.
     """
 
     license: str
+    kind: str
     status: str
     start: int
     end: int
@@ -57,56 +81,95 @@ class Finding(NamedTuple):
     added: str
 
 
+def _plain(word: str) -> str:
+    return word.lower().replace("licenc", "licens")
+
+
 def _words_of(text: str) -> list[str]:
-    return [word.lower() for word in _WORD.findall(text)]
-
-
-def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
-    # Small tables suit blocks of a few hundred bytes. Only optimal parsing is sure to gain from a match.
-    settings = zstandard.ZstdCompressionParameters(
-        window_log=17,
-        hash_log=10,
-        chain_log=10,
-        search_log=4,
-        min_match=4,
-        target_length=32,
-        strategy=zstandard.STRATEGY_BTULTRA,
-    )
-    known = dictionary and zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(dict_data=known, compression_params=settings)
-
-
-def _closest_end(wanted: Sequence[str], words: Sequence[str]) -> tuple[int, int]:
-    """The fewest word edits that turn `wanted` into some stretch of `words`, and where the first such one ends."""
-    found, steps = np.array(words, object), np.arange(len(words) + 1)
-    edits = np.zeros(len(words) + 1, np.int64)
-    for word in wanted:
-        edits = np.append(edits[0] + 1, np.minimum(edits[1:] + 1, edits[:-1] + (found != word)))
-        edits = np.minimum.accumulate(edits - steps) + steps
-    # A replaced last word costs as much as a missing one, and belongs to the stretch.
-    end = int(edits.argmin())
-    while end < len(words) and edits[end + 1] == edits[end]:
-        end += 1
-    return int(edits[end]), end
-
-
-def _occurrences(wanted: Sequence[str], words: Sequence[str], offset: int = 0) -> Iterator[tuple[int, int]]:
-    """The disjoint stretches of `words` that are within the allowed edits of `wanted`."""
-    allowed, present = len(wanted) // WORDS_PER_EDIT, set(words)
-    if sum(word not in present for word in wanted) > allowed:
-        return
-    edits, end = _closest_end(wanted, words)
-    if edits <= allowed:
-        start = end - _closest_end(wanted[::-1], words[:end][::-1])[1]
-        yield from _occurrences(wanted, words[:start], offset)
-        yield offset + start, offset + end
-        yield from _occurrences(wanted, words[end:], offset + end)
-
-
-def _negations_before(block: Sequence[re.Match], start: int) -> list[str]:
-    """The negations among the two words before a notice, as far as they are in its sentence."""
-    lead = block[start].string[block[max(start - 2, 0)].start() : block[start].start()]
-    return [word for word in _words_of(_SENTENCE_END.split(lead)[-1]) if word in NEGATIONS]
+    return list(map(_plain, _WORD.findall(text)))
+
+
+class Template:
+    """A notice's words, each with whether it belongs to a variable part."""
+
+    def __init__(self, notice: Notice):
+        self.notice = notice
+        parts = [_words_of(part) for part in _VARIABLE_PART.split(notice.wording)]
+        self.words = [word for part in parts for word in part]
+        self.variable = [number % 2 == 1 for number, part in enumerate(parts) for _ in part]
+        self.text = " ".join(self.words)
+
+    def confirm(self, block: Sequence[re.Match], words: Sequence[str], saved: int) -> Iterator[tuple[int, Finding]]:
+        """Its occurrences in a block, each with its misfit: its edits less its equal words."""
+        for start, end in occurrences(self.words, words, len(self.words) // WORDS_PER_EDIT):
+            found, missing, added, harmless = words[start:end], [], [], self.notice.kind != "opening"
+            changes = [] if found == self.words else SequenceMatcher(None, self.words, found, False).get_opcodes()
+            for change, first, last, *instead in changes:
+                if change != "equal":
+                    missing += self.words[first:last]
+                    added += found[slice(*instead)]
+                    harmless = harmless and self._fills_variable(first, last, found[slice(*instead)])
+            status = "altered" if not harmless else "filled" if changes else "exact"
+            span, differences = (block[start].start(), block[end - 1].end()), map(" ".join, (missing, added))
+            misfit = (0 if harmless else max(len(missing), len(added)) + len(missing)) - len(self.words)
+            yield misfit, Finding(self.notice.license, self.notice.kind, status, *span, saved, *differences)
+
+    def _fills_variable(self, first: int, last: int, words: Sequence[str]) -> bool:
+        within = all(self.variable[first:last]) if first < last else any(self.variable[max(first - 1, 0) : last + 1])
+        filling = " ".join(words)
+        restricts = QUALIFIERS.search(filling) or FURTHER_TERMS.search(filling)
+        return within and len(words) <= VARIABLE_WORDS and not restricts
+
+
+class _Shelf:
+    """Templates of like length, which are searched for in the same blocks."""
+
+    def __init__(self, templates: Iterable[Template], cues: re.Pattern):
+        self.templates = list(templates)
+        texts = [template.text for template in self.templates]
+        self.table_log = max(max(map(len, texts)).bit_length(), 10)
+        self.plain, self.primed = self._compressor(None), [self._compressor(f" {text} ".encode()) for text in texts]
+        # Twice what a notice needs, to leave room for comment marks, indentation and added words.
+        self.margin = 2 * max(len(stretch) for text in texts for stretch in cues.split(text))
+        self.step = 2 * max(len(template.words) for template in self.templates)
+        self.least_cues = min(len(cues.findall(text)) for text in texts) / 2
+
+    def _compressor(self, dictionary: bytes | None) -> zstandard.ZstdCompressor:
+        # Tables no larger than the notices keep this fast. Only optimal parsing is sure to gain from a match.
+        settings = zstandard.ZstdCompressionParameters(
+            window_log=self.table_log + 7,
+            hash_log=self.table_log,
+            chain_log=self.table_log,
+            search_log=4,
+            min_match=4,
+            target_length=32,
+            strategy=zstandard.STRATEGY_BTULTRA,
+        )
+        known = dictionary and zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
+        return zstandard.ZstdCompressor(dict_data=known, compression_params=settings)
+
+    def blocks(self, text: str, cues: Sequence[re.Match]) -> Iterator[list[re.Match]]:
+        """The words around runs of enough cues. A long run comes as overlapping blocks, so it costs linear time."""
+        runs = []
+        for cue in cues:
+            start, count = max(cue.start() - self.margin, 0), 0
+            if runs and start <= runs[-1][1]:
+                start, _, count = runs.pop()
+            runs.append((start, cue.end() + self.margin, count + 1))
+        for start, end, count in runs:
+            if count >= self.least_cues:
+                words = list(_WORD.finditer(text, start, end))
+                for first in range(0, max(len(words) - self.step, 1), self.step):
+                    yield words[first : first + 2 * self.step]
+
+    def winners(self, words: Sequence[str]) -> list[tuple[int, Template]]:
+        """The templates that make the words compress better, with the bytes they save; best first."""
+        block = " ".join(words).encode()
+        size = len(self.plain.compress(block))
+        least = LEAST_SAVING * min(size / max(len(block), 1), 1)
+        savings = [size - len(compressor.compress(block)) for compressor in self.primed]
+        won = [(saved, one) for saved, one in zip(savings, self.templates) if saved >= least * len(one.text)]
+        return sorted(won, key=lambda winner: -winner[0])
 
 
 class LicenseScanner:
@@ -114,68 +177,67 @@ class LicenseScanner:
 
     def __init__(self, notices: Sequence[Notice] = STANDARD_NOTICES, cues: str = CUES):
         self.cues = re.compile(cues, re.IGNORECASE)
-        self.notices = [(notice.license, _words_of(notice.wording)) for notice in notices]
-        wordings = [" ".join(words) for _, words in self.notices]
-        if not wordings or not all(map(self.cues.search, wordings)):
+        self.templates = sorted(map(Template, notices), key=lambda template: len(template.words))
+        if not notices or not all(self.cues.search(template.text) for template in self.templates):
             raise ValueError("there must be notices, and each must hold a cue")
-        self.plain = _compressor()
-        self.primed = [(_compressor(f" {wording} ".encode()), len(wording.encode())) for wording in wordings]
-        # Twice what a notice needs, to leave room for comment marks, indentation and added words.
-        self.margin = 2 * max(len(stretch) for wording in wordings for stretch in self.cues.split(wording))
-        self.step = 2 * max(len(words) for _, words in self.notices)
-        self.decisive = NEGATIONS | QUALIFIERS | {word for notice in notices for word in _words_of(notice.license)}
+        by_length = groupby(self.templates, lambda template: (len(template.words) // 8).bit_length() // 3)
+        self.shelves = [_Shelf(templates, self.cues) for _, templates in by_length]
+        self.identifiers = {notice.license.lower(): notice.license for notice in notices}
 
     def scan(self, text: str) -> list[Finding]:
-        """The notices in a text, in order. Of several that overlap, the one that fits best is kept."""
+        """The notices in a text, in order. Long ones are sought first, and nothing within intact terms."""
+        cues, confirmed, settled = list(self.cues.finditer(text)), [], np.zeros(len(text), bool)
+        for shelf in reversed(self.shelves):
+            for block in shelf.blocks(text, cues):
+                words = [_plain(word[0]) for word in block]
+                for saved, template in shelf.winners(words):
+                    for misfit, found in list(template.confirm(block, words, saved)):
+                        confirmed.append((misfit, found))
+                        if found.kind == "terms" and found.status != "altered":
+                            span = range(found.start, found.end)
+                            words = ["" if match.start() in span else word for match, word in zip(block, words)]
+                            settled[found.start : found.end] = True
+            cues = [cue for cue in cues if not settled[cue.start()]]
+        return self.settle(text, confirmed)
+
+    def settle(self, text: str, confirmed: Iterable[tuple[int, Finding]]) -> list[Finding]:
+        """Of the occurrences and tags that overlap, the best fit, judged together with the words around it."""
         kept, taken = [], np.zeros(len(text), bool)
-        for _, finding in sorted(ranked for block in self._blocks(text) for ranked in self._confirmed(block)):
+        for finding in [*(finding for _, finding in sorted(confirmed)), *self._tags(text)]:
             if not taken[finding.start : finding.end].any():
                 taken[finding.start : finding.end] = True
                 kept.append(finding)
-        return sorted(kept, key=lambda finding: finding.start)
-
-    def winners(self, words: Sequence[str]) -> list[tuple[int, int]]:
-        """The bytes saved by, and the number of, each notice that makes the words compress better; best first."""
-        block = " ".join(words).encode()
-        size = len(self.plain.compress(block))
-        rate = min(size / max(len(block), 1), 1)
-        savings = [(size - len(compressor.compress(block)), length) for compressor, length in self.primed]
-        won = [(saved, n) for n, (saved, length) in enumerate(savings) if saved >= LEAST_SAVING * rate * length]
-        return sorted(won, reverse=True)
-
-    def _blocks(self, text: str) -> Iterator[list[re.Match]]:
-        """The words around the cues. A long stretch comes as overlapping blocks, so that it costs linear time."""
-        stretches = []
-        for cue in self.cues.finditer(text):
-            start = max(cue.start() - self.margin, 0)
-            if stretches and start <= stretches[-1][1]:
-                start = stretches.pop()[0]
-            stretches.append((start, cue.end() + self.margin))
-        for start, end in stretches:
-            words = list(_WORD.finditer(text, start, end))
-            for first in range(0, max(len(words) - self.step, 1), self.step):
-                yield words[first : first + 2 * self.step]
-
-    def _confirmed(self, block: Sequence[re.Match]) -> Iterator[tuple[int, Finding]]:
-        """The winners that do occur, each with its misfit: its edits less its equal words."""
-        words = [word[0].lower() for word in block]
-        for saved, number in self.winners(words):
-            license_id, wanted = self.notices[number]
-            for start, end in _occurrences(wanted, words):
-                found, missing, added = words[start:end], [], _negations_before(block, start)
-                for change, *bounds in SequenceMatcher(None, wanted, found, autojunk=False).get_opcodes():
-                    if change != "equal":
-                        missing += wanted[slice(*bounds[:2])]
-                        added += found[slice(*bounds[2:])]
-                span = block[start].start(), block[end - 1].end()
-                status, differences = self._status(missing + added), map(" ".join, (missing, added))
-                misfit = max(len(missing), len(added)) - (len(wanted) - len(missing))
-                yield misfit, Finding(license_id, status, *span, saved, *differences)
-
-    def _status(self, differences: Sequence[str]) -> str:
-        if any(word in self.decisive or not word.isalpha() for word in differences):
-            return "altered"
-        return "reworded" if differences else "exact"
+        kept.sort(key=lambda finding: finding.start)
+        judged = []
+        for previous, finding, following in zip([None, *kept], kept, [*kept[1:], None]):
+            low = max(finding.start - CONTEXT_CHARS, previous.end if previous else 0)
+            high = min(finding.end + CONTEXT_CHARS, following.start if following else len(text))
+            heads_terms = following and following.kind == "terms" and not _WORD.search(text, finding.end, high)
+            # Right above a license's terms, "All rights reserved" only ends the copyright line.
+            if not (heads_terms and finding.license == ALL_RIGHTS_RESERVED):
+                judged.append(_in_context(finding, text[low : finding.start + 1], text[finding.end : high]))
+        return judged
+
+    def _tags(self, text: str) -> Iterator[Finding]:
+        """Each identifier in an SPDX expression. After a plain "License:", the first must be a known one."""
+        for tag in _TAG.finditer(text):
+            for place, name in enumerate(list(re.compile(_IDENTIFIER).finditer(text, *tag.span(2)))[::2]):
+                known = self.identifiers.get(re.sub(r"(-only|-or-later|\+)$", "", name[0].lower()))
+                if not (known or place or tag[1]):
+                    break
+                yield Finding(known or name[0], "tag", "exact" if known else "altered", *name.span(), 0, "", "")
+
+
+def _in_context(finding: Finding, up_to_first: str, after: str) -> Finding:
+    """The finding, altered by whatever qualifies it in the text up to its first character or after it."""
+    lead, (rest, *later) = _SENTENCE_END.split(up_to_first)[-1][:-1], _SENTENCE_END.split(after)
+    if finding.kind == "tag":
+        lead, rest = "", re.split("[\n\"']", rest)[0]
+    qualifying = [*filter(QUALIFIERS.search, [lead, rest]), *filter(FURTHER_TERMS.search, [rest, *later])]
+    if not qualifying or finding.license == ALL_RIGHTS_RESERVED and not QUALIFIERS.search(lead):
+        return finding
+    added = _words_of(" ".join([finding.added, *dict.fromkeys(qualifying)]))
+    return finding._replace(status="altered", added=" ".join(added))
 
 
 def license_findings(text: Column, notices: Sequence[Notice] = STANDARD_NOTICES, cues: str = CUES) -> Column:
