@@ -44,20 +44,37 @@ def test_all_substitutions_are_judged_as_by_brute_force(spark, benchmark):
 def test_a_large_benchmark_is_searched_part_by_part(spark, as_on_large_data):
     passages = [(number, " ".join(words(20, number))) for number in range(12)]
     overlaps = benchmark_overlaps(documents(spark, passages), table(spark, ITEMS, passages), broadcast_seeds=200)
-    assert bag(overlaps) == bag([(number, number, 0, 0, 20, 20) for number in range(12)])
+    assert bag(overlaps) == bag([(number, number, 0, 0, 20, 20, True) for number in range(12)])
 
 
 def test_an_overlap_is_located_at_the_end_of_a_long_text(spark, benchmark, only_native):
     text = " ".join(words(100_000, 1)) + "\n" + ", ".join(replaced(ITEM[3:], {5, 12, 19})).upper() + "!"
-    assert bag(benchmark_overlaps(documents(spark, [(7, text)]), benchmark)) == bag([(7, 1, 100_000, 3, 47, 44)])
+    assert bag(benchmark_overlaps(documents(spark, [(7, text)]), benchmark)) == bag([(7, 1, 100_000, 3, 47, 44, True)])
 
 
-def test_short_items_must_occur_whole_and_phrases_do_not_count(spark):
-    short, phrase = "a b c d e f g h", "p q r s t u v"
-    items = table(spark, ITEMS, [(None, short), (None, short), (2, phrase), (3, None), (4, "")])
-    corpus = documents(spark, [(1, f"x {short}"), (2, "a b c d e f g x"), (3, phrase), (4, None), (5, "")])
-    clean = [(doc_id, False, 0, 0) for doc_id in (2, 3, 4, 5)]
-    assert bag(contamination_report(corpus, items)) == bag([(1, True, 1, 8), *clean])
+def test_short_items_tolerate_substitutions_in_proportion(spark):
+    items = {length: [f"w{length}x{place}" for place in range(length)] for length in range(1, 14)}
+    cases = [(length, places) for length in items for n in range(3) for places in combinations(range(length), n)]
+    texts = [" ".join(["filler"] * 9 + replaced(items[length], places)) for length, places in cases]
+    benchmark = table(spark, ITEMS, [(length, " ".join(item)) for length, item in items.items()])
+    tolerated = [len(places) <= (length >= 7) + (length == 13) for length, places in cases]
+    expected = [(number, length, length >= 6) for number, (length, _) in enumerate(cases) if tolerated[number]]
+    overlaps = benchmark_overlaps(documents(spark, enumerate(texts)), benchmark)
+    assert bag(overlaps, "doc_id", "item_id", "telling") == bag(expected)
+
+
+def test_questions_and_unspaced_items_contaminate_and_phrases_are_only_counted(spark):
+    question, chinese = "Who wrote the novel Pride and Prejudice", "小明有五个苹果，他给了小红两个，请问他现在还剩下几个苹果？"
+    items = table(spark, ITEMS, [(None, question), (None, question), (1, chinese), (2, "yes no"), (3, None), (4, "")])
+    texts = [f"{question}?", "题目" + chinese[3:].replace("两", "三"), "Yes, no!", "a yes no question to ask", None, ""]
+    found = [(0, True, 1, 7, 0), (1, True, 1, 22, 0), (2, True, 1, 2, 0), (3, False, 0, 2, 1)]
+    clean = [(4, False, 0, 0, 0), (5, False, 0, 0, 0)]
+    assert bag(contamination_report(documents(spark, enumerate(texts)), items)) == bag(found + clean)
+
+
+def test_a_long_run_of_one_word_is_verified_a_few_times_only(spark):
+    overlaps = benchmark_overlaps(documents(spark, [(1, "0 " * 20_000)]), table(spark, ITEMS, [(1, "0 " * 200)]))
+    assert 0 < overlaps.count() < 100
 
 
 def test_odd_rows_keep_their_columns(spark, benchmark):

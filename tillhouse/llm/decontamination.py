@@ -4,16 +4,18 @@ A spaced seed hashes the words under the ones of a fixed mask and ignores those
 it still matches when a substitution falls on a zero (Ma, Tromp and Li, 2002). Equal seeds line an
 item up with a document, and the words around these hits are then compared one by one.
 
-Words are runs of letters and digits in lower case, so punctuation, case and line breaks hide nothing.
-Null and empty texts overlap with nothing. Repeated rows count once, and rows that share a `doc_id`,
-null included, share their overlaps.
+Words are runs of letters and digits in lower case, so punctuation, case and line breaks hide nothing. In
+scripts that are written without spaces, every character is a word. Texts and items of any length are
+searched whole; null and empty ones overlap with nothing, and an empty table gives no overlap. Repeated
+rows count once, and rows that share a `doc_id`, null included, share their overlaps.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import row_hash
@@ -22,39 +24,48 @@ from tillhouse.operators.joins import join_on
 from tillhouse.operators.rows import stack
 from tillhouse.sources.scratch import materialize, materialize_measured
 
-# The benchmark is broadcast in parts of about this many seeds, some 500 MB, with one pass for each part.
-BROADCAST_SEEDS = 8_000_000
+# The benchmark is broadcast in parts that take this share of the smallest heap, with one pass for each part.
+BROADCAST_SHARE = 0.125
+_BYTES_PER_SEED = 64
 
 # The hits on this many words of an item in a row are verified together.
 _STRETCH = 32
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# Thai and Lao, Burmese, Khmer, kana, and the blocks of Chinese characters.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_LETTER = r"\p{L}\p{M}\p{N}"
+_WORD = rf"[[a-z][{_LETTER}&&[^{_UNSPACED}]]]+|[{_LETTER}]"
 
 
 @dataclass(frozen=True)
 class OverlapRule:
     """An overlap is `window` words in a row of which at most `substitutions` differ from an item's.
 
-    An item too short for that must occur whole, and one of under `shortest_item` words cannot be told
-    from an ordinary phrase and is ignored. Masks that could miss an overlap are refused.
+    A shorter item must occur whole, with proportionally fewer substitutions, and is found by the first of the
+    `short_masks` that cannot miss it. One of under `telling_words` words may be an ordinary phrase: it is
+    reported, but contaminates only a document of at most twice its length. Masks that could miss are refused.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1110111", "111010011")
-    shortest_item: int = 8
+    short_masks: tuple[str, ...] = ("11011", "111", "11", "1")
+    telling_words: int = 6
 
     def __post_init__(self):
-        placements = [
-            {start + place for place in _ones(mask)}
-            for mask in self.masks
-            for start in range(self.window - len(mask) + 1)
-        ]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(replaced) for placement in placements):
-                raise ValueError(f"no mask survives substitutions at {replaced}")
-        if min(map(len, self.masks)) > self.shortest_item:
-            raise ValueError(f"no mask fits an item of {self.shortest_item} words")
+        for length in range(1, self.window + 1):
+            self.masks_for(length)
+
+    def masks_for(self, length: int) -> tuple[str, ...]:
+        """Masks of which one always survives the substitutions allowed in so many words, up to a window."""
+        cases = list(combinations(range(length), length * self.substitutions // self.window))
+        for masks in [self.masks, *((mask,) for mask in self.short_masks if length < self.window)]:
+            placements = [
+                {start + place for place in _ones(mask)} for mask in masks for start in range(length - len(mask) + 1)
+            ]
+            if all(any(placement.isdisjoint(replaced) for placement in placements) for replaced in cases):
+                return masks
+        raise ValueError(f"no mask survives all substitutions in {length} words")
 
 
 def _ones(mask: str) -> list[int]:
@@ -66,39 +77,52 @@ def _words() -> Column:
     return F.transform(found, lambda word: F.xxhash64(word)).alias("words")
 
 
-def _seeds(texts: DataFrame, key: str, rule: OverlapRule) -> DataFrame:
+def _seeds(texts: DataFrame, masks: Sequence[str]) -> DataFrame:
     """The hash of each mask at each `place` of the `words`, null where the mask reaches past the end."""
     hashes = [
         f"if(place + {len(mask)} <= size(words), "
-        f"xxhash64({number}, {', '.join(f'words[place + {one}]' for one in _ones(mask))}), NULL)"
-        for number, mask in enumerate(rule.masks)
+        f"xxhash64({int(mask, 2)}, {', '.join(f'words[place + {one}]' for one in _ones(mask))}), NULL)"
+        for mask in masks
     ]
-    places = texts.selectExpr(key, "words", "explode(sequence(0, size(words))) AS place")
-    return places.selectExpr(key, "words", "place", f"explode(array({', '.join(hashes)})) AS seed")
+    places = texts.selectExpr("*", "explode(sequence(0, size(words))) AS place")
+    return places.selectExpr("*", f"explode(array({', '.join(hashes)})) AS seed")
+
 
+def _item_seeds(items: DataFrame, masks: Mapping[int, Sequence[str]], window: int) -> DataFrame:
+    """The seeds of each distinct window of an item, where it first occurs. So a repetitive item has few."""
+    windows = (
+        items.selectExpr("item", "words", f"explode(sequence(0, greatest(size(words) - {window}, 0))) AS opens")
+        .groupBy("item", F.expr(f"slice(words, opens + 1, {window}) AS words"))
+        .agg(F.expr("min(opens) AS opens"))
+    )
+    seeds = stack(_seeds(windows.where(F.size("words") == length), own) for length, own in masks.items())
+    return seeds.selectExpr("item", "opens + place AS item_place", "seed").distinct()
 
-def _hit_stretches(documents: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+
+def _hit_stretches(documents: DataFrame, items: DataFrame, lengths: Sequence[int], rule: OverlapRule) -> DataFrame:
     """The words of a document around its hits, lined up by a `shift` with an item's words from `start` on."""
-    item_seeds = _seeds(items, "item", rule).selectExpr("item", "place AS item_place", "seed")
+    masks = {length: rule.masks_for(length) for length in lengths or [rule.window]}
     first = f"item_place - item_place % {_STRETCH} - {rule.window}"
     return (
-        _seeds(documents.select("doc_id", _words()), "doc_id", rule)
-        .join(F.broadcast(item_seeds), "seed")
+        _seeds(documents.select("doc_id", _words()), sorted(set().union(*masks.values())))
+        .join(F.broadcast(_item_seeds(items, masks, rule.window)), "seed")
         .withColumn("shift", F.expr("place - item_place"))
         .withColumn("start", F.expr(f"greatest({first}, -shift, 0)"))
         .withColumn("stretch", F.expr(f"slice(words, start + shift + 1, {_STRETCH + 2 * rule.window})"))
-        .select("doc_id", "item", "shift", "start", "stretch")
-        .distinct()
+        .groupBy("doc_id", F.size("words").alias("doc_words"), "item", "start", "stretch")
+        .agg(F.expr("min(shift) AS shift"))
     )
 
 
 def _verified(stretches: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
     """The alignments in which enough equal words fall within one window."""
     equal_places = "array_compact(transform(stretch, (word, i) -> if(word = get(words, start + i), start + i, NULL)))"
-    needed = f"least({rule.window - rule.substitutions}, size(words))"
+    compared = f"least({rule.window}, size(words))"
+    needed = f"{compared} - int({compared} * {rule.substitutions} div {rule.window}) AS needed"
+    telling = f"size(words) >= {rule.telling_words} OR doc_words <= 2 * size(words) AS telling"
     return (
         stretches.join(F.broadcast(items), "item")
-        .selectExpr("doc_id", "item", "item_id", "shift", f"{equal_places} AS equal", f"{needed} AS needed")
+        .selectExpr("doc_id", "item", "item_id", "shift", f"{equal_places} AS equal", needed, telling)
         .selectExpr("*", "posexplode(equal) AS (rank, opens)")
         .withColumn("closes", F.expr("get(equal, rank + needed - 1)"))
         .where(f"closes - opens < {rule.window}")
@@ -108,47 +132,68 @@ def _verified(stretches: DataFrame, items: DataFrame, rule: OverlapRule) -> Data
             F.expr("min(opens) AS item_first_word"),
             F.expr("max(closes) - min(opens) + 1 AS n_words"),
             F.expr("size(array_distinct(flatten(collect_list(slice(equal, rank + 1, needed))))) AS n_equal"),
+            F.expr("bool_or(telling) AS telling"),
         )
         .drop("item", "shift")
     )
 
 
+def _affordable_seeds(spark: SparkSession) -> int:
+    driver_heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    executor_heap = spark.sparkContext._jsc.sc().executorMemory() << 20
+    return int(min(driver_heap, executor_heap) * BROADCAST_SHARE / _BYTES_PER_SEED)
+
+
 def benchmark_overlaps(
     documents: DataFrame,
     benchmark: DataFrame,
     rule: OverlapRule = OverlapRule(),
-    broadcast_seeds: int = BROADCAST_SEEDS,
+    broadcast_seeds: int | None = None,
 ) -> DataFrame:
     """One row for each way in which a document lines up with an item (`item_id`, `text`) of the benchmark.
 
     The overlap starts at `first_word` of the document and `item_first_word` of the item, both counted
-    from 0, and runs over `n_words` words of which `n_equal` are the same. Seeds are made and probed
-    where the texts are read, and only the words around hits are shuffled.
+    from 0, and runs over `n_words` words of which `n_equal` are the same. It is `telling` unless it may be
+    an ordinary phrase. Seeds are made and probed where the texts are read, and only the words around hits are
+    shuffled. Words that a document repeats exactly are verified once, and reported where they first occur.
     """
     worded = benchmark.select(row_hash(["item_id", "text"]).alias("item"), "item_id", _words()).distinct()
     items, measures = materialize_measured(
-        worded.where(F.size("words") >= rule.shortest_item), words=F.expr("coalesce(sum(size(words)), 0)")
+        worded.where("size(words) > 0"),
+        words=F.expr("coalesce(sum(size(words)), 0)"),
+        lengths=F.expr(f"collect_set(least(size(words), {rule.window}))"),
     )
+    broadcast_seeds = broadcast_seeds or _affordable_seeds(items.sparkSession)
     count = max(ceil(measures["words"] * len(rule.masks) / broadcast_seeds), 1)
     parts = (items.where(F.pmod("item", F.lit(count)) == number) for number in range(count))
-    return stack(materialize(_verified(_hit_stretches(documents, part, rule), part, rule)) for part in parts)
+    lengths = sorted(measures["lengths"])
+    return stack(materialize(_verified(_hit_stretches(documents, part, lengths, rule), part, rule)) for part in parts)
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """Every document with whether it is `contaminated`, by how many items, and its most equal words in one overlap."""
+    """Every document with whether it is `contaminated`, by how many items, and its most equal words in one overlap.
+
+    `n_phrases` counts the further items that it holds but that are too short to tell.
+    """
     found = (
         benchmark_overlaps(documents, benchmark, rule)
+        .groupBy("doc_id", "item_id")
+        .agg(F.expr("bool_or(telling) AS telling"), F.expr("max(n_equal) AS n_equal"))
         .groupBy("doc_id")
-        .agg(F.expr("count(DISTINCT struct(item_id)) AS n_items"), F.expr("max(n_equal) AS n_equal"))
+        .agg(
+            F.expr("count_if(telling) AS n_items"),
+            F.expr("max(n_equal) AS n_equal"),
+            F.expr("count_if(NOT telling) AS n_phrases"),
+        )
     )
     return (
         join_on(documents.select("doc_id"), found, ["doc_id"], "left", nulls_match=True)
-        .fillna(0, ["n_items", "n_equal"])
-        .selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "n_equal")
+        .fillna(0, ["n_items", "n_equal", "n_phrases"])
+        .selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "n_equal", "n_phrases")
     )
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """The documents, with all their columns, that overlap with no item of the benchmark."""
-    contaminated = benchmark_overlaps(documents, benchmark, rule).select("doc_id")
+    """The documents, with all their columns, that have no telling overlap with the benchmark."""
+    contaminated = benchmark_overlaps(documents, benchmark, rule).where("telling").select("doc_id")
     return documents.join(contaminated, documents["doc_id"].eqNullSafe(contaminated["doc_id"]), "anti")
