@@ -3,10 +3,12 @@
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents
 from tests.support import bag, final_plan
+from tillhouse.llm import sharding
 from tillhouse.llm.sharding import shard_records, write_shards
 
 
@@ -32,8 +34,9 @@ def test_skewed_keys_and_sizes_make_even_shards(spark):
     rows = sorted(sharded.withColumn("task", F.spark_partition_id()).collect(), key=lambda row: (row.shard, row.slot))
     assert sorted(row.id for row in rows) == list(range(30_000))
     assert_gapless(rows)
-    keys = [-1 if row.key is None else row.key for row in rows]
-    assert keys == sorted(keys)
+    keys = [(row.shard, -1 if row.key is None else row.key) for row in rows]
+    light = [key for _, key in keys if key not in (-1, 5000)]
+    assert keys == sorted(keys) and light == sorted(light)
 
     shard_bytes, task_bytes = Counter(), Counter()
     for row in rows:
@@ -42,10 +45,28 @@ def test_skewed_keys_and_sizes_make_even_shards(spark):
     assert len(shard_bytes) == 8 and max(shard_bytes.values()) < 1.06 * min(shard_bytes.values())
     assert max(task_bytes.values()) <= 50_000
     spread = Counter(key for key, _ in {(row.key, row.shard) for row in rows})
-    assert 5000 in {key for key, shards in spread.items() if shards > 1} <= {None, 5000}
+    assert {key for key, shards in spread.items() if shards > 1} == {5000}
     assert bag(by_key(records.repartition(3), 8, file_bytes=50_000)) == bag([row[:-1] for row in rows])
 
 
+def test_groups_of_half_a_shard_stay_whole(spark):
+    records = spark.range(24_000).selectExpr("id", "if(id % 4 = 0, id div 2000 * 1999 * 4, id) AS key", "10 AS size")
+    rows = by_key(records, 24).collect()
+    assert_gapless(rows)
+    assert len({(row.key, row.shard) for row in rows}) == len({row.key for row in rows}) == 18_012
+    assert all(970 < size < 1030 for size in Counter(row.shard for row in rows).values())
+
+
+def test_shards_end_at_the_exact_weighted_quantiles_after_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "FAN_OUT", 16)
+    records = spark.range(20_000).selectExpr("id", "id * id AS key", "1 + id % 7 * (id div 5000) AS size")
+    rows = sorted(by_key(records, 5, file_bytes=4000).withColumn("task", F.spark_partition_id()).collect())
+    sizes = np.array([row.size for row in rows])
+    exact = (np.cumsum(sizes) - 1) * 5 // sizes.sum()
+    assert sizes[exact != [row.shard for row in rows]].sum() < 0.01 * sizes.sum()
+    assert np.bincount([row.task for row in rows], sizes).max() <= 4000
+
+
 def test_odd_rows_are_written_and_read_back_whole(spark, tmp_path):
     draw = random.Random(1)
     rows = [(number, "".join(draw.choices("aZé😀", k=30)), None) for number in range(200)]

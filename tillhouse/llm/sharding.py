@@ -3,12 +3,14 @@
 Keys are sampled in proportion to their records' sizes, and quantiles of the sample become splitters
 of many fine ranges. The ranges are measured exactly, overfull ones are sampled and split again, and
 neighbouring ranges are put together into shards. Each splitter has a range to itself, as in sample
-sort with equality buckets, so a heavy key is isolated and can be subdivided by record id. Only keys
-and sizes take part in all this; the records themselves are shuffled once.
+sort with equality buckets, so a heavy key is isolated: it is given a shard before the others fill
+up, and its files are cut by record id. Only keys and sizes take part in all this, and the driver sees a
+few numbers per file and shard. The records themselves, however long, are shuffled once and stay whole.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from heapq import heappop, heappush, heapreplace
 from itertools import count, groupby
 from math import ceil
 
@@ -24,12 +26,12 @@ from tillhouse.sources.scratch import materialize_measured
 # Shards end where ranges end, so they differ by about one part in this many.
 RANGES_PER_SHARD = 100
 
-# Bounds what is collected: splitters, range sizes, and SAMPLES_PER_RANGE keys for each range.
-MAX_RANGES = 100_000
+# One pass cuts a range into at most this many, which bounds the sample that one task sorts.
+FAN_OUT = 4096
 SAMPLES_PER_RANGE = 12
 
-# Records of one key are in one shard, unless they hold more than this share of a shard.
-WHOLE_KEY_SHARE = 0.25
+# Keys above this share of a shard are placed first. A shard may exceed its due by as much to keep one whole.
+HEAVY_SHARE = 0.05
 
 
 @dataclass(frozen=True)
@@ -67,24 +69,25 @@ class _Ranges:
         return sorted(sums.collect())
 
 
-def _quantiles(entries: DataFrame, target: float, seed: int) -> set:
-    """Keys that lie about `target` bytes apart, from a sample in which a record's chance follows its size."""
-    stride = target / SAMPLES_PER_RANGE
+def _quantiles(entries: DataFrame, step: float, seed: int) -> set:
+    """Keys about `step` bytes apart in each `cell`, from a sample in which a record's chance follows its size."""
+    stride = step / SAMPLES_PER_RANGE
     sample = entries.where(uniform(F.lit(seed), "key", "tie") * stride < F.col("size"))
-    weighed = sample.groupBy("key").agg(F.sum(F.greatest("size", F.lit(stride))).alias("bytes"))
-    keys, weights = weighed.toArrow().sort_by("key").columns
-    passed = np.cumsum(weights.to_numpy()) // target
-    return set(keys.filter(np.diff(passed, prepend=0) > 0).to_pylist())
+    weighed = sample.groupBy("cell", "key").agg(F.sum(F.greatest("size", F.lit(stride))).alias("bytes"))
+    passed = weighed.withColumn("passed", F.sum("bytes").over(Window.partitionBy("cell").orderBy("key")))
+    crossing = passed.where(f"floor(passed / {step}D) > floor((passed - bytes) / {step}D)")
+    return set(crossing.select("key").toArrow()["key"].to_pylist())
 
 
-def _split(entries: DataFrame, target: float) -> _Ranges:
+def _split(entries: DataFrame, total: int, target: float) -> _Ranges:
     """Ranges none of whose cells is far above `target` bytes, short of a single id."""
-    ranges, splitters, overfull = _Ranges.between([]), set(), [1]
+    ranges, splitters, overfull = _Ranges.between([]), set(), {1: total}
     for attempt in count():
-        splitters |= _quantiles(entries.where(ranges.cell().isin(overfull)), target, attempt)
+        within = entries.select("*", ranges.cell()).where(f"cell IN ({', '.join(map(str, overfull))})")
+        splitters |= _quantiles(within, max(target, max(overfull.values()) / FAN_OUT), attempt)
         ranges = _Ranges.between(splitters)
         heavy = {cell: size for cell, size, _ in ranges.measure(entries) if size > 2 * target}
-        overfull = [number for number in heavy if number % 2]
+        overfull = {number: size for number, size in heavy.items() if number % 2}
         if not overfull:
             break
     for number, size in heavy.items():
@@ -92,25 +95,49 @@ def _split(entries: DataFrame, target: float) -> _Ranges:
     return ranges
 
 
+def _bytes(cells: Sequence[Row]) -> int:
+    return sum(cell.bytes for cell in cells)
+
+
+def _place_heavy(keys: Sequence[Sequence[Row]], shards: int, due: float) -> list[list[Row]]:
+    """Give each key, from the largest, to the emptiest shard. Only what does not fit there goes on to the next."""
+    dealt, loads = [[] for _ in range(shards)], [(0, shard) for shard in range(shards)]
+    for cells in sorted(keys, key=_bytes, reverse=True):
+        (load, shard), left = heappop(loads), _bytes(cells)
+        for cell in cells:
+            if loads and loads[0][0] < load and load + cell.bytes / 2 > due and load + left > due * (1 + HEAVY_SHARE):
+                load, shard = heapreplace(loads, (load, shard))
+            dealt[shard].append(cell)
+            load, left = load + cell.bytes, left - cell.bytes
+        heappush(loads, (load, shard))
+    return dealt
+
+
+def _deal(ranges: _Ranges, cells: Sequence[Row], shards: int) -> list[list[Row]]:
+    """The cells of each shard: its heavy keys, and a run of the other ranges that fills it up."""
+    remaining, range_of = _bytes(cells), np.repeat(np.arange(len(ranges.parts)), ranges.parts)
+    heavy, others = [], []
+    for number, members in groupby(cells, lambda cell: range_of[cell.cell]):
+        unit = list(members)
+        is_shared_key = number % 2 == 0 and sum(cell.records for cell in unit) > 1
+        (heavy if is_shared_key and _bytes(unit) > HEAVY_SHARE * remaining / shards else others).append(unit)
+    dealt = _place_heavy(heavy, shards, remaining / shards)
+    shard, load = 0, _bytes(dealt[0])
+    for unit in others:
+        while load and load + _bytes(unit) / 2 > remaining / (shards - shard):
+            shard, remaining, load = shard + 1, remaining - load, _bytes(dealt[shard + 1])
+        dealt[shard] += unit
+        load += _bytes(unit)
+    return dealt
+
+
 def _lay_out(ranges: _Ranges, cells: Sequence[Row], shards: int, file_bytes: int) -> np.ndarray:
     """For each cell its shard, its file, and the slot at which that file starts."""
-    remaining = sum(cell.bytes for cell in cells)
-    range_of = np.repeat(np.arange(len(ranges.parts)), ranges.parts)
-    units = []
-    for _, members in groupby(cells, lambda cell: range_of[cell.cell]):
-        unit = list(members)
-        whole = sum(cell.bytes for cell in unit) <= WHOLE_KEY_SHARE * remaining / shards
-        units += [unit] if whole else [[cell] for cell in unit]
-
-    layout = np.zeros((3, len(range_of)), np.int64)
-    shard = file = in_shard = in_file = slot = first_slot = 0
-    for unit in units:
-        size = sum(cell.bytes for cell in unit)
-        if in_shard and in_shard + size / 2 > remaining / (shards - shard):
-            shard, remaining, in_shard, slot = shard + 1, remaining - in_shard, 0, 0
-        in_shard += size
-        for cell in unit:
-            if in_file and (not slot or in_file + cell.bytes > file_bytes):
+    layout, file = np.zeros((3, ranges.parts.sum()), np.int64), -1
+    for shard, own in enumerate(_deal(ranges, cells, shards)):
+        slot = first_slot = in_file = 0
+        for cell in sorted(own):
+            if not slot or in_file + cell.bytes > file_bytes:
                 file, in_file, first_slot = file + 1, 0, slot
             layout[:, cell.cell] = shard, file, first_slot
             in_file, slot = in_file + cell.bytes, slot + cell.records
@@ -124,7 +151,8 @@ def shard_records(
 
     `key` is an integer or a text; null comes first. Within a key, a hash of `record_id` decides, and
     repeated rows take neighbouring slots. A size that is null or below 1 counts as 1. Columns already
-    named `shard` or `slot` are replaced. Shards stay empty only if there are too few or too large records.
+    named `shard` or `slot` are replaced. Shards stay empty only if there are too few or too large records,
+    and an empty table gives no row. The records of a key share a shard, unless no shard has room for them.
 
     No task holds a whole shard: each partition of the result is a run of one shard's slots of about
     `file_bytes`, by default what one task of this session reads.
@@ -139,7 +167,7 @@ def shard_records(
     )
     entries, measures = materialize_measured(packed.drop("record"), bytes=F.expr("coalesce(sum(size), 1)"))
     total = measures["bytes"]
-    ranges = _split(entries, max(min(total / (shards * RANGES_PER_SHARD), file_bytes / 2), total / MAX_RANGES))
+    ranges = _split(entries, total, min(total / (shards * RANGES_PER_SHARD), file_bytes / 2))
     layout = _lay_out(ranges, ranges.measure(entries), shards, file_bytes)
 
     @F.arrow_udf("shard bigint, file bigint, first_slot bigint")
