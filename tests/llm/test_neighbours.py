@@ -55,6 +55,22 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert bag(found) == bag([(0, 1, 3, 0.0), (0, 2, 1, 5.0), (0, 3, 2, 5.0)])
 
 
+def test_every_length_is_answered_and_an_exact_search_misses_nothing(spark):
+    draw = np.random.default_rng(3)
+    points = [draw.integers(1, 9, size=length).astype(float) for length in [12] * 500 + [5] * 60 + [2] * 3]
+    vectors = embeddings(spark, enumerate(point.tolist() for point in points))
+    index = build_index(vectors, recall=0.5, settings=IndexSettings(list_size=8, page_size=40, batch_size=8))
+
+    def nearest(query):
+        others = [n for n, point in enumerate(points) if n != query and len(point) == len(points[query])]
+        ranked = sorted(others, key=lambda other: ((points[other] - points[query]) ** 2).sum())
+        return [(query, rank, other) for rank, other in enumerate(ranked[:10], 1)]
+
+    truth, queries = [row for query in range(0, 563, 20) for row in nearest(query)], vectors.where("vec_id % 20 = 0")
+    assert bag(index.search(queries, exact=True).drop("score")) == bag(truth)
+    assert bag(index.search(queries).where("query_id >= 500").drop("score")) == bag(truth[250:])
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]], ids=["none", "one"])
 def test_without_another_vector_nothing_is_found(spark, rows):
     vectors = embeddings(spark, rows)

@@ -7,11 +7,13 @@ their number nor the ratio is guessed: the index finds the true neighbours of so
 brute force and takes the least that reach the wanted recall on them. The clearer the data cluster,
 the less is searched.
 
-Vectors that are null, zero, without an id, or hold a null or non-finite component take no part, nor do
-those of another length than most. Of rows that share an id, the least vector counts.
+Only vectors of one length are compared. Those of another length than most form one list per length, which
+is searched in full; an exact search treats all vectors so. Vectors that are null, zero, without an id, or
+hold a null or non-finite component take no part. Of rows that share an id, the least vector counts. An empty
+table gives no row.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from math import ceil
 
@@ -82,27 +84,30 @@ def _closest(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     return pa.table({"query_id": query_ids, "found": pa.array(found, pairs)})
 
 
-def _merged(partial: DataFrame, k: int, repeats: int) -> DataFrame:
-    """The `k` best of each query's partial results, in which a vector occurs at most `repeats` times."""
-    best = f"slice(array_distinct(slice(sort_array(flatten(collect_list(found))), 1, {k * repeats})), 1, {k})"
-    return (
-        partial.groupBy("query_id")
-        .agg(F.expr(f"{best} AS best"))
-        .selectExpr("query_id", "posexplode(best) AS (place, found)")
-        .selectExpr("query_id", "place + 1 AS rank", "found.vec_id", "found.score")
-    )
+def _merged(partial: DataFrame, k: int) -> DataFrame:
+    """The `k` best of each query's partial results, which may overlap. Each task passes on only its own `k` best."""
+    ranked = "dense_rank() OVER (PARTITION BY query_id ORDER BY score, vec_id) AS rank"
+    found = partial.selectExpr("query_id", "inline(found)").selectExpr("query_id", ranked, "vec_id", "score")
+    return found.where(F.col("rank") <= k).distinct()
+
+
+def _lists_by_length(vectors: pa.Array, graph: CentroidGraph, route: Callable[[np.ndarray], list]) -> pa.Array:
+    """The lists that `route` picks for vectors as long as the centroids. A vector of length n else has list -n."""
+    lengths = np.asarray(pc.list_value_length(vectors))
+    is_usual = lengths == graph.centroids.shape[1]
+    routed = iter(route(_matrix(vectors.filter(is_usual))))
+    lists = [next(routed).tolist() if usual else [-length] for usual, length in zip(is_usual, lengths.tolist())]
+    return pa.array(lists, pa.list_(pa.int32()))
 
 
 def exact_neighbours(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
-    """Brute force for a few collected queries, in one pass over `usable_vectors`."""
+    """Brute force for a few collected queries, in one pass over `usable_vectors` of their length."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _closest(queries, pa.table(batch), k).to_batches()
 
-    ranked = "row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id) AS rank"
-    found = vectors.select("vec_id", "embedding").mapInArrow(scan, _FOUND).selectExpr("query_id", "inline(found)")
-    return found.selectExpr("query_id", ranked, "vec_id", "score").where(F.col("rank") <= k)
+    return _merged(vectors.select("vec_id", "embedding").mapInArrow(scan, _FOUND), k)
 
 
 @dataclass(frozen=True)
@@ -130,32 +135,35 @@ class Router:
 
 @dataclass(frozen=True)
 class PostingIndex:
-    """`postings` holds every vector with its `lists`. `recall` is the share of the probes' true neighbours found."""
+    """`postings` holds every vector with its `lists`. `recall` is measured on probes it was not tuned on."""
 
     postings: DataFrame
     router: Router
     settings: IndexSettings
     recall: float
 
-    def search(self, queries: DataFrame) -> DataFrame:
+    def search(self, queries: DataFrame, exact: bool = False) -> DataFrame:
         """The nearest found for each query (`vec_id`, `embedding`): `query_id`, `rank` from 1, `vec_id`, `score`.
 
         The score is the exact distance. A query never finds its own id, and ties go to the smaller id.
+        With `exact`, no list is pruned: every page of vectors meets every batch of queries.
         """
         router, settings = self.router, self.settings
 
         @F.arrow_udf("array<int>")
         def lists_to_search(vectors: pa.Array) -> pa.Array:
-            return pa.array(router.lists_for(_matrix(vectors)), pa.list_(pa.int32()))
+            return _lists_by_length(vectors, router.graph, router.lists_for)
 
         def scan(tile: pa.Table) -> pa.Table:
             return _closest(tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"])), router.k)
 
-        asked = usable_vectors(queries.where(F.size("embedding") == router.graph.centroids.shape[1]))
-        routed = materialize(asked.withColumn("lists", lists_to_search("embedding")))
+        whole = F.array(-F.size("embedding"))
+        routed = usable_vectors(queries).withColumn("lists", whole if exact else lists_to_search("embedding"))
+        postings = self.postings.withColumn("lists", whole) if exact else self.postings
         entries = (
-            routed.withColumn("asks", F.lit(True))
-            .unionByName(self.postings.withColumn("asks", F.lit(False)))
+            materialize(routed)
+            .withColumn("asks", F.lit(True))
+            .unionByName(postings.withColumn("asks", F.lit(False)))
             .selectExpr("* EXCEPT (lists)", "explode(lists) AS list")
         )
         # A list is cut into pages and its queries into batches; each page meets each batch once.
@@ -165,43 +173,47 @@ class PostingIndex:
         )
         own = "pmod(xxhash64(vec_id), if(asks, batches, pages))"
         tiles = (
-            entries.join(F.broadcast(cuts.where("batches > 0")), "list")
+            entries.join(F.broadcast(cuts.where("batches > 0 AND pages > 0")), "list")
             .selectExpr("*", "explode(sequence(0, if(asks, pages, batches) - 1)) AS other")
             .selectExpr(*entries.columns, f"if(asks, other, {own}) AS page", f"if(asks, {own}, other) AS batch")
         )
-        return _merged(tiles.groupBy("list", "page", "batch").applyInArrow(scan, _FOUND), router.k, settings.replicas)
+        return _merged(tiles.groupBy("list", "page", "batch").applyInArrow(scan, _FOUND), router.k)
 
 
 def _posting_lists(graph: CentroidGraph, settings: IndexSettings) -> Column:
-    @F.arrow_udf("array<int>")
-    def lists_to_join(vectors: pa.Array) -> pa.Array:
+    def nearest_lists(vectors: np.ndarray) -> list[np.ndarray]:
         lists = []
-        for part in slices(_matrix(vectors)):
+        for part in slices(vectors):
             found, apart = (best[:, : settings.replicas] for best in graph.nearest(part, settings.beam))
             lists += [nodes[near] for nodes, near in zip(found, relative(apart) <= settings.boundary_ratio)]
-        return pa.array(lists, pa.list_(pa.int64())).cast(pa.list_(pa.int32()))
+        return lists
+
+    @F.arrow_udf("array<int>")
+    def lists_to_join(vectors: pa.Array) -> pa.Array:
+        return _lists_by_length(vectors, graph, nearest_lists)
 
     return lists_to_join("embedding")
 
 
 def _calibrated(postings: DataFrame, router: Router, probe_count: int, recall: float) -> tuple[Router, float]:
-    """The router with the least width and ratio that reach `recall` on the probes, and the recall it then has."""
-    probes = bounded_sample(postings, "vec_id", probe_count, "probes").toArrow()
+    """The narrowest router that reaches `recall` on some probes, and its recall on as many others."""
+    probes = bounded_sample(postings, "vec_id", 2 * probe_count, "probes").toArrow()
     truth = F.broadcast(exact_neighbours(postings, probes, router.k))
     neighbours = postings.join(truth, "vec_id").select("query_id", "lists").collect()
     if not neighbours:
         return router, 1.0
     points, rows = _matrix(probes["embedding"]), {name: row for row, name in enumerate(probes["vec_id"].to_pylist())}
+    tuning, testing = ([found for found in neighbours if rows[found.query_id] % 2 == half] for half in (0, 1))
     ratios = relative(distances(points, router.graph.centroids))
     ranks = ratios.argsort(axis=1, kind="stable").argsort(axis=1) + 1
     ratios[ranks <= router.k + 1] = 1
     # What each true neighbour needs to be found. A quarter of the allowed misses is left to pruning.
-    holding = [(rows[query], np.isin(router.list_ids, lists)) for query, lists in neighbours]
+    holding = [(rows[query], np.isin(router.list_ids, lists)) for query, lists in tuning]
     width = np.quantile([ranks[lists].min() for lists in holding], 1 - (1 - recall) * 3 / 4, method="higher")
     ratio = np.quantile([ratios[lists].min() for lists in holding], 1 - (1 - recall) / 4, method="higher")
     router = replace(router, width=int(width), ratio=float(ratio) + 1e-9)
     searched = router.lists_for(points)
-    return router, float(np.mean([np.isin(lists, searched[rows[query]]).any() for query, lists in neighbours]))
+    return router, float(np.mean([np.isin(lists, searched[rows[query]]).any() for query, lists in testing]))
 
 
 def build_index(
@@ -210,16 +222,17 @@ def build_index(
     """Index every usable row (`vec_id`, `embedding`), to find the `k` nearest with about this `recall`."""
     vectors, measures = materialize_measured(usable_vectors(embeddings))
     length = vectors.select(F.mode(F.size("embedding"), deterministic=True)).first()[0]
-    vectors = vectors.where(F.size("embedding") == F.lit(length))
-    sample = _matrix(bounded_sample(vectors, "vec_id", settings.max_sample, "centroids").toArrow()["embedding"])
+    is_usual = F.size("embedding") == F.lit(length)
+    drawn = bounded_sample(vectors.where(is_usual), "vec_id", settings.max_sample, "centroids")
+    sample = _matrix(drawn.toArrow()["embedding"])
     count = min(ceil(measures["rows"] / settings.list_size), settings.max_lists, len(sample))
     centroids = balanced_centroids(sample, count) if count else np.zeros((1, 0))
 
     postings, measures = materialize_measured(
         vectors.withColumn("lists", _posting_lists(CentroidGraph.of(centroids), settings)),
-        homes=F.expr("collect_set(lists[0])"),
+        homes=F.expr("collect_set(if(lists[0] < 0, NULL, lists[0]))"),
     )
     list_ids = np.array(sorted(measures["homes"]) or [0], np.int32)
     router = Router(CentroidGraph.of(centroids[list_ids]), list_ids, k)
-    router, measured = _calibrated(postings, router, settings.probes, recall)
+    router, measured = _calibrated(postings.where(is_usual), router, settings.probes, recall)
     return PostingIndex(postings, router, settings, measured)
