@@ -7,6 +7,8 @@ from tests.support import bag, table
 from tillhouse.conventions import OPEN_END
 from tillhouse.operators.joins import lookup_all
 from tillhouse.operators.versions import (
+    BIN_DAYS,
+    BinnedVersions,
     add_versions,
     build_history,
     disjoint_periods,
@@ -106,3 +108,19 @@ def test_the_version_of_a_day_equals_a_search_of_all_versions(spark, as_on_large
     periods = version_of_day(disjoint_periods(stored, "key", "version", day(0), day(59)), ["key"], "day")
     found = lookup_all(table(spark, "key int; day date", wanted), [periods])
     assert bag(found, "key", "day", "version") == bag([(key, when, search(key, when)) for key, when in wanted])
+
+
+def test_a_row_meets_only_the_versions_of_its_bin(spark):
+    starts = {1: [date.min, *map(day, range(999))], 2: [day(0), day(500)], 3: [day(40 * step) for step in range(20)]}
+    ends = {key: [*(later - timedelta(key) for later in days[1:]), OPEN_END] for key, days in starts.items()}
+    periods = [(key, *period) for key in starts for period in zip(starts[key], ends[key])]
+    versions = table(spark, "key bigint; start_dt date; end_dt date", periods)
+    when = f"if(id = 9, NULL, date_add(DATE '{day(-100)}', int(id div 4))) AS day"
+    sales = spark.range(4800).selectExpr("id % 4 AS key", when)
+
+    binned = BinnedVersions(versions, ["key"])
+    rows, version = binned.lookup_for(sales, "day")
+    plain = lookup_all(sales, [version_of_day(versions, ["key"], "day")])
+    assert bag(lookup_all(rows, [version]), *plain.columns) == bag(plain)
+    per_bin = bag(binned.versions, *version.on)
+    assert max(per_bin.values()) == BIN_DAYS and per_bin.total() < 1.1 * len(periods) and per_bin[2, 0] == 2

@@ -15,6 +15,10 @@ from tillhouse.functions.text import column_list, quoted
 from tillhouse.operators.joins import Lookup, join_on, lookup
 from tillhouse.operators.keys import greatest_id, with_surrogate_ids
 from tillhouse.operators.rows import pick_greatest, stack
+from tillhouse.sources.scratch import materialize, materialize_measured
+
+# The days in a bin, and so the most versions without overlap that a row is tested against.
+BIN_DAYS = 16
 
 _OPEN_END = f"DATE '{OPEN_END}'"
 _END = f"coalesce(date_sub(next_start_dt, 1), {_OPEN_END})"
@@ -123,3 +127,41 @@ def disjoint_periods(versions: DataFrame, key: str, version_id: str, first_day:
 def version_of_day(versions: DataFrame, keys: Sequence[str], day: str, how: str = "left") -> Lookup:
     """A lookup of the version whose period covers the column `day`: a hash join on the keys."""
     return Lookup(versions, keys, how, condition=f"{quoted(day)} BETWEEN start_dt AND end_dt")
+
+
+class BinnedVersions:
+    """Versions made ready for joins by day in which a row meets only those of its own bin of days.
+
+    A join on the keys alone tests each row against every version of its key. So a key with more than BIN_DAYS
+    versions has each listed under every bin that it touches, and the bin becomes part of the join key. That also
+    spreads the key's rows over tasks. Bins reach from a key's first end to its last start; all earlier and all
+    later days fall into the outer ones, so open periods cost nothing. Other keys have a single bin.
+    """
+
+    def __init__(self, versions: DataFrame, keys: Sequence[str]):
+        self.keys = keys
+        bounds = F.expr(f"min({_bin('end_dt')}) AS first_bin"), F.expr(f"max({_bin('start_dt')}) AS last_bin")
+        counted = versions.groupBy(*keys).agg(*bounds, F.expr("count(*) AS versions"))
+        self._spans, measures = materialize_measured(counted.where(f"versions > {BIN_DAYS}").drop("versions"))
+        self._any_binned = measures["rows"] > 0
+        self.versions = versions
+        if self._any_binned:
+            touched = f"explode(sequence({_own_bin('start_dt')}, {_own_bin('end_dt')}))"
+            self.versions = materialize(self._with_bins(versions, touched))
+
+    def lookup_for(self, rows: DataFrame, day: str, how: str = "left") -> tuple[DataFrame, Lookup]:
+        """The rows, perhaps with a further column `day_bin`, and their lookup of the version that covers `day`."""
+        if not self._any_binned:
+            return rows, version_of_day(self.versions, self.keys, day, how)
+        return self._with_bins(rows, _own_bin(day)), version_of_day(self.versions, [*self.keys, "day_bin"], day, how)
+
+    def _with_bins(self, rows: DataFrame, bins: str) -> DataFrame:
+        return lookup(rows, self._spans, self.keys).selectExpr(*map(quoted, rows.columns), f"{bins} AS day_bin")
+
+
+def _bin(day: str) -> str:
+    return f"unix_date({quoted(day)}) div {BIN_DAYS}"
+
+
+def _own_bin(day: str) -> str:
+    return f"if(first_bin IS NULL, 0, least(greatest({_bin(day)}, first_bin), last_bin))"

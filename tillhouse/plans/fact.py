@@ -1,7 +1,6 @@
 """The sales fact: ten dimension keys and eight measures per sale, stored by month."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
@@ -14,7 +13,7 @@ from tillhouse.functions.measures import MEASURE_COLUMNS, sale_measures
 from tillhouse.operators.calendars import FIRST_CALENDAR_DAY, MonthWindow
 from tillhouse.operators.joins import Lookup, join_on, lookup_all
 from tillhouse.operators.merge import missing_rows
-from tillhouse.operators.versions import disjoint_periods, version_of_day
+from tillhouse.operators.versions import BinnedVersions, disjoint_periods
 from tillhouse.plans import dimensions, entities
 from tillhouse.plans.run import Changes, LoadRun, Target
 from tillhouse.plans.sales import SALES
@@ -53,16 +52,17 @@ _LASTING_KEYS = [name for name in KEY_COLUMNS if name != "product_surr_id"]
 _SAME_SALE = ["year_month", *_LASTING_KEYS, "unit_cost", "quantity", "sales_amount"]
 
 
-@dataclass(frozen=True)
 class FactLookups:
     """What turns normalised sales into fact rows.
 
     `product_periods` must not overlap. Without `customers`, the sales' customer ids are trusted.
     """
 
-    product_periods: DataFrame
-    promotions: DataFrame
-    customers: DataFrame | None = None
+    def __init__(self, product_periods: DataFrame, promotions: DataFrame, customers: DataFrame | None = None):
+        periods = product_periods.select("product_id", "start_dt", "end_dt", "product_surr_id")
+        self.product_versions = BinnedVersions(periods, ["product_id"])
+        self.promotions = promotions
+        self.customers = customers
 
     @classmethod
     def of_warehouse(cls, warehouse: Warehouse) -> "FactLookups":
@@ -80,9 +80,10 @@ class FactLookups:
 
 def fact_rows(sales: DataFrame, lookups: FactLookups, window: MonthWindow) -> DataFrame:
     """The distinct fact rows of the sales dated within the window. Unknown members read -1."""
-    periods = lookups.product_periods.select("product_id", "start_dt", "end_dt", "product_surr_id")
+    in_window = sales.where(f"event_dt BETWEEN DATE '{window.first_day}' AND DATE '{window.last_day}'")
+    in_window, version = lookups.product_versions.lookup_for(in_window, "event_dt")
     joins = [
-        version_of_day(periods, ["product_id"], "event_dt"),
+        version,
         Lookup(lookups.promotions.selectExpr("promo_id", "promo_id AS known_promo", "promo_discount"), ["promo_id"]),
     ]
     resolved = {"product_surr_id": "product_surr_id", "promo_id": "known_promo"}
@@ -94,7 +95,7 @@ def fact_rows(sales: DataFrame, lookups: FactLookups, window: MonthWindow) -> Da
     inputs = map(F.col, ("unit_cost_dollar_amount", "sales_quantity", "sales_dollar_amount", "promo_discount"))
     in_calendar = F.expr(f"event_dt >= DATE '{FIRST_CALENDAR_DAY}'")
     return (
-        lookup_all(sales.where(f"event_dt BETWEEN DATE '{window.first_day}' AND DATE '{window.last_day}'"), joins)
+        lookup_all(in_window, joins)
         .withColumns(
             {
                 "year_month": year_month("event_dt"),

@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import map_concurrently
 
 # The plan nodes that read rows or pass them on one by one.
-_SCAN_NODES = {"LogicalRelation", "LogicalRDD", "Range", "Project", "Filter", "Generate", "Union", "SubqueryAlias"}
+_SCAN_NODES = {
+    "LogicalRelation",
+    "LogicalRDD",
+    "Range",
+    "Project",
+    "Filter",
+    "Generate",
+    "Union",
+    "SubqueryAlias",
+    "ResolvedHint",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -33,14 +43,17 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def is_scan(rows: DataFrame) -> bool:
-    """Whether the rows come straight from storage, so that reading some columns again repeats no shuffle."""
+    """Whether the rows come from storage through broadcast joins at most, so that a reread repeats no shuffle."""
+
+    def is_broadcast(node) -> bool:
+        if node.nodeName() == "Project":
+            return is_broadcast(node.child())
+        return node.nodeName() == "ResolvedHint" and "broadcast" in node.hints().toString()
 
     def only_reads(node) -> bool:
         inputs = node.children()
-        if node.nodeName() == "Join" and node.joinType().sql() == "LEFT ANTI":
-            # A stored table passes over its superseded rows by a join that it marks for broadcast.
-            return "strategy=broadcast" in node.right().toString() and only_reads(node.left())
-        return node.nodeName() in _SCAN_NODES and all(only_reads(inputs.apply(i)) for i in range(inputs.size()))
+        passes_on = node.nodeName() in _SCAN_NODES or node.nodeName() == "Join" and is_broadcast(node.right())
+        return passes_on and all(only_reads(inputs.apply(i)) for i in range(inputs.size()))
 
     return only_reads(rows._jdf.queryExecution().analyzed())
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.calendars import MonthWindow
 from tillhouse.operators.rows import stack
 from tillhouse.operators.versions import backdate_first
+from tillhouse.plans import dimensions, entities
 from tillhouse.plans.fact import FactLookups, SalesFact, opening_window
 from tillhouse.plans.load import load_layers
 from tillhouse.plans.maintenance import TABLES
@@ -48,8 +49,8 @@ class ArrivingSalesFact(SalesFact):
         return MonthWindow(last_day=opening_window(run.run_date).last_day)
 
     def _lookups(self, warehouse: Warehouse) -> FactLookups:
-        stored = super()._lookups(warehouse)
-        return replace(stored, product_periods=backdate_first(stored.product_periods, ["product_id"]))
+        periods = backdate_first(dimensions.PRODUCTS.read(warehouse), ["product_id"])
+        return FactLookups(periods, entities.PROMOTIONS.read(warehouse))
 
 
 def load_staged(warehouse: Warehouse, run_date: date, staging: Sequence[Target] = ()) -> LoadRun:
