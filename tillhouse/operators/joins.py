@@ -7,7 +7,7 @@ that come out of a join or an aggregate are never computed just for that: adapti
 their shuffle and splits what is skewed. No lookup copies a table.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from math import ceil
 
@@ -33,6 +33,7 @@ class Lookup:
     """A table to join on the equally named columns `on`, holding few rows for each key.
 
     `how` is 'left', 'inner', 'semi' or 'anti'. `condition` is a further SQL predicate on the pair.
+    `bucketed` says that the table is stored in Spark's buckets of the key, so that it can stay where it is.
     """
 
     table: DataFrame
@@ -40,6 +41,7 @@ class Lookup:
     how: str = "left"
     nulls_match: bool = False
     condition: str | None = None
+    bucketed: bool = False
 
     def join(self, rows: DataFrame) -> DataFrame:
         return join_on(rows, self.table, self.on, self.how, self.nulls_match, self.condition)
@@ -84,7 +86,7 @@ def lookup(
 def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Star join: several lookups on columns of `rows`, whose hot keys are all found in one pass."""
     small, large = [], []
-    for one in lookups:
+    for one in sorted(lookups, key=lambda one: not one.bucketed):
         (small if fits_broadcast(one.table) else large).append(one)
     salts = [{}] * len(large)
     if large and is_scan(rows):
@@ -94,7 +96,8 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
             salts = _salts_by_key(rows, large)
     # The shuffles come first, while the rows are still narrow.
     for one, hot in zip(large, salts):
-        rows = _salted_join(rows, one, hot) if hot else one.join(rows)
+        balanced = _split_join if one.bucketed else _salted_join
+        rows = balanced(rows, one, hot) if hot else one.join(rows)
     for one in small:
         rows = replace(one, table=F.broadcast(one.table)).join(rows)
     return rows
@@ -129,6 +132,13 @@ def _salted_join(rows: DataFrame, one: Lookup, salts: Mapping[int, int]) -> Data
     return replace(one, table=copied, on=[*one.on, "_salt"]).join(salted).drop("_salt")
 
 
+def _split_join(rows: DataFrame, one: Lookup, hot: Collection[int]) -> DataFrame:
+    """A salt would move a bucketed table. So its few hot keys are broadcast, and only the other rows go to it."""
+    is_hot = f"{_key_hash(one.on)} IN ({', '.join(f'{key}L' for key in hot)})"
+    of_hot_keys = replace(one, table=F.broadcast(one.table.where(is_hot))).join(rows.where(is_hot))
+    return one.join(rows.where(f"NOT {is_hot}")).union(of_hot_keys)
+
+
 def matching(rows: DataFrame, on: Sequence[str], wanted: DataFrame) -> DataFrame:
     """The rows whose SQL expressions `on` equal the columns of some `wanted` row, nulls included.
 

@@ -124,6 +124,7 @@ class Dimension(MergedTable):
             id_column=id_column,
             with_default_member=True,
             reach=Reach(references=references),
+            bucket_by=entity.id_column if entity.spec.bucket_by else None,
         )
 
     def _storable(self, rows: DataFrame) -> DataFrame:

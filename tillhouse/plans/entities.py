@@ -24,7 +24,8 @@ class Entity(MergedTable):
     """The table `core_<entity>`, whose members are overwritten in their `tracked` attributes.
 
     Its id is `<prefix>_id`, and a member is stored under its source system and `<prefix>_src_id`.
-    `key_map` is the map that its conformed members come from.
+    `key_map` is the map that its conformed members come from. An entity too large to broadcast can be kept
+    `bucketed` by the source id, on which the sales find it.
     """
 
     layer = "entities"
@@ -41,6 +42,7 @@ class Entity(MergedTable):
         key_map: Target | None = None,
         keys: Sequence[str] | None = None,
         reach: Reach | None = None,
+        bucketed: bool = False,
     ):
         self.entity = entity
         self.attributes = attributes
@@ -56,6 +58,7 @@ class Entity(MergedTable):
             id_column=f"{prefix}_id",
             with_default_member=True,
             reach=reach,
+            bucket_by=self.src_id_column if bucketed else None,
         )
 
     def read(self, warehouse: Warehouse, since: int = 0) -> DataFrame:
@@ -176,6 +179,7 @@ CUSTOMERS = Entity(
     inputs=[sightings.CUSTOMERS, maps.ADDRESSES, ADDRESSES],
     tracked=["customer_first_name", "customer_last_name", "customer_phone_num", "customer_address_id"],
     reach=_by_key_and_address(sightings.CUSTOMERS, "customer_key"),
+    bucketed=True,
 )
 EMPLOYEES = Entity(
     "employees",

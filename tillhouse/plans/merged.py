@@ -94,6 +94,7 @@ class MergedTable(Target):
         with_default_member: bool = False,
         nulls_differ: bool = False,
         reach: Reach | None = None,
+        bucket_by: str | None = None,
     ):
         columns = {**columns, **LINEAGE_COLUMNS, **AUDIT_COLUMNS}
         default = default_member(columns) if with_default_member else None
@@ -103,7 +104,8 @@ class MergedTable(Target):
         self.id_column = id_column
         self.nulls_differ = nulls_differ
         self.reach = reach
-        super().__init__(TableSpec(name=name, columns=columns, key=self.row_key, default_member=default), inputs)
+        spec = TableSpec(name=name, columns=columns, key=self.row_key, bucket_by=bucket_by, default_member=default)
+        super().__init__(spec, inputs)
 
     @property
     def row_key(self) -> Sequence[str]:

@@ -90,7 +90,8 @@ def normalised_sales(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     for entity, (key, stored_key) in _BY_KEY.items():
         # A key that reads 'n.a.' says no more than a missing one, and gets the default member too.
         members = entity.read(warehouse).where(f"{stored_key} != '{UNKNOWN_TEXT}'")
-        lookups.append(Lookup(members.selectExpr(f"{stored_key} AS {key}", entity.id_column), [key]))
+        by_key = members.selectExpr(f"{stored_key} AS {key}", entity.id_column)
+        lookups.append(Lookup(by_key, [key], bucketed=entity.table(warehouse).is_bucketed))
 
     ids = [entity.id_column for entity in REFERENCED]
     values = {

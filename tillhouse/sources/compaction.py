@@ -53,7 +53,10 @@ def compact(table: Table, file_bytes: int = FILE_BYTES) -> set[str]:
 
     They come out in files of up to about `file_bytes`, in the table's order. Rows take less room in large
     files than in small ones; a partition that shrinks so much that it is still not compact is packed again.
+    A table that names a `bucket_by` column is written in buckets instead.
     """
+    if table.spec.bucket_by:
+        return _bucket(table, file_bytes)
     rewritten = set()
     while True:
         due = {
@@ -68,6 +71,17 @@ def compact(table: Table, file_bytes: int = FILE_BYTES) -> set[str]:
         rewritten |= due.keys()
 
 
+def _bucket(table: Table, file_bytes: int) -> set[str]:
+    """One file per bucket, and at least as many as the session has shuffle partitions, since joins will use them."""
+    if not table.receipt.folders or table.is_bucketed and len(table.receipt.folders) == 1:
+        return set()
+    tasks = int(table.folder.spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(ceil(sum(extent.bytes for extent in extents(table).values()) / file_bytes), tasks)
+    with table.draft(table.read_with_loads().repartition(buckets, table.spec.bucket_by), buckets) as draft:
+        draft.repack()
+    return {WHOLE}
+
+
 def _dealt_to_files(table: Table, file_counts: Mapping[str, int]) -> DataFrame:
     """The rows of some partitions, with one task for each file that they are to fill.
 

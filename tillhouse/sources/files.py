@@ -22,6 +22,12 @@ class Folder:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its file system."""
+        file_system, path = self._locate()
+        return file_system.makeQualified(path).toString()
+
     def create(self) -> None:
         file_system, path = self._locate()
         file_system.mkdirs(path)

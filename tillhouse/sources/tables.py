@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label
 from tillhouse.operators.joins import fits_broadcast, join_on
+from tillhouse.sources.bucketed import read_buckets, write_buckets
 from tillhouse.sources.files import Folder, FreshFolder
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.parquet import watch
@@ -54,7 +55,9 @@ class TableSpec:
     """The declared shape of a table. `default_member` is the row it holds from the start, if any.
 
     A table is either split by the column `partition_by`, or may have a `key` by which its rows can be changed.
-    Compaction packs rows in the order of the column `order_by`, which must have few values, as days do.
+    Compaction packs rows in the order of the column `order_by`, which must have few values, as days do,
+    or else into Spark's buckets of the column `bucket_by`, on which large tables are joined to this one. That
+    column is never null and never changes.
     """
 
     name: str
@@ -62,6 +65,7 @@ class TableSpec:
     partition_by: str | None = None
     key: Sequence[str] = ()
     order_by: str = LOAD
+    bucket_by: str | None = None
     default_member: Mapping[str, Any] | None = None
 
 
@@ -70,12 +74,14 @@ class Receipt:
     """The state of a table after one load.
 
     `patches` are those of its `folders` that hold changed rows, and `version` is the last load that wrote news.
+    The first folder may be in some number of `buckets`.
     """
 
     load_no: int = 0
     version: int = 0
     folders: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
+    buckets: int = 0
     marks: dict[str, Any] = field(default_factory=dict)
     row_count: int | None = None
     loaded_at: str | None = None
@@ -107,6 +113,8 @@ class Table:
     def __init__(self, folder: Folder, spec: TableSpec, gate: Gate | None = None):
         self.folder = folder
         self.spec = spec
+        self._columns = {**spec.columns, LOAD: "int"}
+        self._schema = ", ".join(f"{name} {kind}" for name, kind in self._columns.items())
         self._gate = gate
         self._receipts = folder / "receipts"
         names = self._receipts.names()
@@ -134,6 +142,11 @@ class Table:
         """Whether the first rows came from elsewhere, so that nothing is known about their source keys."""
         return "adopted_from" in self.marks
 
+    @property
+    def is_bucketed(self) -> bool:
+        """Whether `read` gives the rows partitioned by the spec's `bucket_by`, as it does after a compaction."""
+        return self.receipt.buckets > 0
+
     @property
     def partitions(self) -> set[str]:
         return {_partition_of(name) for name in self.receipt.folders if _is_partition(name)}
@@ -161,22 +174,40 @@ class Table:
     def read_with_loads(self, after: int = 0, partitions: Collection[str] | None = None) -> DataFrame:
         """Like `read_after`, with the column LOAD."""
         folders = [name for name in self.receipt.folders if _written_by(name) > after]
-        rows = self._open(*self.paths(folders, partitions))
+        if self.is_bucketed and not after:
+            rows = self._in_buckets(*self.paths(folders))
+        else:
+            rows = self._open(*self.paths(folders, partitions))
         if patches := [name for name in self.receipt.patches if _written_by(name) > after]:
-            changed = self._open(*self.paths(patches)).selectExpr(*self.spec.key, f"{LOAD} AS changed_in")
-            changed = F.broadcast(changed) if fits_broadcast(changed) else changed
-            rows = join_on(rows, changed, self.spec.key, "anti", nulls_match=True, condition=f"changed_in > {LOAD}")
+            rows = self._without_superseded(rows, self._open(*self.paths(patches)))
         return rows.where(f"{LOAD} > {after}") if after else rows
 
+    def _without_superseded(self, rows: DataFrame, patched: DataFrame) -> DataFrame:
+        on, is_later = self.spec.key, f"changed_in > {LOAD}"
+        changed = patched.selectExpr(*on, f"{LOAD} AS changed_in")
+        if self.is_bucketed:
+            # Spark joins bucket by bucket only if nothing else is an equality, so the key is compared another way.
+            key = f"struct({', '.join(on)})"
+            on, is_later = [self.spec.bucket_by], f"{is_later} AND array_contains(changed_key, {key})"
+            changed = patched.selectExpr(*on, f"{LOAD} AS changed_in", f"array({key}) AS changed_key")
+        changed = F.broadcast(changed) if fits_broadcast(changed) else changed
+        return join_on(rows, changed, on, "anti", nulls_match=not self.is_bucketed, condition=is_later)
+
     def _read_paths(self, *paths: str) -> DataFrame:
-        spark, columns = self.folder.spark, {**self.spec.columns, LOAD: "int"}
+        spark, columns = self.folder.spark, self._columns
         if not paths:
             return literal_rows(spark, [], columns).where("false")
-        reader = spark.read.schema(", ".join(f"{name} {kind}" for name, kind in columns.items()))
+        reader = spark.read.schema(self._schema)
         if self.spec.partition_by:
             return reader.option("basePath", self.folder.path).parquet(*paths).selectExpr(*columns)
         return reader.parquet(*paths).fillna(1, [LOAD]) if self.adopted else reader.parquet(*paths)
 
+    def _in_buckets(self, first: str, *later: str) -> DataFrame:
+        """Only the rows written since the compaction are moved to their buckets."""
+        key, buckets = self.spec.bucket_by, self.receipt.buckets
+        rows = read_buckets(Folder(self.folder.spark, first), self._schema, key, buckets)
+        return rows.union(self._open(*later).repartition(buckets, key)) if later else rows
+
     def create(self) -> None:
         """Store a table that has never been loaded, holding just its default member if it has one."""
         if not self.exists:
@@ -222,18 +253,21 @@ class Table:
             self._written.remove(folder)
 
     @contextmanager
-    def draft(self, rows: DataFrame, **measures: Column) -> Iterator["Draft"]:
+    def draft(self, rows: DataFrame, buckets: int = 0, **measures: Column) -> Iterator["Draft"]:
         """Write rows that nobody sees yet. Unless the block publishes them, they are removed again.
 
         Rows that come with the column LOAD keep it.
         """
         spec, load_no = self.spec, self.receipt.load_no + 1
-        draft = Draft(self, FreshFolder(self.folder, f"load={load_no:06d}"))
+        draft = Draft(self, FreshFolder(self.folder, f"load={load_no:06d}"), buckets)
         try:
             columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in spec.columns.items()]
             columns.append(LOAD if LOAD in rows.columns else f"{load_no} AS {LOAD}")
             watched, observation = watch(rows, **measures)
-            watched.selectExpr(*columns).write.parquet(draft.folder.path, partitionBy=spec.partition_by)
+            if buckets:
+                write_buckets(watched.selectExpr(*columns), draft.folder, spec.bucket_by, buckets)
+            else:
+                watched.selectExpr(*columns).write.parquet(draft.folder.path, partitionBy=spec.partition_by)
             draft.measures = observation.get
             if self._gate:
                 self._gate(spec.name, draft.read())
@@ -278,6 +312,7 @@ class Draft:
 
     table: Table
     folder: FreshFolder
+    buckets: int
     measures: dict[str, Any] = field(default_factory=dict)
     # Set before the receipt is written: if that fails halfway, it may still point to the files.
     offered: bool = False
@@ -296,26 +331,28 @@ class Draft:
 
     def append(self, marks: Mapping[str, Any] | None = None, as_patch: bool = False) -> None:
         stored, added = self.table.receipt, self._folders()
-        self._publish(stored.folders + added, stored.patches + (added if as_patch else []), marks, self.row_count)
+        patches = stored.patches + added if as_patch else stored.patches
+        self._publish(marks, self.row_count, folders=stored.folders + added, patches=patches)
 
     def append_partition(self, partition: str, row_count: int, marks: Mapping[str, Any] | None = None) -> None:
         """Publish one partition of the draft and leave the others unseen."""
         added = [name for name in self._folders() if _partition_of(name) == partition]
-        self._publish(self.table.receipt.folders + added, [], marks, row_count)
+        self._publish(marks, row_count, folders=self.table.receipt.folders + added)
 
     def replace(self, marks: Mapping[str, Any] | None = None) -> None:
-        self._publish(self._in_place_of_stored(), [], marks, self.row_count)
+        self._publish(marks, self.row_count, **self._in_place_of_stored())
 
     def repack(self) -> None:
         """Like `replace`, for the same rows in other files: version and marks stay, and no load is on record."""
         self.offered = True
-        self.table.publish(None, None, folders=self._in_place_of_stored(), patches=[])
+        self.table.publish(None, None, **self._in_place_of_stored())
 
-    def _in_place_of_stored(self) -> list[str]:
+    def _in_place_of_stored(self) -> dict[str, Any]:
         added, stored = self._folders(), self.table.receipt.folders
         replaced = set(map(_partition_of, added))
-        return [name for name in stored if _is_partition(name) and _partition_of(name) not in replaced] + added
+        kept = [name for name in stored if _is_partition(name) and _partition_of(name) not in replaced]
+        return {"folders": kept + added, "patches": [], "buckets": self.buckets}
 
-    def _publish(self, folders: list[str], patches: list[str], marks: Mapping[str, Any] | None, rows: int) -> None:
+    def _publish(self, marks: Mapping[str, Any] | None, row_count: int, **changes: Any) -> None:
         self.offered = True
-        self.table.publish(marks, rows, folders=folders, patches=patches, version=self.table.receipt.load_no + 1)
+        self.table.publish(marks, row_count, version=self.table.receipt.load_no + 1, **changes)
