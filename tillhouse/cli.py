@@ -8,6 +8,7 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.plans import running_profile
 from tillhouse.plans.audit import audit_warehouse, check_warehouse, latest_steps
 from tillhouse.plans.checks import BrokenCheck, register_checks
 from tillhouse.plans.fact import ROLLING_MONTHS
@@ -15,6 +16,7 @@ from tillhouse.plans.load import STORED_LAYERS, LayerBehind, load_warehouse, ref
 from tillhouse.plans.maintenance import TABLES, compact_warehouse
 from tillhouse.plans.profiling import profile
 from tillhouse.plans.run import LoadRun, StepFailed
+from tillhouse.plans.staging import StagedLines
 from tillhouse.session import build_session
 from tillhouse.sources.compaction import FILE_BYTES
 from tillhouse.sources.feeds import FEEDS, read_csv, stream_feed
@@ -50,6 +52,13 @@ def _profile(spark: SparkSession, options: argparse.Namespace) -> int:
     return _show(profile(feeds, options.findings))
 
 
+def _profile_staged(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Screen all staged lines, reading only those staged since the last time."""
+    warehouse = Warehouse(spark, options.warehouse)
+    LoadRun(warehouse, date.today(), StagedLines(warehouse)).load(*running_profile.ALL)
+    return _show(running_profile.profile_so_far(warehouse, options.findings))
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Bring the warehouse up to date with both CSV feeds."""
     run = load_warehouse(
@@ -143,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     profile_feeds = command("profile", _profile, "offline", "online", "findings")
+    command("profile-staged", _profile_staged, "warehouse", "findings")
     load = command("load", _load, "warehouse", "offline", "online")
     load.add_argument("--keep-going", action="store_true", help="log a failed step and go on with the others")
     stage = command("stage", _stage, "warehouse", "offline", "online")

@@ -9,8 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.conventions import UNKNOWN_ID
-from tillhouse.operators.joins import join_on
+from tillhouse.operators.joins import join_on, lookup
 from tillhouse.operators.rows import stack
+from tillhouse.sources.scratch import materialize_measured
+
+# Each step cuts a range of ids into 2^10, until the differing ones hold this many rows on average.
+_RANGE_BITS = 10
+_ROWS_PER_RANGE = 64
 
 
 def _labelled(ids: Mapping[str, DataFrame], value: str) -> DataFrame:
@@ -41,16 +46,40 @@ def uncovered(rows: DataFrame, key: str, day: str, versions: DataFrame) -> DataF
     )
 
 
+def in_differing_ranges(ids: DataFrame) -> DataFrame:
+    """Of the ids of two layers (`key_name`, `key_value`, `in_core`), those in ranges where the layers differ.
+
+    A range of hashed ids has a checksum to which one layer adds and from which the other subtracts, in any
+    order. Tasks add up their own rows, so only checksums are shuffled. Ranges whose checksum is not zero are
+    cut finer, until they hold so few rows that comparing these costs less.
+    """
+    hashed = ids.selectExpr("*", "xxhash64(key_value) AS hash", "if(in_core, 1, -1) AS sign")
+    # Summed in halves, which cannot overflow.
+    differs = "sum(sign * shiftright(hash, 32)) != 0 OR sum(sign * (hash % 2147483648L)) != 0 AS differs"
+    separable = "if(min(hash) = max(hash), 0, count(*)) AS separable"
+    suspects = hashed
+    for bits in range(_RANGE_BITS, 64, _RANGE_BITS):
+        id_range = F.shiftright("hash", 64 - bits).alias("id_range")
+        digests = suspects.groupBy("key_name", id_range).agg(F.expr(differs), F.expr(separable))
+        differing, measures = materialize_measured(digests.where("differs"), separable=F.sum("separable"))
+        if not measures["rows"]:
+            return ids.where("false")
+        suspects = lookup(hashed.select("*", id_range), differing, ["key_name", "id_range"], "semi")
+        if measures["separable"] <= _ROWS_PER_RANGE * measures["rows"]:
+            break
+    return suspects.select(*ids.columns)
+
+
 def one_sided_keys(core_ids: Mapping[str, DataFrame], star_ids: Mapping[str, DataFrame]) -> DataFrame:
     """The ids, other than the default, that only one of two layers holds.
 
-    Each layer is given as one-column tables of ids, under names by which the two are paired.
+    Each layer is given as one-column tables of ids, under names by which the two are paired. Ids are
+    compared one by one only where the checksums of their range differ.
     """
     core = _labelled(core_ids, "key_value").selectExpr("*", "true AS in_core")
     star = _labelled(star_ids, "key_value").selectExpr("*", "false AS in_core")
     return (
-        stack([core, star])
-        .where(f"key_value != {UNKNOWN_ID}")
+        in_differing_ranges(stack([core, star]).where(f"key_value != {UNKNOWN_ID}"))
         .groupBy("key_name", "key_value")
         .agg(F.expr("count_if(in_core) AS core_rows"), F.expr("count(*) AS row_count"))
         .where("core_rows IN (0, row_count)")

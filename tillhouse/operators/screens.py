@@ -12,8 +12,8 @@ from tillhouse.functions.text import column_list, digits, quoted
 from tillhouse.operators.rows import stack
 from tillhouse.sources.literals import literal_rows
 
-# 2^14 registers give a standard error of 0.8%.
-_SKETCH_BITS = 14
+# 2^14 registers give a standard error of 0.8%. The sketch ignores empty text, so it is given hashes.
+_SKETCH = "hll_sketch_agg(if({0} IS NULL, NULL, xxhash64({0})), 14)"
 
 
 def _text(value: str) -> str:
@@ -37,9 +37,24 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def distinct_estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: its non-null cells and a HyperLogLog estimate of its distinct values."""
-    # The sketch ignores empty text, so it is given hashes.
-    sketch = f"hll_sketch_agg(if({{0}} IS NULL, NULL, xxhash64({{0}})), {_SKETCH_BITS})"
-    return _per_column(rows, columns, non_null_count="count({0})", approx_distinct=f"hll_sketch_estimate({sketch})")
+    return _per_column(rows, columns, non_null_count="count({0})", approx_distinct=f"hll_sketch_estimate({_SKETCH})")
+
+
+def column_summaries(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column, figures that can be merged with those of other rows: counts, bounds and a sketch of its values."""
+    counts = {"null_count": "count(*) - count({0})", "line_count": "count(*)"}
+    return _per_column(rows, columns, **counts, least="min({0})", greatest="max({0})", sketch=_SKETCH)
+
+
+def merge_column_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The figures of all rows behind some `column_summaries`, with an estimate in place of the sketch."""
+    return summaries.groupBy(*keys).agg(
+        F.expr("sum(null_count) AS null_count"),
+        F.expr("sum(line_count) AS line_count"),
+        F.expr("min(least) AS least"),
+        F.expr("max(greatest) AS greatest"),
+        F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_distinct"),
+    )
 
 
 def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,8 +1,9 @@
 """Screens to run over the raw feeds before a load, and the quarantine for lines that would break it."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import map_concurrently
@@ -12,7 +13,7 @@ from tillhouse.operators import screens
 from tillhouse.operators.keys import number_rows
 from tillhouse.operators.rows import stack
 from tillhouse.operators.screens import Dependency, broken_dependencies
-from tillhouse.sources.feeds import OFFLINE, ONLINE, Feed, unify
+from tillhouse.sources.feeds import OFFLINE, ONLINE, Feed
 from tillhouse.sources.parquet import write_table
 
 Feeds = Mapping[Feed, DataFrame]
@@ -63,6 +64,7 @@ KEYED_ATTRIBUTES = {
 }
 
 _ADDRESS = ("street", "city", "state", "postal_code")
+ADDRESS_CELLS = ("address_src_id", *_ADDRESS)
 ADDRESS_RULES = (
     Dependency("street_in_many_cities", ["street"], ["city"]),
     Dependency("city_in_many_states", ["city"], ["state"]),
@@ -70,6 +72,8 @@ ADDRESS_RULES = (
     Dependency("id_with_many_addresses", ["address_src_id"], _ADDRESS),
 )
 
+PRODUCT_CELLS = ("product_src_id", "product_name", "subcategory", "category_name")
+
 # The feeds are pooled here, so a limit of two allows one value in each.
 PRODUCT_RULES = (
     Dependency("subcategory_in_many_categories", ["subcategory"], ["category_name"]),
@@ -96,6 +100,11 @@ def cardinality_screen(feeds: Feeds) -> DataFrame:
     return _per_feed(feeds, lambda feed, lines: screens.distinct_estimates(lines, feed.cells))
 
 
+def column_summaries(feeds: Feeds) -> DataFrame:
+    """Mergeable counts, bounds and sketches for every cell of each feed."""
+    return _per_feed(feeds, lambda feed, lines: screens.column_summaries(lines, feed.cells))
+
+
 def type_screen(feeds: Feeds) -> DataFrame:
     """How many values of each typed cell can and cannot be read as that type."""
     return _per_feed(feeds, lambda feed, lines: screens.type_counts(lines, feed.cell_types))
@@ -119,9 +128,14 @@ def text_length_screen(feeds: Feeds) -> DataFrame:
 
 def key_consistency_screen(feeds: Feeds) -> DataFrame:
     """The customer, employee and address ids that come with several values of an attribute."""
+    return inconsistent_keys({entity: feeds[feed] for entity, (feed, *_) in KEYED_ATTRIBUTES.items()})
+
+
+def inconsistent_keys(cells: Mapping[str, DataFrame]) -> DataFrame:
+    """The `key_consistency_screen`, given a table with the cells of each entity."""
     findings = []
-    for entity, (feed, key, exact, caseless) in KEYED_ATTRIBUTES.items():
-        values = feeds[feed].selectExpr(key, *exact, *[f"upper({cell}) AS {cell}" for cell in caseless])
+    for entity, (_, key, exact, caseless) in KEYED_ATTRIBUTES.items():
+        values = cells[entity].selectExpr(key, *exact, *[f"upper({cell}) AS {cell}" for cell in caseless])
         rules = [Dependency(cell, [key], [cell]) for cell in (*exact, *caseless)]
         broken = broken_dependencies(values.where(f"{key} IS NOT NULL"), rules)
         findings.append(
@@ -132,13 +146,13 @@ def key_consistency_screen(feeds: Feeds) -> DataFrame:
 
 def address_hierarchy_screen(feeds: Feeds) -> DataFrame:
     """The streets, cities and ids of web addresses that have more than one parent."""
-    return broken_dependencies(ONLINE.align(feeds[ONLINE]), ADDRESS_RULES)
+    return broken_dependencies(ONLINE.rename(feeds[ONLINE]), ADDRESS_RULES)
 
 
 def product_hierarchy_screen(feeds: Feeds) -> DataFrame:
     """The subcategories, product names and ids that, whatever their case, have too many parents."""
-    cells = ("product_src_id", "product_name", "subcategory", "category_name")
-    pooled = unify(feeds).selectExpr(*[f"upper({cell}) AS {cell}" for cell in cells])
+    caseless = [f"upper({cell}) AS {cell}" for cell in PRODUCT_CELLS]
+    pooled = stack(feed.rename(lines).selectExpr(*caseless) for feed, lines in feeds.items())
     return broken_dependencies(pooled, PRODUCT_RULES).where("subject IS NOT NULL")
 
 
@@ -155,13 +169,18 @@ PROFILE = {
 
 def profile(feeds: Feeds, output_dir: str) -> DataFrame:
     """Run all screens, write the findings of each to `<output_dir>/<screen>`, and sum up what passed."""
+    due = {name: partial(screen, feeds) for name, (screen, _) in PROFILE.items()}
+    return report_screens(feeds[OFFLINE].sparkSession, due, output_dir)
+
+
+def report_screens(spark: SparkSession, due: Mapping[str, Callable[[], DataFrame]], output_dir: str) -> DataFrame:
+    """Write the findings of some screens of PROFILE side by side, and count them."""
 
     def run(name: str) -> DataFrame:
-        screen, weight = PROFILE[name]
-        findings = write_table(screen(feeds), f"{output_dir}/{name}")
+        findings, (_, weight) = write_table(due[name](), f"{output_dir}/{name}"), PROFILE[name]
         return findings.selectExpr(f"'{name}' AS screen", f"coalesce(sum({weight}), 0) AS findings")
 
-    totals = map_concurrently(feeds[OFFLINE].sparkSession, run, PROFILE)
+    totals = map_concurrently(spark, run, due)
     return stack(totals).selectExpr("*", "findings = 0 AS passed")
 
 

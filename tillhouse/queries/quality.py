@@ -1,5 +1,6 @@
 """Jobs that profile the raw feeds and check the stored tables."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.concurrency import map_concurrently
 from tillhouse.operators.integrity import duplicate_groups
 from tillhouse.operators.versions import period_problems
-from tillhouse.plans import checks, profiling
+from tillhouse.plans import checks, profiling, running_profile
 from tillhouse.plans.merged import with_origin
 from tillhouse.plans.sales import SALE_COLUMNS
+from tillhouse.queries.replay import CLOSING_RUN, MID_YEAR_RUN, replay_in_two_runs
 from tillhouse.queries.star import load_sales_fact
 from tillhouse.sources.feeds import ONLINE, read_feeds, read_lines
 from tillhouse.sources.parquet import read_table, read_tables
@@ -62,6 +64,22 @@ def profile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile(read_feeds(spark, data_dir), scratch_path(spark, "profile"))
 
 
+def profile_feeds_incremental(
+    spark: SparkSession, data_dir: str, first_run: date = MID_YEAR_RUN, run_date: date = CLOSING_RUN
+) -> DataFrame:
+    """The result of `profile_feeds`, from the stored summaries of two runs that each read only their own lines."""
+    run = replay_in_two_runs(read_lines(spark, data_dir), first_run, run_date, *running_profile.ALL)
+    return running_profile.profile_so_far(run.warehouse, scratch_path(spark, "profile"))
+
+
+def profile_columns_incremental(
+    spark: SparkSession, data_dir: str, first_run: date = MID_YEAR_RUN, run_date: date = CLOSING_RUN
+) -> DataFrame:
+    """The nulls, bounds and estimated distinct values of every feed column, merged from the summaries of two runs."""
+    run = replay_in_two_runs(read_lines(spark, data_dir), first_run, run_date, running_profile.COLUMNS)
+    return running_profile.column_profile(run.warehouse)
+
+
 def list_address_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way an address is written in either feed, numbered in the order of review."""
     return profiling.list_addresses(read_lines(spark, data_dir), scratch_path(spark, "listings"))

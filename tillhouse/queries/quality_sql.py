@@ -244,3 +244,17 @@ CHECK_RESULTS = _union(
         "layer_mismatches": LAYER_MISMATCHES,
     }.items()
 )
+
+# With the true number of distinct values, which the job only estimates.
+COLUMN_PROFILE = """
+SELECT feed, column_name, count(*) - count(cell) AS null_count, count(*) AS line_count, min(cell) AS least,
+    max(cell) AS greatest, count(DISTINCT cell) AS distinct_values
+FROM (
+    SELECT 'offline' AS feed, column_name, cell
+    FROM offline_feed UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (delivered_on))))
+    UNION ALL
+    SELECT 'online', column_name, cell
+    FROM online_feed UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (delivered_on))))
+)
+GROUP BY ALL
+"""

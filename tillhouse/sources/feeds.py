@@ -291,6 +291,13 @@ def unify(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), aligned)
 
 
+def by_feed(lines: DataFrame) -> dict[Feed, DataFrame]:
+    """Unified lines of both feeds, each under its own cell names again."""
+    return {
+        feed: lines.where(f"feed = '{feed.name}'").select(*feed.meanings.values()).toDF(*feed.cells) for feed in FEEDS
+    }
+
+
 def read_lines(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
     """The unified lines of archived feeds."""
     return unify(read_feeds(spark, data_dir, feeds))
