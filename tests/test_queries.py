@@ -69,6 +69,7 @@ EXPECTED = {
     quality.screen_address_hierarchy: quality_sql.ADDRESS_HIERARCHY_BREAKS,
     quality.screen_product_hierarchy: quality_sql.PRODUCT_HIERARCHY_BREAKS,
     quality.profile_feeds: quality_sql.PROFILE_SUMMARY,
+    quality.profile_feeds_incremental: quality_sql.PROFILE_SUMMARY,
     quality.list_address_spellings: quality_sql.ADDRESS_SPELLINGS,
     quality.validate_feed_lines: quality_sql.LINE_VERDICTS,
     quality.check_referential_integrity: quality_sql.BROKEN_REFERENCES,
@@ -90,6 +91,8 @@ EXPECTED = {
     reports.profit_by_product_hierarchy: reports_sql.HIERARCHY_PROFIT,
     reports.promotion_discount_report: reports_sql.PROMOTION_RESULTS,
     reports.sales_by_customer_geography: reports_sql.CUSTOMER_GEOGRAPHY,
+    reports.sales_by_customer_age: reports_sql.AGE_GROUP_SALES,
+    reports.cost_drift_by_month: reports_sql.MONTHLY_COST_DRIFT,
     reports.sales_by_weekday_and_hour: reports_sql.WEEKDAY_HOUR_SALES,
     reports.daily_sales_calendar: reports_sql.DAILY_SALES_CALENDAR,
     reports.sales_by_time_of_day: reports_sql.TIME_OF_DAY_SALES,

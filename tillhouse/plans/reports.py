@@ -1,25 +1,26 @@
 """Sales reports.
 
-Each sums its rows per dimension key first. Names are then joined to totals, in which no key is hot.
+Where it can, each sums its rows per dimension key first. Names are then joined to totals, in which no key is hot.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.conventions import TOTAL, UNKNOWN_ID, UNKNOWN_TEXT
+from tillhouse.conventions import INT, TOTAL, UNKNOWN_DATE, UNKNOWN_ID, UNKNOWN_TEXT
 from tillhouse.functions.cells import as_date, as_number, as_quantity
-from tillhouse.functions.dates import year_month
+from tillhouse.functions.dates import day_id, year_month
 from tillhouse.functions.measures import MEASURE_COLUMNS, money_totals
 from tillhouse.functions.text import or_unknown, title_case
 from tillhouse.operators.joins import Lookup, join_on, lookup, lookup_all
 from tillhouse.operators.rows import stack
-from tillhouse.operators.versions import build_history
+from tillhouse.operators.versions import BinnedVersions, build_history
 from tillhouse.plans import dimensions, maps, sightings
 from tillhouse.plans.fact import FACT
 from tillhouse.plans.sales import SALES
 from tillhouse.plans.staging import staged_table
 from tillhouse.sources.feeds import FEEDS, OFFLINE
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -252,3 +253,43 @@ def sales_calendar(facts: DataFrame, calendar: DataFrame, key: str) -> DataFrame
     """Every row of a calendar dimension, keyed by `key`, with what was sold then, even if nothing."""
     totals = _summed(facts, [key], "sales_amount", "profit")
     return join_on(calendar, totals, [key], "left").fillna(0, ["fact_rows", "quantity"])
+
+
+def age_group_sales(sales: DataFrame, customers: Table) -> DataFrame:
+    """Sales by year, gender and the decade of life in which the customer was on the day; null where it is unknown."""
+    known = customers.read().select("customer_id", "customer_gender", "customer_birth_dt")
+    aged = lookup_all(sales, [Lookup(known, ["customer_id"], bucketed=customers.is_bucketed)])
+    decades = F.floor((day_id("event_dt") - day_id(F.nullif("customer_birth_dt", F.lit(UNKNOWN_DATE)))) / 100_000)
+    return (
+        aged.withColumnRenamed("sales_dollar_amount", "sales_amount")
+        .groupBy(
+            F.year("event_dt").alias("sale_year"),
+            or_unknown("customer_gender").alias("gender"),
+            (decades * 10).cast(INT).alias("age_from"),
+        )
+        .agg(F.expr("count(*) AS sale_rows"), F.expr("sum(sales_quantity) AS quantity"), *money_totals("sales_amount"))
+    )
+
+
+def cost_drift(sales: DataFrame) -> DataFrame:
+    """Per month, how unit costs compare with their product's greatest on the last earlier day that had one.
+
+    Every such day starts a version of the product's cost, so a best seller has one for each day.
+    """
+    booked = sales.where("unit_cost_dollar_amount IS NOT NULL")
+    daily = booked.selectExpr("product_id", "event_dt + 1 AS start_dt", "unit_cost_dollar_amount AS last_cost")
+    costs = BinnedVersions(materialize(build_history(daily, ["product_id"], "last_cost")), ["product_id"])
+    binned, last_cost = costs.lookup_for(sales, "event_dt")
+    return (
+        lookup_all(binned, [last_cost])
+        .withColumn("rise", F.expr("unit_cost_dollar_amount - last_cost"))
+        .withColumn("added_cost", F.expr("rise * sales_quantity"))
+        .groupBy(year_month("event_dt").alias("year_month"))
+        .agg(
+            F.expr("count(*) AS sale_rows"),
+            F.expr("count(rise) AS compared"),
+            F.expr("count_if(rise > 0) AS dearer"),
+            F.expr("count_if(rise < 0) AS cheaper"),
+            *money_totals("added_cost"),
+        )
+    )

@@ -17,13 +17,15 @@ from tillhouse.operators.calendars import (
     month_start,
     time_dimension,
 )
-from tillhouse.plans import reports
+from tillhouse.plans import customer_changes, reports
 from tillhouse.plans.category_model import name_examples, propose_categories
 from tillhouse.plans.demand_forecast import daily_demand, forecast_demand
 from tillhouse.plans.fact import opening_window
-from tillhouse.queries.replay import MID_YEAR_RUN
+from tillhouse.queries.replay import MID_YEAR_RUN, adopting_run
 from tillhouse.queries.star import FACT_RUN, StoredSales, stored_customers
+from tillhouse.sources.compaction import compact
 from tillhouse.sources.feeds import read_lines
+from tillhouse.sources.parquet import read_table
 
 
 def monthly_sales_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +56,20 @@ def sales_by_customer_geography(spark: SparkSession, data_dir: str, run_date: da
     return reports.customer_geography(facts, stored_customers(spark, data_dir))
 
 
+def sales_by_customer_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly sales by gender and age group, joined to a customer dimension that is kept in buckets."""
+    run = adopting_run(spark, data_dir, *customer_changes.DIMENSION.inputs)
+    customer_changes.refresh_dimension(run)
+    customers = customer_changes.DIMENSION.table(run.warehouse)
+    compact(customers)
+    return reports.age_group_sales(read_table(spark, data_dir, "core_sales"), customers)
+
+
+def cost_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sales of each month cost more or less than their product last did, and what that added up to."""
+    return reports.cost_drift(read_table(spark, data_dir, "core_sales"))
+
+
 def sales_by_weekday_and_hour(spark: SparkSession, data_dir: str, run_date: date = FACT_RUN) -> DataFrame:
     """When each channel sells, by weekday and hour."""
     window = opening_window(run_date)

@@ -147,3 +147,30 @@ FROM (
     WHERE time_day_id BETWEEN 20220101 AND 20231130 GROUP BY ALL
 ) means, (SELECT range::DATE AS sale_date FROM range(DATE '2023-12-01', DATE '2024-01-01', INTERVAL 1 DAY))
 """
+
+AGE_GROUP_SALES = """
+SELECT year(event_dt)::INTEGER AS sale_year, coalesce(customer_gender, 'n.a.') AS gender,
+    (10 * floor(age / 10))::INTEGER AS age_from, count(*) AS sale_rows, sum(sales_quantity)::BIGINT AS quantity,
+    sum(sales_dollar_amount) AS sales_amount
+FROM (
+    SELECT *, nullif(customer_birth_dt, DATE '1900-01-01') AS born,
+        year(event_dt) - year(born) - (strftime(event_dt, '%m%d') < strftime(born, '%m%d'))::INTEGER AS age
+    FROM core_sales LEFT JOIN (FROM core_customers WHERE customer_id != -1) USING (customer_id)
+)
+GROUP BY ALL
+"""
+
+MONTHLY_COST_DRIFT = """
+WITH daily AS (
+    SELECT product_id, event_dt AS booked_on, max(unit_cost_dollar_amount) AS last_cost
+    FROM core_sales WHERE unit_cost_dollar_amount IS NOT NULL GROUP BY ALL
+), rises AS (
+    SELECT event_dt, sales_quantity, unit_cost_dollar_amount::DECIMAL(20, 2) - last_cost AS rise
+    FROM core_sales sale ASOF LEFT JOIN daily ON sale.product_id = daily.product_id AND event_dt > booked_on
+)
+SELECT strftime(event_dt, '%Y_%m') AS year_month, count(*) AS sale_rows, count(rise) AS compared,
+    count(*) FILTER (rise > 0) AS dearer, count(*) FILTER (rise < 0) AS cheaper,
+    sum(rise * sales_quantity) AS added_cost
+FROM rises
+GROUP BY ALL
+"""
