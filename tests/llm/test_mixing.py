@@ -37,6 +37,17 @@ def test_the_tree_deals_every_ticket_once_to_equal_shards(spark):
     assert np.std([row.blocks for row in shares if row.source_no == 0]) == pytest.approx(7.7, rel=0.35)
 
 
+def test_sources_in_groups_of_groups_are_dealt_exactly_and_as_by_a_shuffle(spark):
+    quotas = np.array([4000 if source == 17_000 else source % 4 for source in range(20_000)])
+    given = spark.range(len(quotas)).selectExpr("id AS source_no", "if(id = 17000, 4000, id % 4) AS quota")
+    shares = split_quotas(given, 8, seed=2).collect()
+    tickets = sorted((row.source_no, row.first_ticket + n) for row in shares for n in range(row.blocks))
+    assert tickets == [(source, ticket) for source, quota in enumerate(quotas) for ticket in range(quota)]
+    assert set(Counter(row.shard for row in shares for _ in range(row.blocks)).values()) == {quotas.sum() // 8}
+    together = sum(row.blocks == quotas[row.source_no] == 2 for row in shares)
+    assert together == pytest.approx(5000 / 8, rel=0.15)
+
+
 def test_the_excess_of_full_sources_is_shared_again(spark):
     sizes = table(spark, "source string; size bigint", [("a", 10), ("b", 100), ("c", 800), (None, 90), ("d", 0)])
     weights = table(spark, WEIGHTS, [("a", 2), ("b", 1), ("c", 1), (None, None), ("d", 1), ("absent", 5)])
@@ -44,6 +55,26 @@ def test_the_excess_of_full_sources_is_shared_again(spark):
     assert bag(targets, "source", "target") == bag([("a", 30), ("b", 300), ("c", 670), (None, 0), ("d", 0)])
 
 
+def test_targets_and_draws_equal_plain_resharing_and_a_walk_along_each_source(spark):
+    rows = [(n, "w " * (n % 17), f"s{int(n**0.25)}") for n in range(600)]
+    corpus = documents(spark, rows)
+    weights = cycling_weights(corpus, (1, 2, 3))
+    ranks = dict(corpus.selectExpr("doc_id", "xxhash64(0, doc_id)").collect())
+    sizes = Counter(source for n, _, source in rows for _ in range(n % 17))
+    open_weights, targets = dict(weights.collect()), {}
+    while open_weights:
+        level = (sizes.total() - sum(targets.values())) / sum(open_weights.values())
+        full = {name: 3 * sizes[name] for name, weight in open_weights.items() if level * weight > 3 * sizes[name]}
+        targets |= full or {source: level * weight for source, weight in open_weights.items()}
+        open_weights = {source: weight for source, weight in open_weights.items() if source not in targets}
+    taken, walked = Counter(), Counter()
+    for n, _, source in sorted(rows, key=lambda row: ranks[row[0]]) * 3:
+        taken[n] += n % 17 * (walked[source] + n % 17 // 2 < targets[source])
+        walked[source] += n % 17
+    usage = mix_sources(corpus, weights, min_shards=2, block_words=32).usage()
+    assert bag(usage, "doc_id", "target", "taken") == bag([(n, targets[source], taken[n]) for n, _, source in rows])
+
+
 def test_weights_cycle_in_code_point_order_with_null_last(spark):
     corpus = documents(spark, [(1, "", source) for source in ("é", None, "a", "Z", "a", "")])
     assert dict(cycling_weights(corpus, (1, 2, 3)).collect()) == {"": 1, "Z": 2, "a": 3, "é": 1, None: 2}

@@ -6,16 +6,22 @@ its share of every source without touching a block (Sanders et al., "Efficient p
 sampling", 2018). The totals of each source and of each shard come out exact.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.sampling import uniform
+from tillhouse.operators.rows import stack
 
 # Outcomes further from the mean than this many times (standard deviation + 1) are too rare for a double to draw.
 _REACH = 12
 
 # The tree's nodes are spread over the cluster anew after this many levels.
-_LEVELS_PER_STAGE = 5
+_LEVELS_PER_STAGE = 3
+
+# The most sources, or groups of sources, that one node of a tree draws from.
+GROUP_SIZE = 128
 
 
 def hypergeometric(good: Column, bad: Column, draws: Column, seed: Column) -> Column:
@@ -48,42 +54,64 @@ def multivariate_hypergeometric(counts: Column, total: Column, draws: Column, se
     def state(pool: Column, wanted: Column, taken: Column) -> Column:
         return F.struct(pool.alias("pool"), wanted.alias("wanted"), taken.alias("taken"))
 
-    def take(urn: Column, count: Column) -> Column:
-        rest = urn["pool"] - count
-        drawn = hypergeometric(count, rest, urn["wanted"], F.xxhash64(seed, F.size(urn["taken"])))
+    def take(urn: Column, own: Column) -> Column:
+        rest = urn["pool"] - own
+        drawn = hypergeometric(own, rest, urn["wanted"], F.xxhash64(seed, F.size(urn["taken"])))
         # Passing the draw through an array of one computes it once for its two uses.
         return F.transform(F.array(drawn), lambda k: state(rest, urn["wanted"] - k, F.array_append(urn["taken"], k)))[0]
 
     return F.aggregate(counts, state(total, draws, F.array().cast("array<bigint>")), take)["taken"]
 
 
+def _split_groups(members: DataFrame, rooms: DataFrame, shards: int, seed: Column) -> DataFrame:
+    """Deal each `member`'s `blocks` to the shards, so that its `group` fills exactly the `room` it has in each.
+
+    A node holds those members of one group that have blocks in its shards, and the group's room there.
+    """
+    shares = "sort_array(collect_list(struct(member, 0L AS first_ticket, blocks))) AS shares"
+    nodes = members.groupBy("group").agg(F.expr(shares)).join(rooms, "group").withColumn("shard", F.lit(0))
+    total, wanted = (F.expr(f"aggregate({counts}, 0L, (sum, count) -> sum + count)") for counts in ("room", "low_room"))
+    node = F.xxhash64(seed, "group", "shard", F.size("room"))
+
+    def child(shard: str, room: str, first_ticket: str, blocks: str) -> str:
+        share = f"named_struct('member', own.member, 'first_ticket', {first_ticket}, 'blocks', {blocks})"
+        kept = f"filter(zip_with(shares, drawn, (own, low) -> {share}), share -> share.blocks > 0)"
+        return f"named_struct('shard', {shard}, 'room', {room}, 'shares', {kept})"
+
+    low = child("shard", "low_room", "own.first_ticket", "low")
+    high = child("shard + half", "slice(room, half + 1, size(room))", "own.first_ticket + low", "own.blocks - low")
+    for level in range((shards - 1).bit_length()):
+        if level % _LEVELS_PER_STAGE == 0:
+            nodes = nodes.repartition(members.sparkSession.sparkContext.defaultParallelism, "group", "shard")
+        nodes = (
+            nodes.withColumn("half", F.expr("int(size(room) div 2)"))
+            .withColumn("low_room", F.expr("slice(room, 1, half)"))
+            .withColumn("drawn", multivariate_hypergeometric(F.col("shares.blocks"), total, wanted, node))
+            .selectExpr("group", f"inline(array({low}, {high}))")
+            .where("size(shares) > 0")
+        )
+    return nodes.selectExpr("shard", "inline(shares)").where("blocks > 0")
+
+
 def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     """Split each `quota` of blocks, given per `source_no` from 0 without gaps, among shards of equal size.
 
     A source's blocks hold tickets from 0. Each row of the result gives one `shard` the `blocks` tickets
-    of one source that start at `first_ticket`. A node of the tree holds two numbers per source.
+    of one source that start at `first_ticket`. Sources are taken in groups, and groups in groups: their
+    totals are dealt first, which is the same distribution, so no node holds more than GROUP_SIZE of them.
     """
-    nodes = quotas.agg(F.expr("sort_array(collect_list(struct(source_no, quota))).quota AS blocks")).selectExpr(
-        "0 AS shard", f"{shards} AS width", "transform(blocks, count -> 0L) AS first_ticket", "blocks"
-    )
-    total = F.expr("aggregate(blocks, 0L, (sum, count) -> sum + count)")
-    drawn = multivariate_hypergeometric(
-        F.col("blocks"), F.col("total"), F.expr("total * half div width"), F.xxhash64(F.lit(seed), "shard", "width")
-    )
-    low = "named_struct('shard', shard, 'width', half, 'first_ticket', first_ticket, 'blocks', drawn)"
-    high = """named_struct(
-        'shard', shard + half,
-        'width', width - half,
-        'first_ticket', zip_with(first_ticket, drawn, (a, b) -> a + b),
-        'blocks', zip_with(blocks, drawn, (a, b) -> a - b)
-    )"""
-    for level in range(1, (shards - 1).bit_length() + 1):
-        halved = nodes.withColumns({"half": F.expr("int(width div 2)"), "total": total}).withColumn("drawn", drawn)
-        nodes = halved.selectExpr(f"inline(array({low}, {high}))").where("width > 0")
-        if level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition(quotas.sparkSession.sparkContext.defaultParallelism, "shard")
-    return (
-        nodes.selectExpr("shard", "posexplode(arrays_zip(first_ticket, blocks)) AS (source_no, share)")
-        .select("shard", "source_no", "share.*")
-        .where("blocks > 0")
-    )
+    sources, total = quotas.selectExpr("count(*)", "coalesce(sum(quota), 0)").first()
+    each_shard = f"sequence(0, {shards - 1})"
+    even = f"{total}L * (shard + 1) div {shards} - {total}L * shard div {shards}"
+    rooms = quotas.sparkSession.range(1).selectExpr("id AS group", f"transform({each_shard}, shard -> {even}) AS room")
+    height = next(height for height in count(1) if GROUP_SIZE**height >= sources)
+    for level in reversed(range(height)):
+        member = F.expr(f"source_no div {GROUP_SIZE**level} AS member")
+        members = quotas.groupBy(member).agg(F.expr("sum(quota) AS blocks"))
+        grouped = members.withColumn("group", F.expr(f"member div {GROUP_SIZE}"))
+        dealt = _split_groups(grouped, rooms.hint("merge"), shards, F.lit([seed, level]))
+        unused = members.selectExpr("member", f"explode({each_shard}) AS shard", "0L AS blocks")
+        per_shard = stack([dealt, unused]).groupBy("member", "shard").agg(F.expr("sum(blocks) AS blocks"))
+        in_order = F.expr("sort_array(collect_list(struct(shard, blocks))).blocks AS room")
+        rooms = per_shard.groupBy(F.expr("member AS group")).agg(in_order)
+    return dealt.selectExpr("shard", "member AS source_no", "first_ticket", "blocks")

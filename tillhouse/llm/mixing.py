@@ -8,7 +8,8 @@ half a document at most. Until the texts are wanted, all of this runs on ids and
 
 Null is a source like any other. Documents without words, and those of a source without a positive
 weight, are never drawn. Rows that share `doc_id` and `source`, null included, are drawn together as
-one document. The same rows and seed give the same mix, however they are partitioned.
+one document. The same rows and seed give the same mix, however they are partitioned. A text of any
+length is counted and taken whole, and an empty table gives an empty mix.
 """
 
 from collections.abc import Sequence
