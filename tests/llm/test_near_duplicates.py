@@ -122,3 +122,18 @@ def test_bands_reach_the_recall_they_are_chosen_for():
     assert found == pytest.approx(banding.recall(0.8), abs=0.025)
     with pytest.raises(ValueError, match="cannot reach"):
         Banding.for_recall(0.1, 0.9999, 8)
+
+
+def test_pages_that_share_only_a_template_never_reach_a_tile(spark, texts_in_tiles):
+    pages = [" ".join(words(70, "template") + words(30, number)) for number in range(3000)]
+    classes = similarity_classes(documents(spark, enumerate([*pages, pages[7] + " more"])))
+    assert bag(classes.where("n_links > 0 OR class_id != doc_id")) == bag([(7, 7, 1), (3000, 7, 1)])
+    assert texts_in_tiles == [2]
+
+
+def test_classes_of_odd_rows_and_of_none(spark):
+    long = " ".join(words(150_000, 1))
+    rows = [(1, long), (2, f"{long} end"), (3, "one text"), (3, "another text"), (None, "no id")]
+    classes = similarity_classes(documents(spark, rows, clashing=["class_id", "size", "ngram", "text_id"]))
+    assert bag(classes) == bag([(1, 1, 1), (2, 1, 1), (3, 3, 0)])
+    assert similarity_classes(documents(spark, [])).collect() == []

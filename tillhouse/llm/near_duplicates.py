@@ -1,7 +1,8 @@
 """The self-join of documents by the Jaccard similarity of their word n-grams, and its classes.
 
 1. Exact copies collapse into one text, so a group of copies costs no more than one document.
-2. Texts are shuffled on their MinHash band hashes; those that share a bucket are candidates.
+2. Texts are shuffled on their MinHash band hashes; those that share a bucket are candidates. A candidate
+   that shares too few n-grams with all others together is dropped, as are pages with only a template in common.
 3. Each candidate joins the family of its largest bucket, and families are cut into bounded blocks.
 4. The texts of a family of several blocks are each compared with its centres, which fill one block at
    most. Those close to a centre are its core, and are proven to belong together without being compared
@@ -13,6 +14,7 @@
 
 Null texts are empty, and texts without words are copies of each other. Rows without a `doc_id` take
 no part. Rows that share a `doc_id` are one document, which has one of their texts, the same every time.
+Texts of any length are compared whole, and an empty table gives no row.
 """
 
 from dataclasses import dataclass
@@ -107,6 +109,27 @@ def _with_text(candidates: DataFrame, documents: DataFrame) -> DataFrame:
     return texts.join(candidates.hint("merge"), key).dropDuplicates(key).drop("fingerprint")
 
 
+def _without_loners(candidates: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The candidates but those with so many n-grams that no other has that they cannot reach the threshold."""
+
+    @F.arrow_udf("array<bigint>")
+    def ngram_sets(texts: pa.Array) -> pa.Array:
+        return pa.array([ngram_set(text, join.n).view(np.int64) for text in each_text(texts)], pa.list_(pa.int64()))
+
+    # Before an inner explode, Spark would make the sets a second time to filter out empty ones.
+    loners = (
+        candidates.select("text_id", ngram_sets("text").alias("members"))
+        .selectExpr("text_id", "size(members) AS size", "explode_outer(members) AS ngram")
+        .groupBy("ngram")
+        .agg(F.expr("count(*) AS texts"), F.expr("first(text_id) AS text_id"), F.expr("first(size) AS size"))
+        .where("texts = 1")
+        .groupBy("text_id", "size")
+        .count()
+        .where((F.col("size") - F.col("count")) / F.col("size") < join.threshold)
+    )
+    return materialize(candidates.join(loners.select("text_id").hint("merge"), "text_id", "anti"))
+
+
 def _in_blocks(candidates: DataFrame, group: list[str], join: JaccardJoin) -> DataFrame:
     """Each candidate with the number of `parts` that its group is cut into, and its own `part`."""
     weight = f"CAST(greatest(ngrams / {join.block_ngrams}, 1 / {join.block_texts}) AS decimal(20, 9))"
@@ -227,6 +250,7 @@ def _classified(documents: DataFrame, join: JaccardJoin, all_links: bool) -> Dat
         )
         entries = materialize(_shared_buckets(texts))
         candidates = materialize(_with_text(_families(entries, join).join(texts.drop("buckets"), "text_id"), documents))
+        candidates = _without_loners(candidates, join)
         cores = materialize(_cores(candidates, join, all_links))
         tiles = _tile_forests(candidates, _meetings(candidates, cores, entries, join), join)
         forests = materialize(tiles.union(_core_forests(cores)))
