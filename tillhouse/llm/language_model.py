@@ -2,7 +2,7 @@
 
 The model holds every n-gram of every training document and is never in one place. Each chunk of
 documents gets the counts it needs, builds the part of the backoff automaton that its texts can reach,
-and walks them through it. Memory per task depends on the chunk size alone.
+and walks them through it. A text is never cut, so a task holds a chunk or, if that is longer, one text.
 """
 
 from math import ceil
