@@ -34,7 +34,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document from none to three times, so that its source comes to its share of the words."""
+    """Take each document from none to three times, so that its source comes to its share of the words.
+
+    A document without words is never taken.
+    """
     return mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHTS)).apply(docs)
 
 
