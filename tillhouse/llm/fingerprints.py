@@ -13,6 +13,7 @@ further columns do not matter, and an empty table gives an empty result.
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,16 @@ def _shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return (shingles >> np.uint64(1)).view(np.int64)
 
 
+def _merged_parts(text: str, k: int, shingle_words: int, part_chars: int) -> np.ndarray:
+    sketch, words = np.empty(0, np.int64), np.empty(0, np.uint64)
+    for part in _parts(text, part_chars):
+        carried = words[max(len(words) - shingle_words + 1, 0) :]
+        words = np.concatenate([carried, word_hashes(part.lower().encode().split())])
+        hashes = np.sort(np.concatenate([sketch, _shingle_hashes(words, shingle_words)]))
+        sketch = hashes[np.diff(hashes, prepend=-1) != 0][:k].copy()
+    return sketch if len(sketch) else _shingle_hashes(words, len(words))
+
+
 @dataclass(frozen=True)
 class BottomK:
     """Sketches of `k` hashes over shingles of `shingle_words` words, and what can be estimated from them.
@@ -63,22 +74,14 @@ class BottomK:
 
     def sketch(self, text: Column) -> Column:
         """The sketch of a whole text."""
+        sketch_of = partial(_merged_parts, k=self.k, shingle_words=self.shingle_words, part_chars=self.part_chars)
 
         @F.arrow_udf("array<bigint>")
         def bottom_k(texts: pa.Array) -> pa.Array:
-            return pa.array([self._merged_parts(text) for text in each_text(texts)], pa.list_(pa.int64()))
+            return pa.array([sketch_of(text) for text in each_text(texts)], pa.list_(pa.int64()))
 
         return bottom_k(text)
 
-    def _merged_parts(self, text: str) -> np.ndarray:
-        sketch, words = np.empty(0, np.int64), np.empty(0, np.uint64)
-        for part in _parts(text, self.part_chars):
-            carried = words[max(len(words) - self.shingle_words + 1, 0) :]
-            words = np.concatenate([carried, word_hashes(part.lower().encode().split())])
-            hashes = np.sort(np.concatenate([sketch, _shingle_hashes(words, self.shingle_words)]))
-            sketch = hashes[np.diff(hashes, prepend=-1) != 0][: self.k].copy()
-        return sketch if len(sketch) else _shingle_hashes(words, len(words))
-
     def merge(self, *sketches: Column) -> Column:
         """The sketch of all shingles behind the given sketches."""
         return F.slice(F.sort_array(F.array_distinct(F.concat(*sketches))), 1, self.k)
