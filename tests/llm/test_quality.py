@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose, words
 from tests.support import bag, final_plan, table
+from tillhouse.llm import quality
 from tillhouse.llm.quality import FourierFeatures, fit_quality_model, isotonic_curve
 from tillhouse.llm.text_statistics import text_statistics
 
@@ -76,3 +77,20 @@ def test_statistics():
     assert not any(text_statistics(""))
     found = text_statistics("Go go go.\nGo go go.\n#1")
     assert (found.capitals, found.symbols, found.repeated_lines, found.repeated_pairs) == (2 / 22, 1 / 22, 1 / 3, 2 / 7)
+
+
+def test_the_fit_equals_ridge_regression_on_one_machine_with_explicit_leaving_out(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_EXAMPLES_PER_TASK", 20)
+    rows = [(doc_id, text, good ^ (doc_id % 7 == 0)) for doc_id, text, good in labelled_texts(70)]
+    labels = table(spark, LABELS, [(doc_id, good) for doc_id, _, good in rows])
+    model = fit_quality_model(documents(spark, [row[:2] for row in rows]), labels, frequencies=16)
+    design = model.features(np.array([text_statistics(text) for _, text, _ in rows]))
+    truth = np.array([good for *_, good in rows])
+
+    def fitted(used):
+        return np.linalg.solve(design[used].T @ design[used] + 0.1 * np.eye(33), design[used].T @ truth[used])
+
+    assert model.weights == pytest.approx(fitted(slice(None)), abs=1e-9)
+    left_out = np.round([256 * design[row] @ fitted(np.arange(70) != row) for row in range(70)]) / 256
+    points = [(score, (left_out == score).sum(), truth[left_out == score].sum()) for score in np.unique(left_out)]
+    assert np.array([model.knots, model.levels]) == pytest.approx(np.array(isotonic_curve(points)))
