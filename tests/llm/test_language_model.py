@@ -8,7 +8,7 @@ from math import log10
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, prose
 from tests.support import bag
 from tillhouse.llm.language_model import score_documents
 
@@ -67,6 +67,17 @@ def test_scores_equal_the_formula(spark, order, chunk_tokens):
         assert {name: row[name] for name in expected} == pytest.approx(expected, rel=1e-10)
 
 
+def test_the_score_by_others_equals_a_model_learnt_without_the_row(spark):
+    texts = [*(prose(60, n % 25) for n in range(30)), None, "", "only only here " * 200, prose(60, "held out")]
+    corpus = documents(spark, enumerate(texts), clashing=["others_score"])
+    scored = sorted(score_documents(corpus, F.col("doc_id") < 33, chunk_tokens=500).collect())
+    without = [CountedModel(texts[:n] + texts[n + 1 : 33], 3).figures(text)["score"] for n, text in enumerate(texts)]
+    assert [row.others_score for row in scored] == pytest.approx(without, rel=1e-10)
+
+    per_token = [row.others_score / row.n_tokens for row in scored]
+    assert min(per_token[:5] + per_token[25:30]) > max(per_token[5:25]) + 1
+
+
 def test_the_formula_is_a_distribution():
     model = CountedModel(["a b a c", "b a", ""], 3)
     for history in [("<the start>", "<the start>"), ("b", "a"), ("c", "a"), ("new", "new")]:
@@ -76,4 +87,5 @@ def test_the_formula_is_a_distribution():
 
 def test_nothing_to_learn_from(spark):
     assert score_documents(documents(spark, []), F.lit(True)).collect() == []
-    assert bag(score_documents(documents(spark, [(1, "a b")]), F.lit(False))) == bag([(1, False, 3, 0, 0.0, 0.0, 0)])
+    scored = score_documents(documents(spark, [(1, "a b")]), F.lit(False))
+    assert bag(scored) == bag([(1, False, 3, 0, 0.0, 0.0, 0.0, 0)])

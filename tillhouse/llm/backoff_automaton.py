@@ -39,11 +39,14 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class TrainingTotals:
-    """The number of training documents, of their tokens, and of different tokens among these."""
+    """The number of training documents, of their tokens, and of different tokens among these.
 
-    documents: int
-    tokens: int
-    types: int
+    They are arrays where each token is scored by a model of its own.
+    """
+
+    documents: int | np.ndarray
+    tokens: int | np.ndarray
+    types: int | np.ndarray
 
 
 @dataclass(frozen=True)
@@ -60,11 +63,17 @@ class BackoffAutomaton:
 
     @classmethod
     def for_chunk(
-        cls, chunk: Chunk, counts: Sequence[np.ndarray], totals: TrainingTotals, smoothing: Smoothing
+        cls,
+        chunk: Chunk,
+        ngrams: Sequence[np.ndarray],
+        counts: Sequence[np.ndarray],
+        totals: TrainingTotals,
+        smoothing: Smoothing,
     ) -> "BackoffAutomaton":
         """The part of the corpus's automaton that a chunk can reach, from the counts of its n-grams by length.
 
-        The states of each length are its n-grams in order and then the history at the start of a text.
+        `ngrams` tells, for each length, which n-gram ends at each token. The states of each length are its
+        n-grams in order and then the history at the start of a text.
         """
         order, alphabet, end = len(counts), len(chunk.vocabulary), chunk.tokens[-1]
         first_state = np.cumsum([0, 1, *(len(level) + 1 for level in counts[:-1])])
@@ -89,7 +98,7 @@ class BackoffAutomaton:
             failures.append((np.log10(prior / (seen + prior)), np.append(shorter + suffixes, first_state[length] - 1)))
             before = np.roll(places, 1)
             before[chunk.starts] = len(count)
-            longer = chunk.ngrams(length + 1)[1]
+            longer = ngrams[length]
             example = np.empty(len(counts[length]), np.int64)
             example[longer] = np.arange(len(longer))
             histories, suffixes, labels, places = before[example], places[example], chunk.tokens[example], longer

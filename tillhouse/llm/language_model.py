@@ -21,7 +21,32 @@ from tillhouse.sources.scratch import materialize_measured
 
 CHUNK_TOKENS = 1 << 20
 
-_SCORES = "doc_id bigint, training boolean, n_tokens bigint, n_known bigint, base_score double, score double"
+_SCORES = """
+    doc_id bigint, training boolean, n_tokens bigint, n_known bigint,
+    base_score double, score double, others_score double
+"""
+
+
+def _chances_by_others(
+    chunk: Chunk, ngrams: list[np.ndarray], counts: list[np.ndarray], totals: TrainingTotals, smoothing: Smoothing
+) -> np.ndarray:
+    """Each token's probability if its own document had not been learnt from.
+
+    That is another model for every document, so the smoothing is applied to the lowered counts directly.
+    """
+    own = chunk.own_counts(chunk.tokens)
+    others = counts[0][chunk.tokens] - own
+    # The occurrences of a word that no other document has add up to one type.
+    sole = np.add.reduceat(np.divide(others == 0, own, out=np.zeros(len(own)), where=own > 0), chunk.starts).round()
+    left = (totals.documents - chunk.training, totals.tokens - chunk.sizes * chunk.training, totals.types - sole)
+    rest = TrainingTotals(*(np.repeat(total, chunk.sizes) for total in left))
+    chances = smoothing.unigrams(others, rest)
+    for ending, count in zip(ngrams[1:], counts[1:]):
+        seen = np.roll(others, 1)
+        seen[chunk.starts] = rest.documents[chunk.starts]
+        others, prior = count[ending] - chunk.own_counts(ending), smoothing.prior(seen)
+        chances = (others + prior * chances) / (seen + prior)
+    return chances
 
 
 def _scores(chunk: Chunk, answers: pa.Table, order: int, totals: TrainingTotals, smoothing: Smoothing) -> pa.Table:
@@ -29,10 +54,12 @@ def _scores(chunk: Chunk, answers: pa.Table, order: int, totals: TrainingTotals,
         pc.list_flatten(answers.filter(pc.equal(answers["length"], length)).sort_by("bucket")["counts"]).to_numpy()
         for length in range(1, order + 1)
     ]
+    ngrams = [chunk.ngrams(length)[1] for length in range(1, order + 1)]
     per_token = {
         "n_known": (counts[0] > 0).astype(np.int64)[chunk.tokens],
         "base_score": np.log10(smoothing.unigrams(counts[0], totals))[chunk.tokens],
-        "score": BackoffAutomaton.for_chunk(chunk, counts, totals, smoothing).walk(chunk.tokens),
+        "score": BackoffAutomaton.for_chunk(chunk, ngrams, counts, totals, smoothing).walk(chunk.tokens),
+        "others_score": np.log10(_chances_by_others(chunk, ngrams, counts, totals, smoothing)),
     }
     sums = {name: np.add.reduceat(values, chunk.starts) for name, values in per_token.items()}
     return pa.table({"doc_id": chunk.doc_ids, "training": chunk.training, "n_tokens": chunk.sizes, **sums})
@@ -50,6 +77,8 @@ def score_documents(
     Tokens are a text's words, with A to Z in lower case, and then one end. The result has a row for every
     row given: `doc_id`, `training`, `n_tokens`, `n_known` (those seen in training), `train_tokens`, and the
     text's log10 probability under single tokens (`base_score`) and under the model (`score`).
+    A training text scores well just because it was learnt. `others_score` leaves the row's own counts out,
+    which puts training and other texts on one scale, where those that have a copy stand out.
 
     A null or empty text is just the end, a null `training` is false, and repeated rows are learnt from as
     often as they occur. Ids are only passed through. Without any training text, every score is 0.

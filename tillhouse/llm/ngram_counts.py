@@ -73,6 +73,12 @@ class Chunk:
         distinct, places = np.unique(hashes, return_inverse=True)
         return distinct, places.astype(np.int32)
 
+    def own_counts(self, ngrams: np.ndarray) -> np.ndarray:
+        """What each token's own document adds to the training count of the n-gram that ends there."""
+        keys = np.repeat(np.arange(len(self.sizes)) << 32, self.sizes) | ngrams
+        _, places, repeats = np.unique(keys, return_inverse=True, return_counts=True)
+        return repeats[places] * np.repeat(self.training, self.sizes)
+
 
 def chunk_documents(documents: DataFrame, chunk_tokens: int) -> DataFrame:
     """Rows of `doc_id`, `training` and `text` as chunks of about `chunk_tokens`, to be written before use.

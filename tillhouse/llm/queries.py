@@ -128,10 +128,20 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its log10 probability under a trigram model of the training folds."""
+    """Every document with its log10 probability under a trigram model of the training folds.
+
+    `others_score_per_token` leaves the document's own counts out, and is the figure to filter by.
+    """
     scores = score_documents(read_table(spark, data_dir, "documents"), ~in_fold(LANGUAGE_MODEL_TEST_FOLD))
     return scores.selectExpr(
-        "doc_id", "NOT training AS held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+        "doc_id",
+        "NOT training AS held_out",
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        "others_score / n_tokens AS others_score_per_token",
     )
 
 
