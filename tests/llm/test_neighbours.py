@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import bag
 from tillhouse.llm.centroid_graph import CentroidGraph, balanced_centroids, distances
+from tillhouse.llm.list_splitting import list_entries, list_sizes
 from tillhouse.llm.neighbours import IndexSettings, build_index
 
 
@@ -27,6 +28,14 @@ def one_third_equal(draw):
     return np.where(np.arange(4000)[:, None] % 3 == 0, 0.3, clustered(draw))
 
 
+def true_neighbours(points, queries):
+    truth = set()
+    for query in queries:
+        order = np.argsort(np.linalg.norm(points - points[query], axis=1), kind="stable")
+        truth |= {(query, other) for other in order[order != query][:10]}
+    return truth
+
+
 @pytest.mark.parametrize(("shape", "most_lists"), [(clustered, 0.2), (even, 0.7), (one_third_equal, 0.3)])
 def test_recall_against_brute_force(spark, shape, most_lists):
     points = shape(np.random.default_rng(1)).astype(np.float32).astype(np.float64)
@@ -38,15 +47,30 @@ def test_recall_against_brute_force(spark, shape, most_lists):
     found = sorted(index.search(vectors.where("vec_id % 50 = 0")).collect())
     assert [row[:2] for row in found] == [(query, rank) for query in range(0, 4000, 50) for rank in range(1, 11)]
     assert found == sorted(found, key=lambda row: (row.query_id, row.score, row.vec_id))
-    truth = set()
-    for query in range(0, 4000, 50):
-        order = np.argsort(np.linalg.norm(points - points[query], axis=1), kind="stable")
-        truth |= {(query, other) for other in order[order != query][:10]}
+    truth = true_neighbours(points, range(0, 4000, 50))
     assert len(truth & {(row.query_id, row.vec_id) for row in found}) >= 0.93 * len(truth)
     exact = [np.linalg.norm(points[row.query_id] - points[row.vec_id]) for row in found]
     assert [row.score for row in found] == pytest.approx(exact, abs=1e-12)
 
 
+@pytest.mark.parametrize(("shape", "fanout", "long_lists"), [(clustered, 8, 0), (one_third_equal, 256, 3)])
+def test_lists_stay_short_when_the_vectors_outgrow_the_graph(spark, shape, fanout, long_lists):
+    points = shape(np.random.default_rng(1)).astype(np.float32).astype(np.float64)
+    vectors = embeddings(spark, enumerate(points.tolist()))
+    settings = IndexSettings(list_size=16, max_list_size=96, fanout=fanout, graph_size=4, page_size=300)
+    index = build_index(vectors, settings=settings)
+    sizes = list_sizes(index.postings)
+    assert len(index.levels) >= 2 and index.postings.where("size(lists) BETWEEN 1 AND 3").count() == 4000
+    assert sizes.where("size > 96").count() <= long_lists and index.recall >= 0.95
+
+    queries = routed = vectors.where("vec_id % 50 = 0")
+    found, truth = index.search(queries).collect(), true_neighbours(points, range(0, 4000, 50))
+    assert len(found) == len(truth) and len(truth & {(row.query_id, row.vec_id) for row in found}) >= 0.93 * len(truth)
+    for level in (index.router, *index.levels):
+        routed = level.route(routed)
+    assert list_entries(routed).join(sizes, "list").count() < 0.25 * queries.count() * sizes.count()
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 1]), (2, [4, 5]), (1, [5, 4]), (1, [5, 4]), (3, [1, 1])]
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("inf"), 1], [1, 2, 3]]

@@ -4,6 +4,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Each centroid is linked to this many others.
 DEGREE = 24
@@ -15,6 +17,12 @@ _BISECTION_STEPS = 8
 _SETTLING_STEPS = 3
 
 
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as rows in double precision."""
+    values = np.asarray(pc.list_flatten(vectors), np.float64)
+    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
+
+
 def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The Euclidean distance of every left vector from every right one, up to rounding."""
     squares = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T

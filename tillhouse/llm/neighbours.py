@@ -5,7 +5,8 @@ of its nearest centroid and, if it lies near a boundary, to further ones. A quer
 centroids in a graph and searches the lists of those within some ratio of the least distance. Neither
 their number nor the ratio is guessed: the index finds the true neighbours of some probe vectors by
 brute force and takes the least that reach the wanted recall on them. The clearer the data cluster,
-the less is searched.
+the less is searched. Lists that outgrow their centroids are split in further levels, which a query
+descends in the same way; see `list_splitting`.
 
 Only vectors of one length are compared. Those of another length than most form one list per length, which
 is searched in full; an exact search treats all vectors so. Vectors that are null, zero, without an id, or
@@ -23,8 +24,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.centroid_graph import DEGREE, CentroidGraph, balanced_centroids, distances, relative, slices
+from tillhouse.llm.centroid_graph import (
+    DEGREE,
+    CentroidGraph,
+    as_matrix,
+    balanced_centroids,
+    distances,
+    relative,
+    slices,
+)
+from tillhouse.llm.list_splitting import Level, list_entries, split_lists
 from tillhouse.llm.sampling import bounded_sample
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize, materialize_measured
 
 _FOUND = "query_id bigint, found array<struct<score: double, vec_id: bigint>>"
@@ -34,14 +45,17 @@ _FOUND = "query_id bigint, found array<struct<score: double, vec_id: bigint>>"
 class IndexSettings:
     """How an index is built.
 
-    It has one list per `list_size` vectors, but at most `max_lists`, fitted on at most `max_sample` vectors;
-    these two bound what is collected and what every task holds. A vector is posted to up to `replicas` lists
-    within `boundary_ratio` of its nearest. `probes` vectors measure the recall. One task compares about
-    `page_size` postings with about `batch_size` queries at a time, however long a list is.
+    It has one list per `list_size` vectors. The graph holds up to `graph_size` centroids, fitted on at most
+    `max_sample` vectors; these two bound what is collected and what every task holds. A vector is posted to up
+    to `replicas` lists within `boundary_ratio` of its nearest. A list of over `max_list_size` postings is split
+    into at most `fanout` parts, and these again, so the number of lists has no bound. `probes` vectors measure
+    the recall. One task compares about `page_size` postings with about `batch_size` queries at a time.
     """
 
     list_size: int = 64
-    max_lists: int = 4096
+    max_list_size: int = 512
+    fanout: int = 256
+    graph_size: int = 4096
     max_sample: int = 65_536
     replicas: int = 3
     boundary_ratio: float = 1.05
@@ -58,18 +72,13 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     return usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    values = np.asarray(pc.list_flatten(vectors), np.float64)
-    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
-
-
 def _closest(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     """Each query's `k` nearest candidates other than itself, ties to the smaller id.
 
     A matrix product only draws up a shortlist, with a margin for its rounding. Scores are computed directly.
     """
-    ids, points = candidates["vec_id"].to_numpy(), _matrix(candidates["embedding"])
-    query_ids, targets = queries["vec_id"].to_numpy(), _matrix(queries["embedding"])
+    ids, points = candidates["vec_id"].to_numpy(), as_matrix(candidates["embedding"])
+    query_ids, targets = queries["vec_id"].to_numpy(), as_matrix(queries["embedding"])
     found = [[] for _ in query_ids]
     for rows in slices(np.arange(len(query_ids) if len(ids) else 0)):
         rough = distances(targets[rows], points)
@@ -95,9 +104,9 @@ def _lists_by_length(vectors: pa.Array, graph: CentroidGraph, route: Callable[[n
     """The lists that `route` picks for vectors as long as the centroids. A vector of length n else has list -n."""
     lengths = np.asarray(pc.list_value_length(vectors))
     is_usual = lengths == graph.centroids.shape[1]
-    routed = iter(route(_matrix(vectors.filter(is_usual))))
+    routed = iter(route(as_matrix(vectors.filter(is_usual))))
     lists = [next(routed).tolist() if usual else [-length] for usual, length in zip(is_usual, lengths.tolist())]
-    return pa.array(lists, pa.list_(pa.int32()))
+    return pa.array(lists, pa.list_(pa.int64()))
 
 
 def exact_neighbours(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
@@ -132,6 +141,15 @@ class Router:
             lists += [self.list_ids[nodes[kept]] for nodes, kept in zip(found, wanted)]
         return lists
 
+    def route(self, queries: DataFrame) -> DataFrame:
+        """The queries with the `lists` to search."""
+
+        @F.arrow_udf("array<bigint>")
+        def lists_to_search(vectors: pa.Array) -> pa.Array:
+            return _lists_by_length(vectors, self.graph, self.lists_for)
+
+        return materialize(queries.withColumn("lists", lists_to_search("embedding")))
+
 
 @dataclass(frozen=True)
 class PostingIndex:
@@ -139,6 +157,7 @@ class PostingIndex:
 
     postings: DataFrame
     router: Router
+    levels: list[Level]
     settings: IndexSettings
     recall: float
 
@@ -150,22 +169,18 @@ class PostingIndex:
         """
         router, settings = self.router, self.settings
 
-        @F.arrow_udf("array<int>")
-        def lists_to_search(vectors: pa.Array) -> pa.Array:
-            return _lists_by_length(vectors, router.graph, router.lists_for)
-
         def scan(tile: pa.Table) -> pa.Table:
             return _closest(tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"])), router.k)
 
-        whole = F.array(-F.size("embedding"))
-        routed = usable_vectors(queries).withColumn("lists", whole if exact else lists_to_search("embedding"))
-        postings = self.postings.withColumn("lists", whole) if exact else self.postings
-        entries = (
-            materialize(routed)
-            .withColumn("asks", F.lit(True))
-            .unionByName(postings.withColumn("asks", F.lit(False)))
-            .selectExpr("* EXCEPT (lists)", "explode(lists) AS list")
-        )
+        routed, postings = usable_vectors(queries), self.postings
+        if exact:
+            whole = F.array(-F.size("embedding"))
+            routed, postings = materialize(routed.withColumn("lists", whole)), postings.withColumn("lists", whole)
+        else:
+            for level in (router, *self.levels):
+                routed = level.route(routed)
+        asking, stored = routed.withColumn("asks", F.lit(True)), postings.withColumn("asks", F.lit(False))
+        entries = list_entries(asking.unionByName(stored))
         # A list is cut into pages and its queries into batches; each page meets each batch once.
         cuts = entries.groupBy("list").agg(
             F.expr(f"ceil(count_if(NOT asks) / {settings.page_size}) AS pages"),
@@ -173,7 +188,7 @@ class PostingIndex:
         )
         own = "pmod(xxhash64(vec_id), if(asks, batches, pages))"
         tiles = (
-            entries.join(F.broadcast(cuts.where("batches > 0 AND pages > 0")), "list")
+            lookup(entries, materialize(cuts.where("batches > 0 AND pages > 0")), ["list"], "inner")
             .selectExpr("*", "explode(sequence(0, if(asks, pages, batches) - 1)) AS other")
             .selectExpr(*entries.columns, f"if(asks, other, {own}) AS page", f"if(asks, {own}, other) AS batch")
         )
@@ -188,32 +203,78 @@ def _posting_lists(graph: CentroidGraph, settings: IndexSettings) -> Column:
             lists += [nodes[near] for nodes, near in zip(found, relative(apart) <= settings.boundary_ratio)]
         return lists
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<bigint>")
     def lists_to_join(vectors: pa.Array) -> pa.Array:
         return _lists_by_length(vectors, graph, nearest_lists)
 
     return lists_to_join("embedding")
 
 
-def _calibrated(postings: DataFrame, router: Router, probe_count: int, recall: float) -> tuple[Router, float]:
-    """The narrowest router that reaches `recall` on some probes, and its recall on as many others."""
-    probes = bounded_sample(postings, "vec_id", 2 * probe_count, "probes").toArrow()
-    truth = F.broadcast(exact_neighbours(postings, probes, router.k))
-    neighbours = postings.join(truth, "vec_id").select("query_id", "lists").collect()
-    if not neighbours:
-        return router, 1.0
-    points, rows = _matrix(probes["embedding"]), {name: row for row, name in enumerate(probes["vec_id"].to_pylist())}
-    tuning, testing = ([found for found in neighbours if rows[found.query_id] % 2 == half] for half in (0, 1))
-    ratios = relative(distances(points, router.graph.centroids))
+def _least_limits(needs: list[tuple[int, float]], misses: float) -> dict[str, float]:
+    """The `width` and `ratio` that fail the share `misses` of these needs. A quarter of it is left to the ratio."""
+    ranks, ratios = zip(*needs)
+    return {
+        "width": int(np.quantile(ranks, 1 - misses * 3 / 4, method="higher")),
+        "ratio": float(np.quantile(ratios, 1 - misses / 4, method="higher")) + 1e-9,
+    }
+
+
+def _tuned_router(router: Router, probes: pa.Table, homes: DataFrame, misses: float) -> Router:
+    """The narrowest router that leads the probes to a list of all but the share `misses` of their neighbours."""
+    rows = {name: row for row, name in enumerate(probes["vec_id"].to_pylist())}
+    ratios = relative(distances(as_matrix(probes["embedding"]), router.graph.centroids))
     ranks = ratios.argsort(axis=1, kind="stable").argsort(axis=1) + 1
     ratios[ranks <= router.k + 1] = 1
-    # What each true neighbour needs to be found. A quarter of the allowed misses is left to pruning.
-    holding = [(rows[query], np.isin(router.list_ids, lists)) for query, lists in tuning]
-    width = np.quantile([ranks[lists].min() for lists in holding], 1 - (1 - recall) * 3 / 4, method="higher")
-    ratio = np.quantile([ratios[lists].min() for lists in holding], 1 - (1 - recall) / 4, method="higher")
-    router = replace(router, width=int(width), ratio=float(ratio) + 1e-9)
-    searched = router.lists_for(points)
-    return router, float(np.mean([np.isin(lists, searched[rows[query]]).any() for query, lists in testing]))
+    holding = [(rows[found.vec_id], np.isin(router.list_ids, found.lists)) for found in homes.collect()]
+    return replace(router, **_least_limits([(ranks[lists].min(), ratios[lists].min()) for lists in holding], misses))
+
+
+def _tuned_level(level: Level, probes: DataFrame, homes: DataFrame, misses: float) -> Level:
+    """The narrowest `level` that loses the share `misses` of the neighbours in the split lists that probes reach.
+
+    The width is raised by steps, so the probes rank only a few times as many parts as a search will.
+    Without such neighbours the level stays as it is.
+    """
+    wanted = level.centroids.join(F.broadcast(list_entries(homes).withColumnRenamed("list", "part")), "part")
+    wanted = materialize(wanted.join(list_entries(probes), ["vec_id", "list"], "semi").drop("centroid", "list"))
+    while not wanted.isEmpty():
+        ranked = wanted.join(level.ranked_parts(probes), ["vec_id", "part"], "left")
+        best = ranked.groupBy("vec_id", "neighbour").agg(F.min("rank"), F.min("ratio")).collect()
+        limits = _least_limits([(rank, ratio) if rank else (level.width + 1, 1) for *_, rank, ratio in best], misses)
+        if limits["width"] <= level.width:
+            return replace(level, width=max(limits["width"], level.least), ratio=limits["ratio"])
+        level = replace(level, width=4 * level.width)
+    return level
+
+
+def _calibrated(
+    postings: DataFrame, router: Router, splits: list[tuple[Level, DataFrame]], settings: IndexSettings, recall: float
+) -> tuple[Router, list[Level], float]:
+    """The narrowest router and levels that reach `recall` on some probes, and their recall on as many others."""
+    drawn = materialize(bounded_sample(postings, "vec_id", 2 * settings.probes, "probes"))
+    probes = drawn.toArrow()
+    if len(probes) < 2:
+        return router, [], 1.0
+    tunes = F.col("vec_id").isin(probes["vec_id"].to_pylist()[::2])
+    truth = materialize(exact_neighbours(postings, probes, router.k).selectExpr("query_id vec_id", "vec_id neighbour"))
+
+    def homes(stored: DataFrame) -> DataFrame:
+        """Each true `neighbour` of a probe (`vec_id`) with the `lists` that hold it."""
+        return stored.selectExpr("vec_id AS neighbour", "lists").join(F.broadcast(truth), "neighbour")
+
+    # The allowed misses are shared among the levels that a posting passes on average.
+    moved = sum(level.postings for level, _ in splits)
+    misses = (1 - recall) / (1 + moved / list_entries(postings).count())
+    router = _tuned_router(router, probes, homes(postings).where(tunes), misses)
+    # Replicas may fill several parts with one vector, so it takes this many parts to be sure of k others.
+    least = (router.k + 1) * settings.replicas
+    routed, levels = router.route(drawn), []
+    for level, postings in splits:
+        wide = replace(level, width=max(settings.fanout, least), least=least)
+        levels.append(_tuned_level(wide, routed.where(tunes), homes(postings), misses))
+        routed = levels[-1].route(routed)
+    testing = homes(postings).join(routed.where(~tunes).selectExpr("vec_id", "lists AS searched"), "vec_id")
+    return router, levels, testing.selectExpr("avg(int(arrays_overlap(lists, searched)))").first()[0]
 
 
 def build_index(
@@ -224,8 +285,8 @@ def build_index(
     length = vectors.select(F.mode(F.size("embedding"), deterministic=True)).first()[0]
     is_usual = F.size("embedding") == F.lit(length)
     drawn = bounded_sample(vectors.where(is_usual), "vec_id", settings.max_sample, "centroids")
-    sample = _matrix(drawn.toArrow()["embedding"])
-    count = min(ceil(measures["rows"] / settings.list_size), settings.max_lists, len(sample))
+    sample = as_matrix(drawn.toArrow()["embedding"])
+    count = min(ceil(measures["rows"] / settings.list_size), settings.graph_size, len(sample))
     centroids = balanced_centroids(sample, count) if count else np.zeros((1, 0))
 
     postings, measures = materialize_measured(
@@ -234,5 +295,6 @@ def build_index(
     )
     list_ids = np.array(sorted(measures["homes"]) or [0], np.int32)
     router = Router(CentroidGraph.of(centroids[list_ids]), list_ids, k)
-    router, measured = _calibrated(postings.where(is_usual), router, settings.probes, recall)
-    return PostingIndex(postings, router, settings, measured)
+    splits = split_lists(postings, settings.list_size, settings.max_list_size, settings.fanout, settings.page_size)
+    router, levels, measured = _calibrated(postings.where(is_usual), router, splits, settings, recall)
+    return PostingIndex(splits[-1][1] if splits else postings, router, levels, settings, measured)
