@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose
-from tests.support import bag
+from tests.support import bag, final_plan
 from tillhouse.llm.language_model import score_documents
 
 
@@ -78,6 +78,13 @@ def test_the_score_by_others_equals_a_model_learnt_without_the_row(spark):
     assert min(per_token[:5] + per_token[25:30]) > max(per_token[5:25]) + 1
 
 
+def test_a_task_scores_a_few_chunks_however_many_there_are(spark):
+    corpus = documents(spark, [(n, prose(50, n)) for n in range(64)])
+    scored = score_documents(corpus, F.lit(True), order=1, chunk_tokens=50).select(F.spark_partition_id())
+    assert final_plan(scored).count("Exchange") == 2
+    assert max(bag(scored).values()) <= 4
+
+
 def test_the_formula_is_a_distribution():
     model = CountedModel(["a b a c", "b a", ""], 3)
     for history in [("<the start>", "<the start>"), ("b", "a"), ("c", "a"), ("new", "new")]:

@@ -21,6 +21,9 @@ from tillhouse.sources.scratch import materialize_measured
 
 CHUNK_TOKENS = 1 << 20
 
+# Chunks are hashed to partitions. With spare ones, few meet in a task.
+_PARTITIONS_PER_CHUNK = 2
+
 _SCORES = """
     doc_id bigint, training boolean, n_tokens bigint, n_known bigint,
     base_score double, score double, others_score double
@@ -104,5 +107,8 @@ def score_documents(
         return _scores(Chunk.from_row(chunk, 0), answers, order, totals, smoothing)
 
     answers = stack(counts.drop("types") for counts, _ in levels)
-    scored = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, _SCORES)
+    # The partitions follow the corpus, not the session's setting, so that a task's input does not grow.
+    partitions = _PARTITIONS_PER_CHUNK * max(sizes["rows"], 1)
+    chunks, answers = (side.repartition(partitions, "chunk").groupBy("chunk") for side in (chunks, answers))
+    scored = chunks.cogroup(answers).applyInArrow(score, _SCORES)
     return scored.withColumn("train_tokens", F.lit(totals.tokens).cast("bigint"))

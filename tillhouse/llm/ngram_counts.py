@@ -132,6 +132,7 @@ def corpus_counts(chunks: DataFrame, length: int, buckets: int) -> DataFrame:
 
     return (
         chunks.mapInArrow(ask, "chunk bigint, bucket bigint, hashes array<bigint>, own array<int>")
+        .repartition(buckets, "bucket")
         .groupBy("bucket")
         .applyInArrow(answer, "chunk bigint, bucket bigint, counts array<bigint>, types bigint")
         .withColumn("length", F.lit(length))
