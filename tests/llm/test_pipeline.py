@@ -51,6 +51,25 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, folder):
     assert sum(first == second for first, second in zip(order, order[1:])) <= 3
 
 
+@pytest.mark.parametrize(
+    ("name", "staying", "going"),
+    [
+        ("quality", {0, 1, 2}, {500, 501}),
+        ("near_duplicates", {0, 1, 2, 500, 502, None}, {501, 503}),
+        ("decontamination", {0, 1, 2, 500, 501, 502, None}, {503}),
+        ("mixing", {1, 2}, {500, 501}),
+        ("sharding", {0, 1, 2, 500, 501, 502, 503, None}, set()),
+    ],
+)
+def test_each_stage_takes_null_empty_and_very_long_texts(spark, folder, name, staying, going):
+    book = prose(100_000, "book")
+    odd = [(500, None, None), (501, "", "a"), (502, book, "a"), (503, f"{book}\n{PASSAGE}", "a")]
+    given = documents(spark, [*CLEAN, *JUNK[:-2], *odd, (None, prose(90, "no id"), "b")], clashing=["words", "score"])
+    kept = dict(corpus_pipeline.STAGES)[name](spark, materialize(given.coalesce(2)), folder)
+    assert kept.columns[: len(given.columns)] == given.columns
+    assert {row.doc_id for row in kept.select("doc_id").collect()} & (staying | going) == staying
+
+
 def test_sharding_shuffles_once_and_spreads_a_row_that_is_a_third_of_all(spark):
     rows = [*CLEAN, *[CLEAN[0]] * 75, (None, None, None)]
     given = documents(spark, rows, clashing=["_metadata"])
