@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, prose
 from tests.support import bag, final_plan
 from tillhouse.llm.language_model import score_documents
+from tillhouse.llm.ngram_counts import chunk_documents, corpus_counts
 
 
 def tokens_of(text):
@@ -68,9 +69,9 @@ def test_scores_equal_the_formula(spark, order, chunk_tokens):
 
 
 def test_the_score_by_others_equals_a_model_learnt_without_the_row(spark):
-    texts = [*(prose(60, n % 25) for n in range(30)), None, "", "only only here " * 200, prose(60, "held out")]
-    corpus = documents(spark, enumerate(texts), clashing=["others_score"])
-    scored = sorted(score_documents(corpus, F.col("doc_id") < 33, chunk_tokens=500).collect())
+    texts = [*(prose(60, n % 25) for n in range(30)), None, "", "only only here " * 6000, prose(60, "held out")]
+    corpus = documents(spark, enumerate(texts), clashing=["others_score"]).coalesce(2)
+    scored = sorted(score_documents(corpus, F.col("doc_id") < 33).collect())
     without = [CountedModel(texts[:n] + texts[n + 1 : 33], 3).figures(text)["score"] for n, text in enumerate(texts)]
     assert [row.others_score for row in scored] == pytest.approx(without, rel=1e-10)
 
@@ -78,11 +79,18 @@ def test_the_score_by_others_equals_a_model_learnt_without_the_row(spark):
     assert min(per_token[:5] + per_token[25:30]) > max(per_token[5:25]) + 1
 
 
-def test_a_task_scores_a_few_chunks_however_many_there_are(spark):
+def test_a_task_scores_one_chunk_however_many_there_are(spark):
     corpus = documents(spark, [(n, prose(50, n)) for n in range(64)])
     scored = score_documents(corpus, F.lit(True), order=1, chunk_tokens=50).select(F.spark_partition_id())
     assert final_plan(scored).count("Exchange") == 2
-    assert max(bag(scored).values()) <= 4
+    assert max(bag(scored).values()) == 1
+
+
+def test_a_task_adds_up_one_bucket(spark):
+    rows = documents(spark, [(0, prose(500, 0))]).withColumn("training", F.lit(True))
+    counts = corpus_counts(chunk_documents(rows, 50).withColumn("chunk", F.col("place")), length=2, buckets=20)
+    tasks = counts.select(F.spark_partition_id())
+    assert final_plan(tasks).count("Exchange") == 1 and len(bag(tasks)) == 20
 
 
 def test_the_formula_is_a_distribution():

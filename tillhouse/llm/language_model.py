@@ -21,9 +21,12 @@ from tillhouse.sources.scratch import materialize_measured
 
 CHUNK_TOKENS = 1 << 20
 
-# Chunks are hashed to partitions. With spare ones, few meet in a task.
+# Chunks are dealt to partitions by their numbers, which have gaps. With spare partitions, few meet in one.
 _PARTITIONS_PER_CHUNK = 2
 
+# Own counts are taken this many tokens at a time, which keeps their arrays in the processor's cache.
+_SLAB_TOKENS = 1 << 13
+
 _SCORES = """
     doc_id bigint, training boolean, n_tokens bigint, n_known bigint,
     base_score double, score double, others_score double
@@ -62,8 +65,11 @@ def _scores(chunk: Chunk, answers: pa.Table, order: int, totals: TrainingTotals,
         "n_known": (counts[0] > 0).astype(np.int64)[chunk.tokens],
         "base_score": np.log10(smoothing.unigrams(counts[0], totals))[chunk.tokens],
         "score": BackoffAutomaton.for_chunk(chunk, ngrams, counts, totals, smoothing).walk(chunk.tokens),
-        "others_score": np.log10(_chances_by_others(chunk, ngrams, counts, totals, smoothing)),
+        "others_score": np.empty(len(chunk.tokens)),
     }
+    for slab, span in chunk.slabs(_SLAB_TOKENS):
+        chances = _chances_by_others(slab, [ending[span] for ending in ngrams], counts, totals, smoothing)
+        per_token["others_score"][span] = np.log10(chances)
     sums = {name: np.add.reduceat(values, chunk.starts) for name, values in per_token.items()}
     return pa.table({"doc_id": chunk.doc_ids, "training": chunk.training, "n_tokens": chunk.sizes, **sums})
 
@@ -95,7 +101,9 @@ def score_documents(
             tokens=F.expr(total.format("size")),
             training_tokens=F.expr(total.format("if(trains, size, 0)")),
             training_documents=F.expr(total.format("if(trains, 1, 0)")),
+            places=F.expr("coalesce(max(place), 0) + 1"),
         )
+        chunks = chunks.selectExpr("* EXCEPT (task, place)", f"task * {sizes['places']} + place AS chunk")
         buckets = max(ceil(sizes["tokens"] / chunk_tokens), int(spark.conf.get("spark.sql.shuffle.partitions")))
         levels = [
             materialize_measured(corpus_counts(chunks, length, buckets), types=F.expr("coalesce(sum(types), 0)"))
@@ -109,6 +117,6 @@ def score_documents(
     answers = stack(counts.drop("types") for counts, _ in levels)
     # The partitions follow the corpus, not the session's setting, so that a task's input does not grow.
     partitions = _PARTITIONS_PER_CHUNK * max(sizes["rows"], 1)
-    chunks, answers = (side.repartition(partitions, "chunk").groupBy("chunk") for side in (chunks, answers))
+    chunks, answers = (side.repartitionById(partitions, "chunk").groupBy("chunk") for side in (chunks, answers))
     scored = chunks.cogroup(answers).applyInArrow(score, _SCORES)
     return scored.withColumn("train_tokens", F.lit(totals.tokens).cast("bigint"))

@@ -9,6 +9,7 @@ buckets are even however skewed the words are. N-grams are known by 64-bit hashe
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +74,14 @@ class Chunk:
         distinct, places = np.unique(hashes, return_inverse=True)
         return distinct, places.astype(np.int32)
 
+    def slabs(self, size: int) -> Iterator[tuple["Chunk", slice]]:
+        """Runs of whole documents of about `size` tokens, each with the span of its tokens."""
+        edges = np.append(self.starts, len(self.tokens))
+        for first, last in pairwise(np.flatnonzero(np.diff(edges[:-1] // size, prepend=-1, append=-1)).tolist()):
+            own, span = slice(first, last), slice(edges[first], edges[last])
+            slab = Chunk(self.doc_ids[own], self.training[own], self.sizes[own], self.vocabulary, self.tokens[span])
+            yield slab, span
+
     def own_counts(self, ngrams: np.ndarray) -> np.ndarray:
         """What each token's own document adds to the training count of the n-gram that ends there."""
         keys = np.repeat(np.arange(len(self.sizes)) << 32, self.sizes) | ngrams
@@ -83,7 +92,8 @@ class Chunk:
 def chunk_documents(documents: DataFrame, chunk_tokens: int) -> DataFrame:
     """Rows of `doc_id`, `training` and `text` as chunks of about `chunk_tokens`, to be written before use.
 
-    Tokens are the words, with A to Z in lower case, and then END.
+    Tokens are the words, with A to Z in lower case, and then END. A chunk is known by the `task` that made
+    it and its `place` among that task's chunks.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +110,8 @@ def chunk_documents(documents: DataFrame, chunk_tokens: int) -> DataFrame:
         if pending:
             yield Chunk.of(pending).to_row()
 
-    return documents.mapInArrow(pack, _CHUNKS).withColumn("chunk", F.monotonically_increasing_id())
+    place = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
+    return documents.mapInArrow(pack, _CHUNKS).selectExpr("*", "spark_partition_id() AS task", f"int({place}) AS place")
 
 
 def corpus_counts(chunks: DataFrame, length: int, buckets: int) -> DataFrame:
@@ -116,7 +127,7 @@ def corpus_counts(chunks: DataFrame, length: int, buckets: int) -> DataFrame:
                 chunk = Chunk.from_row(batch, row)
                 hashes, places = chunk.ngrams(length)
                 own = np.bincount(places[np.repeat(chunk.training, chunk.sizes)], minlength=len(hashes))
-                bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+                bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
                 cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
                 lists = [pa.ListArray.from_arrays(cuts, part) for part in (hashes.view(np.int64), own.astype(np.int32))]
                 names = pa.repeat(batch["chunk"][row], len(cuts) - 1)
@@ -131,9 +142,9 @@ def corpus_counts(chunks: DataFrame, length: int, buckets: int) -> DataFrame:
         return pa.table({"chunk": asked["chunk"], "bucket": asked["bucket"], "counts": counts, "types": types})
 
     return (
-        chunks.mapInArrow(ask, "chunk bigint, bucket bigint, hashes array<bigint>, own array<int>")
-        .repartition(buckets, "bucket")
+        chunks.mapInArrow(ask, "chunk int, bucket int, hashes array<bigint>, own array<int>")
+        .repartitionById(buckets, "bucket")
         .groupBy("bucket")
-        .applyInArrow(answer, "chunk bigint, bucket bigint, counts array<bigint>, types bigint")
+        .applyInArrow(answer, "chunk int, bucket int, counts array<bigint>, types bigint")
         .withColumn("length", F.lit(length))
     )
