@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.feed_lines import deliver
+from tests.feed_lines import cells, deliver
 from tests.support import bag, table
 from tillhouse import Warehouse
 from tillhouse.conventions import OPEN_END
@@ -15,7 +15,7 @@ from tillhouse.plans.fact import FACT, FactLookups, opening_window
 from tillhouse.plans.reports import monthly_layer_counts
 from tillhouse.plans.sales import SALE_COLUMNS, SALES
 from tillhouse.plans.staging import staged_table, undated_table
-from tillhouse.sources.feeds import FEEDS, OFFLINE, ONLINE, stream_feed, unify
+from tillhouse.sources.feeds import FEEDS, OFFLINE, ONLINE, stream_feed, stream_files, unify
 from tillhouse.sources.literals import literal_rows
 from tillhouse.streaming.customers import CURRENT_CUSTOMERS, start_customer_upsert
 from tillhouse.streaming.fact import start_sales_fact
@@ -47,14 +47,17 @@ def as_after_a_crash(warehouse):
 def play(spark, tmp_path):
     """Runs a stream after each delivery and again after a crash; gives the warehouse after each of these."""
 
-    def run(feed, start, *deliveries):
+    def run(feed, start, *deliveries, by_file=False):
+        def arriving():
+            return stream_files(spark, inbox) if by_file else stream_feed(spark, feed, inbox)
+
         states = []
         for day, lines in zip(DAYS, deliveries, strict=True):
             inbox = deliver(tmp_path, feed, day, lines)
             states.append(Warehouse(spark, str(tmp_path / "warehouse")))
-            start(stream_feed(spark, feed, inbox), states[-1]).awaitTermination()
+            start(arriving(), states[-1]).awaitTermination()
         states.append(as_after_a_crash(states[-1]))
-        replay = start(stream_feed(spark, feed, inbox), states[-1])
+        replay = start(arriving(), states[-1])
         replay.awaitTermination()
         assert [progress.batchId for progress in replay.recentProgress][:1] == [1]
         return states
@@ -65,9 +68,10 @@ def play(spark, tmp_path):
 def test_staging_takes_late_and_repeated_lines_exactly_once(play):
     *_, warehouse = play(
         OFFLINE,
-        lambda lines, target: start_staging(lines, OFFLINE, target),
+        lambda files, target: start_staging(files, OFFLINE, target),
         [{}, {}, {"sale_date": None}],
         [{"sale_date": "2022-01-01"}, {"sale_date": None}],
+        by_file=True,
     )
     staged = warehouse.table(staged_table(OFFLINE))
     assert bag(staged.read(), "delivered_on", "sale_day") == {(DAYS[0], "2024-03-05"): 2, (DAYS[1], "2022-01-01"): 1}
@@ -176,7 +180,7 @@ def test_the_streaming_load_takes_late_lines_and_drops_resent_ones(spark, tmp_pa
     deliveries = ({OFFLINE: [{}, ahead], ONLINE: [nameless]}, {OFFLINE: [{}, late], ONLINE: [nameless, named]})
     stored, counts = [], []
     for day, delivery in zip(DAYS, deliveries):
-        feeds = {feed: stream_feed(spark, feed, deliver(tmp_path, feed, day, delivery[feed])) for feed in FEEDS}
+        feeds = {feed: stream_files(spark, deliver(tmp_path, feed, day, delivery[feed])) for feed in FEEDS}
         warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
         start_warehouse_load(feeds, warehouse, day).awaitTermination()
         stored.append(bag(FACT.read(warehouse), "time_day_id"))
@@ -191,3 +195,21 @@ def test_the_streaming_load_takes_late_lines_and_drops_resent_ones(spark, tmp_pa
     assert bag(FACT.read(crashed), "time_day_id") == stored[-1]
     assert SALES.read(crashed).count() == 5
     assert bag(crashed.log().where("run_no = 3"), "rows_inserted", "error_flag") == {(0, "N"): 40}
+
+
+def test_one_streamed_file_with_line_feeds_in_its_cells_is_staged_by_several_tasks(spark, tmp_path, warehouse):
+    # Deliberately awkward names, whose lines look like records of their own.
+    lines = [{"receipt": str(number), "product_name": f'"é",{number}\n,"\r\n' * (number % 4)} for number in range(400)]
+    inbox = deliver(tmp_path, OFFLINE, DAYS[0], lines)
+    start_staging(stream_files(spark, inbox), OFFLINE, warehouse, piece_bytes=20_000).awaitTermination()
+    staged = warehouse.table(staged_table(OFFLINE)).read()
+    sent = [tuple(cells(OFFLINE, line)[name] for name in OFFLINE.cells) for line in lines]
+    assert bag(staged, *OFFLINE.cells) == bag(sent) and len(staged.inputFiles()) >= 4
+
+
+def test_files_without_lines_do_not_hold_up_the_stream(spark, tmp_path, warehouse):
+    inbox = deliver(tmp_path, OFFLINE, DAYS[0], [])
+    (Path(inbox) / f"delivered_on={DAYS[0]}" / "empty.csv").touch()
+    deliver(tmp_path, OFFLINE, DAYS[1], [{}])
+    start_staging(stream_files(spark, inbox, files_per_batch=1), OFFLINE, warehouse).awaitTermination()
+    assert bag(warehouse.table(staged_table(OFFLINE)).read(), "delivered_on") == {(DAYS[1],): 1}

@@ -19,7 +19,7 @@ from tillhouse.plans.run import LoadRun, StepFailed
 from tillhouse.plans.staging import StagedLines
 from tillhouse.session import build_session
 from tillhouse.sources.compaction import FILE_BYTES
-from tillhouse.sources.feeds import FEEDS, read_csv, stream_feed
+from tillhouse.sources.feeds import FEEDS, read_csv, stream_files
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import AVAILABLE_NOW
@@ -89,10 +89,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load the files that arrive in <feed folder>/delivered_on=<date>/."""
-    feeds = {
-        feed: stream_feed(spark, feed, vars(options)[feed.name], line_per_record=feed.name in options.line_per_record)
-        for feed in FEEDS
-    }
+    feeds = {feed: stream_files(spark, vars(options)[feed.name]) for feed in FEEDS}
     trigger = {"processingTime": options.every} if options.every else AVAILABLE_NOW
     start_warehouse_load(feeds, Warehouse(spark, options.warehouse), trigger=trigger).awaitTermination()
     return 0
@@ -160,9 +157,6 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("layer", choices=STORED_LAYERS)
     stream = command("stream", _stream, "warehouse", "offline", "online")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running and look for files this often: '10 minutes'")
-    splittable = "feeds whose cells hold no line feed, so that a stream can split their files among tasks"
-    names = [feed.name for feed in FEEDS]
-    stream.add_argument("--line-per-record", nargs="+", choices=names, default=(), help=splittable)
     compact = command("compact", _compact, "warehouse")
     compact.add_argument("--only", nargs="+", choices=TABLES, default=TABLES, metavar="TABLE", help="default: all")
     compact.add_argument("--file-bytes", type=int, default=FILE_BYTES, help="the size to pack files to")

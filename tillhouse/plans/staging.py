@@ -1,6 +1,5 @@
 """Staging: feed lines stored with all their cells unchanged, plus their event time."""
 
-import re
 from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
@@ -13,7 +12,7 @@ from tillhouse.conventions import DATE, FIRST_MARK, ID, INT, TEXT, TIMESTAMP
 from tillhouse.operators.merge import missing_rows
 from tillhouse.operators.rows import stack
 from tillhouse.plans.run import Changes, LoadRun, Target
-from tillhouse.sources.feeds import FEEDS, Feed, read_csv, unify
+from tillhouse.sources.feeds import FEEDS, Feed, read_delivered, unify
 from tillhouse.sources.parquet import watch
 from tillhouse.sources.tables import Table, TableSpec
 from tillhouse.sources.warehouse import Warehouse
@@ -94,11 +93,9 @@ class Staging(Target):
 
     def _read(self, run: LoadRun, paths: list[str]) -> DataFrame:
         """The lines with their `file`, event time, and the day that their folder names or else that of the run."""
-        literally = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-        named_day = "try_cast(regexp_extract(file, '/delivered_on=([^/]+)/') AS date)"
         return (
-            read_csv(run.warehouse.spark, literally, self.feed.cells, self.piece_bytes, with_file=True)
-            .selectExpr("*", f"coalesce({named_day}, DATE '{run.run_date}') AS delivered_on")
+            read_delivered(run.warehouse.spark, self.feed, paths, self.piece_bytes)
+            .withColumn("delivered_on", F.coalesce("delivered_on", F.lit(run.run_date)))
             .withColumn("event_time", self.feed.event_time())
             .withColumn("event_time", F.expr(f"if(event_time > TIMESTAMP_NTZ '{FIRST_MARK}', event_time, NULL)"))
         )

@@ -1,5 +1,6 @@
 """The two sales feeds: their layouts, their CSV form, and one shared vocabulary for their lines."""
 
+import re
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -264,17 +265,34 @@ def read_csv(
     return records if with_file else records.drop("file")
 
 
+def read_delivered(spark: SparkSession, feed: Feed, paths: Iterable[str], piece_bytes: int | None = None) -> DataFrame:
+    """The lines of some of a feed's files, with their `file` and the day `delivered_on` if its folder names one."""
+    literally = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    named_day = "try_cast(regexp_extract(file, '/delivered_on=([^/]+)/') AS date) AS delivered_on"
+    return read_csv(spark, literally, feed.cells, piece_bytes, with_file=True).selectExpr("*", named_day)
+
+
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: str | None = None) -> None:
     """Write CSV files from which `read_csv` gets every text cell back unchanged."""
     rows.write.options(**_CSV_WRITING).save(path, "csv", mode, partition_by)
 
 
+def stream_files(spark: SparkSession, inbox: str, files_per_batch: int = 1000) -> DataFrame:
+    """The `path` of each file that arrives below `inbox`, as a stream. No file is opened.
+
+    Spark keeps track of the files, and a batch can read its own in pieces through `read_delivered`.
+    """
+    reader = spark.readStream.schema("path string, modificationTime timestamp, length bigint, content binary")
+    return reader.load(inbox, "binaryFile", maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).select("path")
+
+
 def stream_feed(
     spark: SparkSession, feed: Feed, inbox: str, files_per_batch: int = 1000, line_per_record: bool = False
 ) -> DataFrame:
     """The lines of the CSV files that arrive in `<inbox>/delivered_on=<date>/`, as a stream.
 
-    A stream splits a file among tasks only if `line_per_record` declares that no cell holds a line feed.
+    Spark splits a file among tasks only if `line_per_record` declares that no cell holds a line feed.
+    Staging needs no such promise, since it goes by `stream_files`.
     """
     reader = spark.readStream.schema(feed.delivered_schema)
     return reader.options(**_reading(line_per_record), maxFilesPerTrigger=files_per_batch).csv(inbox)

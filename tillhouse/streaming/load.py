@@ -28,13 +28,14 @@ class BatchStaging(Target):
 
     layer = "staging"
 
-    def __init__(self, feed: Feed, batch: Batch):
+    def __init__(self, feed: Feed, batch: Batch, piece_bytes: int | None = None):
         super().__init__(staged_table(feed))
         self.feed = feed
         self.batch = replace(batch, rows=batch.rows.where(f"feed = '{feed.name}'"))
+        self.piece_bytes = piece_bytes
 
     def load(self, run: LoadRun) -> Changes:
-        return Changes(stage_batch(run.warehouse, self.feed, self.batch, run.run_no))
+        return Changes(stage_batch(run.warehouse, self.feed, self.batch, self.piece_bytes, run.run_no))
 
 
 class ArrivingSalesFact(SalesFact):
@@ -68,15 +69,17 @@ def start_warehouse_load(
     warehouse: Warehouse,
     run_date: date | None = None,
     trigger: Trigger = AVAILABLE_NOW,
+    piece_bytes: int | None = None,
 ) -> StreamingQuery:
-    """Run the load for each micro-batch of the feeds' `stream_feed`s, dated `run_date` or else today.
+    """Run the load for each micro-batch of the feeds' `stream_files`, dated `run_date` or else today.
 
     Unlike the scheduled load, this one takes late lines, and drops re-sent ones by comparing them
     with the stored sales. A batch that failed midway is taken up again where its steps left off.
+    Files are read in pieces of up to `piece_bytes`, whether or not their cells hold line feeds.
     """
 
     def load(target: Warehouse, batch: Batch) -> None:
-        load_staged(target, run_date or date.today(), [BatchStaging(feed, batch) for feed in feeds])
+        load_staged(target, run_date or date.today(), [BatchStaging(feed, batch, piece_bytes) for feed in feeds])
 
-    lines = stack(rows.selectExpr("*", f"'{feed.name}' AS feed") for feed, rows in feeds.items())
-    return start_stream(lines, warehouse, "warehouse_load", load, TABLES.values(), trigger)
+    files = stack(rows.selectExpr("*", f"'{feed.name}' AS feed") for feed, rows in feeds.items())
+    return start_stream(files, warehouse, "warehouse_load", load, TABLES.values(), trigger)

@@ -1,38 +1,45 @@
-"""Continuous staging. Progress goes by file rather than by event time, so late lines get in too."""
+"""Continuous staging. Progress goes by file rather than by event time, so late lines get in too.
+
+The stream carries only the names of the files. Each batch reads its own as the scheduled load does, so
+a file of any size is split among tasks, whether or not its cells hold line feeds.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.staging import stage_lines, staged_table, undated_table
-from tillhouse.sources.feeds import Feed
+from tillhouse.sources.feeds import Feed, read_delivered
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import AVAILABLE_NOW, Batch, Trigger, start_stream
 
 
-def stage_batch(warehouse: Warehouse, feed: Feed, batch: Batch, run_no: int | None = None) -> int:
-    """Stage a batch of one feed's lines unless that has been done, and count the lines staged."""
+def stage_batch(
+    warehouse: Warehouse, feed: Feed, batch: Batch, piece_bytes: int | None = None, run_no: int | None = None
+) -> int:
+    """Stage a batch of one feed's files unless that has been done, and count the lines staged."""
     staged, undated = warehouse.table(staged_table(feed)), warehouse.table(undated_table(feed))
-    if batch.is_in(staged):
+    if batch.is_in(staged) or not (paths := [path for (path,) in batch.rows.select("path").collect()]):
         return 0
 
     def set_aside(lines: DataFrame) -> None:
         if not batch.is_in(undated):
             undated.append(lines.selectExpr("*", "1L AS copies"), batch.marks)
 
-    lines = batch.rows.withColumn("event_time", feed.event_time())
+    lines = read_delivered(warehouse.spark, feed, paths, piece_bytes).withColumn("event_time", feed.event_time())
     return stage_lines(staged, lines, run_no or batch.number + 1, set_aside, batch.marks)
 
 
 def start_staging(
-    lines: DataFrame, feed: Feed, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW
+    files: DataFrame, feed: Feed, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW, piece_bytes: int | None = None
 ) -> StreamingQuery:
-    """Stage every dated line of a `stream_feed` exactly once, and set the undated ones aside.
+    """Stage every dated line of a feed's `stream_files` exactly once, and set the undated ones aside.
 
-    The rows and the greatest event time of each batch can be read from `Warehouse.marks`.
+    Files are read in pieces of up to `piece_bytes`. The rows and the greatest event time of each batch
+    can be read from `Warehouse.marks`.
     """
 
     def stage(target: Warehouse, batch: Batch) -> None:
-        stage_batch(target, feed, batch)
+        stage_batch(target, feed, batch, piece_bytes)
 
     written = [staged_table(feed), undated_table(feed)]
-    return start_stream(lines, warehouse, f"staging_{feed.name}", stage, written, trigger)
+    return start_stream(files, warehouse, f"staging_{feed.name}", stage, written, trigger)
