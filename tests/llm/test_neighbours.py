@@ -7,7 +7,7 @@ import pytest
 from tests.support import bag
 from tillhouse.llm.centroid_graph import CentroidGraph, balanced_centroids, distances
 from tillhouse.llm.list_splitting import list_entries, list_sizes
-from tillhouse.llm.neighbours import IndexSettings, build_index
+from tillhouse.llm.neighbours import IndexSettings, build_index, exact_neighbours
 
 
 def embeddings(spark, rows):
@@ -107,3 +107,18 @@ def test_lists_are_balanced_and_the_graph_finds_the_nearest_centroid():
     nearest = distances(points, centroids).argmin(axis=1)
     assert np.bincount(nearest).max() <= 3 * 16
     assert (CentroidGraph.of(centroids).nearest(points[:500], 24)[0][:, 0] == nearest[:500]).mean() > 0.98
+
+
+@pytest.mark.parametrize("count", [1, 2, 25, 64, 300])
+def test_a_beam_as_wide_as_the_graph_ranks_every_centroid(count):
+    points = even(np.random.default_rng(4))
+    found, apart = CentroidGraph.of(points[:count]).nearest(points[-40:], 300)
+    exact = np.linalg.norm(points[-40:, None] - points[:count], axis=2)
+    assert (found == exact.argsort(axis=1)).all() and apart == pytest.approx(np.sort(exact, axis=1), rel=1e-10)
+
+
+def test_rounding_far_from_the_origin_loses_no_neighbour(spark):
+    points = 1e9 + np.random.default_rng(5).integers(0, 4, size=(700, 6))
+    rows = pa.table({"vec_id": np.arange(700), "embedding": points.tolist()})
+    found = exact_neighbours(spark.createDataFrame(rows), rows, 10)
+    assert bag(found, "query_id", "vec_id") == bag(list(true_neighbours(points, range(700))))

@@ -13,6 +13,9 @@ DEGREE = 24
 # Vectors are worked on in slices of this many, which bounds the memory of a search.
 _SLICE = 512
 
+# A step of the search gathers about this many components at a time, so that they stay in the processor's cache.
+_GATHERED = 1 << 15
+
 _BISECTION_STEPS = 8
 _SETTLING_STEPS = 3
 
@@ -23,10 +26,16 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
+def remoteness(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Squared distances less the left vector's own square. Within a row they rank as distances do, at less cost."""
+    ranks = (-2 * left) @ right.T
+    ranks += np.vecdot(right, right)
+    return ranks
+
+
 def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The Euclidean distance of every left vector from every right one, up to rounding."""
-    squares = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T
-    return np.sqrt(np.maximum(squares, 0))
+    return np.sqrt(np.maximum(remoteness(left, right) + np.vecdot(left, left)[:, None], 0))
 
 
 def slices(vectors: np.ndarray) -> Iterator[np.ndarray]:
@@ -41,7 +50,7 @@ def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
     """
     centroids = _bisected(sample, count)
     for _ in range(_SETTLING_STEPS):
-        nearest = np.concatenate([distances(part, centroids).argmin(axis=1) for part in slices(sample)])
+        nearest = np.concatenate([remoteness(part, centroids).argmin(axis=1) for part in slices(sample)])
         sums, sizes = np.zeros_like(centroids), np.bincount(nearest, minlength=count)[:, None]
         np.add.at(sums, nearest, sample)
         centroids = np.divide(sums, sizes, out=centroids, where=sizes > 0)
@@ -79,25 +88,38 @@ class CentroidGraph:
         return cls(centroids, np.vstack(links))
 
     def nearest(self, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Best-first search, for a slice of vectors in step: the `beam` nearest centroids found and their distances."""
+        """Best-first search, for a slice of vectors in step: the `beam` nearest centroids found and their distances.
+
+        A place in a beam is one integer: the bits of a squared distance, which sort as the number does, with the
+        last few given up for the node and for whether its links were followed. So a plain sort keeps all in order.
+        """
         count, rows = len(self.centroids), np.arange(len(vectors))
-        entries = np.linspace(0, count, min(DEGREE, count), endpoint=False).astype(np.int64)
-        found, apart = np.zeros((len(rows), min(beam, count)), np.int64), np.full((len(rows), min(beam, count)), np.inf)
-        seen, expanded = np.zeros((2, len(rows), count), bool)
-        reached = np.tile(entries, (len(rows), 1))
+        label_bits = (2 << count.bit_length()) - 1
+        vacant = np.float64(np.inf).view(np.int64) | 1
+        squares, own_squares = np.vecdot(self.centroids, self.centroids), np.vecdot(vectors, vectors)
+        finished, beams = np.full((2, len(rows), min(beam, count)), vacant)
+        seen = np.zeros(len(rows) * count, bool)
+        reached = np.tile(np.linspace(0, count, min(DEGREE, count), endpoint=False).astype(np.int64), (len(rows), 1))
         while len(rows):
-            offsets = self.centroids[reached] - vectors[rows, None]
-            lengths = np.where(seen[rows[:, None], reached], np.inf, np.sqrt(np.vecdot(offsets, offsets)))
-            seen[rows[:, None], reached] = True
-            nodes, lengths = np.hstack([found[rows], reached]), np.hstack([apart[rows], lengths])
-            best = np.argsort(lengths, axis=1, kind="stable")[:, : found.shape[1]]
-            found[rows], apart[rows] = np.take_along_axis(nodes, best, 1), np.take_along_axis(lengths, best, 1)
-
-            waiting = ~expanded[rows[:, None], found[rows]] & np.isfinite(apart[rows])
-            rows, place = rows[waiting.any(axis=1)], waiting.argmax(axis=1)[waiting.any(axis=1)]
-            expanded[rows, found[rows, place]] = True
-            reached = self.links[found[rows, place]]
-        return found, apart
+            apart = squares[reached] + own_squares[rows, None] - 2 * self._products(reached, vectors[rows])
+            visits = rows[:, None] * count + reached
+            places = np.where(seen[visits], vacant, np.abs(apart).view(np.int64) & ~label_bits | reached << 1)
+            seen[visits] = True
+            beams = np.sort(np.hstack([beams, places]), axis=1)[:, : beams.shape[1]]
+
+            first_open = np.arange(len(rows)), (beams & 1).argmin(axis=1)
+            chosen = beams[first_open]
+            beams[first_open] |= 1
+            done = chosen & 1 == 1
+            finished[rows[done]] = beams[done]
+            rows, beams, reached = rows[~done], beams[~done], self.links[(chosen[~done] & label_bits) >> 1]
+        return (finished & label_bits) >> 1, np.sqrt((finished & ~label_bits).view(np.float64))
+
+    def _products(self, nodes: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """The dot product of each vector with the centroids in its row of `nodes`."""
+        step = _GATHERED // (self.centroids[nodes[0]].size + 1) + 1
+        parts = (slice(start, start + step) for start in range(0, len(nodes), step))
+        return np.vstack([(self.centroids.take(nodes[part], 0) @ vectors[part, :, None])[..., 0] for part in parts])
 
 
 def relative(apart: np.ndarray) -> np.ndarray:

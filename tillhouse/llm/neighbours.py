@@ -31,6 +31,7 @@ from tillhouse.llm.centroid_graph import (
     balanced_centroids,
     distances,
     relative,
+    remoteness,
     slices,
 )
 from tillhouse.llm.list_splitting import Level, list_entries, split_lists
@@ -40,6 +41,9 @@ from tillhouse.sources.scratch import materialize, materialize_measured
 
 _FOUND = "query_id bigint, found array<struct<score: double, vec_id: bigint>>"
 
+# A matrix product misses a squared distance by far less than this share of the two vectors' squares.
+_ROUNDING = 1e-11
+
 
 @dataclass(frozen=True)
 class IndexSettings:
@@ -72,6 +76,16 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     return usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
 
 
+def _shortlists(targets: np.ndarray, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a target, in order, and a point that may be among its `count` nearest whatever the rounding."""
+    rough, last = remoteness(targets, points), min(count, len(points)) - 1
+    own_margin, margin = (_ROUNDING * np.vecdot(side, side) for side in (targets, points))
+    at_most = rough + margin
+    at_most.partition(last, axis=1)
+    rough -= margin
+    return np.divmod(np.flatnonzero(rough <= (at_most[:, last] + 2 * own_margin)[:, None]), len(points))
+
+
 def _closest(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     """Each query's `k` nearest candidates other than itself, ties to the smaller id.
 
@@ -79,18 +93,22 @@ def _closest(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     """
     ids, points = candidates["vec_id"].to_numpy(), as_matrix(candidates["embedding"])
     query_ids, targets = queries["vec_id"].to_numpy(), as_matrix(queries["embedding"])
-    found = [[] for _ in query_ids]
+    counts, scores, names = [[0]], [np.zeros(0)], [ids[:0]]
     for rows in slices(np.arange(len(query_ids) if len(ids) else 0)):
-        rough = distances(targets[rows], points)
-        margin = 1e-6 * (np.linalg.norm(targets[rows], axis=1)[:, None] + np.linalg.norm(points, axis=1))
-        last = min(k, len(ids) - 1)
-        shortlists = rough - margin <= np.partition(rough + margin, last, axis=1)[:, [last]]
-        for row, listed in zip(rows, shortlists & (ids != query_ids[rows, None])):
-            scores, names = np.sqrt(np.cumsum((points[listed] - targets[row]) ** 2, axis=1)[:, -1]), ids[listed]
-            best = np.lexsort((names, scores))[:k]
-            found[row] = list(zip(scores[best].tolist(), names[best].tolist()))
-    pairs = pa.list_(pa.struct({"score": pa.float64(), "vec_id": pa.int64()}))
-    return pa.table({"query_id": query_ids, "found": pa.array(found, pairs)})
+        asking, listed = _shortlists(targets[rows], points, k + 1)
+        others = query_ids[rows[asking]] != ids[listed]
+        asking, listed = asking[others], listed[others]
+        apart = np.zeros(len(listed))
+        for pairs in slices(np.arange(len(listed))):
+            offsets = points[listed[pairs]] - targets[rows[asking[pairs]]]
+            apart[pairs] = np.sqrt(np.cumsum(offsets**2, axis=1)[:, -1])
+        best = np.lexsort((ids[listed], apart, asking))[np.arange(len(asking)) - np.searchsorted(asking, asking) < k]
+        counts.append(np.bincount(asking[best], minlength=len(rows)))
+        scores.append(apart[best])
+        names.append(ids[listed[best]])
+    found = pa.StructArray.from_arrays([np.concatenate(scores), np.concatenate(names)], ["score", "vec_id"])
+    found = pa.ListArray.from_arrays(np.cumsum(np.concatenate(counts)), found)
+    return pa.table({"query_id": query_ids[: len(found)], "found": found})
 
 
 def _merged(partial: DataFrame, k: int) -> DataFrame:
