@@ -7,6 +7,8 @@ import pytest
 
 from tests.feed_lines import unified_lines
 from tests.support import bag, final_plan, session_settings, table
+from tillhouse import Warehouse
+from tillhouse.operators import deltas
 from tillhouse.operators.deltas import Reach, Reference
 from tillhouse.plans import customer_changes, dimensions, entities, maps, sightings
 from tillhouse.plans.merged import MergedTable
@@ -81,6 +83,25 @@ def test_one_changed_address_rebuilds_only_its_customers_and_stores(spark, wareh
         assert bag(dimension.read(warehouse), *columns) == bag(flattened, *columns)
 
 
+def test_a_backfill_is_built_whole_and_ends_where_delta_joins_would(spark, tmp_path, monkeypatch, built):
+    def buyers(numbers, day):
+        homes = [{"customer_src_id": str(n), "address_src_id": str(n), "street": f"{day} road {n}"} for n in numbers]
+        return GivenLines(unified_lines(spark, online=[home | {"sale_date": str(day)} for home in homes]))
+
+    stored, rows_built = [], []
+    for share in (deltas.SWEEPING_SHARE, 2):
+        monkeypatch.setattr(deltas, "SWEEPING_SHARE", share)
+        warehouse = Warehouse(spark, str(tmp_path / str(share)))
+        LoadRun(warehouse, APRIL, buyers(range(10), APRIL)).load(dimensions.CUSTOMERS)
+        LoadRun(warehouse, MAY, buyers(range(8, 18), MAY)).load(dimensions.CUSTOMERS)
+        stored.append(bag(dimensions.CUSTOMERS.read(warehouse)))
+        rows_built.append(built[dimensions.CUSTOMERS.name])
+        assert dimensions.CUSTOMERS.table(warehouse).receipt.row_count == 10
+    assert stored[0] == stored[1] and rows_built == [18, 10]
+    shares = map(sightings.CUSTOMERS.table(warehouse).share_written_after, range(3))
+    assert list(shares) == [1, 0.5, 0]
+
+
 def test_a_real_delivery_ends_where_building_everything_would(spark, data_dir, warehouse, built):
     targets = dimensions.CUSTOMERS, entities.PRODUCTS
     lines = read_lines(spark, data_dir)

@@ -16,6 +16,9 @@ from tillhouse.sources.scratch import materialize
 
 Tables = Mapping[Hashable, DataFrame]
 
+# From this share of the root on, as in a backfill, tracing a change shuffles more than building every row does.
+SWEEPING_SHARE = 1 / 3
+
 
 @dataclass(frozen=True)
 class Reference:
@@ -50,6 +53,10 @@ class Reach:
     groups: Sequence[str] = ()
     references: Sequence[Reference] = ()
 
+    def pays_off(self, changed_share: float) -> bool:
+        """Whether to `narrow` when this share of the root has changed. The rows come out the same either way."""
+        return changed_share < SWEEPING_SHARE or not (self.groups or self.references)
+
     def narrow(self, tables: Tables, changes: Tables) -> dict[Hashable, DataFrame] | None:
         """The `tables`, root first, cut down to what builds the rows that the `changes` reach, if any."""
         root = next(iter(tables))

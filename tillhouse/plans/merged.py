@@ -78,7 +78,7 @@ class MergedTable(Target):
     the dates and runs that inserted and last changed them. Two source rows for one key fail the step.
 
     A merge writes only the rows that it inserts or updates. If the table knows the `reach` of a change
-    in its inputs, later loads also build only the rows within it.
+    in its inputs, later loads also build only the rows within it, unless much of the first input is new.
     """
 
     def __init__(
@@ -124,7 +124,9 @@ class MergedTable(Target):
             return Changes()
         versions, inputs = self.input_versions(warehouse), dict(zip(self.inputs, self.read_inputs(warehouse)))
         if self.reach and versions.keys() <= table.marks.keys():
-            inputs = self.reach.narrow(inputs, self.input_changes(warehouse))
+            root = self.inputs[0]
+            if self.reach.pays_off(root.table(warehouse).share_written_after(self.seen_version(warehouse, root))):
+                inputs = self.reach.narrow(inputs, self.input_changes(warehouse))
         if inputs is None:
             table.move_marks(versions)
             return Changes()

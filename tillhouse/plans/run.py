@@ -60,9 +60,13 @@ class Target(ABC):
         """The marks which say that the table reflects its inputs as they are now."""
         return {f"{source.name}_version": source.table(warehouse).version for source in self.inputs}
 
+    def seen_version(self, warehouse: Warehouse, source: "Target") -> int:
+        """The version of an input that the table reflects."""
+        return self.table(warehouse).marks.get(f"{source.name}_version", 0)
+
     def input_changes(self, warehouse: Warehouse) -> dict["Target", DataFrame]:
         """For each input that has moved on from its `input_versions` mark, the rows added or changed since."""
-        seen = {source: self.table(warehouse).marks.get(f"{source.name}_version", 0) for source in self.inputs}
+        seen = {source: self.seen_version(warehouse, source) for source in self.inputs}
         moved = [source for source in self.inputs if source.table(warehouse).version > seen[source]]
         return {source: source.read(warehouse, seen[source]) for source in moved}
 

@@ -74,7 +74,8 @@ class Receipt:
     """The state of a table after one load.
 
     `patches` are those of its `folders` that hold changed rows, and `version` is the last load that wrote news.
-    The first folder may be in some number of `buckets`.
+    The first folder may be in some number of `buckets`. `row_count` counts the rows that this load wrote,
+    and `rows_so_far` those of all loads up to it.
     """
 
     load_no: int = 0
@@ -84,9 +85,14 @@ class Receipt:
     buckets: int = 0
     marks: dict[str, Any] = field(default_factory=dict)
     row_count: int | None = None
+    rows_so_far: int = 0
     loaded_at: str | None = None
 
 
+def _receipt_name(load_no: int) -> str:
+    return f"{load_no:012d}.json"
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
@@ -151,6 +157,13 @@ class Table:
     def partitions(self) -> set[str]:
         return {_partition_of(name) for name in self.receipt.folders if _is_partition(name)}
 
+    def share_written_after(self, load_no: int) -> float:
+        """Of all rows ever written, the share of the loads after the given one: 0 if adopted rows make it unknown."""
+        if self.adopted or load_no >= self.version or not self.receipt.rows_so_far:
+            return 0.0
+        before = Receipt(**self._receipts.read_record(_receipt_name(load_no))) if load_no else Receipt()
+        return 1 - before.rows_so_far / self.receipt.rows_so_far
+
     def paths(self, folders: Iterable[str], partitions: Collection[str] | None = None) -> list[str]:
         """Where some of the table's folders lie, published or not."""
         wanted = [name for name in folders if partitions is None or _partition_of(name) in partitions]
@@ -228,10 +241,11 @@ class Table:
             load_no=self.receipt.load_no + 1,
             marks={**self.marks, **(marks or {})},
             row_count=row_count,
+            rows_so_far=self.receipt.rows_so_far + (row_count or 0),
             loaded_at=utc_now().isoformat(),
             **changes,
         )
-        self._receipts.write_record(f"{receipt.load_no:012d}.json", asdict(receipt))
+        self._receipts.write_record(_receipt_name(receipt.load_no), asdict(receipt))
         self.receipt = receipt
         self._recent.append(receipt)
 
