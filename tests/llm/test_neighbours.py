@@ -71,6 +71,20 @@ def test_lists_stay_short_when_the_vectors_outgrow_the_graph(spark, shape, fanou
     assert list_entries(routed).join(sizes, "list").count() < 0.25 * queries.count() * sizes.count()
 
 
+def test_bounds_from_the_first_lists_lose_nothing_that_the_others_hold(spark):
+    points = np.random.default_rng(6).integers(1, 4, size=(1000, 20)).astype(float)
+    vectors = embeddings(spark, enumerate(points.tolist()))
+    index = build_index(vectors, settings=IndexSettings(list_size=8, probes=40))
+    homes, expected = dict(index.postings.select("vec_id", "lists").collect()), []
+    searched = dict(zip(range(0, 1000, 20), map(set, index.router.lists_for(points[::20]))))
+    for query, lists in searched.items():
+        met = [other for other in range(1000) if other != query and lists.intersection(homes[other])]
+        met.sort(key=lambda other: ((points[other] - points[query]) ** 2).sum())
+        expected += [(query, rank, other) for rank, other in enumerate(met[:10], 1)]
+    assert np.median([len(lists) for lists in searched.values()]) > 20
+    assert bag(index.search(vectors.where("vec_id % 20 = 0")).drop("score")) == bag(expected)
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 1]), (2, [4, 5]), (1, [5, 4]), (1, [5, 4]), (3, [1, 1])]
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("inf"), 1], [1, 2, 3]]

@@ -88,8 +88,9 @@ class Level:
 
 
 def _moved(vectors: DataFrame, chosen: DataFrame) -> DataFrame:
-    moves = chosen.groupBy("vec_id").agg(F.collect_set("list").alias("split"), F.collect_set("part").alias("parts"))
-    lists = "coalesce(concat(array_except(lists, split), sort_array(parts)), lists) AS lists"
+    nearest_first = F.expr("array_distinct(sort_array(collect_list(struct(apart, part))).part) AS parts")
+    moves = chosen.groupBy("vec_id").agg(F.collect_set("list").alias("split"), nearest_first)
+    lists = "coalesce(concat(array_except(lists, split), parts), lists) AS lists"
     return materialize(vectors.join(moves, "vec_id", "left").selectExpr("vec_id", "embedding", lists))
 
 

@@ -76,26 +76,29 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     return usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
 
 
-def _shortlists(targets: np.ndarray, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a target, in order, and a point that may be among its `count` nearest whatever the rounding."""
+def _shortlists(targets: np.ndarray, points: np.ndarray, count: int, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Pairs of a target, in order, and a point that may be among its `count` nearest and within its bound."""
     rough, last = remoteness(targets, points), min(count, len(points)) - 1
-    own_margin, margin = (_ROUNDING * np.vecdot(side, side) for side in (targets, points))
+    own_squares, margin = np.vecdot(targets, targets), _ROUNDING * np.vecdot(points, points)
     at_most = rough + margin
     at_most.partition(last, axis=1)
+    limits = np.fmin(at_most[:, last], bounds**2 - own_squares) + 2 * _ROUNDING * own_squares
     rough -= margin
-    return np.divmod(np.flatnonzero(rough <= (at_most[:, last] + 2 * own_margin)[:, None]), len(points))
+    return np.divmod(np.flatnonzero(rough <= limits[:, None]), len(points))
 
 
 def _closest(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     """Each query's `k` nearest candidates other than itself, ties to the smaller id.
 
-    A matrix product only draws up a shortlist, with a margin for its rounding. Scores are computed directly.
+    Candidates beyond a query's `bound`, if it has one, are left out. A matrix product only draws up
+    a shortlist, with a margin for its rounding. Scores are computed directly.
     """
+    bounds = queries["bound"].to_numpy() if "bound" in queries.column_names else np.full(len(queries), np.inf)
     ids, points = candidates["vec_id"].to_numpy(), as_matrix(candidates["embedding"])
     query_ids, targets = queries["vec_id"].to_numpy(), as_matrix(queries["embedding"])
     counts, scores, names = [[0]], [np.zeros(0)], [ids[:0]]
     for rows in slices(np.arange(len(query_ids) if len(ids) else 0)):
-        asking, listed = _shortlists(targets[rows], points, k + 1)
+        asking, listed = _shortlists(targets[rows], points, k + 1, bounds[rows])
         others = query_ids[rows[asking]] != ids[listed]
         asking, listed = asking[others], listed[others]
         apart = np.zeros(len(listed))
@@ -108,7 +111,7 @@ def _closest(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         names.append(ids[listed[best]])
     found = pa.StructArray.from_arrays([np.concatenate(scores), np.concatenate(names)], ["score", "vec_id"])
     found = pa.ListArray.from_arrays(np.cumsum(np.concatenate(counts)), found)
-    return pa.table({"query_id": query_ids[: len(found)], "found": found})
+    return pa.table({"query_id": query_ids[: len(found)], "found": found}).filter(np.diff(found.offsets) > 0)
 
 
 def _merged(partial: DataFrame, k: int) -> DataFrame:
@@ -184,21 +187,32 @@ class PostingIndex:
 
         The score is the exact distance. A query never finds its own id, and ties go to the smaller id.
         With `exact`, no list is pruned: every page of vectors meets every batch of queries.
-        """
-        router, settings = self.router, self.settings
-
-        def scan(tile: pa.Table) -> pa.Table:
-            return _closest(tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"])), router.k)
 
-        routed, postings = usable_vectors(queries), self.postings
+        A query's nearest few lists are searched first. Nothing beyond the k-th distance found there can be
+        in the result, so the other lists yield only what lies within it, rather than k candidates each.
+        """
+        routed, postings, k = usable_vectors(queries), self.postings, self.router.k
         if exact:
             whole = F.array(-F.size("embedding"))
             routed, postings = materialize(routed.withColumn("lists", whole)), postings.withColumn("lists", whole)
-        else:
-            for level in (router, *self.levels):
-                routed = level.route(routed)
+            return _merged(self._scan(routed, postings), k)
+        for level in (self.router, *self.levels):
+            routed = level.route(routed)
+        first = materialize(_merged(self._scan(routed.withColumn("lists", F.slice("lists", 1, k + 1)), postings), k))
+        bounds = first.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS bound")
+        bounded = routed.withColumn("lists", F.slice("lists", k + 2, F.size("lists"))).join(bounds, "vec_id", "left")
+        closer = self._scan(materialize(bounded), postings)
+        return _merged(closer.union(first.selectExpr("query_id", "array(struct(score, vec_id))")), k)
+
+    def _scan(self, routed: DataFrame, postings: DataFrame) -> DataFrame:
+        """What each query has `found` in each page of its `lists`."""
+        k, settings = self.router.k, self.settings
+
+        def scan(tile: pa.Table) -> pa.Table:
+            return _closest(tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"])), k)
+
         asking, stored = routed.withColumn("asks", F.lit(True)), postings.withColumn("asks", F.lit(False))
-        entries = list_entries(asking.unionByName(stored))
+        entries = list_entries(asking.unionByName(stored, allowMissingColumns=True))
         # A list is cut into pages and its queries into batches; each page meets each batch once.
         cuts = entries.groupBy("list").agg(
             F.expr(f"ceil(count_if(NOT asks) / {settings.page_size}) AS pages"),
@@ -210,7 +224,7 @@ class PostingIndex:
             .selectExpr("*", "explode(sequence(0, if(asks, pages, batches) - 1)) AS other")
             .selectExpr(*entries.columns, f"if(asks, other, {own}) AS page", f"if(asks, {own}, other) AS batch")
         )
-        return _merged(tiles.groupBy("list", "page", "batch").applyInArrow(scan, _FOUND), router.k)
+        return tiles.groupBy("list", "page", "batch").applyInArrow(scan, _FOUND)
 
 
 def _posting_lists(graph: CentroidGraph, settings: IndexSettings) -> Column:
