@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_native, documents
-from tests.support import bag, table
+from tests.support import bag, final_plan, table
 from tillhouse.llm.hypergeometric import hypergeometric, split_quotas
 from tillhouse.llm.mixing import cycling_weights, mix_sources, source_targets
 
@@ -55,6 +55,28 @@ def test_the_excess_of_full_sources_is_shared_again(spark):
     assert bag(targets, "source", "target") == bag([("a", 30), ("b", 300), ("c", 670), (None, 0), ("d", 0)])
 
 
+def test_weights_count_by_their_ratio_and_only_if_positive_and_finite(spark):
+    given = {"a": 2.0**1000, "b": 3 * 2.0**1000, "c": float("inf"), "d": float("nan"), "e": -1.0}
+    sizes = table(spark, "source string; size bigint", [(source, 8) for source in given])
+    weights = spark.createDataFrame(list(given.items()), "source string, weight double")
+    targets = source_targets(sizes, weights, share=0.5, max_epochs=3)
+    assert bag(targets, "source", "target") == bag([("a", 5), ("b", 15), ("c", 0), ("d", 0), ("e", 0)])
+
+
+def test_the_targets_of_very_many_sources_are_found_without_a_single_task(spark, as_on_large_data):
+    sizes = spark.range(100_000).selectExpr("lpad(id, 6, '0') AS source", "bigint(pow(1.2, id % 61)) AS size")
+    targets = source_targets(sizes, cycling_weights(sizes, (1, 2, 3)), share=1.0, max_epochs=3)
+    found = targets.toPandas().sort_values("source")
+    caps, weights = 3 * found.source_size.to_numpy(), 1 + np.arange(100_000) % 3
+    is_full, expected = np.zeros(100_000, bool), caps.sum() / 3 / weights.sum() * weights
+    while (expected > caps).any():
+        is_full |= expected > caps
+        expected = np.where(is_full, caps, (caps.sum() / 3 - caps[is_full].sum()) / weights[~is_full].sum() * weights)
+    assert np.allclose(found.target, expected, rtol=1e-12) and 0.5 < is_full.mean() < 1
+    assert found.source_no.tolist() == list(range(100_000))
+    assert len(targets.inputFiles()) > 1 and "SinglePartition" not in final_plan(targets)
+
+
 def test_targets_and_draws_equal_plain_resharing_and_a_walk_along_each_source(spark):
     rows = [(n, "w " * (n % 17), f"s{int(n**0.25)}") for n in range(600)]
     corpus = documents(spark, rows)

@@ -6,22 +6,23 @@ each shard draws its blocks through a permutation, and its documents are shuffle
 Documents stay whole and go with the block that holds their middle, so a source misses its target by
 half a document at most. Until the texts are wanted, all of this runs on ids and sizes.
 
-Null is a source like any other. Documents without words, and those of a source without a positive
-weight, are never drawn. Rows that share `doc_id` and `source`, null included, are drawn together as
-one document. The same rows and seed give the same mix, however they are partitioned. A text of any
+Null is a source like any other. Documents without words, and those of a source without a positive,
+finite weight, are never drawn. Rows that share `doc_id` and `source`, null included, are drawn together
+as one document. The same rows and seed give the same mix, however they are partitioned. A text of any
 length is counted and taken whole, and an empty table gives an empty mix.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, frexp, ldexp
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.hypergeometric import split_quotas
 from tillhouse.llm.words import text_or_empty, word_count
 from tillhouse.operators.joins import join_on, lookup
+from tillhouse.operators.keys import number_rows
 from tillhouse.sources.scratch import materialize, materialize_measured
 
 BLOCK_WORDS = 2048
@@ -76,34 +77,44 @@ class Mixture:
 
 def cycling_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Each `source` with a `weight`: those of `cycle` over and over, in code-point order with null last."""
-    number = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     weights = F.lit([float(weight) for weight in cycle])
-    return documents.select("source").distinct().withColumn("weight", weights[number % len(cycle)])
+    sources = _numbered(documents.select("source").distinct())
+    return sources.select("source", weights[(F.col("source_no") % len(cycle)).cast("int")].alias("weight"))
 
 
-def source_targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
-    """Share the words out by weight, but give no source more than `max_epochs` times its size.
+def _numbered(sources: DataFrame) -> DataFrame:
+    return number_rows(sources, ["source"], "source_no", after=-1)
+
 
-    Sources fill up in the order of size per weight. Supposing that those before some source are full
-    gives a number of words per weight for the rest, and the greatest of these is the true one. The
-    windows hold one row per source.
+def _fill_level(sources: DataFrame, words: float) -> float:
+    """The words per unit of `weight` at which the sources take `words` in all, none more than its `cap`.
+
+    Each pass shares what the full sources leave among the others. This is Newton's method, so a few
+    passes do however many sources there are, and each is one sum that tasks take on their own rows.
     """
-    given = weights.groupBy("source").agg(F.expr("max(nanvl(double(weight), 0)) AS weight"))
+    level = 0.0
+    while True:
+        is_full = F.col("cap") <= level * F.col("weight").cast("double")
+        sums = F.sum(F.when(is_full, F.col("cap"))), F.sum(F.when(~is_full, F.col("weight")))
+        taken, weight = sources.agg(*sums).first()
+        raised = (words - (taken or 0)) / float(weight) if weight else level
+        if raised <= level:
+            return level
+        level = raised
+
+
+def source_targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
+    """Share the words out by weight, but give no source more than `max_epochs` times its size."""
+    usable = weights.where("double(weight) > 0 AND double(weight) < double('infinity')")
+    given = usable.groupBy("source").agg(F.expr("max(double(weight)) AS weight"))
     totals = sizes.groupBy("source").agg(F.expr("sum(size) AS source_size"))
-    sources = join_on(totals, given, ["source"], "left", nulls_match=True).withColumns(
-        {"weight": F.greatest("weight", F.lit(0.0)), "cap": F.col("source_size") * max_epochs}
-    )
-    filling = F.struct(F.try_divide("cap", "weight"), "source")
-    everyone, so_far, from_here = Window.partitionBy(), Window.orderBy(filling), Window.orderBy(F.desc(filling))
-    usable = F.when(F.col("weight") > 0, F.col("cap")).otherwise(0)
-    left_over = F.sum("source_size").over(everyone) * share - (F.sum(usable).over(so_far) - usable)
-    level = F.coalesce(F.max("level").over(everyone), F.lit(0.0))
-    return sources.withColumn("level", F.try_divide(left_over, F.sum("weight").over(from_here))).select(
-        "source",
-        (F.row_number().over(Window.orderBy("source")) - 1).alias("source_no"),
-        "source_size",
-        F.least(F.col("cap").cast("double"), level * F.col("weight")).alias("target"),
-    )
+    sources = _numbered(join_on(totals, given, ["source"], "left", nulls_match=True).fillna(0, ["weight"]))
+    words, greatest = sources.selectExpr("coalesce(sum(source_size), 0)", "coalesce(max(weight), 0)").first()
+    # Decimals add up to the same in any order, and scaling by a power of two rounds nothing.
+    scaled = (F.col("weight") / ldexp(0.5, frexp(greatest)[1])).cast("decimal(28, 27)")
+    sources = sources.withColumns({"weight": scaled, "cap": F.col("source_size") * max_epochs})
+    filled = _fill_level(sources, words * share) * F.col("weight").cast("double")
+    return sources.select("source", "source_no", "source_size", F.least("cap", filled).alias("target"))
 
 
 def _stream_offsets(sizes: DataFrame, seed: int) -> DataFrame:
