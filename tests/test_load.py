@@ -12,7 +12,7 @@ from tests.support import bag
 from tillhouse import StepFailed, Warehouse, load_warehouse
 from tillhouse.cli import main
 from tillhouse.conventions import OPEN_END
-from tillhouse.plans import dimensions, entities, maps, staging
+from tillhouse.plans import dimensions, entities, maps
 from tillhouse.plans.audit import audit_warehouse, check_warehouse, log_totals
 from tillhouse.plans.checks import register_checks
 from tillhouse.plans.fact import FACT
@@ -20,6 +20,7 @@ from tillhouse.plans.reports import labelled_facts, store_months
 from tillhouse.plans.run import Changes, GivenLines, LoadRun
 from tillhouse.plans.sales import SALES
 from tillhouse.plans.staging import StagedLines, Staging, staged_table, undated_table
+from tillhouse.sources import feeds
 from tillhouse.sources.feeds import OFFLINE, ONLINE
 
 APRIL, JUNE = date(2024, 4, 1), date(2024, 6, 1)
@@ -227,8 +228,8 @@ def test_no_rename_moves_a_conformed_id_but_one_to_none_discount(spark, warehous
 
 
 def test_a_held_back_line_shuts_nothing_out_and_keeps_its_file_open(warehouse, tmp_path, monkeypatch):
-    parsed, read_csv = [], staging.read_csv
-    monkeypatch.setattr(staging, "read_csv", lambda *given, **how: parsed.append(given[1]) or read_csv(*given, **how))
+    parsed, read_csv = [], feeds.read_csv
+    monkeypatch.setattr(feeds, "read_csv", lambda *given, **how: parsed.append(given[1]) or read_csv(*given, **how))
     august = date(2024, 8, 1)
     deliveries = {APRIL: [{}, {"sale_date": "2024-05-05"}], JUNE: [{"sale_date": "2024-04-20"}], august: []}
     for day, lines in deliveries.items():
