@@ -20,8 +20,8 @@ from tillhouse.functions.cells import (
 )
 from tillhouse.functions.text import column_list, fingerprint
 from tillhouse.sources.csv_records import NO_PLAIN_RECORD, whole_records
-from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.parquet import read_table
+from tillhouse.sources.settings import handed_to, with_fixed_pieces
 
 # The cells that hold something other than free text, by their shared name.
 CELL_TYPES = {
@@ -210,9 +210,6 @@ _CSV = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _CSV_READING = {**_CSV, "nullValue": "\0" * 256, "mode": "PERMISSIVE"}
 _CSV_WRITING = {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-# Unless a size is asked for, files are cut so that every core has a piece, but none smaller than this.
-_LEAST_PIECE_BYTES = 1 << 18
-
 
 def _all_text(columns: Iterable[str]) -> str:
     return ", ".join(f"{name} {TEXT}" for name in columns)
@@ -223,23 +220,6 @@ def _reading(line_per_record: bool) -> dict[str, str]:
     return _CSV_READING | ({"lineSep": "\n"} if line_per_record else {"multiLine": "true"})
 
 
-def _with_fixed_pieces(spark: SparkSession, piece_bytes: int | None) -> SparkSession:
-    """A copy of the session whose scans cut a file the same way every time, even while executors come and go."""
-    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    copy.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
-    copy.conf.set("spark.sql.files.openCostInBytes", _LEAST_PIECE_BYTES)
-    # A search for one row then looks at all pieces at once, rather than in ever larger waves.
-    copy.conf.set("spark.sql.limit.initialNumPartitions", 1 << 30)
-    if piece_bytes:
-        copy.conf.set("spark.sql.files.maxPartitionBytes", piece_bytes)
-    return copy
-
-
-def _handed_to(spark: SparkSession, scanned: DataFrame) -> DataFrame:
-    """Rows of another session in this one. Only their scan keeps the settings that it was made with."""
-    return literal_rows(spark, [], dict(scanned.dtypes)).where("false").union(scanned)
-
-
 def read_csv(
     spark: SparkSession,
     path: str | list[str],
@@ -253,15 +233,15 @@ def read_csv(
     through first: if each is a record, Spark's own reader takes them, and otherwise `csv_records` joins them.
     `with_file` adds the column `file` with each record's path.
     """
-    reader, schema = _with_fixed_pieces(spark, piece_bytes), _all_text(columns)
+    reader, schema = with_fixed_pieces(spark, piece_bytes), _all_text(columns)
     source = ["_metadata.file_path AS file", "_metadata.file_block_start AS start"]
     lines = reader.read.text(path, lineSep="\n").selectExpr(*source, "value AS line")
     if lines.where(NO_PLAIN_RECORD).isEmpty():
         scanned = reader.read.schema(schema).options(**_reading(line_per_record=True)).csv(path)
-        records = _handed_to(spark, scanned.selectExpr(*columns, source[0]))
+        records = handed_to(spark, scanned.selectExpr(*columns, source[0]))
     else:
         cells = F.from_csv("record", schema, _CSV_READING | {"header": "false"}).alias("cells")
-        records = whole_records(_handed_to(spark, lines)).select(cells, "file").select("cells.*", "file")
+        records = whole_records(handed_to(spark, lines)).select(cells, "file").select("cells.*", "file")
     return records if with_file else records.drop("file")
 
 
