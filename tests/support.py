@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import DataFrameWriter
 
 from tillhouse.sources.literals import literal_rows
 
@@ -50,6 +51,18 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def written_plans(monkeypatch):
+    """A list that gains the path and the physical plan of the rows of each Parquet write from now on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path, *more, **options):
+        plans.append((path, writer._df._jdf.queryExecution().executedPlan().toString()))
+        write(writer, path, *more, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {name: spark.conf.get(name) for name in settings}

@@ -7,7 +7,7 @@ with the fingerprints of its own days only.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,12 +16,19 @@ from tillhouse.functions.cells import as_date
 from tillhouse.functions.dates import year_month
 from tillhouse.functions.text import fingerprint
 from tillhouse.operators.joins import join_on
+from tillhouse.operators.rows import stack
+from tillhouse.sources.day_ranges import DAY_RANGE, dealt_by_day
 from tillhouse.sources.feeds import Feed
-from tillhouse.sources.scratch import materialize_measured
-from tillhouse.sources.tables import Table, TableSpec, in_day_order
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import Table, TableSpec
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import AVAILABLE_NOW, Batch, Trigger, start_stream
 
+# A line with more copies than this in one batch would unbalance the task that they all go to.
+FLOOD_COPIES = 10_000
+
+_FILED = ("line_dt", "line_hash")
+
 
 def first_copies_table(name: str, columns: Mapping[str, str]) -> TableSpec:
     """A table of distinct lines, each with its `line_hash` and filed under its `line_dt`."""
@@ -35,13 +42,31 @@ def distinct_lines_table(feed: Feed) -> TableSpec:
 
 
 def append_first_copies(table: Table, batch: Batch) -> None:
-    """Append the batch's lines that a `first_copies_table` lacks. A flood of one line shrinks before any shuffle."""
+    """Append the batch's lines that a `first_copies_table` lacks. A flood of one line shrinks before any shuffle.
+
+    Only fingerprints are counted and compared with the stored ones. The lines themselves are shuffled once,
+    to the task that writes their day, where each comes to lie behind the fingerprint of its stored copy, if any.
+    """
     if batch.is_in(table):
         return
-    lines, measures = materialize_measured(batch.rows.distinct(), days=F.collect_set("line_dt"))
-    seen = table.read_days("line_dt", measures["days"]).select("line_hash")
-    new = join_on(lines, seen, ["line_hash"], "anti").withColumn("year_month", year_month("line_dt"))
-    table.append(in_day_order(new, "line_dt"), batch.marks)
+    copies = materialize(batch.rows.groupBy(*_FILED).agg(F.expr("count(*) AS copies")))
+    is_flood = f"copies > {FLOOD_COPIES}"
+    weight, floods = f"sum(if({is_flood}, 1, copies))", f"collect_list(if({is_flood}, line_hash, NULL))"
+    days = copies.groupBy("line_dt").agg(F.expr(weight), F.expr(floods)).collect()
+    if not days:
+        return
+    weights, flooded = {day: lines for day, lines, _ in days}, [line for *_, lines in days for line in lines]
+
+    arrived = batch.rows
+    if flooded:
+        in_flood = F.col("line_hash").isin(flooded)
+        arrived = arrived.where(~in_flood).union(arrived.where(in_flood).distinct())
+    resent = join_on(table.read_days("line_dt", weights).select(*_FILED), copies, ["line_hash"], "semi")
+    lines = stack([arrived.selectExpr("*", "true AS is_new"), resent.selectExpr("*", "false AS is_new")])
+    dealt = dealt_by_day(lines, "line_dt", weights, ["line_hash"]).withColumn("year_month", year_month("line_dt"))
+    place = F.row_number().over(Window.partitionBy("year_month", *_FILED, DAY_RANGE).orderBy("is_new"))
+    new = dealt.withColumn("place", place).where("place = 1 AND is_new")
+    table.append(new.sortWithinPartitions("year_month", "line_dt"), batch.marks)
 
 
 def start_dropping_repeats(
