@@ -17,6 +17,7 @@ from tillhouse.operators.versions import BinnedVersions, disjoint_periods
 from tillhouse.plans import dimensions, entities
 from tillhouse.plans.run import Changes, LoadRun, Target
 from tillhouse.plans.sales import SALES
+from tillhouse.sources.day_ranges import DAY_RANGE, grouped_by_day
 from tillhouse.sources.scratch import materialize, materialize_measured
 from tillhouse.sources.tables import Table, TableSpec, in_day_order
 from tillhouse.sources.warehouse import Warehouse
@@ -56,18 +57,26 @@ class FactLookups:
     """What turns normalised sales into fact rows.
 
     `product_periods` must not overlap. Without `customers`, the sales' customer ids are trusted.
+    With `by_day`, each day's sales are counted first, so that the shuffle which finds repeats also lays out the files.
     """
 
-    def __init__(self, product_periods: DataFrame, promotions: DataFrame, customers: DataFrame | None = None):
+    def __init__(
+        self,
+        product_periods: DataFrame,
+        promotions: DataFrame,
+        customers: DataFrame | None = None,
+        by_day: bool = False,
+    ):
         periods = product_periods.select("product_id", "start_dt", "end_dt", "product_surr_id")
         self.product_versions = BinnedVersions(periods, ["product_id"])
         self.promotions = promotions
         self.customers = customers
+        self.by_day = by_day
 
     @classmethod
     def of_warehouse(cls, warehouse: Warehouse) -> "FactLookups":
         """For sales loaded by this library, whose references and versions are sound by construction."""
-        return cls(dimensions.PRODUCTS.read(warehouse), entities.PROMOTIONS.read(warehouse))
+        return cls(dimensions.PRODUCTS.read(warehouse), entities.PROMOTIONS.read(warehouse), by_day=True)
 
     @classmethod
     def of_tables(
@@ -81,7 +90,7 @@ class FactLookups:
 def fact_rows(sales: DataFrame, lookups: FactLookups, window: MonthWindow) -> DataFrame:
     """The distinct fact rows of the sales dated within the window. Unknown members read -1."""
     in_window = sales.where(f"event_dt BETWEEN DATE '{window.first_day}' AND DATE '{window.last_day}'")
-    in_window, version = lookups.product_versions.lookup_for(in_window, "event_dt")
+    binned, version = lookups.product_versions.lookup_for(in_window, "event_dt")
     joins = [
         version,
         Lookup(lookups.promotions.selectExpr("promo_id", "promo_id AS known_promo", "promo_discount"), ["promo_id"]),
@@ -94,25 +103,28 @@ def fact_rows(sales: DataFrame, lookups: FactLookups, window: MonthWindow) -> Da
 
     inputs = map(F.col, ("unit_cost_dollar_amount", "sales_quantity", "sales_dollar_amount", "promo_discount"))
     in_calendar = F.expr(f"event_dt >= DATE '{FIRST_CALENDAR_DAY}'")
-    return (
-        lookup_all(in_window, joins)
-        .withColumns(
-            {
-                "year_month": year_month("event_dt"),
-                "time_day_id": F.when(in_calendar, day_id("event_dt")).otherwise(UNKNOWN_DAY_ID),
-                "time_of_day_id": time_of_day_id("sales_time"),
-                **{key: F.expr(f"coalesce({found}, {UNKNOWN_ID})") for key, found in resolved.items()},
-                **sale_measures(*inputs),
-            }
-        )
-        .groupBy(*FACT_COLUMNS)
-        .agg(F.expr("min(product_id) AS product_id"), F.expr("min(event_dt) AS sale_dt"))
+    facts = lookup_all(binned, joins).withColumns(
+        {
+            "year_month": year_month("event_dt"),
+            "time_day_id": F.when(in_calendar, day_id("event_dt")).otherwise(UNKNOWN_DAY_ID),
+            "time_of_day_id": time_of_day_id("sales_time"),
+            **{key: F.expr(f"coalesce({found}, {UNKNOWN_ID})") for key, found in resolved.items()},
+            **sale_measures(*inputs),
+            "sale_dt": F.col("event_dt"),
+        }
     )
+    least = ["product_id", "sale_dt"]
+    if not lookups.by_day:
+        return facts.groupBy(*FACT_COLUMNS).agg(*[F.min(name).alias(name) for name in least])
+    # Before the calendar, rows of different days can be equal, so their month counts as one day.
+    day = F.when(in_calendar, F.col("event_dt")).otherwise(F.trunc("event_dt", "month"))
+    hours = in_window.select(day, F.substring("sales_time", 1, 2))
+    return grouped_by_day(facts.withColumn("day", day), "day", hours, list(FACT_COLUMNS), least).drop("day")
 
 
 def unstored_rows(facts: DataFrame, stored: DataFrame) -> DataFrame:
     """The fact rows that differ from every stored one in some key or measure."""
-    return missing_rows(facts, stored, list(FACT_COLUMNS))
+    return missing_rows(facts.drop(DAY_RANGE), stored, list(FACT_COLUMNS))
 
 
 def unstored_sales(facts: DataFrame, stored: DataFrame) -> DataFrame:
@@ -145,7 +157,7 @@ def add_batch(
     stored = table.read([])
     if table.partitions:
         dates = {"months": F.collect_set("year_month"), "days": F.collect_set("time_day_id")}
-        facts, found = materialize_measured(facts, **dates)
+        facts, found = materialize_measured(facts.drop(DAY_RANGE), **dates)
         stored = table.read(found["months"]).where(f"time_day_id IN ({', '.join(map(str, found['days'])) or 'NULL'})")
     return append_facts(run, unstored(facts, stored), marks)
 

@@ -18,6 +18,7 @@ from tillhouse.plans.members.products import PRODUCT_CELLS
 from tillhouse.plans.members.resolution import IS_KNOWN, IS_MAPPED, with_conformed_member_id
 from tillhouse.plans.members.trade import PROMOTION_CELLS, SUPPLIER_CELLS
 from tillhouse.plans.run import Changes, LineSource, LoadRun, Target
+from tillhouse.sources.day_ranges import DAY_RANGE, grouped_by_day
 from tillhouse.sources.feeds import FEEDS, ONLINE, ONLINE_PAYMENT
 from tillhouse.sources.scratch import materialize, materialize_measured
 from tillhouse.sources.tables import Table, TableSpec, in_day_order
@@ -105,12 +106,11 @@ def normalised_sales(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
         .withColumns(values)
         .select("event_time", *key_columns, *values, row_hash(key_columns).alias("keys_hash"))
     )
+    resolved = lookup_all(keyed, lookups).fillna(UNKNOWN_ID, ids).selectExpr("*", "date(event_time) AS event_dt")
+    hours = lines.selectExpr("date(event_time)", "hour(event_time)")
     return (
-        lookup_all(keyed, lookups)
-        .fillna(UNKNOWN_ID, ids)
-        .groupBy("feed", "event_time", *ids, *values)
-        .agg(F.expr("min(keys_hash) AS keys_hash"))
-        .selectExpr("*", "date(event_time) AS event_dt", "right(string(event_time), 8) AS sales_time")
+        grouped_by_day(resolved, "event_dt", hours, ["feed", "event_time", *ids, *values], ["keys_hash"])
+        .selectExpr("*", "right(string(event_time), 8) AS sales_time")
         .withColumn("year_month", year_month("event_dt"))
     )
 
@@ -158,7 +158,7 @@ class CoreSales(Target):
 
 def _not_stored(sales: DataFrame, table: Table) -> DataFrame:
     """The sales that equal no stored one, neither in their members nor in their keys as written."""
-    sales, measures = materialize_measured(sales, days=F.collect_set("event_dt"))
+    sales, measures = materialize_measured(sales.drop(DAY_RANGE), days=F.collect_set("event_dt"))
     values = [name for name, kind in SALE_COLUMNS.items() if kind != ID]
     members = f"array({', '.join(entity.id_column for entity in REFERENCED)})"
     stored = table.read_days("event_dt", measures["days"])

@@ -33,3 +33,18 @@ def dealt_by_day(rows: DataFrame, day: str, weights: Mapping[date, int], togethe
     day_range = F.expr(f"int((_start + pmod(xxhash64({column_list(together)}), _weight)) div {size})")
     placed = join_on(rows, places, [day], "left").withColumn(DAY_RANGE, day_range).drop("_start", "_weight")
     return placed.repartitionById(max(ceil(total / size), 1), DAY_RANGE)
+
+
+def grouped_by_day(rows: DataFrame, day: str, hours: DataFrame, keys: Sequence[str], least: Sequence[str]) -> DataFrame:
+    """One row per `day` and `keys`, with the least value of each column in `least`, as `dealt_by_day`.
+
+    `hours` has the day and the hour of each row, and should be cheap to read. Copies share their hour, so
+    a second shuffle, which shrinks them first, is needed only if some hour has more rows than a task should get.
+    """
+    by_hour = hours.toDF("day", "hour").groupBy("day", "hour").count()
+    days = by_hour.groupBy("day").agg(F.sum("count"), F.max("count")).collect()
+    minima = [F.min(name).alias(name) for name in least]
+    if any(busiest > MOST_ROWS for *_, busiest in days):
+        rows = rows.groupBy(day, *keys).agg(*minima)
+    weights = {one: weight for one, weight, _ in days}
+    return dealt_by_day(rows, day, weights, keys).groupBy(DAY_RANGE, day, *keys).agg(*minima)

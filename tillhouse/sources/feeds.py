@@ -252,9 +252,14 @@ def read_delivered(spark: SparkSession, feed: Feed, paths: Iterable[str], piece_
     return read_csv(spark, literally, feed.cells, piece_bytes, with_file=True).selectExpr("*", named_day)
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: str | None = None) -> None:
-    """Write CSV files from which `read_csv` gets every text cell back unchanged."""
-    rows.write.options(**_CSV_WRITING).save(path, "csv", mode, partition_by)
+def write_csv(
+    rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: str | None = None, **options: str | int
+) -> None:
+    """Write CSV files from which `read_csv` gets every text cell back unchanged.
+
+    `options` go to Spark's writer, such as `compression` and `maxRecordsPerFile`.
+    """
+    rows.write.options(**_CSV_WRITING, **options).save(path, "csv", mode, partition_by)
 
 
 def stream_files(spark: SparkSession, inbox: str, files_per_batch: int = 1000) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_label
 from tillhouse.operators.joins import fits_broadcast, join_on
 from tillhouse.sources.bucketed import read_buckets, write_buckets
+from tillhouse.sources.day_ranges import DAY_RANGE
 from tillhouse.sources.files import Folder, FreshFolder
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.parquet import watch
@@ -46,8 +47,12 @@ def utc_now() -> datetime:
 
 
 def in_day_order(rows: DataFrame, day: str) -> DataFrame:
-    """Rows laid out for a table split by `year_month`: in files of even size, so that readers can skip days."""
-    return rows.hint("rebalance", "year_month").sortWithinPartitions("year_month", day)
+    """Rows laid out for a table split by `year_month`: in files of even size, so that readers can skip days.
+
+    Rows that still carry their DAY_RANGE are taken to be dealt out already.
+    """
+    dealt = rows if DAY_RANGE in rows.columns else rows.hint("rebalance", "year_month")
+    return dealt.sortWithinPartitions("year_month", day)
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
