@@ -133,3 +133,12 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_stray_months_do_not_crowd_the_full_ones_into_few_tasks(spark, warehouse):
+    stored = warehouse.table(MONTHLY)
+    months = "string(if(id < 12 * spark_cores, id + 2, id % 2)) AS month"
+    rows = spark.range(0, 800_000, 1, 1).selectExpr("id", f"{spark.sparkContext.defaultParallelism} AS spark_cores")
+    stored.append(rows.selectExpr(months, "xxhash64(id) AS id"))
+    placed = stored.read().selectExpr("month", "spark_partition_id() AS task").distinct()
+    assert len({task for month, task in placed.collect() if month in ("0", "1")}) >= 2

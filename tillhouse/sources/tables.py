@@ -30,6 +30,7 @@ from tillhouse.sources.day_ranges import DAY_RANGE
 from tillhouse.sources.files import Folder, FreshFolder
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.parquet import watch
+from tillhouse.sources.settings import handed_to, with_fixed_pieces
 
 # Sees a table's name and its written rows before they are published, and refuses them by raising.
 Gate = Callable[[str, DataFrame], None]
@@ -215,9 +216,11 @@ class Table:
         spark, columns = self.folder.spark, self._columns
         if not paths:
             return literal_rows(spark, [], columns).where("false")
-        reader = spark.read.schema(self._schema)
         if self.spec.partition_by:
-            return reader.option("basePath", self.folder.path).parquet(*paths).selectExpr(*columns)
+            # By default a tiny file weighs 4 MB, so stray months would crowd the full ones into a few tasks.
+            reader = with_fixed_pieces(spark).read.schema(self._schema).option("basePath", self.folder.path)
+            return handed_to(spark, reader.parquet(*paths).selectExpr(*columns))
+        reader = spark.read.schema(self._schema)
         return reader.parquet(*paths).fillna(1, [LOAD]) if self.adopted else reader.parquet(*paths)
 
     def _in_buckets(self, first: str, *later: str) -> DataFrame:
