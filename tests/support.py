@@ -63,6 +63,18 @@ def written_plans(monkeypatch):
     return plans
 
 
+def open_folder_limits(monkeypatch):
+    """A list that gains, for each partitioned write from now on, the number of folders at which a task sorts."""
+    limits, split = [], DataFrameWriter.partitionBy
+
+    def recording(writer, *columns):
+        limits.append(int(writer._df.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return split(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", recording)
+    return limits
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {name: spark.conf.get(name) for name in settings}

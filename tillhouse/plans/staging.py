@@ -14,6 +14,7 @@ from tillhouse.operators.rows import stack
 from tillhouse.plans.run import Changes, LoadRun, Target
 from tillhouse.sources.feeds import FEEDS, Feed, read_delivered, unify
 from tillhouse.sources.parquet import watch
+from tillhouse.sources.settings import with_open_folders
 from tillhouse.sources.tables import Table, TableSpec
 from tillhouse.sources.warehouse import Warehouse
 
@@ -34,6 +35,12 @@ def finished_files_table(feed: Feed) -> TableSpec:
     return TableSpec(name=f"finished_{feed.name}_files", columns={"file": TEXT, "bytes": ID, "modified": ID})
 
 
+def lines_to_stage(warehouse: Warehouse, feed: Feed, paths: list[str], piece_bytes: int | None) -> DataFrame:
+    """The lines of some files with their `event_time`, in a session that parts dated from undated without a sort."""
+    spark = with_open_folders(warehouse.spark, 2)
+    return read_delivered(spark, feed, paths, piece_bytes).withColumn("event_time", feed.event_time())
+
+
 def stage_lines(
     table: Table, lines: DataFrame, run_no: int, set_aside: Callable[[DataFrame], None], marks: Mapping[str, Any]
 ) -> int:
@@ -94,9 +101,8 @@ class Staging(Target):
     def _read(self, run: LoadRun, paths: list[str]) -> DataFrame:
         """The lines with their `file`, event time, and the day that their folder names or else that of the run."""
         return (
-            read_delivered(run.warehouse.spark, self.feed, paths, self.piece_bytes)
+            lines_to_stage(run.warehouse, self.feed, paths, self.piece_bytes)
             .withColumn("delivered_on", F.coalesce("delivered_on", F.lit(run.run_date)))
-            .withColumn("event_time", self.feed.event_time())
             .withColumn("event_time", F.expr(f"if(event_time > TIMESTAMP_NTZ '{FIRST_MARK}', event_time, NULL)"))
         )
 

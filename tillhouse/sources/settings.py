@@ -29,6 +29,15 @@ def with_fixed_pieces(spark: SparkSession, piece_bytes: int | None = None) -> Sp
     return _with_settings(spark, settings | ({"spark.sql.files.maxPartitionBytes": piece_bytes} if piece_bytes else {}))
 
 
+def with_open_folders(spark: SparkSession, folders: int) -> SparkSession:
+    """A copy of the session whose tasks write to that many partition folders side by side.
+
+    Spark otherwise sorts a task's rows by folder first, and spills them whole once they outgrow its memory.
+    """
+    # The sort sets in as soon as this number of files is open.
+    return _with_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": folders + 1})
+
+
 def handed_to(spark: SparkSession, scanned: DataFrame) -> DataFrame:
     """Rows of another session in this one. Only their scan keeps the settings that it was made with."""
     return literal_rows(spark, [], {quoted(name): kind for name, kind in scanned.dtypes}).where("false").union(scanned)

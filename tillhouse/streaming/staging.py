@@ -7,8 +7,8 @@ a file of any size is split among tasks, whether or not its cells hold line feed
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.plans.staging import stage_lines, staged_table, undated_table
-from tillhouse.sources.feeds import Feed, read_delivered
+from tillhouse.plans.staging import lines_to_stage, stage_lines, staged_table, undated_table
+from tillhouse.sources.feeds import Feed
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import AVAILABLE_NOW, Batch, Trigger, start_stream
 
@@ -25,7 +25,7 @@ def stage_batch(
         if not batch.is_in(undated):
             undated.append(lines.selectExpr("*", "1L AS copies"), batch.marks)
 
-    lines = read_delivered(warehouse.spark, feed, paths, piece_bytes).withColumn("event_time", feed.event_time())
+    lines = lines_to_stage(warehouse, feed, paths, piece_bytes)
     return stage_lines(staged, lines, run_no or batch.number + 1, set_aside, batch.marks)
 
 
