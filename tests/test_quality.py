@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tests.feed_lines import raw_lines
-from tests.support import bag, table
+from tests.support import bag, open_folder_limits, table
 from tillhouse.functions.cells import DATE_CELL, INTEGER_CELL
 from tillhouse.operators import integrity, screens
 from tillhouse.operators.screens import Dependency
@@ -102,3 +102,10 @@ def test_faulty_lines_are_quarantined_unchanged(spark, tmp_path):
     accepted, refused = (spark.read.parquet(f"{tmp_path}/online/verdict={part}") for part in ("accepted", "quarantine"))
     assert bag(refused, "sales_amount") == bag([(" 8",)])
     assert bag(accepted, "typed_sale_date") == bag([(date(2024, 3, 5),)])
+
+
+def test_lines_reach_the_folders_of_both_verdicts_without_a_sort(spark, tmp_path, monkeypatch):
+    limits = open_folder_limits(monkeypatch)
+    verdicts = validate({ONLINE: raw_lines(spark, ONLINE, [{}, {"amount": "free"}, {}])}, str(tmp_path))
+    assert bag(verdicts, "verdict") == {("accepted",): 2, ("quarantine",): 1} and limits == [3]
+    assert verdicts.sparkSession is spark and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
