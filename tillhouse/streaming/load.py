@@ -51,7 +51,7 @@ class ArrivingSalesFact(SalesFact):
 
     def _lookups(self, warehouse: Warehouse) -> FactLookups:
         periods = backdate_first(dimensions.PRODUCTS.read(warehouse), ["product_id"])
-        return FactLookups(periods, entities.PROMOTIONS.read(warehouse))
+        return FactLookups(periods, entities.PROMOTIONS.read(warehouse), by_day=True)
 
 
 def load_staged(warehouse: Warehouse, run_date: date, staging: Sequence[Target] = ()) -> LoadRun:
