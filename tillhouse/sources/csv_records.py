@@ -38,8 +38,9 @@ _OPENED = f'(?:"{_CLOSED}|[^",][^,]*,|,)*"'
 _ENDS_INSIDE = rf"\A{_OPENED}{_QUOTED}\z", rf"\A(?:{_CLOSED}{_OPENED})?{_QUOTED}\z"
 
 # For the JVM, which must not backtrack: a line that Spark's line-by-line reader would not take as it is.
+# Each pattern stands behind a test on the bytes, so that most lines are never decoded.
 NO_PLAIN_RECORD = (
-    r"""endswith(line, '\r') OR line RLIKE r'\A[\x00-\x20]+\z' OR contains(line, '"')"""
+    r"""endswith(line, '\r') OR line < '!' AND line RLIKE r'\A[\x00-\x20]+\z' OR contains(line, '"')"""
     r""" AND line RLIKE r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'"""
 )
 
