@@ -1,10 +1,14 @@
 """How staging writes its lines."""
 
 from datetime import date
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 from tests.feed_lines import deliver
-from tests.support import open_folder_limits
-from tillhouse.plans.staging import staged_table
+from tests.support import bag, open_folder_limits, written_plans
+from tillhouse.plans.run import LoadRun
+from tillhouse.plans.staging import Staging, staged_table
 from tillhouse.sources.feeds import OFFLINE, stream_files
 from tillhouse.streaming.staging import start_staging
 
@@ -14,3 +18,25 @@ def test_dated_and_undated_lines_are_parted_without_a_sort(spark, tmp_path, ware
     inbox = deliver(tmp_path, OFFLINE, date(2024, 4, 1), [{}, {"sale_date": None}, {}])
     start_staging(stream_files(spark, inbox), OFFLINE, warehouse).awaitTermination()
     assert warehouse.table(staged_table(OFFLINE)).read().count() == 2 and limits == [3]
+
+
+def test_cells_are_written_without_dictionaries_or_statistics(tmp_path, warehouse):
+    day = date(2024, 4, 1)
+    step = Staging(OFFLINE, deliver(tmp_path, OFFLINE, day, [{}] * 50 + [{"brand_name": None}]))
+    LoadRun(warehouse, day).load(step)
+    (file,) = Path(step.table(warehouse).folder.path).rglob("*.parquet")
+    columns = pq.read_metadata(file).row_group(0).to_dict()["columns"]
+    described = {column["path_in_schema"] for column in columns if column["is_stats_set"]}
+    assert described == {"run_no", "event_time", "delivered_on", "load_no"}
+    assert not any(column["has_dictionary_page"] for column in columns)
+    filters = "brand_name IS NULL", "brand_name IS NOT NULL", "brand_name = 'norva'"
+    assert [step.read(warehouse).where(condition).count() for condition in filters] == [1, 50, 50]
+
+
+def test_lines_are_sifted_only_once_there_is_a_mark(tmp_path, warehouse, monkeypatch):
+    plans = written_plans(monkeypatch)
+    for day, lines in {date(2024, 4, 1): [{}], date(2024, 5, 1): [{}, {"sale_date": "2024-04-20"}]}.items():
+        step = Staging(OFFLINE, deliver(tmp_path, OFFLINE, day, lines))
+        LoadRun(warehouse, day).load(step)
+    assert [plan.count("CollectMetrics") for path, plan in plans if f"/{step.name}/" in path] == [1, 2]
+    assert bag(step.read(warehouse), "sale_day", "run_no") == bag([("2024-03-05", 1), ("2024-04-20", 2)])

@@ -15,14 +15,26 @@ from tillhouse.plans.run import Changes, LoadRun, Target
 from tillhouse.sources.feeds import FEEDS, Feed, read_delivered, unify
 from tillhouse.sources.parquet import watch
 from tillhouse.sources.settings import with_open_folders
-from tillhouse.sources.tables import Table, TableSpec
+from tillhouse.sources.tables import LOAD, Table, TableSpec
 from tillhouse.sources.warehouse import Warehouse
 
+# Looking each cell up in a dictionary costs more than parsing it, and light compression finds the same repeats.
+# Cells come in no order, so their least and greatest values would let no reader skip a page.
+_CHEAP_TO_WRITE = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+    **{f"parquet.column.statistics.enabled#{name}": "true" for name in ("run_no", "event_time", "delivered_on", LOAD)},
+}
+
 
 def staged_table(feed: Feed) -> TableSpec:
     """The staged lines of a feed. Only the 'dated' part of a load is ever published."""
     columns = {"run_no": INT, "event_time": TIMESTAMP, **dict.fromkeys(feed.cells, TEXT), "delivered_on": DATE}
-    return TableSpec(name=f"staged_{feed.name}", columns={**columns, "part": TEXT}, partition_by="part")
+    columns["part"] = TEXT
+    return TableSpec(name=f"staged_{feed.name}", columns=columns, partition_by="part", write_options=_CHEAP_TO_WRITE)
 
 
 def undated_table(feed: Feed) -> TableSpec:
@@ -49,7 +61,8 @@ def stage_lines(
     Dated and undated lines are split while they are written, so the CSV text is parsed only once.
     """
     parted = lines.selectExpr("*", f"{run_no} AS run_no", "if(event_time IS NULL, 'undated', 'dated') AS part")
-    with table.draft(parted, dated=F.count("event_time"), last=F.expr("string(max(event_time))")) as draft:
+    stored = parted.selectExpr(*table.spec.columns)
+    with table.draft(stored, dated=F.count("event_time"), last=F.expr("string(max(event_time))")) as draft:
         staged, last = draft.measures["dated"], draft.measures["last"]
         if staged < draft.row_count:
             set_aside(draft.read(["undated"]))
@@ -89,13 +102,15 @@ class Staging(Target):
         if not paths:
             return Changes()
 
-        table = self.table(run.warehouse)
-        is_new = f"event_time > TIMESTAMP_NTZ '{table.marks.get('event_time', FIRST_MARK)}'"
-        is_held = f"event_time > TIMESTAMP_NTZ '{self.last_day} 23:59:59'"
-        lines, reading = watch(self._read(run, paths), held=F.expr(f"collect_set(if({is_held}, file, NULL))"))
-        due = lines.where(f"coalesce({is_new} AND NOT {is_held}, true)")
+        table, due, reading = self.table(run.warehouse), self._read(run, paths), None
+        # Without a mark or a last day, every line is due.
+        if "event_time" in table.marks or self.last_day < date.max:
+            is_new = f"event_time > TIMESTAMP_NTZ '{table.marks.get('event_time', FIRST_MARK)}'"
+            is_held = f"event_time > TIMESTAMP_NTZ '{self.last_day} 23:59:59'"
+            lines, reading = watch(due, held=F.expr(f"collect_set(if({is_held}, file, NULL))"))
+            due = lines.where(f"coalesce({is_new} AND NOT {is_held}, true)")
         staged = stage_lines(table, due, run.run_no, partial(self._set_aside, run.warehouse), {})
-        finished.append(unfinished.where(~F.col("file").isin(reading.get["held"])))
+        finished.append(unfinished.where(~F.col("file").isin(reading.get["held"])) if reading else unfinished)
         return Changes(staged)
 
     def _read(self, run: LoadRun, paths: list[str]) -> DataFrame:

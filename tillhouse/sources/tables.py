@@ -63,7 +63,7 @@ class TableSpec:
     A table is either split by the column `partition_by`, or may have a `key` by which its rows can be changed.
     Compaction packs rows in the order of the column `order_by`, which must have few values, as days do,
     or else into Spark's buckets of the column `bucket_by`, on which large tables are joined to this one. That
-    column is never null and never changes.
+    column is never null and never changes. `write_options` go to Spark's Parquet writer.
     """
 
     name: str
@@ -73,6 +73,7 @@ class TableSpec:
     order_by: str = LOAD
     bucket_by: str | None = None
     default_member: Mapping[str, Any] | None = None
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -284,12 +285,14 @@ class Table:
         draft = Draft(self, FreshFolder(self.folder, f"load={load_no:06d}"), buckets)
         try:
             columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in spec.columns.items()]
-            columns.append(LOAD if LOAD in rows.columns else f"{load_no} AS {LOAD}")
-            watched, observation = watch(rows, **measures)
+            # Numbered first, so that rows which come in the stored shape are not copied again behind the watch.
+            numbered = rows if LOAD in rows.columns else rows.selectExpr("*", f"{load_no} AS {LOAD}")
+            watched, observation = watch(numbered, **measures)
+            stored = watched.selectExpr(*columns, LOAD)
             if buckets:
-                write_buckets(watched.selectExpr(*columns), draft.folder, spec.bucket_by, buckets)
+                write_buckets(stored, draft.folder, spec.bucket_by, buckets)
             else:
-                watched.selectExpr(*columns).write.parquet(draft.folder.path, partitionBy=spec.partition_by)
+                stored.write.options(**spec.write_options).parquet(draft.folder.path, partitionBy=spec.partition_by)
             draft.measures = observation.get
             if self._gate:
                 self._gate(spec.name, draft.read())
