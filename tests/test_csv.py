@@ -3,11 +3,12 @@
 import gzip
 import itertools
 import random
+import re
 
 import pytest
 
 from tests.support import bag, final_plan, table
-from tillhouse.sources.csv_records import RECORD_BYTES
+from tillhouse.sources.csv_records import MAY_END_INSIDE, NO_PLAIN_RECORD, RECORD_BYTES
 from tillhouse.sources.feeds import read_csv, write_csv
 
 
@@ -64,3 +65,13 @@ def test_a_quote_that_never_closes_fails_the_read(spark, tmp_path):
     content = b'a,b\n1,"open\n' + b"2,3\n" * (RECORD_BYTES // 2)
     with pytest.raises(Exception, match="unclosed quote, in .*feed.csv"):
         read_bytes(spark, tmp_path, content).collect()
+
+
+def test_only_lines_whose_last_quote_may_leave_a_cell_open_are_decoded(spark):
+    # Deliberately awkward lines: every string of up to seven quotes, commas and letters.
+    texts = ["".join(letters) for size in range(8) for letters in itertools.product('",é', repeat=size)]
+    lines = table(spark, "line string", [(text,) for text in texts])
+    ends_inside = re.compile(r'(?:"(?:[^"]|"")*"(?:[^",][^,]*)?,|[^",][^,]*,|,)*"(?:[^"]|"")*')
+    assert bag(lines.where(NO_PLAIN_RECORD)) == bag([(text,) for text in filter(ends_inside.fullmatch, texts)])
+    whole = lines.where(lines.line.isin('é,"é,"', 'é,"é,é"', ',"é",é', "é,é"))
+    assert whole.count() == 4 and bag(whole.where(MAY_END_INSIDE)) == bag([('é,"é,"',)])

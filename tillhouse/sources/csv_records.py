@@ -37,10 +37,17 @@ _CLOSED = f'{_QUOTED}"(?:[^",][^,]*)?,'
 _OPENED = f'(?:"{_CLOSED}|[^",][^,]*,|,)*"'
 _ENDS_INSIDE = rf"\A{_OPENED}{_QUOTED}\z", rf"\A(?:{_CLOSED}{_OPENED})?{_QUOTED}\z"
 
+# The last quote of a line that ends inside a cell either opens that cell or is the second of a pair.
+_AFTER_LAST_QUOTE = """substring_index(line, '"', -1)"""
+MAY_END_INSIDE = (
+    f"""startswith(line, '"') OR endswith(line, ',"' || {_AFTER_LAST_QUOTE})"""
+    f""" OR endswith(line, '""' || {_AFTER_LAST_QUOTE})"""
+)
+
 # For the JVM, which must not backtrack: a line that Spark's line-by-line reader would not take as it is.
 # Each pattern stands behind a test on the bytes, so that most lines are never decoded.
 NO_PLAIN_RECORD = (
-    r"""endswith(line, '\r') OR line < '!' AND line RLIKE r'\A[\x00-\x20]+\z' OR contains(line, '"')"""
+    rf"""endswith(line, '\r') OR line < '!' AND line RLIKE r'\A[\x00-\x20]+\z' OR ({MAY_END_INSIDE})"""
     r""" AND line RLIKE r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'"""
 )
 
