@@ -4,10 +4,13 @@ A lookup table is broadcast only if it is within the session's `autoBroadcastJoi
 otherwise joined by shuffle. If the rows come straight from storage, one pass over their key columns
 counts the frequent keys first, and each is spread over partitions in proportion to its share. Rows
 that come out of a join or an aggregate are never computed just for that: adaptive execution measures
-their shuffle and splits what is skewed. No lookup copies a table.
+their shuffle and splits what is skewed. No lookup copies a table. Work on tables that are all of
+a similar size can ask for a stricter limit, through `among_peers`.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from math import ceil
 
@@ -27,6 +30,11 @@ _TRACKED_KEYS = 1500
 # Salted parts are hashed to partitions and may meet there, so several must fit into one.
 _PARTS_PER_PARTITION = 4
 
+# Among peers, a table is broadcast only if it is tiny or this many times smaller than the largest.
+TINY_BYTES, BROADCAST_GAIN = 1 << 19, 32
+
+_peer_limit: ContextVar[int | None] = ContextVar("broadcast limit among peers", default=None)
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -47,10 +55,24 @@ class Lookup:
         return join_on(rows, self.table, self.on, self.how, self.nulls_match, self.condition)
 
 
+@contextmanager
+def among_peers(largest_bytes: int) -> Iterator[None]:
+    """Let the joins built in the block broadcast only what is small beside the largest table that they work on.
+
+    A broadcast passes its table through the driver, unpacked and anew for every job. That pays only if it
+    spares a far larger table the shuffle.
+    """
+    token = _peer_limit.set(max(largest_bytes // BROADCAST_GAIN, TINY_BYTES) if largest_bytes > TINY_BYTES else None)
+    try:
+        yield
+    finally:
+        _peer_limit.reset(token)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is known to be within the session's broadcast limit."""
+    """Whether the table is known to be within the session's broadcast limit, and within that `among_peers`."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    return estimated_bytes(table) <= min(limit, _peer_limit.get() or limit)
 
 
 def join_on(
@@ -66,6 +88,9 @@ def join_on(
     equals = "<=>" if nulls_match else "="
     terms = [f"{quoted(name)} {equals} {quoted(other)}" for name, other in theirs.items()]
     match = " AND ".join([*terms, f"({condition})"] if condition else terms)
+    if _peer_limit.get() and not fits_broadcast(table):
+        # Spark would otherwise broadcast it by the session's limit.
+        table = table.hint("merge")
     joined = rows.join(table.withColumnsRenamed(theirs), F.expr(match), how)
     return joined if how in ("semi", "anti") else joined.drop(*theirs.values())
 

@@ -257,6 +257,8 @@ class KeyMap(SpellingMap):
 class ProductLinks(Target):
     """Each description of each listing, labelled with the product it makes it. Loads resolve only what is new."""
 
+    joins_peers = True
+
     def __init__(self):
         link = ["listing", *_DESCRIPTION]
         columns = dict.fromkeys([*link, "component"], TEXT)

@@ -81,6 +81,8 @@ class MergedTable(Target):
     in its inputs, later loads also build only the rows within it, unless much of the first input is new.
     """
 
+    joins_peers = True
+
     def __init__(
         self,
         name: str,

@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from tillhouse.concurrency import submit
+from tillhouse.operators.joins import among_peers
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.tables import Table, TableSpec, utc_now
 from tillhouse.sources.warehouse import Warehouse
@@ -36,10 +37,12 @@ class Target(ABC):
     """A warehouse table together with the way it is loaded from its `inputs`.
 
     Loading it is a logged step of its `layer`. Helper tables have no layer and no log row; if one
-    cannot be loaded, the steps that need it fail with its error.
+    cannot be loaded, the steps that need it fail with its error. A load that `joins_peers` joins nothing much
+    larger than its table and inputs, and so broadcasts only what is small beside these.
     """
 
     layer: ClassVar[str | None] = None
+    joins_peers: ClassVar[bool] = False
 
     def __init__(self, spec: TableSpec, inputs: Sequence["Target"] = ()):
         self.spec = spec
@@ -177,7 +180,10 @@ class LoadRun:
         def work() -> Changes:
             for load in inputs:
                 load.result()
-            return target.load(self)
+            if not target.joins_peers:
+                return target.load(self)
+            with among_peers(max(one.table(self.warehouse).stored_bytes for one in (target, *target.inputs))):
+                return target.load(self)
 
         wait(inputs)
         if target.layer:

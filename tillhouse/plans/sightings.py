@@ -29,6 +29,8 @@ class Sightings(Target):
     built from the table is skipped.
     """
 
+    joins_peers = True
+
     def __init__(
         self, subject: str, cells: Sequence[str], only: Feed | None = None, times: Sequence[str] = tuple(_TIMES)
     ):

@@ -29,7 +29,7 @@ from tillhouse.sources.bucketed import read_buckets, write_buckets
 from tillhouse.sources.day_ranges import DAY_RANGE
 from tillhouse.sources.files import Folder, FreshFolder
 from tillhouse.sources.literals import literal_rows
-from tillhouse.sources.parquet import watch
+from tillhouse.sources.parquet import estimated_bytes, watch
 from tillhouse.sources.settings import handed_to, with_fixed_pieces
 
 # Sees a table's name and its written rows before they are published, and refuses them by raising.
@@ -164,6 +164,11 @@ class Table:
     def partitions(self) -> set[str]:
         return {_partition_of(name) for name in self.receipt.folders if _is_partition(name)}
 
+    @property
+    def stored_bytes(self) -> int:
+        """The size of the table's files, superseded rows included."""
+        return estimated_bytes(self._open(*self.paths(self.receipt.folders))) if self.receipt.folders else 0
+
     def share_written_after(self, load_no: int) -> float:
         """Of all rows ever written, the share of the loads after the given one: 0 if adopted rows make it unknown."""
         if self.adopted or load_no >= self.version or not self.receipt.rows_so_far:
