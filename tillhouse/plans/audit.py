@@ -48,6 +48,11 @@ def offending_keys(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _counted(rows: DataFrame, *labels: str) -> DataFrame:
+    """One row with the SQL `labels` and the `row_count`. Counted before it is labelled, no row needs to be built."""
+    return rows.agg(F.expr("count(*) AS row_count")).selectExpr(*labels, "row_count")
+
+
 def audit_warehouse(warehouse: Warehouse, findings_path: str) -> DataFrame:
     """Write the offending keys to `findings_path`, and return the `result` of every check, zeros included."""
     findings = write_table(offending_keys(warehouse), findings_path)
@@ -61,25 +66,29 @@ def audit_warehouse(warehouse: Warehouse, findings_path: str) -> DataFrame:
         *[("unmatched", entity.entity) for entity in CARRIED_BY],
         *[("rows", layer) for layer, _ in layers],
     ]
-    zeros = [{"check_kind": kind, "subject": subject, "result": 0} for kind, subject in checked]
+    zeros = [{"check_kind": kind, "subject": subject, "row_count": 0} for kind, subject in checked]
     results = [
-        literal_rows(warehouse.spark, zeros, {"check_kind": TEXT, "subject": TEXT, "result": ID}),
-        findings.selectExpr("check_kind", "subject", "if(check_kind = 'orphans', row_count, 1) AS result"),
-        *[rows.selectExpr("'rows' AS check_kind", f"'{layer}' AS subject", "1L AS result") for layer, rows in layers],
+        literal_rows(warehouse.spark, zeros, {"check_kind": TEXT, "subject": TEXT, "row_count": ID}),
+        findings.selectExpr("check_kind", "subject", "if(check_kind = 'orphans', row_count, 1) AS row_count"),
+        *[_counted(rows, "'rows' AS check_kind", f"'{layer}' AS subject") for layer, rows in layers],
     ]
-    return stack(results).groupBy("check_kind", "subject").agg(F.expr("sum(result) AS result"))
+    return stack(results).groupBy("check_kind", "subject").agg(F.expr("sum(row_count) AS result"))
 
 
 def layer_sizes(warehouse: Warehouse) -> DataFrame:
     """The `rows_stored` in each `layer` as it is now, without default members, calendars and lines set aside."""
     specs = {Staging.layer: [staged_table(feed) for feed in FEEDS]}
     specs |= {layer: [target.spec for target in targets] for layer, targets in STORED_LAYERS.items()}
-    counted = [literal_rows(warehouse.spark, [{"layer": layer} for layer in specs], {"layer": TEXT, "stored": ID})]
+    zeros = [{"layer": layer, "row_count": 0} for layer in specs]
+    counted = [literal_rows(warehouse.spark, zeros, {"layer": TEXT, "row_count": ID})]
     for layer, tables in specs.items():
         for table in filter(lambda table: table.exists, map(warehouse.table, tables)):
             is_real = f"insert_run_no != {UNKNOWN_ID}" if table.spec.default_member else "true"
-            counted.append(table.read().where(is_real).selectExpr(f"'{layer}' AS layer", "1L AS stored"))
-    return stack(counted).groupBy("layer").agg(F.expr("count(stored) AS rows_stored"))
+            rows, label = table.read().where(is_real), f"'{layer}' AS layer"
+            # Only the split tables, which have a row per line, are worth a stage of their own.
+            is_large = table.spec.partition_by is not None
+            counted.append(_counted(rows, label) if is_large else rows.selectExpr(label, "1L AS row_count"))
+    return stack(counted).groupBy("layer").agg(F.expr("sum(row_count) AS rows_stored"))
 
 
 def check_warehouse(warehouse: Warehouse) -> DataFrame:
