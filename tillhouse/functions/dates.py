@@ -29,6 +29,13 @@ def day_from_id(key: Column) -> Column:
     return F.to_date(key.cast(TEXT), "yyyyMMdd")
 
 
+def clock_time(moment: Column | str) -> Column:
+    """The time of day as HH:MM:SS. Looking its three parts up is far cheaper than formatting a timestamp."""
+    two_digits = F.split(F.lit(" ".join(f"{number:02d}" for number in range(60))), " ")
+    hours, minutes, seconds = (F.get(two_digits, part(moment)) for part in (F.hour, F.minute, F.second))
+    return F.concat(hours, F.lit(":"), minutes, F.lit(":"), seconds)
+
+
 def time_of_day_id(time: Column | str) -> Column:
     """The second of the day counted from 1; an invalid time counts as midnight."""
     hours, minutes, seconds = (F.substring(time, start, 2).cast(INT) for start in (1, 4, 7))

@@ -17,6 +17,11 @@ MEASURE_COLUMNS = {
 }
 
 
+def counted_discount(discount: Column) -> Column:
+    """The percentage taken off: none if the discount is unknown or outside 0 to 100."""
+    return F.when(discount.between(0, 100), discount).otherwise(0)
+
+
 def sale_measures(unit_cost: Column, quantity: Column, amount: Column, discount: Column) -> dict[str, Column]:
     """The eight measures of a sale for which `amount` was paid after `discount` percent off.
 
@@ -24,12 +29,15 @@ def sale_measures(unit_cost: Column, quantity: Column, amount: Column, discount:
     once, in decimals, so it is rounded to cents from its exact value. Null money stays null, since
     0 would mean "free", and so does a division by zero (no units, or 100% off).
     """
-    percent_off = F.when(discount.between(0, 100), discount).otherwise(0)
+    percent_off = counted_discount(discount)
     percent_paid = 100 - percent_off
+    # Dividing decimals is slow, so it is left out where a single unit or a full price makes it needless.
+    paid_per_unit = F.when(quantity == 1, amount.cast(MEASURE)).otherwise(F.try_divide(amount, quantity).cast(MEASURE))
+    before_discount = F.try_divide(amount * 100, quantity.cast(ID) * percent_paid).cast(MEASURE)
     measures = {
         "unit_cost": unit_cost,
-        "regular_unit_price": F.try_divide(amount * 100, quantity.cast(ID) * percent_paid),
-        "discounted_unit_price": F.try_divide(amount, quantity),
+        "regular_unit_price": F.when(percent_off == 0, paid_per_unit).otherwise(before_discount),
+        "discounted_unit_price": paid_per_unit,
         "quantity": quantity,
         "extended_cost": unit_cost * quantity,
         "discount_amount": F.try_divide(amount * percent_off, percent_paid),

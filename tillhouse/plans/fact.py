@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.conventions import DATE, ID, INT, TEXT, UNKNOWN_DAY_ID, UNKNOWN_ID
 from tillhouse.functions.dates import day_from_id, day_id, month_label, time_of_day_id, year_month
-from tillhouse.functions.measures import MEASURE_COLUMNS, sale_measures
+from tillhouse.functions.measures import MEASURE_COLUMNS, counted_discount, sale_measures
 from tillhouse.operators.calendars import FIRST_CALENDAR_DAY, MonthWindow
 from tillhouse.operators.joins import Lookup, join_on, lookup_all
 from tillhouse.operators.merge import missing_rows
@@ -58,6 +58,7 @@ class FactLookups:
 
     `product_periods` must not overlap. Without `customers`, the sales' customer ids are trusted.
     With `by_day`, each day's sales are counted first, so that the shuffle which finds repeats also lays out the files.
+    Repeats are then found before the measures are derived, which takes money in cents and one discount per promotion.
     """
 
     def __init__(
@@ -101,25 +102,30 @@ def fact_rows(sales: DataFrame, lookups: FactLookups, window: MonthWindow) -> Da
         joins.append(Lookup(customers, ["customer_id"]))
         resolved["customer_id"] = "known_customer"
 
-    inputs = map(F.col, ("unit_cost_dollar_amount", "sales_quantity", "sales_dollar_amount", "promo_discount"))
-    in_calendar = F.expr(f"event_dt >= DATE '{FIRST_CALENDAR_DAY}'")
-    facts = lookup_all(binned, joins).withColumns(
+    # Before the calendar, rows of different days can be equal, so their month counts as one day.
+    day = F.expr(f"if(event_dt >= DATE '{FIRST_CALENDAR_DAY}', event_dt, trunc(event_dt, 'month'))")
+    keyed = lookup_all(binned, joins).withColumns(
         {
-            "year_month": year_month("event_dt"),
-            "time_day_id": F.when(in_calendar, day_id("event_dt")).otherwise(UNKNOWN_DAY_ID),
+            "day": day,
             "time_of_day_id": time_of_day_id("sales_time"),
             **{key: F.expr(f"coalesce({found}, {UNKNOWN_ID})") for key, found in resolved.items()},
-            **sale_measures(*inputs),
+            "promo_discount": counted_discount(F.col("promo_discount")),
             "sale_dt": F.col("event_dt"),
         }
     )
+    inputs = ["unit_cost_dollar_amount", "sales_quantity", "sales_dollar_amount", "promo_discount"]
+    derived = {
+        "year_month": year_month("day"),
+        "time_day_id": F.when(F.expr(f"day >= DATE '{FIRST_CALENDAR_DAY}'"), day_id("day")).otherwise(UNKNOWN_DAY_ID),
+        **sale_measures(*map(F.col, inputs)),
+    }
     least = ["product_id", "sale_dt"]
     if not lookups.by_day:
-        return facts.groupBy(*FACT_COLUMNS).agg(*[F.min(name).alias(name) for name in least])
-    # Before the calendar, rows of different days can be equal, so their month counts as one day.
-    day = F.when(in_calendar, F.col("event_dt")).otherwise(F.trunc("event_dt", "month"))
+        return keyed.withColumns(derived).groupBy(*FACT_COLUMNS).agg(*[F.min(name).alias(name) for name in least])
     hours = in_window.select(day, F.substring("sales_time", 1, 2))
-    return grouped_by_day(facts.withColumn("day", day), "day", hours, list(FACT_COLUMNS), least).drop("day")
+    keys = [name for name in KEY_COLUMNS if name not in derived]
+    distinct = grouped_by_day(keyed, "day", hours, [*keys, *inputs], least)
+    return distinct.withColumns(derived).select(DAY_RANGE, *FACT_COLUMNS, *least)
 
 
 def unstored_rows(facts: DataFrame, stored: DataFrame) -> DataFrame:

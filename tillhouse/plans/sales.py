@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import map_concurrently
 from tillhouse.conventions import DATE, FIRST_MARK, ID, INT, MONEY, TEXT, UNKNOWN_ID, UNKNOWN_TEXT
 from tillhouse.functions.cells import as_number, as_quantity
-from tillhouse.functions.dates import year_month
+from tillhouse.functions.dates import clock_time, year_month
 from tillhouse.functions.text import row_hash
 from tillhouse.operators.joins import Lookup, join_on, lookup_all
 from tillhouse.operators.rows import pick_greatest, stack
@@ -21,6 +21,7 @@ from tillhouse.plans.run import Changes, LineSource, LoadRun, Target
 from tillhouse.sources.day_ranges import DAY_RANGE, grouped_by_day
 from tillhouse.sources.feeds import FEEDS, ONLINE, ONLINE_PAYMENT
 from tillhouse.sources.scratch import materialize, materialize_measured
+from tillhouse.sources.settings import SHORT_PIECES
 from tillhouse.sources.tables import Table, TableSpec, in_day_order
 from tillhouse.sources.warehouse import Warehouse
 
@@ -108,11 +109,8 @@ def normalised_sales(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
     resolved = lookup_all(keyed, lookups).fillna(UNKNOWN_ID, ids).selectExpr("*", "date(event_time) AS event_dt")
     hours = lines.selectExpr("date(event_time)", "hour(event_time)")
-    return (
-        grouped_by_day(resolved, "event_dt", hours, ["feed", "event_time", *ids, *values], ["keys_hash"])
-        .selectExpr("*", "right(string(event_time), 8) AS sales_time")
-        .withColumn("year_month", year_month("event_dt"))
-    )
+    distinct = grouped_by_day(resolved, "event_dt", hours, ["feed", "event_time", *ids, *values], ["keys_hash"])
+    return distinct.withColumns({"sales_time": clock_time("event_time"), "year_month": year_month("event_dt")})
 
 
 class CoreSales(Target):
@@ -127,7 +125,13 @@ class CoreSales(Target):
 
     def __init__(self, accept_late: bool = False):
         columns = {**SALE_COLUMNS, "keys_hash": ID, "ta_insert_dt": DATE, "year_month": TEXT}
-        spec = TableSpec(name="core_sales", columns=columns, partition_by="year_month", order_by="event_dt")
+        spec = TableSpec(
+            name="core_sales",
+            columns=columns,
+            partition_by="year_month",
+            order_by="event_dt",
+            pieces_per_core=SHORT_PIECES,
+        )
         super().__init__(spec, REFERENCED)
         self.accept_late = accept_late
 

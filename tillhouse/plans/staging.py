@@ -47,10 +47,12 @@ def finished_files_table(feed: Feed) -> TableSpec:
     return TableSpec(name=f"finished_{feed.name}_files", columns={"file": TEXT, "bytes": ID, "modified": ID})
 
 
-def lines_to_stage(warehouse: Warehouse, feed: Feed, paths: list[str], piece_bytes: int | None) -> DataFrame:
+def lines_to_stage(
+    warehouse: Warehouse, feed: Feed, paths: list[str], piece_bytes: int | None, with_file: bool = False
+) -> DataFrame:
     """The lines of some files with their `event_time`, in a session that parts dated from undated without a sort."""
     spark = with_open_folders(warehouse.spark, 2)
-    return read_delivered(spark, feed, paths, piece_bytes).withColumn("event_time", feed.event_time())
+    return read_delivered(spark, feed, paths, piece_bytes, with_file).withColumn("event_time", feed.event_time())
 
 
 def stage_lines(
@@ -102,9 +104,11 @@ class Staging(Target):
         if not paths:
             return Changes()
 
-        table, due, reading = self.table(run.warehouse), self._read(run, paths), None
+        table = self.table(run.warehouse)
         # Without a mark or a last day, every line is due.
-        if "event_time" in table.marks or self.last_day < date.max:
+        sifts = "event_time" in table.marks or self.last_day < date.max
+        due, reading = self._read(run, paths, with_file=sifts), None
+        if sifts:
             is_new = f"event_time > TIMESTAMP_NTZ '{table.marks.get('event_time', FIRST_MARK)}'"
             is_held = f"event_time > TIMESTAMP_NTZ '{self.last_day} 23:59:59'"
             lines, reading = watch(due, held=F.expr(f"collect_set(if({is_held}, file, NULL))"))
@@ -113,10 +117,10 @@ class Staging(Target):
         finished.append(unfinished.where(~F.col("file").isin(reading.get["held"])) if reading else unfinished)
         return Changes(staged)
 
-    def _read(self, run: LoadRun, paths: list[str]) -> DataFrame:
-        """The lines with their `file`, event time, and the day that their folder names or else that of the run."""
+    def _read(self, run: LoadRun, paths: list[str], with_file: bool) -> DataFrame:
+        """The lines with their event time, and the day that their folder names or else that of the run."""
         return (
-            lines_to_stage(run.warehouse, self.feed, paths, self.piece_bytes)
+            lines_to_stage(run.warehouse, self.feed, paths, self.piece_bytes, with_file)
             .withColumn("delivered_on", F.coalesce("delivered_on", F.lit(run.run_date)))
             .withColumn("event_time", F.expr(f"if(event_time > TIMESTAMP_NTZ '{FIRST_MARK}', event_time, NULL)"))
         )

@@ -37,12 +37,10 @@ _CLOSED = f'{_QUOTED}"(?:[^",][^,]*)?,'
 _OPENED = f'(?:"{_CLOSED}|[^",][^,]*,|,)*"'
 _ENDS_INSIDE = rf"\A{_OPENED}{_QUOTED}\z", rf"\A(?:{_CLOSED}{_OPENED})?{_QUOTED}\z"
 
-# The last quote of a line that ends inside a cell either opens that cell or is the second of a pair.
-_AFTER_LAST_QUOTE = """substring_index(line, '"', -1)"""
-MAY_END_INSIDE = (
-    f"""startswith(line, '"') OR endswith(line, ',"' || {_AFTER_LAST_QUOTE})"""
-    f""" OR endswith(line, '""' || {_AFTER_LAST_QUOTE})"""
-)
+# A line does not end inside a cell if its last quotes, one or three in a row, follow other text of their cell.
+# The four bytes up to the last quote tell. That quote is searched for only once, since a filter shares no work.
+_UP_TO_LAST_QUOTE = """string(substring(binary(line), -4 - octet_length(substring_index(line, '"', -1)), 4))"""
+MAY_END_INSIDE = rf"""{_UP_TO_LAST_QUOTE} RLIKE r'(?<![^",])(?<![^",]"")"\z'"""
 
 # For the JVM, which must not backtrack: a line that Spark's line-by-line reader would not take as it is.
 # Each pattern stands behind a test on the bytes, so that most lines are never decoded.

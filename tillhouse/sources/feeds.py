@@ -21,7 +21,7 @@ from tillhouse.functions.cells import (
 from tillhouse.functions.text import column_list, fingerprint
 from tillhouse.sources.csv_records import NO_PLAIN_RECORD, whole_records
 from tillhouse.sources.parquet import read_table
-from tillhouse.sources.settings import handed_to, with_fixed_pieces
+from tillhouse.sources.settings import SHORT_PIECES, handed_to, with_fixed_pieces
 
 # The cells that hold something other than free text, by their shared name.
 CELL_TYPES = {
@@ -233,23 +233,32 @@ def read_csv(
     through first: if each is a record, Spark's own reader takes them, and otherwise `csv_records` joins them.
     `with_file` adds the column `file` with each record's path.
     """
-    reader, schema = with_fixed_pieces(spark, piece_bytes), _all_text(columns)
+    reader, schema = with_fixed_pieces(spark, piece_bytes, SHORT_PIECES), _all_text(columns)
     source = ["_metadata.file_path AS file", "_metadata.file_block_start AS start"]
     lines = reader.read.text(path, lineSep="\n").selectExpr(*source, "value AS line")
     if lines.where(NO_PLAIN_RECORD).isEmpty():
         scanned = reader.read.schema(schema).options(**_reading(line_per_record=True)).csv(path)
-        records = handed_to(spark, scanned.selectExpr(*columns, source[0]))
+        # Once `_metadata` is named, Spark adds all of it to every row, even if none of it is used.
+        records = handed_to(spark, scanned.selectExpr(*columns, source[0]) if with_file else scanned)
     else:
         cells = F.from_csv("record", schema, _CSV_READING | {"header": "false"}).alias("cells")
         records = whole_records(handed_to(spark, lines)).select(cells, "file").select("cells.*", "file")
     return records if with_file else records.drop("file")
 
 
-def read_delivered(spark: SparkSession, feed: Feed, paths: Iterable[str], piece_bytes: int | None = None) -> DataFrame:
-    """The lines of some of a feed's files, with their `file` and the day `delivered_on` if its folder names one."""
+def read_delivered(
+    spark: SparkSession, feed: Feed, paths: Iterable[str], piece_bytes: int | None = None, with_file: bool = True
+) -> DataFrame:
+    """The lines of some of a feed's files, with the day `delivered_on` if their folder names one.
+
+    Knowing a line's `file` costs a copy of all its cells, so callers that do not need it turn `with_file` off.
+    """
     literally = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    if not with_file and not any("/delivered_on=" in path for path in literally):
+        return read_csv(spark, literally, feed.cells, piece_bytes).selectExpr("*", "date(NULL) AS delivered_on")
     named_day = "try_cast(regexp_extract(file, '/delivered_on=([^/]+)/') AS date) AS delivered_on"
-    return read_csv(spark, literally, feed.cells, piece_bytes, with_file=True).selectExpr("*", named_day)
+    lines = read_csv(spark, literally, feed.cells, piece_bytes, with_file=True).selectExpr("*", named_day)
+    return lines if with_file else lines.drop("file")
 
 
 def write_csv(

@@ -10,6 +10,10 @@ from tillhouse.sources.literals import literal_rows
 # Unless a size is asked for, files are cut so that every core has a piece, but none smaller than this.
 _LEAST_PIECE_BYTES = 1 << 18
 
+# Files seldom pack into exactly one piece per core, and the few pieces left over then run while most cores idle.
+# A scan with much work per row takes this many per core, so that its last wave is short.
+SHORT_PIECES = 4
+
 
 def _with_settings(spark: SparkSession, settings: Mapping[str, int]) -> SparkSession:
     copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
@@ -18,10 +22,10 @@ def _with_settings(spark: SparkSession, settings: Mapping[str, int]) -> SparkSes
     return copy
 
 
-def with_fixed_pieces(spark: SparkSession, piece_bytes: int | None = None) -> SparkSession:
+def with_fixed_pieces(spark: SparkSession, piece_bytes: int | None = None, per_core: int = 1) -> SparkSession:
     """A copy of the session whose scans cut a file the same way every time, even while executors come and go."""
     settings = {
-        "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism * per_core,
         "spark.sql.files.openCostInBytes": _LEAST_PIECE_BYTES,
         # A search for one row then looks at all pieces at once, rather than in ever larger waves.
         "spark.sql.limit.initialNumPartitions": 1 << 30,

@@ -63,7 +63,8 @@ class TableSpec:
     A table is either split by the column `partition_by`, or may have a `key` by which its rows can be changed.
     Compaction packs rows in the order of the column `order_by`, which must have few values, as days do,
     or else into Spark's buckets of the column `bucket_by`, on which large tables are joined to this one. That
-    column is never null and never changes. `write_options` go to Spark's Parquet writer.
+    column is never null and never changes. `write_options` go to Spark's Parquet writer. A split table is scanned
+    in `pieces_per_core`.
     """
 
     name: str
@@ -74,6 +75,7 @@ class TableSpec:
     bucket_by: str | None = None
     default_member: Mapping[str, Any] | None = None
     write_options: Mapping[str, str] = field(default_factory=dict)
+    pieces_per_core: int = 1
 
 
 @dataclass(frozen=True)
@@ -224,7 +226,8 @@ class Table:
             return literal_rows(spark, [], columns).where("false")
         if self.spec.partition_by:
             # By default a tiny file weighs 4 MB, so stray months would crowd the full ones into a few tasks.
-            reader = with_fixed_pieces(spark).read.schema(self._schema).option("basePath", self.folder.path)
+            session = with_fixed_pieces(spark, per_core=self.spec.pieces_per_core)
+            reader = session.read.schema(self._schema).option("basePath", self.folder.path)
             return handed_to(spark, reader.parquet(*paths).selectExpr(*columns))
         reader = spark.read.schema(self._schema)
         return reader.parquet(*paths).fillna(1, [LOAD]) if self.adopted else reader.parquet(*paths)
